@@ -16,6 +16,9 @@ from tallymill.functions.text import null_if_token
 
 REASON = "reason"
 
+BY_COLUMN = ("column_name",)
+"""The grouping of :func:`finite_values`, and so the default of the operators that take its output."""
+
 
 class Screened(NamedTuple):
     """Every row of a table, on one side or the other. Rejected rows carry a ``reason``."""

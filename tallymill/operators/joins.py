@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.columns import as_column
 from tallymill.functions.numbers import ceil_div
 from tallymill.runtime.parallel import shuffle_width
-from tallymill.runtime.sizes import is_known_small
+from tallymill.runtime.sizes import broadcast_if_small, is_known_small
 
 ROWS_PER_SALT = 100_000
 MAX_HOT_KEYS = 10_000
@@ -47,6 +47,11 @@ def balanced_join(
     return left.join(right, keys + salts, how).drop(*salts)
 
 
+def with_group_figures(rows: DataFrame, figures: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Put one row of ``figures`` per group beside that group's rows: by broadcast if they are few, else by shuffle."""
+    return balanced_join(rows, broadcast_if_small(figures), by)
+
+
 def join_ignoring_case(left: DataFrame, right: DataFrame, left_name: str, right_name: str) -> DataFrame:
     """Inner join, many to many, on two text columns after Unicode lower-casing. Nulls never match."""
     left = left.where(F.col(left_name).isNotNull()).withColumn("_lower", F.lower(left_name))

@@ -42,28 +42,28 @@ def sorted_positions(df: DataFrame, order: Sequence[str], by: Sequence[str] = ()
     )
 
 
-def hashed_positions(df: DataFrame, hashed: Column, key: str, by: Sequence[str] = ()) -> DataFrame:
+def hashed_positions(
+    df: DataFrame, hashed: Column, key: str, by: Sequence[str] = (), strata: Sequence[str] = ()
+) -> DataFrame:
     """Add each row's ``position`` from 1 in the order of a uniform 64-bit hash, and its group's ``n_rows``.
 
-    Equal cuts of a uniform hash are balanced already, so this needs neither sampling nor a checkpoint.
+    Rows are ordered by ``strata`` first, if given. Equal cuts of a uniform hash are balanced already, so this needs
+    neither sampling nor a checkpoint.
     """
     df, by = _grouped(df.withColumn("_hash", hashed), by)
     n_ranges = _HASH_RANGES_PER_PARTITION * shuffle_width(df.sparkSession)
     in_ranges = df.withColumn(_RANGE, F.floor(unit_interval(F.col("_hash")) * n_ranges))
+    range_key = [*by, *strata, _RANGE]
 
-    offsets = (
-        in_ranges.groupBy(*by, _RANGE)
-        .agg(F.count("*").alias("_size"))
-        .select(
-            *by,
-            _RANGE,
-            F.coalesce(F.sum("_size").over(_earlier_ranges(by)), F.lit(0)).alias("_offset"),
-            F.sum("_size").over(_all_ranges(by)).alias("n_rows"),
-        )
+    sizes = in_ranges.groupBy(range_key).agg(F.count("*").alias("_size"))
+    offsets = sizes.select(
+        *range_key,
+        F.coalesce(F.sum("_size").over(_earlier_ranges(by, strata)), F.lit(0)).alias("_offset"),
+        F.sum("_size").over(_all_ranges(by, strata)).alias("n_rows"),
     )
-    within_range = F.row_number().over(Window.partitionBy(*by, _RANGE).orderBy("_hash", key))
+    within_range = F.row_number().over(Window.partitionBy(_RANGE, *by, *strata).orderBy("_hash", key))
     return (
-        join_null_safe(in_ranges.withColumn("position", within_range), broadcast_if_small(offsets), [*by, _RANGE])
+        join_null_safe(in_ranges.withColumn("position", within_range), broadcast_if_small(offsets), range_key)
         .withColumn("position", F.col("_offset") + F.col("position"))
         .drop(_WHOLE_TABLE, _RANGE, "_hash", "_offset")
     )
@@ -122,23 +122,23 @@ def _accumulate(
     # Range boundaries come from a sample, so the ranges are stored before they are read twice.
     in_ranges = materialize(df.repartitionByRange(*by, *order).withColumn(_RANGE, F.spark_partition_id()))
 
+    # As one struct, the key matches null groups and lets the join reuse the window's shuffle.
+    range_key = F.struct(*by, _RANGE).alias("_range_key")
     sources = dict.fromkeys([*running.values(), *totals.values()])
-    carried = (
-        in_ranges.groupBy(*by, _RANGE)
-        .agg(*(aggregate(source).alias(source) for source in sources))
-        .select(
-            *by,
-            _RANGE,
-            *(aggregate(source).over(_earlier_ranges(by)).alias(f"_before_{name}") for name, source in running.items()),
-            *(aggregate(source).over(_all_ranges(by)).alias(name) for name, source in totals.items()),
-        )
+    summaries = in_ranges.groupBy(*by, _RANGE).agg(*(aggregate(source).alias(source) for source in sources))
+    earlier, whole = _earlier_ranges(by), _all_ranges(by)
+    carried = summaries.select(
+        range_key,
+        *(aggregate(source).over(earlier).alias(f"_before_{name}") for name, source in running.items()),
+        *(aggregate(source).over(whole).alias(name) for name, source in totals.items()),
     )
-    so_far = Window.partitionBy(*by, _RANGE).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    within_range = in_ranges.withColumns({name: aggregate(source).over(so_far) for name, source in running.items()})
+    so_far = Window.partitionBy("_range_key").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        join_null_safe(within_range, carried, [*by, _RANGE])
+        in_ranges.select("*", range_key)
+        .withColumns({name: aggregate(source).over(so_far) for name, source in running.items()})
+        .join(carried, "_range_key")
         .withColumns({name: combine(F.col(name), F.col(f"_before_{name}")) for name in running})
-        .drop(_WHOLE_TABLE, _RANGE, *(f"_before_{name}" for name in running))
+        .drop(_WHOLE_TABLE, _RANGE, "_range_key", *(f"_before_{name}" for name in running))
     )
 
 
@@ -149,9 +149,9 @@ def _grouped(df: DataFrame, by: Sequence[str]) -> tuple[DataFrame, list[str]]:
     return df.withColumn(_WHOLE_TABLE, F.explode(F.array(F.lit(True)))), [_WHOLE_TABLE]
 
 
-def _earlier_ranges(by: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy(*by).orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
+def _earlier_ranges(by: Sequence[str], strata: Sequence[str] = ()) -> WindowSpec:
+    return Window.partitionBy(*by).orderBy(*strata, _RANGE).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _all_ranges(by: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy(*by).orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+def _all_ranges(by: Sequence[str], strata: Sequence[str] = ()) -> WindowSpec:
+    return _earlier_ranges(by, strata).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -1,0 +1,16 @@
+import pytest
+
+from tallymill.plans.fuel import queries, sql
+from tallymill.plans.fuel.ingest import parse_vehicle_lines
+from tallymill.sources.tables import read_table
+from tests.support import assert_matches_sql, queries_with_sql
+
+
+@pytest.mark.parametrize("name", queries_with_sql(queries, sql))
+def test_query_matches_sql(spark, small_dir, name):
+    assert_matches_sql(getattr(queries, name)(spark, small_dir), getattr(sql, name.upper()), small_dir)
+
+
+def test_parsed_lines_match_sql(spark, small_dir):
+    parsed = parse_vehicle_lines(read_table(spark, small_dir, "vehicle_lines")).drop("gaps", "raw_line")
+    assert_matches_sql(parsed, sql.PARSED_VEHICLE_LINES, small_dir)
