@@ -1,0 +1,128 @@
+"""What a task does for a random forest: choose cuts by Gini impurity, and finish the subtree of a small node.
+
+A row's bootstrap weight and its count of one travel as the real and imaginary part of one number. A node is known by
+a 64-bit seed, from which its feature order and its children's seeds are drawn, so a tree is the same wherever its
+nodes are grown.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+
+from tallymill.learning.trees import CellLayout
+from tallymill.runtime.draws import draw
+
+
+class Search(NamedTuple):
+    """A request for one histogram that lists the ``cells`` of some ``features`` of some ``nodes`` end to end.
+
+    For each node and feature, a cell's place in that list is its number plus the entry of ``shifts``.
+    """
+
+    nodes: np.ndarray
+    features: np.ndarray
+    shifts: np.ndarray
+    cells: np.ndarray
+
+
+@dataclass(frozen=True)
+class GiniRule:
+    """When and where nodes are split."""
+
+    layout: CellLayout
+    n_classes: int
+    max_depth: int
+    min_leaf: int
+    min_split: int
+
+    def choose_cuts(
+        self, seeds: np.ndarray, totals: np.ndarray, depth: int, count: Callable[[Search], np.ndarray]
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Each node's cut, and the (class, child) totals of the nodes that are split.
+
+        A node tries the square root of the number of features, and the others only if none of those can split it.
+        ``totals`` is by class and node, and ``count`` returns a histogram by class and place.
+        """
+        cuts, left = np.full(len(seeds), self.layout.leaf, np.int32), np.zeros_like(totals)
+        enough_rows = totals.imag.sum(axis=0) >= max(self.min_split, 2 * self.min_leaf)
+        nodes = np.flatnonzero(enough_rows & ((totals.imag > 0).sum(axis=0) > 1) & (depth < self.max_depth))
+        order = draw(seeds[nodes, None], np.arange(self.layout.n_features)).argsort(axis=1)
+        n_tried = math.isqrt(self.layout.n_features)
+        for tried in (slice(n_tried), slice(n_tried, None)):
+            if order[:, tried].size:
+                found, best, to_left = self._search(nodes, order[:, tried], totals[:, nodes], count)
+                cuts[nodes[found]], left[:, nodes[found]] = best[found], to_left[:, found]
+                nodes, order = nodes[~found], order[~found]
+        split = cuts != self.layout.leaf
+        return cuts, np.stack([left[:, split], (totals - left)[:, split]], axis=2).reshape(self.n_classes, -1)
+
+    def grow(
+        self, cells: np.ndarray, labels: np.ndarray, weights: np.ndarray, seeds: np.ndarray, depth: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The cuts and (class, node) totals of whole subtrees, one for each seed and its column of row ``weights``."""
+        node, row = np.nonzero(weights.T)
+        start, label, tally = row * self.layout.n_features, labels[row].astype(np.intp), weights[row, node] + 1j
+
+        def add_up(places: np.ndarray, amounts: np.ndarray, size: int) -> np.ndarray:
+            sums = np.zeros(self.n_classes * size, complex)
+            np.add.at(sums, places, amounts)
+            return sums.reshape(self.n_classes, size)
+
+        def count(search: Search) -> np.ndarray:
+            slot_of_node = np.full(len(seeds), -1)
+            slot_of_node[search.nodes] = np.arange(len(search.nodes))
+            slots = slot_of_node.take(node)
+            members = np.flatnonzero(slots >= 0)
+            slots = slots.take(members)
+            places = search.shifts.T.take(slots, axis=1)
+            places += cells.take(search.features.T.take(slots, axis=1) + start.take(members))
+            places += label.take(members) * len(search.cells)
+            return add_up(places.ravel(), np.tile(tally.take(members), len(places)), len(search.cells))
+
+        levels, totals = [], add_up(label * len(seeds) + node, tally, len(seeds))
+        while len(seeds):
+            cuts, child_totals = self.choose_cuts(seeds, totals, depth + len(levels), count)
+            levels.append((cuts, totals))
+            split = cuts != self.layout.leaf
+            moving = np.flatnonzero(split.take(node))
+            node, start, label, tally = (per_member.take(moving) for per_member in (node, start, label, tally))
+            goes_right = cells.take(start + self.layout.feature[cuts].take(node)) > cuts.take(node)
+            node = (2 * split.cumsum() - 2).take(node) + goes_right
+            seeds, totals = child_seeds(seeds[split]), child_totals
+        return tuple(np.concatenate(arrays, axis=-1) for arrays in zip(*levels, strict=True))
+
+    def _search(
+        self, nodes: np.ndarray, features: np.ndarray, totals: np.ndarray, count: Callable[[Search], np.ndarray]
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Per node: whether any cut is allowed, the best one, and the class totals on its left."""
+        sizes = self.layout.n_bins[features]
+        starts, node_sizes = sizes.cumsum().reshape(sizes.shape) - sizes, sizes.sum(axis=1)
+        shifts = starts - self.layout.first[features]
+        cells = np.arange(sizes.sum()) - shifts.repeat(sizes.ravel())
+        histogram = count(Search(nodes, features, shifts, cells))
+
+        # Every feature's cells add up to the node's totals, so taking those off restarts the running sum.
+        histogram[:, starts.ravel()[1:]] -= totals.repeat(features.shape[1], axis=1)[:, :-1]
+        left = histogram.cumsum(axis=1)
+        purity, allowed = 0.0, True
+        for side in (left, totals.repeat(node_sizes, axis=1) - left):
+            size = side.sum(axis=0)
+            purity += (side.real * side.real).sum(axis=0) / np.maximum(size.real, 1.0)
+            allowed &= size.imag >= self.min_leaf
+        purity *= allowed
+
+        # Cuts across empty bins are equally good. The middle one leaves room on both sides.
+        highest = np.maximum.reduceat(purity, starts[:, 0])
+        tied = np.flatnonzero(purity == highest.repeat(node_sizes))
+        best = tied[(tied.searchsorted(starts[:, 0]) + tied.searchsorted(starts[:, 0] + node_sizes) - 1) // 2]
+        return highest > 0, cells[best], left[:, best]
+
+
+def child_seeds(seeds: np.ndarray) -> np.ndarray:
+    """The seeds of each node's left and right child, in turn."""
+    return draw(seeds[:, None], np.array([-2, -3])).view(np.int64).ravel()

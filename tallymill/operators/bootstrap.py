@@ -21,7 +21,7 @@ from tallymill.functions.text import map_values
 from tallymill.operators import least_squares
 from tallymill.operators.joins import join_null_safe
 from tallymill.operators.regression import CentredFormula, Formula, LinearModel, error_figures
-from tallymill.runtime.arrays import columns_to_matrix, lists_to_matrix, matrix_to_lists
+from tallymill.runtime.arrays import columns_to_matrix, in_slices, lists_to_matrix, matrix_to_lists, split_by_key
 from tallymill.runtime.draws import poisson_counts
 from tallymill.runtime.sizes import small_table
 
@@ -43,13 +43,12 @@ def resampled_sums(
 
     def sum_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hashes, values = batch["_hash"].to_numpy(), columns_to_matrix(batch, names)
-            for members in _group_members(batch, by):
+            for _, own in split_by_key(batch, by):
                 sums = np.zeros((n_replicates, width))
-                for block in np.split(members, range(_ROWS_PER_BLOCK, len(members), _ROWS_PER_BLOCK)):
-                    counts = poisson_counts(hashes[block], range(n_replicates)).astype(np.float64)
-                    sums += counts.T @ least_squares.row_products(values[block])
-                group = {name: batch[name].take(np.full(n_replicates, members[0])) for name in by}
+                for block in in_slices([own], _ROWS_PER_BLOCK):
+                    counts = poisson_counts(block["_hash"].to_numpy(), range(n_replicates)).astype(np.float64)
+                    sums += counts.T @ least_squares.row_products(columns_to_matrix(block, names))
+                group = {name: pa.repeat(own[name][0], n_replicates) for name in by}
                 replicates = np.arange(1, n_replicates + 1, dtype=np.int32)
                 yield pa.record_batch({**group, "replicate": replicates, "sums": matrix_to_lists(sums)})
 
@@ -182,13 +181,3 @@ def _items(formula: Formula, coefficients: Column, errors: Column) -> Column:
     values |= {name: figures[name] for name in ("sigma", "r_squared")}
     items = (F.struct(F.lit(name).alias("item"), value.alias("value")) for name, value in values.items())
     return F.inline(F.array(*items))
-
-
-def _group_members(batch: pa.RecordBatch, by: Sequence[str]) -> list[np.ndarray]:
-    """The row numbers of each group that occurs in a batch."""
-    numbers = np.arange(batch.num_rows)
-    if not by:
-        return [numbers] if batch.num_rows else []
-    numbered = pa.table({name: batch[name] for name in by} | {"_row": numbers})
-    grouped = numbered.group_by(by, use_threads=False).aggregate([("_row", "list")])
-    return [members.values.to_numpy() for members in grouped["_row_list"]]

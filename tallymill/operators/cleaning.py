@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import operator
 import re
 from collections.abc import Mapping, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -43,6 +45,11 @@ def is_present(df: DataFrame, name: str) -> Column:
     return is_finite(name) if isinstance(df.schema[name].dataType, NumericType) else as_column(name).isNotNull()
 
 
+def all_present(df: DataFrame, columns: Sequence[str]) -> Column:
+    """Whether every one of the columns holds a usable value."""
+    return reduce(operator.and_, (is_present(df, name) for name in columns))
+
+
 def tokens_to_null(df: DataFrame, tokens: Sequence[str], columns: Sequence[str] | None = None) -> DataFrame:
     """Null every cell of ``columns`` (by default, of all text columns) that equals one of ``tokens``."""
     names = _text_columns(df) if columns is None else columns

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
@@ -10,7 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.operators.cleaning import Screened, is_present, screen
+from tallymill.operators.cleaning import Screened, all_present, is_present, screen
 
 
 class ConstraintViolation(RuntimeError):
@@ -100,8 +99,8 @@ def _table_report(name: str, tables: Mapping[str, DataFrame], rules: Rules) -> D
 
 
 def _rows_per_value(df: DataFrame, columns: Sequence[str], rules: Rules) -> DataFrame:
-    present = reduce(operator.and_, (is_present(df, column) for column in columns))
-    return df.where(present).groupBy(*map(rules.comparable, columns)).agg(F.count("*").alias("_n_rows"))
+    complete = df.where(all_present(df, columns))
+    return complete.groupBy(*map(rules.comparable, columns)).agg(F.count("*").alias("_n_rows"))
 
 
 def _repeated_keys(df: DataFrame, rules: Rules) -> DataFrame:

@@ -48,7 +48,13 @@ def balanced_join(
 
 
 def with_group_figures(rows: DataFrame, figures: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Put one row of ``figures`` per group beside that group's rows: by broadcast if they are few, else by shuffle."""
+    """Put one row of ``figures`` per group beside that group's rows: by broadcast if they are few, else by shuffle.
+
+    Without ``by``, ``figures`` is a single row and becomes a scalar subquery.
+    """
+    if not by:
+        only_row = figures.select(F.struct(*map(as_column, figures.columns))).scalar()
+        return rows.withColumn("_figures", only_row).select(*map(as_column, rows.columns), "_figures.*")
     return balanced_join(rows, broadcast_if_small(figures), by)
 
 

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tallymill.runtime.parallel import task_slots
 
@@ -20,6 +23,11 @@ _MAX_COLLECTED_NUMBERS = 2_000_000
 _MAX_BUFFERED_NUMBERS = 32_000_000
 
 
+def arrow_schema(ddl: str) -> pa.Schema:
+    """The Arrow form of a Spark column list."""
+    return to_arrow_schema(StructType.fromDDL(ddl))
+
+
 def columns_to_matrix(batch: pa.RecordBatch | pa.Table, names: Sequence[str], dtype=np.float64) -> np.ndarray:
     """Scalar columns side by side, one matrix row per batch row."""
     matrix = np.empty((batch.num_rows, len(names)), dtype)
@@ -49,6 +57,27 @@ def in_slices(batches: Iterable[pa.RecordBatch], max_rows: int) -> Iterator[pa.R
             yield batch.slice(start, max_rows)
 
 
+def split_by_key[Rows: (pa.RecordBatch, pa.Table)](rows: Rows, by: Sequence[str]) -> Iterator[tuple[tuple, Rows]]:
+    """Each combination of the ``by`` columns that occurs in a batch, with its rows."""
+    if not by:
+        yield (), rows
+        return
+    numbered = pa.table({name: rows[name] for name in by} | {"_row": np.arange(len(rows))})
+    for members in numbered.group_by(list(by), use_threads=False).aggregate([("_row", "list")])["_row_list"]:
+        own = rows.take(members.values)
+        yield tuple(own[name][0].as_py() for name in by), own
+
+
+def to_records(table: pa.Table | pa.RecordBatch) -> list[SimpleNamespace]:
+    """A few wide rows as objects, with lists as NumPy arrays."""
+
+    def value(cell: pa.Scalar):
+        return cell.values.to_numpy() if isinstance(cell, pa.ListScalar) and cell.is_valid else cell.as_py()
+
+    rows = zip(*(map(value, column) for column in table.columns), strict=True)
+    return [SimpleNamespace(**dict(zip(table.column_names, row, strict=True))) for row in rows]
+
+
 class ArraySums:
     """Repeated passes over one materialized table, each adding up keyed arrays that tasks compute from its rows.
 

@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+import math
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
+
+from tallymill.runtime.sizes import rows_per_task
 
 _MAX_CONCURRENT_JOBS = 8
+_TASKS_PER_SLOT = 8
+_ROWS_WORTH_A_TASK = 2000
+_BLOCKS_PER_PARTITION = 10
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
@@ -40,6 +46,17 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), task_slots(spark))
 
 
+def partitions_for(spark: SparkSession, n_rows: int) -> int:
+    """The partition count for a table that an iterative fit reads many times."""
+    to_occupy_cluster = min(task_slots(spark), math.ceil(n_rows / _ROWS_WORTH_A_TASK))
+    return max(1, to_occupy_cluster, math.ceil(n_rows / (_BLOCKS_PER_PARTITION * rows_per_task(spark))))
+
+
+def group_for_computation(df: DataFrame, keys: Sequence[str]) -> GroupedData:
+    """Group rows for work that costs far more than their size suggests, so that few groups share a task."""
+    return df.repartition(_TASKS_PER_SLOT * shuffle_width(df.sparkSession), *keys).groupBy(*keys)
+
+
 def spread(scan: DataFrame, key: str) -> DataFrame:
     """Deal a scan out by its unique ``key`` if it has too few partitions to occupy the cluster."""
     slots = task_slots(scan.sparkSession)

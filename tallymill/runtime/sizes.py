@@ -11,11 +11,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+ROWS_PER_TASK_SETTING = "spark.tallymill.rowsPerTask"
+
 SMALL_BYTES = 10 * 2**20
 _MAX_BROADCAST_ROWS = 200_000
 _MAX_BROADCAST_BYTES = 64 * 2**20
 
 
+def rows_per_task(spark: SparkSession) -> int:
+    """The most rows of one group that are ever gathered in one task. Larger groups are split."""
+    return int(spark.conf.get(ROWS_PER_TASK_SETTING, "100000"))
+
+
 class TooLargeError(ValueError):
     """A result that has to be model-sized turned out to grow with the data."""
 

@@ -37,6 +37,10 @@ class Results:
         """Where the output ``name`` lies."""
         return f"{self.folder}/{name}"
 
+    def subfolder(self, name: str) -> Results:
+        """A results folder inside this one."""
+        return Results(self.spark, self.path(name))
+
     def write(self, name: str, df: DataFrame) -> DataFrame:
         """Store ``df`` as Parquet and return the stored table, so later steps do not compute it again."""
         df.write.mode("overwrite").parquet(self.path(name))
