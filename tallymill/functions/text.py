@@ -42,3 +42,9 @@ def map_values(column: ColumnOrName, mapping: Mapping[Any, Any]) -> Column:
     """Recode by a fixed mapping; values outside it become null."""
     entries = [F.lit(item) for pair in mapping.items() for item in pair]
     return F.try_element_at(F.create_map(*entries), as_column(column))
+
+
+def position_in(text: ColumnOrName, choices: Sequence[str]) -> Column:
+    """The 0-based place of a text among a few ``choices``; null if it is not one of them."""
+    position = F.array_position(F.lit(list(choices)).cast("array<string>"), as_column(text))
+    return (F.nullif(position, F.lit(0)) - 1).cast("int")

@@ -31,8 +31,13 @@ def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str], order: Sequ
 
 
 def unseen_rows(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One batch row for each key that the target lacks."""
-    return batch.dropDuplicates(list(keys)).join(target, list(keys), "left_anti").select(*target.columns)
+    """One batch row for each key that the target lacks.
+
+    The target is first narrowed to the batch's keys, so a small batch costs a scan of the target but no shuffle of it.
+    """
+    keys = list(keys)
+    batch = batch.dropDuplicates(keys)
+    return batch.join(target.join(batch, keys, "left_semi"), keys, "left_anti").select(*target.columns)
 
 
 def merge_outcome(before: Column, incoming: Column) -> Column:

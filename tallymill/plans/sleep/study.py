@@ -10,6 +10,7 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.functions.text import position_in
 from tallymill.learning.classifiers import Classifiers
 from tallymill.learning.imputation import impute_categories
 from tallymill.learning.tuning import cross_validate, summarize_accuracies
@@ -31,14 +32,16 @@ from tallymill.sources.tables import Results
 _PROBLEM = replace(models.PROBLEM, key="line_id")
 
 
-def run_sleep_study(spark: SparkSession, csv_folder: str, results_folder: str) -> DataFrame:
+def run_sleep_study(
+    spark: SparkSession, csv_folder: str, results_folder: str, line_ending: str | None = None
+) -> DataFrame:
     """From a folder of CSV exports to a folder of tables; returns the leaderboard of three models over four splits.
 
     People without one of the two disorders get an imputed label and are trained on, but only observed labels are
     scored: otherwise the figures would partly measure agreement with the imputer.
     """
     results = Results(spark, results_folder)
-    records = ingest_sleep_records(read_lines(spark, csv_folder), results)
+    records = ingest_sleep_records(read_lines(spark, csv_folder, line_ending), results)
     people = records.where(all_present(records, [*NUMBERS, *CATEGORIES])).drop("status")
     leaderboard, _ = run_together(
         spark, lambda: _write_leaderboard(people, results), lambda: _write_exploration(people, results)
@@ -59,8 +62,8 @@ def encoded_correlations(people: DataFrame) -> DataFrame:
     """
     known = tokens_to_null(people, [models.NO_DISORDER], ["sleep_disorder"])
     levels = list_levels(known, [*CATEGORIES, "sleep_disorder"])
-    disorders = F.lit(levels.pop("sleep_disorder")).cast("array<string>")
-    code = F.coalesce(F.array_position(disorders, F.col("sleep_disorder")) - 1, F.size(disorders))
+    disorders = levels.pop("sleep_disorder")
+    code = F.coalesce(position_in("sleep_disorder", disorders), F.lit(len(disorders)))
     beyond_first = {name: own[1:] for name, own in levels.items()}
     return indicator_correlation_table(known.withColumn("sleep_disorder", code), [*NUMBERS, "sleep_disorder"], beyond_first)
 
