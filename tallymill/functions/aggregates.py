@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, WindowSpec
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallymill.functions.columns import ColumnOrName, as_column
+from tallymill.functions.columns import ColumnOrName, as_column, quoted
 
 
 def varies(column: ColumnOrName) -> Column:
@@ -19,11 +19,6 @@ def population_std(column: ColumnOrName) -> Column:
     return F.stddev_pop(as_column(column)) * varies(column).cast("double")
 
 
-def sample_std(column: ColumnOrName) -> Column:
-    """The standard deviation with divisor n - 1; exactly zero for equal values and null for a single one."""
-    return F.stddev_samp(as_column(column)) * varies(column).cast("double")
-
-
 def pearson(x: ColumnOrName, y: ColumnOrName) -> Column:
     """The correlation of two columns without nulls; null, where ``corr`` would raise, if either is constant."""
     x, y = as_column(x), as_column(y)
@@ -36,8 +31,7 @@ def within_unit_range(r: Column) -> Column:
     return F.try_divide(r, F.greatest(F.abs(r), F.lit(1.0)))
 
 
-def elementwise_sum(arrays: ColumnOrName, width: int, over: WindowSpec | None = None) -> Column:
-    """Add up arrays of a known ``width``, as an aggregate or over a window."""
-    arrays = as_column(arrays)
-    sums = (F.sum(arrays[index]) for index in range(width))
-    return F.array(*(total if over is None else total.over(over) for total in sums))
+def elementwise_sum(arrays: str, width: int, over: str | None = None) -> Column:
+    """Add up a column of arrays of a known ``width``, as an aggregate or ``over`` a window given as SQL."""
+    window = f" OVER ({over})" if over else ""
+    return F.expr(f"array({', '.join(f'sum({quoted(arrays)}[{index}]){window}' for index in range(width))})")

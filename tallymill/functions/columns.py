@@ -10,7 +10,9 @@ ColumnOrName = Column | str
 
 def as_column(column: ColumnOrName) -> Column:
     """The expression itself, or the column with exactly that name, dots and backticks included."""
-    if isinstance(column, Column):
-        return column
-    escaped = column.replace("`", "``")
-    return F.col(f"`{escaped}`")
+    return column if isinstance(column, Column) else F.expr(quoted(column))
+
+
+def quoted(name: str) -> str:
+    """A column name as SQL text. Wide expressions are built as text: each Column operation is a call into the JVM."""
+    return "`" + name.replace("`", "``") + "`"

@@ -3,35 +3,39 @@
 from __future__ import annotations
 
 import math
-import operator
 from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType
 
-from tallymill.functions.columns import ColumnOrName, as_column
+from tallymill.functions.columns import ColumnOrName, as_column, quoted
 
 # An optional sign, ASCII digits and at most one point.
 _PLAIN_DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)\z"
+# Added to a true half this still reaches the next whole number, but added to anything less it does not.
+_JUST_BELOW_HALF = math.nextafter(0.5, 0)
 
 
-def is_finite(column: ColumnOrName) -> Column:
+def is_finite(name: str) -> Column:
     """False for null, NaN and the infinities; never null."""
-    value = as_column(column)
-    return value.isNotNull() & (F.abs(value.cast("double")) < math.inf)
+    return all_finite([name])
 
 
-def all_finite(columns: Iterable[ColumnOrName]) -> Column:
+def all_finite(names: Iterable[str]) -> Column:
     """Whether every one of the columns is finite."""
-    return reduce(operator.and_, map(is_finite, columns), F.lit(True))
+    tests = [f"{name} IS NOT NULL AND abs(double({name})) < double('inf')" for name in map(quoted, names)]
+    return F.expr(" AND ".join(tests) or "true")
 
 
-def finite_or_null(column: ColumnOrName) -> Column:
+def finite_or_null(name: str) -> Column:
     """The value as a double, with NaN and the infinities turned into null so that aggregates skip them."""
-    value = as_column(column).cast("double")
-    return F.when(F.abs(value) < math.inf, value)
+    return F.expr(f"if(abs(double({quoted(name)})) < double('inf'), double({quoted(name)}), NULL)")
+
+
+def as_doubles(names: Iterable[str]) -> Column:
+    """Numeric columns as one array."""
+    return F.expr(f"array({', '.join(f'double({quoted(name)})' for name in names)})")
 
 
 def truncate(column: ColumnOrName) -> Column:
@@ -41,8 +45,12 @@ def truncate(column: ColumnOrName) -> Column:
 
 
 def round_to_int(column: ColumnOrName) -> Column:
-    """Round halves away from zero; null if the value is missing or does not fit an int."""
-    return F.round(finite_or_null(column)).try_cast("int")
+    """Round halves away from zero; null if the value is missing or does not fit an int.
+
+    Spark's ``round`` gives the same but goes through a decimal, which is many times slower.
+    """
+    value = as_column(column)
+    return (value + F.signum(value) * _JUST_BELOW_HALF).try_cast("int")
 
 
 def floor_div(dividend: Column | int, divisor: Column | int) -> Column:
@@ -69,6 +77,7 @@ def parse_plain_decimal(text: ColumnOrName, data_type: DataType) -> Column:
     text = as_column(text)
     plain = F.when(text.rlike(_PLAIN_DECIMAL), text)
     if not isinstance(data_type, IntegralType):
-        return finite_or_null(plain.try_cast("double")).cast(data_type)
+        value = plain.try_cast(data_type)
+        return F.when(F.abs(value) < math.inf, value)
     whole_part = F.substring_index(plain, ".", 1)
     return F.when(whole_part.isin("", "+", "-"), "0").otherwise(whole_part).try_cast(data_type)

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.learning.features import FeatureSpace, TrainingSets
+from tallymill.learning.features import FeatureSpace
 from tallymill.learning.scoring import apply_parts
 from tallymill.learning.trees import CellLayout, Trees
 from tallymill.runtime.arrays import ArraySums, lists_to_matrix, matrix_to_lists
@@ -58,40 +58,40 @@ class BoostedTrees:
             raise ValueError(f"settings must be positive, and only l1_penalty may be zero: {self}")
 
 
-def fit(training: TrainingSets, candidates: Mapping[int, BoostedTrees]) -> DataFrame:
+def fit(rows: DataFrame, space: FeatureSpace, candidates: Mapping[int, BoostedTrees], seed: int) -> DataFrame:
     """One model part per trial, team and tree. A team is a run of :func:`_sequences` that are boosted together."""
-    spark, layout = training.examples.sparkSession, training.space.bins.layout
-    examples, sequences = training.space.bins.encode(training.examples), _sequences(candidates)
-    largest = max(training.sizes.values())
+    spark, layout, largest, trials = rows.sparkSession, space.layout, space.largest_trial, list(space.trials)
+    examples, sequences = space.examples(rows, space.cells(), seed), _sequences(candidates)
 
     if largest > rows_per_task(spark):
 
         def boost_across_tasks(trial: int) -> pa.Table:
             own = examples.where(F.col("trial") == trial).repartition(partitions_for(spark, largest), "hash")
-            with _SpreadRows(own, len(sequences), layout) as rows:
-                return _boost(rows, trial, 0, sequences, layout)
+            with _SpreadRows(own, len(sequences), layout) as spread_rows:
+                return _boost(spread_rows, trial, 0, sequences, layout)
 
-        return spark.createDataFrame(pa.concat_tables(map_together(spark, boost_across_tasks, training.sizes)), _PARTS)
+        return spark.createDataFrame(pa.concat_tables(map_together(spark, boost_across_tasks, trials)), _PARTS)
 
-    fair_share = len(sequences) * len(training.sizes) // (4 * task_slots(spark))
+    fair_share = len(sequences) * len(trials) // (4 * task_slots(spark))
     team_size = max(1, min(_PAIRS_PER_TEAM // largest, fair_share))
     teams = range(0, len(sequences), team_size)
 
     def boost_in_task(group: pa.Table) -> pa.Table:
         trial, team = group["trial"][0].as_py(), group["team"][0].as_py()
         members = sequences[team : team + team_size]
-        rows = _Block(group, np.zeros((len(members), len(group)), np.float32), layout)
-        return _boost(rows, trial, team, members, layout)
+        block = _Block(group, np.zeros((len(members), len(group)), np.float32), layout)
+        return _boost(block, trial, team, members, layout)
 
-    trials = sorted(training.sizes)
     task = (F.col("team") / team_size * len(trials) + F.array_position(F.lit(trials), F.col("trial")) - 1).cast("int")
     dealt = examples.drop("hash").withColumn("team", F.explode(F.lit(list(teams)))).withColumn("task", task)
     return dealt.repartitionById(len(teams) * len(trials), "task").groupBy("task").applyInArrow(boost_in_task, _PARTS)
 
 
-def score(rows: DataFrame, space: FeatureSpace, parts: DataFrame, candidates: Mapping[int, BoostedTrees]) -> DataFrame:
-    """Replace ``features`` by each ``candidate``'s ``score`` and ``prediction``."""
-    rows, layout = space.bins.encode(rows), space.bins.layout
+def score(
+    rows: DataFrame, keep: Sequence[str], space: FeatureSpace, parts: DataFrame, candidates: Mapping[int, BoostedTrees]
+) -> DataFrame:
+    """The ``keep`` columns of each row, with each ``candidate``'s ``score`` and ``prediction``."""
+    rows, layout = rows.select("trial", *keep, space.cells()), space.layout
     place = {replace(sequence, n_trees=1): index for index, sequence in enumerate(_sequences(candidates))}
     ends = [(number, place[replace(own, n_trees=1)], own.n_trees - 1) for number, own in candidates.items()]
 
@@ -105,11 +105,11 @@ def score(rows: DataFrame, space: FeatureSpace, parts: DataFrame, candidates: Ma
                     finished[number] = margins[sequence - part.team, :, None]
         return finished
 
-    teams = sorted(row.team for row in parts.where(F.col("tree") == 0).select("team").distinct().collect())
+    teams = parts.agg(F.collect_set("team")).first()[0] if len(place) > 1 else [0]
     scored = apply_parts(rows.withColumn("team", F.explode(F.lit(teams))), "cells", parts, ["trial", "team"], add_up)
     probability = 1 / (1 + F.exp(-F.col("outputs")[0]))
     outputs = {"score": probability, "prediction": (probability > 0.5).cast("int")}
-    return scored.withColumns(outputs).drop("team", "outputs")
+    return scored.withColumns(outputs)
 
 
 def _sequences(candidates: Mapping[int, BoostedTrees]) -> list[BoostedTrees]:

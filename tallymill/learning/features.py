@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from itertools import groupby, pairwise
 
 import numpy as np
@@ -12,13 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import as_column
+from tallymill.functions.numbers import as_doubles
 from tallymill.functions.randomness import seeded_hash
+from tallymill.functions.text import position_in
 from tallymill.learning.trees import CellLayout
-from tallymill.operators.encoding import RangeScaler, list_levels
-from tallymill.operators.quantiles import ranked_values
+from tallymill.operators.encoding import list_levels
+from tallymill.operators.quantiles import count_values, rank_counts
 from tallymill.runtime.arrays import lists_to_matrix, matrix_to_lists
 from tallymill.runtime.parallel import run_together
-from tallymill.runtime.scratch import materialize
 
 MAX_BINS = 32
 
@@ -33,99 +34,106 @@ class Problem:
     categories: Sequence[str] = ()
     n_classes: int = 2
 
+    def __post_init__(self) -> None:
+        if not self.numbers:
+            raise ValueError("at least one feature must be a number")
 
-@dataclass(frozen=True)
-class Bins:
-    """Per trial and feature, the ascending ``edges`` between at most ``MAX_BINS`` bins of similar row counts."""
-
-    edges: Mapping[int, Sequence[Sequence[float]]]
-
-    @classmethod
-    def fit(cls, examples: DataFrame) -> Bins:
-        """Bin each distinct value by its exact mid-rank, so that the edges do not depend on the partitioning."""
-        by = ["trial", "feature"]
-        ranked = ranked_values(examples.select("trial", F.posexplode("features").alias("feature", "value")), by)
-        own_bin = F.floor(MAX_BINS * (F.col("last_rank") - F.col("n_values") / 2) / F.col("n"))
-        extents = ranked.groupBy(*by, own_bin).agg(F.min("value").alias("lo"), F.max("value").alias("hi"))
-        edges: dict[int, list[list[float]]] = {}
-        for (trial, _), bins in groupby(sorted(extents.collect()), lambda row: row[:2]):
-            edges.setdefault(trial, []).append([(below.hi + above.lo) / 2 for below, above in pairwise(bins)])
-        return cls(edges)
 
-    @property
-    def layout(self) -> CellLayout:
-        """A numbering of the bins that has room for every trial."""
-        return CellLayout(np.max([list(map(len, features)) for features in self.edges.values()], axis=0) + 1)
+@dataclass(frozen=True)
+class Trial:
+    """What one training set looks like: its size and, for each number, its range and the edges between its bins."""
 
-    def encode(self, examples: DataFrame) -> DataFrame:
-        """Replace ``features`` by the ``cells`` in which they fall."""
-        edges, first = self.edges, self.layout.first
+    n_rows: int
+    lowest: Sequence[float]
+    highest: Sequence[float]
+    edges: Sequence[Sequence[float]]
 
-        @F.arrow_udf("array<int>")
-        def cells_of(trials: pa.Array, features: pa.Array) -> pa.Array:
-            trials, values = trials.to_numpy(), lists_to_matrix(features, len(first))
-            cells = np.empty(values.shape, np.int32)
-            for trial in np.unique(trials):
-                own = trials == trial
-                cells[own] = first + np.column_stack(list(map(np.searchsorted, edges[trial], values[own].T)))
-            return matrix_to_lists(cells)
+    def scale(self, numbers: np.ndarray) -> np.ndarray:
+        """Map the range to 0..1, without clipping. A zero range counts as 1."""
+        spans = np.subtract(self.highest, self.lowest)
+        return (numbers - self.lowest) / np.where(spans > 0, spans, 1.0)
 
-        return examples.withColumn("cells", cells_of("trial", "features")).drop("features")
+    def bin(self, numbers: np.ndarray) -> np.ndarray:
+        """The bin of each value."""
+        return np.column_stack(list(map(np.searchsorted, self.edges, numbers.T)))
 
 
 @dataclass(frozen=True)
 class FeatureSpace:
-    """Numbers scaled to each trial's range, followed by an indicator for each level seen in training.
-
-    ``bins`` is present if any of the models is made of trees.
-    """
+    """The features of a problem: its numbers, then an indicator for each level that was seen in training."""
 
     problem: Problem
-    scaler: RangeScaler
     levels: Mapping[str, Sequence[str]]
-    bins: Bins | None = None
+    trials: Mapping[int, Trial]
+
+    @classmethod
+    def fit(cls, rows: DataFrame, problem: Problem) -> FeatureSpace:
+        """Describe the training rows of each trial."""
+        levels, trials = run_together(
+            rows.sparkSession,
+            lambda: list_levels(rows, problem.categories),
+            lambda: _describe_trials(rows, problem.numbers),
+        )
+        return cls(problem, levels, trials)
 
     @property
     def width(self) -> int:
-        """The length of a feature vector."""
+        """The number of features."""
         return len(self.problem.numbers) + sum(map(len, self.levels.values()))
 
-    def encode(self, rows: DataFrame) -> DataFrame:
-        """Add the vector ``features``."""
-
-        def indicators(name: str) -> Column:
-            return F.transform(F.lit(list(self.levels[name])), lambda level: level.eqNullSafe(as_column(name)))
-
-        numbers = F.array(*map(as_column, self.problem.numbers))
-        parts = (part.cast("array<double>") for part in (numbers, *map(indicators, self.levels)))
-        return self.scaler.transform(rows).withColumn("features", F.concat(*parts))
-
-
-@dataclass(frozen=True)
-class TrainingSets:
-    """What the learners work on.
-
-    Attributes:
-        examples: the materialized ``trial``, ``hash``, ``label`` and ``features`` of every training row.
-        sizes: the number of rows in each trial.
-    """
-
-    space: FeatureSpace
-    examples: DataFrame
-    sizes: Mapping[int, int]
-    seed: int
+    @property
+    def largest_trial(self) -> int:
+        """The most rows in any training set."""
+        return max(trial.n_rows for trial in self.trials.values())
 
-    @classmethod
-    def prepare(cls, rows: DataFrame, problem: Problem, with_bins: bool, seed: int) -> TrainingSets:
-        """Fit the feature space to ``rows``, and encode them."""
-        scaler, levels, sizes = run_together(
-            rows.sparkSession,
-            lambda: RangeScaler.fit(rows, problem.numbers, ["trial"]),
-            lambda: list_levels(rows, problem.categories),
-            lambda: dict(sorted(rows.groupBy("trial").count().collect())),
+    @property
+    def layout(self) -> CellLayout:
+        """A numbering of the bins that has room for every trial."""
+        n_edges = np.max([list(map(len, trial.edges)) for trial in self.trials.values()], axis=0)
+        return CellLayout(np.pad(n_edges, (0, self.width - len(n_edges)), constant_values=1) + 1)
+
+    def features(self) -> Column:
+        """A row's vector ``features``, scaled as in its trial."""
+        return self._encode(Trial.scale, np.zeros(self.width), "array<double>").alias("features")
+
+    def cells(self) -> Column:
+        """The ``cells`` in which a row's features fall. Trees need no scaling, which keeps the order of values."""
+        return self._encode(Trial.bin, self.layout.first.astype(np.int32), "array<int>").alias("cells")
+
+    def examples(self, rows: DataFrame, inputs: Column, seed: int) -> DataFrame:
+        """What a learner works on: each row's ``trial``, seeded ``hash``, ``label`` and ``inputs``."""
+        hashed, label = seeded_hash(seed, "example", self.problem.key), as_column(self.problem.label).cast("int")
+        return rows.select("trial", hashed.alias("hash"), label.alias("label"), inputs)
+
+    def _encode(self, convert: Callable[[Trial, np.ndarray], np.ndarray], offsets: np.ndarray, kind: str) -> Column:
+        n_numbers = len(self.problem.numbers)
+
+        @F.arrow_udf(kind)
+        def encode(trials: pa.Array, numbers: pa.Array, codes: pa.Array) -> pa.Array:
+            trials, numbers = trials.to_numpy(), lists_to_matrix(numbers, n_numbers).copy()
+            for trial in self.trials.keys() & set(np.unique(trials)):
+                numbers[trials == trial] = convert(self.trials[trial], numbers[trials == trial])
+            by_column = zip(lists_to_matrix(codes, len(self.levels)).T, self.levels.values(), strict=True)
+            indicators = (code[:, None] == np.arange(len(own)) for code, own in by_column)
+            return matrix_to_lists(np.hstack([numbers, *indicators]).astype(offsets.dtype) + offsets)
+
+        level_codes = F.array(*(position_in(name, own) for name, own in self.levels.items())).cast("array<int>")
+        return encode("trial", as_doubles(self.problem.numbers), level_codes)
+
+
+def _describe_trials(rows: DataFrame, numbers: Sequence[str]) -> dict[int, Trial]:
+    """Bin each distinct value by its exact mid-rank, so that bins hold similar counts whatever the partitioning."""
+    by = ["trial", "number"]
+    counts = count_values(rows.select("trial", F.posexplode(as_doubles(numbers)).alias("number", "value")), by)
+    own_bin = F.floor(MAX_BINS * (F.col("last_rank") - F.col("n_values") / 2) / F.col("n"))
+    bins = rank_counts(counts, by).groupBy(*by, own_bin, "n").agg(F.min("value").alias("lo"), F.max("value").alias("hi"))
+    trials = {}
+    for (trial, n_rows), own in groupby(sorted(bins.collect()), lambda row: (row.trial, row.n)):
+        per_number = [list(ascending) for _, ascending in groupby(own, lambda row: row.number)]
+        trials[trial] = Trial(
+            n_rows,
+            lowest=[ascending[0].lo for ascending in per_number],
+            highest=[ascending[-1].hi for ascending in per_number],
+            edges=[[(below.hi + above.lo) / 2 for below, above in pairwise(ascending)] for ascending in per_number],
         )
-        space = FeatureSpace(problem, scaler, levels)
-        hashed = seeded_hash(seed, "example", problem.key).alias("hash")
-        label = as_column(problem.label).cast("int").alias("label")
-        examples = materialize(space.encode(rows).select("trial", hashed, label, "features"))
-        return cls(replace(space, bins=Bins.fit(examples)) if with_bins else space, examples, sizes, seed)
+    return trials

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.aggregates import elementwise_sum
 from tallymill.functions.arrays import argmax, array_sum
-from tallymill.learning.features import FeatureSpace, TrainingSets
+from tallymill.learning.features import FeatureSpace
 from tallymill.learning.gini import GiniRule, child_seeds
 from tallymill.learning.scoring import apply_parts
 from tallymill.learning.trees import CellLayout, Trees
@@ -75,20 +75,20 @@ class Forest:
         return DEPTH_LIMIT if self.max_depth is None else self.max_depth
 
 
-def fit(training: TrainingSets, candidates: Mapping[int, Forest]) -> DataFrame:
+def fit(rows: DataFrame, space: FeatureSpace, candidates: Mapping[int, Forest], seed: int) -> DataFrame:
     """A part for each crown node and for each subtree below, with the ``stem`` of its ancestors' tallies."""
-    spark, largest = training.examples.sparkSession, max(training.sizes.values())
-    rules = _fullest_rules(candidates, training.space.bins.layout, training.space.problem.n_classes)
+    spark, largest = rows.sparkSession, space.largest_trial
+    rules = _fullest_rules(candidates, space.layout, space.problem.n_classes)
     n_trees, limit = max(settings.n_trees for settings in candidates.values()), rows_per_task(spark)
-    examples = training.space.bins.encode(training.examples).withColumn("n_rows", F.lit(largest).cast("long"))
+    examples = space.examples(rows, space.cells(), seed).withColumn("n_rows", F.lit(largest).cast("long"))
 
     if largest > limit:
         bundle, in_trees = 1, _bootstrap_members(examples, n_trees)
     else:
         # Without a crown all trees start from the same rows, so one copy of them serves a bundle of trees.
-        bundle = math.ceil(n_trees / math.ceil(3 * task_slots(spark) / (len(training.sizes) * len(rules))))
+        bundle = math.ceil(n_trees / math.ceil(3 * task_slots(spark) / (len(space.trials) * len(rules))))
         in_trees = examples.withColumn("tree", F.explode(F.lit(list(range(0, n_trees, bundle)))))
-    members = _at_roots(in_trees, list(rules), random.Random(training.seed).getrandbits(62))
+    members = _at_roots(in_trees, list(rules), random.Random(seed).getrandbits(62))
 
     crown = [small_table(spark, [], f"{_CROWN}, stem array<float>")]
     while largest > limit:
@@ -102,9 +102,11 @@ def fit(training: TrainingSets, candidates: Mapping[int, Forest]) -> DataFrame:
     return whole_crown.unionByName(subtrees.join(_stems(whole_crown), _NODE, "left"), allowMissingColumns=True)
 
 
-def score(rows: DataFrame, space: FeatureSpace, parts: DataFrame, candidates: Mapping[int, Forest]) -> DataFrame:
-    """Replace ``features`` by each ``candidate``'s ``score`` and ``prediction``."""
-    rows, layout, n_classes = space.bins.encode(rows), space.bins.layout, space.problem.n_classes
+def score(
+    rows: DataFrame, keep: Sequence[str], space: FeatureSpace, parts: DataFrame, candidates: Mapping[int, Forest]
+) -> DataFrame:
+    """The ``keep`` columns, which identify a row, with each ``candidate``'s ``score`` and ``prediction``."""
+    rows, layout, n_classes = rows.select("trial", *keep, space.cells()), space.layout, space.problem.n_classes
     in_crown = F.col("children").isNotNull()
     trees, first_root, crown_depth = parts.agg(
         F.collect_set("tree"),
@@ -123,7 +125,7 @@ def score(rows: DataFrame, space: FeatureSpace, parts: DataFrame, candidates: Ma
                 votes[number] += own
         return votes
 
-    identity = [*rows.drop("cells").columns, "candidate"]
+    identity = [*keep, "candidate"]
     per_part = apply_parts(members, "cells", parts.drop("feature", "cut", "children"), _NODE, count_votes)
     totals = per_part.groupBy(identity).agg(elementwise_sum("outputs", n_classes).alias("votes"))
     probability = F.try_divide(F.get("votes", 1), array_sum("votes"))

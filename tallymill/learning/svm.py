@@ -2,14 +2,14 @@
 
 The decision function is a combination of kernels centred on a fixed number of training rows, the landmarks (Williams
 and Seeger 2001), so its size does not grow with the data; for the linear kernel it is exact. The problem is solved in
-the primal (Chapelle 2007). One pass over the rows advances every candidate in every trial by one step.
+the primal (Chapelle 2007), with the steadier curvature of the primal-dual method of Chan, Golub and Mulet (1999). One
+pass over the rows advances every candidate in every trial by one step.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from itertools import product
 from types import SimpleNamespace
 from typing import NamedTuple
@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.learning.features import FeatureSpace, TrainingSets
+from tallymill.learning.features import FeatureSpace
 from tallymill.learning.scoring import apply_parts
 from tallymill.operators.ranking import first_per_group
 from tallymill.runtime.arrays import ArraySums, lists_to_matrix, split_by_key
@@ -31,11 +31,12 @@ KERNELS = ("linear", "rbf", "poly", "sigmoid")
 N_LANDMARKS = 100
 
 # The corner of the hinge loss is smoothed over this much margin, which gives it the curvature that Newton steps need.
-_SMOOTHING = 0.1
+_SMOOTHING = 0.02
 # A fit ends when its next step promises less than this share of the objective.
 _TOLERANCE = 1e-3
 _MAX_PASSES = 100
-_CAUTION_FACTOR = 2.0
+# How much of the way to its bound a row's dual value may move in one step.
+_DUAL_REACH = 0.7
 _PARTS = "trial int, candidate int, landmarks array<double>, coefficients array<double>"
 
 
@@ -86,56 +87,56 @@ class SupportVectors:
 
 @dataclass
 class _Descent:
-    """One fit under way. At full ``caution`` a step minimises a bound on the loss; at none it is a Newton step."""
+    """One fit under way. ``path`` lists the coefficients that were tried, and last those to try next."""
 
     trial: int
     kernel: Kernel
     c: float
     landmarks: np.ndarray
-    best: np.ndarray
-    step: np.ndarray | float = 0.0
-    objective: float = math.inf
-    caution: float = 1.0
-    done: bool = False
+    path: list[np.ndarray]
+    objectives: list[float] = field(default_factory=list)
+
+    @property
+    def done(self) -> bool:
+        """Whether there is nothing left to try."""
+        return len(self.objectives) == len(self.path)
 
     def update(self, objective: float, promised: float, step: np.ndarray) -> None:
-        """Accept the point that was tried and aim at the next, or back off if it was worse."""
-        if objective > self.objective:
-            self.step, self.caution = self.step / 3, min(1.0, self.caution * _CAUTION_FACTOR**2)
-            return
-        self.best, self.step, self.objective = self.best + self.step, step, objective
-        self.caution /= _CAUTION_FACTOR
-        self.done = promised < _TOLERANCE * objective and self.best.any()
+        """Record the objective at the last point, and go on unless the step from there promises too little."""
+        self.objectives.append(objective)
+        if len(self.path) == 1 or (promised > _TOLERANCE * objective and len(self.path) < _MAX_PASSES):
+            self.path.append(self.path[-1] + step)
 
 
-def fit(training: TrainingSets, candidates: Mapping[int, SupportVectors]) -> DataFrame:
+def fit(rows: DataFrame, space: FeatureSpace, candidates: Mapping[int, SupportVectors], seed: int) -> DataFrame:
     """One model part per trial and candidate."""
-    spark, width = training.examples.sparkSession, training.space.width
-    n_partitions = partitions_for(spark, sum(training.sizes.values()))
-    examples = materialize(training.examples.repartitionByRange(n_partitions, "trial", "hash").sortWithinPartitions("trial", "hash"))
+    spark, width, order = rows.sparkSession, space.width, ["trial", "hash"]
+    n_partitions = partitions_for(spark, sum(trial.n_rows for trial in space.trials.values()))
+    examples = space.examples(rows, space.features(), seed)
+    examples = materialize(examples.repartitionByRange(n_partitions, *order).sortWithinPartitions(order))
     sampled = _sample_landmarks(examples, width)
 
     descents = {}
-    for trial, settings in product(sorted(training.sizes), candidates.values()):
+    for trial, settings in product(space.trials, candidates.values()):
         landmarks = np.eye(width) if settings.kernel == "linear" else sampled[trial]
         identity = (trial, settings.function, settings.c)
-        descents[identity] = _Descent(*identity, landmarks, np.zeros(len(landmarks) + 1))
+        descents[identity] = _Descent(*identity, landmarks, [np.zeros(len(landmarks) + 1)])
 
     sums = ArraySums(examples)
-    for _ in range(_MAX_PASSES):
-        if not (unfinished := [descent for _, descent in sorted(descents.items()) if not descent.done]):
-            break
+    while unfinished := [descent for _, descent in sorted(descents.items()) if not descent.done]:
         _advance(sums, unfinished, width)
 
     parts = []
-    for trial, (number, settings) in product(training.sizes, candidates.items()):
+    for trial, (number, settings) in product(space.trials, candidates.items()):
         descent = descents[trial, settings.function, settings.c]
-        parts.append((trial, number, descent.landmarks.ravel(), descent.best))
+        parts.append((trial, number, descent.landmarks.ravel(), descent.path[np.argmin(descent.objectives)]))
     return small_table(spark, parts, _PARTS)
 
 
-def score(rows: DataFrame, space: FeatureSpace, parts: DataFrame, candidates: Mapping[int, SupportVectors]) -> DataFrame:
-    """Replace ``features`` by each ``candidate``'s ``score`` and ``prediction``."""
+def score(
+    rows: DataFrame, keep: Sequence[str], space: FeatureSpace, parts: DataFrame, candidates: Mapping[int, SupportVectors]
+) -> DataFrame:
+    """The ``keep`` columns of each row, with each ``candidate``'s ``score`` and ``prediction``."""
     width = space.width
 
     def decide(features: np.ndarray, own_parts: Sequence[SimpleNamespace]) -> dict[int, np.ndarray]:
@@ -148,8 +149,8 @@ def score(rows: DataFrame, space: FeatureSpace, parts: DataFrame, candidates: Ma
         return decisions
 
     value = F.col("outputs")[0]
-    scored = apply_parts(rows, "features", parts, ["trial"], decide)
-    return scored.withColumns({"score": value, "prediction": (value > 0).cast("int")}).drop("outputs")
+    scored = apply_parts(rows.select("trial", *keep, space.features()), "features", parts, ["trial"], decide)
+    return scored.withColumns({"score": value, "prediction": (value > 0).cast("int")})
 
 
 def _sample_landmarks(examples: DataFrame, width: int) -> dict[int, np.ndarray]:
@@ -169,11 +170,11 @@ def _advance(sums: ArraySums, descents: Sequence[_Descent], width: int) -> None:
                 if descent.trial == trial:
                     if descent.kernel != kernel:
                         kernel, design = descent.kernel, descent.kernel.design(features, descent.landmarks)
-                    yield index, _loss_derivatives(design, signs, descent)
+                    yield index, _loss_derivatives(design, signs, descent.path)
 
     def newton_step(index: int, total: np.ndarray) -> np.ndarray:
         descent = descents[index]
-        point, penalty = descent.best + descent.step, descent.kernel.penalty(descent.landmarks)
+        point, penalty = descent.path[-1], descent.kernel.penalty(descent.landmarks)
         loss, slope, triangle = np.split(descent.c * total, [1, 1 + len(point)])
         curvature = np.empty_like(penalty)
         curvature[_upper_triangle(len(point))] = curvature.T[_upper_triangle(len(point))] = triangle
@@ -182,16 +183,21 @@ def _advance(sums: ArraySums, descents: Sequence[_Descent], width: int) -> None:
         step = -np.linalg.solve(hessian + np.diag(1e-12 * hessian.diagonal() + 1e-300), gradient)
         return np.concatenate([loss + point @ penalty @ point / 2, [-gradient @ step], step])
 
-    n_numbers = sum((len(descent.best) + 2) ** 2 // 2 for descent in descents)
+    n_numbers = sum((len(descent.landmarks) + 3) ** 2 // 2 for descent in descents)
     for index, outcome in sums.run(derivatives, n_numbers, newton_step).items():
         descents[index].update(outcome[0], outcome[1], outcome[2:])
 
 
-def _loss_derivatives(design: np.ndarray, signs: np.ndarray, descent: _Descent) -> np.ndarray:
-    shortfall = 1 - signs * (design @ (descent.best + descent.step))
-    size = np.sqrt(shortfall**2 + _SMOOTHING**2)
+def _loss_derivatives(design: np.ndarray, signs: np.ndarray, path: Sequence[np.ndarray]) -> np.ndarray:
+    """Loss, gradient and curvature at the end of ``path``. Rows store no dual values: they follow from the path."""
+    shortfalls = 1 - signs * (np.array(path) @ design.T)
+    duals = np.zeros(len(signs))
+    for shortfall, change in zip(shortfalls, np.diff(shortfalls, axis=0, append=0), strict=True):
+        size = np.sqrt(shortfall**2 + _SMOOTHING**2)
+        curvature = (1 - duals * shortfall / size) / (2 * size)
+        kept = (1 - _DUAL_REACH) * duals
+        duals = np.clip(shortfall / size + 2 * curvature * change, kept - _DUAL_REACH, kept + _DUAL_REACH)
     gradient = -(signs * (1 + shortfall / size) / 2) @ design
-    curvature = (descent.caution + (1 - descent.caution) * (_SMOOTHING / size) ** 2) / (2 * size)
     weighted = design * np.sqrt(curvature)[:, None]
     hessian = (weighted.T @ weighted)[_upper_triangle(design.shape[1])]
     return np.concatenate([[(shortfall + size).sum() / 2], gradient, hessian])

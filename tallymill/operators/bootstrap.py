@@ -26,20 +26,19 @@ from tallymill.runtime.draws import poisson_counts
 from tallymill.runtime.sizes import small_table
 
 N_REPLICATES = 1000
-_ROWS_PER_BLOCK = 256
+_ROWS_PER_BLOCK = 128
 
 
 def resampled_sums(
     df: DataFrame,
     key: str,
-    variables: Sequence[Column],
+    names: Sequence[str],
     by: Sequence[str] = (),
     n_replicates: int = N_REPLICATES,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Per group and ``replicate``, the ``sums`` of :func:`least_squares.sum_of_products` over that resample."""
-    by, names = list(by), [f"_variable_{index}" for index in range(len(variables))]
-    width = least_squares.n_sums(len(variables))
+    width = least_squares.n_sums(len(names))
 
     def sum_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -52,8 +51,7 @@ def resampled_sums(
                 replicates = np.arange(1, n_replicates + 1, dtype=np.int32)
                 yield pa.record_batch({**group, "replicate": replicates, "sums": matrix_to_lists(sums)})
 
-    named = (variable.alias(name) for variable, name in zip(variables, names, strict=True))
-    rows = df.select(*by, seeded_hash(seed, "bootstrap", key).alias("_hash"), *named)
+    rows = df.select(*by, seeded_hash(seed, "bootstrap", key).alias("_hash"), *names)
     schema = rows.select(*by, F.lit(0).alias("replicate"), F.lit(None).cast("array<double>").alias("sums")).schema
     partial_sums = rows.mapInArrow(sum_batches, schema)
     return partial_sums.groupBy(*by, "replicate").agg(elementwise_sum("sums", width).alias("sums"))
@@ -70,7 +68,7 @@ def resampled_means(
     values: DataFrame, key: str, by: Sequence[str], n_replicates: int = N_REPLICATES, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """The ``mean`` of ``value`` per group and replicate; null for a resample that came out empty."""
-    sums = resampled_sums(values, key, [F.col("value")], by, n_replicates, seed)
+    sums = resampled_sums(values, key, ["value"], by, n_replicates, seed)
     return sums.select(*by, "replicate", F.try_divide(F.col("sums")[1], F.col("sums")[0]).alias("mean"))
 
 
@@ -89,7 +87,7 @@ def resampled_fits(
     """Per ``replicate`` and ``item`` (each coefficient, sigma and r_squared), its ``value``; null without a unique fit."""
     rows = formula.complete_rows(df)
     centred = CentredFormula.of(rows, formula)
-    sums = resampled_sums(rows, key, centred.variables(), n_replicates=n_replicates, seed=seed)
+    sums = resampled_sums(centred.with_variables(rows), key, centred.names, n_replicates=n_replicates, seed=seed)
     fits = sums.select("replicate", centred.fit(F.col("sums")).alias("fit"))
     return fits.select("replicate", _items(formula, F.col("fit.coefficients"), F.col("fit.train")))
 
@@ -160,11 +158,11 @@ def _noisy_refits(rows: DataFrame, key: str, model: LinearModel, n_replicates: i
     """
     centred = CentredFormula.of(rows, model.formula)
     size = model.formula.size
-    summed = resampled_sums(rows, key, centred.variables(), n_replicates=n_replicates, seed=seed)
+    summed = resampled_sums(centred.with_variables(rows), key, centred.names, n_replicates=n_replicates, seed=seed)
     sums = lists_to_matrix(summed.toArrow().sort_by("replicate")["sums"], centred.n_sums)
 
-    shuffled = rows.orderBy(seeded_hash(seed, "residual", key), key).select(F.array(*centred.variables()))
-    candidates = np.array([row[0] for row in shuffled.take(n_replicates)])
+    shuffled = centred.with_variables(rows).orderBy(seeded_hash(seed, "residual", key), key).select(centred.names)
+    candidates = np.array(shuffled.take(n_replicates))
     _, picks = np.unique(np.random.default_rng(seed).integers(model.n, size=n_replicates), return_inverse=True)
     picked = candidates[picks]
 

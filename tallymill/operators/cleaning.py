@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-import operator
 import re
 from collections.abc import Mapping, Sequence
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, IntegralType, NumericType, StringType, StructType
+from pyspark.sql.types import DataType, DoubleType, FloatType, IntegralType, StringType, StructType
 
-from tallymill.functions.columns import as_column
-from tallymill.functions.numbers import is_finite, parse_plain_decimal
+from tallymill.functions.columns import as_column, quoted
+from tallymill.functions.numbers import all_finite, is_finite, parse_plain_decimal
 from tallymill.functions.text import null_if_token
 
 REASON = "reason"
@@ -36,18 +34,15 @@ def screen(df: DataFrame, reason: Column) -> Screened:
 
 def screen_incomplete(df: DataFrame, columns: Sequence[str] | None = None) -> Screened:
     """Reject rows with a null, NaN or infinite value in any of ``columns`` (by default, in any column)."""
-    reasons = [F.when(~is_present(df, name), f"missing {name}") for name in columns or df.columns]
+    reasons = [F.when(~all_present(df, [name]), f"missing {name}") for name in columns or df.columns]
     return screen(df, F.coalesce(*reasons))
 
 
-def is_present(df: DataFrame, name: str) -> Column:
-    """Whether a column holds a usable value: not null and, if numeric, finite."""
-    return is_finite(name) if isinstance(df.schema[name].dataType, NumericType) else as_column(name).isNotNull()
-
-
 def all_present(df: DataFrame, columns: Sequence[str]) -> Column:
-    """Whether every one of the columns holds a usable value."""
-    return reduce(operator.and_, (is_present(df, name) for name in columns))
+    """Whether every one of the columns holds a usable value: not null and, if floating-point, finite."""
+    floating = [name for name in columns if isinstance(df.schema[name].dataType, DoubleType | FloatType)]
+    not_null = " AND ".join(f"{quoted(name)} IS NOT NULL" for name in columns)
+    return F.expr(not_null) & all_finite(floating) if floating else F.expr(not_null)
 
 
 def tokens_to_null(df: DataFrame, tokens: Sequence[str], columns: Sequence[str] | None = None) -> DataFrame:
@@ -92,8 +87,8 @@ def split_to_rows(df: DataFrame, column: str, separator: str, piece: str, keep_n
 
 def finite_values(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """Stack numeric columns into ``column_name`` and ``value``, leaving out nulls, NaN and infinities."""
-    doubles = df.select(*keep, *(as_column(name).cast("double").alias(name) for name in columns))
-    return doubles.unpivot(list(keep), list(map(as_column, columns)), "column_name", "value").where(is_finite("value"))
+    doubles = df.selectExpr(*map(quoted, keep), *(f"double({name}) AS {name}" for name in map(quoted, columns)))
+    return doubles.unpivot(list(keep), None, "column_name", "value").where(is_finite("value"))
 
 
 def with_overall_group(df: DataFrame, column: str, name: str, overall: str = "all") -> DataFrame:

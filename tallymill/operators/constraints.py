@@ -9,7 +9,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.operators.cleaning import Screened, all_present, is_present, screen
+from tallymill.operators.cleaning import Screened, all_present, screen
+from tallymill.runtime.sizes import small_table
+
+_EVERY_ROW = ("checked", "*")
+_REPORT = "table_name string, rule string, column_name string, n_checked bigint, n_violations bigint"
 
 
 class ConstraintViolation(RuntimeError):
@@ -34,9 +38,10 @@ class Rules:
     parents: Mapping[str, str] = field(default_factory=dict)
     ignore_case: Sequence[str] = ()
 
-    def comparable(self, column: str) -> Column:
-        """The form in which a key column is compared."""
-        return (F.lower(column) if column in self.ignore_case else F.col(column)).alias(column)
+    def comparable(self, columns: Sequence[str]) -> Column:
+        """The form in which the combined value of key columns is compared."""
+        values = (F.lower(name) if name in self.ignore_case else F.col(name).cast("string") for name in columns)
+        return F.array(*values).cast("array<string>")
 
 
 def first_violation(df: DataFrame, rules: Rules) -> Column:
@@ -50,13 +55,46 @@ def screen_rows(df: DataFrame, rules: Rules) -> Screened:
     return screen(df, first_violation(df, rules))
 
 
-def violation_report(tables: Mapping[str, DataFrame], rules: Mapping[str, Rules]) -> DataFrame:
-    """One row per table in ``rules``, rule and column, with ``n_checked`` rows and ``n_violations``, zeros included.
+def violation_report(
+    tables: Mapping[str, DataFrame], rules: Mapping[str, Rules], parents: Mapping[str, DataFrame] | None = None
+) -> DataFrame:
+    """One row per table, rule and column, with ``n_checked`` rows and ``n_violations``, zeros included.
 
-    ``tables`` holds the checked tables and every parent that the rules name.
+    Foreign keys are looked up in ``parents``, by default among the checked tables. Each table is scanned once: a row
+    leaves a mark for every check that concerns it, and the marks of all tables are counted in one shuffle.
     """
-    reports = (_table_report(name, tables, table_rules) for name, table_rules in rules.items())
-    return reduce(DataFrame.unionByName, reports)
+    checks: list[tuple[str, str, str]] = []
+
+    def mark(check: tuple[str, str, str], value: Column, is_parent: bool = False) -> Column:
+        if check not in checks:
+            checks.append(check)
+        return F.struct(F.lit(checks.index(check)).alias("check"), value.alias("value"), F.lit(is_parent).alias("is_parent"))
+
+    marked = []
+    for name, df in tables.items():
+        own, no_value = rules[name], rules[name].comparable([])
+        marks = [mark((name, *_EVERY_ROW), no_value)]
+        marks += [F.when(broken, mark((name, rule, column), no_value)) for rule, column, broken in _row_checks(df, own)]
+        if own.key:
+            check = (name, "repeated_key", ",".join(own.key))
+            marks.append(F.when(all_present(df, own.key), mark(check, own.comparable(own.key))))
+        for column, parent in own.parents.items():
+            check, value = (name, "no_parent", column), own.comparable([column])
+            marks.append(F.when(all_present(df, [column]), mark(check, value)))
+            marked.append((parents or tables)[parent].select(mark(check, value, is_parent=True).alias("mark")))
+        marked.append(df.select(F.explode(F.array(*marks)).alias("mark")).dropna())
+
+    per_value = (
+        reduce(DataFrame.union, marked)
+        .groupBy("mark.check", "mark.value")
+        .agg(F.count("*").alias("n_rows"), F.max("mark.is_parent").alias("has_parent"))
+    )
+    per_check = per_value.where(~F.col("has_parent")).groupBy("check").agg(F.sum("n_rows"), F.count("*"))
+    found = dict.fromkeys(checks, 0)
+    for index, n_rows, n_values in per_check.collect():
+        found[checks[index]] = n_rows - n_values if checks[index][1] == "repeated_key" else n_rows
+    rows = [(*check, found[check[0], *_EVERY_ROW], count) for check, count in found.items() if check[1:] != _EVERY_ROW]
+    return small_table(per_check.sparkSession, rows, _REPORT)
 
 
 def violations(report: DataFrame) -> list[str]:
@@ -73,42 +111,6 @@ def require_clean(report: DataFrame) -> None:
 
 def _row_checks(df: DataFrame, rules: Rules) -> Iterator[tuple[str, str, Column]]:
     for column in rules.not_null:
-        yield "not_null", column, ~is_present(df, column)
+        yield "not_null", column, ~all_present(df, [column])
     for column, limit in rules.max_length.items():
         yield "too_long", column, F.char_length(column) > limit
-
-
-def _table_report(name: str, tables: Mapping[str, DataFrame], rules: Rules) -> DataFrame:
-    """Each check is a one-row aggregate with columns of its own; their union is folded into one row and unpivoted."""
-    df = tables[name]
-    row_checks = {f"{rule}:{column}": F.count_if(broken) for rule, column, broken in _row_checks(df, rules)}
-    counts = [df.agg(F.count("*").alias("n_checked"), *(count.alias(check) for check, count in row_checks.items()))]
-    if rules.key:
-        counts.append(_repeated_keys(df, rules))
-    counts.extend(_rows_without_parent(df, tables[parent], column, rules) for column, parent in rules.parents.items())
-
-    stacked = reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), counts)
-    folded = stacked.agg(*(F.coalesce(F.sum(column), F.lit(0)).alias(column) for column in stacked.columns))
-    return folded.unpivot("n_checked", None, "check", "n_violations").select(
-        F.lit(name).alias("table_name"),
-        F.substring_index("check", ":", 1).alias("rule"),
-        F.substring_index("check", ":", -1).alias("column_name"),
-        "n_checked",
-        "n_violations",
-    )
-
-
-def _rows_per_value(df: DataFrame, columns: Sequence[str], rules: Rules) -> DataFrame:
-    complete = df.where(all_present(df, columns))
-    return complete.groupBy(*map(rules.comparable, columns)).agg(F.count("*").alias("_n_rows"))
-
-
-def _repeated_keys(df: DataFrame, rules: Rules) -> DataFrame:
-    beyond_first = F.sum(F.col("_n_rows") - 1)
-    return _rows_per_value(df, rules.key, rules).agg(beyond_first.alias(f"repeated_key:{','.join(rules.key)}"))
-
-
-def _rows_without_parent(df: DataFrame, parent: DataFrame, column: str, rules: Rules) -> DataFrame:
-    known = parent.select(rules.comparable(column)).distinct()
-    orphans = _rows_per_value(df, [column], rules).join(known, column, "left_anti")
-    return orphans.agg(F.sum("_n_rows").alias(f"no_parent:{column}"))

@@ -7,14 +7,13 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymill.functions.aggregates import population_std, sample_std
+from tallymill.functions.aggregates import population_std
 from tallymill.functions.distributions import lognormal_cdf, lognormal_density, normal_cdf
 from tallymill.functions.quantile_rules import CENTRAL_95
 from tallymill.operators.cleaning import BY_COLUMN
 from tallymill.operators.histograms import equal_width_bins
 from tallymill.operators.joins import with_group_figures
-from tallymill.operators.quantiles import exact_quantiles
-from tallymill.runtime.scratch import materialize
+from tallymill.operators.quantiles import count_values, summarize_counts
 
 # Standard deviations from the mean to either end of a normal 95% interval.
 _Z_95 = 1.96
@@ -27,16 +26,11 @@ _GRID_PASSES = 2
 
 def mean_model(values: DataFrame, by: Sequence[str] = BY_COLUMN) -> DataFrame:
     """The baseline that predicts each group's mean, with normal and empirical 95% bounds."""
-    moments = values.groupBy(*by).agg(
-        F.count("*").alias("n"),
-        F.avg("value").alias("mean"),
-        population_std("value").alias("std_pop"),
-        sample_std("value").alias("std_sample"),
-    )
-    margin = _Z_95 * F.col("std_pop")
-    normal = moments.withColumns({"normal_low": F.col("mean") - margin, "normal_high": F.col("mean") + margin})
     percentiles = dict(zip(("percentile_low", "percentile_high"), CENTRAL_95, strict=True))
-    return normal.join(exact_quantiles(values, percentiles, by).drop("n"), list(by))
+    mean, margin = F.col("mean"), _Z_95 * F.col("std_pop")
+    normal = (mean - margin).alias("normal_low"), (mean + margin).alias("normal_high")
+    summary = summarize_counts(count_values(values, by), percentiles, by)
+    return summary.select(*by, "n", mean, "std_pop", "std_sample", *normal, *percentiles)
 
 
 def fit_normal(values: DataFrame, by: Sequence[str] = BY_COLUMN) -> DataFrame:
@@ -57,7 +51,7 @@ def fit_lognormal(values: DataFrame, by: Sequence[str] = BY_COLUMN, loc: float |
     a grid of locations and narrows in on where the slope of the likelihood changes sign. A fixed ``loc`` leaves out
     the groups that have a value at or below it. The extremes ``lo`` and ``hi`` come along.
     """
-    counts = materialize(values.groupBy(*by, "value").agg(F.count("*").alias("weight")))
+    counts = count_values(values, by)
     extent = counts.groupBy(*by).agg(
         F.count("*").alias("n_distinct"),
         F.min("value").alias("lo"),
@@ -132,7 +126,7 @@ def fit_errors(
 
 
 def _weighted_mean(value: Column) -> Column:
-    return F.sum(F.col("weight") * value) / F.sum("weight")
+    return F.sum(F.col("n_values") * value) / F.sum("n_values")
 
 
 def _profile_likelihood(cells: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.columns import as_column
 from tallymill.functions.numbers import finite_or_null
-from tallymill.operators.joins import balanced_join, with_group_figures
-from tallymill.operators.ranking import sorted_positions
+from tallymill.operators.joins import balanced_join
+from tallymill.operators.ranking import running_sums
 from tallymill.runtime.scratch import materialize
 from tallymill.runtime.sizes import collect_at_most
 
@@ -27,8 +27,8 @@ class Vocabulary:
     @classmethod
     def fit(cls, df: DataFrame, columns: Sequence[str]) -> Vocabulary:
         """Code each text column's distinct non-null values from 0 in code-point order."""
-        values = df.unpivot([], list(columns), "column_name", "value").dropna().distinct()
-        ranked = sorted_positions(values, ["value"], by=["column_name"])
+        values = materialize(_distinct_values(df, columns).withColumn("one", F.lit(1)))
+        ranked = running_sums(values, ["value"], {"position": "one"}, by=["column_name"])
         return cls(ranked.select("column_name", "value", (F.col("position") - 1).cast("int").alias("code")))
 
     def encode(self, df: DataFrame, column: str, code: str) -> DataFrame:
@@ -59,8 +59,7 @@ class Vocabulary:
 
 def list_levels(df: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
     """Each text column's distinct non-null values in code-point order, for uses that need a variable per level."""
-    values = df.unpivot([], list(columns), "column_name", "value").dropna().distinct()
-    rows = collect_at_most(values, MAX_LISTED_LEVELS, "category levels") if columns else []
+    rows = collect_at_most(_distinct_values(df, columns), MAX_LISTED_LEVELS, "category levels") if columns else []
     return {column: sorted(value for name, value in rows if name == column) for column in columns}
 
 
@@ -76,32 +75,30 @@ def with_indicator_columns(df: DataFrame, levels: Mapping[str, Sequence[str]], d
 
 @dataclass(frozen=True)
 class RangeScaler:
-    """Maps each column's fitted minimum to 0 and maximum to 1, without clipping. A zero range counts as 1.
+    """Maps each column's fitted minimum to 0 and maximum to 1, without clipping. A zero range counts as 1."""
 
-    ``ranges`` has a row per ``by`` group, with the ``lowest`` and ``highest`` values of ``columns`` as arrays.
-    """
-
-    columns: Sequence[str]
-    ranges: DataFrame
-    by: Sequence[str] = ()
+    ranges: Mapping[str, tuple[float, float] | None]
 
     @classmethod
-    def fit(cls, df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> RangeScaler:
+    def fit(cls, df: DataFrame, columns: Sequence[str]) -> RangeScaler:
         """Find the extremes of each column's finite values."""
-        values = list(map(finite_or_null, columns))
-        lowest, highest = F.array(*map(F.min, values)), F.array(*map(F.max, values))
-        ranges = df.groupBy(*by).agg(lowest.alias("lowest"), highest.alias("highest"))
-        return cls(columns, materialize(ranges), by)
+        extremes = df.agg(*(F.struct(F.min(value), F.max(value)) for value in map(finite_or_null, columns))).first()
+        return cls({name: None if lo is None else (lo, hi) for name, (lo, hi) in zip(columns, extremes, strict=True)})
 
     def transform(self, df: DataFrame) -> DataFrame:
-        """Scale the rows of the fitted groups. Missing values, and columns that had none when fitted, become null."""
-        spans = F.zip_with("highest", "lowest", lambda hi, lo: F.when(hi == lo, 1.0).otherwise(hi - lo))
-        figures = self.ranges.select(*self.by, F.col("lowest").alias("_lowest"), spans.alias("_spans"))
-        scaled = {
-            name: (finite_or_null(name) - F.get("_lowest", index)) / F.get("_spans", index)
-            for index, name in enumerate(self.columns)
-        }
-        return with_group_figures(df, figures, self.by).withColumns(scaled).drop("_lowest", "_spans")
+        """Scale the fitted columns. Missing values, and columns that had no value when fitted, become null."""
+
+        def scaled(name: str) -> Column:
+            if self.ranges[name] is None:
+                return F.lit(None).cast("double")
+            lo, hi = self.ranges[name]
+            return (finite_or_null(name) - lo) / (hi - lo or 1.0)
+
+        return df.withColumns({name: scaled(name) for name in self.ranges})
+
+
+def _distinct_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return df.unpivot([], list(columns), "column_name", "value").dropna().distinct()
 
 
 def _zeros(count: Column) -> Column:

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from tallymill.functions.numbers import finite_or_null, floor_div, truncate
 from tallymill.functions.quantile_rules import plotting_rank
 from tallymill.operators.cleaning import BY_COLUMN, finite_values
-from tallymill.operators.joins import with_group_figures
-from tallymill.operators.quantiles import exact_quantiles
+from tallymill.operators.joins import balanced_join
+from tallymill.operators.quantiles import count_values, summarize_counts
 from tallymill.runtime.sizes import broadcast_if_small
 
 _BINS_PER_ROW = 100_000
@@ -20,7 +20,7 @@ _BINS_PER_ROW = 100_000
 
 def equal_width_bins(values: DataFrame, n_bins: int, by: Sequence[str] = BY_COLUMN) -> DataFrame:
     """``n_bins`` bins from each group's minimum to its maximum, with densities and the cumulative distribution."""
-    histogram = _count_bins(values, _extremes(values, by), by, equal=_equal_layout(F.lit(n_bins)))
+    histogram = _count_bins(values.withColumn("n_values", F.lit(1)), _extremes(values, by), by, equal=_equal_layout(F.lit(n_bins)))
     return _with_distribution(histogram.withColumn("bin", F.col("bin").cast("int")), by).drop("resolution")
 
 
@@ -29,7 +29,7 @@ def freedman_diaconis_bins(values: DataFrame, by: Sequence[str] = BY_COLUMN, who
 
     With ``whole_widths``, the width is cut to a whole number. A width of zero becomes one.
     """
-    return _count_bins(values, _spread(values, by), by, fd=_freedman_diaconis_layout(whole_widths)).drop("resolution")
+    return _count_bins(*_counts_and_quartiles(values, by), by, fd=_freedman_diaconis_layout(whole_widths)).drop("resolution")
 
 
 def three_resolutions(values: DataFrame, by: Sequence[str] = BY_COLUMN) -> DataFrame:
@@ -37,7 +37,7 @@ def three_resolutions(values: DataFrame, by: Sequence[str] = BY_COLUMN) -> DataF
     fd = _freedman_diaconis_layout(whole_widths=True)
     n_edges = fd["n_bins"] + 1
     layouts = {"fd": fd, "fewer": _equal_layout(floor_div(n_edges, 2)), "more": _equal_layout(2 * n_edges)}
-    return _count_bins(values, _spread(values, by), by, **layouts)
+    return _count_bins(*_counts_and_quartiles(values, by), by, **layouts)
 
 
 def bins_between(values: DataFrame, edges: Sequence[float], by: Sequence[str] = BY_COLUMN) -> DataFrame:
@@ -91,8 +91,10 @@ def _extremes(values: DataFrame, by: Sequence[str]) -> DataFrame:
     return values.groupBy(*by).agg(F.count("*").alias("n"), F.min("value").alias("lo"), F.max("value").alias("hi"))
 
 
-def _spread(values: DataFrame, by: Sequence[str]) -> DataFrame:
-    return exact_quantiles(values, {"lo": 0, "q1": 0.25, "q3": 0.75, "hi": 1}, by, plotting_rank)
+def _counts_and_quartiles(values: DataFrame, by: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    counts = count_values(values, by)
+    summary = summarize_counts(counts, {"q1": 0.25, "q3": 0.75}, by, plotting_rank)
+    return counts, summary.withColumnsRenamed({"min": "lo", "max": "hi"})
 
 
 def _layout(start: Column, span: Column, bins_per_span: Column, n_bins: Column) -> Column:
@@ -122,28 +124,28 @@ def _bin_of(value: Column, start: Column, span: Column, bins_per_span: Column, n
     return F.least(F.floor(bins_per_span * (value - start) / span), n_bins - 1)
 
 
-def _count_bins(values: DataFrame, figures: DataFrame, by: Sequence[str], **layouts: Column) -> DataFrame:
-    """Count values under each named layout, an expression over the group's ``figures``, in one pass."""
+def _count_bins(counts: DataFrame, figures: DataFrame, by: Sequence[str], **layouts: Column) -> DataFrame:
+    """Add up ``n_values`` under each named layout, an expression over the group's ``figures``, in one pass."""
     named = [layout.withField("resolution", F.lit(name)) for name, layout in layouts.items()]
     plans = broadcast_if_small(figures.select(*by, "n", F.inline(F.array(*named))))
     start, span, bins_per_span, n_bins = map(F.col, ("start", "span", "bins_per_span", "n_bins"))
-
-    own_bin = _bin_of(F.col("value"), start, span, bins_per_span, n_bins).alias("bin")
-    counts = with_group_figures(values, plans, by).groupBy(*by, "resolution", own_bin).count()
+    own_bin = _bin_of(F.col("value"), start, span, bins_per_span, n_bins)
+    filled = balanced_join(counts, plans, by).select(*plans.columns, own_bin.alias("bin"), "n_values")
 
     # An outlier can call for millions of bins, so they are listed in stretches rather than in one array.
     stretch = F.col("_stretch")
-    all_bins = plans.withColumn("_stretch", F.explode(F.sequence(F.lit(0), n_bins - 1, F.lit(_BINS_PER_ROW))))
-    all_bins = all_bins.withColumn("bin", F.explode(F.sequence(stretch, F.least(stretch + _BINS_PER_ROW, n_bins) - 1)))
-    n_values = F.coalesce("count", F.lit(0))
-    return all_bins.join(counts, [*by, "resolution", "bin"], "left").select(
+    stretches = plans.withColumn("_stretch", F.explode(F.sequence(F.lit(0), n_bins - 1, F.lit(_BINS_PER_ROW))))
+    every_bin = F.explode(F.sequence(stretch, F.least(stretch + _BINS_PER_ROW, n_bins) - 1))
+    bins = filled.union(stretches.select(*plans.columns, every_bin, F.lit(0)))
+    totals = bins.groupBy(*plans.columns, "bin").agg(F.sum("n_values").alias("n_values"))
+    return totals.select(
         *by,
         "resolution",
         "bin",
         (start + F.col("bin") * span / bins_per_span).alias("lower_edge"),
         (span / bins_per_span).alias("width"),
-        n_values.alias("n_values"),
-        (n_values / F.col("n")).alias("share"),
+        "n_values",
+        (F.col("n_values") / F.col("n")).alias("share"),
     )
 
 

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from tallymill.functions.columns import as_column
 from tallymill.functions.numbers import ceil_div
 from tallymill.runtime.parallel import shuffle_width
-from tallymill.runtime.sizes import broadcast_if_small, is_known_small
+from tallymill.runtime.sizes import broadcast_if_small, is_known_small, rows_per_task
 
-ROWS_PER_SALT = 100_000
 MAX_HOT_KEYS = 10_000
 
+# Salts land in partitions by hash, so it takes several per partition for the partitions to come out even.
+_SALTS_PER_PARTITION = 16
 _KEY_HASH = "_key_hash"
 
 
@@ -48,13 +49,7 @@ def balanced_join(
 
 
 def with_group_figures(rows: DataFrame, figures: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Put one row of ``figures`` per group beside that group's rows: by broadcast if they are few, else by shuffle.
-
-    Without ``by``, ``figures`` is a single row and becomes a scalar subquery.
-    """
-    if not by:
-        only_row = figures.select(F.struct(*map(as_column, figures.columns))).scalar()
-        return rows.withColumn("_figures", only_row).select(*map(as_column, rows.columns), "_figures.*")
+    """Put one row of ``figures`` per group beside that group's rows: by broadcast if they are few, else by shuffle."""
     return balanced_join(rows, broadcast_if_small(figures), by)
 
 
@@ -87,8 +82,9 @@ def _hot_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     Any other key holds under 1 / ``MAX_HOT_KEYS`` of the rows and is joined unsalted. A hash collision only salts a
     key that did not need it.
     """
-    counts = df.groupBy(_key_hash(keys).alias(_KEY_HASH)).count().where(F.col("count") > ROWS_PER_SALT)
-    n_salts = F.least(ceil_div(F.col("count"), ROWS_PER_SALT), F.lit(4 * shuffle_width(df.sparkSession)))
+    limit = rows_per_task(df.sparkSession)
+    counts = df.groupBy(_key_hash(keys).alias(_KEY_HASH)).count().where(F.col("count") > limit)
+    n_salts = F.least(ceil_div(F.col("count"), limit), F.lit(_SALTS_PER_PARTITION * shuffle_width(df.sparkSession)))
     hottest = counts.orderBy(F.desc("count"), _KEY_HASH).limit(MAX_HOT_KEYS)
     return F.broadcast(hottest.select(_KEY_HASH, n_salts.alias("_n_salts")))
 

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallymill.functions.columns import quoted
 from tallymill.runtime.arrays import lists_to_matrix, matrix_to_lists
 
 # Terms count as collinear if their correlation matrix has an eigenvalue below this.
@@ -39,10 +40,10 @@ def n_sums(n_variables: int) -> int:
     return (n_variables + 1) * (n_variables + 2) // 2
 
 
-def sum_of_products(variables: Sequence[Column]) -> Column:
-    """The aggregate that sums the cross-products of a constant and ``variables``."""
-    pairs = combinations_with_replacement([F.lit(1.0), *variables], 2)
-    return F.array(*(F.sum(first * second) for first, second in pairs))
+def sum_of_products(names: Sequence[str]) -> Column:
+    """The aggregate that sums the cross-products of a constant and the columns ``names``."""
+    pairs = combinations_with_replacement(["1D", *map(quoted, names)], 2)
+    return F.expr(f"array({', '.join(f'sum({first} * {second})' for first, second in pairs)})")
 
 
 def sum_of_products_about_mean(variables: Sequence[Column]) -> Column:

@@ -15,27 +15,34 @@ from collections.abc import Mapping, Sequence
 from fractions import Fraction
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.numbers import ceil_div, floor_div
+from tallymill.functions.numbers import as_doubles, ceil_div, floor_div
 from tallymill.functions.text import map_values
 from tallymill.operators.correlation import Pair, paired_values
-from tallymill.operators.joins import balanced_join
+from tallymill.operators.joins import with_group_figures
 from tallymill.operators.quantiles import exact_quantiles
 from tallymill.operators.ranking import running_maxima, running_sums
+from tallymill.runtime.arrays import lists_to_matrix
 from tallymill.runtime.scratch import materialize
 
-# (1 - |u|^3)^3 written out: the coefficient of each power of |u|.
-_TRICUBE = {0: 1, 3: -3, 6: 3, 9: -1}
+# (1 - |u|^3)^3 written out: the coefficient of each power of |u|. The trace on the first keeps the weight of a
+# neighbour just inside the edge from drowning in rounding error.
+_TRICUBE = {0: 1 + 1e-9, 3: -3, 6: 3, 9: -1}
 # A residual of this many times the median absolute residual gets no weight.
 _OUTLIER_CUTOFF = 6.0
 # A residual this small beside its y is rounding error.
 _NEGLIGIBLE = 1e-10
 
-_WEIGHT_SUMS = [f"w{power}" for power in range(max(_TRICUBE) + 3)]
-_RESPONSE_SUMS = [f"wy{power}" for power in range(max(_TRICUBE) + 2)]
-_SUMS = ["n_weighted", *_WEIGHT_SUMS, *_RESPONSE_SUMS]
+# What each distinct x adds to the running sums, given its weight w, its weighted y and its offset from the median.
+_POWER_SUMS = {
+    "n_weighted": "sign(w)",
+    **{f"w{power}": f"w * pow(offset, {power})" for power in range(max(_TRICUBE) + 3)},
+    **{f"wy{power}": f"wy * pow(offset, {power})" for power in range(max(_TRICUBE) + 2)},
+}
 
 
 def lowess(df: DataFrame, curves: Sequence[Pair], span: Fraction = Fraction(2, 3), refits: int = 3) -> DataFrame:
@@ -50,18 +57,16 @@ def lowess(df: DataFrame, curves: Sequence[Pair], span: Fraction = Fraction(2, 3
     cells = materialize(pairs.groupBy("curve", "x", "y").agg(F.count("*").alias("n_rows")))
     points = materialize(_neighbourhoods(cells, Fraction(span).limit_denominator(1000)))
 
-    local_line = _local_line()
-    fit = _fit(points, cells.withColumn("weight", F.col("n_rows").cast("double")), local_line)
+    fit = _fit(points, cells.withColumn("weight", F.col("n_rows").cast("double")))
     finished = []
     for _ in range(refits):
-        fit = materialize(fit)
         residuals = _residuals(cells, fit)
         cutoffs = _cutoffs(residuals)
         if not cutoffs:
             break
         unfinished = F.col("curve").isin(*cutoffs)
         finished.append(fit.where(~unfinished))
-        fit = _fit(points.where(unfinished), _reweighted(residuals.where(unfinished), cutoffs), local_line)
+        fit = _fit(points, _reweighted(residuals.where(unfinished), cutoffs))
 
     y_names, x_names = (F.lit(list(side))[F.col("curve")] for side in zip(*curves, strict=True))
     fits = reduce(DataFrame.union, finished, fit)
@@ -78,7 +83,7 @@ def _neighbourhoods(cells: DataFrame, span: Fraction) -> DataFrame:
     distinct = cells.groupBy("curve", "x").agg(
         F.sum("n_rows").alias("n_rows"), (F.sum(F.col("y") * F.col("n_rows")) / F.sum("n_rows")).alias("mean_y")
     )
-    ranked = materialize(running_sums(distinct, ["x"], {"last": "n_rows"}, ["curve"], totals={"n": "n_rows"}))
+    ranked = materialize(running_sums(materialize(distinct), ["x"], {"last": "n_rows"}, ["curve"], {"n": "n_rows"}))
     n, last, direction, at = F.col("n"), F.col("last"), F.col("direction"), F.col("at")
     first = last - F.col("n_rows") + 1
     k = F.greatest(floor_div(n * span.numerator, span.denominator), F.lit(1))
@@ -87,10 +92,13 @@ def _neighbourhoods(cells: DataFrame, span: Fraction) -> DataFrame:
     directed = ranked.withColumn("direction", F.explode(F.lit([1, -1]))).withColumns(
         {"at": direction * F.col("x"), "rank": F.when(direction == 1, first).otherwise(n - last + 1)}
     )
-    k_before = _as_of(directed.select(*by, "at", (F.col("rank") - k).alias("rank")), directed, by, "rank", "at")
-    midpoints = k_before.withColumn("midpoint", F.coalesce(at / 2 + F.col("found") / 2, F.lit(-math.inf)))
-    asking = directed.select(*by, "x", "n_rows", "mean_y", at.alias("midpoint"))
-    reached = _as_of(asking, midpoints, by, "midpoint", "at").withColumn("reach", direction * F.col("found"))
+    k_before = _as_of(directed.select(*by, "at", (F.col("rank") - k).alias("rank")), directed, by, ["rank"], "at")
+    # A midpoint may have been rounded onto an x. What it lost then says which of the two values is really nearer.
+    midpoint = at / 2 + F.col("found") / 2
+    lost = (at - midpoint) - (midpoint - F.col("found"))
+    midpoints = k_before.withColumns({"midpoint": midpoint, "lost": lost})
+    asking = directed.select(*by, "x", "n_rows", "mean_y", at.alias("midpoint"), F.lit(0.0).alias("lost"))
+    reached = _as_of(asking, midpoints, by, ["midpoint", "lost"], "at").withColumn("reach", direction * F.col("found"))
 
     x, lowest, highest = F.col("x"), F.min("reach"), F.max("reach")
     radius = F.greatest(x - lowest, highest - x)
@@ -103,104 +111,75 @@ def _neighbourhoods(cells: DataFrame, span: Fraction) -> DataFrame:
     return points.join(F.broadcast(one_median_per_curve), "curve")
 
 
-def _as_of(asking: DataFrame, known: DataFrame, by: Sequence[str], order: str, value: str) -> DataFrame:
-    """Add as ``found`` the largest ``value`` among the known rows at or before each asking row in ``order``."""
-    answers = known.select(*by, order, F.col(value).alias("found"), F.lit(False).alias("_asks"))
+def _as_of(asking: DataFrame, known: DataFrame, by: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
+    """Add as ``found`` the largest ``value`` among the known rows at or before each asking row. Nulls sort first."""
+    answers = known.select(*by, *order, F.col(value).alias("found"), F.lit(False).alias("_asks"))
     merged = asking.withColumn("_asks", F.lit(True)).unionByName(answers, allowMissingColumns=True)
-    return running_maxima(merged, [order, "_asks"], {"found": "found"}, by).where("_asks").drop("_asks")
+    return running_maxima(materialize(merged), [*order, "_asks"], {"found": "found"}, by).where("_asks").drop("_asks")
 
 
-def _fit(points: DataFrame, weighted_cells: DataFrame, local_line: Sequence[Mapping[str, Column]]) -> DataFrame:
+def _fit(points: DataFrame, weighted_cells: DataFrame) -> DataFrame:
     """One pass: sort weights and neighbourhood marks together, read the running sums at the marks, and solve."""
     weights = weighted_cells.groupBy("curve", "x").agg(
         F.sum("weight").alias("w"), F.sum(F.col("weight") * F.col("y")).alias("wy")
     )
-
-    def event(kind: str, place: str, tie: Column) -> Column:
-        return F.struct(F.lit(kind).alias("kind"), F.col(place).alias("at"), tie.alias("tie"))
-
     # The tie puts a mark before (-1) or after (1) the rows at its place. Edges are open unless the radius is zero.
-    inward = F.when(F.col("radius") > 0, 1).otherwise(-1)
-    four_events = F.array(
-        event("rows", "x", F.lit(0)),
-        event("left", "left_edge", inward),
-        event("centre", "x", F.lit(1)),
-        event("right", "right_edge", -inward),
-    )
-    at, tie, kind, side = F.col("at"), F.col("tie"), F.col("kind"), F.col("side")
-    offset = at - F.col("median")
-    contributions = {
-        "n_weighted": (F.col("w") > 0).cast("double"),
-        **{name: F.col("w") * offset**power for power, name in enumerate(_WEIGHT_SUMS)},
-        **{name: F.col("wy") * offset**power for power, name in enumerate(_RESPONSE_SUMS)},
-    }
-    described = ["x", "n_rows", "mean_y", "radius", "median"]
+    four_events = """stack(4,
+        'rows', x, 0,
+        'left', left_edge, if(radius > 0, 1, -1),
+        'centre', x, 1,
+        'right', right_edge, if(radius > 0, -1, 1)) AS (kind, at, tie)"""
+    described = ["curve", "x", "n_rows", "mean_y", "radius", "median"]
     events = (
-        points.join(weights, ["curve", "x"])
-        .select("*", F.inline(four_events))
-        .withColumn("side", F.when((offset > 0) | ((offset == 0) & (tie > 0)), 1).otherwise(-1))
-        .select(
-            "curve",
+        materialize(points.join(weights, ["curve", "x"]))
+        .selectExpr("*", four_events)
+        .selectExpr("*", "if(at > median OR (at = median AND tie > 0), 1, -1) AS side", "at - median AS offset")
+        .selectExpr(
+            *described,
             "side",
             "kind",
-            *described,
-            (side * at).alias("outward"),
-            (side * tie).alias("outward_tie"),
-            *(F.when(kind == "rows", value).otherwise(0.0).alias(name) for name, value in contributions.items()),
+            "side * at AS outward",
+            "side * tie AS outward_tie",
+            *(f"if(kind = 'rows', side * {value}, 0) AS {name}" for name, value in _POWER_SUMS.items()),
         )
     )
-    summed = running_sums(events, ["outward", "outward_tie"], {name: name for name in _SUMS}, ["curve", "side"])
-
-    # Even powers of |u| need right + left of x, and odd powers right - left.
-    even = side * map_values(kind, {"left": -1, "centre": 0, "right": 1})
-    odd = side * map_values(kind, {"left": 1, "centre": -2, "right": 1})
+    summed = running_sums(events, ["outward", "outward_tie"], {name: name for name in _POWER_SUMS}, ["curve", "side"])
+    marks = ("left", "centre", "right")
     per_point = (
-        summed.where(kind != "rows")
-        .withColumns({"even": even, "odd": odd})
-        .groupBy("curve", *described)
-        .agg(*(F.expr(f"sum({parity} * {name}) AS {parity}_{name}") for parity in ("even", "odd") for name in _SUMS))
+        summed.select(*described, "kind", as_doubles(_POWER_SUMS).alias("sums"))
+        .groupBy(described)
+        .agg(*(F.max(F.when(F.col("kind") == mark, F.col("sums"))).alias(mark) for mark in marks))
     )
-    return reduce(DataFrame.withColumns, local_line, per_point).select("curve", "x", "n_rows", "fitted")
+    line = F.arrow_udf(_local_line, "double")(F.col("median") - F.col("x"), "radius", *marks)
+    return materialize(per_point.select("curve", "x", "n_rows", F.coalesce(line, "mean_y").alias("fitted")))
 
 
-def _local_line() -> list[dict[str, Column]]:
-    """Two projections that turn a point's power sums into ``fitted``."""
-    to_median = F.col("median") - F.col("x")
+def _local_line(to_median: pa.Array, radius: pa.Array, left: pa.Array, centre: pa.Array, right: pa.Array) -> pa.Array:
+    """Each point's fitted value from the power sums at its three marks; null if no neighbour has any weight."""
+    left, centre, right = (lists_to_matrix(mark, len(_POWER_SUMS)).T for mark in (left, centre, right))
+    # Even powers of |u| need the sums on both sides of x added, and odd powers need their difference.
+    even, odd = (dict(zip(_POWER_SUMS, sums, strict=True)) for sums in (right - left, right - 2 * centre + left))
+    to_median, radius = to_median.to_numpy(), np.where(radius.to_numpy() > 0, radius, 1.0)
 
-    def moment(parity: str, sums: Sequence[str], power: int) -> Column:
+    def moment(name: str, sums: Mapping[str, np.ndarray], power: int) -> np.ndarray:
         """The sum of u^power, for u = (neighbour - x) / radius, by the binomial theorem."""
-        total = F.lit(0.0)
-        for lower in range(power + 1):
-            total = total * to_median + math.comb(power, lower) * F.col(f"{parity}_{sums[lower]}")
-        return F.try_divide(total, F.col("radius") ** power)
-
-    def tricube_sum(sums: Sequence[str], extra_power: int) -> Column:
-        return sum(
-            coefficient * moment("odd" if power % 2 else "even", sums, power + extra_power)
-            for power, coefficient in _TRICUBE.items()
-        )
+        terms = (math.comb(power, k) * sums[f"{name}{k}"] * to_median ** (power - k) for k in range(power + 1))
+        return sum(terms) / radius**power
 
-    normal_equations = {
-        "s": tricube_sum(_WEIGHT_SUMS, 0),
-        "su": tricube_sum(_WEIGHT_SUMS, 1),
-        "suu": tricube_sum(_WEIGHT_SUMS, 2),
-        "sy": tricube_sum(_RESPONSE_SUMS, 0),
-        "suy": tricube_sum(_RESPONSE_SUMS, 1),
-    }
-    s, su, suu, sy, suy = map(F.col, normal_equations)
-    determinant, n_weighted = s * suu - su * su, F.col("even_n_weighted")
-    fitted = (
-        F.when(n_weighted == 0, F.col("mean_y"))
-        .when((n_weighted > 1) & (determinant > 0), F.try_divide(suu * sy - su * suy, determinant))
-        .when((n_weighted > 1) & (s > 0), F.try_divide(sy, s))
-        .otherwise(F.try_divide("even_wy0", "even_w0"))
-    )
-    return [normal_equations, {"fitted": fitted}]
+    def tricube_sum(name: str, extra_power: int) -> np.ndarray:
+        return sum(factor * moment(name, odd if k % 2 else even, k + extra_power) for k, factor in _TRICUBE.items())
+
+    n_weighted = even["n_weighted"]
+    total = np.where(n_weighted > 0, tricube_sum("w", 0), 1.0)
+    u, uu, y, uy = (tricube_sum(*term) / total for term in (("w", 1), ("w", 2), ("wy", 0), ("wy", 1)))
+    has_slope = (n_weighted > 1) & (uu > u * u)
+    slope = np.divide(uy - u * y, uu - u * u, out=np.zeros(len(u)), where=has_slope)
+    return pa.array(y - slope * u, mask=n_weighted == 0)
 
 
 def _residuals(cells: DataFrame, fit: DataFrame) -> DataFrame:
     size = F.abs(F.col("y") - F.col("fitted"))
-    fitted = balanced_join(cells, fit.select("curve", "x", "fitted"), ["curve", "x"])
+    fitted = with_group_figures(cells, fit.select("curve", "x", "fitted"), ["curve", "x"])
     return fitted.withColumn("value", F.when(size > _NEGLIGIBLE * F.abs("y"), size).otherwise(0.0))
 
 

@@ -9,12 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructField
 
-from tallymill.functions.aggregates import sample_std
 from tallymill.functions.columns import as_column
 from tallymill.functions.numbers import finite_or_null
 from tallymill.operators.cleaning import BY_COLUMN, finite_values, screen_incomplete
 from tallymill.operators.joins import with_group_figures
-from tallymill.operators.quantiles import QUARTILES, exact_quantiles
+from tallymill.operators.quantiles import QUARTILES, count_values, exact_quantiles, summarize_counts
 from tallymill.runtime.sizes import small_table
 
 # How many interquartile ranges lie between a quartile and its fence in a box plot.
@@ -42,14 +41,7 @@ def profile_columns(df: DataFrame) -> DataFrame:
 
 def describe_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean, sample standard deviation, extremes and exact quartiles of each column's finite values."""
-    values = finite_values(df, columns)
-    moments = values.groupBy("column_name").agg(
-        F.avg("value").alias("mean"),
-        sample_std("value").alias("std"),
-        F.min("value").alias("min"),
-        F.max("value").alias("max"),
-    )
-    described = moments.join(exact_quantiles(values, QUARTILES), "column_name")
+    described = summarize_counts(count_values(finite_values(df, columns)), QUARTILES).withColumnRenamed("std_sample", "std")
     return _for_every_column(described.select("column_name", "n", "mean", "std", "min", *QUARTILES, "max"), columns)
 
 
@@ -69,14 +61,16 @@ def box_figures(values: DataFrame, by: Sequence[str] = BY_COLUMN) -> DataFrame:
     """The quartiles, whiskers and outlier counts behind a box plot of each group."""
     value, q1, q3 = F.col("value"), F.col("q1"), F.col("q3")
     low_fence, high_fence = q1 - _FENCE_DISTANCE * (q3 - q1), q3 + _FENCE_DISTANCE * (q3 - q1)
+    counts = count_values(values, by)
+    quartiles = summarize_counts(counts, QUARTILES, by).select(*by, "n", *QUARTILES)
     return (
-        with_group_figures(values, exact_quantiles(values, QUARTILES, by), by)
-        .groupBy(*by, "n", *QUARTILES)
+        with_group_figures(counts, quartiles, by)
+        .groupBy(quartiles.columns)
         .agg(
             F.least(F.min(F.when(value >= low_fence, value)), q1).alias("lower_whisker"),
             F.greatest(F.max(F.when(value <= high_fence, value)), q3).alias("upper_whisker"),
-            F.count_if(value < low_fence).alias("n_low_outliers"),
-            F.count_if(value > high_fence).alias("n_high_outliers"),
+            F.sum(F.col("n_values") * (value < low_fence).cast("int")).alias("n_low_outliers"),
+            F.sum(F.col("n_values") * (value > high_fence).cast("int")).alias("n_high_outliers"),
         )
     )
 

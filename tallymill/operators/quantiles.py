@@ -1,4 +1,8 @@
-"""Quantiles of the non-null ``value`` column, per group."""
+"""Quantiles of the non-null ``value`` column, per group.
+
+Spark's ``percentile`` holds all of a group's distinct values in one buffer. Here the rows are scanned once and reduced
+to the count of each value; the distinct values are then ranked across the cluster.
+"""
 
 from __future__ import annotations
 
@@ -8,20 +12,56 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.functions.aggregates import varies
 from tallymill.functions.quantile_rules import RankRule, interpolate, linear_rank
 from tallymill.operators.cleaning import BY_COLUMN
 from tallymill.operators.ranking import running_sums
+from tallymill.runtime.scratch import materialize
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 
-def ranked_values(values: DataFrame, by: Sequence[str] = BY_COLUMN, weight: str | None = None) -> DataFrame:
-    """Each distinct ``value`` of each group with its ``n_values``, its ``last_rank`` and the group's ``n``.
+def count_values(values: DataFrame, by: Sequence[str] = BY_COLUMN, weight: str | None = None) -> DataFrame:
+    """Each distinct ``value`` of each group with its ``n_values``, materialized. A row counts ``weight`` times, if given.
 
-    A row counts ``weight`` times, if given. Ties are merged before any shuffle, so a hot value is a single row.
+    Ties are merged before the shuffle, so a hot value is a single row.
     """
-    counts = values.groupBy(*by, "value").agg((F.sum(weight) if weight else F.count("*")).alias("n_values"))
-    return running_sums(counts, ["value"], {"last_rank": "n_values"}, by, totals={"n": "n_values"})
+    return materialize(values.groupBy(*by, "value").agg((F.sum(weight) if weight else F.count("*")).alias("n_values")))
+
+
+def rank_counts(counts: DataFrame, by: Sequence[str] = BY_COLUMN) -> DataFrame:
+    """Add to :func:`count_values` each value's ``last_rank``, and the ``n`` and ``total`` of its group's values."""
+    summed = counts.withColumn("_sum", F.col("value") * F.col("n_values"))
+    return running_sums(summed, ["value"], {"last_rank": "n_values"}, by, {"n": "n_values", "total": "_sum"}).drop("_sum")
+
+
+def summarize_counts(
+    counts: DataFrame, probabilities: Mapping[str, float], by: Sequence[str] = BY_COLUMN, rule: RankRule = linear_rank
+) -> DataFrame:
+    """One row per group of :func:`count_values`, with an exact quantile for each of the named ``probabilities``.
+
+    The group's ``n``, ``mean``, ``std_pop``, ``std_sample``, ``min`` and ``max`` come along.
+    """
+    value, n = F.col("value"), F.col("n")
+    mean = F.col("total") / n
+
+    def quantile(rank: Column) -> Column:
+        below, above = (F.min(F.when(F.col("last_rank") >= reached, value)) for reached in (F.floor(rank), rank))
+        return interpolate(below, above, rank)
+
+    squares = F.sum(F.col("n_values") * (value - mean) ** 2) * varies(value).cast("double")
+    return (
+        rank_counts(counts, by)
+        .groupBy(*by, n)
+        .agg(
+            F.max(mean).alias("mean"),
+            F.sqrt(squares / n).alias("std_pop"),
+            F.sqrt(F.try_divide(squares, n - 1)).alias("std_sample"),
+            F.min(value).alias("min"),
+            F.max(value).alias("max"),
+            *(quantile(rule(n, p)).alias(name) for name, p in probabilities.items()),
+        )
+    )
 
 
 def exact_quantiles(
@@ -31,22 +71,8 @@ def exact_quantiles(
     rule: RankRule = linear_rank,
     weight: str | None = None,
 ) -> DataFrame:
-    """One row per group with its ``n`` and a column for each of the named ``probabilities``.
-
-    Spark's ``percentile`` holds all of a group's distinct values in one buffer. This ranks them across the cluster and
-    picks out the two that surround each wanted rank.
-    """
-    last_rank = F.col("last_rank")
-
-    def value_at(rank: Column) -> Column:
-        return F.max(F.when(rank.between(last_rank - F.col("n_values") + 1, last_rank), F.col("value")))
-
-    def quantile(p: float) -> Column:
-        rank = rule(F.col("n"), p)
-        return interpolate(value_at(F.floor(rank)), value_at(F.ceil(rank)), rank)
-
-    ranked = ranked_values(values, by, weight)
-    return ranked.groupBy(*by, "n").agg(*(quantile(p).alias(name) for name, p in probabilities.items()))
+    """One row per group with its ``n`` and a column for each of the named ``probabilities``."""
+    return summarize_counts(count_values(values, by, weight), probabilities, by, rule).select(*by, "n", *probabilities)
 
 
 def sketched_quantiles(

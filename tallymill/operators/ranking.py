@@ -18,7 +18,7 @@ from tallymill.functions.randomness import unit_interval
 from tallymill.operators.joins import join_null_safe
 from tallymill.runtime.parallel import shuffle_width
 from tallymill.runtime.scratch import materialize
-from tallymill.runtime.sizes import broadcast_if_small
+from tallymill.runtime.sizes import broadcast_if_small, fits_one_task
 
 _RANGE = "_range"
 _WHOLE_TABLE = "_whole_table"
@@ -59,7 +59,7 @@ def hashed_positions(
     offsets = sizes.select(
         *range_key,
         F.coalesce(F.sum("_size").over(_earlier_ranges(by, strata)), F.lit(0)).alias("_offset"),
-        F.sum("_size").over(_all_ranges(by, strata)).alias("n_rows"),
+        F.sum("_size").over(_whole_group(by, [*strata, _RANGE])).alias("n_rows"),
     )
     within_range = F.row_number().over(Window.partitionBy(_RANGE, *by, *strata).orderBy("_hash", key))
     return (
@@ -79,6 +79,7 @@ def running_sums(
     """Sum columns up to and including each row of its group, in ascending ``order``.
 
     ``sums`` maps each new column to the column it sums. ``totals`` does the same for sums over the whole group.
+    ``df`` is read more than once, so it should be materialized.
     """
     return _accumulate(df, order, sums, by, totals or {}, F.sum, lambda own, before: own + F.coalesce(before, F.lit(0)))
 
@@ -119,26 +120,31 @@ def _accumulate(
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
     df, by = _grouped(df, by)
+
+    def so_far(*partition: str) -> dict[str, Column]:
+        window = Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        return {name: aggregate(source).over(window) for name, source in running.items()}
+
+    def overall(*sorted_by: str) -> dict[str, Column]:
+        return {name: aggregate(source).over(_whole_group(by, sorted_by)) for name, source in totals.items()}
+
+    if fits_one_task(df):
+        return df.withColumns(so_far(*by) | overall(*order)).drop(_WHOLE_TABLE)
+
     # Range boundaries come from a sample, so the ranges are stored before they are read twice.
     in_ranges = materialize(df.repartitionByRange(*by, *order).withColumn(_RANGE, F.spark_partition_id()))
-
-    # As one struct, the key matches null groups and lets the join reuse the window's shuffle.
-    range_key = F.struct(*by, _RANGE).alias("_range_key")
     sources = dict.fromkeys([*running.values(), *totals.values()])
     summaries = in_ranges.groupBy(*by, _RANGE).agg(*(aggregate(source).alias(source) for source in sources))
-    earlier, whole = _earlier_ranges(by), _all_ranges(by)
-    carried = summaries.select(
-        range_key,
-        *(aggregate(source).over(earlier).alias(f"_before_{name}") for name, source in running.items()),
-        *(aggregate(source).over(whole).alias(name) for name, source in totals.items()),
-    )
-    so_far = Window.partitionBy("_range_key").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = {f"_before_{name}": aggregate(source).over(_earlier_ranges(by)) for name, source in running.items()}
+    # As one struct, the key matches null groups and lets the join reuse the window's shuffle.
+    range_key = F.struct(*by, _RANGE).alias("_range_key")
+    carried = summaries.withColumns(before | overall(_RANGE)).select(range_key, *before, *totals)
     return (
         in_ranges.select("*", range_key)
-        .withColumns({name: aggregate(source).over(so_far) for name, source in running.items()})
+        .withColumns(so_far("_range_key"))
         .join(carried, "_range_key")
         .withColumns({name: combine(F.col(name), F.col(f"_before_{name}")) for name in running})
-        .drop(_WHOLE_TABLE, _RANGE, "_range_key", *(f"_before_{name}" for name in running))
+        .drop(_WHOLE_TABLE, _RANGE, "_range_key", *before)
     )
 
 
@@ -153,5 +159,6 @@ def _earlier_ranges(by: Sequence[str], strata: Sequence[str] = ()) -> WindowSpec
     return Window.partitionBy(*by).orderBy(*strata, _RANGE).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _all_ranges(by: Sequence[str], strata: Sequence[str] = ()) -> WindowSpec:
-    return _earlier_ranges(by, strata).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+def _whole_group(by: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    """The order changes no result, but lets Spark compute this window together with the running one."""
+    return Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.aggregates import population_std
-from tallymill.functions.columns import as_column
+from tallymill.functions.columns import as_column, quoted
 from tallymill.functions.numbers import all_finite, divide_if_positive
 from tallymill.operators import least_squares
 from tallymill.operators.ranking import sorted_positions
@@ -78,13 +76,19 @@ class CentredFormula:
         """The length of :meth:`sums`."""
         return least_squares.n_sums(self.formula.size)
 
-    def variables(self) -> list[Column]:
-        """Each variable less its mean."""
-        return [variable - mean for variable, mean in zip(self.formula.variables(), self.centre, strict=True)]
+    @property
+    def names(self) -> list[str]:
+        """The columns that :meth:`with_variables` adds."""
+        return [f"_variable_{index}" for index in range(self.formula.size)]
+
+    def with_variables(self, rows: DataFrame) -> DataFrame:
+        """Add each variable less its mean."""
+        parts = zip(self.names, self.formula.variables(), self.centre, strict=True)
+        return rows.withColumns({name: variable - mean for name, variable, mean in parts})
 
     def sums(self) -> Column:
-        """The aggregate of cross-products."""
-        return least_squares.sum_of_products(self.variables())
+        """The aggregate of cross-products, over rows that have their variables."""
+        return least_squares.sum_of_products(self.names)
 
     def fit(self, train: Column, test: Column | None = None) -> Column:
         """See :func:`least_squares.fit_from_sums`."""
@@ -113,12 +117,6 @@ class LinearModel:
         """The target less the prediction."""
         return as_column(self.formula.target) - self.prediction()
 
-    def fit_figures(self, spark: SparkSession) -> DataFrame:
-        """One row with the fit's ``n`` rows, its ``p`` coefficients and its :func:`error_figures`."""
-        row = (self.n, self.formula.size, self.sse, self.sst)
-        table = small_table(spark, [row], "n bigint, p int, sse double, sst double")
-        return table.withColumns(error_figures(F.struct("n", "sse", "sst"), self.formula.size)).drop("sse", "sst")
-
     def to_table(self, spark: SparkSession) -> DataFrame:
         """One row per ``term`` with its ``coefficient``, and everything else that :meth:`from_table` needs."""
         coefficients = self.coefficients or [None] * self.formula.size
@@ -140,8 +138,7 @@ class LinearModel:
 
 def term_value(term: str) -> Column:
     """A column, or the product ``a:b`` of columns, as a double."""
-    first, *others = (as_column(name).cast("double") for name in term.split(":"))
-    return math.prod(others, start=first)
+    return F.expr(" * ".join(f"double({quoted(name)})" for name in term.split(":")))
 
 
 def fit_linear_model(df: DataFrame, formula: Formula) -> LinearModel:
@@ -155,7 +152,8 @@ def fit_linear_models(df: DataFrame, formulas: Sequence[Formula]) -> list[Linear
     combined = Formula(target, tuple(dict.fromkeys(term for formula in formulas for term in formula.terms)))
     rows = combined.complete_rows(df)
     centred = CentredFormula.of(rows, combined)
-    matrix = least_squares.to_matrices(np.array([rows.agg(centred.sums()).first()[0]], np.float64), combined.size)
+    sums = centred.with_variables(rows).agg(centred.sums()).first()
+    matrix = least_squares.to_matrices(np.array(sums, np.float64), combined.size)
 
     def fit(formula: Formula) -> LinearModel:
         variables = np.array([*map(combined.terms.index, formula.terms), len(combined.terms)])
@@ -192,7 +190,7 @@ def fit_by_group(df: DataFrame, formula: Formula, by: Sequence[str], min_rows: i
     return fitted.select(*by, "n", fit["coefficients"].alias("coefficients"), sigma.alias("sigma"))
 
 
-def error_figures(errors: Column, n_coefficients: int) -> dict[str, Column]:
+def error_figures(errors: Column, n_coefficients: Column | int) -> dict[str, Column]:
     """The usual measures of fit from a struct of ``n``, ``sse`` and ``sst``; each is null where it is undefined."""
     n, sse = errors["n"], errors["sse"]
     unexplained = divide_if_positive(sse, errors["sst"])
@@ -216,11 +214,16 @@ def evaluate(df: DataFrame, model: LinearModel) -> DataFrame:
     return totals.withColumns(error_figures(F.col("errors"), model.formula.size)).drop("errors")
 
 
+def fit_figures(spark: SparkSession, models: Mapping[int, LinearModel]) -> DataFrame:
+    """Each numbered ``model`` with its ``n`` rows, its ``p`` coefficients and its :func:`error_figures`."""
+    rows = [(number, model.n, model.formula.size, model.sse, model.sst) for number, model in models.items()]
+    table = small_table(spark, rows, "model int, n bigint, p int, sse double, sst double")
+    return table.withColumns(error_figures(F.struct("n", "sse", "sst"), F.col("p"))).drop("sse", "sst")
+
+
 def compare_formulas(df: DataFrame, formulas: Mapping[int, Formula]) -> DataFrame:
-    """:meth:`LinearModel.fit_figures` for each numbered ``model``, all fitted on the same rows."""
-    models = zip(formulas, fit_linear_models(df, list(formulas.values())), strict=True)
-    rows = (model.fit_figures(df.sparkSession).select(F.lit(number).alias("model"), "*") for number, model in models)
-    return reduce(DataFrame.union, rows)
+    """:func:`fit_figures` of numbered formulas, all fitted on the same rows."""
+    return fit_figures(df.sparkSession, dict(zip(formulas, fit_linear_models(df, list(formulas.values())), strict=True)))
 
 
 def residuals_by_predictor(df: DataFrame, key: str, model: LinearModel, predictors: Sequence[str]) -> DataFrame:

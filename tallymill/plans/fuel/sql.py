@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-_MEASURES = ("mpg", "cylinders", "displacement", "horsepower", "weight", "acceleration", "model_year", "origin")
-_WHOLE_MEASURES = ("cylinders", "model_year", "origin")
+from tallymill.plans.fuel.ingest import MEASURES
 
 
 def _stacked(table: str, columns: Iterable[str]) -> str:
@@ -22,7 +21,7 @@ def _plotting_quantile(p: str) -> str:
     return f"({below} + ({above} - {below}) * ({rank} - floor({rank})))"
 
 
-_MEASURE_VALUES = _stacked("vehicles", _MEASURES)
+_MEASURE_VALUES = _stacked("vehicles", MEASURES)
 _MPG_BY_ORIGIN = """
     SELECT 'all' AS group_name, mpg FROM vehicles WHERE isfinite(mpg)
     UNION ALL SELECT origin::VARCHAR, mpg FROM vehicles WHERE isfinite(mpg) AND origin IS NOT NULL"""
@@ -56,7 +55,7 @@ COLUMN_PROFILE = " UNION ALL ".join(
 DESCRIBE_NUMERIC = f"""
     SELECT column_name, count(x) AS n, avg(x) AS mean, stddev_samp(x) AS std, min(x) AS min,
            quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median, quantile_cont(x, 0.75) AS q3, max(x) AS max
-    FROM unnest({list(_MEASURES)}) names(column_name) LEFT JOIN ({_MEASURE_VALUES}) USING (column_name)
+    FROM unnest({list(MEASURES)}) names(column_name) LEFT JOIN ({_MEASURE_VALUES}) USING (column_name)
     GROUP BY column_name"""
 
 PLOTTING_QUANTILES = f"""
@@ -148,26 +147,5 @@ DESIGN_MATRIX = f"""
            CASE WHEN horsepower >= 0 THEN sqrt(horsepower) END AS horsepower_sqrt,
            horsepower * weight AS horsepower_x_weight, horsepower * model_year AS horsepower_x_model_year,
            model_year * origin AS model_year_x_origin
-    FROM (SELECT vehicle_id, COLUMNS({list(_MEASURES)})::DOUBLE FROM vehicles)
-    WHERE isfinite(COLUMNS({list(_MEASURES)}))"""
-
-
-def _parsed_measure(position: int, name: str) -> str:
-    value = f"TRY_CAST(fields[{position}] AS DOUBLE)"
-    typed = f"TRY_CAST(trunc({value}) AS INTEGER)" if name in _WHOLE_MEASURES else value
-    return f"CASE WHEN status = 'ok' THEN {typed} END AS {name}"
-
-
-PARSED_VEHICLE_LINES = rf"""
-    SELECT line_id, status, {", ".join(_parsed_measure(*numbered) for numbered in enumerate(_MEASURES, 1))},
-           CASE WHEN status = 'ok' THEN nullif(fields[9], '?') END AS car_name,
-           CASE WHEN status = 'ok' THEN len([f FOR f IN fields IF f = '?'])::INTEGER END AS n_missing
-    FROM (
-        SELECT line_id, fields,
-               CASE WHEN len(fields) IS DISTINCT FROM 9 THEN 'field_count'
-                    WHEN list_bool_and([
-                        f = '?' OR (regexp_full_match(f, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)')
-                                    AND coalesce(abs(TRY_CAST(f AS DOUBLE)) < 1e9, false))
-                        FOR f IN fields[1:8]]) THEN 'ok'
-                    ELSE 'bad_number' END AS status
-        FROM (SELECT line_id, regexp_extract_all(raw_line, '"[^"]*"|[^[:space:]]+') AS fields FROM vehicle_lines))"""
+    FROM (SELECT vehicle_id, COLUMNS({list(MEASURES)})::DOUBLE FROM vehicles)
+    WHERE isfinite(COLUMNS({list(MEASURES)}))"""

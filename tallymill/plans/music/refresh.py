@@ -43,22 +43,29 @@ def refresh_warehouse(
     location: str,
     database: str = "music",
 ) -> DataFrame:
-    """Load saved playlist pages (JSON lines), the artist catalog and the survey (both CSV); return the row counts.
+    """Load saved playlist pages (JSON lines), the artist catalog and the survey (both CSV); return the row counts."""
+    return load_warehouse(
+        Warehouse(spark, location, database),
+        read_json_records(spark, pages_folder, schema.PAGE_SCHEMA),
+        read_csv(spark, catalog_folder, schema.CATALOG_SCHEMA),
+        read_csv(spark, responses_folder, schema.RESPONSE_SCHEMA),
+    )
+
+
+def load_warehouse(warehouse: Warehouse, pages: DataFrame, catalog: DataFrame, responses: DataFrame) -> DataFrame:
+    """Load the three sources into all seven tables, and return the row counts.
 
     Every batch is complete and checked before the first table is written. The load never deletes a row, so running
     it again, also after a stop, gives the same tables.
     """
-    warehouse = Warehouse(spark, location, database)
-    warehouse.create()
-    catalog = read_csv(spark, catalog_folder, schema.CATALOG_SCHEMA)
-    responses = read_csv(spark, responses_folder, schema.RESPONSE_SCHEMA)
+    spark = warehouse.spark
 
     def from_playlists() -> Load:
-        tracks = playlists.stage_tracks(read_json_records(spark, pages_folder, schema.PAGE_SCHEMA), warehouse.staging)
+        tracks = playlists.stage_tracks(pages, warehouse.staging)
         unreadable = Load({}, {"pages": tracks.rejected})
         return catalog_load(tracks.accepted, playlists.SIGHTING_ORDER, catalog, responses) | unreadable
 
-    music, answers = run_together(spark, from_playlists, lambda: moods.answer_rows(responses))
+    music, answers, _ = run_together(spark, from_playlists, lambda: moods.answer_rows(responses), warehouse.create)
     load = music | Load({schema.ANSWERS.name: answers.accepted}, {schema.ANSWERS.name: answers.rejected})
     load |= Load(dict(zip(load.batches, map_together(spark, materialize, load.batches.values()), strict=True)))
     warehouse.check(load)

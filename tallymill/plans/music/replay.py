@@ -49,7 +49,7 @@ class DailyReplay:
     def _loaded(self) -> KeyedTable:
         return KeyedTable(self._spark, f"{self.ledger_folder}/loaded_days", _LOADED, ["load_date"])
 
-    def run(self, staged: DataFrame, days_per_commit: int = 7) -> DataFrame:
+    def run(self, staged: DataFrame, days_per_commit: int = 31) -> DataFrame:
         """Load every day of ``pulled_at`` that is not loaded yet, and return the figures of all days so far.
 
         The song table is rewritten once per ``days_per_commit`` days. The figures do not depend on that setting.

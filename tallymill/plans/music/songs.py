@@ -13,6 +13,7 @@ from tallymill.operators.constraints import Rules, first_violation
 from tallymill.operators.joins import balanced_join
 from tallymill.operators.merging import latest_per_key
 from tallymill.plans.music.schema import SONGS
+from tallymill.runtime.scratch import materialize
 
 TRACK_FIELDS = ("artist_name", "track_name", "track_id", "popularity", "album_name", "album_or_single", "release_date")
 
@@ -42,8 +43,9 @@ def song_rows(tracks: DataFrame, order: Sequence[str], artists: DataFrame | None
     if artists is None:
         songs = with_song_columns(latest_per_key(screened.accepted, SONGS.key, order))
     else:
-        candidates = with_song_columns(screened.accepted).select(*SONGS.columns, *order)
-        known = balanced_join(candidates, artists.select("artist_id").distinct(), ["artist_id"])
+        # Reducing to one version per track and name first means that far fewer rows are hashed and joined.
+        versions = with_song_columns(latest_per_key(screened.accepted, [*SONGS.key, "artist_name"], order))
+        known = balanced_join(materialize(versions), artists.select("artist_id").distinct(), ["artist_id"])
         songs = latest_per_key(known, SONGS.key, order)
     return Screened(songs.select(*SONGS.columns, *order), screened.rejected)
 
@@ -54,7 +56,8 @@ def tracks_without_artist(tracks: DataFrame, artists: DataFrame) -> DataFrame:
     A track without an artist name is always one, even if some name happens to have the id of a missing name.
     """
     counted = tracks.groupBy("artist_name", "track_id", "track_name").agg(F.count("*").alias("n_rows"))
-    keyed = counted.withColumns({"artist_id": name_id("artist_name"), "named": F.col("artist_name").isNotNull()})
-    known = artists.select("artist_id", F.col("artist_name").isNotNull().alias("named")).distinct()
+    named = F.col("artist_name").isNotNull()
+    keyed = materialize(counted.withColumns({"artist_id": name_id("artist_name"), "named": named}))
+    known = artists.select("artist_id", named.alias("named")).distinct()
     orphans = balanced_join(keyed, known, ["artist_id", "named"], "left_anti")
     return orphans.select("artist_name", "track_id", "track_name", "artist_id", "n_rows")

@@ -66,7 +66,8 @@ SURVEY_FACTS = f"""
     WHERE COLUMNS(*) IS NOT NULL"""
 
 
-def _with_warehouse(tracks: str) -> str:
+def warehouse_sql(tracks: str) -> str:
+    """A WITH clause that defines the seven tables as loaded from the query ``tracks``."""
     return f"""
     WITH tracks AS ({tracks}),
     kept AS (
@@ -103,7 +104,7 @@ def _with_warehouse(tracks: str) -> str:
     """
 
 
-_WAREHOUSE = _with_warehouse(_STAGED_TRACKS)
+_WAREHOUSE = warehouse_sql(_STAGED_TRACKS)
 
 ARTIST_DIMENSION = f"{_WAREHOUSE} SELECT * FROM artists"
 SONG_FACTS = f"{_WAREHOUSE} SELECT * FROM songs"
@@ -121,19 +122,6 @@ ORPHAN_TRACKS = f"""{_WAREHOUSE}
     SELECT artist_name, track_id, track_name, artist_id, count(*) AS n_rows FROM tracks
     WHERE artist_name IS NULL OR artist_id NOT IN (SELECT artist_id FROM kept) GROUP BY ALL"""
 
-WAREHOUSE_ROW_COUNTS = _with_warehouse(PAGE_TRACKS) + " UNION ALL ".join(
-    f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}"
-    for name in (
-        "artists",
-        "songs",
-        "country",
-        "artist_country_mapping",
-        "artist_genres_mapping",
-        "genre_results",
-        "individual_survey",
-    )
-)
-
 PLAYLIST_EXTRACT = f"SELECT DISTINCT * EXCLUDE (arrival) FROM ({PAGE_TRACKS})"
 
 SONGS_UPSERT = f"""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallymill.operators.constraints import require_clean, violation_report
 from tallymill.plans.music.schema import TABLES, Table
 from tallymill.runtime.parallel import map_together, run_together
+from tallymill.runtime.sizes import small_table
 from tallymill.sources.keyed_table import KeyedTable
 from tallymill.sources.tables import Results
 
@@ -70,13 +71,11 @@ class Warehouse:
 
         A parent row may be in the same load or stored already.
         """
-
-        def report(name: str) -> DataFrame:
-            table = TABLES[name]
-            parents = {parent: self._after_load(TABLES[parent], load) for parent in table.parents.values()}
-            return violation_report({name: load.batches[name], **parents}, {name: table.rules})
-
-        require_clean(self.staging.write("constraint_report", reduce(DataFrame.union, map(report, load.batches))))
+        parent_names = {parent for name in load.batches for parent in TABLES[name].parents.values()}
+        parents = {name: self._after_load(TABLES[name], load) for name in parent_names}
+        report = violation_report(load.batches, {name: TABLES[name].rules for name in load.batches}, parents)
+        self.staging.write("constraint_report", report)
+        require_clean(report)
 
     def store(self, load: Load) -> None:
         """Quarantine the rejected rows and merge in the batches, parents before children.
@@ -94,11 +93,10 @@ class Warehouse:
 
     def row_counts(self) -> DataFrame:
         """``table_name`` and ``row_count`` of every table, as read from storage."""
-        counts = (
-            self.read(table).agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
-            for name, table in TABLES.items()
-        )
-        return reduce(DataFrame.union, counts)
+        named = (self.read(table).select(F.lit(name).alias("table_name")) for name, table in TABLES.items())
+        counts = dict(reduce(DataFrame.union, named).groupBy("table_name").count().collect())
+        rows = [(name, counts.get(name, 0)) for name in TABLES]
+        return small_table(self.spark, rows, "table_name string, row_count bigint")
 
     def _after_load(self, table: Table, load: Load) -> DataFrame:
         keys = self.read(table).select(*table.key)

@@ -194,7 +194,7 @@ def _classify(spark: SparkSession, sf_dir: str, model: str) -> DataFrame:
     results, people = Results.in_scratch(spark, "sleep"), _split_people(spark, sf_dir)
     is_training = F.col("subset") == sampling.TRAIN
     fitted = Classifiers.fit(people.where(is_training), PROBLEM, [_MAIN_MODELS[model]], results.subfolder("model"))
-    predictions = results.write("predictions", fitted.predict(people, ["label", "subset"]).drop("trial", "candidate"))
+    predictions = results.write("predictions", fitted.predict(people, ["label", "subset"]).drop("candidate"))
     results.write("metrics", binary_scores(predictions.where(~is_training), ["subset"]))
     return predictions
 

@@ -102,7 +102,7 @@ def _write_leaderboard(people: DataFrame, results: Results) -> DataFrame:
         own, folder = splits.where(F.col("scheme") == str(percent)), results.subfolder(f"test_{percent}")
         train, held_out = own.where(F.col("subset") == TRAIN), own.where(F.col("subset") != TRAIN)
         fitted, accuracies = cross_validate(train, _PROBLEM, models.TUNED[percent], folder, refit=True)
-        tables = fitted.predict(held_out, ["subset", "label", "label_imputed"]).drop("trial"), summarize_accuracies(accuracies)
+        tables = fitted.predict(held_out, ["subset", "label", "label_imputed"]), summarize_accuracies(accuracies)
         return [name_models(table).select(F.lit(percent).alias("test_percent"), "*") for table in tables]
 
     predictions, accuracies = (

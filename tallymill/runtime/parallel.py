@@ -11,12 +11,13 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 
-from tallymill.runtime.sizes import rows_per_task
+from tallymill.runtime.sizes import estimated_bytes, rows_per_task
 
 _MAX_CONCURRENT_JOBS = 8
 _TASKS_PER_SLOT = 8
 _ROWS_WORTH_A_TASK = 2000
 _BLOCKS_PER_PARTITION = 10
+_BYTES_PER_SPLIT = 128 * 2**20
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
@@ -48,8 +49,9 @@ def shuffle_width(spark: SparkSession) -> int:
 
 def partitions_for(spark: SparkSession, n_rows: int) -> int:
     """The partition count for a table that an iterative fit reads many times."""
-    to_occupy_cluster = min(task_slots(spark), math.ceil(n_rows / _ROWS_WORTH_A_TASK))
-    return max(1, to_occupy_cluster, math.ceil(n_rows / (_BLOCKS_PER_PARTITION * rows_per_task(spark))))
+    limit = rows_per_task(spark)
+    to_occupy_cluster = min(task_slots(spark), math.ceil(n_rows / min(limit, _ROWS_WORTH_A_TASK)))
+    return max(1, to_occupy_cluster, math.ceil(n_rows / (_BLOCKS_PER_PARTITION * limit)))
 
 
 def group_for_computation(df: DataFrame, keys: Sequence[str]) -> GroupedData:
@@ -57,9 +59,7 @@ def group_for_computation(df: DataFrame, keys: Sequence[str]) -> GroupedData:
     return df.repartition(_TASKS_PER_SLOT * shuffle_width(df.sparkSession), *keys).groupBy(*keys)
 
 
-def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Deal a scan out by its unique ``key`` if it has too few partitions to occupy the cluster."""
-    slots = task_slots(scan.sparkSession)
-    if scan.isStreaming or scan.rdd.getNumPartitions() >= slots:
-        return scan
-    return scan.repartition(slots, key)
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Ahead of heavy per-row work, deal out by its unique ``key`` a table too small to fill the cluster with splits."""
+    slots = task_slots(df.sparkSession)
+    return df.repartition(slots, key) if estimated_bytes(df) < slots * _BYTES_PER_SPLIT else df

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
 _SETTINGS = {
@@ -20,10 +22,10 @@ def cluster_session(app_name: str = "tallymill") -> SparkSession:
     return SparkSession.builder.appName(app_name).config(map=_SETTINGS).getOrCreate()
 
 
-def local_session(cores: int | str = "*", memory: str = "8g", shuffle_partitions: int = 8) -> SparkSession:
+def local_session(cores: int | str = "*", memory: str = "8g", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A single-machine session for tests and experiments."""
-    sizing = {"spark.driver.memory": memory, "spark.sql.shuffle.partitions": shuffle_partitions}
+    sizing = {"spark.driver.memory": memory, "spark.sql.shuffle.partitions": "8"}
     builder = SparkSession.builder.master(f"local[{cores}]").appName("tallymill")
-    spark = builder.config(map=_SETTINGS | sizing).getOrCreate()
+    spark = builder.config(map={**_SETTINGS, **sizing, **(settings or {})}).getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark

@@ -15,7 +15,6 @@ ROWS_PER_TASK_SETTING = "spark.tallymill.rowsPerTask"
 
 SMALL_BYTES = 10 * 2**20
 _MAX_BROADCAST_ROWS = 200_000
-_MAX_BROADCAST_BYTES = 64 * 2**20
 
 
 def rows_per_task(spark: SparkSession) -> int:
@@ -23,6 +22,11 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK_SETTING, "100000"))
 
 
+def fits_one_task(df: DataFrame) -> bool:
+    """Whether a materialized table is within :func:`rows_per_task`. Only that many of its rows are read."""
+    return df.select().offset(rows_per_task(df.sparkSession)).isEmpty()
+
+
 class TooLargeError(ValueError):
     """A result that has to be model-sized turned out to grow with the data."""
 
@@ -42,9 +46,14 @@ def collect_at_most(df: DataFrame, max_rows: int, what: str) -> list[Row]:
     return rows
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """The size that the planner assumes for ``df``, from the sizes of the files behind it. Runs no job."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def is_known_small(df: DataFrame) -> bool:
-    """Whether the planner's statistics already put ``df`` within a few megabytes. Runs no job."""
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= SMALL_BYTES
+    """Whether the planner's statistics already put ``df`` within a few megabytes."""
+    return estimated_bytes(df) <= SMALL_BYTES
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:
@@ -56,6 +65,6 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     if is_known_small(df):
         return df
     head = df.limit(_MAX_BROADCAST_ROWS + 1).toArrow()
-    if head.num_rows > _MAX_BROADCAST_ROWS or head.nbytes > _MAX_BROADCAST_BYTES:
+    if head.num_rows > _MAX_BROADCAST_ROWS or head.nbytes > SMALL_BYTES:
         return df
     return F.broadcast(df.sparkSession.createDataFrame(head, df.schema))

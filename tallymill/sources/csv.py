@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 
 from tallymill.functions.columns import as_column
 from tallymill.operators.cleaning import cast_columns, tokens_to_null
+from tallymill.sources.lines import number_in_file_order
 from tallymill.sources.tables import Results
 
 # Spellings of "no value" that spreadsheets and dataframe tools commonly write.
@@ -56,6 +57,21 @@ def read_csv(
     return cast_columns(text, schema or _narrowest_types(text))
 
 
+def read_csv_export(
+    spark: SparkSession, path: str, schema: str, headers: Mapping[str, str], null_tokens: Sequence[str] = ()
+) -> DataFrame:
+    """Read somebody else's CSV into ``schema``, taking each column from the header that ``headers`` gives for it.
+
+    Such files have no row id, so the first column of ``schema`` is the row's position. Other columns without a header
+    are null, and the files' remaining columns are ignored.
+    """
+    struct = StructType.fromDDL(schema)
+    scan = spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST", enforceSchema=False).csv(path)
+    wanted = scan.select(*(as_column(header).alias(name) for name, header in headers.items()))
+    text = tokens_to_null(number_in_file_order(wanted, struct.names[0]), null_tokens)
+    return cast_columns(text, StructType([struct[name] for name in headers])).to(struct)
+
+
 def _narrowest_types(text: DataFrame) -> StructType:
     def fits(name: str, kind: str):
         return F.count(as_column(name).try_cast(kind)) == F.count(as_column(name))

@@ -102,7 +102,7 @@ class KeyedTable:
         return merging.upsert(stored, batches[0], self.key, self.order) if batches else stored
 
     def _conform(self, df: DataFrame) -> DataFrame:
-        return df.select(*(F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self.schema)))
+        return df.to(StructType.fromDDL(self.schema))
 
     def _write(self, df: DataFrame, kind: str) -> str:
         numbers = [int(_VERSION_NAME.search(folder.rpartition("/")[2])[1]) for folder in self._version_folders()]

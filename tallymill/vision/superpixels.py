@@ -44,18 +44,19 @@ class Slic:
         spacing = math.sqrt(image.size / self.n_segments)
         n_down = max(1, round(height / spacing))
         n_across = max(1, round(self.n_segments / n_down))
-        regions = (rows * n_down // height * n_across + columns * n_across // width).ravel()
+        grid = [((np.arange(n) + 0.5) * size / n).astype(int) for n, size in ((n_down, height), (n_across, width))]
 
         lightness = self._blur(height) @ (50 * np.clip(image, -1, 1) + 50) @ self._blur(width).T
         coordinates = (rows / spacing, columns / spacing, lightness / self.compactness, np.ones(image.shape))
         points = np.stack(coordinates).reshape(4, -1)
+        sums, regions = points[:, np.add.outer(grid[0] * width, grid[1]).ravel()], None
         for _ in range(self.max_iterations):
-            *sums, sizes = (np.bincount(regions, coordinate) for coordinate in points)
-            centres = np.array(sums)[:, sizes > 0] / sizes[sizes > 0]
+            centres = sums[:3, sums[3] > 0] / sums[3, sums[3] > 0]
             closeness = points.T @ np.vstack([2 * centres, -(centres**2).sum(axis=0)])
             regions, before = closeness.argmax(axis=1), regions
             if np.array_equal(regions, before):
                 break
+            sums = np.array([np.bincount(regions, coordinate) for coordinate in points])
         nearest_first = np.argsort(((points[:3] - centres[:, regions]) ** 2).sum(axis=0), kind="stable")
         cores = nearest_first[np.unique(regions[nearest_first], return_index=True)[1]]
         return _connected(regions.reshape(image.shape), cores)

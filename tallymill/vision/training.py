@@ -53,7 +53,7 @@ class Schedule:
     epochs: int = 15
     initial_step: float = 0.001
     batch_size: int = 64
-    images_per_step: int = 2048
+    images_per_step: int = 16_384
     max_steps_per_epoch: int = 32
     seed: int = DEFAULT_SEED
 

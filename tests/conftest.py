@@ -1,22 +1,22 @@
 """Fixtures shared by all tests."""
 
 import os
+import shutil
 
 import pytest
 
-from tallymill.operators import joins
 from tallymill.runtime import sizes
+from tallymill.runtime.scratch import CHECKPOINT_SETTING
 from tallymill.runtime.session import local_session
+from tallymill.sources.tables import Results
+from tests import odd_tables
 
-
-@pytest.fixture(scope="session")
-def spark():
-    return local_session()
+_ROW_CHOICES = {"odd": lambda rows: rows, "constant": lambda rows: rows[:1] * 12, "empty": lambda rows: []}
 
 
 @pytest.fixture(scope="session")
-def tiny_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def spark(tmp_path_factory):
+    return local_session(settings={CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("shared"))})
 
 
 @pytest.fixture(scope="session")
@@ -24,14 +24,70 @@ def small_dir():
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def data_dirs(small_dir, tmp_path_factory):
+    folders = {"supplied": small_dir}
+    for name, keep in _ROW_CHOICES.items():
+        folders[name] = str(tmp_path_factory.mktemp(name))
+        odd_tables.write_all(folders[name], keep)
+        shutil.copy(f"{small_dir}/network_weights.parquet", folders[name])
+    return folders
+
+
+@pytest.fixture(params=["supplied", *_ROW_CHOICES])
+def any_dir(request, data_dirs):
+    """In turn: the supplied tables, odd rows, one row repeated under new ids, and no rows."""
+    return data_dirs[request.param]
+
+
+@pytest.fixture(params=["supplied", "odd"])
+def varied_dir(request, data_dirs):
+    return data_dirs[request.param]
+
+
+@pytest.fixture(params=["constant", "empty"])
+def degenerate_dir(request, data_dirs):
+    return data_dirs[request.param]
+
+
+@pytest.fixture(scope="session")
+def odd_dir(data_dirs):
+    return data_dirs["odd"]
+
+
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
+def results(spark, tmp_path):
+    return Results(spark, str(tmp_path / "results"))
+
+
+@pytest.fixture
+def side_outputs(monkeypatch):
+    """The scratch folders that the code under test opens for its side outputs, in order."""
+    opened, open_folder = [], Results.in_scratch
+
+    def record(spark, purpose):
+        opened.append(folder := open_folder(spark, purpose))
+        return folder
+
+    monkeypatch.setattr(Results, "in_scratch", record)
+    return opened
+
+
+@pytest.fixture
+def configure(spark, request):
+    """Changes a session setting until the test ends."""
+
+    def change(name, value):
+        spark.conf.set(name, value)
+        request.addfinalizer(lambda: spark.conf.unset(name))
+
+    return change
+
+
+@pytest.fixture
+def as_if_large(configure, monkeypatch):
     """Make a few rows take the routes meant for large tables: no broadcasts, salted joins and many ranges."""
     monkeypatch.setattr(sizes, "SMALL_BYTES", -1)
-    monkeypatch.setattr(joins, "ROWS_PER_SALT", 5)
-    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    configure(sizes.ROWS_PER_TASK_SETTING, 20)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)

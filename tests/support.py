@@ -2,17 +2,26 @@
 
 import inspect
 import math
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallymill.sources.keyed_table import KeyedTable
+
 NAN, INF = math.nan, math.inf
 
 
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
 def run_sql(statement, data_folder):
     """The result of a DuckDB statement over the Parquet tables of a folder."""
     with duckdb.connect() as database:
@@ -28,13 +37,24 @@ def write_table(folder, name, rows, schema):
     pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(struct)), f"{folder}/{name}.parquet")
 
 
+def read_pandas(data_folder, name):
+    """A table of a data folder, with null, NaN and the infinities all as NaN."""
+    return pq.read_table(f"{data_folder}/{name}.parquet").to_pandas().replace([INF, -INF], NAN)
+
+
+def plotting_quantile(values, p):
+    """The quantile at rank n p + 0.4 + 0.2 p."""
+    return np.interp(len(values) * p + 0.4 + 0.2 * p, np.arange(1, len(values) + 1), np.sort(values))
+
+
 def sorted_rows(table):
     """The rows of a DataFrame, an Arrow table or a list as tuples, in an order that ignores float noise."""
     if hasattr(table, "toArrow"):
         table = table.toArrow()
     if isinstance(table, pa.Table):
         table = zip(*(column.to_pylist() for column in table.columns), strict=True)
-    return sorted(map(tuple, table), key=_sort_key)
+    plain = (tuple(cell.tolist() if hasattr(cell, "tolist") else cell for cell in row) for row in table)
+    return sorted(plain, key=_sort_key)
 
 
 def assert_same_rows(actual, expected, tolerance=1e-9):
@@ -58,6 +78,20 @@ def queries_with_sql(queries, sql):
     return [name for name, _ in functions if not name.startswith("_") and hasattr(sql, name.upper())]
 
 
+@contextmanager
+def stopping_after(step, table=""):
+    """Let every ``step`` of the keyed tables succeed, but stop the job right after one on the named ``table``."""
+    original = getattr(KeyedTable, step)
+
+    def run_and_stop(self, batch):
+        original(self, batch)
+        if self.location.endswith(table):
+            raise Stopped
+
+    with mock.patch.object(KeyedTable, step, run_and_stop):
+        yield
+
+
 def _columns(table):
     return [
         (field.name, [field.type.value_type] if pa.types.is_list(field.type) else field.type) for field in table.schema

@@ -1,3 +1,5 @@
+"""The warehouse queries against their SQL."""
+
 import pytest
 
 from tallymill.plans.music import queries, sql
@@ -5,5 +7,10 @@ from tests.support import assert_matches_sql, queries_with_sql
 
 
 @pytest.mark.parametrize("name", queries_with_sql(queries, sql))
-def test_query_matches_sql(spark, small_dir, name):
-    assert_matches_sql(getattr(queries, name)(spark, small_dir), getattr(sql, name.upper()), small_dir)
+def test_query_matches_sql(spark, any_dir, name):
+    assert_matches_sql(getattr(queries, name)(spark, any_dir), getattr(sql, name.upper()), any_dir)
+
+
+@pytest.mark.parametrize("name", ["song_catalog", "artist_name_matches", "orphan_tracks", "survey_facts"])
+def test_query_matches_sql_on_the_routes_for_large_tables(spark, odd_dir, as_if_large, name):
+    assert_matches_sql(getattr(queries, name)(spark, odd_dir), getattr(sql, name.upper()), odd_dir)
