@@ -17,20 +17,24 @@ _PLAIN_DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)\z"
 _JUST_BELOW_HALF = math.nextafter(0.5, 0)
 
 
+def finite_sql(name: str) -> str:
+    """:func:`is_finite` as SQL text."""
+    return f"({quoted(name)} IS NOT NULL AND abs(double({quoted(name)})) < double('inf'))"
+
+
 def is_finite(name: str) -> Column:
     """False for null, NaN and the infinities; never null."""
-    return all_finite([name])
+    return F.expr(finite_sql(name))
 
 
 def all_finite(names: Iterable[str]) -> Column:
     """Whether every one of the columns is finite."""
-    tests = [f"{name} IS NOT NULL AND abs(double({name})) < double('inf')" for name in map(quoted, names)]
-    return F.expr(" AND ".join(tests) or "true")
+    return F.expr(" AND ".join(map(finite_sql, names)) or "true")
 
 
 def finite_or_null(name: str) -> Column:
     """The value as a double, with NaN and the infinities turned into null so that aggregates skip them."""
-    return F.expr(f"if(abs(double({quoted(name)})) < double('inf'), double({quoted(name)}), NULL)")
+    return F.expr(f"if({finite_sql(name)}, double({quoted(name)}), NULL)")
 
 
 def as_doubles(names: Iterable[str]) -> Column:

@@ -1,17 +1,18 @@
 """Gradient-boosted trees with logistic loss and penalised leaf values (Friedman 2001; Chen and Guestrin 2016).
 
-Trees grow level by level from histograms: the sums of the loss's derivatives per node and cell. Histograms add up
-over any division of the rows, so a level is one pass over the table and only histograms leave the executors. A trial
-within ``rows_per_task`` has nothing to add up; its candidates are dealt out to tasks instead, which saves a Spark job
-per level. Derivatives are multiples of a fixed grain, so their sums are exact and both ways give the same trees.
+Trees grow level by level from histograms of the loss's derivatives. Histograms add up over any division of the rows,
+so a level is one pass over the table, and only histograms leave the executors.
 
-A row's first and second derivative travel as the real and imaginary part of one number.
+For a small training set, a Spark job per level would cost far more than the work in it. If its counted size is within
+a bound, the fits are dealt out to tasks instead of the rows. Both ways give exactly the same trees.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import closing
+from dataclasses import astuple, dataclass, fields, replace
+from functools import partial, reduce
 from types import SimpleNamespace
 
 import numpy as np
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.learning.features import FeatureSpace
+from tallymill.learning.gradients import Block, grow_trees
 from tallymill.learning.scoring import apply_parts
 from tallymill.learning.trees import CellLayout, Trees
 from tallymill.runtime.arrays import ArraySums, lists_to_matrix, matrix_to_lists
@@ -27,9 +29,11 @@ from tallymill.runtime.parallel import map_together, partitions_for, task_slots
 from tallymill.runtime.scratch import materialize
 from tallymill.runtime.sizes import rows_per_task
 
-_GRAIN = np.float32(2.0**-20)
+# Many fits occupy the cluster by themselves, so the bound on their training sets rises with them, up to this factor.
+_MAX_BOUND_FACTOR = 10
 # How many (model, row) pairs a task boosts at once: enough to keep NumPy busy, few enough to stay in the cache.
 _PAIRS_PER_TEAM = 70_000
+_TEAMS_PER_SLOT = 4
 _TREES_PER_CHECKPOINT = 10
 _NODES_PER_SHUFFLE_KEY = 64
 _PARTS = "trial int, team int, tree int, cuts array<int>, leaf_values array<float>"
@@ -59,44 +63,26 @@ class BoostedTrees:
 
 
 def fit(rows: DataFrame, space: FeatureSpace, candidates: Mapping[int, BoostedTrees], seed: int) -> DataFrame:
-    """One model part per trial, team and tree. A team is a run of :func:`_sequences` that are boosted together."""
-    spark, layout, largest, trials = rows.sparkSession, space.layout, space.largest_trial, list(space.trials)
-    examples, sequences = space.examples(rows, space.cells(), seed), _sequences(candidates)
+    """One model part per trial, team and tree.
 
-    if largest > rows_per_task(spark):
-
-        def boost_across_tasks(trial: int) -> pa.Table:
-            own = examples.where(F.col("trial") == trial).repartition(partitions_for(spark, largest), "hash")
-            with _SpreadRows(own, len(sequences), layout) as spread_rows:
-                return _boost(spread_rows, trial, 0, sequences, layout)
-
-        return spark.createDataFrame(pa.concat_tables(map_together(spark, boost_across_tasks, trials)), _PARTS)
-
-    fair_share = len(sequences) * len(trials) // (4 * task_slots(spark))
-    team_size = max(1, min(_PAIRS_PER_TEAM // largest, fair_share))
-    teams = range(0, len(sequences), team_size)
-
-    def boost_in_task(group: pa.Table) -> pa.Table:
-        trial, team = group["trial"][0].as_py(), group["team"][0].as_py()
-        members = sequences[team : team + team_size]
-        block = _Block(group, np.zeros((len(members), len(group)), np.float32), layout)
-        return _boost(block, trial, team, members, layout)
-
-    task = (F.col("team") / team_size * len(trials) + F.array_position(F.lit(trials), F.col("trial")) - 1).cast("int")
-    dealt = examples.drop("hash").withColumn("team", F.explode(F.lit(list(teams)))).withColumn("task", task)
-    return dealt.repartitionById(len(teams) * len(trials), "task").groupBy("task").applyInArrow(boost_in_task, _PARTS)
+    A team is a run of :func:`_sequences` that are boosted in step, and is known by the index of its first.
+    """
+    examples, sequences = space.examples(rows, space.bins(), seed), _sequences(candidates)
+    bound = rows_per_task(rows.sparkSession) * min(len(sequences) * len(space.trials), _MAX_BOUND_FACTOR)
+    deal_out = _deal_out_rows if space.largest_trial > bound else _deal_out_fits
+    return deal_out(examples, space, sequences)
 
 
 def score(
     rows: DataFrame, keep: Sequence[str], space: FeatureSpace, parts: DataFrame, candidates: Mapping[int, BoostedTrees]
 ) -> DataFrame:
     """The ``keep`` columns of each row, with each ``candidate``'s ``score`` and ``prediction``."""
-    rows, layout = rows.select("trial", *keep, space.cells()), space.layout
+    layout = space.layout
     place = {replace(sequence, n_trees=1): index for index, sequence in enumerate(_sequences(candidates))}
     ends = [(number, place[replace(own, n_trees=1)], own.n_trees - 1) for number, own in candidates.items()]
 
-    def add_up(cells: np.ndarray, own_parts: Sequence[SimpleNamespace]) -> dict[int, np.ndarray]:
-        margins, finished = 0.0, {}
+    def add_up(bins: pa.Array, own_parts: Sequence[SimpleNamespace]) -> dict[int, np.ndarray]:
+        cells, margins, finished = layout.cells(bins), 0.0, {}
         for part in sorted(own_parts, key=lambda part: part.tree):
             trees = Trees(part.cuts, layout)
             margins = margins + part.leaf_values.take(trees.paths(cells)[-1])
@@ -106,10 +92,10 @@ def score(
         return finished
 
     teams = parts.agg(F.collect_set("team")).first()[0] if len(place) > 1 else [0]
-    scored = apply_parts(rows.withColumn("team", F.explode(F.lit(teams))), "cells", parts, ["trial", "team"], add_up)
+    in_teams = rows.select("trial", *keep, space.bins()).withColumn("team", F.explode(F.lit(teams)))
     probability = 1 / (1 + F.exp(-F.col("outputs")[0]))
-    outputs = {"score": probability, "prediction": (probability > 0.5).cast("int")}
-    return scored.withColumns(outputs)
+    scored = apply_parts(in_teams, "bins", parts, ["trial", "team"], add_up)
+    return scored.withColumns({"score": probability, "prediction": (probability > 0.5).cast("int")})
 
 
 def _sequences(candidates: Mapping[int, BoostedTrees]) -> list[BoostedTrees]:
@@ -119,68 +105,60 @@ def _sequences(candidates: Mapping[int, BoostedTrees]) -> list[BoostedTrees]:
     return sorted(longest.values(), key=lambda settings: -settings.max_depth)
 
 
-class _Block:
-    """Rows inside one task, with their current margin and node under each model."""
+def _deal_out_rows(examples: DataFrame, space: FeatureSpace, sequences: Sequence[BoostedTrees]) -> DataFrame:
+    spark = examples.sparkSession
+    n_partitions = partitions_for(spark, space.largest_trial, len(sequences))
 
-    def __init__(self, rows: pa.Table | pa.RecordBatch, margins: np.ndarray, layout: CellLayout):
-        self.margins = margins
-        self._layout = layout
-        self._labels = rows["label"].to_numpy().astype(np.float32)
-        self._cells = lists_to_matrix(rows["cells"], layout.n_features)
-        # No cut has a feature's lowest cell on its right, so the zeros of indicators need not be counted. The first
-        # feature is counted in full to give the node's total.
-        skipped = (self._cells == layout.first) & (layout.first > 0)
-        counted = skipped.argsort(axis=1, kind="stable")[:, : (~skipped).sum(axis=1).max()]
-        self._counted_cells = np.take_along_axis(self._cells, counted, axis=1).astype(np.intp)
-        self._start_tree()
+    def boost_trial(trial: int) -> DataFrame:
+        own = examples.where(F.col("trial") == trial).repartition(n_partitions, "hash")
+        with closing(_SpreadRows(own, len(sequences), space.layout)) as rows:
+            return spark.createDataFrame(_boost(rows, trial, 0, sequences, space.layout), _PARTS)
 
-    def histograms(self, trees: Trees, depth: int, slot_of_node: np.ndarray) -> np.ndarray:
-        """The derivatives per cell, for those nodes at ``depth`` whose slot is not negative."""
-        self._descend(trees, depth)
-        slots = slot_of_node.take(self._nodes).ravel()
-        pairs = np.flatnonzero(slots >= 0)
-        places = self._counted_cells.take(pairs % len(self._cells), axis=0)
-        places += (slots.take(pairs) * self._layout.n_cells)[:, None]
-        sums = np.zeros((slot_of_node.max() + 1, self._layout.n_cells), complex)
-        np.add.at(sums.ravel(), places.ravel(), self._derivatives.take(pairs).repeat(places.shape[1]))
-        return sums
+    return reduce(DataFrame.union, map_together(spark, boost_trial, space.trials))
 
-    def add(self, trees: Trees, depth: int, leaf_values: np.ndarray) -> None:
-        """Add one finished tree per model to the margins."""
-        self._descend(trees, depth)
-        self.margins = self.margins + leaf_values.take(self._nodes)
-        self._start_tree()
 
-    def _start_tree(self) -> None:
-        probability = 0.5 + 0.5 * np.tanh(0.5 * self.margins)
-        both = np.stack([probability - self._labels, probability * (1 - probability)], axis=-1)
-        self._derivatives = (np.rint(both / _GRAIN) * _GRAIN).astype(np.float64).view(complex)
-        self._nodes, self._depth = np.indices(self.margins.shape)[0], 0
+def _deal_out_fits(examples: DataFrame, space: FeatureSpace, sequences: Sequence[BoostedTrees]) -> DataFrame:
+    layout, trials = space.layout, list(space.trials)
+    fair_share = len(sequences) * len(trials) // (_TEAMS_PER_SLOT * task_slots(examples.sparkSession))
+    team_size = max(1, min(_PAIRS_PER_TEAM // space.largest_trial, fair_share))
+    teams = list(range(0, len(sequences), team_size))
 
-    def _descend(self, trees: Trees, depth: int) -> None:
-        for _ in range(self._depth, depth):
-            self._nodes = trees.step(self._nodes, self._cells)
-        self._depth = depth
+    def boost_team(group: pa.Table) -> pa.Table:
+        trial, team = group["trial"][0].as_py(), group["team"][0].as_py()
+        members = sequences[team : team + team_size]
+        block = Block(group, np.zeros((len(members), len(group)), np.float32), layout)
+        return _boost(block, trial, team, members, layout)
+
+    # Every team and trial gets a task of its own, the deepest and slowest first.
+    task = F.col("place") * len(trials) + F.array_position(F.lit(trials), F.col("trial")).cast("int") - 1
+    dealt = examples.select("trial", "label", "bins", F.posexplode(F.lit(teams)).alias("place", "team"))
+    in_tasks = dealt.withColumn("task", task).repartitionById(len(teams) * len(trials), "task")
+    return in_tasks.groupBy("task").applyInArrow(boost_team, _PARTS)
+
+
+def _boost(
+    rows: Block | _SpreadRows, trial: int, team: int, members: Sequence[BoostedTrees], layout: CellLayout
+) -> pa.Table:
+    settings = np.array(list(map(astuple, members)), [(field.name, np.float32) for field in fields(BoostedTrees)])
+    parts = []
+    for number in range(max(member.n_trees for member in members)):
+        trees, depth, leaf_values = grow_trees(rows.histograms, settings, layout)
+        rows.add(trees, depth, leaf_values)
+        keys = {"trial": np.int32(trial), "team": np.int32(team), "tree": np.int32(number)}
+        parts.append(keys | {"cuts": trees.cuts, "leaf_values": leaf_values})
+    return pa.Table.from_pylist(parts)
 
 
 class _SpreadRows:
-    """The same two operations as :class:`_Block`, on rows that are spread over the cluster."""
+    """The two operations of a :class:`Block`, on rows and margins that are spread over the cluster."""
 
     def __init__(self, examples: DataFrame, n_models: int, layout: CellLayout):
         margins = F.array_repeat(F.lit(0).cast("float"), n_models)
-        self._rows = materialize(examples.select("label", "cells", margins.alias("margins")))
+        self._rows = materialize(examples.select("label", "bins", margins.alias("margins")))
         self._cached: list[DataFrame] = []
         self._n_trees = 0
         self._n_cells = layout.n_cells
-        self._to_block: Callable[[pa.RecordBatch], _Block] = lambda batch: _Block(
-            batch, lists_to_matrix(batch["margins"], n_models).T.copy(), layout
-        )
-
-    def __enter__(self) -> _SpreadRows:
-        return self
-
-    def __exit__(self, *_) -> None:
-        self._keep_cached(0)
+        self._to_block = partial(_stored_block, n_models=n_models, layout=layout)
 
     def histograms(self, trees: Trees, depth: int, slot_of_node: np.ndarray) -> np.ndarray:
         """Sum the histograms of all blocks."""
@@ -195,7 +173,7 @@ class _SpreadRows:
         return np.concatenate([totals[key] for key in sorted(totals)]).view(complex).reshape(n_slots, -1)
 
     def add(self, trees: Trees, depth: int, leaf_values: np.ndarray) -> None:
-        """Update the stored margins. A lost cache is rebuilt from the last checkpoint."""
+        """Update the margins. They are cached, and a lost cache is rebuilt from the last checkpoint."""
         to_block = self._to_block
 
         def update(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -204,83 +182,19 @@ class _SpreadRows:
                 block.add(trees, depth, leaf_values)
                 yield batch.drop_columns("margins").append_column("margins", matrix_to_lists(block.margins.T))
 
-        updated = self._rows.mapInArrow(update, "label int, cells array<int>, margins array<float>")
+        updated = self._rows.mapInArrow(update, "label int, bins binary, margins array<float>")
         self._n_trees += 1
         self._rows = updated.persist() if self._n_trees % _TREES_PER_CHECKPOINT else materialize(updated)
         self._cached.append(self._rows)
 
+    def close(self) -> None:
+        """Release the cached margins."""
+        self._keep_cached(0)
+
     def _keep_cached(self, n_latest: int) -> None:
         while len(self._cached) > n_latest:
             self._cached.pop(0).unpersist()
 
 
-def _boost(rows: _Block | _SpreadRows, trial: int, team: int, members: Sequence[BoostedTrees], layout: CellLayout) -> pa.Table:
-    """Grow each member's trees in step, and return them as model parts."""
-    names = list(vars(members[0]))
-    rules = np.array([tuple(vars(member).values()) for member in members], [(name, np.float32) for name in names])
-    cuts, leaf_values = zip(*(_grow(rows, rules, layout) for _ in range(max(own.n_trees for own in members))), strict=True)
-    numbers = np.arange(len(cuts), dtype=np.int32)
-    keys = {"trial": np.full_like(numbers, trial), "team": np.full_like(numbers, team), "tree": numbers}
-    return pa.table(keys | {"cuts": cuts, "leaf_values": leaf_values})
-
-
-def _grow(rows: _Block | _SpreadRows, rules: np.ndarray, layout: CellLayout) -> tuple[np.ndarray, np.ndarray]:
-    """Add one tree per model. Only the smaller child of a split is counted; its sibling is what remains."""
-    cuts, level, depth = np.full(len(rules), layout.leaf, np.int32), np.arange(len(rules)), 0
-    histograms = rows.histograms(Trees(cuts, layout), depth, level)
-    totals, above = histograms[:, : layout.n_bins[0]].sum(axis=1), _sums_above(histograms, layout)
-    values = [_leaf_values(totals, rules)]
-    while True:
-        split, best = _best_cuts(totals, above, rules)
-        if not len(split):
-            break
-        depth += 1
-        cuts[level[split]] = best
-        right = above[split, best]
-        totals, rules = np.column_stack([totals[split] - right, right]).ravel(), rules[split].repeat(2)
-        level = len(cuts) + np.arange(len(totals))
-        cuts = np.append(cuts, np.full(len(totals), layout.leaf, np.int32))
-        values.append(_leaf_values(totals, rules))
-
-        may_split = (rules["max_depth"] > depth) & (totals.imag >= 2 * rules["min_curvature"])
-        goes_on = may_split[::2] | may_split[1::2]
-        if not goes_on.any():
-            break
-        level, totals, rules = (per_child[goes_on.repeat(2)] for per_child in (level, totals, rules))
-        smaller = np.arange(0, len(level), 2) + (totals.imag[1::2] < totals.imag[::2])
-        slot_of_node = np.full(len(cuts), -1)
-        slot_of_node[level[smaller]] = np.arange(len(smaller))
-        counted = _sums_above(rows.histograms(Trees(cuts, layout), depth, slot_of_node), layout)
-        of_parents, above = above[split[goes_on]], np.empty((len(level), layout.n_cells), complex)
-        above[smaller], above[smaller ^ 1] = counted, of_parents - counted
-
-    leaf_values = np.concatenate(values).astype(np.float32)
-    rows.add(Trees(cuts, layout), depth, leaf_values)
-    return cuts, leaf_values
-
-
-def _sums_above(histograms: np.ndarray, layout: CellLayout) -> np.ndarray:
-    """What would go right at each cut."""
-    running = histograms.cumsum(axis=1)
-    return running[:, layout.first + layout.n_bins - 1].repeat(layout.n_bins, axis=1) - running
-
-
-def _best_cuts(totals: np.ndarray, above: np.ndarray, rules: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The nodes that gain from a split, and the best cut of each."""
-    l1_penalty, l2_penalty, least = (rules[name][:, None] for name in ("l1_penalty", "l2_penalty", "min_curvature"))
-
-    def worth(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        pull, curvature = np.abs(sums.real.astype(np.float32)), sums.imag.astype(np.float32)
-        pull -= np.minimum(pull, l1_penalty)
-        return pull * pull / (curvature + l2_penalty), curvature >= least
-
-    (left, left_allowed), (right, right_allowed) = worth(totals[:, None] - above), worth(above)
-    combined = (left + right) * (left_allowed & right_allowed)
-    best = combined.argmax(axis=1)
-    split = np.flatnonzero(combined[np.arange(len(best)), best] > worth(totals[:, None])[0][:, 0] + 1e-6)
-    return split, best[split]
-
-
-def _leaf_values(totals: np.ndarray, rules: np.ndarray) -> np.ndarray:
-    pull = np.sign(totals.real) * np.maximum(np.abs(totals.real) - rules["l1_penalty"], 0)
-    return -rules["learning_rate"] * pull / (totals.imag + rules["l2_penalty"])
+def _stored_block(batch: pa.RecordBatch, n_models: int, layout: CellLayout) -> Block:
+    return Block(batch, lists_to_matrix(batch["margins"], n_models).T.copy(), layout)

@@ -18,7 +18,7 @@ from tallymill.functions.text import position_in
 from tallymill.learning.trees import CellLayout
 from tallymill.operators.encoding import list_levels
 from tallymill.operators.quantiles import count_values, rank_counts
-from tallymill.runtime.arrays import lists_to_matrix, matrix_to_lists
+from tallymill.runtime.arrays import lists_to_matrix, matrix_to_bytes, matrix_to_lists
 from tallymill.runtime.parallel import run_together
 
 MAX_BINS = 32
@@ -81,6 +81,11 @@ class FeatureSpace:
         """The number of features."""
         return len(self.problem.numbers) + sum(map(len, self.levels.values()))
 
+    @property
+    def n_rows(self) -> int:
+        """The rows of all training sets together."""
+        return sum(trial.n_rows for trial in self.trials.values())
+
     @property
     def largest_trial(self) -> int:
         """The most rows in any training set."""
@@ -94,18 +99,18 @@ class FeatureSpace:
 
     def features(self) -> Column:
         """A row's vector ``features``, scaled as in its trial."""
-        return self._encode(Trial.scale, np.zeros(self.width), "array<double>").alias("features")
+        return self._encode(Trial.scale, matrix_to_lists, "array<double>").alias("features")
 
-    def cells(self) -> Column:
-        """The ``cells`` in which a row's features fall. Trees need no scaling, which keeps the order of values."""
-        return self._encode(Trial.bin, self.layout.first.astype(np.int32), "array<int>").alias("cells")
+    def bins(self) -> Column:
+        """The ``bins`` of a row's features, a byte each. Trees need no scaling, which keeps the order of values."""
+        return self._encode(Trial.bin, matrix_to_bytes, "binary").alias("bins")
 
     def examples(self, rows: DataFrame, inputs: Column, seed: int) -> DataFrame:
         """What a learner works on: each row's ``trial``, seeded ``hash``, ``label`` and ``inputs``."""
         hashed, label = seeded_hash(seed, "example", self.problem.key), as_column(self.problem.label).cast("int")
         return rows.select("trial", hashed.alias("hash"), label.alias("label"), inputs)
 
-    def _encode(self, convert: Callable[[Trial, np.ndarray], np.ndarray], offsets: np.ndarray, kind: str) -> Column:
+    def _encode(self, convert: Callable[..., np.ndarray], pack: Callable[[np.ndarray], pa.Array], kind: str) -> Column:
         n_numbers = len(self.problem.numbers)
 
         @F.arrow_udf(kind)
@@ -115,7 +120,7 @@ class FeatureSpace:
                 numbers[trials == trial] = convert(self.trials[trial], numbers[trials == trial])
             by_column = zip(lists_to_matrix(codes, len(self.levels)).T, self.levels.values(), strict=True)
             indicators = (code[:, None] == np.arange(len(own)) for code, own in by_column)
-            return matrix_to_lists(np.hstack([numbers, *indicators]).astype(offsets.dtype) + offsets)
+            return pack(np.hstack([numbers, *indicators]))
 
         level_codes = F.array(*(position_in(name, own) for name, own in self.levels.items())).cast("array<int>")
         return encode("trial", as_doubles(self.problem.numbers), level_codes)
@@ -126,7 +131,8 @@ def _describe_trials(rows: DataFrame, numbers: Sequence[str]) -> dict[int, Trial
     by = ["trial", "number"]
     counts = count_values(rows.select("trial", F.posexplode(as_doubles(numbers)).alias("number", "value")), by)
     own_bin = F.floor(MAX_BINS * (F.col("last_rank") - F.col("n_values") / 2) / F.col("n"))
-    bins = rank_counts(counts, by).groupBy(*by, own_bin, "n").agg(F.min("value").alias("lo"), F.max("value").alias("hi"))
+    extent = F.min("value").alias("lo"), F.max("value").alias("hi")
+    bins = rank_counts(counts, by).groupBy(*by, own_bin, "n").agg(*extent)
     trials = {}
     for (trial, n_rows), own in groupby(sorted(bins.collect()), lambda row: (row.trial, row.n)):
         per_number = [list(ascending) for _, ascending in groupby(own, lambda row: row.number)]

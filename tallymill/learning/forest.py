@@ -2,8 +2,8 @@
 
 While a node holds more than ``rows_per_task`` rows, it is split from a histogram that Spark aggregates, and its rows
 move down by a join (Panda et al. 2009). These nodes are the *crown*. Below it, the rows of each node are shuffled to
-a task, which finishes that subtree. A deep forest grows with its data, so it is never collected: it is stored as a
-table of parts, and rows are scored by leading them down the crown to their subtrees.
+a task, which finishes that subtree. A deep forest grows with its data, so it is stored as a table of parts, and rows
+are scored by leading them down the crown to their subtrees.
 
 A tree with less depth or a larger ``min_split`` is the top of a fuller one, and a smaller forest is the beginning of
 a larger one. So only one forest is grown per ``min_leaf``, and candidates are cut from it when rows are scored.
@@ -21,19 +21,19 @@ from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.aggregates import elementwise_sum
 from tallymill.functions.arrays import argmax, array_sum
 from tallymill.learning.features import FeatureSpace
-from tallymill.learning.gini import GiniRule, child_seeds
+from tallymill.learning.gini import GiniRule, Search, child_seeds, feature_attempts
 from tallymill.learning.scoring import apply_parts
 from tallymill.learning.trees import CellLayout, Trees
 from tallymill.operators.joins import balanced_join
-from tallymill.runtime.arrays import arrow_schema, lists_to_matrix, matrix_to_lists
+from tallymill.runtime.arrays import arrow_schema, matrix_to_lists
 from tallymill.runtime.draws import poisson_counts
-from tallymill.runtime.parallel import group_for_computation, task_slots
+from tallymill.runtime.parallel import group_for_computation, partitions_for, task_slots
 from tallymill.runtime.scratch import materialize
 from tallymill.runtime.sizes import broadcast_if_small, is_known_small, rows_per_task, small_table
 
@@ -44,9 +44,11 @@ _NODE = ["trial", "min_leaf", "tree", "node", "depth"]
 _NODE_TYPES = "trial int, min_leaf int, tree int, node bigint, depth int"
 # ``tallies`` holds, node by node, the weight of each class and then the number of rows.
 _SUBTREES = f"{_NODE_TYPES}, first_tree int, cuts array<int>, tallies array<float>"
-_CROWN = f"{_SUBTREES}, feature int, cut int, children array<struct<node: bigint, depth: int, n_rows: bigint>>"
+_CHILD = {"node": "bigint", "depth": "int", "n_rows": "bigint", "to_try": "array<int>"}
+_CROWN = f"{_SUBTREES}, feature int, bin int, children array<struct<{', '.join(map(': '.join, _CHILD.items()))}>>"
 # How many (tree, row) pairs a task grows at once.
 _PAIRS_PER_PART = 150_000
+_BUNDLES_PER_SLOT = 3
 # Votes are whole numbers, so that their sums do not depend on the order of addition.
 _VOTES_PER_TREE = 2**24
 
@@ -77,157 +79,190 @@ class Forest:
 
 def fit(rows: DataFrame, space: FeatureSpace, candidates: Mapping[int, Forest], seed: int) -> DataFrame:
     """A part for each crown node and for each subtree below, with the ``stem`` of its ancestors' tallies."""
-    spark, largest = rows.sparkSession, space.largest_trial
-    rules = _fullest_rules(candidates, space.layout, space.problem.n_classes)
-    n_trees, limit = max(settings.n_trees for settings in candidates.values()), rows_per_task(spark)
-    examples = space.examples(rows, space.cells(), seed).withColumn("n_rows", F.lit(largest).cast("long"))
-
-    if largest > limit:
-        bundle, in_trees = 1, _bootstrap_members(examples, n_trees)
+    spark, rules = rows.sparkSession, _fullest_rules(candidates, space)
+    n_trees = max(settings.n_trees for settings in candidates.values())
+    root_seeds = random.Random(seed).getrandbits(62) + np.arange(n_trees)
+    examples = space.examples(rows, space.bins(), seed)
+
+    if space.largest_trial > rows_per_task(spark):
+        members = _at_roots(_bootstrap_members(examples, space, root_seeds), list(rules), root_seeds[0])
+        crown, members = _grow_crown(members, rules)
+        subtrees = _grow_subtrees(members, rules, 1, n_trees).join(_stems(crown), _NODE, "left")
     else:
         # Without a crown all trees start from the same rows, so one copy of them serves a bundle of trees.
-        bundle = math.ceil(n_trees / math.ceil(3 * task_slots(spark) / (len(space.trials) * len(rules))))
-        in_trees = examples.withColumn("tree", F.explode(F.lit(list(range(0, n_trees, bundle)))))
-    members = _at_roots(in_trees, list(rules), random.Random(seed).getrandbits(62))
-
-    crown = [small_table(spark, [], f"{_CROWN}, stem array<float>")]
-    while largest > limit:
-        level = _split_nodes(members.where(F.col("n_rows") > limit), rules)
-        crown.append(materialize(level.join(_stems(crown[-1]), _NODE, "left")))
-        members = _descend(members, crown[-1])
-        largest = crown[-1].agg(F.max(F.array_max("children.n_rows"))).first()[0]
-
-    whole_crown = reduce(DataFrame.unionByName, crown)
-    subtrees = _grow_subtrees(members.where(F.col("n_rows") > 0), rules, bundle, n_trees)
-    return whole_crown.unionByName(subtrees.join(_stems(whole_crown), _NODE, "left"), allowMissingColumns=True)
+        n_bundles = math.ceil(_BUNDLES_PER_SLOT * task_slots(spark) / (len(space.trials) * len(rules)))
+        bundle = math.ceil(n_trees / n_bundles)
+        in_bundles = examples.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1), F.lit(bundle))))
+        crown = small_table(spark, [], f"{_CROWN}, stem array<float>")
+        subtrees = _grow_subtrees(_at_roots(in_bundles, list(rules), root_seeds[0]), rules, bundle, n_trees)
+    return crown.unionByName(subtrees, allowMissingColumns=True)
 
 
 def score(
     rows: DataFrame, keep: Sequence[str], space: FeatureSpace, parts: DataFrame, candidates: Mapping[int, Forest]
 ) -> DataFrame:
     """The ``keep`` columns, which identify a row, with each ``candidate``'s ``score`` and ``prediction``."""
-    rows, layout, n_classes = rows.select("trial", *keep, space.cells()), space.layout, space.problem.n_classes
-    in_crown = F.col("children").isNotNull()
-    trees, first_root, crown_depth = parts.agg(
+    layout, n_classes, in_crown = space.layout, space.problem.n_classes, F.col("children").isNotNull()
+    trees, first_seed, crown_depth = parts.agg(
         F.collect_set("tree"),
         F.min(F.when(F.col("depth") == 0, F.col("node") - F.col("tree"))),
         F.max(F.when(in_crown, F.col("depth") + 1)),
     ).first()
-    min_leaves = sorted({settings.min_leaf for settings in candidates.values()})
-    members = _at_roots(rows.withColumn("tree", F.explode(F.lit(trees))), min_leaves, first_root)
+    in_trees = rows.select("trial", *keep, space.bins()).withColumn("tree", F.explode(F.lit(trees)))
+    members = _at_roots(in_trees, list(_fullest_rules(candidates, space)), first_seed)
     for depth in range(crown_depth or 0):
         members = _descend(members, parts.where(in_crown & (F.col("depth") == depth)))
 
-    def count_votes(cells: np.ndarray, own_parts: Sequence[SimpleNamespace]) -> dict[int, np.ndarray]:
-        votes = defaultdict(float)
+    def count_votes(bins: pa.Array, own_parts: Sequence[SimpleNamespace]) -> dict[int, np.ndarray]:
+        cells, votes = layout.cells(bins), defaultdict(float)
         for part in own_parts:
             for number, own in _votes(cells, part, candidates, layout, n_classes).items():
                 votes[number] += own
         return votes
 
-    identity = [*keep, "candidate"]
-    per_part = apply_parts(members, "cells", parts.drop("feature", "cut", "children"), _NODE, count_votes)
-    totals = per_part.groupBy(identity).agg(elementwise_sum("outputs", n_classes).alias("votes"))
+    per_part = apply_parts(members, "bins", parts.drop("feature", "bin", "children"), _NODE, count_votes)
+    totals = per_part.groupBy(*keep, "candidate").agg(elementwise_sum("outputs", n_classes).alias("votes"))
     probability = F.try_divide(F.get("votes", 1), array_sum("votes"))
-    return totals.select(*identity, probability.alias("score"), argmax("votes").alias("prediction"))
+    return totals.withColumns({"score": probability, "prediction": argmax("votes")})
 
 
-def _fullest_rules(candidates: Mapping[int, Forest], layout: CellLayout, n_classes: int) -> dict[int, GiniRule]:
+def _fullest_rules(candidates: Mapping[int, Forest], space: FeatureSpace) -> dict[int, GiniRule]:
     rules = {}
     for min_leaf in sorted({settings.min_leaf for settings in candidates.values()}):
         sharing = [settings for settings in candidates.values() if settings.min_leaf == min_leaf]
         depth, min_split = max(own.depth for own in sharing), min(own.min_split for own in sharing)
-        rules[min_leaf] = GiniRule(layout, n_classes, depth, min_leaf, min_split)
+        rules[min_leaf] = GiniRule(space.layout, space.problem.n_classes, depth, min_leaf, min_split)
     return rules
 
 
-def _bootstrap_members(examples: DataFrame, n_trees: int) -> DataFrame:
-    """Each row once per ``tree`` whose resample holds it, with its ``weight`` there."""
+def _bootstrap_members(examples: DataFrame, space: FeatureSpace, root_seeds: np.ndarray) -> DataFrame:
+    """Each row once per ``tree`` whose resample holds it, with its ``weight`` and the root's features ``to_try``."""
+    spark, trees = examples.sparkSession, range(len(root_seeds))
 
     @F.arrow_udf("array<tinyint>")
     def weights(hashes: pa.Array) -> pa.Array:
-        return matrix_to_lists(poisson_counts(hashes.to_numpy(), range(n_trees)).astype(np.int8))
+        return matrix_to_lists(poisson_counts(hashes.to_numpy(), trees).astype(np.int8))
 
-    weighted = materialize(examples.withColumn("weights", weights("hash")))
-    return weighted.select(*examples.columns, F.posexplode("weights").alias("tree", "weight")).where("weight > 0")
+    dealt = examples.repartition(partitions_for(spark, space.n_rows, len(trees)), "trial", "hash")
+    weighted = materialize(dealt.withColumn("weights", weights("hash")))
+    members = weighted.select(*examples.columns, F.posexplode("weights").alias("tree", "weight")).where("weight > 0")
+    roots = zip(trees, feature_attempts(root_seeds, space.layout)[0], strict=True)
+    one_row_per_tree = F.broadcast(small_table(spark, roots, "tree int, to_try array<int>"))
+    return members.join(one_row_per_tree, "tree").withColumn("n_rows", F.lit(space.largest_trial).cast("long"))
 
 
-def _at_roots(in_trees: DataFrame, min_leaves: Sequence[int], first_root: int) -> DataFrame:
+def _at_roots(in_trees: DataFrame, min_leaves: Sequence[int], first_seed: int) -> DataFrame:
     """Root seeds are consecutive, so a task can tell those of a bundle from its first."""
-    at_root = {"node": F.lit(first_root).cast("long") + F.col("tree"), "depth": F.lit(0)}
+    at_root = {"node": F.lit(first_seed).cast("long") + F.col("tree"), "depth": F.lit(0)}
     return in_trees.withColumn("min_leaf", F.explode(F.lit(min_leaves))).withColumns(at_root)
 
 
-def _descend(members: DataFrame, level: DataFrame) -> DataFrame:
-    """Move the rows that are at a node of ``level`` to the child on their side of its cut."""
-    splits = broadcast_if_small(level.select(*_NODE, "feature", "cut", "children"))
-    joined = balanced_join(members if is_known_small(splits) else materialize(members), splits, _NODE, "left")
-    child = F.get("children", (F.get("cells", F.col("feature")) > F.col("cut")).cast("int"))
-    moved = {name: F.coalesce(child[name], name) for name in ("node", "depth", "n_rows") if name in members.columns}
-    return joined.withColumns(moved).select(members.columns)
-
-
-def _stems(crown: DataFrame) -> DataFrame:
-    stem = F.concat(F.coalesce("stem", F.array()), "tallies")
-    return crown.select("trial", "min_leaf", "tree", F.inline("children"), stem.alias("stem")).drop("n_rows")
+def _grow_crown(members: DataFrame, rules: Mapping[int, GiniRule]) -> tuple[DataFrame, DataFrame]:
+    """The crown, and the members that are left below it, each at a node small enough for a task."""
+    limit, largest = rows_per_task(members.sparkSession), math.inf
+    levels = [small_table(members.sparkSession, [], f"{_CROWN}, stem array<float>")]
+    while largest > limit:
+        level = _split_nodes(members.where(F.col("n_rows") > limit), rules)
+        levels.append(materialize(level.join(_stems(levels[-1]), _NODE, "left")))
+        members = _descend(members, levels[-1])
+        largest = levels[-1].agg(F.max(F.array_max("children.n_rows"))).first()[0]
+    crown = reduce(DataFrame.unionByName, levels).where(F.col("cuts").isNotNull())
+    return crown, members.where(F.col("n_rows") > 0)
 
 
 def _split_nodes(members: DataFrame, rules: Mapping[int, GiniRule]) -> DataFrame:
-    """One level of the crown. A node that stays a leaf is its own child, with no rows left to pass on."""
     schema = arrow_schema(_CROWN)
 
-    def split(counts: pa.Table) -> pa.Table:
-        own = counts.select(_NODE).slice(0, 1).to_pylist()[0]
-        rule, seeds = rules[own["min_leaf"]], np.array([own["node"]])
-        histogram = np.zeros((rule.n_classes, rule.layout.n_cells), complex)
-        histogram[counts["label"], counts["cell"]] = counts["weight"].to_numpy() + 1j * counts["n_rows"].to_numpy()
-        totals = histogram[:, : rule.layout.n_bins[0]].sum(axis=1, keepdims=True)
-        (cut,), below = rule.choose_cuts(seeds, totals, own["depth"], lambda search: histogram[:, search.cells])
-        sizes = below.imag.sum(axis=0).astype(int)
-        children = [(node, own["depth"] + 1, size) for node, size in zip(child_seeds(seeds), sizes, strict=False)]
-        part = _part(own, own["tree"], [rule.layout.leaf], totals)
-        part |= {"feature": rule.layout.feature[cut], "cut": cut, "children": children or [(own["node"], own["depth"], 0)]}
-        return pa.Table.from_pylist([part], schema)
+    def split(histogram: pa.Table) -> pa.Table:
+        node = _node_of(histogram)
+        return pa.Table.from_pylist([node | _split_node(node, histogram, rules[node["min_leaf"]])], schema)
 
     histograms = (
-        members.withColumn("cell", F.explode("cells"))
-        .groupBy(*_NODE, "label", "cell")
+        members.withColumn("feature", F.explode("to_try"))
+        .groupBy(*_NODE, "label", "feature", _bin_of_feature().alias("bin"))
         .agg(F.sum("weight").alias("weight"), F.count("*").alias("n_rows"))
     )
     return histograms.groupBy(_NODE).applyInArrow(split, _CROWN)
 
 
+def _split_node(node: Mapping[str, int], counts: pa.Table, rule: GiniRule) -> dict:
+    """A node that is not split becomes its own child: to try its other features, or as a leaf with no rows to go on."""
+    seeds, depth, layout, features = np.array([node["node"]]), node["depth"], rule.layout, counts["feature"].to_numpy()
+    histogram = np.zeros((rule.n_classes, layout.n_cells), complex)
+    tallies = counts["weight"].to_numpy() + 1j * counts["n_rows"].to_numpy()
+    histogram[counts["label"], layout.first[features] + counts["bin"]] = tallies
+
+    def look_up(search: Search) -> np.ndarray:
+        return histogram[:, search.cells]
+
+    first, others = feature_attempts(seeds, layout)
+    tried = first if features[0] in first else others
+    totals = histogram[:, layout.feature == features[0]].sum(axis=1, keepdims=True)
+    (cut,), below = rule.choose_cuts([tried], totals, depth, look_up)
+    if cut != layout.leaf:
+        to_try, sizes = feature_attempts(child_seeds(seeds), layout)[0], below.imag.sum(axis=0).astype(int)
+        children = list(zip(child_seeds(seeds), [depth + 1] * 2, sizes, to_try, strict=True))
+    elif tried is first and others.size and rule.may_split(totals, depth):
+        return {"feature": 0, "bin": 0, "children": [(seeds[0], depth, int(totals.imag.sum()), others[0])] * 2}
+    else:
+        children = [(seeds[0], depth, 0, [])] * 2
+    feature = layout.feature[cut]
+    split = {"feature": feature, "bin": cut - layout.first[feature], "children": children}
+    return _part(node["tree"], [layout.leaf], totals) | split
+
+
+def _descend(members: DataFrame, level: DataFrame) -> DataFrame:
+    """Move the rows that are at a node of ``level`` to the child on their side of its cut."""
+    splits = broadcast_if_small(level.select(*_NODE, "feature", "bin", "children"))
+    joined = balanced_join(members if is_known_small(splits) else materialize(members), splits, _NODE, "left")
+    child = F.get("children", (_bin_of_feature() > F.col("bin")).cast("int"))
+    moved = {name: F.coalesce(f"child.{name}", name) for name in _CHILD if name in members.columns}
+    return joined.withColumn("child", child).withColumns(moved).select(members.columns)
+
+
+def _bin_of_feature() -> Column:
+    return F.ascii(F.substring("bins", F.col("feature") + 1, 1))
+
+
+def _stems(crown: DataFrame) -> DataFrame:
+    stem = F.flatten(F.array_compact(F.array("stem", "tallies")))
+    children = crown.select("trial", "min_leaf", "tree", F.inline(F.array_distinct("children")), stem.alias("stem"))
+    return children.select(*_NODE, "stem")
+
+
 def _grow_subtrees(members: DataFrame, rules: Mapping[int, GiniRule], bundle: int, n_trees: int) -> DataFrame:
     schema = arrow_schema(_SUBTREES)
 
     def grow(rows: pa.Table) -> pa.Table:
-        own = rows.select(_NODE).slice(0, 1).to_pylist()[0]
-        rule, hashes, labels = rules[own["min_leaf"]], rows["hash"].to_numpy(), rows["label"].to_numpy()
-        cells = lists_to_matrix(rows["cells"], rule.layout.n_features)
-        trees, step = range(n_trees)[own["tree"] :][:bundle], math.ceil(_PAIRS_PER_PART / len(rows))
-        parts = []
+        node, hashes, labels = _node_of(rows), rows["hash"].to_numpy(), rows["label"].to_numpy()
+        rule, trees = rules[node["min_leaf"]], range(n_trees)[node["tree"] :][:bundle]
+        cells, step, parts = rule.layout.cells(rows["bins"]), math.ceil(_PAIRS_PER_PART / len(rows)), []
         for offset in range(0, len(trees), step):
             some = trees[offset : offset + step]
-            seeds = own["node"] + offset + np.arange(len(some))
-            parts.append(_part(own, some[0], *rule.grow(cells, labels, poisson_counts(hashes, some), seeds, own["depth"])))
+            seeds = node["node"] + offset + np.arange(len(some))
+            grown = rule.grow(cells, labels, poisson_counts(hashes, some), seeds, node["depth"])
+            parts.append(node | _part(some[0], *grown))
         return pa.Table.from_pylist(parts, schema)
 
-    return group_for_computation(members.select(*_NODE, "hash", "label", "cells"), _NODE).applyInArrow(grow, _SUBTREES)
+    return group_for_computation(members.select(*_NODE, "hash", "label", "bins"), _NODE).applyInArrow(grow, _SUBTREES)
+
+
+def _node_of(group: pa.Table) -> dict[str, int]:
+    return {name: group[name][0].as_py() for name in _NODE}
 
 
-def _part(node: Mapping[str, int], first_tree: int, cuts: Sequence[int], totals: np.ndarray) -> dict:
+def _part(first_tree: int, cuts: Sequence[int], totals: np.ndarray) -> dict:
     tallies = np.vstack([totals.real, totals.imag.sum(axis=0)]).T.astype(np.float32)
-    return {**node, "first_tree": first_tree, "cuts": cuts, "tallies": tallies.ravel()}
+    return {"first_tree": first_tree, "cuts": cuts, "tallies": tallies.ravel()}
 
 
 def _votes(
     cells: np.ndarray, part: SimpleNamespace, candidates: Mapping[int, Forest], layout: CellLayout, n_classes: int
 ) -> dict[int, np.ndarray]:
     """Per candidate, the (row, class) votes of the nodes at which its own limits end each row's path."""
-    stem = np.empty(0) if part.stem is None else part.stem
-    tallies = np.append(stem, part.tallies).reshape(-1, n_classes + 1)
+    tallies = np.append([] if part.stem is None else part.stem, part.tallies).reshape(-1, n_classes + 1)
     weights = tallies[:, :-1].astype(np.float64)
-    shares = np.rint(_VOTES_PER_TREE * weights / np.maximum(weights.sum(axis=1, keepdims=True), 1))
+    shares = np.rint(_VOTES_PER_TREE * weights / np.maximum(weights @ np.ones((n_classes, 1)), 1))
 
     below = [nodes + part.depth for nodes in Trees(part.cuts, layout).paths(cells)]
     paths = np.stack([*(np.full_like(below[0], ancestor) for ancestor in range(part.depth)), *below])

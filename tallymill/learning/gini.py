@@ -8,7 +8,7 @@ nodes are grown.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -40,24 +40,26 @@ class GiniRule:
     min_leaf: int
     min_split: int
 
+    def may_split(self, totals: np.ndarray, depth: int) -> np.ndarray:
+        """Which nodes, given their (class, node) totals, are mixed, large enough and not too deep."""
+        enough_rows = totals.imag.sum(axis=0) >= max(self.min_split, 2 * self.min_leaf)
+        return enough_rows & ((totals.imag > 0).sum(axis=0) > 1) & (depth < self.max_depth)
+
     def choose_cuts(
-        self, seeds: np.ndarray, totals: np.ndarray, depth: int, count: Callable[[Search], np.ndarray]
+        self, attempts: Sequence[np.ndarray], totals: np.ndarray, depth: int, count: Callable[[Search], np.ndarray]
     ) -> tuple[np.ndarray, np.ndarray]:
         """Each node's cut, and the (class, child) totals of the nodes that are split.
 
-        A node tries the square root of the number of features, and the others only if none of those can split it.
-        ``totals`` is by class and node, and ``count`` returns a histogram by class and place.
+        A node takes the best cut of the first of its ``attempts`` that allows any. ``count`` returns a histogram by
+        class and place.
         """
-        cuts, left = np.full(len(seeds), self.layout.leaf, np.int32), np.zeros_like(totals)
-        enough_rows = totals.imag.sum(axis=0) >= max(self.min_split, 2 * self.min_leaf)
-        nodes = np.flatnonzero(enough_rows & ((totals.imag > 0).sum(axis=0) > 1) & (depth < self.max_depth))
-        order = draw(seeds[nodes, None], np.arange(self.layout.n_features)).argsort(axis=1)
-        n_tried = math.isqrt(self.layout.n_features)
-        for tried in (slice(n_tried), slice(n_tried, None)):
-            if order[:, tried].size:
-                found, best, to_left = self._search(nodes, order[:, tried], totals[:, nodes], count)
+        cuts, left = np.full(totals.shape[1], self.layout.leaf, np.int32), np.zeros_like(totals)
+        nodes = np.flatnonzero(self.may_split(totals, depth))
+        for features in attempts:
+            if len(nodes) and features.size:
+                found, best, to_left = self._search(nodes, features[nodes], totals[:, nodes], count)
                 cuts[nodes[found]], left[:, nodes[found]] = best[found], to_left[:, found]
-                nodes, order = nodes[~found], order[~found]
+                nodes = nodes[~found]
         split = cuts != self.layout.leaf
         return cuts, np.stack([left[:, split], (totals - left)[:, split]], axis=2).reshape(self.n_classes, -1)
 
@@ -86,7 +88,8 @@ class GiniRule:
 
         levels, totals = [], add_up(label * len(seeds) + node, tally, len(seeds))
         while len(seeds):
-            cuts, child_totals = self.choose_cuts(seeds, totals, depth + len(levels), count)
+            attempts = feature_attempts(seeds, self.layout)
+            cuts, child_totals = self.choose_cuts(attempts, totals, depth + len(levels), count)
             levels.append((cuts, totals))
             split = cuts != self.layout.leaf
             moving = np.flatnonzero(split.take(node))
@@ -123,6 +126,12 @@ class GiniRule:
         return highest > 0, cells[best], left[:, best]
 
 
+def feature_attempts(seeds: np.ndarray, layout: CellLayout) -> list[np.ndarray]:
+    """Two (node, feature) matrices: a random square root of the features, and the rest in case those cannot split."""
+    order = draw(seeds[:, None], np.arange(layout.n_features)).argsort(axis=1).astype(np.int32)
+    return np.split(order, [math.isqrt(layout.n_features)], axis=1)
+
+
 def child_seeds(seeds: np.ndarray) -> np.ndarray:
     """The seeds of each node's left and right child, in turn."""
     return draw(seeds[:, None], np.array([-2, -3])).view(np.int64).ravel()

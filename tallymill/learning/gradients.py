@@ -1,0 +1,126 @@
+"""What a task does for boosting: sum the loss's derivatives into histograms; and how trees are read from those sums.
+
+A row's first and second derivative travel as the real and imaginary part of one number. Both are multiples of a fixed
+grain, so their sums are exact and do not depend on how the rows are divided.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+
+from tallymill.learning.trees import CellLayout, Trees
+
+Histograms = Callable[[Trees, int, np.ndarray], np.ndarray]
+"""The sums of :meth:`Block.histograms` over all rows."""
+
+_GRAIN = np.float32(2.0**-20)
+_LEAST_GAIN = 1e-6
+
+
+class Block:
+    """Rows inside one task, with their ``margins`` under each of several models as a (model, row) matrix."""
+
+    def __init__(self, rows: pa.Table | pa.RecordBatch, margins: np.ndarray, layout: CellLayout):
+        self.margins = margins
+        self._n_cells = layout.n_cells
+        self._labels = rows["label"].to_numpy().astype(np.float32)
+        self._cells = layout.cells(rows["bins"])
+        # No cut has a feature's lowest cell on its right, so the zeros of indicators need not be counted. The first
+        # feature is counted in full to give the node's total.
+        skipped = (self._cells == layout.first) & (layout.first > 0)
+        counted = skipped.argsort(axis=1, kind="stable")[:, : (~skipped).sum(axis=1).max()]
+        self._counted_cells = np.take_along_axis(self._cells, counted, axis=1).astype(np.intp)
+        self._start_tree()
+
+    def histograms(self, trees: Trees, depth: int, slot_of_node: np.ndarray) -> np.ndarray:
+        """The (slot, cell) sums of derivatives, for those nodes at ``depth`` whose slot is not negative."""
+        self._descend(trees, depth)
+        slots = slot_of_node.take(self._nodes).ravel()
+        pairs = np.flatnonzero(slots >= 0)
+        places = self._counted_cells.take(pairs % len(self._cells), axis=0)
+        places += (slots.take(pairs) * self._n_cells)[:, None]
+        sums = np.zeros((slot_of_node.max() + 1, self._n_cells), complex)
+        np.add.at(sums.ravel(), places.ravel(), self._derivatives.take(pairs).repeat(places.shape[1]))
+        return sums
+
+    def add(self, trees: Trees, depth: int, leaf_values: np.ndarray) -> None:
+        """Add one finished tree per model to the margins."""
+        self._descend(trees, depth)
+        self.margins = self.margins + leaf_values.take(self._nodes)
+        self._start_tree()
+
+    def _start_tree(self) -> None:
+        probability = 0.5 + 0.5 * np.tanh(0.5 * self.margins)
+        both = np.stack([probability - self._labels, probability * (1 - probability)], axis=-1)
+        self._derivatives = (np.rint(both / _GRAIN) * _GRAIN).astype(np.float64).view(complex)
+        self._nodes, self._depth = np.indices(self.margins.shape)[0], 0
+
+    def _descend(self, trees: Trees, depth: int) -> None:
+        for _ in range(self._depth, depth):
+            self._nodes = trees.step(self._nodes, self._cells)
+        self._depth = depth
+
+
+def grow_trees(histograms: Histograms, settings: np.ndarray, layout: CellLayout) -> tuple[Trees, int, np.ndarray]:
+    """One tree for each record of ``settings``: the trees, their greatest depth and the value of every node.
+
+    Only the smaller child of a split is counted; its sibling is what remains of the parent.
+    """
+    cuts, level, depth = np.full(len(settings), layout.leaf, np.int32), np.arange(len(settings)), 0
+    of_roots = histograms(Trees(cuts, layout), depth, level)
+    totals, above = of_roots[:, : layout.n_bins[0]].sum(axis=1), _sums_above(of_roots, layout)
+    values = [_node_values(totals, settings)]
+    while True:
+        split, best = _best_cuts(totals, above, settings)
+        if not len(split):
+            break
+        depth += 1
+        cuts[level[split]] = best
+        right = above[split, best]
+        totals, settings = np.column_stack([totals[split] - right, right]).ravel(), settings[split].repeat(2)
+        level = len(cuts) + np.arange(len(totals))
+        cuts = np.append(cuts, np.full(len(totals), layout.leaf, np.int32))
+        values.append(_node_values(totals, settings))
+
+        may_split = (settings["max_depth"] > depth) & (totals.imag >= 2 * settings["min_curvature"])
+        goes_on = may_split[::2] | may_split[1::2]
+        if not goes_on.any():
+            break
+        level, totals, settings = (per_child[goes_on.repeat(2)] for per_child in (level, totals, settings))
+        smaller = np.arange(0, len(level), 2) + (totals.imag[1::2] < totals.imag[::2])
+        slot_of_node = np.full(len(cuts), -1)
+        slot_of_node[level[smaller]] = np.arange(len(smaller))
+        counted = _sums_above(histograms(Trees(cuts, layout), depth, slot_of_node), layout)
+        of_parents, above = above[split[goes_on]], np.empty((len(level), layout.n_cells), complex)
+        above[smaller], above[smaller ^ 1] = counted, of_parents - counted
+    return Trees(cuts, layout), depth, np.concatenate(values).astype(np.float32)
+
+
+def _sums_above(histograms: np.ndarray, layout: CellLayout) -> np.ndarray:
+    """What would go right at each cut."""
+    running = histograms.cumsum(axis=1)
+    return running[:, layout.first + layout.n_bins - 1].repeat(layout.n_bins, axis=1) - running
+
+
+def _best_cuts(totals: np.ndarray, above: np.ndarray, settings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes that gain from a split, and the best cut of each."""
+    l1_penalty, l2_penalty, least = (settings[name][:, None] for name in ("l1_penalty", "l2_penalty", "min_curvature"))
+
+    def worth(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        pull, curvature = np.abs(sums.real.astype(np.float32)), sums.imag.astype(np.float32)
+        pull -= np.minimum(pull, l1_penalty)
+        return pull * pull / (curvature + l2_penalty), curvature >= least
+
+    (left, left_allowed), (right, right_allowed) = worth(totals[:, None] - above), worth(above)
+    combined, (unsplit, _) = (left + right) * (left_allowed & right_allowed), worth(totals[:, None])
+    best = combined.argmax(axis=1)
+    split = np.flatnonzero(combined[np.arange(len(best)), best] > unsplit[:, 0] + _LEAST_GAIN)
+    return split, best[split]
+
+
+def _node_values(totals: np.ndarray, settings: np.ndarray) -> np.ndarray:
+    pull = np.sign(totals.real) * np.maximum(np.abs(totals.real) - settings["l1_penalty"], 0)
+    return -settings["learning_rate"] * pull / (totals.imag + settings["l2_penalty"])

@@ -111,7 +111,7 @@ class _Descent:
 def fit(rows: DataFrame, space: FeatureSpace, candidates: Mapping[int, SupportVectors], seed: int) -> DataFrame:
     """One model part per trial and candidate."""
     spark, width, order = rows.sparkSession, space.width, ["trial", "hash"]
-    n_partitions = partitions_for(spark, sum(trial.n_rows for trial in space.trials.values()))
+    n_partitions = partitions_for(spark, space.n_rows, work_per_row=len(candidates))
     examples = space.examples(rows, space.features(), seed)
     examples = materialize(examples.repartitionByRange(n_partitions, *order).sortWithinPartitions(order))
     sampled = _sample_landmarks(examples, width)
@@ -134,13 +134,17 @@ def fit(rows: DataFrame, space: FeatureSpace, candidates: Mapping[int, SupportVe
 
 
 def score(
-    rows: DataFrame, keep: Sequence[str], space: FeatureSpace, parts: DataFrame, candidates: Mapping[int, SupportVectors]
+    rows: DataFrame,
+    keep: Sequence[str],
+    space: FeatureSpace,
+    parts: DataFrame,
+    candidates: Mapping[int, SupportVectors],
 ) -> DataFrame:
     """The ``keep`` columns of each row, with each ``candidate``'s ``score`` and ``prediction``."""
     width = space.width
 
-    def decide(features: np.ndarray, own_parts: Sequence[SimpleNamespace]) -> dict[int, np.ndarray]:
-        designs, decisions = {}, {}
+    def decide(vectors: pa.Array, own_parts: Sequence[SimpleNamespace]) -> dict[int, np.ndarray]:
+        features, designs, decisions = lists_to_matrix(vectors, width), {}, {}
         for part in own_parts:
             kernel = candidates[part.candidate].function
             if kernel not in designs:

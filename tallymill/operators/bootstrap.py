@@ -21,12 +21,21 @@ from tallymill.functions.text import map_values
 from tallymill.operators import least_squares
 from tallymill.operators.joins import join_null_safe
 from tallymill.operators.regression import CentredFormula, Formula, LinearModel, error_figures
-from tallymill.runtime.arrays import columns_to_matrix, in_slices, lists_to_matrix, matrix_to_lists, split_by_key
+from tallymill.runtime.arrays import (
+    columns_to_matrix,
+    in_slices,
+    in_tables,
+    lists_to_matrix,
+    matrix_to_lists,
+    split_by_key,
+)
 from tallymill.runtime.draws import poisson_counts
 from tallymill.runtime.sizes import small_table
 
 N_REPLICATES = 1000
+_ERROR_ITEMS = ["sigma", "r_squared"]
 _ROWS_PER_BLOCK = 128
+_ROWS_PER_PARTIAL_SUM = 200_000
 
 
 def resampled_sums(
@@ -41,10 +50,10 @@ def resampled_sums(
     width = least_squares.n_sums(len(names))
 
     def sum_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, own in split_by_key(batch, by):
+        for table in in_tables(batches, _ROWS_PER_PARTIAL_SUM):
+            for _, own in split_by_key(table, by):
                 sums = np.zeros((n_replicates, width))
-                for block in in_slices([own], _ROWS_PER_BLOCK):
+                for block in in_slices(own.to_batches(), _ROWS_PER_BLOCK):
                     counts = poisson_counts(block["_hash"].to_numpy(), range(n_replicates)).astype(np.float64)
                     sums += counts.T @ least_squares.row_products(columns_to_matrix(block, names))
                 group = {name: pa.repeat(own[name][0], n_replicates) for name in by}
@@ -82,28 +91,39 @@ def mean_intervals(values: DataFrame, means: DataFrame, by: Sequence[str]) -> Da
 
 
 def resampled_fits(
-    df: DataFrame, key: str, formula: Formula, n_replicates: int = N_REPLICATES, seed: int = DEFAULT_SEED
+    df: DataFrame, key: str, formulas: Sequence[Formula], n_replicates: int = N_REPLICATES, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Per ``replicate`` and ``item`` (each coefficient, sigma and r_squared), its ``value``; null without a unique fit."""
-    rows = formula.complete_rows(df)
-    centred = CentredFormula.of(rows, formula)
+    """Refit each formula on the same resamples of the rows that are complete for all of them.
+
+    Gives the ``value`` per ``model`` (the formula's place from 1), ``replicate`` and ``item`` (a coefficient, sigma or
+    r_squared). It is null without a unique fit.
+    """
+    combined = Formula.covering(formulas)
+    rows = combined.complete_rows(df)
+    centred = CentredFormula.of(rows, combined)
     sums = resampled_sums(centred.with_variables(rows), key, centred.names, n_replicates=n_replicates, seed=seed)
-    fits = sums.select("replicate", centred.fit(F.col("sums")).alias("fit"))
-    return fits.select("replicate", _items(formula, F.col("fit.coefficients"), F.col("fit.train")))
+
+    def fit(formula: Formula) -> Column:
+        own, places = centred.narrowed(formula)
+        return own.fit(F.expr(f"array({', '.join(f'sums[{place}]' for place in places)})"))
+
+    fits = sums.withColumn("fits", F.array(*map(fit, formulas))).select("replicate", F.posexplode("fits"))
+    figures = fits.select((F.col("pos") + 1).alias("model"), "replicate", "col.coefficients", "col.train.*")
+    return _items(figures, formulas, ["model", "replicate"])
 
 
-def fit_intervals(model: LinearModel, refits: DataFrame) -> DataFrame:
-    """Each item's ``estimate`` from ``model``, with its 95% range over :func:`resampled_fits`."""
-    row = (model.coefficients, model.n, model.sse, model.sst)
-    fit = small_table(refits.sparkSession, [row], "coefficients array<double>, n bigint, sse double, sst double")
-    estimates = fit.select(_items(model.formula, F.col("coefficients"), F.struct("n", "sse", "sst")))
+def fit_intervals(models: Sequence[LinearModel], refits: DataFrame) -> DataFrame:
+    """Per ``model`` and ``item``, the ``estimate`` with its 95% range over :func:`resampled_fits`."""
+    rows = [(number, own.coefficients, own.n, own.sse, own.sst) for number, own in enumerate(models, 1)]
+    schema = "model int, coefficients array<double>, n bigint, sse double, sst double"
+    estimates = _items(small_table(refits.sparkSession, rows, schema), [own.formula for own in models], ["model"])
+    intervals = estimates.join(central_interval(refits, "value", ["model", "item"]), ["model", "item"], "left")
     bounds = (F.when(F.col("value").isNotNull(), F.col(bound)).alias(bound) for bound in ("low", "high"))
-    intervals = estimates.join(central_interval(refits, "value", ["item"]), "item", "left")
-    return intervals.select("item", F.col("value").alias("estimate"), *bounds)
+    return intervals.select("model", "item", F.col("value").alias("estimate"), *bounds)
 
 
 def screen_terms(intervals: DataFrame, expected_signs: Mapping[str, int]) -> DataFrame:
-    """Decide on each term of :func:`fit_intervals`: remove it if its sign is unexpected and its interval holds zero."""
+    """Decide on one model's :func:`fit_intervals`: remove a term of unexpected sign whose interval holds zero."""
     expected_sign = map_values("item", expected_signs)
     as_expected = F.signum("estimate") == expected_sign
     removable = ~as_expected & F.lit(0.0).between(F.col("low"), F.col("high"))
@@ -154,7 +174,7 @@ def _noisy_refits(rows: DataFrame, key: str, model: LinearModel, n_replicates: i
     """The coefficients of each unique refit, with one random residual of its resample added to the intercept.
 
     Picking a random member of a Poisson resample is the same as picking any row and adding it to the resample once
-    more. That way round, no second pass has to find the members.
+    more. That way, no second pass has to find the members.
     """
     centred = CentredFormula.of(rows, model.formula)
     size = model.formula.size
@@ -172,10 +192,10 @@ def _noisy_refits(rows: DataFrame, key: str, model: LinearModel, n_replicates: i
     return least_squares.uncentred(solutions[~np.isnan(residuals)], np.array(centred.centre))
 
 
-def _items(formula: Formula, coefficients: Column, errors: Column) -> Column:
-    """A generator of ``item`` and ``value`` for the reported figures of one fit."""
-    figures = error_figures(errors, formula.size)
-    values = {name: coefficients[index] for index, name in enumerate(formula.coefficient_names)}
-    values |= {name: figures[name] for name in ("sigma", "r_squared")}
-    items = (F.struct(F.lit(name).alias("item"), value.alias("value")) for name, value in values.items())
-    return F.inline(F.array(*items))
+def _items(fits: DataFrame, formulas: Sequence[Formula], keep: Sequence[str]) -> DataFrame:
+    """One ``item`` and ``value`` for each reported figure of each fit."""
+    names = F.element_at(F.lit([formula.coefficient_names for formula in formulas]), F.col("model"))
+    errors = error_figures(F.struct("n", "sse", "sst"), F.size(names))
+    items = F.concat(F.lit(_ERROR_ITEMS), names)
+    values = F.concat(F.array(*(errors[name] for name in _ERROR_ITEMS)), F.coalesce("coefficients", F.array()))
+    return fits.select(*keep, F.inline(F.arrays_zip(items, values)).alias("item", "value"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType, IntegralType, StringType, StructType
 
 from tallymill.functions.columns import as_column, quoted
-from tallymill.functions.numbers import all_finite, is_finite, parse_plain_decimal
+from tallymill.functions.numbers import finite_sql, is_finite, parse_plain_decimal
 from tallymill.functions.text import null_if_token
 
 REASON = "reason"
@@ -40,9 +40,13 @@ def screen_incomplete(df: DataFrame, columns: Sequence[str] | None = None) -> Sc
 
 def all_present(df: DataFrame, columns: Sequence[str]) -> Column:
     """Whether every one of the columns holds a usable value: not null and, if floating-point, finite."""
-    floating = [name for name in columns if isinstance(df.schema[name].dataType, DoubleType | FloatType)]
-    not_null = " AND ".join(f"{quoted(name)} IS NOT NULL" for name in columns)
-    return F.expr(not_null) & all_finite(floating) if floating else F.expr(not_null)
+    return F.expr(presence_sql(df, columns))
+
+
+def presence_sql(df: DataFrame, columns: Sequence[str]) -> str:
+    """:func:`all_present` as SQL text."""
+    floating = {field.name for field in df.schema if isinstance(field.dataType, DoubleType | FloatType)}
+    return " AND ".join(finite_sql(name) if name in floating else f"{quoted(name)} IS NOT NULL" for name in columns)
 
 
 def tokens_to_null(df: DataFrame, tokens: Sequence[str], columns: Sequence[str] | None = None) -> DataFrame:

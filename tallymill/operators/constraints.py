@@ -9,7 +9,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.operators.cleaning import Screened, all_present, screen
+from tallymill.functions.columns import quoted
+from tallymill.operators.cleaning import Screened, presence_sql, screen
 from tallymill.runtime.sizes import small_table
 
 _EVERY_ROW = ("checked", "*")
@@ -38,15 +39,10 @@ class Rules:
     parents: Mapping[str, str] = field(default_factory=dict)
     ignore_case: Sequence[str] = ()
 
-    def comparable(self, columns: Sequence[str]) -> Column:
-        """The form in which the combined value of key columns is compared."""
-        values = (F.lower(name) if name in self.ignore_case else F.col(name).cast("string") for name in columns)
-        return F.array(*values).cast("array<string>")
-
 
 def first_violation(df: DataFrame, rules: Rules) -> Column:
     """The first null or length rule that a row breaks, in words; null if it breaks none."""
-    reasons = [F.when(broken, f"{rule}: {column}") for rule, column, broken in _row_checks(df, rules)]
+    reasons = [F.when(F.expr(broken), f"{rule}: {column}") for rule, column, broken in _row_checks(df, rules)]
     return F.coalesce(*reasons, F.lit(None).cast("string"))
 
 
@@ -64,25 +60,17 @@ def violation_report(
     leaves a mark for every check that concerns it, and the marks of all tables are counted in one shuffle.
     """
     checks: list[tuple[str, str, str]] = []
-
-    def mark(check: tuple[str, str, str], value: Column, is_parent: bool = False) -> Column:
-        if check not in checks:
-            checks.append(check)
-        return F.struct(F.lit(checks.index(check)).alias("check"), value.alias("value"), F.lit(is_parent).alias("is_parent"))
-
     marked = []
     for name, df in tables.items():
-        own, no_value = rules[name], rules[name].comparable([])
-        marks = [mark((name, *_EVERY_ROW), no_value)]
-        marks += [F.when(broken, mark((name, rule, column), no_value)) for rule, column, broken in _row_checks(df, own)]
-        if own.key:
-            check = (name, "repeated_key", ",".join(own.key))
-            marks.append(F.when(all_present(df, own.key), mark(check, own.comparable(own.key))))
-        for column, parent in own.parents.items():
-            check, value = (name, "no_parent", column), own.comparable([column])
-            marks.append(F.when(all_present(df, [column]), mark(check, value)))
-            marked.append((parents or tables)[parent].select(mark(check, value, is_parent=True).alias("mark")))
-        marked.append(df.select(F.explode(F.array(*marks)).alias("mark")).dropna())
+        marks = []
+        for rule, column, concerns, compared in _all_checks(df, rules[name]):
+            mark = f"{len(checks)} AS check, {_comparable(compared, rules[name])} AS value"
+            checks.append((name, rule, column))
+            marks.append(f"if({concerns}, struct({mark}, false AS is_parent), NULL)")
+            if rule == "no_parent":
+                parent = (parents or tables)[rules[name].parents[column]]
+                marked.append(parent.selectExpr(f"struct({mark}, true AS is_parent) AS mark"))
+        marked.append(df.selectExpr(f"explode(array({', '.join(marks)})) AS mark").dropna())
 
     per_value = (
         reduce(DataFrame.union, marked)
@@ -109,8 +97,25 @@ def require_clean(report: DataFrame) -> None:
         raise ConstraintViolation("; ".join(found))
 
 
-def _row_checks(df: DataFrame, rules: Rules) -> Iterator[tuple[str, str, Column]]:
+def _row_checks(df: DataFrame, rules: Rules) -> Iterator[tuple[str, str, str]]:
+    """Each rule and column that a row can break on its own, with the SQL condition under which it does."""
     for column in rules.not_null:
-        yield "not_null", column, ~all_present(df, [column])
+        yield "not_null", column, f"NOT ({presence_sql(df, [column])})"
     for column, limit in rules.max_length.items():
-        yield "too_long", column, F.char_length(column) > limit
+        yield "too_long", column, f"char_length({quoted(column)}) > {limit}"
+
+
+def _all_checks(df: DataFrame, rules: Rules) -> Iterator[tuple[str, str, str, Sequence[str]]]:
+    """Each rule and column, the SQL condition for the rows that it concerns, and the columns that it compares."""
+    yield *_EVERY_ROW, "true", []
+    for check in _row_checks(df, rules):
+        yield *check, []
+    if rules.key:
+        yield "repeated_key", ",".join(rules.key), presence_sql(df, rules.key), rules.key
+    for column in rules.parents:
+        yield "no_parent", column, presence_sql(df, [column]), [column]
+
+
+def _comparable(columns: Sequence[str], rules: Rules) -> str:
+    values = (f"{'lower' if name in rules.ignore_case else 'string'}({quoted(name)})" for name in columns)
+    return f"CAST(array({', '.join(values)}) AS array<string>)"

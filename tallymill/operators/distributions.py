@@ -160,8 +160,8 @@ def _with_best_gap(counts: DataFrame, groups: DataFrame, by: Sequence[str]) -> D
     for _ in range(_GRID_PASSES):
         steps = F.explode(F.sequence(F.lit(0), F.lit(_GRID_POINTS - 1)))
         cells = with_group_figures(counts, brackets, by).withColumn("step", steps)
-        grid = _profile_likelihood(cells.withColumn("log_gap", near + (far - near) * F.col("step") / (_GRID_POINTS - 1)), by)
-        grid = grid.withColumns(
+        log_gap = near + (far - near) * F.col("step") / (_GRID_POINTS - 1)
+        grid = _profile_likelihood(cells.withColumn("log_gap", log_gap), by).withColumns(
             {
                 "next_gap": F.lead("log_gap").over(along_grid),
                 "next_slope": F.lead("slope").over(along_grid),

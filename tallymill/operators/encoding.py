@@ -20,7 +20,7 @@ MAX_LISTED_LEVELS = 30_000
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A table of ``column_name``, ``value`` and ``code``, which may be as large as the data and can be saved as it is."""
+    """A table of ``column_name``, ``value`` and ``code``, which may be as large as the data."""
 
     table: DataFrame
 

@@ -20,7 +20,8 @@ _BINS_PER_ROW = 100_000
 
 def equal_width_bins(values: DataFrame, n_bins: int, by: Sequence[str] = BY_COLUMN) -> DataFrame:
     """``n_bins`` bins from each group's minimum to its maximum, with densities and the cumulative distribution."""
-    histogram = _count_bins(values.withColumn("n_values", F.lit(1)), _extremes(values, by), by, equal=_equal_layout(F.lit(n_bins)))
+    singles = values.withColumn("n_values", F.lit(1))
+    histogram = _count_bins(singles, _extremes(values, by), by, equal=_equal_layout(F.lit(n_bins)))
     return _with_distribution(histogram.withColumn("bin", F.col("bin").cast("int")), by).drop("resolution")
 
 
@@ -29,11 +30,12 @@ def freedman_diaconis_bins(values: DataFrame, by: Sequence[str] = BY_COLUMN, who
 
     With ``whole_widths``, the width is cut to a whole number. A width of zero becomes one.
     """
-    return _count_bins(*_counts_and_quartiles(values, by), by, fd=_freedman_diaconis_layout(whole_widths)).drop("resolution")
+    counts, quartiles = _counts_and_quartiles(values, by)
+    return _count_bins(counts, quartiles, by, fd=_freedman_diaconis_layout(whole_widths)).drop("resolution")
 
 
 def three_resolutions(values: DataFrame, by: Sequence[str] = BY_COLUMN) -> DataFrame:
-    """The Freedman-Diaconis histogram (``fd``) beside ones with about half (``fewer``) and twice (``more``) its bins."""
+    """The Freedman-Diaconis histogram (``fd``) beside ones with half (``fewer``) and twice (``more``) its edges."""
     fd = _freedman_diaconis_layout(whole_widths=True)
     n_edges = fd["n_bins"] + 1
     layouts = {"fd": fd, "fewer": _equal_layout(floor_div(n_edges, 2)), "more": _equal_layout(2 * n_edges)}

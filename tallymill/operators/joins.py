@@ -30,8 +30,9 @@ def balanced_join(
     """Join on ``keys`` with the same result as ``left.join(right, keys, how)``, splitting up hot keys.
 
     A right side that the planner knows to be small needs no help. Otherwise the rows of each hot key are dealt out
-    over several salts by a hash of the row, and their partners are repeated once per salt. ``right`` is taken to have
-    few rows per key unless ``many_to_many`` is set, which salts both sides and needs an inner join.
+    over several salts by a hash of the row, which should therefore carry its id, and their partners are repeated once
+    per salt. ``right`` is taken to have few rows per key unless ``many_to_many`` is set, which salts both sides and
+    needs an inner join.
     """
     if how not in ("inner", "left", "left_semi", "left_anti") or (many_to_many and how != "inner"):
         raise ValueError(f"cannot balance this kind of join: {how}")

@@ -34,6 +34,10 @@ class Errors(NamedTuple):
     sse: np.ndarray
     sst: np.ndarray
 
+    def to_arrow(self) -> pa.StructArray:
+        """One struct per fit, with null for NaN."""
+        return pa.StructArray.from_arrays([pa.array(part, from_pandas=True) for part in self], self._fields)
+
 
 def n_sums(n_variables: int) -> int:
     """The length of the array that holds the cross-products of a constant and ``n_variables`` variables."""
@@ -70,6 +74,13 @@ def to_matrices(sums: np.ndarray, n_variables: int) -> np.ndarray:
     return matrices
 
 
+def places_of_sums(n_variables: int, kept: Sequence[int]) -> list[int]:
+    """Where the sums of the ``kept`` variables lie among those of all ``n_variables``."""
+    places = to_matrices(np.arange(n_sums(n_variables))[None], n_variables)[0]
+    with_constant = [0, *(index + 1 for index in kept)]
+    return [int(places[pair]) for pair in combinations_with_replacement(with_constant, 2)]
+
+
 def solve(matrices: np.ndarray) -> np.ndarray:
     """Per matrix, the intercept and slopes that predict its last variable; NaN where they are not unique."""
     n, means, scatter = _moments(matrices)
@@ -114,13 +125,11 @@ def fit_from_sums(n_variables: int, centre: Column, train: Column, test: Column
 
     @F.arrow_udf(_FIT)
     def fit_batch(centres: pa.Array, train_sums: pa.Array, test_sums: pa.Array) -> pa.Array:
-        sets = [to_matrices(lists_to_matrix(sums, n_sums(n_variables)), n_variables) for sums in (train_sums, test_sums)]
+        width = n_sums(n_variables)
+        sets = [to_matrices(lists_to_matrix(sums, width), n_variables) for sums in (train_sums, test_sums)]
         solutions = solve(sets[0])
         coefficients = uncentred(solutions, lists_to_matrix(centres, n_variables))
-        scored = (
-            pa.StructArray.from_arrays([pa.array(part, from_pandas=True) for part in errors(rows, solutions)], Errors._fields)
-            for rows in sets
-        )
+        scored = (errors(matrices, solutions).to_arrow() for matrices in sets)
         columns = [matrix_to_lists(coefficients, nulls=np.isnan(solutions[:, 0])), *scored]
         return pa.StructArray.from_arrays(columns, ["coefficients", "train", "test"])
 

@@ -41,7 +41,8 @@ def profile_columns(df: DataFrame) -> DataFrame:
 
 def describe_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean, sample standard deviation, extremes and exact quartiles of each column's finite values."""
-    described = summarize_counts(count_values(finite_values(df, columns)), QUARTILES).withColumnRenamed("std_sample", "std")
+    counts = count_values(finite_values(df, columns))
+    described = summarize_counts(counts, QUARTILES).withColumnRenamed("std_sample", "std")
     return _for_every_column(described.select("column_name", "n", "mean", "std", "min", *QUARTILES, "max"), columns)
 
 

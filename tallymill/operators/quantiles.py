@@ -22,9 +22,9 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 
 def count_values(values: DataFrame, by: Sequence[str] = BY_COLUMN, weight: str | None = None) -> DataFrame:
-    """Each distinct ``value`` of each group with its ``n_values``, materialized. A row counts ``weight`` times, if given.
+    """Each distinct ``value`` of each group with its ``n_values``, materialized.
 
-    Ties are merged before the shuffle, so a hot value is a single row.
+    A row counts ``weight`` times, if given. Ties are merged before the shuffle, so a hot value is a single row.
     """
     return materialize(values.groupBy(*by, "value").agg((F.sum(weight) if weight else F.count("*")).alias("n_values")))
 
@@ -32,7 +32,8 @@ def count_values(values: DataFrame, by: Sequence[str] = BY_COLUMN, weight: str |
 def rank_counts(counts: DataFrame, by: Sequence[str] = BY_COLUMN) -> DataFrame:
     """Add to :func:`count_values` each value's ``last_rank``, and the ``n`` and ``total`` of its group's values."""
     summed = counts.withColumn("_sum", F.col("value") * F.col("n_values"))
-    return running_sums(summed, ["value"], {"last_rank": "n_values"}, by, {"n": "n_values", "total": "_sum"}).drop("_sum")
+    totals = {"n": "n_values", "total": "_sum"}
+    return running_sums(summed, ["value"], {"last_rank": "n_values"}, by, totals).drop("_sum")
 
 
 def summarize_counts(

@@ -7,7 +7,9 @@ what the earlier ranges contribute.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Collection, Mapping, Sequence
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -18,11 +20,12 @@ from tallymill.functions.randomness import unit_interval
 from tallymill.operators.joins import join_null_safe
 from tallymill.runtime.parallel import shuffle_width
 from tallymill.runtime.scratch import materialize
-from tallymill.runtime.sizes import broadcast_if_small, fits_one_task
+from tallymill.runtime.sizes import broadcast_if_small, fits_one_task, is_known_small
 
 _RANGE = "_range"
 _WHOLE_TABLE = "_whole_table"
-_HASH_RANGES_PER_PARTITION = 4
+_HASH_RANGES_PER_PARTITION = 8
+_TOP_N_SALTS = 256
 
 
 def sorted_positions(df: DataFrame, order: Sequence[str], by: Sequence[str] = (), name: str = "position") -> DataFrame:
@@ -50,9 +53,7 @@ def hashed_positions(
     Rows are ordered by ``strata`` first, if given. Equal cuts of a uniform hash are balanced already, so this needs
     neither sampling nor a checkpoint.
     """
-    df, by = _grouped(df.withColumn("_hash", hashed), by)
-    n_ranges = _HASH_RANGES_PER_PARTITION * shuffle_width(df.sparkSession)
-    in_ranges = df.withColumn(_RANGE, F.floor(unit_interval(F.col("_hash")) * n_ranges))
+    in_ranges, by = _grouped(_in_hash_ranges(df, hashed), by)
     range_key = [*by, *strata, _RANGE]
 
     sizes = in_ranges.groupBy(range_key).agg(F.count("*").alias("_size"))
@@ -69,6 +70,35 @@ def hashed_positions(
     )
 
 
+class HashOrder:
+    """The order of a table by a uniform 64-bit hash, for cutting it at exact positions without shuffling its rows.
+
+    One pass counts the rows in each range of the hash. A second sorts only the keys of the ranges that hold a cut.
+    """
+
+    def __init__(self, df: DataFrame, hashed: Column, key: str):
+        self._hashed, self._key = hashed, key
+        self._keys = _in_hash_ranges(df, hashed).select(_RANGE, "_hash", key)
+        self._sizes = sorted(self._keys.groupBy(_RANGE).count().collect())
+        self.n_rows = sum(size for _, size in self._sizes)
+
+    def among_first(self, counts: Collection[int]) -> dict[int, Column]:
+        """For each of a few ``counts``, the condition that holds for exactly that many leading rows."""
+        starts = [0, *accumulate(size for _, size in self._sizes)]
+        holding = {count: bisect_left(starts, count) - 1 for count in counts if count}
+        places = {count: (self._sizes[index][_RANGE], count - starts[index]) for count, index in holding.items()}
+
+        rank = F.row_number().over(Window.partitionBy(_RANGE).orderBy("_hash", self._key))
+        ranked = self._keys.where(F.col(_RANGE).isin([own for own, _ in places.values()])).withColumn("_rank", rank)
+        found = ranked.where(F.col("_rank").isin([own for _, own in places.values()])).collect()
+        last_rows = {(own_range, own_rank): (hashed, key) for own_range, hashed, key, own_rank in found}
+
+        def up_to(hashed: int, key: object) -> Column:
+            return (self._hashed < hashed) | ((self._hashed == hashed) & (as_column(self._key) <= key))
+
+        return {count: up_to(*last_rows[places[count]]) if count else F.lit(False) for count in counts}
+
+
 def running_sums(
     df: DataFrame,
     order: Sequence[str],
@@ -95,13 +125,19 @@ def running_maxima(df: DataFrame, order: Sequence[str], maxima: Mapping[str, str
 def first_per_group(df: DataFrame, by: Sequence[str], order: Sequence[str], n: int, name: str = "rank") -> DataFrame:
     """The first ``n`` rows of each group in ascending ``order``, numbered from 1.
 
-    Spark applies a small limit on each partition before the shuffle, so a hot group costs no more than any other.
+    Spark applies a small limit on each partition before the shuffle. What remains of a large table is narrowed in
+    two steps, so that no task gets a group's candidates from all partitions.
     """
-    threshold = int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
-    if n > threshold:
+    if n > int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         return sorted_positions(df, order, by, name).where(F.col(name) <= n)
-    ranked = df.withColumn(name, F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
-    return ranked.where(F.col(name) <= n).withColumn(name, F.col(name).cast("long"))
+
+    def narrow(rows: DataFrame, *groups: str) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
+        return rows.withColumn(name, rank).where(F.col(name) <= n)
+
+    if not is_known_small(df):
+        df = narrow(df.withColumn("_salt", F.spark_partition_id() % _TOP_N_SALTS), *by, "_salt").drop("_salt")
+    return narrow(df, *by).withColumn(name, F.col(name).cast("long"))
 
 
 def first_rows(df: DataFrame, order: Sequence[str], n: int, name: str = "position") -> DataFrame:
@@ -148,6 +184,11 @@ def _accumulate(
     )
 
 
+def _in_hash_ranges(df: DataFrame, hashed: Column) -> DataFrame:
+    n_ranges = _HASH_RANGES_PER_PARTITION * shuffle_width(df.sparkSession)
+    return df.withColumn("_hash", hashed).withColumn(_RANGE, F.floor(unit_interval(F.col("_hash")) * n_ranges))
+
+
 def _grouped(df: DataFrame, by: Sequence[str]) -> tuple[DataFrame, list[str]]:
     """Treat an ungrouped table as a single group."""
     if by:

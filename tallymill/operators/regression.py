@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -41,6 +41,12 @@ class Formula:
         """The number of coefficients, which is also the number of :meth:`variables`."""
         return len(self.terms) + 1
 
+    @classmethod
+    def covering(cls, formulas: Collection[Formula]) -> Formula:
+        """The formula with every term of several formulas for one target."""
+        (target,) = {formula.target for formula in formulas}
+        return cls(target, tuple(dict.fromkeys(term for formula in formulas for term in formula.terms)))
+
     def plus(self, *terms: str) -> Formula:
         """This formula with further terms."""
         return Formula(self.target, self.terms + terms)
@@ -90,6 +96,12 @@ class CentredFormula:
         """The aggregate of cross-products, over rows that have their variables."""
         return least_squares.sum_of_products(self.names)
 
+    def narrowed(self, formula: Formula) -> tuple[CentredFormula, list[int]]:
+        """The same for a formula with only some of the terms, and the places of its sums among :meth:`sums`."""
+        kept = [*map(self.formula.terms.index, formula.terms), len(self.formula.terms)]
+        places = least_squares.places_of_sums(self.formula.size, kept)
+        return CentredFormula(formula, tuple(self.centre[index] for index in kept)), places
+
     def fit(self, train: Column, test: Column | None = None) -> Column:
         """See :func:`least_squares.fit_from_sums`."""
         return least_squares.fit_from_sums(self.formula.size, F.lit(list(self.centre)), train, test)
@@ -110,8 +122,8 @@ class LinearModel:
         if self.coefficients is None:
             return F.lit(None).cast("double")
         intercept, *slopes = self.coefficients
-        value = sum((slope * term_value(term) for slope, term in zip(slopes, self.formula.terms, strict=True)), intercept)
-        return F.when(all_finite(self.formula.predictors), value)
+        parts = (slope * term_value(term) for slope, term in zip(slopes, self.formula.terms, strict=True))
+        return F.when(all_finite(self.formula.predictors), sum(parts, intercept))
 
     def residual(self) -> Column:
         """The target less the prediction."""
@@ -133,7 +145,8 @@ class LinearModel:
         rows = sorted(table.collect(), key=lambda row: row.place)
         first = rows[0]
         coefficients = None if first.coefficient is None else tuple(row.coefficient for row in rows)
-        return cls(Formula(first.target, tuple(row.term for row in rows[1:])), coefficients, first.n, first.sse, first.sst)
+        formula = Formula(first.target, tuple(row.term for row in rows[1:]))
+        return cls(formula, coefficients, first.n, first.sse, first.sst)
 
 
 def term_value(term: str) -> Column:
@@ -148,22 +161,19 @@ def fit_linear_model(df: DataFrame, formula: Formula) -> LinearModel:
 
 def fit_linear_models(df: DataFrame, formulas: Sequence[Formula]) -> list[LinearModel]:
     """Fit several formulas for one target, on the rows complete for all of them, from a single set of sums."""
-    (target,) = {formula.target for formula in formulas}
-    combined = Formula(target, tuple(dict.fromkeys(term for formula in formulas for term in formula.terms)))
+    combined = Formula.covering(formulas)
     rows = combined.complete_rows(df)
     centred = CentredFormula.of(rows, combined)
-    sums = centred.with_variables(rows).agg(centred.sums()).first()
-    matrix = least_squares.to_matrices(np.array(sums, np.float64), combined.size)
+    sums = np.array(centred.with_variables(rows).agg(centred.sums()).first(), np.float64)
 
     def fit(formula: Formula) -> LinearModel:
-        variables = np.array([*map(combined.terms.index, formula.terms), len(combined.terms)])
-        with_constant = [0, *variables + 1]
-        own = matrix[:, with_constant][:, :, with_constant]
-        solution = least_squares.solve(own)
-        n, sse, sst = (figure.item() for figure in least_squares.errors(own, solution))
+        own, places = centred.narrowed(formula)
+        matrix = least_squares.to_matrices(sums[:, places], formula.size)
+        solution = least_squares.solve(matrix)
+        n, sse, sst = (figure.item() for figure in least_squares.errors(matrix, solution))
         if np.isnan(solution).any():
             return LinearModel(formula, None, n, None, sst)
-        coefficients = least_squares.uncentred(solution, np.array(centred.centre)[variables])[0]
+        coefficients = least_squares.uncentred(solution, np.array(own.centre))[0]
         return LinearModel(formula, tuple(coefficients.tolist()), n, sse, sst)
 
     return [fit(formula) for formula in formulas]
@@ -223,7 +233,8 @@ def fit_figures(spark: SparkSession, models: Mapping[int, LinearModel]) -> DataF
 
 def compare_formulas(df: DataFrame, formulas: Mapping[int, Formula]) -> DataFrame:
     """:func:`fit_figures` of numbered formulas, all fitted on the same rows."""
-    return fit_figures(df.sparkSession, dict(zip(formulas, fit_linear_models(df, list(formulas.values())), strict=True)))
+    models = fit_linear_models(df, list(formulas.values()))
+    return fit_figures(df.sparkSession, dict(zip(formulas, models, strict=True)))
 
 
 def residuals_by_predictor(df: DataFrame, key: str, model: LinearModel, predictors: Sequence[str]) -> DataFrame:

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.numbers import ceil_div, floor_div
+from tallymill.functions.numbers import floor_div
 from tallymill.functions.randomness import DEFAULT_SEED, seeded_hash
 from tallymill.operators.joins import join_null_safe
-from tallymill.operators.ranking import hashed_positions
+from tallymill.operators.ranking import HashOrder, hashed_positions
 from tallymill.runtime.scratch import materialize
 
 TRAIN, VALIDATION, TEST = "train", "validation", "test"
@@ -33,33 +35,28 @@ class SplitScheme:
         if min(self.validation_percent, self.test_percent) < 0 or self.validation_percent + self.test_percent >= 100:
             raise ValueError("held-out percentages must not be negative and must leave rows to train on")
 
-    def subset(self, position: Column, n_rows: Column) -> Column:
-        """The subset of the row at ``position``, counted from 1, among ``n_rows`` shuffled rows."""
+    def cuts(self, n_rows: int) -> tuple[int, int]:
+        """How many of ``n_rows`` are for training, and how many for training and validation together."""
         if self.test_takes_rest:
-            n_train = floor_div(n_rows * (100 - self.validation_percent - self.test_percent), 100)
-            n_not_test = n_train + floor_div(n_rows * self.validation_percent, 100)
-        else:
-            n_not_test = n_rows - ceil_div(n_rows * self.test_percent, 100)
-            n_train = n_not_test - ceil_div(n_not_test * self.validation_percent, 100 - self.test_percent)
-        return F.when(position <= n_train, TRAIN).when(position <= n_not_test, VALIDATION).otherwise(TEST)
+            n_train = n_rows * (100 - self.validation_percent - self.test_percent) // 100
+            return n_train, n_train + n_rows * self.validation_percent // 100
+        n_not_test = n_rows - math.ceil(Fraction(n_rows * self.test_percent, 100))
+        n_validation = math.ceil(Fraction(n_not_test * self.validation_percent, 100 - self.test_percent))
+        return n_not_test - n_validation, n_not_test
 
 
 def split_rows(df: DataFrame, key: str, scheme: SplitScheme, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Add each row's ``subset``: train, validation or test. The split is not stratified."""
-    shuffled = hashed_positions(df, seeded_hash(seed, "split", key), key)
-    return shuffled.withColumn("subset", scheme.subset(F.col("position"), F.col("n_rows"))).drop("position", "n_rows")
+    """Add each row's ``subset``: train, validation or test. The split is not stratified, and no row is shuffled."""
+    return df.withColumn("subset", _subsets(df, key, [scheme], seed)[0])
 
 
 def split_rows_many_ways(
     df: DataFrame, key: str, schemes: Mapping[str, SplitScheme], seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """:func:`split_rows` under each named ``scheme``, all cut from a single shuffle."""
-    shuffled = hashed_positions(df, seeded_hash(seed, "split", key), key)
-    subsets = [
-        F.struct(F.lit(name).alias("scheme"), scheme.subset(F.col("position"), F.col("n_rows")).alias("subset"))
-        for name, scheme in schemes.items()
-    ]
-    return shuffled.select(*df.columns, F.inline(F.array(*subsets)))
+    """:func:`split_rows` under each named ``scheme``, all cut from the same random order."""
+    subsets = zip(schemes, _subsets(df, key, list(schemes.values()), seed), strict=True)
+    named = (F.struct(F.lit(name).alias("scheme"), subset.alias("subset")) for name, subset in subsets)
+    return df.select("*", F.inline(F.array(*named)))
 
 
 def repeated_folds(df: DataFrame, key: str, n_folds: int, n_repetitions: int, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -105,3 +102,10 @@ def resample_counts(
     counts = repeated.groupBy(*by, "replicate", drawn.alias("position")).agg(F.count("*").alias("times_drawn"))
     counted = join_null_safe(repeated, counts, [*by, "replicate", "position"], "left")
     return counted.select("replicate", *df.columns, F.coalesce("times_drawn", F.lit(0)).alias("times_drawn"))
+
+
+def _subsets(df: DataFrame, key: str, schemes: Sequence[SplitScheme], seed: int) -> list[Column]:
+    order = HashOrder(df, seeded_hash(seed, "split", key), key)
+    cuts = [scheme.cuts(order.n_rows) for scheme in schemes]
+    among_first = order.among_first({count for pair in cuts for count in pair})
+    return [F.when(among_first[a], TRAIN).when(among_first[b], VALIDATION).otherwise(TEST) for a, b in cuts]

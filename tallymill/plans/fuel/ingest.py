@@ -46,7 +46,7 @@ def parse_vehicle_lines(lines: DataFrame) -> DataFrame:
     has_all_fields = F.array_size(fields).eqNullSafe(len(FIELDS))
     all_acceptable = F.least(*map(is_acceptable, MEASURES))
     gaps = F.array_compact(F.array(*(F.when(text[name] == GAP, name) for name in FIELDS)))
-    judged = typed.withColumns(
+    checked = typed.withColumns(
         {
             "car_name": null_if_token(text["car_name"], [GAP]),
             "gaps": F.when(has_all_fields, gaps),
@@ -54,7 +54,7 @@ def parse_vehicle_lines(lines: DataFrame) -> DataFrame:
         }
     ).withColumn("n_missing", F.array_size("gaps"))
     values = (F.when(F.col("status") == OK, F.col(name)).alias(name) for name in (*FIELDS, "n_missing"))
-    return judged.select("line_id", "status", *values, "gaps", "raw_line")
+    return checked.select("line_id", "status", *values, "gaps", "raw_line")
 
 
 def gap_positions(parsed: DataFrame) -> DataFrame:

@@ -9,6 +9,8 @@ from tallymill.functions.numbers import all_finite
 from tallymill.operators.regression import INTERCEPT, Formula, term_value
 from tallymill.plans.fuel.ingest import MEASURES
 
+KEY = "vehicle_id"
+
 # The (y, x) pairs that are correlated and smoothed.
 TRENDS = (
     ("mpg", "cylinders"),
@@ -57,7 +59,7 @@ N_REPETITIONS = 3
 
 def complete_cars(vehicles: DataFrame) -> DataFrame:
     """The id and the eight measures of the cars in which all eight are finite."""
-    return vehicles.where(all_finite(MEASURES)).select("vehicle_id", *MEASURES)
+    return vehicles.where(all_finite(MEASURES)).select(KEY, *MEASURES)
 
 
 def design_table(vehicles: DataFrame) -> DataFrame:
@@ -65,7 +67,7 @@ def design_table(vehicles: DataFrame) -> DataFrame:
     horsepower, model_year = term_value("horsepower"), term_value("model_year")
     products = ("horsepower:weight", "horsepower:model_year", "model_year:origin")
     return complete_cars(vehicles).select(
-        "vehicle_id",
+        KEY,
         "mpg",
         F.lit(1.0).alias(INTERCEPT),
         *(term_value(name).alias(name) for name in FULL_FORMULA.terms),

@@ -15,17 +15,21 @@ from tallymill.operators import bootstrap, distributions, histograms, profiling,
 from tallymill.operators.cleaning import finite_values, with_overall_group
 from tallymill.operators.quantiles import exact_quantiles, sketched_quantiles
 from tallymill.plans.fuel import models, study
-from tallymill.plans.fuel.ingest import MEASURES, parse_vehicle_lines
-from tallymill.plans.fuel.models import FINAL_FORMULA, N_BINS
+from tallymill.plans.fuel.ingest import MEASURES, gap_positions, parse_vehicle_lines
+from tallymill.plans.fuel.models import FINAL_FORMULA, KEY, N_BINS
 from tallymill.runtime.parallel import run_together, spread
 from tallymill.runtime.scratch import materialize
 from tallymill.sources.tables import Results, read_table
 
-_KEY = "vehicle_id"
 _BY_GROUP = ["group_name"]
 _PER_MILLES = (25, 250, 500, 750, 975)
 
 
+def vehicle_gap_positions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The line and column of every ``?`` in the raw lines that have all nine fields."""
+    return gap_positions(parse_vehicle_lines(read_table(spark, sf_dir, "vehicle_lines")))
+
+
 def column_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The type and the number of values of every column of the vehicle and sleep tables."""
     vehicles, sleep_records = (
@@ -135,16 +139,18 @@ def ols_fit(spark: SparkSession, sf_dir: str) -> DataFrame:
 def ols_fit_by_group(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A regression of mpg on weight and model year for each car name that has at least ten cars."""
     named = _vehicles(spark, sf_dir).where(F.col("car_name").isNotNull())
-    fits = regression.fit_by_group(named, regression.Formula("mpg", ("weight", "model_year")), ["car_name"], min_rows=10)
+    formula = regression.Formula("mpg", ("weight", "model_year"))
     names = ("intercept", "weight_coefficient", "year_coefficient")
-    return fits.select("car_name", "n", *(F.col("coefficients")[i].alias(name) for i, name in enumerate(names)), "sigma")
+    coefficients = (F.col("coefficients")[index].alias(name) for index, name in enumerate(names))
+    fits = regression.fit_by_group(named, formula, ["car_name"], min_rows=10)
+    return fits.select("car_name", "n", *coefficients, "sigma")
 
 
 def ols_predict(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The final model's mpg for every car, and whether the car took part in the fit."""
     vehicles = _vehicles(spark, sf_dir)
     model = _final_model(models.complete_cars(vehicles))
-    predictions = vehicles.select(_KEY, model.prediction().alias("predicted_mpg"), all_finite(MEASURES).alias("in_fit"))
+    predictions = vehicles.select(KEY, model.prediction().alias("predicted_mpg"), all_finite(MEASURES).alias("in_fit"))
     return Results.in_scratch(spark, "fuel").write("predictions", predictions)
 
 
@@ -170,18 +176,18 @@ def compare_models(spark: SparkSession, sf_dir: str) -> DataFrame:
 def ordered_residuals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The final model's residuals in the order of each predictor, to expose what it misses."""
     cars = _cars(spark, sf_dir)
-    return regression.residuals_by_predictor(cars, _KEY, _final_model(cars), FINAL_FORMULA.predictors)
+    return regression.residuals_by_predictor(cars, KEY, _final_model(cars), FINAL_FORMULA.predictors)
 
 
 def coefficient_screen(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which of the seven features to drop, judging by each coefficient's sign and bootstrap interval."""
-    return bootstrap.screen_terms(_fit_intervals(spark, sf_dir, models.FULL_FORMULA), models.EXPECTED_SIGNS)
+    return bootstrap.screen_terms(_fit_intervals(_cars(spark, sf_dir), [models.FULL_FORMULA]), models.EXPECTED_SIGNS)
 
 
 def balanced_folds(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Three independent shuffles of all cars, each cut into ten folds of exact sizes."""
-    folds = sampling.repeated_folds(_vehicles(spark, sf_dir).select(_KEY), _KEY, models.N_FOLDS, models.N_REPETITIONS)
-    return folds.select("repetition", _KEY, "position", "fold")
+    folds = sampling.repeated_folds(_vehicles(spark, sf_dir).select(KEY), KEY, models.N_FOLDS, models.N_REPETITIONS)
+    return folds.select("repetition", KEY, "position", "fold")
 
 
 def repeated_kfold(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -201,27 +207,32 @@ def learning_curve(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def bootstrap_sample(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How often each car is drawn in each of five resamples of exactly the table's size."""
-    return sampling.resample_counts(_vehicles(spark, sf_dir).select(_KEY), _KEY, n_replicates=5)
+    return sampling.resample_counts(_vehicles(spark, sf_dir).select(KEY), KEY, n_replicates=5)
 
 
 def bootstrap_mean_interval(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A bootstrap 95% interval for mean mpg, overall and per origin."""
-    mpg = _mpg_by_origin(spread(_vehicles(spark, sf_dir), _KEY))
-    means = Results.in_scratch(spark, "fuel").write("resampled_means", bootstrap.resampled_means(mpg, _KEY, _BY_GROUP))
+    mpg = _mpg_by_origin(spread(_vehicles(spark, sf_dir), KEY))
+    means = Results.in_scratch(spark, "fuel").write("resampled_means", bootstrap.resampled_means(mpg, KEY, _BY_GROUP))
     return bootstrap.mean_intervals(mpg, means, _BY_GROUP)
 
 
 def bootstrap_ols(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Bootstrap 95% bounds for the final model's coefficients, sigma and explained variance."""
-    return _fit_intervals(spark, sf_dir, FINAL_FORMULA)
+    return _fit_intervals(_cars(spark, sf_dir), [FINAL_FORMULA]).drop("model")
+
+
+def candidate_coefficients(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The coefficients, sigma and explained variance of all nine formulas, with bootstrap 95% bounds from one pass."""
+    return _fit_intervals(models.design_table(_vehicles(spark, sf_dir)), list(models.CANDIDATE_FORMULAS.values()))
 
 
 def prediction_interval(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Predicted mpg with a bootstrap 95% interval for every car whose mpg was not measured."""
-    vehicles = spread(_vehicles(spark, sf_dir), _KEY)
+    vehicles = spread(_vehicles(spark, sf_dir), KEY)
     cars = models.complete_cars(vehicles)
-    predicted = bootstrap.predict_with_intervals(cars, _KEY, _final_model(cars), vehicles.where(~is_finite("mpg")))
-    return predicted.select(_KEY, F.col("prediction").alias("predicted_mpg"), "low", "high")
+    predicted = bootstrap.predict_with_intervals(cars, KEY, _final_model(cars), vehicles.where(~is_finite("mpg")))
+    return predicted.select(KEY, F.col("prediction").alias("predicted_mpg"), "low", "high")
 
 
 def _vehicles(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -237,7 +248,7 @@ def _measures(spark: SparkSession, sf_dir: str, columns: Sequence[str] = MEASURE
 
 
 def _mpg_by_origin(vehicles: DataFrame) -> DataFrame:
-    return with_overall_group(finite_values(vehicles, ["mpg"], keep=[_KEY, "origin"]), "origin", "group_name")
+    return with_overall_group(finite_values(vehicles, ["mpg"], keep=[KEY, "origin"]), "origin", "group_name")
 
 
 def _final_model(cars: DataFrame) -> regression.LinearModel:
@@ -250,12 +261,11 @@ def _quantile_report(spark: SparkSession, sf_dir: str, measures: Sequence[str],
     return profiling.quantile_table(both, both.columns, _PER_MILLES, method)
 
 
-def _fit_intervals(spark: SparkSession, sf_dir: str, formula: regression.Formula) -> DataFrame:
-    cars = _cars(spark, sf_dir)
-    results = Results.in_scratch(spark, "fuel")
-    model, refits = run_together(
-        spark,
-        lambda: regression.fit_linear_model(cars, formula),
-        lambda: results.write("resampled_fits", bootstrap.resampled_fits(spread(cars, _KEY), _KEY, formula)),
+def _fit_intervals(cars: DataFrame, formulas: Sequence[regression.Formula]) -> DataFrame:
+    results = Results.in_scratch(cars.sparkSession, "fuel")
+    fits, refits = run_together(
+        cars.sparkSession,
+        lambda: regression.fit_linear_models(cars, formulas),
+        lambda: results.write("resampled_fits", bootstrap.resampled_fits(spread(cars, KEY), KEY, formulas)),
     )
-    return bootstrap.fit_intervals(model, refits)
+    return bootstrap.fit_intervals(fits, refits)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from tallymill.plans.fuel.ingest import MEASURES
+from tallymill.plans.fuel.ingest import FIELDS, MEASURES
 
 
 def _stacked(table: str, columns: Iterable[str]) -> str:
@@ -52,9 +52,19 @@ COLUMN_PROFILE = " UNION ALL ".join(
     )
 )
 
+VEHICLE_GAP_POSITIONS = f"""
+    SELECT line_id, column_name
+    FROM (SELECT line_id, unnest(fields) AS field, unnest({list(FIELDS)}) AS column_name
+          FROM (SELECT line_id, regexp_extract_all(raw_line, '"[^"]*"|[^[:space:]]+') AS fields FROM vehicle_lines)
+          WHERE len(fields) = 9)
+    WHERE field = '?'"""
+
+SUMMARY_FIGURES = """
+    count(x) AS n, avg(x) AS mean, stddev_samp(x) AS std, min(x) AS min,
+    quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median, quantile_cont(x, 0.75) AS q3, max(x) AS max"""
+
 DESCRIBE_NUMERIC = f"""
-    SELECT column_name, count(x) AS n, avg(x) AS mean, stddev_samp(x) AS std, min(x) AS min,
-           quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median, quantile_cont(x, 0.75) AS q3, max(x) AS max
+    SELECT column_name, {SUMMARY_FIGURES}
     FROM unnest({list(MEASURES)}) names(column_name) LEFT JOIN ({_MEASURE_VALUES}) USING (column_name)
     GROUP BY column_name"""
 

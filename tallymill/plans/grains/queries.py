@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.arrays import cross_entropy
 from tallymill.operators import metrics
 from tallymill.operators.ranking import first_per_group
+from tallymill.operators.sampling import split_rows
 from tallymill.plans.grains import study
 from tallymill.plans.grains.study import KEY, SMALL_NETWORK
 from tallymill.runtime.scratch import materialize
@@ -25,7 +26,7 @@ _IMAGES_PER_CLASS = 10
 
 def image_classifier_train(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Loss and accuracy per epoch of a network trained from fresh weights, which are saved."""
-    images = study.split_images(_labelled(screen_tensors(_images(spark, sf_dir), _SIDE).accepted), KEY)
+    images = split_rows(materialize(_labelled(_usable(spark, sf_dir))), KEY, study.SPLIT)
     return study.train_and_save(images, KEY, SMALL_NETWORK, Results.in_scratch(spark, "grains")).history
 
 
@@ -70,7 +71,7 @@ def explain_segments(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def explanation_masks(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The first ten images of each true class, with all but the five regions that most support the prediction hidden."""
+    """The first ten images of each true class, masked to the five regions that most support their prediction."""
     network, images = _network(spark, sf_dir), _images(spark, sf_dir)
     candidates = screen_tensors(images, _SIDE).accepted.where(F.col("label").isNotNull())
     chosen = study.first_of_each(candidates, "label", _IMAGES_PER_CLASS, images)

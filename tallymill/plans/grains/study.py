@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from tallymill.operators.metrics import accuracy_by_class
 from tallymill.operators.ranking import first_per_group
 from tallymill.operators.sampling import TEST, TRAIN, VALIDATION, SplitScheme, split_rows
-from tallymill.runtime.parallel import run_together, shuffle_width, spread
-from tallymill.runtime.scratch import materialize
+from tallymill.runtime.parallel import spread, task_slots
 from tallymill.runtime.sizes import broadcast_if_small
 from tallymill.sources.images import ImageFolder, with_channel_means
 from tallymill.sources.tables import Results
@@ -53,7 +52,7 @@ def run_grain_study(
 ) -> DataFrame:
     """From a folder of pictures to a saved network and its test accuracy; returns every picture's prediction."""
     results = Results(folder.spark, results_folder)
-    images = split_images(preprocess_pictures(folder, results, side), "file_path")
+    images = split_rows(preprocess_pictures(folder, results, side), "file_path", SPLIT)
     architecture = Architecture(side, widths, len(folder.class_names))
     network = train_and_save(images, "file_path", architecture, results, schedule).network
 
@@ -65,12 +64,6 @@ def run_grain_study(
     return predictions
 
 
-def split_images(images: DataFrame, key: str) -> DataFrame:
-    """Add each image's ``subset``. Only keys are shuffled to cut the split."""
-    subsets = split_rows(materialize(images.select(key)), key, SPLIT)
-    return materialize(images.join(broadcast_if_small(subsets), key))
-
-
 def train_and_save(
     images: DataFrame, key: str, architecture: Architecture, results: Results, schedule: Schedule | None = None
 ) -> Trained:
@@ -107,7 +100,7 @@ def first_of_each(candidates: DataFrame, group: str, n: int, images: DataFrame)
     The choice is made on ids alone, so pixels are never sorted.
     """
     chosen = broadcast_if_small(first_per_group(candidates.select(KEY, group), [group], [KEY], n))
-    return images.select(KEY, "pixels").join(chosen, KEY).repartition(shuffle_width(images.sparkSession))
+    return images.select(KEY, "pixels").join(chosen, KEY).repartition(task_slots(images.sparkSession))
 
 
 def explain(predicted: DataFrame, model: ImageModel) -> DataFrame:

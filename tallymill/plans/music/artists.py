@@ -36,7 +36,8 @@ def pulled_entries(catalog: DataFrame, tracks: DataFrame) -> Screened:
     Every artist table derives from these rows, so they are computed once.
     """
     pulled = tracks.select(F.lower("artist_name").alias("name_lower")).distinct()
-    matched = balanced_join(well_played(catalog).withColumn("name_lower", F.lower("artist_name")), pulled, ["name_lower"])
+    candidates = well_played(catalog).withColumn("name_lower", F.lower("artist_name"))
+    matched = balanced_join(candidates, pulled, ["name_lower"], "left_semi")
     entries = materialize(with_artist_id(matched.drop("name_lower")))
     return screen_rows(entries, Rules(["listeners"], ARTISTS.max_length))
 
@@ -49,7 +50,7 @@ def artist_rows(entries: DataFrame) -> DataFrame:
 
 def listed_countries(entries: DataFrame) -> Screened:
     """One row per entry and country in its list. An entry without a list belongs to the unknown country."""
-    listed = split_to_rows(entries.select("artist_id", "countries"), "countries", LIST_SEPARATOR, "name", keep_null=True)
+    listed = split_to_rows(entries, "countries", LIST_SEPARATOR, "name", keep_null=True)
     named = listed.select(
         "artist_id", name_id("name").alias("country_id"), F.coalesce("name", F.lit(UNKNOWN_COUNTRY)).alias("country")
     )
@@ -68,8 +69,8 @@ def country_pairs(countries: DataFrame) -> DataFrame:
 
 def genre_pairs(entries: DataFrame, genres: DataFrame) -> DataFrame:
     """Rows for the artist-to-genre mapping: the tags that are rows of the genre table."""
-    tags = split_to_rows(entries.select("artist_id", "tags"), "tags", LIST_SEPARATOR, "tag")
-    tagged = tags.select("artist_id", name_id("tag").alias("genre_id"))
+    tags = split_to_rows(entries, "tags", LIST_SEPARATOR, "tag")
+    tagged = tags.select("entry_id", "artist_id", name_id("tag").alias("genre_id"))
     return balanced_join(tagged, genres.select("genre_id"), ["genre_id"]).select(*ARTIST_GENRES.columns).distinct()
 
 

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from tallymill.functions.text import leading_year, name_id
 from tallymill.operators.cleaning import Screened, screen
 from tallymill.operators.constraints import Rules, first_violation
-from tallymill.operators.joins import balanced_join
+from tallymill.operators.joins import balanced_join, with_group_figures
 from tallymill.operators.merging import latest_per_key
 from tallymill.plans.music.schema import SONGS
 from tallymill.runtime.scratch import materialize
+from tallymill.runtime.sizes import broadcast_if_small
 
 TRACK_FIELDS = ("artist_name", "track_name", "track_id", "popularity", "album_name", "album_or_single", "release_date")
 
@@ -45,7 +46,7 @@ def song_rows(tracks: DataFrame, order: Sequence[str], artists: DataFrame | None
     else:
         # Reducing to one version per track and name first means that far fewer rows are hashed and joined.
         versions = with_song_columns(latest_per_key(screened.accepted, [*SONGS.key, "artist_name"], order))
-        known = balanced_join(materialize(versions), artists.select("artist_id").distinct(), ["artist_id"])
+        known = with_group_figures(materialize(versions), artists.select("artist_id").distinct(), ["artist_id"])
         songs = latest_per_key(known, SONGS.key, order)
     return Screened(songs.select(*SONGS.columns, *order), screened.rejected)
 
@@ -58,6 +59,6 @@ def tracks_without_artist(tracks: DataFrame, artists: DataFrame) -> DataFrame:
     counted = tracks.groupBy("artist_name", "track_id", "track_name").agg(F.count("*").alias("n_rows"))
     named = F.col("artist_name").isNotNull()
     keyed = materialize(counted.withColumns({"artist_id": name_id("artist_name"), "named": named}))
-    known = artists.select("artist_id", named.alias("named")).distinct()
+    known = broadcast_if_small(artists.select("artist_id", named.alias("named")).distinct())
     orphans = balanced_join(keyed, known, ["artist_id", "named"], "left_anti")
     return orphans.select("artist_name", "track_id", "track_name", "artist_id", "n_rows")

@@ -115,7 +115,8 @@ GENRE_JSON_EXPORT = f"{_WAREHOUSE} SELECT genre_id AS id, * EXCLUDE (genre_id) F
 SONG_CATALOG = f"{_WAREHOUSE} SELECT * FROM described"
 
 SONG_CATALOG_FIRST_TEN = f"""{_WAREHOUSE}
-    SELECT (row_number() OVER (ORDER BY album_name, track_name, artist_name, fav_genre, country))::INTEGER AS position, *
+    SELECT (row_number() OVER (ORDER BY album_name, track_name, artist_name, fav_genre, country))::INTEGER AS position,
+           *
     FROM described QUALIFY position <= 10"""
 
 ORPHAN_TRACKS = f"""{_WAREHOUSE}

@@ -51,7 +51,9 @@ def parse_sleep_lines(lines: DataFrame, null_tokens: Sequence[str] = NULL_TOKENS
 
     text = {name: F.get("fields", index) for index, name in enumerate(FIELD_TYPES)}
     numbers = {
-        name: parse_plain_decimal(text[name], kind) for name, kind in FIELD_TYPES.items() if isinstance(kind, NumericType)
+        name: parse_plain_decimal(text[name], kind)
+        for name, kind in FIELD_TYPES.items()
+        if isinstance(kind, NumericType)
     }
     typed = split_pressure(split.withColumns(text | numbers))
 

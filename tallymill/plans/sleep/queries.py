@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,11 @@ _KEY = PROBLEM.key
 _MAIN_MODELS = dict(zip(models.MODEL_NAMES, models.TUNED[models.MAIN_TEST_PERCENT], strict=True))
 
 
+def sleep_numeric_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Count, mean, spread, extremes and exact quartiles of each number, both blood pressures included."""
+    return profiling.describe_columns(_people(spark, sf_dir), NUMBERS)
+
+
 def category_frequency(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The count and share of each gender, occupation, weight class and disorder."""
     return study.disorder_frequencies(_records(spark, sf_dir))
@@ -91,7 +98,7 @@ def minmax_scale(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def three_way_split(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Everybody's subset under the study's four splits and under a 70/10/20 split that rounds down."""
+    """Everybody's subset under the study's four splits and under a 70/10/20 split with floored sizes."""
     schemes = {f"test_{percent}": models.split_scheme(percent) for percent in models.TUNED}
     schemes["floor_70_10"] = sampling.SplitScheme(validation_percent=10, test_percent=20, test_takes_rest=True)
     split = sampling.split_rows_many_ways(_records(spark, sf_dir).select(_KEY), _KEY, schemes)
@@ -143,7 +150,8 @@ def forest_classify(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stratified_cv_score(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The accuracy of the three classifiers on each of ten shared folds of the training people."""
     results, candidates = Results.in_scratch(spark, "sleep"), list(_MAIN_MODELS.values())
-    _, folds = tuning.cross_validate(_training_people(spark, sf_dir), PROBLEM, candidates, results, keep_predictions=True)
+    people = _training_people(spark, sf_dir)
+    folds = tuning.cross_validate(people, PROBLEM, candidates, results, keep_predictions=True).fold_accuracies
     scores = study.name_models(folds.join(tuning.summarize_accuracies(folds), "candidate"))
     return scores.select("model", "fold", "n_train", "n_test", "n_correct", "accuracy", "mean_accuracy", "std_accuracy")
 
@@ -175,7 +183,7 @@ def _labelled(people: DataFrame) -> DataFrame:
     return people.where(F.col("label").isNotNull())
 
 
-def _saved_vocabulary(people: DataFrame, columns: list[str] | tuple[str, ...]) -> Vocabulary:
+def _saved_vocabulary(people: DataFrame, columns: Sequence[str]) -> Vocabulary:
     results = Results.in_scratch(people.sparkSession, "sleep")
     return Vocabulary(results.write("vocabulary", Vocabulary.fit(people, columns).table))
 
@@ -183,7 +191,7 @@ def _saved_vocabulary(people: DataFrame, columns: list[str] | tuple[str, ...]) -
 def _split_people(spark: SparkSession, sf_dir: str) -> DataFrame:
     people, needed = _people(spark, sf_dir), ["label", *NUMBERS, *CATEGORIES]
     complete = people.where(all_present(people, needed)).select(_KEY, *needed)
-    return materialize(sampling.split_rows(complete, _KEY, models.split_scheme(models.MAIN_TEST_PERCENT)))
+    return sampling.split_rows(materialize(complete), _KEY, models.split_scheme(models.MAIN_TEST_PERCENT))
 
 
 def _training_people(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from tallymill.plans.fuel.sql import SUMMARY_FIGURES
 from tallymill.plans.sleep.models import CATEGORIES, NUMBERS
 
 
@@ -13,6 +14,7 @@ def _stacked(table: str, columns: tuple[str, ...]) -> str:
 
 
 _IS_LABELLED = "coalesce(sleep_disorder IN ('Sleep Apnea', 'Insomnia'), false)"
+_OWN_LEVELS = ", ".join(f"'{name}_' || {name}" for name in CATEGORIES)
 _PRESSURE = "'^([0-9]{1,3})/([0-9]{1,3})$'"
 _PEARSON = "CASE WHEN min(a.value) < max(a.value) AND min(b.value) < max(b.value) THEN corr(a.value, b.value) END"
 
@@ -28,6 +30,11 @@ _PEOPLE = f"""
         SELECT *, (rank() OVER (PARTITION BY column_name ORDER BY value) - 1)::INTEGER AS code
         FROM (SELECT DISTINCT column_name, value FROM texts))"""
 
+SLEEP_NUMERIC_SUMMARY = f"""{_PEOPLE}
+    SELECT column_name, {SUMMARY_FIGURES}
+    FROM unnest({list(NUMBERS)}) names(column_name) LEFT JOIN (SELECT *, value AS x FROM numbers) USING (column_name)
+    GROUP BY column_name"""
+
 CATEGORY_FREQUENCY = f"""{_PEOPLE}
     SELECT column_name, value, count(*) AS n, count(*) / sum(count(*)) OVER (PARTITION BY column_name) AS share
     FROM texts GROUP BY column_name, value"""
@@ -50,11 +57,12 @@ CORRELATION_MATRIX = f"""{_PEOPLE},
 
 ENCODED_CORRELATION_MATRIX = f"""{_PEOPLE},
     indicators AS (
-        SELECT list(column_name || '_' || value) AS names FROM levels WHERE code > 0 AND column_name <> 'sleep_disorder'),
+        SELECT list(column_name || '_' || value) AS names
+        FROM levels WHERE code > 0 AND column_name <> 'sleep_disorder'),
     variables AS (
         SELECT * FROM numbers
         UNION ALL
-        SELECT person_id, name, coalesce(name IN ({", ".join(f"'{name}_' || {name}" for name in CATEGORIES)}), false)::INT
+        SELECT person_id, name, coalesce(name IN ({_OWN_LEVELS}), false)::INT
         FROM (SELECT *, unnest((SELECT names FROM indicators)) AS name FROM people)
         UNION ALL
         SELECT person_id, 'sleep_disorder', dense_rank() OVER (ORDER BY sleep_disorder NULLS LAST) - 1 FROM people),
@@ -65,7 +73,8 @@ ENCODED_CORRELATION_MATRIX = f"""{_PEOPLE},
         SELECT list_concat(names, {[*NUMBERS, "sleep_disorder"]}) AS every_name, unnest(every_name) AS column_a
         FROM indicators)
     SELECT column_a, column_b, r
-    FROM (SELECT column_a, unnest(every_name) AS column_b FROM matrix_rows) LEFT JOIN figures USING (column_a, column_b)"""
+    FROM (SELECT column_a, unnest(every_name) AS column_b FROM matrix_rows)
+    LEFT JOIN figures USING (column_a, column_b)"""
 
 PAIR_GRID = f"""{_PEOPLE},
     binned AS (
@@ -100,7 +109,7 @@ ONE_HOT_ENCODE = f"""{_PEOPLE},
               WHERE is_training AND column_name <> 'sleep_disorder'))
     SELECT person_id, [list_contains(own, entry)::INTEGER FOR entry IN entries] AS indicators,
            [entry FOR entry IN entries IF list_contains(own, entry)] AS hot_names
-    FROM (SELECT person_id, [{", ".join(f"'{name}_' || {name}" for name in CATEGORIES)}] AS own,
+    FROM (SELECT person_id, [{_OWN_LEVELS}] AS own,
                  (SELECT entries FROM vocabulary) AS entries
           FROM people)"""
 

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.text import position_in
-from tallymill.learning.classifiers import Classifiers
 from tallymill.learning.imputation import impute_categories
 from tallymill.learning.tuning import cross_validate, summarize_accuracies
 from tallymill.operators import profiling
@@ -65,7 +64,8 @@ def encoded_correlations(people: DataFrame) -> DataFrame:
     disorders = levels.pop("sleep_disorder")
     code = F.coalesce(position_in("sleep_disorder", disorders), F.lit(len(disorders)))
     beyond_first = {name: own[1:] for name, own in levels.items()}
-    return indicator_correlation_table(known.withColumn("sleep_disorder", code), [*NUMBERS, "sleep_disorder"], beyond_first)
+    coded = known.withColumn("sleep_disorder", code)
+    return indicator_correlation_table(coded, [*NUMBERS, "sleep_disorder"], beyond_first)
 
 
 def impute_people(people: DataFrame, key: str) -> DataFrame:
@@ -93,23 +93,26 @@ def _write_exploration(people: DataFrame, results: Results) -> None:
 
 
 def _write_leaderboard(people: DataFrame, results: Results) -> DataFrame:
-    spark = results.spark
     labelled = results.write("labelled_people", impute_people(people, _PROBLEM.key))
     schemes = {str(percent): models.split_scheme(percent) for percent in models.TUNED}
     splits = results.write("splits", split_rows_many_ways(labelled, _PROBLEM.key, schemes))
 
-    def evaluate(percent: int) -> list[DataFrame]:
-        own, folder = splits.where(F.col("scheme") == str(percent)), results.subfolder(f"test_{percent}")
-        train, held_out = own.where(F.col("subset") == TRAIN), own.where(F.col("subset") != TRAIN)
-        fitted, accuracies = cross_validate(train, _PROBLEM, models.TUNED[percent], folder, refit=True)
-        tables = fitted.predict(held_out, ["subset", "label", "label_imputed"]), summarize_accuracies(accuracies)
-        return [name_models(table).select(F.lit(percent).alias("test_percent"), "*") for table in tables]
+    outcomes = map_together(results.spark, lambda percent: _evaluate_split(splits, percent, results), models.TUNED)
+    predictions, accuracies = (reduce(DataFrame.union, tables) for tables in zip(*outcomes, strict=True))
+    stored = results.write_all(predictions=predictions, training_accuracy=accuracies)["predictions"]
 
-    predictions, accuracies = (
-        reduce(DataFrame.union, tables) for tables in zip(*map_together(spark, evaluate, models.TUNED), strict=True)
-    )
-    stored = results.write_all(predictions=predictions, training_accuracy=accuracies)
-    observed = stored["predictions"].withColumn("label", F.when(~F.col("label_imputed"), F.col("label")))
+    observed = stored.withColumn("label", F.when(~F.col("label_imputed"), F.col("label")))
     entries = product(models.TUNED, models.MODEL_NAMES, (VALIDATION, TEST))
-    every_entry = small_table(spark, entries, "test_percent int, model string, subset string")
-    return results.write("leaderboard", every_entry.join(binary_scores(observed, every_entry.columns), every_entry.columns, "left").fillna(0))
+    board = small_table(results.spark, entries, "test_percent int, model string, subset string")
+    scores = binary_scores(observed, board.columns)
+    return results.write("leaderboard", board.join(scores, board.columns, "left").fillna(0))
+
+
+def _evaluate_split(splits: DataFrame, percent: int, results: Results) -> list[DataFrame]:
+    """The three models' predictions for the held-out people, and their ten-fold accuracy on the training people."""
+    own, is_training = splits.where(F.col("scheme") == str(percent)), F.col("subset") == TRAIN
+    folder = results.subfolder(f"test_{percent}")
+    fitted, accuracies = cross_validate(own.where(is_training), _PROBLEM, models.TUNED[percent], folder, refit=True)
+    predictions = fitted.predict(own.where(~is_training), ["subset", "label", "label_imputed"])
+    tables = predictions, summarize_accuracies(accuracies)
+    return [name_models(table).select(F.lit(percent).alias("test_percent"), "*") for table in tables]

@@ -50,6 +50,30 @@ def matrix_to_lists(matrix: np.ndarray, nulls: np.ndarray | None = None) -> pa.L
     return pa.ListArray.from_arrays(offsets, matrix.reshape(-1), mask=None if nulls is None else pa.array(nulls))
 
 
+def bytes_to_matrix(values: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    """A column of equally long byte strings, one matrix row per string."""
+    fixed = pa.chunked_array(values).combine_chunks().cast(pa.binary(width))
+    return np.frombuffer(fixed.buffers()[1], np.uint8, len(fixed) * width, fixed.offset * width).reshape(-1, width)
+
+
+def matrix_to_bytes(matrix: np.ndarray) -> pa.Array:
+    """One byte string per row of small whole numbers. Spark moves these several times faster than arrays."""
+    buffer = pa.py_buffer(np.ascontiguousarray(matrix, np.uint8))
+    return pa.Array.from_buffers(pa.binary(matrix.shape[1]), len(matrix), [None, buffer]).cast(pa.binary())
+
+
+def in_tables(batches: Iterable[pa.RecordBatch], min_rows: int) -> Iterator[pa.Table]:
+    """Gather batches into tables of ``min_rows`` or a little more; the last may have fewer."""
+    waiting = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(map(len, waiting)) >= min_rows:
+            yield pa.Table.from_batches(waiting).combine_chunks()
+            waiting = []
+    if waiting:
+        yield pa.Table.from_batches(waiting).combine_chunks()
+
+
 def in_slices(batches: Iterable[pa.RecordBatch], max_rows: int) -> Iterator[pa.RecordBatch]:
     """Cut batches into non-empty slices, to bound the working memory of wide per-row computations."""
     for batch in batches:

@@ -47,19 +47,24 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), task_slots(spark))
 
 
-def partitions_for(spark: SparkSession, n_rows: int) -> int:
-    """The partition count for a table that an iterative fit reads many times."""
+def partitions_for(spark: SparkSession, n_rows: int, work_per_row: int = 1) -> int:
+    """The partition count for a table that is read many times, to fit ``work_per_row`` models or trees in each pass."""
     limit = rows_per_task(spark)
-    to_occupy_cluster = min(task_slots(spark), math.ceil(n_rows / min(limit, _ROWS_WORTH_A_TASK)))
+    to_occupy_cluster = min(task_slots(spark), math.ceil(n_rows * work_per_row / min(limit, _ROWS_WORTH_A_TASK)))
     return max(1, to_occupy_cluster, math.ceil(n_rows / (_BLOCKS_PER_PARTITION * limit)))
 
 
 def group_for_computation(df: DataFrame, keys: Sequence[str]) -> GroupedData:
     """Group rows for work that costs far more than their size suggests, so that few groups share a task."""
-    return df.repartition(_TASKS_PER_SLOT * shuffle_width(df.sparkSession), *keys).groupBy(*keys)
+    n_tasks = max(shuffle_width(df.sparkSession), _TASKS_PER_SLOT * task_slots(df.sparkSession))
+    return df.repartition(n_tasks, *keys).groupBy(*keys)
 
 
-def spread(df: DataFrame, key: str) -> DataFrame:
-    """Ahead of heavy per-row work, deal out by its unique ``key`` a table too small to fill the cluster with splits."""
-    slots = task_slots(df.sparkSession)
-    return df.repartition(slots, key) if estimated_bytes(df) < slots * _BYTES_PER_SPLIT else df
+def spread(scan: DataFrame, key: str) -> DataFrame:
+    """Ahead of heavy per-row work, deal out by its unique ``key`` a scan that is too small to occupy the cluster.
+
+    A small file may count as many splits, of which only those that start a row group hold any rows.
+    """
+    slots = task_slots(scan.sparkSession)
+    is_narrow = estimated_bytes(scan) < slots * _BYTES_PER_SPLIT or scan.rdd.getNumPartitions() < slots
+    return scan.repartition(slots, key) if is_narrow else scan

@@ -22,7 +22,9 @@ def cluster_session(app_name: str = "tallymill") -> SparkSession:
     return SparkSession.builder.appName(app_name).config(map=_SETTINGS).getOrCreate()
 
 
-def local_session(cores: int | str = "*", memory: str = "8g", settings: Mapping[str, str] | None = None) -> SparkSession:
+def local_session(
+    cores: int | str = "*", memory: str = "8g", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """A single-machine session for tests and experiments."""
     sizing = {"spark.driver.memory": memory, "spark.sql.shuffle.partitions": "8"}
     builder = SparkSession.builder.master(f"local[{cores}]").appName("tallymill")

@@ -50,8 +50,8 @@ class ImageFolder:
         """Each readable picture with its ``file_path``, ``class_name`` and ``label``; and the other files."""
         faults = self._scan("binaryFile").select("file_path", self._fault())
         decoded = self._scan("image").select("file_path", "image.*").withColumnRenamed("data", "levels")
-        judged = decoded.select("file_path", *PICTURE).join(broadcast_if_small(faults.dropna()), "file_path", "left")
-        screened = screen(materialize(judged), F.coalesce("fault", F.when(F.col("height") < 0, "cannot be decoded")))
+        checked = decoded.select("file_path", *PICTURE).join(broadcast_if_small(faults.dropna()), "file_path", "left")
+        screened = screen(materialize(checked), F.coalesce("fault", F.when(F.col("height") < 0, "cannot be decoded")))
 
         class_name = F.substring_index("file_path", "/", 1)
         label = position_in(class_name, self.class_names)

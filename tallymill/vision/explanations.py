@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.numbers import floor_div
@@ -58,7 +58,8 @@ class Explainer:
         closeness = np.exp(-((distances / self.kernel_width) ** 2) / 2)
         centred = patterns - closeness @ patterns / closeness.sum()
         weighted = centred.T * closeness
-        return np.linalg.solve(weighted @ centred + self.ridge * np.eye(n_segments), weighted @ (responses - responses[0]))
+        penalised = weighted @ centred + self.ridge * np.eye(n_segments)
+        return np.linalg.solve(penalised, weighted @ (responses - responses[0]))
 
     def _probabilities(self, image: np.ndarray, segments: np.ndarray, patterns: np.ndarray) -> np.ndarray:
         """A flat region looks the same on and off, so patterns that differ only in such regions are scored once."""
@@ -66,7 +67,8 @@ class Explainer:
         hidden = means.astype(image.dtype)[segments]
         is_flat = np.bincount(segments.ravel(), (hidden != image).ravel()) == 0
         packed = np.packbits(patterns | is_flat, axis=1)
-        _, distinct, copies = np.unique(packed.view(f"V{packed.shape[1]}").ravel(), return_index=True, return_inverse=True)
+        one_value_each = packed.view(f"V{packed.shape[1]}").ravel()
+        _, distinct, copies = np.unique(one_value_each, return_index=True, return_inverse=True)
 
         is_on = patterns[distinct].T.astype(image.dtype, order="C")[segments]
         altered = hidden[:, :, None] + is_on * (image - hidden)[:, :, None]
@@ -77,17 +79,21 @@ class Explainer:
 
 def with_masks(explained: DataFrame, n_regions: int = 5) -> DataFrame:
     """Add a 0/1 ``mask`` of the ``n_regions`` segments with the largest positive weights, and the ``masked_pixels``."""
-    ranked = F.sort_array(F.transform("weights", lambda weight, at: F.struct((-weight).alias("loss"), at.alias("segment"))))
-    strongest = F.filter(F.slice(ranked, 1, n_regions), lambda entry: entry["loss"] < 0)["segment"]
+
+    def entry(weight: Column, segment: Column) -> Column:
+        return F.struct((-weight).alias("negated"), segment.alias("segment"))
+
+    leading = F.slice(F.sort_array(F.transform("weights", entry)), 1, n_regions)
+    strongest = F.filter(leading, lambda own: own["negated"] < 0)["segment"]
+    mask = F.transform("segments", lambda segment: F.array_contains("_chosen", segment).cast("int"))
+    kept = F.zip_with("pixels", "mask", lambda pixel, shown: F.when(shown == 1, pixel).otherwise(0).cast("float"))
     # Behind a generator the choice is made once per image; as a plain column it would be inlined for every pixel.
     chosen = explained.withColumn("_chosen", F.explode(F.array(strongest)))
-    masked = chosen.withColumn("mask", F.transform("segments", lambda own: F.array_contains("_chosen", own).cast("int")))
-    kept = F.zip_with("pixels", "mask", lambda pixel, shown: F.when(shown == 1, pixel).otherwise(F.lit(0).cast("float")))
-    return masked.withColumn("masked_pixels", kept).drop("_chosen")
+    return chosen.withColumn("mask", mask).withColumn("masked_pixels", kept).drop("_chosen")
 
 
 def mean_masks(masks: DataFrame, by: Sequence[str], side: int) -> DataFrame:
-    """Per group and pixel (``y``, ``x``): the ``n_images``, their mean mask as ``score``, and whether it ``is_peak``."""
+    """Per group and pixel (``y``, ``x``): ``n_images``, their mean mask as ``score``, and ``is_peak``."""
     pixel = F.col("pixel")
     means = (
         masks.select(*by, F.posexplode("mask").alias("pixel", "shown"))

@@ -16,6 +16,7 @@ Tensors = Mapping[str, np.ndarray]
 
 KERNEL_SIDE = 5
 BLOCKS = (1, 2, 3)
+NORM_TENSORS = ("mean", "var", "scale", "shift")
 _NORM_EPSILON = 1e-5
 
 
@@ -31,7 +32,7 @@ def logits(tensors: Tensors, images: np.ndarray) -> np.ndarray:
     """The (image, class) outputs for (image, row, column) input, using the stored norm statistics."""
 
     def norm(values: np.ndarray, layer: int) -> np.ndarray:
-        mean, var, scale, shift = (tensors[f"norm{layer}_{name}"][:, None] for name in ("mean", "var", "scale", "shift"))
+        mean, var, scale, shift = (tensors[f"norm{layer}_{name}"][:, None] for name in NORM_TENSORS)
         return (values - mean) * (scale / np.sqrt(var + _NORM_EPSILON)) + shift
 
     maps = images.transpose(1, 2, 0)[:, :, None]

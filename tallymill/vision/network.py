@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallymill.runtime.arrays import to_records
 from tallymill.runtime.sizes import TooLargeError, small_table
 from tallymill.vision import layers
-from tallymill.vision.layers import BLOCKS, KERNEL_SIDE, Tensors
+from tallymill.vision.layers import BLOCKS, KERNEL_SIDE, NORM_TENSORS, Tensors
 
 # Every task gets a copy of the weights, so their number is bounded.
 MAX_WEIGHTS = 100_000_000
@@ -51,7 +51,7 @@ class Architecture:
         for name, shape in layers_by_name.items():
             shapes |= {f"{name}_weight": shape, f"{name}_bias": shape[:1]}
         for number, width in enumerate(self.widths, 1):
-            shapes |= {f"norm{number}_{name}": (width,) for name in ("mean", "var", "scale", "shift")}
+            shapes |= {f"norm{number}_{name}": (width,) for name in NORM_TENSORS}
         return shapes
 
     @property

@@ -36,6 +36,6 @@ def logits(model: ImageModel) -> Column:
 
 
 def with_predictions(images: DataFrame, model: ImageModel) -> DataFrame:
-    """Add ``logits``, ``probabilities``, the ``prediction`` and its ``confidence`` to usable images, also in a stream."""
+    """Add ``logits``, ``probabilities``, the ``prediction`` and its ``confidence`` to usable images."""
     scored = images.withColumn("logits", logits(model)).withColumn("probabilities", softmax("logits"))
     return scored.withColumns({"prediction": argmax("logits"), "confidence": F.array_max("probabilities")})

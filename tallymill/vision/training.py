@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.arrays import argmax, cross_entropy
 from tallymill.functions.randomness import DEFAULT_SEED, seeded_hash
 from tallymill.runtime.arrays import ArraySums, to_records
-from tallymill.runtime.parallel import run_together, task_slots
+from tallymill.runtime.parallel import run_together, spread, task_slots
 from tallymill.runtime.scratch import scratch_folder
 from tallymill.runtime.sizes import small_table
 from tallymill.vision import layers
@@ -83,7 +83,7 @@ def train_network(
     else:
         epochs = [_Epoch(network, None, None)] * schedule.epochs
 
-    history = []
+    history, validation = [], spread(validation, key)
     for some in batched(epochs, math.ceil(_WEIGHTS_PER_VALIDATION / len(_pack(network.tensors, architecture)))):
         for epoch, figures in zip(some, _validate(validation, [epoch.network for epoch in some]), strict=True):
             network = epoch.network
@@ -175,11 +175,9 @@ def _norm_statistics(moments: layers.Tensors) -> layers.Tensors:
 def _validate(validation: DataFrame, networks: Sequence[Network]) -> list[tuple[float | None, float | None]]:
     """Each network's mean loss and percent accuracy, from a single pass."""
     outputs = validation.select("label", F.array(*map(logits, networks)).alias("outputs"))
-    figures = (
-        outputs.select("label", F.posexplode("outputs").alias("index", "logits"))
-        .groupBy("index")
-        .agg(F.avg(cross_entropy("logits", "label")), 100 * F.count_if(argmax("logits") == F.col("label")) / F.count("*"))
-    )
+    per_network = outputs.select("label", F.posexplode("outputs").alias("index", "logits")).groupBy("index")
+    is_right = argmax("logits") == F.col("label")
+    figures = per_network.agg(F.avg(cross_entropy("logits", "label")), 100 * F.count_if(is_right) / F.count("*"))
     by_index = {index: (loss, accuracy) for index, loss, accuracy in figures.collect()}
     return [by_index.get(index, (None, None)) for index in range(len(networks))]
 

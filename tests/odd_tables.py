@@ -26,7 +26,8 @@ SLEEP_SCHEMA = (
 LINE_SCHEMA = "line_id bigint, raw_line string"
 
 # "a@" and "b!" share an id, and "0" has the id of a missing name.
-NAMES = ["Vel", "VEL", "vel ", "a@", "b!", "0", "", "None", 'Q "x", \\y\r\nz', "Éna😀", "Жук", "n" * 255, "n" * 256, None]
+NAMES = ["Vel", "VEL", "vel ", "a@", "b!", "0", "", "None", 'Q "x", \\y\r\nz', "Éna😀", "Жук", None]
+NAMES += ["n" * 255, "n" * 256]
 GENRES = ["Jazz", "jazz", "Rock", "Rock ", 'Lo "fi"', "", "g" * 50, "g" * 51, None]
 START = datetime(2025, 3, 1, 23, 59, 59, 999_999)
 
@@ -82,7 +83,8 @@ def _catalog(random):
 
 
 def _tracks(random, n):
-    ids, titles = [f"t{number}" for number in range(20)] + ["T0", "", None], ["Tune", "", "a\nb", "😀" * 256, "x" * 257, None]
+    ids = [f"t{number}" for number in range(20)] + ["T0", "", None]
+    titles = ["Tune", "", "a\nb", "😀" * 256, "x" * 257, None]
     dates = ["2014", "2014-06-30", "0000", "97", "n.d.", "٢٠١٤", None]
     artists = [*NAMES, "Nobody"]
     return _mixed(random, n, artists, titles, ids, [50, 51, None], ["Album", "", "\uffff", "😀"], ["album", None], dates)
@@ -113,7 +115,8 @@ def _vehicles(random):
         mpg = round(70_000 / weight + 0.5 * (year - 76) + random.normal(0, 2), 1)
         size, seconds = float(round(weight / 15 + random.normal(0, 20))), round(random.uniform(8, 24), 1)
         name = _pick(random, ["orla", "Orla", "brisk", "", None])
-        return mpg, int(random.choice([4, 6, 8])), size, float(power), float(weight), seconds, year, weight % 3 + 1, name
+        cylinders, origin = int(random.choice([4, 6, 8])), weight % 3 + 1
+        return mpg, cylinders, size, float(power), float(weight), seconds, year, origin, name
 
     cars = [car() for _ in range(160)]
     gaps = [None, NAN, INF, -INF]

@@ -107,5 +107,6 @@ def _close(got, wanted, tolerance):
     if isinstance(got, list | tuple) and isinstance(wanted, list | tuple):
         return len(got) == len(wanted) and all(_close(a, b, tolerance) for a, b in zip(got, wanted, strict=True))
     if isinstance(got, float) and isinstance(wanted, int | float):
-        return math.isclose(got, wanted, rel_tol=tolerance, abs_tol=tolerance) or (math.isnan(got) and math.isnan(wanted))
+        both_nan = math.isnan(got) and math.isnan(wanted)
+        return both_nan or math.isclose(got, wanted, rel_tol=tolerance, abs_tol=tolerance)
     return got == wanted

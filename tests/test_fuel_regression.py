@@ -19,6 +19,12 @@ def complete_cars(data_folder):
     return read_pandas(data_folder, "vehicles").dropna(subset=list(MEASURES))
 
 
+def design_cars(data_folder):
+    cars = complete_cars(data_folder).query("horsepower >= 0")
+    power = cars.horsepower
+    return cars.assign(model_year_sq=cars.model_year**2, horsepower_sq=power**2, horsepower_sqrt=power**0.5)
+
+
 def final_fit(data_folder):
     cars = complete_cars(data_folder)
     return least_squares(design(cars, TERMS), cars.mpg)
@@ -82,9 +88,7 @@ def test_errors_on_training_cars_and_on_a_new_delivery(spark, varied_dir):
 
 
 def test_all_formulas_are_compared_on_the_same_cars(spark, varied_dir):
-    cars = complete_cars(varied_dir).query("horsepower >= 0")
-    power = cars.horsepower
-    cars = cars.assign(model_year_sq=cars.model_year**2, horsepower_sq=power**2, horsepower_sqrt=power**0.5)
+    cars = design_cars(varied_dir)
     expected = []
     for number, formula in CANDIDATE_FORMULAS.items():
         matrix = design(cars, formula.terms)
@@ -146,7 +150,7 @@ def test_learning_curve_matches_refitting_on_every_prefix(spark, varied_dir, sid
     curves = queries.learning_curve(spark, varied_dir).collect()
     sizes, sigmas = {}, {}
     for _, _, train, test in written_folds(side_outputs[0]):
-        matrix, target, held_out = design(train, TERMS), train.mpg.to_numpy(), (design(test, TERMS), test.mpg.to_numpy())
+        (matrix, target), held_out = ((design(cars, TERMS), cars.mpg.to_numpy()) for cars in (train, test))
         for percent in range(1, 101):
             size = -(-percent * len(train) // 100)
             sizes.setdefault(percent, []).append(size)
@@ -202,6 +206,17 @@ def test_bootstrap_bounds_agree_with_real_resamples(spark, small_dir):
         assert_near_bootstrap_bounds(rows[name], refits)
 
 
+def test_every_candidate_formula_gets_bounds_from_the_shared_resamples(spark, small_dir):
+    rows = {(row.model, row.item): row for row in queries.candidate_coefficients(spark, small_dir).collect()}
+    assert len(rows) == sum(formula.size + 2 for formula in CANDIDATE_FORMULAS.values())
+    for number in (1, 6, 9):
+        formula = CANDIDATE_FORMULAS[number]
+        names = [*formula.coefficient_names, "sigma", "r_squared"]
+        for name, estimate, refits in zip(names, *resampled_items(design_cars(small_dir), formula.terms), strict=True):
+            assert rows[number, name].estimate == pytest.approx(estimate)
+            assert_near_bootstrap_bounds(rows[number, name], refits)
+
+
 def test_a_term_is_removed_only_with_a_wrong_sign_and_zero_in_its_interval(spark, small_dir):
     rows = {row.term: row for row in queries.coefficient_screen(spark, small_dir).collect()}
     estimates, refits = resampled_items(complete_cars(small_dir), FULL_FORMULA.terms)

@@ -59,7 +59,7 @@ def test_normal_probabilities_match_the_standard_library(spark, any_dir):
     for name, mpg in groups.items():
         if mpg.nunique() > 1:
             model = NormalDist(mpg.mean(), mpg.std(ddof=0))
-            answers = 1 - model.cdf(30), model.cdf(20) - model.cdf(15), model.cdf(25) - model.cdf(20), model.inv_cdf(0.1)
+            answers = 1 - model.cdf(30), *np.diff([model.cdf(edge) for edge in (15, 20, 25)]), model.inv_cdf(0.1)
             expected.append((name, len(mpg), model.mean, model.stdev, *answers))
         elif len(mpg):
             expected.append((name, len(mpg), mpg.mean(), 0.0, None, None, None, None))

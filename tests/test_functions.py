@@ -24,8 +24,8 @@ def evaluate(spark):
 
 
 def test_name_ids_fold_lower_case_code_points(evaluate):
-    ids = {"Rock": 3506021, "ROCK": 3506021, "Beyoncé": 4082720923, "a😀": 131519, "": 0, None: 48, "a@": 3071, "b!": 3071}
-    ids |= {"İ": 31 * ord("i") + 0x307, "ΑΣ": 31 * ord("α") + ord("ς"), "\n": 10}
+    ids = {"Rock": 3506021, "ROCK": 3506021, "Beyoncé": 4082720923, "a😀": 131519, "": 0, None: 48}
+    ids |= {"a@": 3071, "b!": 3071, "İ": 31 * ord("i") + 0x307, "ΑΣ": 31 * ord("α") + ord("ς"), "\n": 10}
     assert evaluate(text.name_id("x"), ids, "string") == list(ids.values())
 
 
@@ -61,7 +61,9 @@ def test_column_names_may_hold_dots_and_backticks(spark):
     assert [row[0] for row in df.select(numbers.finite_or_null("a.`b")).collect()] == [1.0, None]
 
 
-@pytest.mark.parametrize(("rule", "expected"), [(linear_rank, [1, 3.25, 7.75, 10]), (plotting_rank, [1, 2.95, 8.05, 10])])
+@pytest.mark.parametrize(
+    ("rule", "expected"), [(linear_rank, [1, 3.25, 7.75, 10]), (plotting_rank, [1, 2.95, 8.05, 10])]
+)
 def test_quantiles_of_one_to_ten(evaluate, rule, expected):
     quantiles = F.array(*(quantile_of_sorted(F.col("x"), p, rule) for p in (0, 0.25, 0.75, 1)))
     assert evaluate(quantiles, [list(range(1, 11)), []], "array<double>") == [pytest.approx(expected), [None] * 4]
@@ -84,4 +86,5 @@ def test_class_scores_survive_extreme_logits(evaluate):
 
 def test_a_constant_has_no_spread_and_no_correlation_however_it_is_divided(spark):
     rows = spark.range(0, 1000, 1, 7).withColumn("x", F.lit(0.1))
-    assert tuple(rows.agg(population_std("x"), pearson("x", "id"), pearson("id", "id")).first()) == (0, None, pytest.approx(1))
+    figures = rows.agg(population_std("x"), pearson("x", "id"), pearson("id", "id")).first()
+    assert tuple(figures) == (0, None, pytest.approx(1))

@@ -103,7 +103,7 @@ def test_weights_are_near_those_from_many_more_patterns(spark, varied_dir):
         patterns = np.random.default_rng(0).integers(2, size=(3000, n_segments))
         altered = np.where(patterns[:, row.segments], pixels, region_means(pixels, row.segments)).reshape(-1, 44, 44)
         tensors = supplied_tensors(varied_dir)
-        response = np.concatenate([class_probabilities(tensors, some) for some in np.split(altered, 60)])[:, row.prediction]
+        response = np.vstack([class_probabilities(tensors, some) for some in np.split(altered, 60)])[:, row.prediction]
         root_weight = np.exp(-((1 - np.sqrt(patterns.mean(axis=1))) ** 2) / 0.25)
         matrix = np.column_stack([patterns, np.ones(len(patterns))]) * root_weight[:, None]
         assert row.weights == pytest.approx(np.linalg.lstsq(matrix, response * root_weight)[0][:-1], abs=0.06)

@@ -46,7 +46,8 @@ def own_scores(rows, candidates):
 def test_boosting_matches_trying_every_threshold(spark):
     people = make_people(300)
     candidates = [BoostedTrees(0.3, depth, n_trees, l1) for depth, n_trees, l1 in ((3, 6, 0), (3, 2, 0), (2, 6, 1.5))]
-    expected = [brute_force.boosted_probabilities(scaled_features(people), people.label.values, own) for own in candidates]
+    features, labels = scaled_features(people), people.label.to_numpy()
+    expected = [brute_force.boosted_probabilities(features, labels, own) for own in candidates]
     assert np.allclose(own_scores(spark.createDataFrame(people), candidates).T, expected, atol=1e-5)
 
 
@@ -70,7 +71,8 @@ def test_gini_trees_take_the_purest_cut_and_keep_their_limits():
     random = np.random.default_rng(0)
     cells, weights = random.integers(30, size=(400, 1), dtype=np.int32), random.poisson(1, (400, 1))
     labels, layout = (cells[:, 0] + random.integers(12, size=400)) // 14, CellLayout(np.array([30]))
-    cuts, totals = GiniRule(layout, 3, max_depth=4, min_leaf=15, min_split=50).grow(cells, labels, weights, np.array([7]), 0)
+    rule = GiniRule(layout, 3, max_depth=4, min_leaf=15, min_split=50)
+    cuts, totals = rule.grow(cells, labels, weights, np.array([7]), 0)
 
     def purity(rows, cut):
         sides = [rows & (cells[:, 0] <= cut), rows & (cells[:, 0] > cut)]
@@ -95,7 +97,7 @@ def test_a_forest_cut_from_a_fuller_one_equals_one_grown_alone(spark):
 @pytest.mark.parametrize(
     "candidates",
     [
-        [Forest(n_trees=3), Forest(max_depth=1, n_trees=2), Forest(min_split=150, n_trees=3), Forest(min_leaf=4, n_trees=3)],
+        [Forest(n_trees=3, **limits) for limits in ({}, {"max_depth": 1}, {"min_split": 150}, {"min_leaf": 4})],
         [BoostedTrees(0.3, max_depth=3, n_trees=11), BoostedTrees(0.1, max_depth=1, n_trees=4, l1_penalty=1)],
     ],
     ids=["forest", "boosting"],

@@ -20,7 +20,8 @@ def either_route(request):
 
 def skewed(spark, n, name):
     """A third of the rows have key 0, and some have none."""
-    return spark.range(n).selectExpr("CASE WHEN id % 3 = 0 THEN 0 WHEN id % 17 > 0 THEN id % 11 END AS key", f"id AS {name}")
+    key = "CASE WHEN id % 3 = 0 THEN 0 WHEN id % 17 > 0 THEN id % 11 END AS key"
+    return spark.range(n).selectExpr(key, f"id AS {name}")
 
 
 def by_key(rows):
@@ -44,17 +45,20 @@ def test_casts_truncate_and_either_refuse_or_null_bad_text(spark):
 
 
 def test_screening_puts_every_row_on_one_side(spark):
-    accepted, rejected = cleaning.screen_incomplete(small_table(spark, [(1, ""), (NAN, ""), (1, None)], "x double, y string"))
+    df = small_table(spark, [(1, ""), (NAN, ""), (1, None)], "x double, y string")
+    accepted, rejected = cleaning.screen_incomplete(df)
     assert_same_rows(accepted, [(1.0, "")])
     assert_same_rows(rejected.select("reason"), zip(["missing x", "missing y"]))
 
 
 @pytest.mark.parametrize(
-    ("how", "many_to_many"), [("inner", True), ("inner", False), ("left", False), ("left_semi", False), ("left_anti", False)]
+    ("how", "many_to_many"),
+    [("inner", True), ("inner", False), ("left", False), ("left_semi", False), ("left_anti", False)],
 )
 def test_a_balanced_join_equals_a_plain_one(spark, as_if_large, how, many_to_many):
     left, right = skewed(spark, 300, "a"), skewed(spark, 150, "b").where("key IS DISTINCT FROM 5")
-    assert_same_rows(joins.balanced_join(left, right, ["key"], how, many_to_many=many_to_many), left.join(right, "key", how))
+    balanced = joins.balanced_join(left, right, ["key"], how, many_to_many=many_to_many)
+    assert_same_rows(balanced, left.join(right, "key", how))
 
 
 def test_a_hot_key_is_joined_in_many_tasks(spark, as_if_large):
@@ -64,7 +68,8 @@ def test_a_hot_key_is_joined_in_many_tasks(spark, as_if_large):
 
 
 def test_aligned_tables_keep_every_key(spark):
-    first, second = small_table(spark, [(1, "a")], "id int, x string"), small_table(spark, [(2, "b")], "id int, y string")
+    first = small_table(spark, [(1, "a")], "id int, x string")
+    second = small_table(spark, [(2, "b")], "id int, y string")
     assert_same_rows(joins.align_columns([first, second], "id"), [(1, "a", None), (2, None, "b")])
 
 
@@ -81,7 +86,8 @@ def test_an_ordered_upsert_keeps_the_later_row(spark):
 def test_each_kind_of_rule_is_counted_and_stops_a_load(spark):
     pets = small_table(spark, [("a", 1), ("a", 1), ("a", 2), ("😀😀", 3), ("abc", None)], "name string, owner int")
     rules = Rules(["name", "owner"], {"name": 2}, key=["name", "owner"], parents={"owner": "owners"})
-    report = violation_report({"pets": pets}, {"pets": rules}, {"owners": small_table(spark, zip([2, 2, 9]), "owner int")})
+    owners = small_table(spark, zip([2, 2, 9]), "owner int")
+    report = violation_report({"pets": pets}, {"pets": rules}, {"owners": owners})
     counts = [("not_null", "name", 0), ("not_null", "owner", 1), ("too_long", "name", 1)]
     counts += [("repeated_key", "name,owner", 1), ("no_parent", "owner", 3)]
     assert_same_rows(report, [("pets", rule, column, 5, count) for rule, column, count in counts])
@@ -95,6 +101,12 @@ def test_positions_count_through_each_group_including_the_null_one(spark, either
     assert_same_rows(ranking.sorted_positions(rows.repartition(5), ["value"], by=["key"]), expected)
 
 
+def test_a_hash_order_is_cut_exactly_even_where_hashes_collide(spark):
+    rows = spark.range(500)
+    conditions = ranking.HashOrder(rows, F.xxhash64(F.col("id") % 40), "id").among_first([0, 1, 13, 250, 499, 500])
+    assert list(rows.agg(*map(F.count_if, conditions.values())).first()) == list(conditions)
+
+
 def test_running_sums_cross_the_borders_of_ranges(spark, either_route):
     rows = skewed(spark, 200, "value")
     expected = [(key, *own, sum(values)) for key, values in by_key(rows) for own in zip(values, accumulate(values))]
@@ -109,7 +121,7 @@ def test_running_maxima_carry_the_last_known_value_forward(spark, either_route):
 
 
 @pytest.mark.parametrize("n", [2, 1001])
-def test_the_first_rows_of_each_group(spark, n):
+def test_the_first_rows_of_each_group(spark, either_route, n):
     rows = skewed(spark, 3300, "value")
     expected = [(key, value, place) for key, values in by_key(rows) for place, value in enumerate(values[:n], 1)]
     assert_same_rows(ranking.first_per_group(rows, ["key"], ["value"], n), expected)

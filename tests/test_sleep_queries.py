@@ -146,7 +146,8 @@ def test_grid_search_marks_and_refits_the_first_best_candidate(spark, small_dir,
 
     results = side_outputs[0]
     accuracies = results.read("fold_accuracies").toPandas().groupby("candidate").accuracy
-    assert np.allclose(ranking.mean_accuracy, accuracies.mean()) and np.allclose(ranking.std_accuracy, accuracies.std(0))
+    assert np.allclose(ranking.mean_accuracy, accuracies.mean())
+    assert np.allclose(ranking.std_accuracy, accuracies.std(ddof=0))
     pivoted = results.read("mean_accuracy_pivot").toPandas().drop(columns=list(grid.pivot_rows))
     assert sorted(pivoted.to_numpy().ravel()) == sorted(ranking.mean_accuracy)
     assert Classifiers.load(results.subfolder("best_model")).candidates == {1: grid.candidates[best - 1]}

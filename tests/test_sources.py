@@ -6,7 +6,6 @@ from types import SimpleNamespace
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from tallymill.runtime import scratch
 from tallymill.runtime.sizes import small_table
@@ -72,7 +71,7 @@ def test_a_write_that_stops_loses_no_stored_row(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), PAIRS, ["id"])
     table.upsert(small_table(spark, [(1, "stored")], PAIRS))
     with pytest.raises((Py4JJavaError, PySparkException)):
-        table.upsert(spark.range(8).withColumn("value", F.when(F.col("id") < 7, "new").otherwise(F.raise_error("stop"))))
+        table.upsert(spark.range(8).selectExpr("id", "if(id < 7, 'new', raise_error('stop')) AS value"))
     small_table(spark, [(2, "half written")], PAIRS).toPandas().to_parquet(_unfinished_version(tmp_path))
     assert_same_rows(table.read(), [(1, "stored")])
     table.insert_missing(small_table(spark, [(1, "again"), (3, "new")], PAIRS))

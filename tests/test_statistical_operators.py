@@ -86,7 +86,8 @@ def test_a_saved_model_is_the_fitted_one_and_collinear_terms_have_none(spark, re
 
 def test_scores_from_sums_equal_those_of_an_mllib_fit_per_fold(spark):
     folded = sampling.repeated_folds(noisy_line(spark), "id", n_folds=3, n_repetitions=1)
-    estimator = Pipeline(stages=[VectorAssembler(inputCols=["x"], outputCol="features"), LinearRegression(labelCol="y")])
+    assembler = VectorAssembler(inputCols=["x"], outputCol="features")
+    estimator = Pipeline(stages=[assembler, LinearRegression(labelCol="y")])
     sigma = F.sqrt(F.sum((F.col("y") - F.col("prediction")) ** 2) / (F.count("*") - 2))
     from_sums = validation.fold_scores(folded, CentredFormula.of(folded, Formula("y", ("x",))), 3, 1)
     refitted = validation.estimator_fold_scores(folded, estimator, {"sigma": sigma}, 3, 1)
@@ -112,8 +113,15 @@ def test_random_choices_depend_on_the_seed_and_on_nothing_else(spark, request, d
     assert_same_rows(draw(rows.orderBy(F.desc("id")).repartition(5), 1), first)
 
 
+def test_split_sizes_use_exact_arithmetic():
+    cuts = [sampling.SplitScheme(10, percent).cuts(374) for percent in (40, 30, 20, 10)]
+    assert cuts == [(186, 224), (223, 261), (261, 299), (298, 336)]
+    assert sampling.SplitScheme(10, 20, test_takes_rest=True).cuts(10**18 + 9) == (7 * 10**17 + 6, 8 * 10**17 + 6)
+
+
 def test_indicator_columns_leave_out_the_first_level_and_unseen_values(spark):
-    seen, later = (small_table(spark, zip(values), "c string") for values in (["b.1", "a", "B", None], ["b.1", "new", None]))
+    seen = small_table(spark, zip(["b.1", "a", "B", None]), "c string")
+    later = small_table(spark, zip(["b.1", "new", None]), "c string")
     encoded = with_indicator_columns(later, list_levels(seen, ["c"]), drop_first=True)
     assert encoded.columns == ["c_a", "c_b.1"]
     assert_same_rows(encoded, [(0, 1), (0, 0), (0, 0)])

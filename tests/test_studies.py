@@ -50,6 +50,7 @@ def test_the_fuel_study_reports_the_fit_of_its_complete_cars(odd_dir, tmp_path,
     cars, examples = lines.dropna(subset=list(MEASURES)), results.read("predictions").toPandas()
     matrix = design(cars, FINAL_FORMULA.terms)
     fit = least_squares(matrix, cars.mpg)
+    _, *errors = error_figures(matrix, cars.mpg, fit)
     expected = {
         "n_lines": len(lines),
         "n_rejected": results.read("rejected_lines").count(),
@@ -57,12 +58,13 @@ def test_the_fuel_study_reports_the_fit_of_its_complete_cars(odd_dir, tmp_path,
         "null_mean": cars.mpg.mean(),
         "null_std": cars.mpg.std(ddof=0),
         **dict(zip(FINAL_FORMULA.coefficient_names, fit, strict=True)),
-        **dict(zip(["sigma", "r_squared", "adjusted_r_squared"], error_figures(matrix, cars.mpg, fit)[1:], strict=True)),
+        **dict(zip(["sigma", "r_squared", "adjusted_r_squared"], errors, strict=True)),
         **dict(zip(examples.car, design(examples, FINAL_FORMULA.terms) @ fit, strict=True)),
     }
     assert dict(results.read("summary").collect()) == pytest.approx(expected)
     assert examples.prediction.between(examples.low, examples.high).all()
-    sizes = {"model_comparison": 9, "fold_scores": 30, "learning_curve": 200, "distribution_errors": 33, "correlations": 6}
+    sizes = {"model_comparison": 9, "fold_scores": 30, "learning_curve": 200, "distribution_errors": 33}
+    sizes |= {"correlations": 6, "numeric_summary": 8, "model_bounds": 10}
     assert {name: results.read(name).count() for name in sizes} == sizes
 
 

@@ -35,7 +35,8 @@ def random_tensors(architecture):
 
 def test_a_folder_gives_its_whole_pictures_and_sets_the_rest_aside(spark, tmp_path):
     random = np.random.default_rng(0)
-    shapes = {"b/wide 1+1%.png": (9, 40, 3), "b/deep/grey.PNG": (30, 7, 1), "é/alpha.png": (5, 5, 4), "é/dot.png": (1, 1, 2)}
+    shapes = {"b/wide 1+1%.png": (9, 40, 3), "b/deep/grey.PNG": (30, 7, 1)}
+    shapes |= {"é/alpha.png": (5, 5, 4), "é/dot.png": (1, 1, 2)}
     pictures = {name: random.integers(256, size=shape, dtype=np.uint8) for name, shape in shapes.items()}
     whole = encode_png(pictures["é/alpha.png"])
     # The damaged files are made up for the test.
@@ -46,7 +47,9 @@ def test_a_folder_gives_its_whole_pictures_and_sets_the_rest_aside(spark, tmp_pa
     accepted, rejected = ImageFolder(spark, root).read()
     assert sorted(row.file_path for row in rejected.collect()) == sorted(others)
     colours = {name: levels[:, :, [0, 1, 2] if levels.shape[2] > 2 else [0, 0, 0]] for name, levels in pictures.items()}
-    expected = [(name, name[0], "Bbé".index(name[0]), *rgb.shape[:2], *rgb.mean((0, 1))) for name, rgb in colours.items()]
+    expected = [
+        (name, name[0], "Bbé".index(name[0]), *rgb.shape[:2], *rgb.mean(axis=(0, 1))) for name, rgb in colours.items()
+    ]
     assert_same_rows(with_channel_means(accepted).drop("levels"), expected)
     tensors = to_tensors(accepted, side=12).select("file_path", "pixels")
     assert_same_rows(tensors, [(name, resized_tensor(rgb, 12)) for name, rgb in colours.items()], 1e-6)
@@ -83,7 +86,7 @@ def test_gradients_match_finite_differences():
     gradients = layers.learn_from(tensors, images, labels).tensors
     for name in (name for name in tensors if not name.endswith(("_mean", "_var"))):
         nudge = random.normal(0, 1e-7, tensors[name].shape)
-        up, down = (layers.learn_from(tensors | {name: tensors[name] + step}, images, labels) for step in (nudge, -nudge))
+        up, down = (layers.learn_from(tensors | {name: tensors[name] + by}, images, labels) for by in (nudge, -nudge))
         assert gradients[name].ravel() @ nudge.ravel() == pytest.approx((up.loss - down.loss) / 2, rel=1e-4, abs=1e-13)
 
 

@@ -22,7 +22,8 @@ SOURCES = ("playlist_pages", "artist_catalog", "survey_responses")
 
 def test_a_stopped_load_is_completed_by_the_next_and_no_load_deletes(spark, odd_dir, results):
     pages, catalog, responses = (read_table(spark, odd_dir, name) for name in SOURCES)
-    folders = write_json_records(pages, results, "a"), write_csv(catalog, results, "b"), write_csv(responses, results, "c")
+    folders = [write_json_records(pages, results, "pages")]
+    folders += [write_csv(catalog, results, "catalog"), write_csv(responses, results, "responses")]
     warehouse = Warehouse(spark, results.path("warehouse"), "restarted")
     with stopping_after("upsert", schema.SONGS.name), pytest.raises(Stopped):
         refresh_warehouse(spark, *folders, warehouse.location, warehouse.database)
