@@ -1,4 +1,4 @@
-"""Accepting a column either by name or as an expression."""
+"""Naming columns, and keeping the optimizer from copying them."""
 
 from __future__ import annotations
 
@@ -16,3 +16,12 @@ def as_column(column: ColumnOrName) -> Column:
 def quoted(name: str) -> str:
     """A column name as SQL text. Wide expressions are built as text: each Column operation is a call into the JVM."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def opaque(value: Column) -> Column:
+    """The same value behind a one-row generator, for use with ``withColumn``.
+
+    The optimizer copies a plain column's expression into every filter and lambda that uses it, and folds a constant
+    out of join keys and window partitions. It cannot see through a generator, so this is computed once per row.
+    """
+    return F.explode(F.array(value))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import as_column
-from tallymill.functions.numbers import as_doubles
+from tallymill.functions.numbers import as_doubles, is_finite
 from tallymill.functions.randomness import seeded_hash
 from tallymill.functions.text import position_in
 from tallymill.learning.trees import CellLayout
@@ -108,7 +108,9 @@ class FeatureSpace:
     def examples(self, rows: DataFrame, inputs: Column, seed: int) -> DataFrame:
         """What a learner works on: each row's ``trial``, seeded ``hash``, ``label`` and ``inputs``."""
         hashed, label = seeded_hash(seed, "example", self.problem.key), as_column(self.problem.label).cast("int")
-        return rows.select("trial", hashed.alias("hash"), label.alias("label"), inputs)
+        last = self.problem.n_classes - 1
+        checked = F.when(label.between(0, last), label).otherwise(F.raise_error(f"labels must be 0 to {last}"))
+        return rows.select("trial", hashed.alias("hash"), checked.alias("label"), inputs)
 
     def _encode(self, convert: Callable[..., np.ndarray], pack: Callable[[np.ndarray], pa.Array], kind: str) -> Column:
         n_numbers = len(self.problem.numbers)
@@ -116,6 +118,8 @@ class FeatureSpace:
         @F.arrow_udf(kind)
         def encode(trials: pa.Array, numbers: pa.Array, codes: pa.Array) -> pa.Array:
             trials, numbers = trials.to_numpy(), lists_to_matrix(numbers, n_numbers).copy()
+            if not np.isfinite(numbers).all():
+                raise ValueError("a feature is missing; screen or impute such rows first")
             for trial in self.trials.keys() & set(np.unique(trials)):
                 numbers[trials == trial] = convert(self.trials[trial], numbers[trials == trial])
             by_column = zip(lists_to_matrix(codes, len(self.levels)).T, self.levels.values(), strict=True)
@@ -129,7 +133,8 @@ class FeatureSpace:
 def _describe_trials(rows: DataFrame, numbers: Sequence[str]) -> dict[int, Trial]:
     """Bin each distinct value by its exact mid-rank, so that bins hold similar counts whatever the partitioning."""
     by = ["trial", "number"]
-    counts = count_values(rows.select("trial", F.posexplode(as_doubles(numbers)).alias("number", "value")), by)
+    values = rows.select("trial", F.posexplode(as_doubles(numbers)).alias("number", "value"))
+    counts = count_values(values.where(is_finite("value")), by)
     own_bin = F.floor(MAX_BINS * (F.col("last_rank") - F.col("n_values") / 2) / F.col("n"))
     extent = F.min("value").alias("lo"), F.max("value").alias("hi")
     bins = rank_counts(counts, by).groupBy(*by, own_bin, "n").agg(*extent)

@@ -8,6 +8,7 @@ pass over the rows advances every candidate in every trial by one step.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from itertools import product
@@ -123,7 +124,7 @@ def fit(rows: DataFrame, space: FeatureSpace, candidates: Mapping[int, SupportVe
         descents[identity] = _Descent(*identity, landmarks, [np.zeros(len(landmarks) + 1)])
 
     sums = ArraySums(examples)
-    while unfinished := [descent for _, descent in sorted(descents.items()) if not descent.done]:
+    while unfinished := [descent for descent in descents.values() if not descent.done]:
         _advance(sums, unfinished, width)
 
     parts = []
@@ -165,16 +166,16 @@ def _sample_landmarks(examples: DataFrame, width: int) -> dict[int, np.ndarray]:
 
 def _advance(sums: ArraySums, descents: Sequence[_Descent], width: int) -> None:
     """Sum each descent's loss, gradient and curvature at its next point, and solve for the step after that."""
+    sharing = defaultdict(dict)
+    for index, descent in enumerate(descents):
+        sharing[descent.trial].setdefault(descent.kernel, []).append(index)
 
     def derivatives(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
         for (trial,), own in split_by_key(batch, ["trial"]):
             features, signs = lists_to_matrix(own["features"], width), 2.0 * own["label"].to_numpy() - 1
-            kernel, design = None, None
-            for index, descent in enumerate(descents):
-                if descent.trial == trial:
-                    if descent.kernel != kernel:
-                        kernel, design = descent.kernel, descent.kernel.design(features, descent.landmarks)
-                    yield index, _loss_derivatives(design, signs, descent.path)
+            for kernel, indices in sharing[trial].items():
+                design = kernel.design(features, descents[indices[0]].landmarks)
+                yield from ((index, _loss_derivatives(design, signs, descents[index].path)) for index in indices)
 
     def newton_step(index: int, total: np.ndarray) -> np.ndarray:
         descent = descents[index]

@@ -8,6 +8,7 @@ from itertools import combinations_with_replacement, pairwise
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallymill.functions.columns import opaque
 from tallymill.functions.numbers import finite_or_null, floor_div, truncate
 from tallymill.functions.quantile_rules import plotting_rank
 from tallymill.operators.cleaning import BY_COLUMN, finite_values
@@ -30,16 +31,15 @@ def freedman_diaconis_bins(values: DataFrame, by: Sequence[str] = BY_COLUMN, who
 
     With ``whole_widths``, the width is cut to a whole number. A width of zero becomes one.
     """
-    counts, quartiles = _counts_and_quartiles(values, by)
-    return _count_bins(counts, quartiles, by, fd=_freedman_diaconis_layout(whole_widths)).drop("resolution")
+    counts = count_values(values, by)
+    return _count_bins(counts, _freedman_diaconis(counts, by, whole_widths), by, fd=F.col("fd")).drop("resolution")
 
 
 def three_resolutions(values: DataFrame, by: Sequence[str] = BY_COLUMN) -> DataFrame:
     """The Freedman-Diaconis histogram (``fd``) beside ones with half (``fewer``) and twice (``more``) its edges."""
-    fd = _freedman_diaconis_layout(whole_widths=True)
-    n_edges = fd["n_bins"] + 1
-    layouts = {"fd": fd, "fewer": _equal_layout(floor_div(n_edges, 2)), "more": _equal_layout(2 * n_edges)}
-    return _count_bins(*_counts_and_quartiles(values, by), by, **layouts)
+    counts, n_edges = count_values(values, by), F.col("fd.n_bins") + 1
+    layouts = {"fd": F.col("fd"), "fewer": _equal_layout(floor_div(n_edges, 2)), "more": _equal_layout(2 * n_edges)}
+    return _count_bins(counts, _freedman_diaconis(counts, by, whole_widths=True), by, **layouts)
 
 
 def bins_between(values: DataFrame, edges: Sequence[float], by: Sequence[str] = BY_COLUMN) -> DataFrame:
@@ -93,12 +93,6 @@ def _extremes(values: DataFrame, by: Sequence[str]) -> DataFrame:
     return values.groupBy(*by).agg(F.count("*").alias("n"), F.min("value").alias("lo"), F.max("value").alias("hi"))
 
 
-def _counts_and_quartiles(values: DataFrame, by: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    counts = count_values(values, by)
-    summary = summarize_counts(counts, {"q1": 0.25, "q3": 0.75}, by, plotting_rank)
-    return counts, summary.withColumnsRenamed({"min": "lo", "max": "hi"})
-
-
 def _layout(start: Column, span: Column, bins_per_span: Column, n_bins: Column) -> Column:
     """Bins of width ``span / bins_per_span``. The two stay apart so that values on an edge fall as they should."""
     return F.struct(
@@ -115,11 +109,17 @@ def _equal_layout(n_bins: Column) -> Column:
     return _layout(start, F.when(end > start, end - start).otherwise(1.0), n_bins, n_bins)
 
 
-def _freedman_diaconis_layout(whole_widths: bool) -> Column:
-    width = 2 * (F.col("q3") - F.col("q1")) / F.cbrt("n")
-    width = F.coalesce(F.nullif(truncate(width) if whole_widths else width, F.lit(0.0)), F.lit(1.0))
+def _freedman_diaconis(counts: DataFrame, by: Sequence[str], whole_widths: bool) -> DataFrame:
+    """Each group's ``n`` and extremes, with its layout as ``fd``."""
+    summary = summarize_counts(counts, {"q1": 0.25, "q3": 0.75}, by, plotting_rank)
+    exact_width, width = 2 * (F.col("q3") - F.col("q1")) / F.cbrt("n"), F.col("width")
     start = truncate("lo") - (F.col("lo") % 1 < 0).cast("double")
-    return _layout(start, width, F.lit(1), F.floor((F.col("hi") - start) / width) + 1)
+    return (
+        summary.withColumnsRenamed({"min": "lo", "max": "hi"})
+        .withColumn("width", opaque(truncate(exact_width) if whole_widths else exact_width))
+        .withColumn("width", F.when(width > 0, width).otherwise(1.0))
+        .withColumn("fd", _layout(start, width, F.lit(1), F.floor((F.col("hi") - start) / width) + 1))
+    )
 
 
 def _bin_of(value: Column, start: Column, span: Column, bins_per_span: Column, n_bins: Column) -> Column:

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallymill.functions.columns import as_column
+from tallymill.functions.columns import as_column, opaque
 from tallymill.functions.randomness import unit_interval
 from tallymill.operators.joins import join_null_safe
 from tallymill.runtime.parallel import shuffle_width
@@ -193,7 +193,7 @@ def _grouped(df: DataFrame, by: Sequence[str]) -> tuple[DataFrame, list[str]]:
     """Treat an ungrouped table as a single group."""
     if by:
         return df, list(by)
-    return df.withColumn(_WHOLE_TABLE, F.explode(F.array(F.lit(True)))), [_WHOLE_TABLE]
+    return df.withColumn(_WHOLE_TABLE, opaque(F.lit(True))), [_WHOLE_TABLE]
 
 
 def _earlier_ranges(by: Sequence[str], strata: Sequence[str] = ()) -> WindowSpec:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType
 
+from tallymill.functions.columns import opaque
 from tallymill.functions.numbers import parse_plain_decimal
 from tallymill.functions.text import null_if_token
 from tallymill.sources.lines import OK, store_parsed_lines, whitespace_fields
@@ -37,7 +38,7 @@ def parse_vehicle_lines(lines: DataFrame) -> DataFrame:
     """
     fields = F.col("fields")
     text = {name: F.get(fields, index) for index, name in enumerate(FIELDS)}
-    split = lines.withColumn("fields", whitespace_fields("raw_line"))
+    split = lines.withColumn("fields", opaque(whitespace_fields("raw_line")))
     typed = split.withColumns({name: parse_plain_decimal(text[name], kind) for name, kind in MEASURE_TYPES.items()})
 
     def is_acceptable(name: str) -> Column:
@@ -45,15 +46,13 @@ def parse_vehicle_lines(lines: DataFrame) -> DataFrame:
 
     has_all_fields = F.array_size(fields).eqNullSafe(len(FIELDS))
     all_acceptable = F.least(*map(is_acceptable, MEASURES))
+    status = F.when(~has_all_fields, "field_count").when(~all_acceptable, "bad_number").otherwise(OK)
     gaps = F.array_compact(F.array(*(F.when(text[name] == GAP, name) for name in FIELDS)))
     checked = typed.withColumns(
-        {
-            "car_name": null_if_token(text["car_name"], [GAP]),
-            "gaps": F.when(has_all_fields, gaps),
-            "status": F.when(~has_all_fields, "field_count").when(~all_acceptable, "bad_number").otherwise(OK),
-        }
+        {"car_name": null_if_token(text["car_name"], [GAP]), "gaps": F.when(has_all_fields, gaps), "status": status}
     ).withColumn("n_missing", F.array_size("gaps"))
-    values = (F.when(F.col("status") == OK, F.col(name)).alias(name) for name in (*FIELDS, "n_missing"))
+    is_ok = F.col("status") == OK
+    values = (F.when(is_ok, F.col(name)).alias(name) for name in (*FIELDS, "n_missing"))
     return checked.select("line_id", "status", *values, "gaps", "raw_line")
 
 

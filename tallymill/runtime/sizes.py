@@ -17,8 +17,12 @@ SMALL_BYTES = 10 * 2**20
 _MAX_BROADCAST_ROWS = 200_000
 
 
+class TooLargeError(ValueError):
+    """A result that has to be model-sized turned out to grow with the data."""
+
+
 def rows_per_task(spark: SparkSession) -> int:
-    """The most rows of one group that are ever gathered in one task. Larger groups are split."""
+    """The size beyond which the rows of a join key, a tree node or a sort are split over several tasks."""
     return int(spark.conf.get(ROWS_PER_TASK_SETTING, "100000"))
 
 
@@ -27,10 +31,6 @@ def fits_one_task(df: DataFrame) -> bool:
     return df.select().offset(rows_per_task(df.sparkSession)).isEmpty()
 
 
-class TooLargeError(ValueError):
-    """A result that has to be model-sized turned out to grow with the data."""
-
-
 def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
     """A DataFrame of a few literal rows, whose exact size the planner knows."""
     struct = StructType.fromDDL(schema)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallymill.functions.columns import opaque
 from tallymill.sources.tables import Results
 
 _WRITE_OPTIONS = {
@@ -39,6 +40,5 @@ def with_json_field(df: DataFrame, document: str, field: str, data_type: str) ->
         return F.try_variant_get("_parsed", path, kind)
 
     value = F.when(part("$.complete", "boolean"), part(f"$.document.{field}", data_type))
-    # The generators keep later filters from being pushed below the parse, which would repeat it for each of them.
-    parsed = df.withColumn("_parsed", F.explode(F.array(F.try_parse_json(wrapped))))
-    return parsed.withColumn(field, F.explode(F.array(value))).drop("_parsed")
+    parsed = df.withColumn("_parsed", opaque(F.try_parse_json(wrapped)))
+    return parsed.withColumn(field, opaque(value)).drop("_parsed")

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallymill.functions.columns import opaque
 from tallymill.functions.numbers import floor_div
 from tallymill.functions.randomness import DEFAULT_SEED, seeded_hash
 from tallymill.runtime.draws import draw
@@ -87,8 +88,7 @@ def with_masks(explained: DataFrame, n_regions: int = 5) -> DataFrame:
     strongest = F.filter(leading, lambda own: own["negated"] < 0)["segment"]
     mask = F.transform("segments", lambda segment: F.array_contains("_chosen", segment).cast("int"))
     kept = F.zip_with("pixels", "mask", lambda pixel, shown: F.when(shown == 1, pixel).otherwise(0).cast("float"))
-    # Behind a generator the choice is made once per image; as a plain column it would be inlined for every pixel.
-    chosen = explained.withColumn("_chosen", F.explode(F.array(strongest)))
+    chosen = explained.withColumn("_chosen", opaque(strongest))
     return chosen.withColumn("mask", mask).withColumn("masked_pixels", kept).drop("_chosen")
 
 

@@ -28,6 +28,16 @@ def lowess(x, y, span=2 / 3, refits=3):
     return list(zip(points, counts, fitted, strict=True))
 
 
+def lognormal_location(values):
+    """The location with the highest likelihood, from ever finer grids."""
+    locations = values.min() - np.ptp(values) * np.geomspace(0.001, 10, 400)
+    for _ in range(3):
+        logs = np.log(values - locations[:, None])
+        best = np.argmin(logs.mean(axis=1) + np.log(logs.std(axis=1)))
+        locations = np.linspace(*locations.take([best - 1, best + 1], mode="clip"), 100)
+    return locations.mean()
+
+
 def design(cars, terms):
     """An intercept and the terms, as a matrix."""
     columns = (cars[term.split(":")].astype(float).prod(axis=1, skipna=False) for term in terms)

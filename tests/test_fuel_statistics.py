@@ -8,7 +8,7 @@ import pytest
 from tallymill.plans.fuel import queries, sql
 from tallymill.plans.fuel.ingest import MEASURES
 from tallymill.plans.fuel.models import TRENDS
-from tests.brute_force import lowess
+from tests.brute_force import lognormal_location, lowess
 from tests.support import assert_matches_sql, assert_same_rows, queries_with_sql, read_pandas
 
 
@@ -78,15 +78,9 @@ def test_normal_and_uniform_errors_match_their_definition(spark, varied_dir):
 
 def test_lognormal_fit_finds_the_best_location_of_a_fine_grid(spark, varied_dir):
     values = mpg_values(varied_dir)
-    locations = values.min() - np.ptp(values) * np.geomspace(0.001, 10, 400)
-    for _ in range(3):
-        logs = np.log(values - locations[:, None])
-        best = np.argmin(logs.mean(axis=1) + np.log(logs.std(axis=1)))
-        locations = np.linspace(*locations.take([best - 1, best + 1], mode="clip"), 100)
-
     curve = queries.lognormal_fit(spark, varied_dir).collect()
     loc = curve[0].loc
-    assert abs(loc - locations.mean()) < 1e-5 * np.ptp(values)
+    assert abs(loc - lognormal_location(values)) < 1e-5 * np.ptp(values)
     model = NormalDist(np.log(values - loc).mean(), np.log(values - loc).std())
     points = enumerate(np.linspace(values.min(), values.max(), 100))
     parameters = model.stdev, loc, np.exp(model.mean)

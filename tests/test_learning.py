@@ -3,6 +3,8 @@
 import numpy as np
 import pandas as pd
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallymill.learning.boosting import BoostedTrees
@@ -155,6 +157,14 @@ def test_each_imputed_column_feeds_the_next_and_a_column_without_values_stays_em
     assert_same_rows(filled, [(0, *[None] * 4, *[False] * 3), *expected])
 
 
+@pytest.mark.parametrize(("column", "value", "message"), [("a", None, "feature is missing"), ("label", 2, "0 to 1")])
+def test_unusable_training_rows_stop_the_fit(spark, column, value, message):
+    rows = spark.createDataFrame(make_people(30))
+    damaged = rows.withColumn(column, F.when(F.col("id") % 30 == 0, value).otherwise(F.col(column)))
+    with pytest.raises((Py4JJavaError, PySparkException), match=message):
+        Classifiers.fit(damaged, PROBLEM, QUICK[1:2])
+
+
 @pytest.mark.parametrize(
     ("kind", "arguments"),
     [(SupportVectors, {"kernel": "cubic"}), (BoostedTrees, {"l1_penalty": -1}), (Forest, {"n_trees": 0})],

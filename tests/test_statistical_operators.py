@@ -56,6 +56,20 @@ def test_planted_lognormal_parameters_are_recovered(spark, loc):
     assert (fit.shape, fit.loc, fit.scale) == pytest.approx((0.5, -40, 12), rel=0.05)
 
 
+def test_the_lognormal_location_is_the_best_allowed_one_for_any_shape(spark):
+    random = np.random.default_rng(0)
+    samples = {
+        "left_skewed": -random.lognormal(size=300),
+        "nearly_symmetric": random.lognormal(sigma=0.05, size=3000),
+        "piled_at_minimum": np.append(np.zeros(100), random.lognormal(size=200)),
+        "three_values": np.array([1.0, 2.0, 4.0]),
+    }
+    table = pd.DataFrame({name: pd.Series(values) for name, values in samples.items()})
+    fits = distributions.fit_lognormal(finite_values(spark.createDataFrame(table), list(samples)))
+    expected = [(name, brute_force.lognormal_location(values)) for name, values in samples.items()]
+    assert_same_rows(fits.select("column_name", "loc"), expected, 1e-5)
+
+
 def test_smoothing_is_exact_across_ranges_despite_far_outliers(spark, as_if_large):
     random = np.random.default_rng(0)
     x = 1e6 + np.concatenate([random.normal(size=80), np.zeros(40), [-500, 900]])
