@@ -139,10 +139,10 @@ def _describe_trials(rows: DataFrame, numbers: Sequence[str]) -> dict[int, Trial
     extent = F.min("value").alias("lo"), F.max("value").alias("hi")
     bins = rank_counts(counts, by).groupBy(*by, own_bin, "n").agg(*extent)
     trials = {}
-    for (trial, n_rows), own in groupby(sorted(bins.collect()), lambda row: (row.trial, row.n)):
+    for trial, own in groupby(sorted(bins.collect()), lambda row: row.trial):
         per_number = [list(ascending) for _, ascending in groupby(own, lambda row: row.number)]
         trials[trial] = Trial(
-            n_rows,
+            n_rows=per_number[0][0].n,
             lowest=[ascending[0].lo for ascending in per_number],
             highest=[ascending[-1].hi for ascending in per_number],
             edges=[[(below.hi + above.lo) / 2 for below, above in pairwise(ascending)] for ascending in per_number],

@@ -8,6 +8,7 @@ pass over the rows advances every candidate in every trial by one step.
 
 from __future__ import annotations
 
+import warnings
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
@@ -31,10 +32,9 @@ from tallymill.runtime.sizes import small_table
 KERNELS = ("linear", "rbf", "poly", "sigmoid")
 N_LANDMARKS = 100
 
-# The corner of the hinge loss is smoothed over this much margin, which gives it the curvature that Newton steps need.
-_SMOOTHING = 0.02
-# A fit ends when its next step promises less than this share of the objective.
-_TOLERANCE = 1e-3
+# The corner of the hinge loss is smoothed, which gives it the curvature that Newton steps need. Each stage has a
+# narrower smoothing, and a tolerance: it ends when the next step promises less than that share of the objective.
+_STAGES = ((0.5, 0.03), (0.1, 0.03), (0.02, 0.001))
 _MAX_PASSES = 100
 # How much of the way to its bound a row's dual value may move in one step.
 _DUAL_REACH = 0.7
@@ -88,13 +88,14 @@ class SupportVectors:
 
 @dataclass
 class _Descent:
-    """One fit under way. ``path`` lists the coefficients that were tried, and last those to try next."""
+    """One fit under way. ``path`` lists the coefficients tried, and last those to try next, each with its stage."""
 
     trial: int
     kernel: Kernel
     c: float
     landmarks: np.ndarray
     path: list[np.ndarray]
+    stages: list[int] = field(default_factory=lambda: [0])
     objectives: list[float] = field(default_factory=list)
 
     @property
@@ -103,10 +104,16 @@ class _Descent:
         return len(self.objectives) == len(self.path)
 
     def update(self, objective: float, promised: float, step: np.ndarray) -> None:
-        """Record the objective at the last point, and go on unless the step from there promises too little."""
+        """Record the objective at the last point, and take the step from there unless the last stage has ended."""
         self.objectives.append(objective)
-        if len(self.path) == 1 or (promised > _TOLERANCE * objective and len(self.path) < _MAX_PASSES):
+        _, tolerance = _STAGES[self.stages[-1]]
+        # With a single class the objective tends to zero without reaching it, so it is given a floor.
+        stage = self.stages[-1] + int(promised < tolerance * max(objective, self.objectives[0] / 100))
+        if len(self.path) == _MAX_PASSES:
+            warnings.warn(f"no convergence in {_MAX_PASSES} passes for c={self.c} and {self.kernel}", stacklevel=1)
+        elif stage < len(_STAGES):
             self.path.append(self.path[-1] + step)
+            self.stages.append(stage)
 
 
 def fit(rows: DataFrame, space: FeatureSpace, candidates: Mapping[int, SupportVectors], seed: int) -> DataFrame:
@@ -175,7 +182,7 @@ def _advance(sums: ArraySums, descents: Sequence[_Descent], width: int) -> None:
             features, signs = lists_to_matrix(own["features"], width), 2.0 * own["label"].to_numpy() - 1
             for kernel, indices in sharing[trial].items():
                 design = kernel.design(features, descents[indices[0]].landmarks)
-                yield from ((index, _loss_derivatives(design, signs, descents[index].path)) for index in indices)
+                yield from ((index, _loss_derivatives(design, signs, descents[index])) for index in indices)
 
     def newton_step(index: int, total: np.ndarray) -> np.ndarray:
         descent = descents[index]
@@ -193,12 +200,14 @@ def _advance(sums: ArraySums, descents: Sequence[_Descent], width: int) -> None:
         descents[index].update(outcome[0], outcome[1], outcome[2:])
 
 
-def _loss_derivatives(design: np.ndarray, signs: np.ndarray, path: Sequence[np.ndarray]) -> np.ndarray:
-    """Loss, gradient and curvature at the end of ``path``. Rows store no dual values: they follow from the path."""
-    shortfalls = 1 - signs * (np.array(path) @ design.T)
+def _loss_derivatives(design: np.ndarray, signs: np.ndarray, descent: _Descent) -> np.ndarray:
+    """Loss, gradient and curvature at the next point. Rows store no dual values: they follow from the path."""
+    shortfalls = 1 - signs * (np.array(descent.path) @ design.T)
     duals = np.zeros(len(signs))
-    for shortfall, change in zip(shortfalls, np.diff(shortfalls, axis=0, append=0), strict=True):
-        size = np.sqrt(shortfall**2 + _SMOOTHING**2)
+    changes = np.diff(shortfalls, axis=0, append=0)
+    for shortfall, change, stage in zip(shortfalls, changes, descent.stages, strict=True):
+        smoothing, _ = _STAGES[stage]
+        size = np.sqrt(shortfall**2 + smoothing**2)
         curvature = (1 - duals * shortfall / size) / (2 * size)
         kept = (1 - _DUAL_REACH) * duals
         duals = np.clip(shortfall / size + 2 * curvature * change, kept - _DUAL_REACH, kept + _DUAL_REACH)

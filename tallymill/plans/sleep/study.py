@@ -23,6 +23,7 @@ from tallymill.plans.sleep import models
 from tallymill.plans.sleep.ingest import ingest_sleep_records
 from tallymill.plans.sleep.models import CATEGORIES, NUMBERS
 from tallymill.runtime.parallel import map_together, run_together
+from tallymill.runtime.scratch import materialize
 from tallymill.runtime.sizes import small_table
 from tallymill.sources.lines import read_lines
 from tallymill.sources.tables import Results
@@ -114,5 +115,5 @@ def _evaluate_split(splits: DataFrame, percent: int, results: Results) -> list[D
     folder = results.subfolder(f"test_{percent}")
     fitted, accuracies = cross_validate(own.where(is_training), _PROBLEM, models.TUNED[percent], folder, refit=True)
     predictions = fitted.predict(own.where(~is_training), ["subset", "label", "label_imputed"])
-    tables = predictions, summarize_accuracies(accuracies)
+    tables = materialize(predictions), summarize_accuracies(accuracies)
     return [name_models(table).select(F.lit(percent).alias("test_percent"), "*") for table in tables]

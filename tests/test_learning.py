@@ -61,7 +61,7 @@ def test_support_vectors_are_near_the_exact_solution_when_every_row_is_a_landmar
     scores = own_scores(spark.createDataFrame(people), [SupportVectors(0.5, 2, kernel) for kernel in grams])
     for own, gram in zip(scores.T, grams.values(), strict=True):
         exact = brute_force.support_vector_decisions(gram, people.label.values, 0.5)
-        assert np.linalg.norm(own - exact) < 0.2 * np.linalg.norm(exact)
+        assert np.linalg.norm(own - exact) < 0.1 * np.linalg.norm(exact)
 
 
 def test_the_linear_kernel_ignores_gamma(spark):
