@@ -170,6 +170,19 @@ def test_learning_curve_matches_refitting_on_every_prefix(spark, varied_dir, sid
     assert_same_rows(curves, expected, 1e-4)
 
 
+def test_held_out_errors_settle_just_above_the_error_of_the_full_fit(spark, small_dir):
+    cars = complete_cars(small_dir)
+    rmse, sigma, r_squared, _ = error_figures(design(cars, TERMS), cars.mpg, final_fit(small_dir))
+    scores = queries.repeated_kfold(spark, small_dir).toPandas()
+    sse = (scores.sigma**2 * (scores.n_test - FINAL_FORMULA.size)).groupby(scores.repetition).sum()
+    assert (sse / (len(cars) * rmse**2)).between(1, 1.02).all()
+    assert [scores.sigma.mean(), scores.r_squared.mean()] == pytest.approx([sigma, r_squared], rel=0.02)
+
+    curve = {row[:2]: row.mean_sigma for row in queries.learning_curve(spark, small_dir).collect()}
+    assert curve["test", 1] > curve["test", 100] == pytest.approx(scores.sigma.mean())
+    assert curve["train", 100] == pytest.approx(sigma, rel=0.02)
+
+
 def test_every_resample_has_exactly_the_size_of_the_table(spark, any_dir):
     ids = sorted(read_pandas(any_dir, "vehicles").vehicle_id)
     draws = queries.bootstrap_sample(spark, any_dir).toPandas()
