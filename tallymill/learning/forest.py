@@ -36,6 +36,7 @@ from tallymill.runtime.draws import poisson_counts
 from tallymill.runtime.parallel import group_for_computation, partitions_for, task_slots
 from tallymill.runtime.scratch import materialize
 from tallymill.runtime.sizes import broadcast_if_small, is_known_small, rows_per_task, small_table
+from tallymill.sources.tables import Results
 
 # The depth that stands for "unlimited".
 DEPTH_LIMIT = 30
@@ -158,12 +159,16 @@ def _at_roots(in_trees: DataFrame, min_leaves: Sequence[int], first_seed: int) -
 
 
 def _grow_crown(members: DataFrame, rules: Mapping[int, GiniRule]) -> tuple[DataFrame, DataFrame]:
-    """The crown, and the members that are left below it, each at a node small enough for a task."""
-    limit, largest = rows_per_task(members.sparkSession), math.inf
-    levels = [small_table(members.sparkSession, [], f"{_CROWN}, stem array<float>")]
+    """The crown, and the members that are left below it, each at a node small enough for a task.
+
+    Levels are written as tables. A checkpoint would hand on the planner's size estimate, which every join multiplies.
+    """
+    spark = members.sparkSession
+    folder, limit, largest = Results.in_scratch(spark, "crown"), rows_per_task(spark), math.inf
+    levels = [small_table(spark, [], f"{_CROWN}, stem array<float>")]
     while largest > limit:
         level = _split_nodes(members.where(F.col("n_rows") > limit), rules)
-        levels.append(materialize(level.join(_stems(levels[-1]), _NODE, "left")))
+        levels.append(folder.write(f"level_{len(levels)}", level.join(_stems(levels[-1]), _NODE, "left")))
         members = _descend(members, levels[-1])
         largest = levels[-1].agg(F.max(F.array_max("children.n_rows"))).first()[0]
     crown = reduce(DataFrame.unionByName, levels).where(F.col("cuts").isNotNull())
