@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymill.plans.fuel import queries as fuel_queries
 from tallymill.plans.fuel.study import run_fuel_study
 from tallymill.plans.grains import queries as grain_queries
-from tallymill.plans.grains.study import IMAGE_SCHEMA, SMALL_NETWORK, run_explanation_study, run_grain_study
+from tallymill.plans.grains.study import IMAGE_SCHEMA, KEY, SMALL_NETWORK, run_explanation_study, run_grain_study
 from tallymill.plans.music import queries as music_queries
 from tallymill.plans.music.refresh import refresh_warehouse
 from tallymill.plans.music.schema import CATALOG_SCHEMA, PAGE_SCHEMA, RESPONSE_SCHEMA
@@ -53,10 +53,10 @@ def _grain_study(
     return run_grain_study(ImageFolder(spark, image_folder), results_folder, side, tuple(widths), Schedule(epochs))
 
 
-def _explain(spark: SparkSession, images: str, weights: str, results_folder: str, side: int) -> DataFrame:
+def _explain(spark: SparkSession, images: str, weights: str, results_folder: str, side: int, key: str) -> DataFrame:
     """Map the pixels that support a saved network's predictions on a Parquet table of images."""
     network = Network.from_table(spark.read.parquet(weights), side)
-    return run_explanation_study(spark.read.parquet(images), network, Results(spark, results_folder))
+    return run_explanation_study(spark.read.parquet(images), network, Results(spark, results_folder), key=key)
 
 
 def _follow_music(spark: SparkSession, table: str, arrivals: str, location: str) -> DataFrame:
@@ -83,6 +83,7 @@ def _parser() -> argparse.ArgumentParser:
         "name": {"choices": sorted(_REPORTS)},
         "table": {"choices": list(_MUSIC_FEEDS)},
         "--database": {"default": "music"},
+        "--key": {"default": KEY},
         "--side": {"type": int, "default": SMALL_NETWORK.side},
         "--widths": {"type": int, "nargs": 4, "default": SMALL_NETWORK.widths},
         "--epochs": {"type": int, "default": Schedule.epochs},
@@ -98,7 +99,7 @@ def _parser() -> argparse.ArgumentParser:
     add("fuel-study", run_fuel_study, "text_folder", "results_folder")
     add("sleep-study", run_sleep_study, "csv_folder", "results_folder")
     add("grain-study", _grain_study, "image_folder", "results_folder", "--side", "--widths", "--epochs")
-    add("explain", _explain, "images", "weights", "results_folder", "--side")
+    add("explain", _explain, "images", "weights", "results_folder", "--side", "--key")
     add("follow-music", _follow_music, "table", "arrivals", "location")
     add("follow-images", _follow_images, "arrivals", "weights", "location", "--side")
     add("report", _report, "name", "data_folder", "results_folder")

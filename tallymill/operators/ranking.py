@@ -1,4 +1,4 @@
-"""Positions and running totals over whole tables, without sorting any group in a single task.
+"""Positions and running totals over whole tables, without sorting a large group in a single task.
 
 A window partitioned by a group puts that whole group in one task. Here rows are first cut into sorted ranges of
 similar size. Each range is handled on its own, and a second, tiny window over one summary row per range supplies

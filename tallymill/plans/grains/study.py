@@ -75,34 +75,34 @@ def train_and_save(
 
 
 def run_explanation_study(
-    images: DataFrame, model: ImageModel, results: Results, budgets: Sequence[int] = BUDGETS
+    images: DataFrame, model: ImageModel, results: Results, budgets: Sequence[int] = BUDGETS, key: str = KEY
 ) -> DataFrame:
-    """Explain the first images of each predicted class, and average their masks for each ``budget`` of images.
+    """Explain the first images by ``key`` of each predicted class, and average their masks for each ``budget``.
 
     Writes the explanations and the maps, and returns the maps. An image is explained once for all budgets.
     """
-    predicted = with_predictions(usable_images(images, model.side), model)
-    chosen = first_of_each(predicted, "prediction", max(budgets), images)
-    explained = with_masks(explain(chosen, model)).select(KEY, "prediction", "rank", "segments", "weights", "mask")
-    per_budget = results.write("explanations", explained).withColumn("budget", F.explode(F.lit(list(budgets))))
+    predicted = with_predictions(usable_images(images, model.side, key), model)
+    chosen = first_of_each(predicted, "prediction", max(budgets), images, key)
+    masks = with_masks(explain(chosen, model, key)).select(key, "prediction", "rank", "segments", "weights", "mask")
+    per_budget = results.write("explanations", masks).withColumn("budget", F.explode(F.lit(list(budgets))))
     within_budget = per_budget.where(F.col("rank") <= F.col("budget"))
     return results.write("importance_maps", mean_masks(within_budget, ["budget", "prediction"], model.side))
 
 
-def usable_images(images: DataFrame, side: int) -> DataFrame:
+def usable_images(images: DataFrame, side: int, key: str = KEY) -> DataFrame:
     """The usable images of a scan, in enough partitions to occupy the cluster."""
-    return screen_tensors(spread(images, KEY), side).accepted
+    return screen_tensors(spread(images, key), side).accepted
 
 
-def first_of_each(candidates: DataFrame, group: str, n: int, images: DataFrame) -> DataFrame:
-    """The ``n`` candidates with the smallest ids in each group, with their ``rank`` and their pixels from ``images``.
+def first_of_each(candidates: DataFrame, group: str, n: int, images: DataFrame, key: str = KEY) -> DataFrame:
+    """The ``n`` candidates with the smallest keys in each group, with their ``rank`` and their pixels from ``images``.
 
-    The choice is made on ids alone, so pixels are never sorted.
+    The choice is made on keys alone, so pixels are never sorted.
     """
-    chosen = broadcast_if_small(first_per_group(candidates.select(KEY, group), [group], [KEY], n))
-    return images.select(KEY, "pixels").join(chosen, KEY).repartition(task_slots(images.sparkSession))
+    chosen = broadcast_if_small(first_per_group(candidates.select(key, group), [group], [key], n))
+    return images.select(key, "pixels").join(chosen, key).repartition(task_slots(images.sparkSession))
 
 
-def explain(predicted: DataFrame, model: ImageModel) -> DataFrame:
+def explain(predicted: DataFrame, model: ImageModel, key: str = KEY) -> DataFrame:
     """Add each image's ``segments`` and their ``weights`` for its ``prediction``."""
-    return Explainer(model).with_weights(with_segments(predicted, model.side), KEY)
+    return Explainer(model).with_weights(with_segments(predicted, model.side), key)

@@ -28,9 +28,9 @@ def arrow_schema(ddl: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(ddl))
 
 
-def columns_to_matrix(batch: pa.RecordBatch | pa.Table, names: Sequence[str], dtype=np.float64) -> np.ndarray:
+def columns_to_matrix(batch: pa.RecordBatch | pa.Table, names: Sequence[str]) -> np.ndarray:
     """Scalar columns side by side, one matrix row per batch row."""
-    matrix = np.empty((batch.num_rows, len(names)), dtype)
+    matrix = np.empty((batch.num_rows, len(names)))
     for index, name in enumerate(names):
         matrix[:, index] = batch[name].to_numpy(zero_copy_only=False)
     return matrix

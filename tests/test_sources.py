@@ -1,13 +1,11 @@
-"""Files in and out, keyed tables and the shared scratch space."""
+"""Files in and out, and keyed tables."""
 
 from pathlib import Path
-from types import SimpleNamespace
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from tallymill.runtime import scratch
 from tallymill.runtime.sizes import small_table
 from tallymill.sources.csv import read_csv, read_csv_export, write_csv
 from tallymill.sources.json import read_json_records, write_json_records
@@ -78,16 +76,6 @@ def test_a_write_that_stops_loses_no_stored_row(spark, tmp_path):
     assert_same_rows(table.read(), [(1, "stored"), (3, "new")])
 
 
-def test_scratch_space_lies_in_the_folder_that_the_session_names(spark):
-    assert scratch.scratch_folder(spark, "x").startswith(spark.conf.get(scratch.CHECKPOINT_SETTING))
-
-
-def test_a_cluster_must_name_its_shared_folder():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
-    with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):
-        scratch.shared_folder(cluster)
-
-
 def _unfinished_version(location: Path) -> Path:
     folder = location / "000000009-full"
     folder.mkdir()

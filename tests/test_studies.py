@@ -1,6 +1,9 @@
-"""The two tabular studies from raw files to their results folders, run through the command line."""
+"""Jobs from raw files to their results folders, run through the command line."""
+
+import shutil
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from tallymill.cli import main
@@ -80,6 +83,15 @@ def test_the_sleep_study_scores_only_observed_labels(odd_dir, tmp_path, results)
     assert results.read("training_accuracy").where("mean_accuracy > 0.7").count() == 12
 
 
+def test_following_a_folder_again_picks_up_nothing_twice(odd_dir, tmp_path, results):
+    (tmp_path / "in").mkdir()
+    shutil.copy(f"{odd_dir}/grain_images.parquet", tmp_path / "in")
+    for _ in range(2):
+        main(["follow-images", str(tmp_path / "in"), f"{odd_dir}/network_weights.parquet", results.folder])
+    n_stored = results.read("predictions").count() + results.read("unusable_images").count()
+    assert n_stored == len(pd.read_parquet(tmp_path / "in"))
+
+
 def test_a_single_report_is_written_under_its_name(odd_dir, results):
     main(["report", "category_share", odd_dir, results.folder])
     assert results.read("category_share").count() == 1

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tallymill.cli import main
 from tallymill.plans.grains.study import SMALL_NETWORK, explain, run_grain_study
 from tallymill.sources.images import ImageFolder, with_channel_means
 from tallymill.sources.tables import read_table
@@ -55,7 +56,7 @@ def test_a_folder_gives_its_whole_pictures_and_sets_the_rest_aside(spark, tmp_pa
     assert_same_rows(tensors, [(name, resized_tensor(rgb, 12)) for name, rgb in colours.items()], 1e-6)
 
 
-def test_the_study_learns_a_folder_in_several_steps_per_epoch(spark, tmp_path, results):
+def test_a_folder_is_learned_in_several_steps_per_epoch_and_then_explained(spark, tmp_path, results):
     random = np.random.default_rng(0)
 
     def picture(is_upright):
@@ -71,6 +72,9 @@ def test_the_study_learns_a_folder_in_several_steps_per_epoch(spark, tmp_path, r
     assert accuracies.keys() == {"flat", "upright", None} and accuracies[None] > 80
     assert Network.from_table(results.read("weights"), 39).architecture == Architecture(39, (3, 4, 5, 6), 2)
 
+    main(["explain", *map(results.path, ["tensors", "weights", "maps"]), "--side", "39", "--key", "file_path"])
+    assert results.subfolder("maps").read("importance_maps").count() == 3 * 2 * 39 * 39
+
 
 def test_odd_sizes_lose_their_last_row_and_column_in_pooling():
     architecture = Architecture(47, (2, 3, 4, 5), 3)
