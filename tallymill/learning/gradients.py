@@ -33,17 +33,18 @@ class Block:
         skipped = (self._cells == layout.first) & (layout.first > 0)
         counted = skipped.argsort(axis=1, kind="stable")[:, : (~skipped).sum(axis=1).max()]
         self._counted_cells = np.take_along_axis(self._cells, counted, axis=1).astype(np.intp)
+        self._roots, self._row_of_pair = np.indices(margins.shape)
         self._start_tree()
 
     def histograms(self, trees: Trees, depth: int, slot_of_node: np.ndarray) -> np.ndarray:
         """The (slot, cell) sums of derivatives, for those nodes at ``depth`` whose slot is not negative."""
         self._descend(trees, depth)
         slots = slot_of_node.take(self._nodes).ravel()
-        pairs = np.flatnonzero(slots >= 0)
-        places = self._counted_cells.take(pairs % len(self._cells), axis=0)
-        places += (slots.take(pairs) * self._n_cells)[:, None]
+        pairs, width = np.flatnonzero(slots >= 0), self._counted_cells.shape[1]
+        places = self._counted_cells.take(self._row_of_pair.take(pairs), axis=0).ravel()
+        places += (slots.take(pairs) * self._n_cells).repeat(width)
         sums = np.zeros((slot_of_node.max() + 1, self._n_cells), complex)
-        np.add.at(sums.ravel(), places.ravel(), self._derivatives.take(pairs).repeat(places.shape[1]))
+        np.add.at(sums.ravel(), places, self._derivatives.take(pairs).repeat(width))
         return sums
 
     def add(self, trees: Trees, depth: int, leaf_values: np.ndarray) -> None:
@@ -56,7 +57,7 @@ class Block:
         probability = 0.5 + 0.5 * np.tanh(0.5 * self.margins)
         both = np.stack([probability - self._labels, probability * (1 - probability)], axis=-1)
         self._derivatives = (np.rint(both / _GRAIN) * _GRAIN).astype(np.float64).view(complex)
-        self._nodes, self._depth = np.indices(self.margins.shape)[0], 0
+        self._nodes, self._depth = self._roots, 0
 
     def _descend(self, trees: Trees, depth: int) -> None:
         for _ in range(self._depth, depth):

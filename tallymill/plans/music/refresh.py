@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallymill.operators.cleaning import Screened
 from tallymill.operators.constraints import Rules, violation_report
 from tallymill.plans.music import artists, moods, playlists, schema, songs
 from tallymill.plans.music.warehouse import Load, Warehouse
@@ -60,13 +62,19 @@ def load_warehouse(warehouse: Warehouse, pages: DataFrame, catalog: DataFrame, r
     """
     spark = warehouse.spark
 
-    def from_playlists() -> Load:
-        tracks = playlists.stage_tracks(pages, warehouse.staging)
-        unreadable = Load({}, {"pages": tracks.rejected})
-        return catalog_load(tracks.accepted, playlists.SIGHTING_ORDER, catalog, responses) | unreadable
+    def stage() -> Screened:
+        staged = playlists.stage_tracks(pages, warehouse.staging)
+        return staged._replace(accepted=materialize(staged.accepted))
 
-    music, answers, _ = run_together(spark, from_playlists, lambda: moods.answer_rows(responses), warehouse.create)
-    load = music | Load({schema.ANSWERS.name: answers.accepted}, {schema.ANSWERS.name: answers.rejected})
+    # Tracks and responses each feed several tables, and parsing CSV again would cost more than storing the rows.
+    tracks, responses, _ = run_together(spark, stage, partial(materialize, responses), warehouse.create)
+    load, answers = run_together(
+        spark,
+        lambda: catalog_load(tracks.accepted, playlists.SIGHTING_ORDER, catalog, responses),
+        lambda: moods.answer_rows(responses),
+    )
+    rejected = {schema.ANSWERS.name: answers.rejected, "pages": tracks.rejected}
+    load |= Load({schema.ANSWERS.name: answers.accepted}, rejected)
     load |= Load(dict(zip(load.batches, map_together(spark, materialize, load.batches.values()), strict=True)))
     warehouse.check(load)
     warehouse.store(load)
