@@ -1,5 +1,5 @@
 """The four workloads, composed from the operators.
 
-Each has jobs that take locations as arguments, a ``queries`` module of ready-made reports over a folder of Parquet
-tables, and a ``sql`` module that states the exact reports once more in DuckDB's SQL, for the tests to compare with.
+Each has jobs that take locations as arguments, and a ``queries`` module of ready-made reports over a folder of Parquet
+tables. Where SQL can state a report, a ``sql`` module gives it in DuckDB's dialect, for the tests to compare with.
 """
