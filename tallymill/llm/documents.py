@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from tallymill.functions.columns import ColumnOrName, as_column
 from tallymill.llm.batches import text_slices
+from tallymill.runtime.sizes import broadcast_if_small
 
 KEY = ["id", "digest"]
 KEY_COLUMNS = "id long, digest long"
@@ -27,6 +28,11 @@ def text_of(column: ColumnOrName) -> Column:
     return F.make_valid_utf8(F.coalesce(as_column(column).cast("string"), F.lit("")))
 
 
+def nullable_id(column: ColumnOrName) -> Column:
+    """An id as the caller gave it: the stand-in for a missing one becomes null again."""
+    return F.nullif(as_column(column), F.lit(NO_ID))
+
+
 def with_text_findings(
     docs: DataFrame, text_column: str, examine: Callable[[pa.Array], pa.StructArray], findings: str
 ) -> DataFrame:
@@ -71,6 +77,10 @@ class KeyedDocuments:
         """Every ``row`` with its list of ``notes``, which is empty if it has none."""
         return self._joined(notes, "left").withColumn("notes", F.coalesce("notes", F.array()))
 
+    def rows_without(self, keys: DataFrame) -> DataFrame:
+        """The input rows that are not among the stored ``keys``. Few keys are broadcast, many are shuffled."""
+        return self.restored(self._rows.join(broadcast_if_small(keys), KEY, "left_anti"), {})
+
     def distinct_rows_without(self, keys: DataFrame) -> DataFrame:
         """One input row for each document that is not among ``keys``."""
         return self.restored(self._rows.dropDuplicates(KEY).join(keys, KEY, "left_anti"), {})

@@ -3,18 +3,39 @@
 from __future__ import annotations
 
 import math
+import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.llm.benchmark_index import BenchmarkIndex
+from tallymill.llm.decontamination import find_leaks
+from tallymill.llm.jaccard_join import similar_documents
 from tallymill.llm.license_scan import find_licenses
 from tallymill.llm.line_chunks import remove_repeated_chunks
 from tallymill.llm.main_text import extract_main_text, fit_token_weights
+from tallymill.llm.packing import pack_documents
+from tallymill.llm.repeated_passages import remove_repeated_passages
 from tallymill.llm.secret_scan import BASE_RULES, find_secrets
+from tallymill.llm.shingle_sets import Similarity
+from tallymill.llm.toxicity import ToxicityModel, score_toxicity
+from tallymill.llm.toxicity_training import fit_toxicity_model, infer_spans, sample_examples
 from tallymill.llm.vector_search import VectorIndex
 from tallymill.sources.tables import read_table
 
 
+def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 4096 tokens, with a checksum in place of its ids."""
+    pieces = pack_documents(read_table(spark, sf_dir, "documents"), word_tokenizer_file())
+    checksum = F.crc32("token_ids").alias("ids_crc32")
+    return pieces.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset")
+
+
+def documents_without_repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document without the passages of 50 words or more that occur earlier, and what repeats in it."""
+    return remove_repeated_passages(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
+
+
 def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every 50th embedding, the five others with the highest inner product, in whole steps of 1/256."""
 
@@ -59,3 +80,40 @@ def documents_without_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFr
     """Every document without the runs of lines that an earlier one has, and how much it lost."""
     cleaned = remove_repeated_chunks(read_table(spark, sf_dir, "documents"))
     return cleaned.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every benchmark item that stands in a document, with its retrieval score and the share of it that was found."""
+    index = BenchmarkIndex.build(read_table(spark, sf_dir, "benchmark"))
+    return find_leaks(read_table(spark, sf_dir, "documents"), index)
+
+
+def document_components(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, its component and its number of links, where 85% of the four-word shingles make a link."""
+    return similar_documents(read_table(spark, sf_dir, "documents").select("doc_id", "text"), Similarity(4, 85))
+
+
+def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's toxicity and offending spans, and whether its label was kept from the model."""
+    docs = read_table(spark, sf_dir, "documents")
+    return score_toxicity(docs, toxicity_model(docs, read_table(spark, sf_dir, "labels"))).select(
+        "doc_id",
+        _is_held_out().alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
+        "toxic_spans",
+    )
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """A model of the ``toxic`` labels of whole documents. A fifth of the ids is held out, to measure it by."""
+    return fit_toxicity_model(infer_spans(sample_examples(docs, labels.where(~_is_held_out()))))
+
+
+def word_tokenizer_file(folder: str | None = None) -> str:
+    """The word-end BPE vocabulary in ``folder``, which defaults to the environment's ``TOKENIZER_DIR``."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0

@@ -31,6 +31,11 @@ class Texts:
         offsets = np.frombuffer(offset_buffer, np.int64, len(column) + 1, 8 * column.offset)
         return cls(np.frombuffer(data_buffer or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0])
 
+    def column(self, kind: pa.DataType) -> pa.Array:
+        """These bytes as a string or binary column."""
+        buffers = [None, pa.py_buffer(self.offsets), pa.py_buffer(self.data)]
+        return pa.Array.from_buffers(pa.large_binary(), len(self.offsets) - 1, buffers).cast(kind)
+
     def is_visible(self) -> np.ndarray:
         """Which bytes are not ASCII white space (the blank, and tab to carriage return)."""
         return (self.data != ord(" ")) & ~self.is_between("\t", "\r")
@@ -41,14 +46,8 @@ class Texts:
 
     def split(self, in_word: np.ndarray, cuts: np.ndarray | None = None) -> Words:
         """The runs of bytes that are ``in_word``, cut between texts and before the byte positions ``cuts``."""
-        continues = np.zeros(len(self.data) + 1, bool)
-        continues[1:-1] = in_word[1:] & in_word[:-1]
-        continues[self.offsets] = False
-        if cuts is not None:
-            continues[cuts] = False
-        starts = np.flatnonzero(in_word & ~continues[:-1])
-        ends = np.flatnonzero(in_word & ~continues[1:]) + 1
-        return Words(self, starts, ends, np.searchsorted(starts, self.offsets))
+        starts, lasts = _runs(in_word, self.offsets if cuts is None else np.append(self.offsets, cuts))
+        return Words(self, starts, lasts + 1, np.searchsorted(starts, self.offsets))
 
     def code_points(self, owners: np.ndarray, positions: np.ndarray) -> np.ndarray:
         """Byte ``positions`` as counts of code points from the start of the texts ``owners``."""
@@ -74,6 +73,10 @@ class Words:
         """The text of each word."""
         return owners_of(self.counts())
 
+    def runs(self, is_marked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first and the last word of each run of marked words within a text."""
+        return _runs(is_marked, self.offsets)
+
     def heads(self) -> np.ndarray:
         """The first eight bytes of each word as a number, the first byte lowest."""
         return self._eight_bytes(self.starts, self.ends)
@@ -142,3 +145,10 @@ def span_hashes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     np.cumsum(hashes * np.cumprod(np.full(len(hashes), _BASE, np.uint64)), out=sums[1:])
     undo_shift = np.cumprod(np.full(len(sums), _INVERSE_BASE, np.uint64))
     return mixed((sums[ends] - sums[starts]) * undo_shift[starts])
+
+
+def _runs(is_marked: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    continues = np.zeros(len(is_marked) + 1, bool)
+    continues[1:-1] = is_marked[1:] & is_marked[:-1]
+    continues[cuts] = False
+    return np.flatnonzero(is_marked & ~continues[:-1]), np.flatnonzero(is_marked & ~continues[1:])
