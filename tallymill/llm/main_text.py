@@ -129,7 +129,8 @@ def _zones(tokens: Sequence[Token]) -> list[str]:
             n_words[token.context.article] += token.count
     for article, own in n_words.most_common(1):
         if 2 * own > n_words.total():
-            return [_INSIDE if token.context.article == article else _OUTSIDE for token in tokens]
+            words = [at for at, token in enumerate(tokens) if token.context.article == article and _is_shown(token)]
+            return [_INSIDE if words[0] <= at <= words[-1] else _OUTSIDE for at in range(len(tokens))]
     return [_ANYWHERE] * len(tokens)
 
 
