@@ -4,18 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import chain, count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import as_column
 from tallymill.functions.numbers import finite_or_null
-from tallymill.operators.joins import balanced_join
+from tallymill.operators.joins import Lookup, look_up_all
 from tallymill.operators.ranking import running_sums
 from tallymill.runtime.scratch import materialize
-from tallymill.runtime.sizes import collect_at_most
-
-MAX_LISTED_LEVELS = 30_000
+from tallymill.runtime.sizes import collect_at_most, small_table
 
 
 @dataclass(frozen=True)
@@ -31,46 +30,61 @@ class Vocabulary:
         ranked = running_sums(values, ["value"], {"position": "one"}, by=["column_name"])
         return cls(ranked.select("column_name", "value", (F.col("position") - 1).cast("int").alias("code")))
 
-    def encode(self, df: DataFrame, column: str, code: str) -> DataFrame:
-        """Add the code of ``column`` as ``code``; null for a null or unseen value."""
-        return balanced_join(df, self._entries(column, value=column, code=code), [column], "left")
+    def sizes(self, columns: Sequence[str]) -> list[int]:
+        """How many values each of ``columns`` has."""
+        counts = dict(self.table.groupBy("column_name").count().collect())
+        return [counts.get(column, 0) for column in columns]
+
+    def encode(self, df: DataFrame, codes: Mapping[str, str]) -> DataFrame:
+        """Add the code of each column under the name that ``codes`` gives for it; null for a null or unseen value."""
+        return look_up_all(df, [Lookup(self._entries(column, column, code), column) for column, code in codes.items()])
 
-    def decode(self, df: DataFrame, column: str, code: str, decoded: str) -> DataFrame:
-        """Add the value of ``column`` that ``code`` stands for as ``decoded``."""
-        return balanced_join(df, self._entries(column, value=decoded, code=code), [code], "left")
+    def decode(self, df: DataFrame, codes: Mapping[str, str], decoded: Mapping[str, str]) -> DataFrame:
+        """Add the value that each column's code stands for, under the name that ``decoded`` gives for the column."""
+        lookups = [Lookup(self._entries(column, decoded[column], code), code) for column, code in codes.items()]
+        return look_up_all(df, lookups)
 
     def one_hot(self, df: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Add ``indicators``, a 0 or 1 for each entry of ``columns`` in turn, and the ``hot_names`` of the ones."""
-        n_levels = dict(self.table.groupBy("column_name").count().collect())
         codes = {column: f"_code_{index}" for index, column in enumerate(columns)}
         indicators, names = [], []
-        for column, code_name in codes.items():
-            df = self.encode(df, column, code_name)
-            code, size = F.col(code_name), F.lit(n_levels.get(column, 0))
+        for (column, code_name), n_levels in zip(codes.items(), self.sizes(columns), strict=True):
+            code, size = F.col(code_name), F.lit(n_levels)
             with_one = F.concat(_zeros(code), F.array(F.lit(1)), _zeros(size - code - 1))
             indicators.append(F.coalesce(with_one, _zeros(size)))
             names.append(F.when(code.isNotNull(), F.concat(F.lit(f"{column}_"), as_column(column))))
-        encoded = df.withColumns({"indicators": F.concat(*indicators), "hot_names": F.array_compact(F.array(*names))})
-        return encoded.drop(*codes.values())
+        added = {"indicators": F.concat(*indicators), "hot_names": F.array_compact(F.array(*names))}
+        return self.encode(df, codes).withColumns(added).drop(*codes.values())
 
     def _entries(self, column: str, value: str, code: str) -> DataFrame:
         return self.table.where(F.col("column_name") == column).select("value", "code").toDF(value, code)
 
 
-def list_levels(df: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
-    """Each text column's distinct non-null values in code-point order, for uses that need a variable per level."""
-    rows = collect_at_most(_distinct_values(df, columns), MAX_LISTED_LEVELS, "category levels") if columns else []
+def list_levels(df: DataFrame, columns: Sequence[str], max_levels: int = 30_000) -> dict[str, list[str]]:
+    """Each text column's distinct non-null values in code-point order; raises if there are over ``max_levels``.
+
+    This is for results with a column or a class per level. Everything else takes a :class:`Vocabulary`.
+    """
+    rows = collect_at_most(_distinct_values(df, columns), max_levels, "category levels")
     return {column: sorted(value for name, value in rows if name == column) for column in columns}
 
 
+def indicator_names(levels: Mapping[str, Sequence[str]]) -> dict[str, str]:
+    """A column name for each ``column_level``: that text itself, numbered if an earlier one differs only in case."""
+    names, taken = {}, set()
+    for exact in (f"{column}_{level}" for column, own in levels.items() for level in own):
+        numbered = (f"{exact} ({number})" for number in count(2))
+        name = next(choice for choice in chain([exact], numbered) if choice.upper().casefold() not in taken)
+        taken.add(name.upper().casefold())
+        names[name] = exact
+    return names
+
+
 def with_indicator_columns(df: DataFrame, levels: Mapping[str, Sequence[str]], drop_first: bool = False) -> DataFrame:
-    """Replace each column of ``levels`` by 0/1 columns named ``column_level``; other values give only zeros."""
-    indicators = {
-        f"{column}_{level}": as_column(column).eqNullSafe(level).cast("int")
-        for column, own in levels.items()
-        for level in own[drop_first:]
-    }
-    return df.withColumns(indicators).drop(*levels)
+    """Replace each column of ``levels`` by 0/1 columns under :func:`indicator_names`; other values give only zeros."""
+    levels = {column: own[drop_first:] for column, own in levels.items()}
+    values = (as_column(column).eqNullSafe(level).cast("int") for column, own in levels.items() for level in own)
+    return df.withColumns(dict(zip(indicator_names(levels), values, strict=True))).drop(*levels)
 
 
 @dataclass(frozen=True)
@@ -98,8 +112,10 @@ class RangeScaler:
 
 
 def _distinct_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    if not columns:
+        return small_table(df.sparkSession, [], "column_name string, value string")
     return df.unpivot([], list(columns), "column_name", "value").dropna().distinct()
 
 
-def _zeros(count: Column) -> Column:
-    return F.array_repeat(F.lit(0), count)
+def _zeros(n: Column) -> Column:
+    return F.array_repeat(F.lit(0), n)

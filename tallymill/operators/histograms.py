@@ -14,6 +14,7 @@ from tallymill.functions.quantile_rules import plotting_rank
 from tallymill.operators.cleaning import BY_COLUMN, finite_values
 from tallymill.operators.joins import balanced_join
 from tallymill.operators.quantiles import count_values, summarize_counts
+from tallymill.runtime.parallel import shuffle_width
 from tallymill.runtime.sizes import broadcast_if_small
 
 _BINS_PER_ROW = 100_000
@@ -134,9 +135,10 @@ def _count_bins(counts: DataFrame, figures: DataFrame, by: Sequence[str], **layo
     own_bin = _bin_of(F.col("value"), start, span, bins_per_span, n_bins)
     filled = balanced_join(counts, plans, by).select(*plans.columns, own_bin.alias("bin"), "n_values")
 
-    # An outlier can call for millions of bins, so they are listed in stretches rather than in one array.
+    # An outlier can call for millions of bins, so they are listed in stretches that are dealt out to all tasks.
     stretch = F.col("_stretch")
     stretches = plans.withColumn("_stretch", F.explode(F.sequence(F.lit(0), n_bins - 1, F.lit(_BINS_PER_ROW))))
+    stretches = stretches.repartition(shuffle_width(counts.sparkSession))
     every_bin = F.explode(F.sequence(stretch, F.least(stretch + _BINS_PER_ROW, n_bins) - 1))
     bins = filled.union(stretches.select(*plans.columns, every_bin, F.lit(0)))
     totals = bins.groupBy(*plans.columns, "bin").agg(F.sum("n_values").alias("n_values"))

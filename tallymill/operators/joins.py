@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import as_column
-from tallymill.functions.numbers import ceil_div
 from tallymill.runtime.parallel import shuffle_width
 from tallymill.runtime.sizes import broadcast_if_small, is_known_small, rows_per_task
 
@@ -19,6 +20,13 @@ _SALTS_PER_PARTITION = 16
 _KEY_HASH = "_key_hash"
 
 
+class Lookup(NamedTuple):
+    """A ``table`` with one row per ``key``, whose other columns are to be added to some rows."""
+
+    table: DataFrame
+    key: str
+
+
 def balanced_join(
     left: DataFrame,
     right: DataFrame,
@@ -31,22 +39,28 @@ def balanced_join(
 
     A right side that the planner knows to be small needs no help. Otherwise the rows of each hot key are dealt out
     over several salts by a hash of the row, which should therefore carry its id, and their partners are repeated once
-    per salt. ``right`` is taken to have few rows per key unless ``many_to_many`` is set, which salts both sides and
-    needs an inner join.
+    per salt. ``right`` is taken to have few rows per key unless ``many_to_many`` is set, which needs an inner join. A
+    key is then hot by the pairs that it gives, and they are cut into tiles of similar size along both sides.
     """
     if how not in ("inner", "left", "left_semi", "left_anti") or (many_to_many and how != "inner"):
         raise ValueError(f"cannot balance this kind of join: {how}")
     keys = list(keys)
-    if not many_to_many and is_known_small(right):
-        return left.join(right, keys, how)
+    if not many_to_many:
+        return _join_to_few(left, right, keys, how, counted=left)
+    tiling = _tiling(_key_counts(left, keys, "n_left").join(_key_counts(right, keys, "n_right"), _KEY_HASH))
+    if tiling is None:
+        return left.join(right, keys)
+    # Shuffled even where one side could be broadcast, since it is the output that needs spreading.
+    salted = [*keys, "_left_salt", "_right_salt"]
+    left, right = _salt(left, right, keys, tiling.select(_KEY_HASH, "n_left"), "_left_salt")
+    right, left = _salt(right, left, keys, tiling.select(_KEY_HASH, "n_right"), "_right_salt")
+    left, right = (side.repartition(shuffle_width(side.sparkSession), *salted) for side in (left, right))
+    return left.join(right, salted).drop("_left_salt", "_right_salt")
+
 
-    salts = ["_left_salt"]
-    hot_on_right = _hot_keys(right, keys) if many_to_many else None
-    left, right = _salt(left, right, keys, _hot_keys(left, keys), "_left_salt")
-    if many_to_many:
-        right, left = _salt(right, left, keys, hot_on_right, "_right_salt")
-        salts.append("_right_salt")
-    return left.join(right, keys + salts, how).drop(*salts)
+def look_up_all(df: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
+    """Left-join several lookups in turn. Hot keys are counted on ``df`` itself, so no join is computed twice."""
+    return reduce(lambda rows, lookup: _join_to_few(rows, lookup.table, [lookup.key], "left", counted=df), lookups, df)
 
 
 def with_group_figures(rows: DataFrame, figures: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -58,8 +72,7 @@ def join_ignoring_case(left: DataFrame, right: DataFrame, left_name: str, right_
     """Inner join, many to many, on two text columns after Unicode lower-casing. Nulls never match."""
     left = left.where(F.col(left_name).isNotNull()).withColumn("_lower", F.lower(left_name))
     right = right.where(F.col(right_name).isNotNull()).withColumn("_lower", F.lower(right_name))
-    both_small = is_known_small(left) and is_known_small(right)
-    return balanced_join(left, right, ["_lower"], many_to_many=not both_small).drop("_lower")
+    return balanced_join(left, right, ["_lower"], many_to_many=True).drop("_lower")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -77,23 +90,38 @@ def align_columns(frames: Sequence[DataFrame], key: str) -> DataFrame:
     return aligned
 
 
-def _hot_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Hashes of the most frequent keys with their salt counts: at most ``MAX_HOT_KEYS`` rows of two numbers.
+def _join_to_few(left: DataFrame, right: DataFrame, keys: list[str], how: str, counted: DataFrame) -> DataFrame:
+    counts = _key_counts(counted, keys, "n_left").withColumn("n_right", F.lit(1))
+    if is_known_small(right) or (tiling := _tiling(counts)) is None:
+        return left.join(right, keys, how)
+    left, right = _salt(left, right, keys, tiling.select(_KEY_HASH, "n_left"), "_salt")
+    return left.join(right, [*keys, "_salt"], how).drop("_salt")
+
+
+def _key_counts(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    return df.groupBy(_key_hash(keys).alias(_KEY_HASH)).agg(F.count("*").alias(name))
+
+
+def _tiling(counts: DataFrame) -> DataFrame | None:
+    """Into how many salts to cut either side of the keys with the most pairs; None if no key needs any.
 
-    Any other key holds under 1 / ``MAX_HOT_KEYS`` of the rows and is joined unsalted. A hash collision only salts a
-    key that did not need it.
+    The result is computed at once and has at most ``MAX_HOT_KEYS`` rows. Any other key gives under 1 / ``MAX_HOT_KEYS``
+    of the pairs and is joined unsalted. A hash collision only salts a key that did not need it.
     """
-    limit = rows_per_task(df.sparkSession)
-    counts = df.groupBy(_key_hash(keys).alias(_KEY_HASH)).count().where(F.col("count") > limit)
-    n_salts = F.least(ceil_div(F.col("count"), limit), F.lit(_SALTS_PER_PARTITION * shuffle_width(df.sparkSession)))
-    hottest = counts.orderBy(F.desc("count"), _KEY_HASH).limit(MAX_HOT_KEYS)
-    return F.broadcast(hottest.select(_KEY_HASH, n_salts.alias("_n_salts")))
+    spark, n_left, n_right = counts.sparkSession, F.col("n_left"), F.col("n_right")
+    in_tasks = n_left / rows_per_task(spark) * n_right
+    n_tiles = F.least(F.ceil(in_tasks), F.lit(_SALTS_PER_PARTITION * shuffle_width(spark)))
+    # Square tiles repeat the fewest rows.
+    along_left = F.least(F.ceil(F.sqrt(n_tiles * (n_left / n_right))), n_tiles)
+    hottest = counts.where(in_tasks > 1).orderBy(in_tasks.desc(), _KEY_HASH).limit(MAX_HOT_KEYS)
+    tiling = hottest.select(_KEY_HASH, along_left.alias("n_left"), F.ceil(n_tiles / along_left).alias("n_right"))
+    return spark.createDataFrame(rows) if len(rows := tiling.toArrow()) else None
 
 
 def _salt(
     dealt: DataFrame, repeated: DataFrame, keys: Sequence[str], hot: DataFrame, salt: str
 ) -> tuple[DataFrame, DataFrame]:
-    n_salts = F.coalesce("_n_salts", F.lit(1))
+    hot, n_salts = F.broadcast(hot.toDF(_KEY_HASH, "_n_salts")), F.coalesce("_n_salts", F.lit(1))
 
     def salted(df: DataFrame, value: Column) -> DataFrame:
         counted = df.withColumn(_KEY_HASH, _key_hash(keys)).join(hot, _KEY_HASH, "left")

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallymill.runtime.scratch import materialize
+
 ROWS_PER_TASK_SETTING = "spark.tallymill.rowsPerTask"
 
 SMALL_BYTES = 10 * 2**20
@@ -59,12 +61,13 @@ def is_known_small(df: DataFrame) -> bool:
 def broadcast_if_small(df: DataFrame) -> DataFrame:
     """Measure an aggregate that the planner overestimates, and mark it for broadcast if it really is small.
 
-    That saves shuffling the large side of the following join. A large result comes back unchanged, to be joined by
-    shuffle.
+    That saves shuffling the large side of the following join. The table is stored before it is measured, so a large
+    one, which comes back to be joined by shuffle, is not computed again.
     """
     if is_known_small(df):
         return df
-    head = df.limit(_MAX_BROADCAST_ROWS + 1).toArrow()
+    stored = materialize(df)
+    head = stored.limit(_MAX_BROADCAST_ROWS + 1).toArrow()
     if head.num_rows > _MAX_BROADCAST_ROWS or head.nbytes > SMALL_BYTES:
-        return df
+        return stored
     return F.broadcast(df.sparkSession.createDataFrame(head, df.schema))

@@ -42,6 +42,10 @@ def test_row_wise_results_need_no_shuffle(plan_of, query):
     assert "Exchange" not in plan_of(query)
 
 
+def test_empty_bins_are_listed_after_their_stretches_are_dealt_out(plan_of):
+    assert "RoundRobinPartitioning" in plan_of(fuel.fd_histogram)
+
+
 def test_filters_and_column_choices_reach_the_scan(plan_of):
     plan = plan_of(music.artist_name_matches)
     assert "GreaterThan(scrobbles,10000)" in plan and "struct<row_id:bigint,artist_name:string,track_id:string>" in plan

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallymill.operators import cleaning, joins, merging, ranking
 from tallymill.operators.constraints import ConstraintViolation, Rules, require_clean, violation_report
-from tallymill.runtime.sizes import small_table
+from tallymill.runtime.sizes import ROWS_PER_TASK_SETTING, small_table
 from tests.support import NAN, assert_same_rows
 
 
@@ -67,6 +67,22 @@ def test_a_hot_key_is_joined_in_many_tasks(spark, as_if_large):
     assert max(row["count"] for row in hot_rows.collect()) < 1000 / 3
 
 
+def test_a_key_is_split_by_its_pairs_even_if_neither_side_has_many_rows(spark, configure):
+    configure(ROWS_PER_TASK_SETTING, 200)
+    left, right = (spark.range(0, 199, 1, 1).selectExpr("id DIV 1000 AS key", f"id AS {name}") for name in "ab")
+    joined = joins.balanced_join(left, right, ["key"], many_to_many=True)
+    sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 199**2 and max(sizes) < sum(sizes) / 4
+
+
+def test_chained_lookups_read_their_table_once(spark, as_if_large, results):
+    rows = results.write("rows", skewed(spark, 300, "id").selectExpr("id", *(f"key AS {name}" for name in "abcd")))
+    lookups = [joins.Lookup(spark.range(11).selectExpr(f"id AS {name}", f"-id AS minus_{name}"), name) for name in "abcd"]
+    found = joins.look_up_all(rows, lookups)
+    assert found._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+    assert found.where(" AND ".join(f"-{name} <=> minus_{name}" for name in "abcd")).count() == 300
+
+
 def test_aligned_tables_keep_every_key(spark):
     first = small_table(spark, [(1, "a")], "id int, x string")
     second = small_table(spark, [(2, "b")], "id int, y string")
