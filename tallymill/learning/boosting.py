@@ -1,19 +1,19 @@
 """Gradient-boosted trees with logistic loss and penalised leaf values (Friedman 2001; Chen and Guestrin 2016).
 
 Trees grow level by level from histograms of the loss's derivatives. Histograms add up over any division of the rows,
-so a level is one pass over the table, and only histograms leave the executors.
-
-For a small training set, a Spark job per level would cost far more than the work in it. If its counted size is within
-a bound, the fits are dealt out to tasks instead of the rows. Both ways give exactly the same trees.
+so one pass over the table deepens the current tree of every candidate in every trial, and the rows never move.
+Derivatives are multiples of a fixed grain, so their sums, and with them the trees, do not depend on that division.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing
 from dataclasses import astuple, dataclass, fields, replace
 from functools import partial, reduce
+from itertools import batched
 from types import SimpleNamespace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,22 +21,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.learning.features import FeatureSpace
-from tallymill.learning.gradients import Block, grow_trees
+from tallymill.learning.passes import Block, SpreadRows
 from tallymill.learning.scoring import apply_parts
-from tallymill.learning.trees import CellLayout, Trees
-from tallymill.runtime.arrays import ArraySums, lists_to_matrix, matrix_to_lists
-from tallymill.runtime.parallel import map_together, partitions_for, task_slots
+from tallymill.learning.trees import CellLayout, Cuts, Histogram, Trees
+from tallymill.runtime.arrays import arrow_schema
 from tallymill.runtime.scratch import materialize
-from tallymill.runtime.sizes import rows_per_task
 
-# Many fits occupy the cluster by themselves, so the bound on their training sets rises with them, up to this factor.
-_MAX_BOUND_FACTOR = 10
-# How many (model, row) pairs a task boosts at once: enough to keep NumPy busy, few enough to stay in the cache.
-_PAIRS_PER_TEAM = 70_000
-_TEAMS_PER_SLOT = 4
-_TREES_PER_CHECKPOINT = 10
-_NODES_PER_SHUFFLE_KEY = 64
-_PARTS = "trial int, team int, tree int, cuts array<int>, leaf_values array<float>"
+_TEAM_SIZE = 12
+_TREES_PER_WRITE = 50
+_GRAIN = np.float32(2.0**-20)
+_LEAST_GAIN = 1e-6
+_PARTS = "trial int, team int, tree int, cuts array<int>, lefts array<int>, leaf_values array<float>"
 
 
 @dataclass(frozen=True)
@@ -62,15 +57,40 @@ class BoostedTrees:
             raise ValueError(f"settings must be positive, and only l1_penalty may be zero: {self}")
 
 
-def fit(rows: DataFrame, space: FeatureSpace, candidates: Mapping[int, BoostedTrees], seed: int) -> DataFrame:
-    """One model part per trial, team and tree.
+class _Growth(NamedTuple):
+    """The current trees of a team: the run of :func:`_sequences` from number ``team`` on, in one trial.
 
-    A team is a run of :func:`_sequences` that are boosted in step, and is known by the index of its first.
+    Each node has the ``member`` of the team that it belongs to and a value, and ``is_open`` if it may still be split.
     """
-    examples, sequences = space.examples(rows, space.bins(), seed), _sequences(candidates)
-    bound = rows_per_task(rows.sparkSession) * min(len(sequences) * len(space.trials), _MAX_BOUND_FACTOR)
-    deal_out = _deal_out_rows if space.largest_trial > bound else _deal_out_fits
-    return deal_out(examples, space, sequences)
+
+    trial: int
+    team: int
+    settings: np.ndarray
+    trees: Trees
+    member: np.ndarray
+    values: np.ndarray
+    is_open: np.ndarray
+    depth: int = 0
+
+
+def fit(rows: DataFrame, space: FeatureSpace, candidates: Mapping[int, BoostedTrees], seed: int) -> DataFrame:
+    """One model part per trial, team and tree."""
+    sequences, stored = _sequences(candidates), []
+    teams = [
+        _at_roots(trial, team, sequences[team : team + _TEAM_SIZE])
+        for team in range(0, len(sequences), _TEAM_SIZE)
+        for trial in space.trials
+    ]
+    with closing(SpreadRows(rows, space, seed, len(sequences), n_margins=len(sequences))) as spread:
+        for numbers in batched(range(max(sequence.n_trees for sequence in sequences)), _TREES_PER_WRITE):
+            parts = []
+            for number in numbers:
+                grown = _grow(spread, [team for team in teams if team.settings["n_trees"].max() > number], space)
+                spread.update_margins(partial(_margins_after, grown, space.layout))
+                parts += [(own.trial, own.team, number, *own.trees, own.values) for own in grown]
+            table = pa.table(list(map(list, zip(*parts, strict=True))), schema=arrow_schema(_PARTS))
+            stored.append(materialize(rows.sparkSession.createDataFrame(table).coalesce(1)))
+    return reduce(DataFrame.union, stored)
 
 
 def score(
@@ -84,14 +104,14 @@ def score(
     def add_up(bins: pa.Array, own_parts: Sequence[SimpleNamespace]) -> dict[int, np.ndarray]:
         cells, margins, finished = layout.cells(bins), 0.0, {}
         for part in sorted(own_parts, key=lambda part: part.tree):
-            trees = Trees(part.cuts, layout)
-            margins = margins + part.leaf_values.take(trees.paths(cells)[-1])
+            trees = Trees(part.cuts, part.lefts)
+            margins = margins + part.leaf_values.take(trees.leaves(cells, layout))
             for number, sequence, last_tree in ends:
                 if last_tree == part.tree and 0 <= sequence - part.team < trees.n_roots:
                     finished[number] = margins[sequence - part.team, :, None]
         return finished
 
-    teams = parts.agg(F.collect_set("team")).first()[0] if len(place) > 1 else [0]
+    teams = list(range(0, len(place), _TEAM_SIZE))
     in_teams = rows.select("trial", *keep, space.bins()).withColumn("team", F.explode(F.lit(teams)))
     probability = 1 / (1 + F.exp(-F.col("outputs")[0]))
     scored = apply_parts(in_teams, "bins", parts, ["trial", "team"], add_up)
@@ -105,96 +125,69 @@ def _sequences(candidates: Mapping[int, BoostedTrees]) -> list[BoostedTrees]:
     return sorted(longest.values(), key=lambda settings: -settings.max_depth)
 
 
-def _deal_out_rows(examples: DataFrame, space: FeatureSpace, sequences: Sequence[BoostedTrees]) -> DataFrame:
-    spark = examples.sparkSession
-    n_partitions = partitions_for(spark, space.largest_trial, len(sequences))
-
-    def boost_trial(trial: int) -> DataFrame:
-        own = examples.where(F.col("trial") == trial).repartition(n_partitions, "hash")
-        with closing(_SpreadRows(own, len(sequences), space.layout)) as rows:
-            return spark.createDataFrame(_boost(rows, trial, 0, sequences, space.layout), _PARTS)
-
-    return reduce(DataFrame.union, map_together(spark, boost_trial, space.trials))
-
-
-def _deal_out_fits(examples: DataFrame, space: FeatureSpace, sequences: Sequence[BoostedTrees]) -> DataFrame:
-    layout, trials = space.layout, list(space.trials)
-    fair_share = len(sequences) * len(trials) // (_TEAMS_PER_SLOT * task_slots(examples.sparkSession))
-    team_size = max(1, min(_PAIRS_PER_TEAM // space.largest_trial, fair_share))
-    teams = list(range(0, len(sequences), team_size))
-
-    def boost_team(group: pa.Table) -> pa.Table:
-        trial, team = group["trial"][0].as_py(), group["team"][0].as_py()
-        members = sequences[team : team + team_size]
-        block = Block(group, np.zeros((len(members), len(group)), np.float32), layout)
-        return _boost(block, trial, team, members, layout)
-
-    # Every team and trial gets a task of its own, the deepest and slowest first.
-    task = F.col("place") * len(trials) + F.array_position(F.lit(trials), F.col("trial")).cast("int") - 1
-    dealt = examples.select("trial", "label", "bins", F.posexplode(F.lit(teams)).alias("place", "team"))
-    in_tasks = dealt.withColumn("task", task).repartitionById(len(teams) * len(trials), "task")
-    return in_tasks.groupBy("task").applyInArrow(boost_team, _PARTS)
-
+def _at_roots(trial: int, team: int, members: Sequence[BoostedTrees]) -> _Growth:
+    settings = np.array(list(map(astuple, members)), [(field.name, np.float64) for field in fields(BoostedTrees)])
+    n = len(members)
+    return _Growth(trial, team, settings, Trees.roots(n), np.arange(n, dtype=np.int8), np.zeros(n), np.ones(n, bool))
 
-def _boost(
-    rows: Block | _SpreadRows, trial: int, team: int, members: Sequence[BoostedTrees], layout: CellLayout
-) -> pa.Table:
-    settings = np.array(list(map(astuple, members)), [(field.name, np.float32) for field in fields(BoostedTrees)])
-    parts = []
-    for number in range(max(member.n_trees for member in members)):
-        trees, depth, leaf_values = grow_trees(rows.histograms, settings, layout)
-        rows.add(trees, depth, leaf_values)
-        keys = {"trial": np.int32(trial), "team": np.int32(team), "tree": np.int32(number)}
-        parts.append(keys | {"cuts": trees.cuts, "leaf_values": leaf_values})
-    return pa.Table.from_pylist(parts)
 
-
-class _SpreadRows:
-    """The two operations of a :class:`Block`, on rows and margins that are spread over the cluster."""
-
-    def __init__(self, examples: DataFrame, n_models: int, layout: CellLayout):
-        margins = F.array_repeat(F.lit(0).cast("float"), n_models)
-        self._rows = materialize(examples.select("label", "bins", margins.alias("margins")))
-        self._cached: list[DataFrame] = []
-        self._n_trees = 0
-        self._n_cells = layout.n_cells
-        self._to_block = partial(_stored_block, n_models=n_models, layout=layout)
-
-    def histograms(self, trees: Trees, depth: int, slot_of_node: np.ndarray) -> np.ndarray:
-        """Sum the histograms of all blocks."""
-        to_block, n_slots = self._to_block, slot_of_node.max() + 1
-        breaks = range(_NODES_PER_SHUFFLE_KEY, n_slots, _NODES_PER_SHUFFLE_KEY)
-
-        def partials(batch: pa.RecordBatch) -> Iterable[tuple[int, np.ndarray]]:
-            return enumerate(np.split(to_block(batch).histograms(trees, depth, slot_of_node).view(np.float64), breaks))
-
-        totals = ArraySums(self._rows).run(partials, 2 * n_slots * self._n_cells)
-        self._keep_cached(1)
-        return np.concatenate([totals[key] for key in sorted(totals)]).view(complex).reshape(n_slots, -1)
-
-    def add(self, trees: Trees, depth: int, leaf_values: np.ndarray) -> None:
-        """Update the margins. They are cached, and a lost cache is rebuilt from the last checkpoint."""
-        to_block = self._to_block
-
-        def update(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                block = to_block(batch)
-                block.add(trees, depth, leaf_values)
-                yield batch.drop_columns("margins").append_column("margins", matrix_to_lists(block.margins.T))
-
-        updated = self._rows.mapInArrow(update, "label int, bins binary, margins array<float>")
-        self._n_trees += 1
-        self._rows = updated.persist() if self._n_trees % _TREES_PER_CHECKPOINT else materialize(updated)
-        self._cached.append(self._rows)
-
-    def close(self) -> None:
-        """Release the cached margins."""
-        self._keep_cached(0)
-
-    def _keep_cached(self, n_latest: int) -> None:
-        while len(self._cached) > n_latest:
-            self._cached.pop(0).unpersist()
-
-
-def _stored_block(batch: pa.RecordBatch, n_models: int, layout: CellLayout) -> Block:
-    return Block(batch, lists_to_matrix(batch["margins"], n_models).T.copy(), layout)
+def _grow(spread: SpreadRows, teams: list[_Growth], space: FeatureSpace) -> list[_Growth]:
+    """One more tree for every member of ``teams``, in as many passes as the deepest has levels."""
+    layout = space.layout
+    while growing := {key: team for key, team in enumerate(teams) if team.is_open.any()}:
+        n_pairs = sum(len(team.settings) * space.trials[team.trial].n_rows for team in growing.values())
+        count, choose = partial(_histograms, growing, layout), partial(_best_cuts, growing, layout)
+        for key, cuts in spread.choose_cuts(count, choose, n_pairs * layout.n_columns).items():
+            teams[key] = _deepened(teams[key], cuts)
+    return teams
+
+
+def _histograms(teams: Mapping[int, _Growth], layout: CellLayout, block: Block) -> Iterator[tuple[int, Histogram]]:
+    """The first and second derivatives of a block's rows, summed at the open nodes."""
+    for key, team in teams.items():
+        if team.trial == block.trial:
+            nodes = team.trees.leaves(block.cells, layout)
+            members, rows = np.nonzero(team.is_open.take(nodes))
+            if len(rows):
+                probability = 0.5 + 0.5 * np.tanh(0.5 * block.margins[team.team + members, rows])
+                derivatives = np.array([probability - block.labels[rows], probability * (1 - probability)])
+                in_grains = np.rint(derivatives / _GRAIN) * _GRAIN
+                yield key, Histogram.count(nodes[members, rows], block.cells.take(rows, axis=0), in_grains, layout)
+
+
+def _best_cuts(teams: Mapping[int, _Growth], layout: CellLayout, key: int, histogram: Histogram) -> Cuts:
+    def gain(nodes: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        settings, members = teams[key].settings, teams[key].member.take(nodes)
+        l1, l2, least = (settings[name].take(members) for name in ("l1_penalty", "l2_penalty", "min_curvature"))
+        worth = [np.maximum(np.abs(sums[0]) - l1, 0) ** 2 / (sums[1] + l2) for sums in (left, right, left + right)]
+        return (worth[0] + worth[1] - worth[2]) * (np.minimum(left[1], right[1]) >= least)
+
+    return histogram.best_cuts(layout, gain)
+
+
+def _deepened(team: _Growth, best: Cuts) -> _Growth:
+    values = team.values if team.depth else _node_values(best.left + best.right, team.settings)
+    cuts = best.where(best.gains > _LEAST_GAIN)
+    members, sums = team.member[cuts.nodes].repeat(2), cuts.child_sums()
+    settings = team.settings[members]
+    may_split = (settings["max_depth"] > team.depth + 1) & (sums[1] >= 2 * settings["min_curvature"])
+    return team._replace(
+        trees=team.trees.split(cuts.nodes, cuts.cells),
+        member=np.append(team.member, members),
+        values=np.append(values, _node_values(sums, settings)),
+        is_open=np.append(np.zeros_like(team.is_open), may_split),
+        depth=team.depth + 1,
+    )
+
+
+def _node_values(sums: np.ndarray, settings: np.ndarray) -> np.ndarray:
+    pull = np.sign(sums[0]) * np.maximum(np.abs(sums[0]) - settings["l1_penalty"], 0)
+    return (-settings["learning_rate"] * pull / (sums[1] + settings["l2_penalty"])).astype(np.float32)
+
+
+def _margins_after(teams: Sequence[_Growth], layout: CellLayout, block: Block) -> np.ndarray:
+    margins = block.margins.copy()
+    for team in teams:
+        if team.trial == block.trial:
+            margins[team.team :][: len(team.settings)] += team.values.take(team.trees.leaves(block.cells, layout))
+    return margins

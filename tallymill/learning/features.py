@@ -1,4 +1,7 @@
-"""From table rows to the scaled feature vectors and the binned cells that classifiers take."""
+"""From table rows to the scaled numbers, the bins and the category codes that classifiers take.
+
+A category stands for one indicator per level, but travels as a single code, so its levels may be as many as the rows.
+"""
 
 from __future__ import annotations
 
@@ -14,29 +17,35 @@ from pyspark.sql import functions as F
 from tallymill.functions.columns import as_column
 from tallymill.functions.numbers import as_doubles, is_finite
 from tallymill.functions.randomness import seeded_hash
-from tallymill.functions.text import position_in
 from tallymill.learning.trees import CellLayout
-from tallymill.operators.encoding import list_levels
-from tallymill.operators.quantiles import count_values, rank_counts
-from tallymill.runtime.arrays import lists_to_matrix, matrix_to_bytes, matrix_to_lists
+from tallymill.operators.encoding import Vocabulary
+from tallymill.operators.quantiles import count_values
+from tallymill.operators.ranking import running_sums
+from tallymill.runtime.arrays import lists_to_matrix, matrix_to_lists
 from tallymill.runtime.parallel import run_together
+from tallymill.sources.tables import Results
 
-MAX_BINS = 32
+VOCABULARY = "vocabulary"
 
 
 @dataclass(frozen=True)
 class Problem:
-    """Which columns to learn from. Rows have a unique ``key``, no missing feature, and a ``label`` counted from 0."""
+    """Which columns to learn from. Rows have a unique ``key``, no missing feature, and a ``label`` counted from 0.
+
+    Trees can cut between any two values of a number that has at most ``n_bins`` distinct ones. A number with more is
+    cut between ``n_bins`` bins of similar counts.
+    """
 
     key: str
     label: str
     numbers: Sequence[str]
     categories: Sequence[str] = ()
     n_classes: int = 2
+    n_bins: int = 256
 
     def __post_init__(self) -> None:
-        if not self.numbers:
-            raise ValueError("at least one feature must be a number")
+        if not self.numbers or self.n_bins < 2:
+            raise ValueError("at least one feature must be a number, with two bins or more")
 
 
 @dataclass(frozen=True)
@@ -60,26 +69,22 @@ class Trial:
 
 @dataclass(frozen=True)
 class FeatureSpace:
-    """The features of a problem: its numbers, then an indicator for each level that was seen in training."""
+    """The features of a problem: its numbers, then each category with the ``n_levels`` that were seen in training."""
 
     problem: Problem
-    levels: Mapping[str, Sequence[str]]
+    vocabulary: Vocabulary
+    n_levels: Sequence[int]
     trials: Mapping[int, Trial]
 
     @classmethod
-    def fit(cls, rows: DataFrame, problem: Problem) -> FeatureSpace:
-        """Describe the training rows of each trial."""
-        levels, trials = run_together(
+    def fit(cls, rows: DataFrame, problem: Problem, folder: Results) -> FeatureSpace:
+        """Describe the training rows of each trial, and store their vocabulary in ``folder``."""
+        vocabulary, trials = run_together(
             rows.sparkSession,
-            lambda: list_levels(rows, problem.categories),
-            lambda: _describe_trials(rows, problem.numbers),
+            lambda: Vocabulary(folder.write(VOCABULARY, Vocabulary.fit(rows, problem.categories).table)),
+            lambda: _describe_trials(rows, problem),
         )
-        return cls(problem, levels, trials)
-
-    @property
-    def width(self) -> int:
-        """The number of features."""
-        return len(self.problem.numbers) + sum(map(len, self.levels.values()))
+        return cls(problem, vocabulary, vocabulary.sizes(problem.categories), trials)
 
     @property
     def n_rows(self) -> int:
@@ -93,51 +98,59 @@ class FeatureSpace:
 
     @property
     def layout(self) -> CellLayout:
-        """A numbering of the bins that has room for every trial."""
+        """A numbering of the cells that has room for every trial, and for an unseen level of each category."""
         n_edges = np.max([list(map(len, trial.edges)) for trial in self.trials.values()], axis=0)
-        return CellLayout(np.pad(n_edges, (0, self.width - len(n_edges)), constant_values=1) + 1)
+        return CellLayout.of([n + 1 for n in (*n_edges, *self.n_levels)], len(n_edges))
+
+    def with_codes(self, rows: DataFrame) -> DataFrame:
+        """Add the category codes that :meth:`features` and :meth:`bins` read."""
+        return self.vocabulary.encode(rows, self._codes)
 
     def features(self) -> Column:
-        """A row's vector ``features``, scaled as in its trial."""
-        return self._encode(Trial.scale, matrix_to_lists, "array<double>").alias("features")
+        """A row's ``features``: its numbers, scaled as in its trial, then its codes, with NaN for an unseen level."""
+        return self._encode(Trial.scale, [np.nan] * len(self.n_levels)).alias("features")
 
     def bins(self) -> Column:
-        """The ``bins`` of a row's features, a byte each. Trees need no scaling, which keeps the order of values."""
-        return self._encode(Trial.bin, matrix_to_bytes, "binary").alias("bins")
+        """The ``bins`` of a row's columns. Trees need no scaling, which keeps the order of values."""
+        return self._encode(Trial.bin, self.n_levels).cast("array<int>").alias("bins")
 
     def examples(self, rows: DataFrame, inputs: Column, seed: int) -> DataFrame:
         """What a learner works on: each row's ``trial``, seeded ``hash``, ``label`` and ``inputs``."""
         hashed, label = seeded_hash(seed, "example", self.problem.key), as_column(self.problem.label).cast("int")
         last = self.problem.n_classes - 1
         checked = F.when(label.between(0, last), label).otherwise(F.raise_error(f"labels must be 0 to {last}"))
-        return rows.select("trial", hashed.alias("hash"), checked.alias("label"), inputs)
+        return self.with_codes(rows).select("trial", hashed.alias("hash"), checked.alias("label"), inputs)
+
+    @property
+    def _codes(self) -> dict[str, str]:
+        return {name: f"_code_{index}" for index, name in enumerate(self.problem.categories)}
 
-    def _encode(self, convert: Callable[..., np.ndarray], pack: Callable[[np.ndarray], pa.Array], kind: str) -> Column:
-        n_numbers = len(self.problem.numbers)
+    def _encode(self, convert: Callable[..., np.ndarray], unseen: Sequence[float]) -> Column:
+        n_numbers, known_trials = len(self.problem.numbers), self.trials
 
-        @F.arrow_udf(kind)
-        def encode(trials: pa.Array, numbers: pa.Array, codes: pa.Array) -> pa.Array:
+        @F.arrow_udf("array<double>")
+        def encode(trials: pa.Array, numbers: pa.Array) -> pa.Array:
             trials, numbers = trials.to_numpy(), lists_to_matrix(numbers, n_numbers).copy()
             if not np.isfinite(numbers).all():
                 raise ValueError("a feature is missing; screen or impute such rows first")
-            for trial in self.trials.keys() & set(np.unique(trials)):
-                numbers[trials == trial] = convert(self.trials[trial], numbers[trials == trial])
-            by_column = zip(lists_to_matrix(codes, len(self.levels)).T, self.levels.values(), strict=True)
-            indicators = (code[:, None] == np.arange(len(own)) for code, own in by_column)
-            return pack(np.hstack([numbers, *indicators]))
+            for trial in known_trials.keys() & set(np.unique(trials)):
+                numbers[trials == trial] = convert(known_trials[trial], numbers[trials == trial])
+            return matrix_to_lists(numbers)
 
-        level_codes = F.array(*(position_in(name, own) for name, own in self.levels.items())).cast("array<int>")
-        return encode("trial", as_doubles(self.problem.numbers), level_codes)
+        codes = (F.coalesce(code, F.lit(float(other))) for code, other in zip(self._codes.values(), unseen, strict=True))
+        return F.concat(encode("trial", as_doubles(self.problem.numbers)), F.array(*codes))
 
 
-def _describe_trials(rows: DataFrame, numbers: Sequence[str]) -> dict[int, Trial]:
-    """Bin each distinct value by its exact mid-rank, so that bins hold similar counts whatever the partitioning."""
+def _describe_trials(rows: DataFrame, problem: Problem) -> dict[int, Trial]:
+    """Bins follow from exact ranks, so they are the same whatever the partitioning."""
     by = ["trial", "number"]
-    values = rows.select("trial", F.posexplode(as_doubles(numbers)).alias("number", "value"))
-    counts = count_values(values.where(is_finite("value")), by)
-    own_bin = F.floor(MAX_BINS * (F.col("last_rank") - F.col("n_values") / 2) / F.col("n"))
+    values = rows.select("trial", F.posexplode(as_doubles(problem.numbers)).alias("number", "value"))
+    counts = count_values(values.where(is_finite("value")), by).withColumn("one", F.lit(1))
+    sums, totals = {"last_rank": "n_values", "place": "one"}, {"n": "n_values", "n_distinct": "one"}
+    by_mid_rank = F.floor(problem.n_bins * (F.col("last_rank") - F.col("n_values") / 2) / F.col("n"))
+    own_bin = F.when(F.col("n_distinct") <= problem.n_bins, F.col("place")).otherwise(by_mid_rank)
     extent = F.min("value").alias("lo"), F.max("value").alias("hi")
-    bins = rank_counts(counts, by).groupBy(*by, own_bin, "n").agg(*extent)
+    bins = running_sums(counts, ["value"], sums, by, totals).groupBy(*by, own_bin, "n").agg(*extent)
     trials = {}
     for trial, own in groupby(sorted(bins.collect()), lambda row: row.trial):
         per_number = [list(ascending) for _, ascending in groupby(own, lambda row: row.number)]

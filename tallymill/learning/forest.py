@@ -1,12 +1,11 @@
-"""Random forests (Breiman 2001) whose rows and whose nodes are both tables.
+"""Random forests (Breiman 2001), grown level by level from histograms while the rows stay where they are.
 
-While a node holds more than ``rows_per_task`` rows, it is split from a histogram that Spark aggregates, and its rows
-move down by a join (Panda et al. 2009). These nodes are the *crown*. Below it, the rows of each node are shuffled to
-a task, which finishes that subtree. A deep forest grows with its data, so it is stored as a table of parts, and rows
-are scored by leading them down the crown to their subtrees.
+A row is stored once. Its count in each tree's resample follows from its hash, so one pass serves many trees of every
+trial; histograms meet by bundle of trees, and the cuts are chosen there. A node is known by a 64-bit seed, from which
+its columns and its children's seeds are drawn, so a tree does not depend on what is grown beside it.
 
 A tree with less depth or a larger ``min_split`` is the top of a fuller one, and a smaller forest is the beginning of
-a larger one. So only one forest is grown per ``min_leaf``, and candidates are cut from it when rows are scored.
+a larger one. So only the fullest forests are grown, and candidates are cut from them when rows are scored.
 """
 
 from __future__ import annotations
@@ -14,42 +13,39 @@ from __future__ import annotations
 import math
 import random
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from functools import reduce
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import closing
+from dataclasses import dataclass, replace
+from functools import partial, reduce
+from itertools import batched, product
 from types import SimpleNamespace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.aggregates import elementwise_sum
 from tallymill.functions.arrays import argmax, array_sum
 from tallymill.learning.features import FeatureSpace
-from tallymill.learning.gini import GiniRule, Search, child_seeds, feature_attempts
+from tallymill.learning.passes import Block, SpreadRows
 from tallymill.learning.scoring import apply_parts
-from tallymill.learning.trees import CellLayout, Trees
-from tallymill.operators.joins import balanced_join
-from tallymill.runtime.arrays import arrow_schema, matrix_to_lists
-from tallymill.runtime.draws import poisson_counts
-from tallymill.runtime.parallel import group_for_computation, partitions_for, task_slots
+from tallymill.learning.trees import CellLayout, Cuts, Histogram, Trees
+from tallymill.runtime.arrays import arrow_schema
+from tallymill.runtime.draws import draw, poisson_counts
 from tallymill.runtime.scratch import materialize
-from tallymill.runtime.sizes import broadcast_if_small, is_known_small, rows_per_task, small_table
-from tallymill.sources.tables import Results
 
 # The depth that stands for "unlimited".
 DEPTH_LIMIT = 30
 
-_NODE = ["trial", "min_leaf", "tree", "node", "depth"]
-_NODE_TYPES = "trial int, min_leaf int, tree int, node bigint, depth int"
+# A tree has fewer than two nodes per row of its resample, so counts of (tree, row) pairs bound the size of a bundle
+# that is counted together, of a team that is scored together and of a wave that is grown together.
+_PAIRS_PER_BUNDLE = 80_000
+_PAIRS_PER_TEAM = 4_000_000
+_PAIRS_PER_WAVE = 16_000_000
 # ``tallies`` holds, node by node, the weight of each class and then the number of rows.
-_SUBTREES = f"{_NODE_TYPES}, first_tree int, cuts array<int>, tallies array<float>"
-_CHILD = {"node": "bigint", "depth": "int", "n_rows": "bigint", "to_try": "array<int>"}
-_CROWN = f"{_SUBTREES}, feature int, bin int, children array<struct<{', '.join(map(': '.join, _CHILD.items()))}>>"
-# How many (tree, row) pairs a task grows at once.
-_PAIRS_PER_PART = 150_000
-_BUNDLES_PER_SLOT = 3
+_PARTS = "trial int, team int, forest int, first_tree int, cuts array<int>, lefts array<int>, tallies array<float>"
 # Votes are whole numbers, so that their sums do not depend on the order of addition.
 _VOTES_PER_TREE = 2**24
 
@@ -61,15 +57,18 @@ class Forest:
     Attributes:
         min_leaf: the fewest rows in a leaf.
         min_split: the fewest rows in a node that is split.
+        max_resample: each tree draws as many labelled rows as there are, from all of them, but about this many at most.
+            A tree of unlimited depth grows with its resample, so this is what bounds the model.
     """
 
     max_depth: int | None = None
     min_leaf: int = 1
     min_split: int = 2
     n_trees: int = 100
+    max_resample: int = 1_000_000
 
     def __post_init__(self) -> None:
-        if min(self.depth, self.min_leaf, self.min_split, self.n_trees) < 1:
+        if min(self.depth, self.min_leaf, self.min_split, self.n_trees, self.max_resample) < 1:
             raise ValueError(f"settings must be positive: {self}")
 
     @property
@@ -78,206 +77,174 @@ class Forest:
         return DEPTH_LIMIT if self.max_depth is None else self.max_depth
 
 
+class _Bundle(NamedTuple):
+    """The trees ``numbers`` of one forest in one trial, each drawing the share ``rate`` of its rows.
+
+    ``frontier`` has a column per node that may still be split: its number, seed, depth and attempts so far.
+    """
+
+    trial: int
+    settings: Forest
+    numbers: range
+    rate: float
+    trees: Trees
+    frontier: np.ndarray
+
+
 def fit(rows: DataFrame, space: FeatureSpace, candidates: Mapping[int, Forest], seed: int) -> DataFrame:
-    """A part for each crown node and for each subtree below, with the ``stem`` of its ancestors' tallies."""
-    spark, rules = rows.sparkSession, _fullest_rules(candidates, space)
-    n_trees = max(settings.n_trees for settings in candidates.values())
-    root_seeds = random.Random(seed).getrandbits(62) + np.arange(n_trees)
-    examples = space.examples(rows, space.bins(), seed)
-
-    if space.largest_trial > rows_per_task(spark):
-        members = _at_roots(_bootstrap_members(examples, space, root_seeds), list(rules), root_seeds[0])
-        crown, members = _grow_crown(members, rules)
-        subtrees = _grow_subtrees(members, rules, 1, n_trees).join(_stems(crown), _NODE, "left")
-    else:
-        # Without a crown all trees start from the same rows, so one copy of them serves a bundle of trees.
-        n_bundles = math.ceil(_BUNDLES_PER_SLOT * task_slots(spark) / (len(space.trials) * len(rules)))
-        bundle = math.ceil(n_trees / n_bundles)
-        in_bundles = examples.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1), F.lit(bundle))))
-        crown = small_table(spark, [], f"{_CROWN}, stem array<float>")
-        subtrees = _grow_subtrees(_at_roots(in_bundles, list(rules), root_seeds[0]), rules, bundle, n_trees)
-    return crown.unionByName(subtrees, allowMissingColumns=True)
+    """One model part per trial and bundle of trees."""
+    forests, first_seed = list(dict.fromkeys(_fullest(candidates).values())), random.Random(seed).getrandbits(62)
+    tree_rows = min(space.largest_trial, max(forest.max_resample for forest in forests))
+    size = math.ceil(_PAIRS_PER_BUNDLE / tree_rows)
+    runs = [(own, range(own.n_trees)[at : at + size]) for own in forests for at in range(0, own.n_trees, size)]
+    per_team, per_wave = (math.ceil(pairs / (size * tree_rows)) for pairs in (_PAIRS_PER_TEAM, _PAIRS_PER_WAVE))
+    team_of = {run: place // per_team for place, run in enumerate(runs)}
+
+    def at_roots(trial: int, forest: Forest, numbers: range) -> _Bundle:
+        frontier = np.zeros((4, len(numbers)), np.int64)
+        frontier[:2] = range(len(numbers)), np.add(numbers, first_seed)
+        rate = forest.max_resample / space.trials[trial].n_rows
+        return _Bundle(trial, forest, numbers, rate, Trees.roots(len(numbers)), frontier)
+
+    stored = []
+    with closing(SpreadRows(rows, space, seed, sum(forest.n_trees for forest in forests))) as spread:
+        for wave in batched((at_roots(trial, *run) for run, trial in product(runs, space.trials)), per_wave):
+            parts = [
+                (own.trial, team_of[own.settings, own.numbers], forests.index(own.settings), own.numbers[0])
+                + (*own.trees, tallies.T.ravel())
+                for own, tallies in _grow(spread, list(wave), space)
+            ]
+            table = pa.table(list(map(list, zip(*parts, strict=True))), schema=arrow_schema(_PARTS))
+            stored.append(materialize(rows.sparkSession.createDataFrame(table)))
+    return reduce(DataFrame.union, stored)
 
 
 def score(
     rows: DataFrame, keep: Sequence[str], space: FeatureSpace, parts: DataFrame, candidates: Mapping[int, Forest]
 ) -> DataFrame:
     """The ``keep`` columns, which identify a row, with each ``candidate``'s ``score`` and ``prediction``."""
-    layout, n_classes, in_crown = space.layout, space.problem.n_classes, F.col("children").isNotNull()
-    trees, first_seed, crown_depth = parts.agg(
-        F.collect_set("tree"),
-        F.min(F.when(F.col("depth") == 0, F.col("node") - F.col("tree"))),
-        F.max(F.when(in_crown, F.col("depth") + 1)),
-    ).first()
-    in_trees = rows.select("trial", *keep, space.bins()).withColumn("tree", F.explode(F.lit(trees)))
-    members = _at_roots(in_trees, list(_fullest_rules(candidates, space)), first_seed)
-    for depth in range(crown_depth or 0):
-        members = _descend(members, parts.where(in_crown & (F.col("depth") == depth)))
+    layout, n_classes, fullest = space.layout, space.problem.n_classes, _fullest(candidates)
+    sharing = [
+        {number: settings for number, settings in candidates.items() if fullest[number] == forest}
+        for forest in dict.fromkeys(fullest.values())
+    ]
 
     def count_votes(bins: pa.Array, own_parts: Sequence[SimpleNamespace]) -> dict[int, np.ndarray]:
         cells, votes = layout.cells(bins), defaultdict(float)
         for part in own_parts:
-            for number, own in _votes(cells, part, candidates, layout, n_classes).items():
+            for number, own in _votes(cells, part, sharing[part.forest], layout, n_classes):
                 votes[number] += own
         return votes
 
-    per_part = apply_parts(members, "bins", parts.drop("feature", "bin", "children"), _NODE, count_votes)
-    totals = per_part.groupBy(*keep, "candidate").agg(elementwise_sum("outputs", n_classes).alias("votes"))
-    probability = F.try_divide(F.get("votes", 1), array_sum("votes"))
-    return totals.withColumns({"score": probability, "prediction": argmax("votes")})
-
-
-def _fullest_rules(candidates: Mapping[int, Forest], space: FeatureSpace) -> dict[int, GiniRule]:
-    rules = {}
-    for min_leaf in sorted({settings.min_leaf for settings in candidates.values()}):
-        sharing = [settings for settings in candidates.values() if settings.min_leaf == min_leaf]
-        depth, min_split = max(own.depth for own in sharing), min(own.min_split for own in sharing)
-        rules[min_leaf] = GiniRule(space.layout, space.problem.n_classes, depth, min_leaf, min_split)
-    return rules
-
-
-def _bootstrap_members(examples: DataFrame, space: FeatureSpace, root_seeds: np.ndarray) -> DataFrame:
-    """Each row once per ``tree`` whose resample holds it, with its ``weight`` and the root's features ``to_try``."""
-    spark, trees = examples.sparkSession, range(len(root_seeds))
-
-    @F.arrow_udf("array<tinyint>")
-    def weights(hashes: pa.Array) -> pa.Array:
-        return matrix_to_lists(poisson_counts(hashes.to_numpy(), trees).astype(np.int8))
-
-    dealt = examples.repartition(partitions_for(spark, space.n_rows, len(trees)), "trial", "hash")
-    weighted = materialize(dealt.withColumn("weights", weights("hash")))
-    members = weighted.select(*examples.columns, F.posexplode("weights").alias("tree", "weight")).where("weight > 0")
-    roots = zip(trees, feature_attempts(root_seeds, space.layout)[0], strict=True)
-    one_row_per_tree = F.broadcast(small_table(spark, roots, "tree int, to_try array<int>"))
-    return members.join(one_row_per_tree, "tree").withColumn("n_rows", F.lit(space.largest_trial).cast("long"))
-
-
-def _at_roots(in_trees: DataFrame, min_leaves: Sequence[int], first_seed: int) -> DataFrame:
-    """Root seeds are consecutive, so a task can tell those of a bundle from its first."""
-    at_root = {"node": F.lit(first_seed).cast("long") + F.col("tree"), "depth": F.lit(0)}
-    return in_trees.withColumn("min_leaf", F.explode(F.lit(min_leaves))).withColumns(at_root)
-
-
-def _grow_crown(members: DataFrame, rules: Mapping[int, GiniRule]) -> tuple[DataFrame, DataFrame]:
-    """The crown, and the members that are left below it, each at a node small enough for a task.
-
-    Levels are written as tables. A checkpoint would hand on the planner's size estimate, which every join multiplies.
-    """
-    spark = members.sparkSession
-    folder, limit, largest = Results.in_scratch(spark, "crown"), rows_per_task(spark), math.inf
-    levels = [small_table(spark, [], f"{_CROWN}, stem array<float>")]
-    while largest > limit:
-        level = _split_nodes(members.where(F.col("n_rows") > limit), rules)
-        levels.append(folder.write(f"level_{len(levels)}", level.join(_stems(levels[-1]), _NODE, "left")))
-        members = _descend(members, levels[-1])
-        largest = levels[-1].agg(F.max(F.array_max("children.n_rows"))).first()[0]
-    crown = reduce(DataFrame.unionByName, levels).where(F.col("cuts").isNotNull())
-    return crown, members.where(F.col("n_rows") > 0)
-
-
-def _split_nodes(members: DataFrame, rules: Mapping[int, GiniRule]) -> DataFrame:
-    schema = arrow_schema(_CROWN)
-
-    def split(histogram: pa.Table) -> pa.Table:
-        node = _node_of(histogram)
-        return pa.Table.from_pylist([node | _split_node(node, histogram, rules[node["min_leaf"]])], schema)
-
-    histograms = (
-        members.withColumn("feature", F.explode("to_try"))
-        .groupBy(*_NODE, "label", "feature", _bin_of_feature().alias("bin"))
-        .agg(F.sum("weight").alias("weight"), F.count("*").alias("n_rows"))
-    )
-    return histograms.groupBy(_NODE).applyInArrow(split, _CROWN)
-
-
-def _split_node(node: Mapping[str, int], counts: pa.Table, rule: GiniRule) -> dict:
-    """A node that is not split becomes its own child: to try its other features, or as a leaf with no rows to go on."""
-    seeds, depth, layout, features = np.array([node["node"]]), node["depth"], rule.layout, counts["feature"].to_numpy()
-    histogram = np.zeros((rule.n_classes, layout.n_cells), complex)
-    tallies = counts["weight"].to_numpy() + 1j * counts["n_rows"].to_numpy()
-    histogram[counts["label"], layout.first[features] + counts["bin"]] = tallies
-
-    def look_up(search: Search) -> np.ndarray:
-        return histogram[:, search.cells]
-
-    first, others = feature_attempts(seeds, layout)
-    tried = first if features[0] in first else others
-    totals = histogram[:, layout.feature == features[0]].sum(axis=1, keepdims=True)
-    (cut,), below = rule.choose_cuts([tried], totals, depth, look_up)
-    if cut != layout.leaf:
-        to_try, sizes = feature_attempts(child_seeds(seeds), layout)[0], below.imag.sum(axis=0).astype(int)
-        children = list(zip(child_seeds(seeds), [depth + 1] * 2, sizes, to_try, strict=True))
-    elif tried is first and others.size and rule.may_split(totals, depth):
-        return {"feature": 0, "bin": 0, "children": [(seeds[0], depth, int(totals.imag.sum()), others[0])] * 2}
-    else:
-        children = [(seeds[0], depth, 0, [])] * 2
-    feature = layout.feature[cut]
-    split = {"feature": feature, "bin": cut - layout.first[feature], "children": children}
-    return _part(node["tree"], [layout.leaf], totals) | split
-
-
-def _descend(members: DataFrame, level: DataFrame) -> DataFrame:
-    """Move the rows that are at a node of ``level`` to the child on their side of its cut."""
-    splits = broadcast_if_small(level.select(*_NODE, "feature", "bin", "children"))
-    joined = balanced_join(members if is_known_small(splits) else materialize(members), splits, _NODE, "left")
-    child = F.get("children", (_bin_of_feature() > F.col("bin")).cast("int"))
-    moved = {name: F.coalesce(f"child.{name}", name) for name in _CHILD if name in members.columns}
-    return joined.withColumn("child", child).withColumns(moved).select(members.columns)
-
-
-def _bin_of_feature() -> Column:
-    return F.ascii(F.substring("bins", F.col("feature") + 1, 1))
-
-
-def _stems(crown: DataFrame) -> DataFrame:
-    stem = F.flatten(F.array_compact(F.array("stem", "tallies")))
-    children = crown.select("trial", "min_leaf", "tree", F.inline(F.array_distinct("children")), stem.alias("stem"))
-    return children.select(*_NODE, "stem")
-
-
-def _grow_subtrees(members: DataFrame, rules: Mapping[int, GiniRule], bundle: int, n_trees: int) -> DataFrame:
-    schema = arrow_schema(_SUBTREES)
-
-    def grow(rows: pa.Table) -> pa.Table:
-        node, hashes, labels = _node_of(rows), rows["hash"].to_numpy(), rows["label"].to_numpy()
-        rule, trees = rules[node["min_leaf"]], range(n_trees)[node["tree"] :][:bundle]
-        cells, step, parts = rule.layout.cells(rows["bins"]), math.ceil(_PAIRS_PER_PART / len(rows)), []
-        for offset in range(0, len(trees), step):
-            some = trees[offset : offset + step]
-            seeds = node["node"] + offset + np.arange(len(some))
-            grown = rule.grow(cells, labels, poisson_counts(hashes, some), seeds, node["depth"])
-            parts.append(node | _part(some[0], *grown))
-        return pa.Table.from_pylist(parts, schema)
-
-    return group_for_computation(members.select(*_NODE, "hash", "label", "bins"), _NODE).applyInArrow(grow, _SUBTREES)
-
-
-def _node_of(group: pa.Table) -> dict[str, int]:
-    return {name: group[name][0].as_py() for name in _NODE}
-
-
-def _part(first_tree: int, cuts: Sequence[int], totals: np.ndarray) -> dict:
-    tallies = np.vstack([totals.real, totals.imag.sum(axis=0)]).T.astype(np.float32)
-    return {"first_tree": first_tree, "cuts": cuts, "tallies": tallies.ravel()}
+    teams = parts.agg(F.collect_set("team")).first()[0]
+    in_teams = rows.select("trial", *keep, space.bins()).withColumn("team", F.explode(F.lit(teams)))
+    totals = apply_parts(in_teams, "bins", parts, ["trial", "team"], count_votes)
+    if len(teams) > 1:
+        totals = totals.groupBy(*keep, "candidate").agg(elementwise_sum("outputs", n_classes).alias("outputs"))
+    probability = F.try_divide(F.get("outputs", 1), array_sum("outputs"))
+    return totals.withColumns({"score": probability, "prediction": argmax("outputs")})
+
+
+def _fullest(candidates: Mapping[int, Forest]) -> dict[int, Forest]:
+    """The forest that each candidate is cut from."""
+
+    def covering(settings: Forest) -> Forest:
+        kind = settings.min_leaf, settings.max_resample
+        alike = [own for own in candidates.values() if (own.min_leaf, own.max_resample) == kind]
+        depths, min_splits, n_trees = zip(*((own.depth, own.min_split, own.n_trees) for own in alike), strict=True)
+        return replace(settings, max_depth=max(depths), min_split=min(min_splits), n_trees=max(n_trees))
+
+    return {number: covering(settings) for number, settings in candidates.items()}
+
+
+def _grow(spread: SpreadRows, bundles: list[_Bundle], space: FeatureSpace) -> Iterator[tuple[_Bundle, np.ndarray]]:
+    """The finished bundles, each with its (class and count, node) tallies."""
+    layout, n_classes = space.layout, space.problem.n_classes
+    tallies = [[np.zeros((n_classes + 1, len(bundle.numbers)), np.float32)] for bundle in bundles]
+    n_members = sum(len(bundle.numbers) * space.trials[bundle.trial].n_rows for bundle in bundles)
+    growing = dict(enumerate(bundles))
+    while growing:
+        min_leaves = {key: bundle.settings.min_leaf for key, bundle in growing.items()}
+        count, choose = partial(_histograms, growing, layout, n_classes), partial(_purest_cuts, min_leaves, layout)
+        chosen, n_members = spread.choose_cuts(count, choose, n_members * _n_tried(layout)), 0
+        for key, best in chosen.items():
+            totals, is_root = best.left + best.right, best.nodes < len(bundles[key].numbers)
+            tallies[key][0][:, best.nodes[is_root]] = totals[:, is_root]
+            tallies[key].append(best.where(best.gains > 0).child_sums().astype(np.float32))
+            bundles[key] = _deepened(bundles[key], best, layout)
+            n_members += totals[-1].sum()
+        growing = {key: bundles[key] for key in chosen if bundles[key].frontier.size}
+    return zip(bundles, map(np.hstack, tallies), strict=True)
+
+
+def _histograms(
+    bundles: Mapping[int, _Bundle], layout: CellLayout, n_classes: int, block: Block
+) -> Iterator[tuple[int, Histogram]]:
+    """The class weights and the count of a block's rows at the frontier, in the columns that each node tries."""
+    for key, bundle in bundles.items():
+        if bundle.trial != block.trial:
+            continue
+        open_nodes, seeds, _, attempts = bundle.frontier
+        slot_of_node = np.full(len(bundle.trees.cuts), -1)
+        slot_of_node[open_nodes] = np.arange(len(open_nodes))
+        slots, weights = slot_of_node.take(bundle.trees.leaves(block.cells, layout)), _resample(block, bundle)
+        trees, rows = np.nonzero((slots >= 0) & (weights > 0))
+        if len(rows):
+            order = draw(seeds[:, None], np.arange(layout.n_columns)).argsort(axis=1)
+            turns = (attempts[:, None] * _n_tried(layout) + np.arange(_n_tried(layout))) % layout.n_columns
+            slots, amounts = slots[trees, rows], np.zeros((n_classes + 1, len(rows)))
+            amounts[block.labels[rows], np.arange(len(rows))], amounts[-1] = weights[trees, rows], 1
+            cells = block.cells[rows[:, None], np.take_along_axis(order, turns, axis=1)[slots]]
+            yield key, Histogram.count(open_nodes[slots], cells, amounts, layout)
+
+
+def _resample(block: Block, bundle: _Bundle) -> np.ndarray:
+    """How often each tree draws each row."""
+    counts = poisson_counts(block.hashes, bundle.numbers).T
+    if bundle.rate >= 1:
+        return counts
+    return counts * (draw(~block.hashes, np.array(bundle.numbers)[:, None]) < bundle.rate * 2.0**64)
+
+
+def _purest_cuts(min_leaves: Mapping[int, int], layout: CellLayout, key: int, histogram: Histogram) -> Cuts:
+    def purity(_: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        sides = ((side[:-1] ** 2).sum(axis=0) / np.maximum(side[:-1].sum(axis=0), 1) for side in (left, right))
+        return sum(sides) * (np.minimum(left[-1], right[-1]) >= min_leaves[key])
+
+    return histogram.best_cuts(layout, purity)
+
+
+def _deepened(bundle: _Bundle, best: Cuts, layout: CellLayout) -> _Bundle:
+    """A node whose columns allow no cut tries the next ones, until it has tried them all."""
+    asked, is_split = bundle.frontier[:, bundle.frontier[0].searchsorted(best.nodes)], best.gains > 0
+    retried = asked[:, ~is_split & ((asked[3] + 1) * _n_tried(layout) < layout.n_columns)] + [[0], [0], [0], [1]]
+
+    cuts, (_, seeds, depths, _), settings = best.where(is_split), asked[:, is_split], bundle.settings
+    sums = cuts.child_sums()
+    children = np.zeros((4, sums.shape[1]), np.int64)
+    children[0] = len(bundle.trees.cuts) + np.arange(sums.shape[1])
+    children[1], children[2] = draw(seeds[:, None], np.array([-2, -3])).view(np.int64).ravel(), depths.repeat(2) + 1
+    is_mixed, is_large = (sums[:-1] > 0).sum(axis=0) > 1, sums[-1] >= max(settings.min_split, 2 * settings.min_leaf)
+    frontier = np.hstack([retried, children[:, is_mixed & is_large & (children[2] < settings.depth)]])
+    return bundle._replace(trees=bundle.trees.split(cuts.nodes, cuts.cells), frontier=frontier)
+
+
+def _n_tried(layout: CellLayout) -> int:
+    return math.ceil(math.sqrt(layout.n_columns))
 
 
 def _votes(
     cells: np.ndarray, part: SimpleNamespace, candidates: Mapping[int, Forest], layout: CellLayout, n_classes: int
-) -> dict[int, np.ndarray]:
+) -> Iterator[tuple[int, np.ndarray]]:
     """Per candidate, the (row, class) votes of the nodes at which its own limits end each row's path."""
-    tallies = np.append([] if part.stem is None else part.stem, part.tallies).reshape(-1, n_classes + 1)
-    weights = tallies[:, :-1].astype(np.float64)
-    shares = np.rint(_VOTES_PER_TREE * weights / np.maximum(weights @ np.ones((n_classes, 1)), 1))
-
-    below = [nodes + part.depth for nodes in Trees(part.cuts, layout).paths(cells)]
-    paths = np.stack([*(np.full_like(below[0], ancestor) for ancestor in range(part.depth)), *below])
-    sizes = tallies[:, -1].take(paths[:-1])
-    per_tree, votes = {}, {}
+    tallies = part.tallies.reshape(-1, n_classes + 1).astype(np.float64)
+    shares = np.rint(_VOTES_PER_TREE * tallies[:, :-1] / np.maximum(tallies[:, :-1].sum(axis=1, keepdims=True), 1))
+    paths = np.stack(Trees(part.cuts, part.lefts).paths(cells, layout))
+    sizes, per_tree = tallies[:, -1].take(paths[:-1]), {}
     for number, own in candidates.items():
-        if own.min_leaf == part.min_leaf and own.n_trees > part.first_tree:
+        if own.n_trees > part.first_tree:
             limits = (own.depth, own.min_split)
             if limits not in per_tree:
                 ends = (sizes[: own.depth] >= own.min_split).sum(axis=0)
                 per_tree[limits] = shares.take(np.take_along_axis(paths, ends[None], axis=0)[0], axis=0)
-            votes[number] = per_tree[limits][: own.n_trees - part.first_tree].sum(axis=0)
-    return votes
+            yield number, per_tree[limits][: own.n_trees - part.first_tree].sum(axis=0)

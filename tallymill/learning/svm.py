@@ -1,14 +1,13 @@
 """Support vector classifiers, fitted by Newton steps whose sums are computed across the cluster.
 
-The decision function is a combination of kernels centred on a fixed number of training rows, the landmarks (Williams
-and Seeger 2001), so its size does not grow with the data; for the linear kernel it is exact. The problem is solved in
+The decision function is a combination of kernels centred on a set number of training rows, the landmarks (Williams
+and Seeger 2001), so its size grows neither with the rows nor with the levels of a category. The problem is solved in
 the primal (Chapelle 2007), with the steadier curvature of the primal-dual method of Chan, Golub and Mulet (1999). One
 pass over the rows advances every candidate in every trial by one step.
 """
 
 from __future__ import annotations
 
-import warnings
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
@@ -30,28 +29,38 @@ from tallymill.runtime.scratch import materialize
 from tallymill.runtime.sizes import small_table
 
 KERNELS = ("linear", "rbf", "poly", "sigmoid")
-N_LANDMARKS = 100
 
 # The corner of the hinge loss is smoothed, which gives it the curvature that Newton steps need. Each stage has a
 # narrower smoothing, and a tolerance: it ends when the next step promises less than that share of the objective.
 _STAGES = ((0.5, 0.03), (0.1, 0.03), (0.02, 0.001))
-_MAX_PASSES = 100
 # How much of the way to its bound a row's dual value may move in one step.
 _DUAL_REACH = 0.7
 _PARTS = "trial int, candidate int, landmarks array<double>, coefficients array<double>"
 
 
+class ConvergenceError(RuntimeError):
+    """A fit used up its passes before it had converged."""
+
+
 class Kernel(NamedTuple):
-    """With s the dot product and d the distance: s, exp(-gamma d^2), (gamma s)^3 or tanh(gamma s)."""
+    """With s the dot product and d the distance: s, exp(-gamma d^2), (gamma s)^3 or tanh(gamma s).
+
+    Vectors hold ``n_numbers`` numbers and then category codes. Two equal codes add 1 to s, as their indicators would.
+    """
 
     name: str
     gamma: float
+    n_landmarks: int
+    n_numbers: int
 
     def design(self, rows: np.ndarray, landmarks: np.ndarray) -> np.ndarray:
         """Each row's kernel value with each landmark, followed by a one for the intercept."""
-        values = self.gamma * (rows @ landmarks.T)
+        products = rows[:, : self.n_numbers] @ landmarks[:, : self.n_numbers].T
+        for column in range(self.n_numbers, rows.shape[1]):
+            products += rows[:, [column]] == landmarks[:, column]
+        values = self.gamma * products
         if self.name == "rbf":
-            values = np.exp(2 * values - self.gamma * np.add.outer((rows**2).sum(1), (landmarks**2).sum(1)))
+            values = np.exp(2 * values - self.gamma * np.add.outer(self._squares(rows), self._squares(landmarks)))
         elif self.name == "poly":
             values *= values * values
         elif self.name == "sigmoid":
@@ -67,23 +76,33 @@ class Kernel(NamedTuple):
             gram = (vectors * np.abs(eigenvalues)) @ vectors.T
         return np.pad(gram, (0, 1))
 
+    def _squares(self, vectors: np.ndarray) -> np.ndarray:
+        return (vectors[:, : self.n_numbers] ** 2).sum(axis=1) + np.isfinite(vectors[:, self.n_numbers :]).sum(axis=1)
+
 
 @dataclass(frozen=True)
 class SupportVectors:
-    """A support vector classifier for two classes. Its score is the signed decision value."""
+    """A support vector classifier for two classes. Its score is the signed decision value.
+
+    Attributes:
+        n_landmarks: how many kernels make up the decision function; every row enters the loss regardless. The linear
+            kernel is exact if there are at least as many as numbers and levels together.
+        max_passes: after how many passes over the rows a fit that has not converged raises :class:`ConvergenceError`.
+    """
 
     c: float = 1.0
     gamma: float = 1.0
     kernel: str = "rbf"
+    n_landmarks: int = 100
+    max_passes: int = 200
 
     def __post_init__(self) -> None:
-        if self.kernel not in KERNELS or min(self.c, self.gamma) <= 0:
-            raise ValueError(f"c and gamma must be positive and the kernel one of {KERNELS}: {self}")
+        if self.kernel not in KERNELS or min(self.c, self.gamma, self.n_landmarks, self.max_passes) <= 0:
+            raise ValueError(f"settings must be positive and the kernel one of {KERNELS}: {self}")
 
-    @property
-    def function(self) -> Kernel:
+    def function(self, n_numbers: int) -> Kernel:
         """The kernel. The linear one ignores gamma, so candidates that differ only in it share a fit."""
-        return Kernel(self.kernel, 1.0 if self.kernel == "linear" else self.gamma)
+        return Kernel(self.kernel, 1.0 if self.kernel == "linear" else self.gamma, self.n_landmarks, n_numbers)
 
 
 @dataclass
@@ -93,6 +112,7 @@ class _Descent:
     trial: int
     kernel: Kernel
     c: float
+    max_passes: int
     landmarks: np.ndarray
     path: list[np.ndarray]
     stages: list[int] = field(default_factory=lambda: [0])
@@ -109,26 +129,30 @@ class _Descent:
         _, tolerance = _STAGES[self.stages[-1]]
         # With a single class the objective tends to zero without reaching it, so it is given a floor.
         stage = self.stages[-1] + int(promised < tolerance * max(objective, self.objectives[0] / 100))
-        if len(self.path) == _MAX_PASSES:
-            warnings.warn(f"no convergence in {_MAX_PASSES} passes for c={self.c} and {self.kernel}", stacklevel=1)
-        elif stage < len(_STAGES):
+        if stage < len(_STAGES):
+            if len(self.path) == self.max_passes:
+                raise ConvergenceError(f"no convergence in {self.max_passes} passes for c={self.c} and {self.kernel}")
             self.path.append(self.path[-1] + step)
             self.stages.append(stage)
 
 
 def fit(rows: DataFrame, space: FeatureSpace, candidates: Mapping[int, SupportVectors], seed: int) -> DataFrame:
     """One model part per trial and candidate."""
-    spark, width, order = rows.sparkSession, space.width, ["trial", "hash"]
+    spark, width, order = rows.sparkSession, space.layout.n_columns, ["trial", "hash"]
     n_partitions = partitions_for(spark, space.n_rows, work_per_row=len(candidates))
     examples = space.examples(rows, space.features(), seed)
     examples = materialize(examples.repartitionByRange(n_partitions, *order).sortWithinPartitions(order))
-    sampled = _sample_landmarks(examples, width)
+    sampled = _sample_landmarks(examples, width, max(settings.n_landmarks for settings in candidates.values()))
+
+    def identity(trial: int, settings: SupportVectors) -> tuple:
+        return trial, settings.function(len(space.problem.numbers)), settings.c, settings.max_passes
 
-    descents = {}
+    descents, n_features = {}, len(space.problem.numbers) + sum(space.n_levels)
     for trial, settings in product(space.trials, candidates.values()):
-        landmarks = np.eye(width) if settings.kernel == "linear" else sampled[trial]
-        identity = (trial, settings.function, settings.c)
-        descents[identity] = _Descent(*identity, landmarks, [np.zeros(len(landmarks) + 1)])
+        has_basis = settings.kernel == "linear" and n_features <= settings.n_landmarks
+        landmarks = _unit_vectors(space) if has_basis else sampled[trial][: settings.n_landmarks]
+        own = identity(trial, settings)
+        descents[own] = _Descent(*own, landmarks, [np.zeros(len(landmarks) + 1)])
 
     sums = ArraySums(examples)
     while unfinished := [descent for descent in descents.values() if not descent.done]:
@@ -136,7 +160,7 @@ def fit(rows: DataFrame, space: FeatureSpace, candidates: Mapping[int, SupportVe
 
     parts = []
     for trial, (number, settings) in product(space.trials, candidates.items()):
-        descent = descents[trial, settings.function, settings.c]
+        descent = descents[identity(trial, settings)]
         parts.append((trial, number, descent.landmarks.ravel(), descent.path[np.argmin(descent.objectives)]))
     return small_table(spark, parts, _PARTS)
 
@@ -149,12 +173,12 @@ def score(
     candidates: Mapping[int, SupportVectors],
 ) -> DataFrame:
     """The ``keep`` columns of each row, with each ``candidate``'s ``score`` and ``prediction``."""
-    width = space.width
+    width, n_numbers = space.layout.n_columns, len(space.problem.numbers)
 
     def decide(vectors: pa.Array, own_parts: Sequence[SimpleNamespace]) -> dict[int, np.ndarray]:
         features, designs, decisions = lists_to_matrix(vectors, width), {}, {}
         for part in own_parts:
-            kernel = candidates[part.candidate].function
+            kernel = candidates[part.candidate].function(n_numbers)
             if kernel not in designs:
                 designs[kernel] = kernel.design(features, part.landmarks.reshape(-1, width))
             decisions[part.candidate] = designs[kernel] @ part.coefficients[:, None]
@@ -165,8 +189,15 @@ def score(
     return scored.withColumns({"score": value, "prediction": (value > 0).cast("int")})
 
 
-def _sample_landmarks(examples: DataFrame, width: int) -> dict[int, np.ndarray]:
-    chosen = first_per_group(examples, ["trial"], ["hash"], N_LANDMARKS).toArrow().sort_by("rank")
+def _unit_vectors(space: FeatureSpace) -> np.ndarray:
+    """One vector for each number and for each level's indicator."""
+    values = [*([1] for _ in space.problem.numbers), *map(range, space.n_levels)]
+    origin = [0.0] * len(space.problem.numbers) + [np.nan] * len(space.n_levels)
+    return np.array([[*origin[:at], value, *origin[at + 1 :]] for at, own in enumerate(values) for value in own])
+
+
+def _sample_landmarks(examples: DataFrame, width: int, n: int) -> dict[int, np.ndarray]:
+    chosen = first_per_group(examples, ["trial"], ["hash"], n).toArrow().sort_by("rank")
     trials, features = chosen["trial"].to_numpy(), lists_to_matrix(chosen["features"], width)
     return {trial: features[trials == trial] for trial in set(trials.tolist())}
 

@@ -1,4 +1,4 @@
-"""The classifiers: against brute force, across their routes for small and large tables, and for leaks."""
+"""The classifiers: against brute force, across divisions of the rows, and for leaks."""
 
 import numpy as np
 import pandas as pd
@@ -7,15 +7,17 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from tallymill.functions.randomness import DEFAULT_SEED
+from tallymill.learning import forest, passes
 from tallymill.learning.boosting import BoostedTrees
 from tallymill.learning.classifiers import Classifiers
-from tallymill.learning.features import MAX_BINS, FeatureSpace, Problem
+from tallymill.learning.features import FeatureSpace, Problem
 from tallymill.learning.forest import Forest
-from tallymill.learning.gini import GiniRule
 from tallymill.learning.imputation import impute_categories
-from tallymill.learning.svm import SupportVectors
-from tallymill.learning.trees import CellLayout, Trees
+from tallymill.learning.svm import ConvergenceError, SupportVectors
+from tallymill.learning.trees import Trees
 from tallymill.learning.tuning import cross_validate
+from tallymill.runtime.draws import poisson_counts
 from tallymill.runtime.sizes import ROWS_PER_TASK_SETTING
 from tests import brute_force
 from tests.support import assert_same_rows
@@ -69,22 +71,25 @@ def test_the_linear_kernel_ignores_gamma(spark):
     assert np.array_equal(*own_scores(spark.createDataFrame(make_people(60)), candidates).T)
 
 
-def test_gini_trees_take_the_purest_cut_and_keep_their_limits():
+def test_gini_trees_take_the_purest_cut_and_keep_their_limits(spark):
     random = np.random.default_rng(0)
-    cells, weights = random.integers(30, size=(400, 1), dtype=np.int32), random.poisson(1, (400, 1))
-    labels, layout = (cells[:, 0] + random.integers(12, size=400)) // 14, CellLayout(np.array([30]))
-    rule = GiniRule(layout, 3, max_depth=4, min_leaf=15, min_split=50)
-    cuts, totals = rule.grow(cells, labels, weights, np.array([7]), 0)
+    values = random.integers(30, size=400)
+    people = pd.DataFrame({"id": range(400), "x": values, "label": (values + random.integers(12, size=400)) // 14})
+    table, settings = spark.createDataFrame(people.assign(trial=0)), Forest(4, min_leaf=15, min_split=50, n_trees=1)
+    fitted = Classifiers.fit(table, Problem("id", "label", ["x"], n_classes=3), [settings])
+    examples, part = fitted.space.examples(table, fitted.space.bins(), DEFAULT_SEED).toArrow(), fitted.parts["forest"].first()
+    cells, labels = fitted.space.layout.cells(examples["bins"]), examples["label"].to_numpy()
+    weights, cuts, tallies = poisson_counts(examples["hash"].to_numpy(), range(1)), part.cuts, np.reshape(part.tallies, (-1, 4))
 
     def purity(rows, cut):
         sides = [rows & (cells[:, 0] <= cut), rows & (cells[:, 0] > cut)]
         tallies = [np.bincount(labels[side], weights[side, 0]) for side in sides]
         return sum(own @ own / own.sum() for own in tallies) if min(map(np.sum, sides)) >= 15 else 0
 
-    for depth, (nodes,) in enumerate(Trees(cuts, layout).paths(cells)):
+    for depth, (nodes,) in enumerate(Trees(np.array(cuts), np.array(part.lefts)).paths(cells, fitted.space.layout)):
         for node in set(nodes):
             rows = (nodes == node) & (weights[:, 0] > 0)
-            assert list(totals[:, node].real) == list(np.bincount(labels[rows], weights[rows, 0], 3))
+            assert list(tallies[node, :3]) == list(np.bincount(labels[rows], weights[rows, 0], 3))
             best = max(purity(rows, cut) for cut in range(30)) if depth < 4 and rows.sum() >= 50 else 0
             assert purity(rows, cuts[node]) == pytest.approx(best)
 
@@ -104,11 +109,62 @@ def test_a_forest_cut_from_a_fuller_one_equals_one_grown_alone(spark):
     ],
     ids=["forest", "boosting"],
 )
-def test_trees_are_the_same_when_no_task_may_hold_the_training_set(spark, configure, candidates):
+def test_trees_are_the_same_however_rows_and_histograms_are_divided(spark, configure, monkeypatch, candidates):
     rows = spark.createDataFrame(make_people(400))
-    in_one_task = own_scores(rows, candidates)
+    in_two_tasks = own_scores(rows, candidates)
     configure(ROWS_PER_TASK_SETTING, 70)
-    assert np.array_equal(own_scores(rows, candidates), in_one_task)
+    monkeypatch.setattr(passes, "_MAX_COLLECTED_KEYS", 0)
+    monkeypatch.setattr(forest, "_PAIRS_PER_BUNDLE", 400)
+    monkeypatch.setattr(forest, "_PAIRS_PER_TEAM", 800)
+    monkeypatch.setattr(forest, "_PAIRS_PER_WAVE", 1600)
+    assert np.array_equal(own_scores(rows, candidates), in_two_tasks)
+
+
+@pytest.mark.parametrize("n_trials", [1, 10])
+def test_no_task_holds_a_whole_training_set_and_all_trials_share_each_pass(spark, monkeypatch, n_trials):
+    held, choose_cuts = [], passes.SpreadRows.choose_cuts
+
+    def watched(self, *arguments):
+        held.append(self._cached[-1].map(lambda block: (block[0], len(block[1]))).glom().collect())
+        return choose_cuts(self, *arguments)
+
+    monkeypatch.setattr(passes.SpreadRows, "choose_cuts", watched)
+    rows = spark.createDataFrame(make_people(200)).withColumn("trial", F.explode(F.lit(list(range(n_trials)))))
+    Classifiers.fit(rows, PROBLEM, [BoostedTrees(max_depth=2, n_trees=2), Forest(max_depth=1, n_trees=3)])
+    assert len(held) == 2 * 2 + 1
+    assert all(len(dict(task)) == len(task) and max(dict(task).values()) < 130 for tasks in held for task in tasks)
+
+
+def test_both_tree_learners_tell_rare_neighbouring_values_apart(spark):
+    rows = spark.range(2000).selectExpr("id", "greatest(id % 100 - 97, 0) AS x", "int(id % 100 = 99) AS label")
+    fitted = Classifiers.fit(rows, Problem("id", "label", ["x"]), [BoostedTrees(0.5, 2, 3), Forest(n_trees=3)])
+    assert fitted.predict(rows, ["label"]).where("prediction = label").count() == 2 * 2000
+
+
+def test_all_learners_fit_a_category_with_36000_levels_and_save_their_settings(spark, results):
+    kind = "if(id < 36000, string(id), 'common') AS kind"
+    rows = spark.range(54_000).selectExpr("id", "id % 2 AS x", kind, "int(id >= 36000) AS label")
+    candidates = [SupportVectors(kernel="linear", n_landmarks=20, max_passes=60), BoostedTrees(0.5, 1, 2), Forest(2, n_trees=3)]
+    Classifiers.fit(rows, Problem("id", "label", ["x"], ["kind"], n_bins=300), candidates, results)
+    saved = Classifiers.load(results)
+    assert (saved.space.n_levels, saved.space.problem.n_bins, list(saved.candidates.values())) == ([36_001], 300, candidates)
+    assert saved.predict(rows, ["label"]).where("prediction = label").count() == 3 * 54_000
+
+
+def test_a_tree_draws_about_as_many_rows_as_its_bound(spark):
+    fitted = Classifiers.fit(spark.createDataFrame(make_people(2000)), PROBLEM, [Forest(1, n_trees=1, max_resample=200)])
+    assert 140 < sum(fitted.parts["forest"].first().tallies[:2]) < 260
+
+
+def test_a_fit_that_does_not_converge_raises(spark):
+    with pytest.raises(ConvergenceError):
+        Classifiers.fit(spark.createDataFrame(make_people(60)), PROBLEM, [SupportVectors(max_passes=2)])
+
+
+def test_without_training_rows_every_row_comes_back_unscored(spark):
+    rows = spark.createDataFrame(make_people(2))
+    predicted = Classifiers.fit(rows.limit(0), PROBLEM, QUICK).predict(rows)
+    assert_same_rows(predicted, [(2**40 + n, candidate, None, None) for n in (0, 1) for candidate in (1, 2, 3)])
 
 
 def test_models_too_large_to_broadcast_give_the_same_scores(spark, request):
@@ -138,10 +194,10 @@ def test_a_held_out_fold_shapes_neither_the_scaling_nor_the_models(spark, result
     assert_same_rows(*([row for row in scored if row.id != changed] for scored in (after, before)), 1e-6)
 
 
-def test_bins_hold_similar_counts_despite_outliers_and_keep_rare_values_apart(spark):
+def test_bins_hold_similar_counts_despite_outliers_and_keep_rare_values_apart(spark, results):
     rows = spark.range(3200).selectExpr("0 AS trial", "id", "if(id = 0, -1e300, id) AS wide", "int(id > 2) AS rare")
-    wide, rare = FeatureSpace.fit(rows, Problem("id", "label", ["wide", "rare"])).trials[0].edges
-    assert wide == [100 * step - 0.5 for step in range(1, MAX_BINS)] and rare == [0.5]
+    wide, rare = FeatureSpace.fit(rows, Problem("id", "label", ["wide", "rare"], n_bins=32), results).trials[0].edges
+    assert wide == [100 * step - 0.5 for step in range(1, 32)] and rare == [0.5]
 
 
 def test_each_imputed_column_feeds_the_next_and_a_column_without_values_stays_empty(spark):
