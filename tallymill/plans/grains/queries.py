@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.functions.arrays import cross_entropy
+from tallymill.functions.arrays import argmax, cross_entropy
 from tallymill.operators import metrics
 from tallymill.operators.ranking import first_per_group
 from tallymill.operators.sampling import split_rows
@@ -15,7 +15,7 @@ from tallymill.runtime.scratch import materialize
 from tallymill.sources.tables import Results, read_table
 from tallymill.vision.explanations import with_masks
 from tallymill.vision.network import Network
-from tallymill.vision.scoring import with_predictions
+from tallymill.vision.scoring import logits, with_predictions
 from tallymill.vision.superpixels import with_segments
 from tallymill.vision.tensors import screen_tensors
 
@@ -30,6 +30,18 @@ def image_classifier_train(spark: SparkSession, sf_dir: str) -> DataFrame:
     return study.train_and_save(images, KEY, SMALL_NETWORK, Results.in_scratch(spark, "grains")).history
 
 
+def image_classifier_finetune(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every labelled image's prediction and loss before and after the supplied network is trained further and saved."""
+    results, supplied = Results.in_scratch(spark, "grains"), _network(spark, sf_dir)
+    images = split_rows(materialize(_labelled(_usable(spark, sf_dir))), KEY, study.SPLIT)
+    study.train_and_save(images, KEY, supplied, results)
+    networks, figures = {"before": supplied, "after": Network.from_table(results.read("weights"), _SIDE)}, []
+    for stage in networks:
+        figures += [argmax(stage).alias(f"prediction_{stage}"), cross_entropy(stage, "label").alias(f"loss_{stage}")]
+    scored = images.withColumns({stage: logits(network) for stage, network in networks.items()})
+    return scored.select(KEY, "label", "subset", *figures)
+
+
 def image_score(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each usable image's class probabilities and prediction under the supplied network."""
     predictions = _scored(_usable(spark, sf_dir), sf_dir).select(KEY, "prediction", "confidence", "probabilities")

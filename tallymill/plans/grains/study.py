@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.operators.metrics import accuracy_by_class
@@ -12,13 +12,13 @@ from tallymill.operators.ranking import first_per_group
 from tallymill.operators.sampling import TEST, TRAIN, VALIDATION, SplitScheme, split_rows
 from tallymill.runtime.parallel import spread, task_slots
 from tallymill.runtime.sizes import broadcast_if_small
-from tallymill.sources.images import ImageFolder, with_channel_means
+from tallymill.sources.images import ImageFolder
 from tallymill.sources.tables import Results
 from tallymill.vision.explanations import Explainer, mean_masks, with_masks
-from tallymill.vision.network import Architecture
+from tallymill.vision.network import Architecture, Network
 from tallymill.vision.scoring import ImageModel, with_predictions
 from tallymill.vision.superpixels import with_segments
-from tallymill.vision.tensors import screen_tensors, to_tensors
+from tallymill.vision.tensors import as_tensor, screen_tensors
 from tallymill.vision.training import Schedule, Trained, train_network
 
 KEY = "image_id"
@@ -34,13 +34,30 @@ BUDGETS = (10, 50, 100)
 def scan_pictures(folder: ImageFolder, results: Results) -> DataFrame:
     """Write the labelled pictures with their mean colours, and the files that are set aside; return the first."""
     pictures, unreadable = folder.read()
-    return results.write_all(pictures=with_channel_means(pictures), unreadable_files=unreadable)["pictures"]
+    return results.write_all(pictures=pictures, unreadable_files=unreadable)["pictures"]
 
 
 def preprocess_pictures(folder: ImageFolder, results: Results, side: int = 128) -> DataFrame:
     """Write the labelled tensors, and the files that are set aside; return the first."""
-    pictures, unreadable = folder.read()
-    return results.write_all(tensors=to_tensors(pictures, side), unreadable_files=unreadable)["tensors"]
+    tensors, unreadable = folder.read(as_tensor(side))
+    return results.write_all(tensors=tensors, unreadable_files=unreadable)["tensors"]
+
+
+def predict_folder(folder: ImageFolder, weights: str, results_folder: str, side: int = SMALL_NETWORK.side) -> DataFrame:
+    """Classify a folder of pictures with saved ``weights``; ``differs`` flags those that seem to be in the wrong class."""
+    results, network = Results(folder.spark, results_folder), Network.from_table(folder.spark.read.parquet(weights), side)
+    tensors, unreadable = folder.read(as_tensor(side))
+    predictions = with_predictions(tensors, network).select(
+        "file_path",
+        "class_name",
+        "label",
+        "prediction",
+        _class_name(folder, F.col("prediction")).alias("predicted_class"),
+        "confidence",
+        "probabilities",
+        (F.col("prediction") != F.col("label")).alias("differs"),
+    )
+    return results.write_all(predictions=predictions, unreadable_files=unreadable)["predictions"]
 
 
 def run_grain_study(
@@ -58,18 +75,18 @@ def run_grain_study(
 
     predicted = with_predictions(images, network).select("file_path", "label", "subset", "prediction", "confidence")
     predictions = results.write("predictions", predicted)
-    variety = F.get(F.lit(folder.class_names).cast("array<string>"), F.col("class_label").try_cast("int"))
+    variety = _class_name(folder, F.col("class_label").try_cast("int"))
     accuracies = accuracy_by_class(predictions.where(F.col("subset") == TEST))
     results.write("test_accuracy", accuracies.withColumn("class_name", variety))
     return predictions
 
 
 def train_and_save(
-    images: DataFrame, key: str, architecture: Architecture, results: Results, schedule: Schedule | None = None
+    images: DataFrame, key: str, start: Architecture | Network, results: Results, schedule: Schedule | None = None
 ) -> Trained:
-    """Train on the split ``images``, and write the weights and the epoch history."""
+    """Train on the split ``images``, afresh or from a given network, and write the weights and the epoch history."""
     train, validation = (images.where(F.col("subset") == subset) for subset in (TRAIN, VALIDATION))
-    trained = train_network(train, validation, key, architecture, schedule)
+    trained = train_network(train, validation, key, start, schedule)
     results.write_all(weights=trained.network.to_table(results.spark), history=trained.history)
     return trained
 
@@ -106,3 +123,7 @@ def first_of_each(candidates: DataFrame, group: str, n: int, images: DataFrame,
 def explain(predicted: DataFrame, model: ImageModel, key: str = KEY) -> DataFrame:
     """Add each image's ``segments`` and their ``weights`` for its ``prediction``."""
     return Explainer(model).with_weights(with_segments(predicted, model.side), key)
+
+
+def _class_name(folder: ImageFolder, label: Column) -> Column:
+    return F.get(F.lit(folder.class_names).cast("array<string>"), label)

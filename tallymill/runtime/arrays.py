@@ -17,7 +17,7 @@ from tallymill.runtime.parallel import task_slots
 Partials = Callable[[pa.RecordBatch], Iterable[tuple[int, np.ndarray]]]
 Finish = Callable[[int, np.ndarray], np.ndarray]
 
-_KEYED_ARRAYS = "key long, numbers binary"
+_KEYED_ARRAYS = "key long, numbers binary, type string"
 _FAN_IN = 64
 _MAX_COLLECTED_NUMBERS = 2_000_000
 _MAX_BUFFERED_NUMBERS = 32_000_000
@@ -50,18 +50,6 @@ def matrix_to_lists(matrix: np.ndarray, nulls: np.ndarray | None = None) -> pa.L
     return pa.ListArray.from_arrays(offsets, matrix.reshape(-1), mask=None if nulls is None else pa.array(nulls))
 
 
-def bytes_to_matrix(values: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    """A column of equally long byte strings, one matrix row per string."""
-    fixed = pa.chunked_array(values).combine_chunks().cast(pa.binary(width))
-    return np.frombuffer(fixed.buffers()[1], np.uint8, len(fixed) * width, fixed.offset * width).reshape(-1, width)
-
-
-def matrix_to_bytes(matrix: np.ndarray) -> pa.Array:
-    """One byte string per row of small whole numbers. Spark moves these several times faster than arrays."""
-    buffer = pa.py_buffer(np.ascontiguousarray(matrix, np.uint8))
-    return pa.Array.from_buffers(pa.binary(matrix.shape[1]), len(matrix), [None, buffer]).cast(pa.binary())
-
-
 def in_tables(batches: Iterable[pa.RecordBatch], min_rows: int) -> Iterator[pa.Table]:
     """Gather batches into tables of ``min_rows`` or a little more; the last may have fewer."""
     waiting = []
@@ -111,14 +99,15 @@ class ArraySums:
     """
 
     def __init__(self, rows: DataFrame):
+        self.context = rows.sparkSession.sparkContext
         self._rows = rows
         self._n_partitions = rows.rdd.getNumPartitions()
 
     def run(self, partials: Partials, n_numbers: int, finish: Finish | None = None) -> dict[int, np.ndarray]:
         """Sum ``partials(batch)`` by key over all batches and return ``finish(key, total)`` for each key.
 
-        ``n_numbers`` bounds the combined length of all totals. Totals are flat float64 arrays; ``finish`` may shrink
-        them on the executors before they are collected.
+        ``n_numbers`` bounds the combined length of all totals. Totals are flat float64 arrays; ``finish`` may shorten
+        them, or narrow their type, on the executors before they are collected.
         """
         finish = finish or (lambda key, total: total)
         sums = self._rows.mapInArrow(lambda batches: _sum_in_task(batches, partials), _KEYED_ARRAYS)
@@ -159,12 +148,16 @@ def _sum_in_task(batches: Iterable[pa.RecordBatch], partials: Partials) -> Itera
 
 
 def _keyed_arrays(arrays: Mapping[int, np.ndarray]) -> pa.RecordBatch:
-    packed = [np.asarray(numbers, np.float64).tobytes() for numbers in arrays.values()]
-    return pa.record_batch({"key": pa.array(list(arrays), pa.int64()), "numbers": pa.array(packed, pa.binary())})
+    columns = {
+        "key": pa.array(list(arrays), pa.int64()),
+        "numbers": pa.array([numbers.tobytes() for numbers in arrays.values()], pa.binary()),
+        "type": pa.array([numbers.dtype.str for numbers in arrays.values()], pa.string()),
+    }
+    return pa.record_batch(columns)
 
 
 def _totals(table: pa.Table) -> dict[int, np.ndarray]:
     totals: dict[int, np.ndarray] = {}
-    for key, packed in zip(table["key"].to_pylist(), table["numbers"].to_pylist(), strict=True):
-        totals[key] = totals.get(key, 0.0) + np.frombuffer(packed)
+    for key, packed, kind in zip(*(table[name].to_pylist() for name in ("key", "numbers", "type")), strict=True):
+        totals[key] = totals.get(key, 0.0) + np.frombuffer(packed, kind)
     return totals

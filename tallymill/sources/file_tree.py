@@ -1,0 +1,77 @@
+"""Listing and opening every file under a folder, on the executors.
+
+Spark's own file sources pass over empty files and over names that start with a dot or an underscore, and fail on names
+with a colon. Jobs that must account for every file of somebody else's folder go through Arrow's file systems instead.
+"""
+
+from __future__ import annotations
+
+import math
+import re
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+from functools import reduce
+from itertools import batched
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyspark.sql import DataFrame, SparkSession
+
+from tallymill.runtime import files
+from tallymill.runtime.arrays import arrow_schema
+from tallymill.runtime.parallel import shuffle_width, task_slots
+from tallymill.runtime.scratch import materialize
+from tallymill.runtime.sizes import small_table
+
+_ENTRIES = "file_path string, size bigint, is_folder boolean"
+_ENTRIES_PER_BATCH = 10_000
+_FILES_PER_TASK = 5_000
+_BYTES_PER_TASK = 128 * 2**20
+
+
+@dataclass(frozen=True)
+class FileTree:
+    """A folder that tasks can reach: a local or mounted one, or one in HDFS, S3, GCS or Azure storage."""
+
+    uri: str
+
+    @classmethod
+    def at(cls, spark: SparkSession, folder: str) -> FileTree:
+        """The tree under a path as Spark understands it."""
+        return cls(re.sub("^s3[an]:", "s3:", quote(files.qualified(spark, folder), safe=":/@")))
+
+    def connect(self) -> tuple[FileSystem, str]:
+        """The file system, and the folder's path in it."""
+        file_system, root = FileSystem.from_uri(self.uri)
+        return file_system, root.rstrip("/")
+
+    def list(self, spark: SparkSession) -> DataFrame:
+        """The relative ``file_path`` and the ``size`` of every file. The folders of each level are listed in parallel."""
+        levels, folders, n_folders = [], small_table(spark, [("",)], "file_path string"), 1
+        while n_folders:
+            dealt = folders.repartition(min(n_folders, shuffle_width(spark)))
+            levels.append(materialize(dealt.mapInArrow(self._lister(), _ENTRIES)))
+            folders = levels[-1].where("is_folder").select("file_path")
+            n_folders = folders.count()
+        return reduce(DataFrame.union, levels).where("NOT is_folder").drop("is_folder")
+
+    def _lister(self):
+        entry = pa.struct(arrow_schema(_ENTRIES))
+
+        def list_folders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            file_system, root = self.connect()
+            folders = (f"{root}/{path}".rstrip("/") for batch in batches for path in batch["file_path"].to_pylist())
+            found = (info for folder in folders for info in file_system.get_file_info(FileSelector(folder)))
+            for some in batched(found, _ENTRIES_PER_BATCH):
+                rows = [(info.path[len(root) + 1 :], info.size or 0, info.type == FileType.Directory) for info in some]
+                yield pa.RecordBatch.from_struct_array(pa.array(rows, entry))
+
+        return list_folders
+
+
+def in_reading_tasks(pieces: DataFrame) -> DataFrame:
+    """Deal files, or pieces of files, with a ``size`` out to as many tasks as their number and bytes call for."""
+    n_pieces, n_bytes = pieces.selectExpr("count(*)", "coalesce(sum(size), 0)").first()
+    needed = math.ceil(max(n_pieces / _FILES_PER_TASK, n_bytes / _BYTES_PER_TASK))
+    return pieces.repartition(max(needed, min(n_pieces, task_slots(pieces.sparkSession)), 1))

@@ -1,99 +1,151 @@
-"""Folders of pictures with one subfolder per class, decoded by Spark's own image source."""
+"""Folders of pictures with one subfolder per class. Every file is read once, and either accepted or set aside."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import hashlib
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.text import position_in
-from tallymill.operators.cleaning import REASON, Screened, screen
+from tallymill.operators.cleaning import REASON, Screened
 from tallymill.runtime import files
-from tallymill.runtime.parallel import task_slots
-from tallymill.runtime.scratch import materialize
-from tallymill.runtime.sizes import broadcast_if_small
+from tallymill.runtime.arrays import arrow_schema
+from tallymill.runtime.scratch import materialize, scratch_folder
+from tallymill.sources.file_tree import FileTree, in_reading_tasks
+from tallymill.sources.png import decode_png
 
-PICTURE = ("height", "width", "levels")
-"""The columns of a decoded picture. ``levels`` has a byte per pixel and channel: grey, or blue, green, red, alpha."""
+_JPEG_ENDINGS = (".jpg", ".jpeg")
+# How a whole JPEG starts and ends. The decoder itself accepts some files that are cut off.
+_JPEG_START, _JPEG_END = b"\xff\xd8\xff", b"\xff\xd9"
+_FILES_PER_BATCH = 32
 
-# How a whole file of each format starts and ends. The decoder itself accepts some files that are cut off.
-_JPEG_MARKS = (b"\xff\xd8\xff", b"\xff\xd9")
-_FILE_MARKS = {".png": (b"\x89PNG\r\n\x1a\n", b"IEND\xaeB`\x82"), ".jpg": _JPEG_MARKS, ".jpeg": _JPEG_MARKS}
-# The bit depth and colour type of the PNGs that the decoder garbles: 16-bit grey, without and with transparency.
-_DEEP_GREY = (b"\x10\x00", b"\x10\x04")
-_PNG_DEPTH_POSITION = 25
-_SPLITS_PER_TASK = 32
+
+@dataclass(frozen=True)
+class Description:
+    """The ``columns`` that ``describe`` derives from a picture's (row, column, channel) samples of 8 or 16 bits."""
+
+    columns: str
+    describe: Callable[[np.ndarray], tuple]
+
+
+def rgb_levels(samples: np.ndarray) -> np.ndarray:
+    """Grey or colour samples as red, green and blue on the scale 0 to 255."""
+    return np.broadcast_to(samples / (np.iinfo(samples.dtype).max // 255), (*samples.shape[:2], 3))
+
+
+def _size_means_and_samples(samples: np.ndarray) -> tuple:
+    means = rgb_levels(samples).mean(axis=0).mean(axis=0)
+    return *samples.shape[:2], *means, samples.shape[2], 8 * samples.itemsize, samples.tobytes()
+
+
+WHOLE_PICTURE = Description(
+    "height int, width int, mean_red double, mean_green double, mean_blue double, channels int, bits int, samples binary",
+    _size_means_and_samples,
+)
 
 
 @dataclass(frozen=True)
 class ImageFolder:
-    """The pictures under ``root`` whose names have one of the ``endings``, in any case.
-
-    Spark's file sources skip empty files, and files and folders whose names start with a dot or an underscore.
-    """
+    """The pictures under ``root`` whose names have one of the ``endings``, in any case."""
 
     spark: SparkSession
     root: str
-    endings: Sequence[str] = tuple(_FILE_MARKS)
+    endings: Sequence[str] = (".png", *_JPEG_ENDINGS)
 
     @cached_property
     def class_names(self) -> list[str]:
         """The subfolders in code-point order, whatever they hold. A class's label is its place in this list."""
         return files.subfolders(self.spark, self.root)
 
-    def read(self) -> Screened:
-        """Each readable picture with its ``file_path``, ``class_name`` and ``label``; and the other files."""
-        faults = self._scan("binaryFile").select("file_path", self._fault())
-        decoded = self._scan("image").select("file_path", "image.*").withColumnRenamed("data", "levels")
-        checked = decoded.select("file_path", *PICTURE).join(broadcast_if_small(faults.dropna()), "file_path", "left")
-        screened = screen(materialize(checked), F.coalesce("fault", F.when(F.col("height") < 0, "cannot be decoded")))
-
-        class_name = F.substring_index("file_path", "/", 1)
-        label = position_in(class_name, self.class_names)
-        pictures = screened.accepted.select("file_path", class_name.alias("class_name"), label.alias("label"), *PICTURE)
-        return Screened(pictures, screened.rejected.select("file_path", REASON))
-
-    def _scan(self, source: str) -> DataFrame:
-        scan = self.spark.read.format(source).option("recursiveFileLookup", True).load(self.root)
-        # Spark gives a task only a few dozen files, however small, which would make every later output tiny too.
-        n_tasks = max(task_slots(self.spark), scan.rdd.getNumPartitions() // _SPLITS_PER_TASK)
-        return scan.select("*", self._relative_path()).coalesce(n_tasks)
-
-    def _relative_path(self) -> Column:
-        # Paths arrive as URIs, in which a plus sign stands for itself.
-        path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-        return F.substr(path, F.lit(len(files.qualified(self.spark, self.root).rstrip("/")) + 2)).alias("file_path")
-
-    def _fault(self) -> Column:
-        path, content = F.col("file_path"), F.col("content")
-        is_deep_grey = F.substring(content, _PNG_DEPTH_POSITION, 2).isin(*map(F.lit, _DEEP_GREY))
-        fault = F.when(~path.contains("/"), "outside the class folders")
-        for ending in self.endings:
-            start, end = _FILE_MARKS[ending]
-            is_whole = F.startswith(content, F.lit(start)) & F.contains(content, F.lit(end))
-            own_fault = F.when(~is_whole, "incomplete").when(is_deep_grey & F.lit(ending == ".png"), "16-bit grey")
-            fault = fault.when(F.lower(path).endswith(ending), own_fault)
-        return fault.otherwise("not a picture").alias("fault")
-
-
-def with_channel_means(pictures: DataFrame) -> DataFrame:
-    """Add ``mean_red``, ``mean_green`` and ``mean_blue``, on the scale 0 to 255."""
-
-    @F.arrow_udf("mean_red double, mean_green double, mean_blue double")
-    def channel_means(heights: pa.Array, widths: pa.Array, levels: pa.Array) -> pa.Array:
-        means = np.array([rgb.mean(axis=0).mean(axis=0) for rgb in rgb_levels(heights, widths, levels)])
-        return pa.StructArray.from_arrays(list(means.T), ["mean_red", "mean_green", "mean_blue"])
-
-    return pictures.withColumn("_means", channel_means(*PICTURE)).select(*pictures.columns, "_means.*")
-
-
-def rgb_levels(heights: pa.Array, widths: pa.Array, levels: pa.Array) -> Iterator[np.ndarray]:
-    """Each picture of a batch as a (row, column, channel) array of red, green and blue. Transparency is dropped."""
-    for height, width, packed in zip(heights.to_pylist(), widths.to_pylist(), levels, strict=True):
-        stored = np.frombuffer(packed.as_buffer(), np.uint8).reshape(height, width, -1)
-        yield np.broadcast_to(stored[:, :, 2::-1], (height, width, 3))
+    def read(self, description: Description = WHOLE_PICTURE) -> Screened:
+        """Each readable picture's ``file_path``, ``class_name``, ``label`` and description; and all other files.
+
+        A picture is described by the task that reads it, so only the description is ever stored.
+        """
+        tree, path = FileTree.at(self.spark, self.root), F.col("file_path")
+        ending = F.lower(F.regexp_extract(path, r"\.[^.]*\z", 0))
+        fault = F.when(~path.contains("/"), "outside the class folders").when(~ending.isin(*self.endings), "not a picture")
+        listed = tree.list(self.spark).withColumn(REASON, fault)
+        wanted, is_jpeg = listed.where(F.col(REASON).isNull()), ending.isin(*_JPEG_ENDINGS)
+
+        pictures = _described(in_reading_tasks(wanted.where(~is_jpeg)), partial(_read_pngs, tree), description)
+        if not wanted.where(is_jpeg).isEmpty():
+            pictures = pictures.union(_described(_decode_jpegs(wanted.where(is_jpeg), tree), _from_spark, description))
+        pictures, class_name = materialize(pictures), F.substring_index(path, "/", 1)
+        classes = class_name.alias("class_name"), position_in(class_name, self.class_names).alias("label")
+        accepted = pictures.where(F.col(REASON).isNull()).select(path, *classes, *pictures.columns[2:])
+        return Screened(accepted, listed.select(path, REASON).union(pictures.select(path, REASON)).dropna())
+
+
+_Decoded = Iterator[tuple[str, np.ndarray | str]]
+"""File paths, each with its samples or with the reason why it has none."""
+
+
+def _described(rows: DataFrame, decode: Callable[[pa.RecordBatch], _Decoded], description: Description) -> DataFrame:
+    columns = f"file_path string, {REASON} string, {description.columns}"
+    schema = arrow_schema(columns)
+
+    def record(path: str, found: np.ndarray | str) -> dict:
+        values = (path, found) if isinstance(found, str) else (path, None, *description.describe(found))
+        return dict(zip(schema.names, values, strict=False))
+
+    def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        records = (record(*decoded) for batch in batches for decoded in decode(batch))
+        return (pa.RecordBatch.from_pylist(list(some), schema) for some in batched(records, _FILES_PER_BATCH))
+
+    return rows.mapInArrow(describe, columns)
+
+
+def _read_pngs(tree: FileTree, batch: pa.RecordBatch) -> _Decoded:
+    for path, content in _contents(tree, batch):
+        try:
+            found = decode_png(content)
+        except ValueError as error:
+            found = str(error)
+        yield path, found
+
+
+def _decode_jpegs(listed: DataFrame, tree: FileTree) -> DataFrame:
+    """Spark's image source decodes JPEG but takes only plain file names, so the files are copied under such names."""
+    spark = listed.sparkSession
+    folder = scratch_folder(spark, "jpegs")
+    files.write_text(spark, f"{folder}/_started", "")
+    copies, columns = FileTree.at(spark, folder), "file_path string, name string"
+    schema = arrow_schema(columns)
+
+    def copy(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, root = copies.connect()
+        for batch in batches:
+            names = [hashlib.sha256(path.encode()).hexdigest() for path in batch["file_path"].to_pylist()]
+            for name, (_, content) in zip(names, _contents(tree, batch), strict=True):
+                if content.startswith(_JPEG_START) and _JPEG_END in content:
+                    with file_system.open_output_stream(f"{root}/{name}") as stream:
+                        stream.write(content)
+            yield pa.record_batch([batch["file_path"], names], schema=schema)
+
+    named = materialize(in_reading_tasks(listed).mapInArrow(copy, columns))
+    decoded = spark.read.format("image").load(folder).select(F.col("_metadata.file_name").alias("name"), "image.*")
+    return named.join(decoded, "name", "left")
+
+
+def _from_spark(batch: pa.RecordBatch) -> _Decoded:
+    for path, height, width, data in zip(*batch.select(["file_path", "height", "width", "data"]).columns, strict=True):
+        if (height.as_py() or 0) > 0:
+            blue_first = np.frombuffer(data.as_buffer(), np.uint8).reshape(height.as_py(), width.as_py(), -1)
+            yield path.as_py(), blue_first[:, :, 2::-1]
+        else:
+            yield path.as_py(), "incomplete or damaged"
+
+
+def _contents(tree: FileTree, batch: pa.RecordBatch) -> Iterator[tuple[str, bytes]]:
+    file_system, root = tree.connect()
+    for path in batch["file_path"].to_pylist():
+        with file_system.open_input_file(f"{root}/{path}") as stream:
+            yield path, stream.read()

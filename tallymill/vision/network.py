@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +18,8 @@ from tallymill.vision.layers import BLOCKS, KERNEL_SIDE, NORM_TENSORS, Tensors
 # Every task gets a copy of the weights, so their number is bounded.
 MAX_WEIGHTS = 100_000_000
 
-_TABLE = "tensor_name string, shape array<int>, weights array<double>"
+_TABLE = "tensor_name string, shape array<int>, weights array<double>, start int"
+_WEIGHTS_PER_ROW = 1_000_000
 _MAP_VALUES_PER_BATCH = 500_000
 _MIN_BATCH = 16
 
@@ -86,17 +88,27 @@ class Network:
 
     @classmethod
     def from_table(cls, table: DataFrame, side: int) -> Network:
-        """Load what :meth:`to_table` gives, taking the widths from the shapes. Missing or misshapen tensors raise."""
-        names = list(Architecture().shapes)
-        wanted = table.where(F.col("tensor_name").isin(names) & (F.array_size("weights") <= MAX_WEIGHTS))
-        rows = to_records(wanted.limit(len(names) + 1).toArrow())
-        tensors = {row.tensor_name: row.weights.reshape(row.shape) for row in rows}
-        if not len(rows) == len(tensors) == len(names):
-            raise ValueError(f"each tensor must be given once; missing: {sorted(set(names) - set(tensors))}")
+        """Load what :meth:`to_table` gives, taking the widths from the shapes. Missing or misshapen tensors raise.
+
+        A table that has every tensor in one row needs no ``start``.
+        """
+        names, pieces = list(Architecture().shapes), defaultdict(list)
+        wanted = table.where(F.col("tensor_name").isin(names))
+        if (wanted.agg(F.sum(F.array_size("weights"))).first()[0] or 0) > MAX_WEIGHTS:
+            raise TooLargeError(f"more than {MAX_WEIGHTS:,} weights")
+        for row in sorted(to_records(wanted.toArrow()), key=lambda row: getattr(row, "start", 0)):
+            pieces[row.tensor_name].append(row)
+        if missing := sorted(set(names) - set(pieces)):
+            raise ValueError(f"missing tensors: {missing}")
+        tensors = {name: np.hstack([row.weights for row in own]).reshape(own[0].shape) for name, own in pieces.items()}
         *widths, n_classes = (len(tensors[name]) for name in names if name.endswith("_weight"))
         return cls(Architecture(side, tuple(widths), n_classes), tensors)
 
     def to_table(self, spark: SparkSession) -> DataFrame:
-        """One row per tensor with its ``shape`` and its ``weights``, the last index running fastest."""
-        rows = [(name, tensor.shape, tensor.ravel().astype(np.float64)) for name, tensor in self.tensors.items()]
+        """Each tensor's ``shape`` and ``weights``, the last index running fastest, in rows of a bounded size."""
+        rows = [
+            (name, tensor.shape, tensor.ravel()[start : start + _WEIGHTS_PER_ROW].astype(np.float64), start)
+            for name, tensor in self.tensors.items()
+            for start in range(0, tensor.size, _WEIGHTS_PER_ROW)
+        ]
         return small_table(spark, rows, _TABLE)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -11,27 +10,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.operators.cleaning import Screened, screen
-from tallymill.runtime.arrays import in_slices, lists_to_matrix, matrix_to_lists
-from tallymill.sources.images import PICTURE, rgb_levels
+from tallymill.runtime.arrays import lists_to_matrix
+from tallymill.sources.images import Description, rgb_levels
 
 # The weights of red, green and blue in grey (ITU-R BT.601).
 _LUMA = np.array([0.299, 0.587, 0.114])
-_PICTURES_PER_BATCH = 128
+_MAX_CACHED_SIZES = 64
 
 
-def to_tensors(pictures: DataFrame, side: int = 128) -> DataFrame:
-    """Replace each decoded picture by its grey ``pixels``, resized to ``side`` by ``side`` and scaled to -1..1."""
+def as_tensor(side: int = 128) -> Description:
+    """Describes a picture by its grey ``pixels``, resized to ``side`` by ``side`` and scaled to -1..1."""
+    resamplers: dict[int, np.ndarray] = {}
 
-    def convert(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches, _PICTURES_PER_BATCH):
-            greys = (levels @ _LUMA for levels in rgb_levels(*(batch[name] for name in PICTURE)))
-            resized = [_resampler(len(grey), side) @ grey @ _resampler(len(grey.T), side).T for grey in greys]
-            pixels = np.clip(np.array(resized, np.float32) / 127.5 - 1, -1, 1)
-            yield batch.drop_columns(list(PICTURE)).append_column("pixels", matrix_to_lists(pixels))
+    def convert(samples: np.ndarray) -> tuple:
+        grey = rgb_levels(samples) @ _LUMA
+        if len(resamplers) > _MAX_CACHED_SIZES:
+            resamplers.clear()
+        resamplers.update({size: _resampler(size, side) for size in grey.shape if size not in resamplers})
+        resized = resamplers[grey.shape[0]] @ grey @ resamplers[grey.shape[1]].T
+        return side, side, np.clip(resized.astype(np.float32) / 127.5 - 1, -1, 1).ravel()
 
-    others = pictures.drop(*PICTURE)
-    tensors = pictures.mapInArrow(convert, f"{others.schema.toDDL()}, pixels array<float>")
-    return tensors.select(*others.columns, F.lit(side).alias("height"), F.lit(side).alias("width"), "pixels")
+    return Description("height int, width int, pixels array<float>", convert)
 
 
 def screen_tensors(images: DataFrame, side: int) -> Screened:

@@ -47,14 +47,13 @@ class Schedule:
 
     Attributes:
         batch_size: about how many images share the statistics of batch normalisation.
-        images_per_step: about how many images go into one step, until an epoch has ``max_steps_per_epoch``.
+        images_per_step: at most about how many images go into one step, whatever the size of the table.
     """
 
     epochs: int = 15
     initial_step: float = 0.001
     batch_size: int = 64
     images_per_step: int = 16_384
-    max_steps_per_epoch: int = 32
     seed: int = DEFAULT_SEED
 
 
@@ -72,13 +71,17 @@ class _Epoch(NamedTuple):
 
 
 def train_network(
-    train: DataFrame, validation: DataFrame, key: str, architecture: Architecture, schedule: Schedule | None = None
+    train: DataFrame, validation: DataFrame, key: str, start: Architecture | Network, schedule: Schedule | None = None
 ) -> Trained:
-    """Train from fresh weights on usable, labelled images. The ``validation`` images are only measured."""
+    """Train on usable, labelled images, from fresh weights for an architecture or from all tensors of a network.
+
+    The ``validation`` images are only measured. Without epochs or training images, the weights stay as they are.
+    """
     spark, schedule = train.sparkSession, schedule or Schedule()
     n_train, n_validation = run_together(spark, train.count, validation.count)
-    network = _fresh_network(architecture, schedule.seed)
-    if n_train:
+    network = start if isinstance(start, Network) else _fresh_network(start, schedule.seed)
+    architecture = network.architecture
+    if n_train and schedule.epochs:
         epochs = _run_epochs(network, _store_steps(train, key, n_train, architecture.side, schedule), schedule)
     else:
         epochs = [_Epoch(network, None, None)] * schedule.epochs
@@ -107,7 +110,7 @@ def _store_steps(train: DataFrame, key: str, n_train: int, side: int, schedule:
     """One row per batch and one folder per step, so that a step reads only its own images."""
     spark = train.sparkSession
     n_batches = math.ceil(n_train / schedule.batch_size)
-    n_steps = min(math.ceil(n_train / schedule.images_per_step), schedule.max_steps_per_epoch, n_batches)
+    n_steps = min(math.ceil(n_train / schedule.images_per_step), n_batches)
     tasks_per_step = max(task_slots(spark), math.ceil(n_train * side**2 / n_steps / _PIXELS_PER_TASK))
 
     hashed = seeded_hash(schedule.seed, "batch", key)
@@ -128,7 +131,7 @@ def _store_steps(train: DataFrame, key: str, n_train: int, side: int, schedule:
 def _run_epochs(network: Network, steps: Sequence[ArraySums], schedule: Schedule) -> Iterator[_Epoch]:
     """The pass that opens the next epoch also measures the norm statistics of the weights that closed this one."""
     architecture = network.architecture
-    weights = _pack(network.tensors, architecture)
+    weights = _pack(network.tensors, architecture).astype(np.float32)
     step_sizes, last_signs = np.full_like(weights, schedule.initial_step), np.zeros_like(weights)
     figures, sums = _measure(steps[0], weights, architecture)
     for _ in range(schedule.epochs):
@@ -149,21 +152,25 @@ def _run_epochs(network: Network, steps: Sequence[ArraySums], schedule: Schedule
 
 
 def _measure(step: ArraySums, weights: np.ndarray, architecture: Architecture) -> tuple[np.ndarray, np.ndarray]:
-    """The images, loss and right predictions of one step, and the packed sums of :func:`layers.learn_from`."""
-    breaks = range(3, 3 + len(weights), _NUMBERS_PER_SHUFFLE_KEY)
+    """The images, loss and right predictions of one step, and the packed sums of :func:`layers.learn_from`.
+
+    The weights go out once per executor and are released after the step. Sums come back in single precision.
+    """
+    size, shipped = 3 + len(weights), step.context.broadcast(weights)
 
     def learn(rows: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
-        tensors, total = _unpack(weights, architecture), np.zeros(3 + len(weights))
+        tensors, total = _unpack(shipped.value, architecture), np.zeros(size)
         for batch in to_records(rows):
             images = batch.pixels.reshape(-1, architecture.side, architecture.side)
             outcome = layers.learn_from(tensors, images, batch.labels)
             total[:3] += len(images), outcome.loss, outcome.n_correct
             total[3:] += _pack(outcome.tensors, architecture)
-        return enumerate(np.split(total, breaks))
+        return enumerate(np.split(total, range(3, size, _NUMBERS_PER_SHUFFLE_KEY)))
 
-    pieces = step.run(learn, len(weights))
-    total = np.concatenate([pieces[key] for key in sorted(pieces)]) if pieces else np.zeros(3 + len(weights))
-    return total[:3], total[3:]
+    pieces = step.run(learn, size, lambda key, total: total.astype(np.float32) if key else total)
+    shipped.destroy()
+    figures, *sums = [pieces[key] for key in sorted(pieces)] or (np.zeros(3), np.zeros_like(weights))
+    return figures, np.concatenate(sums)
 
 
 def _norm_statistics(moments: layers.Tensors) -> layers.Tensors:

@@ -9,16 +9,37 @@ import numpy as np
 _COLOUR_TYPES = {1: 0, 2: 4, 3: 2, 4: 6}
 
 
-def encode_png(levels):
-    """A (row, column, channel) array of bytes as a PNG file."""
+def encode_png(samples, depth=8, palette=None, interlaced=False, n_filters=5):
+    """A (row, column, channel) array as a PNG file, whose rows use the first ``n_filters`` filters in turn."""
 
     def chunk(kind, data):
         return struct.pack(">I", len(data)) + kind + data + struct.pack(">I", zlib.crc32(kind + data))
 
-    height, width, channels = levels.shape
-    header = struct.pack(">IIBB3x", width, height, 8, _COLOUR_TYPES[channels])
-    data = zlib.compress(b"".join(b"\0" + row.tobytes() for row in levels))
-    return b"\x89PNG\r\n\x1a\n" + chunk(b"IHDR", header) + chunk(b"IDAT", data) + chunk(b"IEND", b"")
+    def lines(part):
+        bits = part.reshape(len(part), -1, 1).astype(int) >> np.arange(depth)[::-1] & 1
+        rows, step = np.packbits(bits.reshape(len(part), -1), axis=1).astype(int), max(channels * depth // 8, 1)
+        padded = np.pad(rows, ((1, 0), (step, 0)))
+        left, above, corner = around = np.array([padded[1:, :-step], padded[:-1, step:], padded[:-1, :-step]])
+        nearest = np.choose(np.abs(left + above - corner - around).argmin(axis=0), around)
+        filtered = ((rows - [0 * rows, left, above, (left + above) // 2, nearest]) % 256).astype(np.uint8)
+        return b"".join(bytes([row % n_filters]) + filtered[row % n_filters, row].tobytes() for row in range(len(part)))
+
+    height, width, channels = samples.shape
+    passes = np.s_[::8, ::8], np.s_[::8, 4::8], np.s_[4::8, ::4], np.s_[::4, 2::4], np.s_[2::4, ::2], np.s_[::2, 1::2]
+    parts = [*(samples[own] for own in passes), samples[1::2]] if interlaced else [samples]
+    colour_type = _COLOUR_TYPES[channels] if palette is None else 3
+    chunks = [chunk(b"IHDR", struct.pack(">IIBB2xB", width, height, depth, colour_type, interlaced))]
+    chunks += [] if palette is None else [chunk(b"PLTE", palette.tobytes())]
+    chunks += [chunk(b"IDAT", zlib.compress(b"".join(lines(part) for part in parts if part.size))), chunk(b"IEND", b"")]
+    return b"\x89PNG\r\n\x1a\n" + b"".join(chunks)
+
+
+def encode_jpeg(spark, samples):
+    """The same as a JPEG file, by Java's own encoder."""
+    streams, images = spark._jvm.java.io, spark._jvm.javax.imageio.ImageIO
+    written = streams.ByteArrayOutputStream()
+    images.write(images.read(streams.ByteArrayInputStream(encode_png(samples))), "jpg", written)
+    return bytes(written.toByteArray())
 
 
 def resized_tensor(rgb, side):

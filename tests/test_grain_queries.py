@@ -142,5 +142,17 @@ def test_training_lowers_the_loss_and_saves_weights_that_score(spark, varied_dir
     assert (predictions == images.label).mean() >= 0.6
 
 
+def test_training_further_starts_from_the_supplied_network_and_lowers_its_loss(spark, small_dir, side_outputs):
+    rows = queries.image_classifier_finetune(spark, small_dir).toPandas().set_index("image_id")
+    images = read_pandas(small_dir, "grain_images").set_index("image_id").loc[rows.index]
+    tables = {"before": spark.read.parquet(f"{small_dir}/network_weights.parquet"), "after": side_outputs[0].read("weights")}
+    for stage, table in tables.items():
+        odds = class_probabilities(Network.from_table(table, 44).tensors, np.reshape(list(images.pixels), (-1, 44, 44)))
+        assert np.array_equal(rows[f"prediction_{stage}"], odds.argmax(axis=1))
+        assert np.allclose(rows[f"loss_{stage}"], -np.log(odds[range(len(rows)), rows.label]), atol=1e-5)
+    train = rows[rows.subset == "train"]
+    assert len(train) == 7 * len(rows) // 10 and train.loss_after.mean() < train.loss_before.mean()
+
+
 def test_training_reports_every_epoch_even_with_nothing_to_learn(spark, degenerate_dir):
     assert queries.image_classifier_train(spark, degenerate_dir).count() == 15

@@ -1,21 +1,25 @@
 """Picture folders, tensors, the network's gradients and the explanations."""
 
+from itertools import product
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tallymill.cli import main
 from tallymill.plans.grains.study import SMALL_NETWORK, explain, run_grain_study
-from tallymill.sources.images import ImageFolder, with_channel_means
+from tallymill.sources import images as image_source
+from tallymill.sources.images import ImageFolder, rgb_levels
+from tallymill.sources.png import decode_png
 from tallymill.sources.tables import read_table
 from tallymill.vision import layers
 from tallymill.vision.explanations import with_masks
 from tallymill.vision.network import Architecture, Network
 from tallymill.vision.scoring import with_predictions
-from tallymill.vision.tensors import to_tensors
-from tallymill.vision.training import Schedule
+from tallymill.vision.tensors import as_tensor
+from tallymill.vision.training import Schedule, train_network
 from tests.brute_force import class_probabilities
-from tests.pictures import encode_png, resized_tensor
+from tests.pictures import encode_jpeg, encode_png, resized_tensor
 from tests.support import assert_same_rows
 
 
@@ -34,25 +38,51 @@ def random_tensors(architecture):
     }
 
 
-def test_a_folder_gives_its_whole_pictures_and_sets_the_rest_aside(spark, tmp_path):
+@pytest.mark.parametrize("interlaced", [False, True])
+@pytest.mark.parametrize(("channels", "depth"), [(1, 1), (1, 2), (1, 4), *product((1, 2, 3, 4), (8, 16))])
+def test_every_kind_of_png_comes_back_on_the_scale_to_255(channels, depth, interlaced):
+    for shape, n_filters in product([(1, 1), (11, 1), (1, 13), (19, 10)], (3, 5)):
+        samples = np.random.default_rng(depth).integers(2**depth, size=(*shape, channels))
+        decoded = rgb_levels(decode_png(encode_png(samples, depth, None, interlaced, n_filters)))
+        assert np.allclose(decoded, samples[:, :, : 3 if channels > 2 else 1] * 255 / (2**depth - 1))
+        if channels == 1 and depth <= 8:
+            palette = np.random.default_rng(0).integers(256, size=(2**depth, 3), dtype=np.uint8)
+            assert np.array_equal(decode_png(encode_png(samples, depth, palette, interlaced)), palette[samples[:, :, 0]])
+
+
+def test_jpegs_are_read_under_any_name(spark, tmp_path):
+    whole = encode_jpeg(spark, np.tile([200, 100, 20], (16, 24, 1)))
+    root = write_files(tmp_path / "camera", {"a/_DSC 10:30.JPG": whole, "a/half.jpeg": whole[:-20], "a/empty.jpg": b""})
+    accepted, rejected = ImageFolder(spark, root).read()
+    assert_same_rows(accepted.drop("samples"), [("a/_DSC 10:30.JPG", "a", 0, 16, 24, 200, 100, 20, 3, 8)], 0.1)
+    assert sorted(row.file_path for row in rejected.collect()) == ["a/empty.jpg", "a/half.jpeg"]
+
+
+def test_a_folder_gives_its_whole_pictures_and_sets_the_rest_aside(spark, tmp_path, monkeypatch):
     random = np.random.default_rng(0)
     shapes = {"b/wide 1+1%.png": (9, 40, 3), "b/deep/grey.PNG": (30, 7, 1)}
     shapes |= {"é/alpha.png": (5, 5, 4), "é/dot.png": (1, 1, 2)}
+    shapes |= dict.fromkeys(["b/_DSC0001.png", "b/.hidden.png", "_/x.png", "b/scan 10:30.png", "b/16.png"], (3, 2, 1))
     pictures = {name: random.integers(256, size=shape, dtype=np.uint8) for name, shape in shapes.items()}
     whole = encode_png(pictures["é/alpha.png"])
     # The damaged files are made up for the test.
     others = {"B/notes.txt": b"text", "b/half.png": whole[:70], "b/endless.png": whole[:-4], "loose.png": whole}
     others["b/hollow.png"] = whole[:50] + whole[-12:]
+    others["b/empty.png"] = b""
     root = write_files(tmp_path / "a tree", {name: encode_png(levels) for name, levels in pictures.items()} | others)
+    write_files(tmp_path / "a tree", {"b/16.png": encode_png(257 * pictures["b/16.png"].astype(int), depth=16)})
+    n_reads = spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(image_source, "decode_png", lambda content: n_reads.add(1) or decode_png(content))
 
     accepted, rejected = ImageFolder(spark, root).read()
     assert sorted(row.file_path for row in rejected.collect()) == sorted(others)
     colours = {name: levels[:, :, [0, 1, 2] if levels.shape[2] > 2 else [0, 0, 0]] for name, levels in pictures.items()}
     expected = [
-        (name, name[0], "Bbé".index(name[0]), *rgb.shape[:2], *rgb.mean(axis=(0, 1))) for name, rgb in colours.items()
+        (name, name[0], "B_bé".index(name[0]), *rgb.shape[:2], *rgb.mean(axis=(0, 1))) for name, rgb in colours.items()
     ]
-    assert_same_rows(with_channel_means(accepted).drop("levels"), expected)
-    tensors = to_tensors(accepted, side=12).select("file_path", "pixels")
+    assert_same_rows(accepted.drop("channels", "bits", "samples"), expected)
+    assert n_reads.value == len(pictures | others) - len(["B/notes.txt", "loose.png"])
+    tensors = ImageFolder(spark, root).read(as_tensor(12)).accepted.select("file_path", "pixels")
     assert_same_rows(tensors, [(name, resized_tensor(rgb, 12)) for name, rgb in colours.items()], 1e-6)
 
 
@@ -94,8 +124,21 @@ def test_gradients_match_finite_differences():
         assert gradients[name].ravel() @ nudge.ravel() == pytest.approx((up.loss - down.loss) / 2, rel=1e-4, abs=1e-13)
 
 
-def test_the_full_size_network_flattens_to_36864_values():
-    assert Architecture().shapes["dense1_weight"] == (1024, 36_864)
+def test_the_full_size_network_takes_a_training_step_and_is_saved_in_bounded_rows(spark, results):
+    pixels = F.transform(F.sequence(F.lit(1), F.lit(128 * 128)), lambda at: F.sin(at * F.col("id")).cast("float"))
+    images = spark.range(1, 3).select("id", F.col("id").cast("int").alias("label"), pixels.alias("pixels"))
+    trained = train_network(images, images.limit(0), "id", Architecture(), Schedule(epochs=1)).network
+    stored = results.write("weights", trained.to_table(spark))
+    loaded = Network.from_table(stored, 128).tensors
+    assert loaded["dense1_weight"].shape == (1024, 36_864) and stored.agg(F.max(F.size("weights"))).first()[0] <= 10**6
+    assert np.allclose(np.abs(loaded["dense2_bias"]), Schedule.initial_step)
+    assert all(np.array_equal(loaded[name], tensor) for name, tensor in trained.tensors.items())
+
+
+def test_training_for_no_epochs_keeps_the_supplied_tensors(spark, small_dir):
+    supplied = Network.from_table(read_table(spark, small_dir, "network_weights"), SMALL_NETWORK.side)
+    images = read_table(spark, small_dir, "grain_images")
+    assert train_network(images, images, "image_id", supplied, Schedule(epochs=0)).network is supplied
 
 
 @pytest.mark.parametrize(
