@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_TOLERANCE = 1e-9
+
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One whole row per key: the last in ascending ``order``. Each task reduces its own rows before the shuffle."""
@@ -50,12 +54,19 @@ def merge_outcome(before: Column, incoming: Column) -> Column:
     )
 
 
-def upsert_with_outcomes(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The result of :func:`upsert` with each row's ``outcome``: inserted, updated, unchanged or untouched."""
-    values = F.struct(*(name for name in target.columns if name not in keys))
-    before, incoming = F.col("_before"), F.col("_incoming")
-    both = target.select(*keys, values.alias("_before")).join(
-        batch.select(*keys, values.alias("_incoming")), list(keys), "full"
-    )
-    merged = (name if name in keys else F.coalesce(incoming, before)[name].alias(name) for name in target.columns)
-    return both.select(*merged, merge_outcome(before, incoming).alias("outcome"))
+def with_outcomes(after: DataFrame, before: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each row of a table ``after`` a batch was merged in, with its ``outcome``, as :func:`merge_outcome` names them.
+
+    Doubles count as unchanged within a relative 1e-9, since a mean depends on the order of its terms.
+    """
+    keys, old = list(keys), F.col("_before")
+
+    def is_kept(name: str, kind: str) -> Column:
+        if kind == "double":
+            return F.abs(F.col(name) - old[name]) <= _TOLERANCE * F.greatest(F.abs(name), F.abs(old[name]))
+        return F.col(name).eqNullSafe(old[name])
+
+    rows = after.join(before.select(*keys, F.struct("*").alias("_before")), keys, "left")
+    rows = rows.join(batch.select(*keys, F.lit(True).alias("_incoming")), keys, "left")
+    is_same = F.when(old.isNotNull(), reduce(and_, (is_kept(*column) for column in after.dtypes)))
+    return rows.select(*after.columns, merge_outcome(is_same, F.col("_incoming")).alias("outcome"))

@@ -1,13 +1,16 @@
-"""The two answers that the warehouse serves: the song catalog and the genre table as JSON."""
+"""The answers that the warehouse serves: the song catalog, the genre table as JSON, and popularity against mood."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallymill.operators.joins import balanced_join
 from tallymill.operators.ranking import first_rows
 from tallymill.plans.music import schema
 from tallymill.plans.music.warehouse import Warehouse
+from tallymill.runtime.parallel import run_together
+from tallymill.runtime.scratch import materialize
 from tallymill.sources.json import read_json_records, write_json_records
 from tallymill.sources.tables import Results
 
@@ -38,14 +41,44 @@ def export_genres(warehouse: Warehouse, exports: Results) -> DataFrame:
     return read_json_records(warehouse.spark, write_json_records(genres, exports, "genres"), genres.schema)
 
 
+def popularity_and_mood(warehouse: Warehouse) -> DataFrame:
+    """Per stored genre: its artists, their songs and those songs' mean popularity, beside its listeners' mean scores.
+
+    Songs are summed per artist first, so an artist with very many meets each genre as a single row.
+    """
+    songs = warehouse.read(schema.SONGS)
+    per_artist = songs.groupBy("artist_id").agg(F.count("*").alias("n"), F.sum("popularity").alias("total"))
+    per_genre = (
+        balanced_join(warehouse.read(schema.ARTIST_GENRES), per_artist, ["artist_id"], "left")
+        .groupBy("genre_id")
+        .agg(F.count("*").alias("n_artists"), F.sum("n").alias("n_songs"), F.sum("total").alias("total"))
+    )
+    return warehouse.read(schema.GENRES).join(per_genre, "genre_id", "left").select(
+        "genre_id",
+        "fav_genre",
+        *(F.zeroifnull(name).alias(name) for name in ("n_artists", "n_songs")),
+        F.try_divide("total", "n_songs").alias("mean_popularity"),
+        F.col("count").alias("n_responses"),
+        *(name for name in schema.GENRE_MEANS if name != "age_mean"),
+    )
+
+
 def _describe(songs: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Genres and countries are gathered per artist first, so the large song table takes part in a single join."""
-    profiles = warehouse.read(schema.ARTISTS).select("artist_id", "artist_name")
-    for mapping, members, name in (
-        (schema.ARTIST_GENRES, schema.GENRES, "fav_genre"),
-        (schema.ARTIST_COUNTRIES, schema.COUNTRIES, "country"),
-    ):
+    """Genres and countries are combined per artist first, so the large song table takes part in a single join.
+
+    Every stored song has its artist. Both joins can multiply an artist's rows, so both are salted by their output.
+    """
+    artists, by = warehouse.read(schema.ARTISTS), ["artist_id"]
+
+    def listed(own: DataFrame, mapping: schema.Table, members: schema.Table, name: str) -> DataFrame:
         named = balanced_join(warehouse.read(mapping), warehouse.read(members).select(*members.key, name), members.key)
-        profiles = profiles.join(named.select("artist_id", name), "artist_id", "left")
-    described = balanced_join(songs.select("artist_id", "track_id", *_SONG_COLUMNS), profiles, ["artist_id"], "left")
+        return materialize(own.join(named.select(*by, name), by, "left"))
+
+    genres, countries = run_together(
+        warehouse.spark,
+        lambda: listed(artists.select(*by, "artist_name"), schema.ARTIST_GENRES, schema.GENRES, "fav_genre"),
+        lambda: listed(artists.select(by), schema.ARTIST_COUNTRIES, schema.COUNTRIES, "country"),
+    )
+    profiles = materialize(balanced_join(genres, countries, by, many_to_many=True))
+    described = balanced_join(songs.select(*by, "track_id", *_SONG_COLUMNS), profiles, by, many_to_many=True)
     return described.select(CATALOG_COLUMNS)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallymill.operators.cleaning import Screened
 from tallymill.operators.constraints import violations
 from tallymill.operators.joins import join_ignoring_case
-from tallymill.operators.merging import upsert_with_outcomes
+from tallymill.operators.merging import with_outcomes
 from tallymill.plans.music import artists, catalog, moods, playlists, schema, songs
 from tallymill.plans.music.refresh import audit_sources, catalog_load
 from tallymill.plans.music.replay import DailyReplay
@@ -90,14 +90,18 @@ def song_catalog_first_ten(spark: SparkSession, sf_dir: str) -> DataFrame:
     return catalog.export_catalog_head(_catalog_warehouse(spark, sf_dir), Results.in_scratch(spark, "exports"))
 
 
+def genre_popularity_and_mood(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each stored genre's song popularity beside the mood scores of the people who favour it."""
+    return catalog.popularity_and_mood(_catalog_warehouse(spark, sf_dir))
+
+
 def songs_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Merge all pulled tracks into a copy of the stored songs; each song comes with what the merge did to it."""
+    """Merge all pulled tracks into a copy of the stored songs; each is read back with what the merge did to it."""
     warehouse = _new_warehouse(spark)
     before = _load(warehouse, schema.SONGS, read_table(spark, sf_dir, "stored_songs"))
     rows = songs.song_rows(read_table(spark, sf_dir, "staged_tracks"), songs.PULL_ORDER)
     batch = materialize(rows.accepted.select(*schema.SONGS.columns))
-    _load(warehouse, schema.SONGS, batch, rows.rejected)
-    return upsert_with_outcomes(before, batch, schema.SONGS.key)
+    return with_outcomes(_load(warehouse, schema.SONGS, batch, rows.rejected), before, batch, schema.SONGS.key)
 
 
 def songs_daily_replay(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallymill.operators.cleaning import Screened
 from tallymill.operators.constraints import Rules, violation_report
-from tallymill.plans.music import artists, moods, playlists, schema, songs
+from tallymill.operators.merging import with_outcomes
+from tallymill.plans.music import artists, exports, moods, playlists, schema, songs
 from tallymill.plans.music.warehouse import Load, Warehouse
 from tallymill.runtime.parallel import map_together, run_together
 from tallymill.runtime.scratch import materialize
@@ -35,6 +36,14 @@ _SOURCE_RULES = {
         max_length={**schema.GENRES.max_length, **schema.ANSWERS.max_length},
     ),
 }
+# The text and the number by which a report shows a row of each table.
+_SHOWN = {
+    schema.ARTISTS.name: ("artist_name", "plays"),
+    schema.SONGS.name: ("track_name", "popularity"),
+    schema.GENRES.name: ("fav_genre", "count"),
+    schema.ANSWERS.name: ("music_effects", "anxiety"),
+    schema.COUNTRIES.name: ("country", "NULL"),
+}
 
 
 def refresh_warehouse(
@@ -54,19 +63,63 @@ def refresh_warehouse(
     )
 
 
+def refresh_from_exports(
+    spark: SparkSession,
+    pages_folder: str,
+    artists_folder: str,
+    responses_folder: str,
+    location: str,
+    database: str = "music",
+) -> DataFrame:
+    """Load a day's playlist pages and raw CSV exports into a warehouse; return what that did to every stored row.
+
+    A record's position in its export serves as its id. Unusable files and records go to the quarantine. The result has
+    each row's ``table_name``, ``row_key`` and ``outcome``, with a ``name`` and an ``amount`` to know it by.
+    """
+    warehouse = Warehouse(spark, location, database)
+    catalog, responses = run_together(
+        spark,
+        lambda: exports.read_artist_export(spark, artists_folder),
+        lambda: exports.read_response_export(spark, responses_folder),
+    )
+    # Records that are not ok hold only nulls. They enter no table, but keep their place in the numbering.
+    load = _checked_load(
+        warehouse,
+        read_json_records(spark, pages_folder, schema.PAGE_SCHEMA),
+        catalog.records.withColumnRenamed("position", "entry_id"),
+        responses.records.withColumnRenamed("position", "response_id"),
+    )
+    for name, export in (("artist", catalog), ("response", responses)):
+        load |= Load({}, {f"{name}_files": export.rejected_files, f"{name}_records": export.rejected_records})
+    before = {name: warehouse.read(table) for name, table in schema.TABLES.items()}
+    warehouse.store(load)
+
+    def report(table: schema.Table) -> DataFrame:
+        name, amount = _SHOWN.get(table.name, ("NULL", "NULL"))
+        return with_outcomes(warehouse.read(table), before[table.name], load.batches[table.name], table.key).select(
+            F.lit(table.name).alias("table_name"),
+            F.concat_ws(":", *table.key).alias("row_key"),
+            "outcome",
+            F.expr(name).cast("string").alias("name"),
+            F.expr(amount).cast("bigint").alias("amount"),
+        )
+
+    return reduce(DataFrame.union, map(report, schema.TABLES.values()))
+
+
 def load_warehouse(warehouse: Warehouse, pages: DataFrame, catalog: DataFrame, responses: DataFrame) -> DataFrame:
     """Load the three sources into all seven tables, and return the row counts.
 
     Every batch is complete and checked before the first table is written. The load never deletes a row, so running
     it again, also after a stop, gives the same tables.
     """
-    spark = warehouse.spark
+    warehouse.store(_checked_load(warehouse, pages, catalog, responses))
+    return warehouse.row_counts()
 
-    def stage() -> Screened:
-        staged = playlists.stage_tracks(pages, warehouse.staging)
-        return staged._replace(accepted=materialize(staged.accepted))
 
-    # Tracks and responses each feed several tables, and parsing CSV again would cost more than storing the rows.
+def _checked_load(warehouse: Warehouse, pages: DataFrame, catalog: DataFrame, responses: DataFrame) -> Load:
+    spark, stage = warehouse.spark, partial(playlists.stage_tracks, pages, warehouse.staging)
+    # The responses feed several tables, and parsing them again would cost more than storing the rows.
     tracks, responses, _ = run_together(spark, stage, partial(materialize, responses), warehouse.create)
     load, answers = run_together(
         spark,
@@ -77,8 +130,7 @@ def load_warehouse(warehouse: Warehouse, pages: DataFrame, catalog: DataFrame, r
     load |= Load({schema.ANSWERS.name: answers.accepted}, rejected)
     load |= Load(dict(zip(load.batches, map_together(spark, materialize, load.batches.values()), strict=True)))
     warehouse.check(load)
-    warehouse.store(load)
-    return warehouse.row_counts()
+    return load
 
 
 def catalog_load(tracks: DataFrame, order: Sequence[str], catalog: DataFrame, responses: DataFrame) -> Load:

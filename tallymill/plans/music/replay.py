@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallymill.operators.merging import latest_per_key, merge_outcome
-from tallymill.plans.music.schema import SONGS
+from tallymill.plans.music.schema import SONGS, TRACK_SCHEMA
 from tallymill.plans.music.songs import PULL_ORDER, track_fault, with_song_columns
 from tallymill.runtime.parallel import run_together
 from tallymill.runtime.scratch import materialize
@@ -22,7 +22,7 @@ _FIGURES = (
     "load_date date, n_staged bigint, n_rejected bigint, "
     "n_inserted bigint, n_updated bigint, n_unchanged bigint, n_songs bigint"
 )
-_LOADED = "load_date date"
+_LOADED = "load_date date, last_row_id bigint"
 _CALENDAR_DAYS = datetime.date.max.toordinal()
 
 
@@ -32,6 +32,9 @@ class DailyReplay:
 
     A day's figures are recorded before its songs are merged, and the day is marked as loaded after. A restart thus
     begins at the first unmarked day, and figures are never taken from a table that already holds their day.
+
+    A row that arrives after its day or a later one was loaded could undo newer versions of its song. It is kept in
+    :meth:`late_rows` instead, and a replay into a fresh table counts it toward its own day.
     """
 
     songs: KeyedTable
@@ -49,19 +52,35 @@ class DailyReplay:
     def _loaded(self) -> KeyedTable:
         return KeyedTable(self._spark, f"{self.ledger_folder}/loaded_days", _LOADED, ["load_date"])
 
+    @property
+    def _late(self) -> KeyedTable:
+        return KeyedTable(self._spark, f"{self.ledger_folder}/late_rows", TRACK_SCHEMA, ["row_id"])
+
     def run(self, staged: DataFrame, days_per_commit: int = 31) -> DataFrame:
         """Load every day of ``pulled_at`` that is not loaded yet, and return the figures of all days so far.
 
-        The song table is rewritten once per ``days_per_commit`` days. The figures do not depend on that setting.
+        The song table gets one batch per ``days_per_commit`` days. The figures do not depend on that setting.
         """
-        staged = staged.withColumns({"load_date": F.to_date("pulled_at"), "fault": track_fault(staged)})
-        per_day = staged.groupBy("load_date").agg(F.count("*"), F.count("fault"))
-        pending = per_day.join(self._loaded.read(), "load_date", "left_anti")
-        row_counts = {day: counts for day, *counts in collect_at_most(pending, _CALENDAR_DAYS, "days")}
-        for days in batched(sorted(row_counts), days_per_commit):
-            self._commit(staged, {day: row_counts[day] for day in days})
+        loaded = self._loaded.read()
+        last_day = loaded.agg(F.max("load_date")).first()[0]
+        dated = staged.withColumns({"load_date": F.to_date("pulled_at"), "fault": track_fault(staged)})
+        if last_day is not None:
+            # Row ids rise in order of arrival, and the ledger has at most one row per calendar day.
+            past = dated.where(F.col("load_date") <= last_day).join(F.broadcast(loaded), "load_date", "left")
+            late = past.where(F.col("last_row_id").isNull() | (F.col("row_id") > F.col("last_row_id")))
+            self._late.insert_missing(late)
+            dated = dated.where(F.col("load_date") > last_day)
+
+        per_day = dated.groupBy("load_date").agg(F.count("*"), F.count("fault"), F.max("row_id"))
+        for days in batched(sorted(collect_at_most(per_day, _CALENDAR_DAYS, "days")), days_per_commit):
+            self._commit(dated, {day: counts for day, *counts, _ in days})
+            self._loaded.insert_missing(small_table(self._spark, [(day, last) for day, *_, last in days], _LOADED))
         return self._figures.read()
 
+    def late_rows(self) -> DataFrame:
+        """The staged rows that came too late to be loaded."""
+        return self._late.read()
+
     def _commit(self, staged: DataFrame, row_counts: dict[datetime.date, Sequence[int]]) -> None:
         valid = staged.where(F.col("load_date").isin(*row_counts) & F.col("fault").isNull())
         winners = with_song_columns(latest_per_key(valid, ["load_date", *SONGS.key], PULL_ORDER))
@@ -77,7 +96,6 @@ class DailyReplay:
 
         self._figures.insert_missing(small_table(self._spark, figures, _FIGURES))
         self.songs.upsert(latest_per_key(versions, SONGS.key, ["load_date"]))
-        self._loaded.insert_missing(small_table(self._spark, zip(row_counts), _LOADED))
 
 
 def _count_outcomes(stored: DataFrame, versions: DataFrame) -> dict[tuple[datetime.date, str], int]:

@@ -119,6 +119,13 @@ SONG_CATALOG_FIRST_TEN = f"""{_WAREHOUSE}
            *
     FROM described QUALIFY position <= 10"""
 
+GENRE_POPULARITY_AND_MOOD = f"""{_WAREHOUSE}
+    SELECT genre_id, fav_genre, count(DISTINCT artist_id) AS n_artists, count(track_id) AS n_songs,
+           avg(popularity) AS mean_popularity, "count" AS n_responses,
+           hours_mean, effects_mean, anxiety_mean, depression_mean, insomnia_mean
+    FROM genre_results LEFT JOIN artist_genres_mapping USING (genre_id) LEFT JOIN songs USING (artist_id)
+    GROUP BY ALL"""
+
 ORPHAN_TRACKS = f"""{_WAREHOUSE}
     SELECT artist_name, track_id, track_name, artist_id, count(*) AS n_rows FROM tracks
     WHERE artist_name IS NULL OR artist_id NOT IN (SELECT artist_id FROM kept) GROUP BY ALL"""

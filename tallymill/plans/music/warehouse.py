@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.functions.columns import quoted
 from tallymill.operators.constraints import require_clean, violation_report
 from tallymill.plans.music.schema import TABLES, Table
 from tallymill.runtime.parallel import map_together, run_together
@@ -32,7 +33,8 @@ class Load:
 class Warehouse:
     """Seven keyed tables under ``location``, beside the staging and quarantine folders of the last load.
 
-    With a ``database``, the tables are also kept registered in the session's catalog for use from SQL.
+    With a ``database``, they are also kept in the session's catalog for use from SQL: each table's last full copy as
+    ``<name>_stored``, and under the name itself a view that merges in the batches since.
     """
 
     spark: SparkSession
@@ -56,7 +58,7 @@ class Warehouse:
         self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) LOCATION ?", [self.database, self.location])
         for table in TABLES.values():
             statement = f"CREATE TABLE IF NOT EXISTS IDENTIFIER(?) ({table.ddl}) USING parquet LOCATION ?"
-            self.spark.sql(statement, [self._catalog_name(table), f"{self.location}/{table.name}/empty"])
+            self.spark.sql(statement, [self._stored_name(table), f"{self.location}/{table.name}/empty"])
 
     def storage(self, table: Table) -> KeyedTable:
         """The stored form of one table."""
@@ -109,7 +111,9 @@ class Warehouse:
         else:
             storage.upsert(batch)
         if self.database is not None:
-            self.spark.sql("ALTER TABLE IDENTIFIER(?) SET LOCATION ?", [self._catalog_name(table), storage.compact()])
+            stored, view = self._stored_name(table), f"{quoted(self.database)}.{table.name}"
+            self.spark.sql("ALTER TABLE IDENTIFIER(?) SET LOCATION ?", [stored, storage.full_copy()])
+            self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {storage.as_sql(stored)}")
 
-    def _catalog_name(self, table: Table) -> str:
-        return f"{self.database}.{table.name}"
+    def _stored_name(self, table: Table) -> str:
+        return f"{quoted(self.database)}.{table.name}_stored"

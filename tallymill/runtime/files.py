@@ -30,6 +30,12 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location) if entry.isDirectory())
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files in a folder."""
+    file_system, location = _resolve(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write one small file, such as a model's settings."""
     file_system, location = _resolve(spark, path)

@@ -31,14 +31,18 @@ def with_json_field(df: DataFrame, document: str, field: str, data_type: str) ->
     """Add the top-level ``field`` of the JSON text in column ``document``, typed as ``data_type``.
 
     It is null unless the whole text is one well-formed object that has such a field. Further down, a part of the wrong
-    shape becomes null on its own and does not cost its neighbours, as it would with ``from_json``.
+    shape becomes null on its own and does not cost its neighbours, as it would with ``from_json``. Where an object
+    repeats a key, the last one wins; Spark offers that only as a setting of the session, which this turns on.
     """
-    # Spark stops reading at the end of the first value. Inside a wrapper, anything after that value is an error.
-    wrapped = F.concat(F.lit('{"document":'), F.col(document), F.lit(',"complete":true}'))
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", True)
+    # Spark stops reading at the end of the first value. So the text goes into an array, ahead of its own digest, which
+    # it cannot contain: that is the second element only if the text was exactly one value.
+    digest = F.md5(document)
+    wrapped = F.concat(F.lit("["), F.col(document), F.lit(',"'), digest, F.lit('"]'))
 
     def part(path: str, kind: str) -> Column:
         return F.try_variant_get("_parsed", path, kind)
 
-    value = F.when(part("$.complete", "boolean"), part(f"$.document.{field}", data_type))
+    value = F.when(part("$[1]", "string") == digest, part(f"$[0].{field}", data_type))
     parsed = df.withColumn("_parsed", opaque(F.try_parse_json(wrapped)))
     return parsed.withColumn(field, opaque(value)).drop("_parsed")

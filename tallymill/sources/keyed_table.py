@@ -1,36 +1,48 @@
-"""A Parquet table with a key, which a stopped write cannot damage."""
+"""A Parquet table with a key, which a stopped write cannot damage and a small write does not rewrite."""
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallymill.functions.columns import quoted
 from tallymill.operators import merging
 from tallymill.runtime import files
 from tallymill.runtime.sizes import small_table
 
-_VERSION_NAME = re.compile(r"(\d{9})-(full|changes)")
+_FULL, _CHANGES, _ADDITIONS = "full", "changes", "additions"
+# Between rows of one key, a later change beats an earlier one and the full copy; additions lose in the same order.
+_DIRECTION = {_FULL: 0, _CHANGES: 1, _ADDITIONS: -1}
+_LIVE, _END, _LATEST = "_live", "end", "_latest"
+# The waiting batches are folded into a new full copy once they have this share of its bytes.
+_REWRITE_SHARE = 0.5
+
+
+class _Version(NamedTuple):
+    number: int
+    kind: str
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """Numbered folders under ``location``: a full copy of the table, then the batches upserted since.
+    """Numbered folders under ``location``: a full copy of the table, and batches that are merged when it is read.
 
-    Every write goes to a new folder, which counts only once Spark has marked it complete. Readers therefore always see
-    a whole table, and repeating a write is harmless. There must be one writer at a time.
+    A write stores its batch and reads nothing else. The table is rewritten only when the waiting batches come near its
+    own size, so over time a load costs what its batches cost. A folder counts once it holds the list of the folders
+    that make up the table with it. Readers therefore always see a whole table, and repeating a write is harmless. There
+    must be one writer at a time.
 
     Attributes:
         schema: the columns, in DDL.
         key: the columns that identify a row.
         order: columns by which a later row beats an earlier one. Without them, the last upsert wins.
-        max_pending: how many batches may wait before they are merged into a new full copy. Streams raise it so that
-            a small batch does not rewrite a large table.
+        max_pending: how many batches may wait before they are merged into one.
     """
 
     spark: SparkSession
@@ -38,74 +50,120 @@ class KeyedTable:
     schema: str
     key: Sequence[str]
     order: Sequence[str] = ()
-    max_pending: int = 0
+    max_pending: int = 8
 
     def read(self) -> DataFrame:
         """The table as it is now."""
-        return self._merge(self._live_versions())
+        return self._merge(self._live())
 
     def exists(self) -> bool:
         """Whether anything has been written, be it no rows."""
-        return bool(self._live_versions())
+        return bool(self._live())
 
     def upsert(self, batch: DataFrame) -> None:
         """Insert new keys, overwrite known ones and delete nothing. ``batch`` has one row per key."""
-        n_live = len(self._live_versions())
-        self._write(batch, "changes" if n_live else "full")
-        if n_live > self.max_pending:
-            self.compact()
+        self._add(batch, _CHANGES)
 
     def insert_missing(self, batch: DataFrame) -> None:
-        """Append the rows whose key is not stored yet; stored rows never change.
-
-        A stop may leave part of the batch appended, and repeating the call adds exactly the rest.
-        """
-        live = self._live_versions()
-        unseen = merging.unseen_rows(self._merge(live), self._conform(batch), self.key)
-        if live:
-            unseen.write.mode("append").parquet(live[0])
-        else:
-            self._write(unseen, "full")
+        """Add one row for each key that is not stored yet; stored rows never change."""
+        if self.order:
+            raise ValueError("in a table with an order, the later row wins: use upsert")
+        self._add(self._conform(batch).dropDuplicates(list(self.key)), _ADDITIONS)
 
     def compact(self) -> str:
         """Merge any waiting batches into a full copy and return its folder, which any Parquet reader can use."""
-        live = self._live_versions()
-        return live[0] if len(live) == 1 else self._write(self._merge(live), "full")
+        live = self._live()
+        return self._folder((live if len(live) == 1 else self._write(self._merge(live), _FULL, []))[0].number)
+
+    def full_copy(self) -> str:
+        """The folder of the last full copy, without the batches since."""
+        return self._folder(self._live()[0].number)
+
+    def as_sql(self, full_copy: str) -> str:
+        """A query for the table as it is now, given the SQL name of its :meth:`full_copy`."""
+        if self.order:
+            raise ValueError("a table with an order has to be compacted for SQL")
+        sources = [
+            full_copy if version.kind == _FULL else f"parquet.{quoted(self._folder(version.number))}"
+            for version in sorted(self._live() or [_Version(0, _FULL)], key=_precedence, reverse=True)
+        ]
+        columns, key = (", ".join(map(quoted, names)) for names in (StructType.fromDDL(self.schema).names, self.key))
+        return " UNION ALL ".join(
+            f"SELECT {columns} FROM {source}" + "".join(f" ANTI JOIN {winner} USING ({key})" for winner in sources[:rank])
+            for rank, source in enumerate(sources)
+        )
 
     def superseded_folders(self) -> list[str]:
         """Folders that new readers no longer need, for a retention job to expire."""
-        live = self._live_versions()
-        return [folder for folder in self._version_folders() if live and folder < live[0]]
-
-    def _version_folders(self) -> list[str]:
-        names = filter(_VERSION_NAME.fullmatch, files.subfolders(self.spark, self.location))
-        return [f"{self.location}/{name}" for name in names]
-
-    def _live_versions(self) -> list[str]:
-        """The last complete full copy, followed by the complete batches written after it."""
-        live = []
-        for folder in reversed(self._version_folders()):
-            if files.exists(self.spark, f"{folder}/_SUCCESS"):
-                live.insert(0, folder)
-                if folder.endswith("full"):
-                    break
-        return live
+        live = {version.number for version in self._live()}
+        numbers = map(int, filter(str.isdigit, files.subfolders(self.spark, self.location)))
+        return [self._folder(number) for number in numbers if number < max(live, default=0) and number not in live]
+
+    def _add(self, batch: DataFrame, kind: str) -> None:
+        before = self._live()
+        full, *pending = live = self._write(batch, kind if before else _FULL, before)
+        if len(pending) > 1 and sum(map(self._size, pending)) >= _REWRITE_SHARE * self._size(full):
+            self.compact()
+        elif len(pending) > self.max_pending:
+            alike = [version for version in pending if version.kind == kind]
+            self._write(self._winners(alike), kind, [version for version in live if version not in alike])
 
-    def _merge(self, folders: Sequence[str]) -> DataFrame:
-        if not folders:
+    def _merge(self, live: Sequence[_Version]) -> DataFrame:
+        """The full copy only passes through joins with the batches, which need no shuffle while those are small."""
+        if not live:
             return small_table(self.spark, [], self.schema)
-        stored, *batches = (self.spark.read.schema(self.schema).parquet(folder) for folder in folders)
-        if len(batches) > 1:
-            numbered = (batch.withColumn("_arrival", F.lit(number)) for number, batch in enumerate(batches))
-            latest = merging.latest_per_key(reduce(DataFrame.union, numbered), self.key, [*self.order, "_arrival"])
-            batches = [latest.drop("_arrival")]
-        return merging.upsert(stored, batches[0], self.key, self.order) if batches else stored
+        table = self._winners(live[:1])
+        if additions := [version for version in live if version.kind == _ADDITIONS]:
+            table = table.unionByName(merging.unseen_rows(table, self._winners(additions), self.key))
+        if changes := [version for version in live if version.kind == _CHANGES]:
+            table = merging.upsert(table, self._winners(changes), self.key, self.order)
+        return table
+
+    def _winners(self, versions: Sequence[_Version]) -> DataFrame:
+        tables = [self.spark.read.schema(self.schema).parquet(self._folder(version.number)) for version in versions]
+        if len(tables) == 1:
+            return tables[0]
+        ranked = (own.withColumn("_rank", F.lit(_precedence(it))) for own, it in zip(tables, versions, strict=True))
+        return merging.latest_per_key(reduce(DataFrame.union, ranked), self.key, [*self.order, "_rank"]).drop("_rank")
+
+    def _live(self) -> list[_Version]:
+        """The full copy and then the batches, as listed by the last write that finished."""
+        for number in range(self._last_number(), 0, -1):
+            *entries, last = self._lines(f"{self._folder(number)}/{_LIVE}")
+            if last == _END:
+                return [_Version(int(listed), kind) for listed, kind in map(str.split, entries)]
+        return []
+
+    def _last_number(self) -> int:
+        """The highest folder, finished or not. A note of it saves listing all that were ever written."""
+        noted = self._lines(f"{self.location}/{_LATEST}")
+        names = noted[:1] if noted[-1] == _END else filter(str.isdigit, files.subfolders(self.spark, self.location))
+        number = max(map(int, names), default=0)
+        while files.exists(self.spark, self._folder(number + 1)):
+            number += 1
+        return number
+
+    def _write(self, df: DataFrame, kind: str, kept: Sequence[_Version]) -> list[_Version]:
+        number = self._last_number() + 1
+        live = [*kept, _Version(number, kind)]
+        files.write_text(self.spark, f"{self.location}/{_LATEST}", f"{number}\n{_END}")
+        self._conform(df).write.parquet(self._folder(number))
+        listing = "".join(f"{version.number} {version.kind}\n" for version in live) + _END
+        files.write_text(self.spark, f"{self._folder(number)}/{_LIVE}", listing)
+        return live
 
     def _conform(self, df: DataFrame) -> DataFrame:
         return df.to(StructType.fromDDL(self.schema))
 
-    def _write(self, df: DataFrame, kind: str) -> str:
-        numbers = [int(_VERSION_NAME.search(folder.rpartition("/")[2])[1]) for folder in self._version_folders()]
-        folder = f"{self.location}/{max(numbers, default=0) + 1:09d}-{kind}"
-        self._conform(df).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
-        return folder
+    def _folder(self, number: int) -> str:
+        return f"{self.location}/{number:09d}"
+
+    def _size(self, version: _Version) -> int:
+        return files.total_bytes(self.spark, self._folder(version.number))
+
+    def _lines(self, path: str) -> list[str]:
+        return files.read_text(self.spark, path).split("\n") if files.exists(self.spark, path) else [""]
+
+
+def _precedence(version: _Version) -> int:
+    return _DIRECTION[version.kind] * version.number

@@ -7,13 +7,9 @@ from datetime import datetime, timedelta
 import numpy as np
 
 from tallymill.plans.grains.study import IMAGE_SCHEMA
-from tallymill.plans.music.schema import CATALOG_SCHEMA, PAGE_SCHEMA, RESPONSE_SCHEMA, SONGS
+from tallymill.plans.music.schema import CATALOG_SCHEMA, PAGE_SCHEMA, RESPONSE_SCHEMA, SONGS, TRACK_SCHEMA
 from tests.support import INF, NAN, write_table
 
-TRACK_SCHEMA = (
-    "row_id bigint, pulled_at timestamp_ntz, artist_name string, track_name string, track_id string, popularity int, "
-    "album_name string, album_or_single string, release_date string"
-)
 VEHICLE_SCHEMA = (
     "vehicle_id bigint, mpg double, cylinders int, displacement double, horsepower double, weight double, "
     "acceleration double, model_year int, origin int, car_name string"

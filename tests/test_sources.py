@@ -1,5 +1,7 @@
 """Files in and out, and keyed tables."""
 
+import csv
+import io
 from pathlib import Path
 
 import pytest
@@ -7,7 +9,8 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from tallymill.runtime.sizes import small_table
-from tallymill.sources.csv import read_csv, read_csv_export, write_csv
+from tallymill.sources.csv import read_csv, write_csv
+from tallymill.sources.exports import read_exports
 from tallymill.sources.json import read_json_records, write_json_records
 from tallymill.sources.keyed_table import KeyedTable
 from tallymill.sources.lines import read_lines, read_numbered_lines
@@ -32,12 +35,33 @@ def test_csv_types_are_inferred_after_null_tokens_are_removed(spark, tmp_path):
     assert_same_rows(df, [(1, 2.5, "None"), (None, 3.0, "4")])
 
 
-def test_an_export_is_read_by_header_and_numbered_in_file_order(spark, tmp_path):
-    (tmp_path / "2.csv").write_text("Extra,Fav. genre,Age\nx,Jazz,30\n")
-    (tmp_path / "1.csv").write_text('Extra,Fav. genre,Age\nx,"R, and\nB",NA\nx,Rock,18.0\n')
-    schema, headers = "id bigint, age int, genre string, absent date", {"age": "Age", "genre": "Fav. genre"}
-    expected = [(1, None, "R, and\nB", None), (2, 18, "Rock", None), (3, 30, "Jazz", None)]
-    assert_same_rows(read_csv_export(spark, str(tmp_path), schema, headers, ["NA"]), expected)
+def test_an_export_is_read_by_each_files_header_and_numbered_in_file_order(spark, tmp_path):
+    contents = {
+        "1.csv": 'Extra,Fav. genre,Age\nx,"R, and\nB",NA\n\nx,Rock,18.0\n',
+        "2: late.csv": '\ufeff\r\n"Age",Fav. genre,Age\r\n30,Jazz,1\r\nmany,Pop,1\r\n""\r\n1,"NA",1',
+        "_3.csv": "Age,Fav. genre\n4, padded \\",
+        "header only.csv": "Age,Fav. genre",
+        "lacking.csv": "age,Fav. genre\n1,x\n",
+        "empty.csv": "",
+    }
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content.encode())
+    export = read_exports(spark, str(tmp_path), "age int, genre string", {"age": "Age", "genre": "Fav. genre"}, ["NA"])
+    expected = [("ok", None, "R, and\nB"), ("ok", 18, "Rock"), ("ok", 30, "Jazz"), ("bad_number", None, None)]
+    expected += [("malformed", None, None), ("ok", 1, None), ("ok", 4, " padded \\")]
+    assert_same_rows(export.records.drop("file_path"), [(place, *row) for place, row in enumerate(expected, 1)])
+    rejected = [(4, "2: late.csv", ["many", "Pop"], "bad_number"), (5, "2: late.csv", [""], "malformed")]
+    assert_same_rows(export.rejected_records, rejected)
+    assert_same_rows(export.rejected_files, [("lacking.csv", "no column Age"), ("empty.csv", "no column Age, Fav. genre")])
+
+
+@pytest.mark.parametrize("range_bytes", [1, 23])
+def test_an_export_may_be_cut_at_any_byte(spark, tmp_path, range_bytes):
+    rows, content = [(first, second) for first in TEXTS[:-1] for second in TEXTS[2:6]], io.StringIO()
+    csv.writer(content).writerows([("a\nb", "c"), *rows])
+    (tmp_path / "all.csv").write_bytes(content.getvalue().encode())
+    export = read_exports(spark, str(tmp_path), "a string, c string", {"a": "a\nb", "c": "c"}, [], range_bytes)
+    assert_same_rows(export.records.select("position", "a", "c"), [(place, *row) for place, row in enumerate(rows, 1)])
 
 
 def test_lines_are_numbered_through_splits_and_files(spark, configure, tmp_path):
@@ -62,7 +86,28 @@ def test_upserts_read_the_same_whether_or_not_they_are_merged_yet(spark, tmp_pat
         assert_same_rows(table.read(), expected.items())
     current = table.compact()
     assert_same_rows(spark.read.parquet(current), expected.items())
-    assert {current, *table.superseded_folders()} == set(map(str, tmp_path.iterdir()))
+    assert {current, *table.superseded_folders()} == set(map(str, tmp_path.glob("0*")))
+
+
+def test_small_batches_leave_a_large_table_alone_and_are_merged_among_themselves(spark, tmp_path):
+    table, expected = KeyedTable(spark, str(tmp_path), PAIRS, ["id"], max_pending=2), {n: str(n) for n in range(5000)}
+    table.upsert(small_table(spark, expected.items(), PAIRS))
+    full_copy = table.full_copy()
+    for number, key in enumerate([1, 1, -1, -1, -2, -2, 2, -2]):
+        if number % 3:
+            table.insert_missing(small_table(spark, [(key, f"added {number}")] * 2, PAIRS))
+            expected.setdefault(key, f"added {number}")
+        else:
+            table.upsert(small_table(spark, [(key, f"changed {number}")], PAIRS))
+            expected[key] = f"changed {number}"
+    folders = set(map(str, tmp_path.glob("0*")))
+    assert table.full_copy() == full_copy and spark.read.parquet(*folders - {full_copy}).count() < 30
+    assert len(folders - set(table.superseded_folders())) == 3
+    assert_same_rows(table.read(), expected.items())
+    assert_same_rows(spark.sql(table.as_sql(f"parquet.`{full_copy}`")), expected.items())
+
+    table.insert_missing(spark.range(10_000, 15_000).selectExpr("int(id)", "string(id) AS value"))
+    assert spark.read.parquet(table.full_copy()).count() == len(expected) + 5000
 
 
 def test_a_write_that_stops_loses_no_stored_row(spark, tmp_path):
@@ -77,6 +122,6 @@ def test_a_write_that_stops_loses_no_stored_row(spark, tmp_path):
 
 
 def _unfinished_version(location: Path) -> Path:
-    folder = location / "000000009-full"
+    folder = location / "000000003"
     folder.mkdir()
     return folder / "part.parquet"

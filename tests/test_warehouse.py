@@ -1,6 +1,7 @@
 """The warehouse jobs when they are repeated, stopped and restarted."""
 
 import json
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -53,6 +54,27 @@ def test_a_stopped_replay_resumes_with_the_same_figures_and_songs(spark, odd_dir
     assert_matches_sql(songs.read(), f"SELECT * EXCLUDE (outcome) FROM ({sql.SONGS_UPSERT})", odd_dir)
 
 
+def test_a_row_that_arrives_after_its_day_was_loaded_is_set_aside(spark, results):
+    def pull(row_id, day, popularity):
+        return row_id, datetime(2025, 3, day), "Vel", "Tune", "t1", popularity, "Album", "album", "2014"
+
+    songs = Warehouse(spark, results.folder).storage(schema.SONGS)
+    replay, on_time = DailyReplay(songs, results.path("ledger")), [pull(1, 1, 10), pull(2, 3, 30)]
+    replay.run(small_table(spark, on_time, schema.TRACK_SCHEMA))
+    late = [pull(3, 1, 11), pull(4, 2, 20)]
+    for staged in (late, on_time + late):
+        figures = replay.run(small_table(spark, staged, schema.TRACK_SCHEMA))
+        assert sum(row.n_staged for row in figures.collect()) == 2 and songs.read().first().popularity == 30
+        assert_same_rows(replay.late_rows(), late)
+
+
+def test_the_audit_writes_its_verdict(spark, data_dirs, side_outputs):
+    for name in ("odd", "empty"):
+        queries.constraint_report(spark, data_dirs[name])
+    failed, passed = (Path(folder.path("verdict.txt")).read_text() for folder in side_outputs)
+    assert passed == "pass" and failed.startswith("fail\n") and "songs.track_id" in failed
+
+
 def test_the_first_catalog_rows_are_written_in_order_with_their_nulls(spark, small_dir, side_outputs):
     head = queries.song_catalog_first_ten(spark, small_dir).orderBy("position").drop("position")
     files = sorted(Path(side_outputs[0].path("catalog_head")).glob("*.json"))
