@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.distributions import normal_cdf, normal_quantile, normal_survival
 from tallymill.functions.numbers import all_finite, is_finite
 from tallymill.functions.quantile_rules import plotting_rank
-from tallymill.operators import bootstrap, distributions, histograms, profiling, regression, sampling
+from tallymill.operators import bootstrap, distributions, estimators, histograms, profiling, regression, sampling
 from tallymill.operators.cleaning import finite_values, with_overall_group
 from tallymill.operators.quantiles import exact_quantiles, sketched_quantiles
 from tallymill.plans.fuel import models, study
@@ -205,6 +205,22 @@ def learning_curve(spark: SparkSession, sf_dir: str) -> DataFrame:
     return study.CrossValidation(_vehicles(spark, sf_dir), Results.in_scratch(spark, "fuel")).learning_curve()
 
 
+def estimator_cross_validation(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The held-out error of the final linear model and of a regression tree, on the same thirty folds."""
+    results = Results.in_scratch(spark, "fuel")
+    folds = study.CrossValidation(_vehicles(spark, sf_dir), results).folds
+    compared = {"linear": estimators.LeastSquares(FINAL_FORMULA), "tree": models.regression_tree()}
+    predictions = results.write("held_out_predictions", folds.held_out_predictions(compared))
+    metrics = {"rmse": estimators.root_mean_squared_error("mpg"), "r_squared": estimators.r_squared("mpg")}
+    return folds.scores(predictions, list(compared), metrics)
+
+
+def estimator_learning_curve(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A regression tree's training and test error at five training sizes, with bands: would more cars help it?"""
+    folds = study.CrossValidation(_vehicles(spark, sf_dir), Results.in_scratch(spark, "fuel")).folds
+    return folds.learning_curve(models.regression_tree(), estimators.root_mean_squared_error("mpg"), increment=20)
+
+
 def bootstrap_sample(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How often each car is drawn in each of five resamples of exactly the table's size."""
     return sampling.resample_counts(_vehicles(spark, sf_dir).select(KEY), KEY, n_replicates=5)

@@ -15,6 +15,7 @@ from tallymill.operators.cleaning import finite_values
 from tallymill.operators.encoding import list_levels, with_indicator_columns
 from tallymill.operators.lowess import lowess
 from tallymill.operators.quantiles import exact_quantiles
+from tallymill.operators.estimators import Folds
 from tallymill.operators.regression import CentredFormula, Formula, LinearModel, fit_linear_model
 from tallymill.runtime.sizes import small_table
 from tests import brute_force
@@ -104,7 +105,8 @@ def test_scores_from_sums_equal_those_of_an_mllib_fit_per_fold(spark):
     estimator = Pipeline(stages=[assembler, LinearRegression(labelCol="y")])
     sigma = F.sqrt(F.sum((F.col("y") - F.col("prediction")) ** 2) / (F.count("*") - 2))
     from_sums = validation.fold_scores(folded, CentredFormula.of(folded, Formula("y", ("x",))), 3, 1)
-    refitted = validation.estimator_fold_scores(folded, estimator, {"sigma": sigma}, 3, 1)
+    folds = Folds(folded, 3, 1)
+    refitted = folds.scores(folds.held_out_predictions({"own": estimator}), ["own"], {"sigma": sigma}).drop("estimator")
     assert_same_rows(from_sums.select(refitted.columns), refitted)
 
 
