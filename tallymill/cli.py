@@ -11,12 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymill.plans.fuel import queries as fuel_queries
 from tallymill.plans.fuel.study import run_fuel_study
 from tallymill.plans.grains import queries as grain_queries
-from tallymill.plans.grains.study import IMAGE_SCHEMA, KEY, SMALL_NETWORK, run_explanation_study, run_grain_study
+from tallymill.plans.grains.study import (
+    IMAGE_SCHEMA,
+    KEY,
+    SMALL_NETWORK,
+    predict_folder,
+    run_explanation_study,
+    run_grain_study,
+)
 from tallymill.plans.music import queries as music_queries
-from tallymill.plans.music.refresh import refresh_warehouse
+from tallymill.plans.music.refresh import refresh_from_exports, refresh_warehouse
 from tallymill.plans.music.schema import CATALOG_SCHEMA, PAGE_SCHEMA, RESPONSE_SCHEMA
 from tallymill.plans.sleep import queries as sleep_queries
-from tallymill.plans.sleep.study import run_sleep_study
+from tallymill.plans.sleep.study import run_sleep_study, save_models, score_delivery
 from tallymill.runtime.session import cluster_session
 from tallymill.sources.images import ImageFolder
 from tallymill.sources.tables import Results
@@ -53,6 +60,11 @@ def _grain_study(
     return run_grain_study(ImageFolder(spark, image_folder), results_folder, side, tuple(widths), Schedule(epochs))
 
 
+def _classify_pictures(spark: SparkSession, image_folder: str, weights: str, results_folder: str, side: int) -> DataFrame:
+    """Classify a folder of pictures with a saved network."""
+    return predict_folder(ImageFolder(spark, image_folder), weights, results_folder, side)
+
+
 def _explain(spark: SparkSession, images: str, weights: str, results_folder: str, side: int, key: str) -> DataFrame:
     """Map the pixels that support a saved network's predictions on a Parquet table of images."""
     network = Network.from_table(spark.read.parquet(weights), side)
@@ -96,8 +108,13 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(argument, **details.get(argument, {}))
 
     add("refresh", refresh_warehouse, "pages_folder", "catalog_folder", "responses_folder", "location", "--database")
+    exports = "pages_folder", "artists_folder", "responses_folder"
+    add("refresh-from-exports", refresh_from_exports, *exports, "location", "--database")
     add("fuel-study", run_fuel_study, "text_folder", "results_folder")
     add("sleep-study", run_sleep_study, "csv_folder", "results_folder")
+    add("sleep-fit", save_models, "records", "model_folder")
+    add("sleep-score", score_delivery, "model_folder", "csv_folder", "results_folder")
+    add("classify", _classify_pictures, "image_folder", "weights", "results_folder", "--side")
     add("grain-study", _grain_study, "image_folder", "results_folder", "--side", "--widths", "--epochs")
     add("explain", _explain, "images", "weights", "results_folder", "--side", "--key")
     add("follow-music", _follow_music, "table", "arrivals", "location")

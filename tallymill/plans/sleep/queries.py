@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.functions.columns import as_column
 from tallymill.functions.text import map_values
 from tallymill.learning import tuning
 from tallymill.learning.classifiers import Classifiers
 from tallymill.operators import correlation, histograms, profiling, sampling
-from tallymill.operators.cleaning import all_present
 from tallymill.operators.encoding import RangeScaler, Vocabulary
 from tallymill.operators.metrics import binary_scores
 from tallymill.plans.sleep import models, study
@@ -72,14 +72,14 @@ def ordinal_encode(spark: SparkSession, sf_dir: str) -> DataFrame:
     people = _records(spark, sf_dir)
     short_names = {"occupation": "occupation", "bmi_category": "bmi"}
     vocabulary = _saved_vocabulary(people, list(short_names))
-    for column, name in short_names.items():
-        people = vocabulary.encode(people, column, f"{name}_code")
-        people = vocabulary.decode(people, column, f"{name}_code", f"{name}_decoded")
-    return people.select(
+    codes, decoded = ({own: f"{name}_{form}" for own, name in short_names.items()} for form in ("code", "decoded"))
+    encoded = materialize(vocabulary.encode(people.select(_KEY, "gender", "sleep_disorder", *codes), codes))
+    return vocabulary.decode(encoded, codes, decoded).select(
         _KEY,
         map_values("gender", models.GENDER_CODES).alias("gender_code"),
         map_values("sleep_disorder", models.DISORDER_CODES).alias("disorder_code"),
-        *(f"{name}_{form}" for form in ("code", "decoded") for name in short_names.values()),
+        *codes.values(),
+        *decoded.values(),
     )
 
 
@@ -132,6 +132,14 @@ def imputation_correlation_shift(spark: SparkSession, sf_dir: str) -> DataFrame:
     return compared.withColumn("shift", F.col("r_after") - F.col("r_before"))
 
 
+def sleep_feature_table(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Everybody's row of the stored wide feature table, with its indicator columns summed up as the names of the ones."""
+    table, names = study.write_feature_table(_people(spark, sf_dir), _KEY, Results.in_scratch(spark, "sleep"))
+    ones = F.array(*(F.when(as_column(column) == 1, exact) for column, exact in names.items())).cast("array<string>")
+    summary = F.lit(len(names)).alias("n_indicators"), F.array_compact(ones).alias("hot_names")
+    return table.select(_KEY, *NUMBERS, *summary, "label", "label_imputed")
+
+
 def svm_classify(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each labelled person's decision value and prediction under a cubic-kernel support vector classifier."""
     return _classify(spark, sf_dir, "svm")
@@ -189,9 +197,7 @@ def _saved_vocabulary(people: DataFrame, columns: Sequence[str]) -> Vocabulary:
 
 
 def _split_people(spark: SparkSession, sf_dir: str) -> DataFrame:
-    people, needed = _people(spark, sf_dir), ["label", *NUMBERS, *CATEGORIES]
-    complete = people.where(all_present(people, needed)).select(_KEY, *needed)
-    return sampling.split_rows(materialize(complete), _KEY, models.split_scheme(models.MAIN_TEST_PERCENT))
+    return study.split_labelled_people(_records(spark, sf_dir))
 
 
 def _training_people(spark: SparkSession, sf_dir: str) -> DataFrame:

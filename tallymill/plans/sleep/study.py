@@ -10,26 +10,30 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.functions.text import position_in
+from tallymill.functions.numbers import is_finite
+from tallymill.functions.text import map_values
+from tallymill.learning.classifiers import Classifiers
 from tallymill.learning.imputation import impute_categories
 from tallymill.learning.tuning import cross_validate, summarize_accuracies
 from tallymill.operators import profiling
-from tallymill.operators.cleaning import all_present, tokens_to_null
+from tallymill.operators.cleaning import REASON, all_present, screen_incomplete, tokens_to_null
 from tallymill.operators.correlation import indicator_correlation_table
-from tallymill.operators.encoding import list_levels
+from tallymill.operators.encoding import Vocabulary, indicator_names, list_levels, with_indicator_columns
+from tallymill.operators.joins import align_columns
 from tallymill.operators.metrics import binary_scores
-from tallymill.operators.sampling import TEST, TRAIN, VALIDATION, split_rows_many_ways
+from tallymill.operators.sampling import TEST, TRAIN, VALIDATION, split_rows, split_rows_many_ways
 from tallymill.plans.sleep import models
-from tallymill.plans.sleep.ingest import ingest_sleep_records
+from tallymill.plans.sleep.ingest import ingest_sleep_records, split_pressure
 from tallymill.plans.sleep.models import CATEGORIES, NUMBERS
 from tallymill.runtime.parallel import map_together, run_together
 from tallymill.runtime.scratch import materialize
-from tallymill.runtime.sizes import small_table
-from tallymill.sources.lines import read_lines
+from tallymill.runtime.sizes import broadcast_if_small, small_table
+from tallymill.sources.lines import OK, read_lines
 from tallymill.sources.tables import Results
 
 # Person ids repeat between exports, so the study tells records apart by their line.
 _PROBLEM = replace(models.PROBLEM, key="line_id")
+_PREDICTED = ("score", "prediction")
 
 
 def run_sleep_study(
@@ -49,6 +53,69 @@ def run_sleep_study(
     return leaderboard
 
 
+def split_labelled_people(records: DataFrame) -> DataFrame:
+    """The typed records that have one of the two disorders and every feature, each with its ``subset``."""
+    people, needed = models.with_label(split_pressure(records)), ["label", *NUMBERS, *CATEGORIES]
+    complete = materialize(people.where(all_present(people, needed)).select(models.PROBLEM.key, *needed))
+    return split_rows(complete, models.PROBLEM.key, models.split_scheme(models.MAIN_TEST_PERCENT))
+
+
+def save_models(spark: SparkSession, records: str, model_folder: str) -> DataFrame:
+    """Fit and save the three tuned classifiers on the training people of a Parquet table; return their figures."""
+    people, is_training = split_labelled_people(spark.read.parquet(records)), F.col("subset") == TRAIN
+    candidates, folder = models.TUNED[models.MAIN_TEST_PERCENT], Results(spark, model_folder)
+    fitted = Classifiers.fit(people.where(is_training), models.PROBLEM, candidates, folder)
+    held_out = name_models(fitted.predict(people.where(~is_training), ["subset", "label"]))
+    return binary_scores(held_out, ["model", "subset"])
+
+
+def score_delivery(
+    spark: SparkSession, model_folder: str, csv_folder: str, results_folder: str, line_ending: str | None = None
+) -> DataFrame:
+    """Score a folder of CSV exports with saved classifiers, fitting nothing to the new people."""
+    return score_lines(read_lines(spark, csv_folder, line_ending), model_folder, Results(spark, results_folder))
+
+
+def score_lines(lines: DataFrame, model_folder: str, results: Results) -> DataFrame:
+    """One row per saved ``model`` and record, whose ``status`` is rejected, incomplete or scored.
+
+    ``results`` also receives the rejected and the incomplete lines with their reasons, and the models' figures over
+    the lines that have a label.
+    """
+    saved, key = Classifiers.load(Results(results.spark, model_folder)), _PROBLEM.key
+    records, is_ok = models.with_label(ingest_sleep_records(lines, results)), F.col("status") == OK
+    complete, incomplete = screen_incomplete(records.where(is_ok), [*NUMBERS, *CATEGORIES])
+    # Person ids repeat in a delivery, so the line stands in for the key that the models know.
+    by_line = complete.withColumns({"own_id": F.col("person_id"), saved.space.problem.key: F.col(key)})
+    scored = saved.predict(by_line, ["own_id", "label"]).toDF(key, "person_id", "label", "candidate", *_PREDICTED)
+
+    unscored = records.where(~is_ok).unionByName(incomplete.drop(REASON))
+    status = F.when(is_ok, "incomplete").otherwise("rejected").alias("status")
+    unscored = unscored.select(key, "person_id", "label", status, F.explode(F.lit(list(saved.kinds))).alias("candidate"))
+    rows = scored.withColumn("status", F.lit("scored")).unionByName(unscored, allowMissingColumns=True)
+    model = map_values("candidate", saved.kinds).alias("model")
+    predictions = results.write("predictions", rows.select(model, key, "person_id", "status", "label", *_PREDICTED))
+    results.write_all(incomplete_lines=incomplete, metrics=binary_scores(predictions, ["model"]))
+    return predictions
+
+
+def write_feature_table(people: DataFrame, key: str, results: Results) -> tuple[DataFrame, dict[str, str]]:
+    """Store everybody's numbers, one 0/1 column per category level and imputed label side by side.
+
+    Returns the table as stored and the exact ``column_value`` name behind each indicator column, which is stored too:
+    column names ignore case, so ``gender_Female`` and ``gender_female`` could not both keep theirs.
+    """
+    levels = list_levels(people, CATEGORIES)
+    names = indicator_names(levels)
+    column_sets = [
+        people.select(key, *(F.when(is_finite(name), F.col(name)).alias(name) for name in NUMBERS)),
+        with_indicator_columns(people.select(key, *CATEGORIES), levels),
+        impute_people(people, key).select(key, "label", "label_imputed"),
+    ]
+    listed = small_table(results.spark, names.items(), "column_name string, indicator string")
+    return results.write_all(features=align_columns(column_sets, key), indicator_names=listed)["features"], names
+
+
 def disorder_frequencies(people: DataFrame, null_tokens: Sequence[str] = (models.NO_DISORDER,)) -> DataFrame:
     """The count and share of each value of the text columns. A disorder among ``null_tokens`` counts as missing."""
     known = tokens_to_null(people, null_tokens, ["sleep_disorder"])
@@ -61,12 +128,10 @@ def encoded_correlations(people: DataFrame) -> DataFrame:
     The disorder is coded by its rank in code-point order, with one further code for people who have none.
     """
     known = tokens_to_null(people, [models.NO_DISORDER], ["sleep_disorder"])
-    levels = list_levels(known, [*CATEGORIES, "sleep_disorder"])
-    disorders = levels.pop("sleep_disorder")
-    code = F.coalesce(position_in("sleep_disorder", disorders), F.lit(len(disorders)))
-    beyond_first = {name: own[1:] for name, own in levels.items()}
-    coded = known.withColumn("sleep_disorder", code)
-    return indicator_correlation_table(coded, [*NUMBERS, "sleep_disorder"], beyond_first)
+    disorders = Vocabulary(broadcast_if_small(Vocabulary.fit(known, ["sleep_disorder"]).table))
+    code = F.coalesce("disorder_code", F.lit(disorders.table.count()))
+    coded = disorders.encode(known, {"sleep_disorder": "disorder_code"}).withColumn("sleep_disorder", code)
+    return indicator_correlation_table(coded, [*NUMBERS, "sleep_disorder"], CATEGORIES)
 
 
 def impute_people(people: DataFrame, key: str) -> DataFrame:
