@@ -1,7 +1,7 @@
 """Scratch space that outlives any executor.
 
-Everything temporary goes under the shared folder named by ``spark.checkpoint.dir``. Nothing here deletes files:
-results are read lazily from that folder, so expiring it is left to the cluster's retention policy.
+Everything temporary goes under the shared folder named by ``spark.checkpoint.dir``. In this library's sessions,
+Spark removes a checkpoint once nothing refers to it. Other outputs are read lazily, and left to a retention policy.
 """
 
 from __future__ import annotations

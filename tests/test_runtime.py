@@ -34,7 +34,18 @@ def test_a_table_fits_one_task_up_to_the_setting(spark, configure):
 def test_only_an_aggregate_that_measures_small_is_broadcast(spark):
     few, many = (spark.range(2_000_000).selectExpr(f"id % {n} AS key").distinct() for n in (10, 300_000))
     assert not sizes.is_known_small(few) and sizes.is_known_small(sizes.broadcast_if_small(few))
-    assert sizes.broadcast_if_small(many) is many
+    assert not sizes.is_known_small(sizes.broadcast_if_small(many))
+
+
+def test_measuring_a_large_table_does_not_compute_it_twice(spark):
+    n_computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_computed.add(len(batch))
+            yield batch
+
+    assert sizes.broadcast_if_small(spark.range(2_000_000).mapInArrow(counted, "id long")).count() == n_computed.value
 
 
 def test_arrays_add_up_through_several_shuffles_and_early_flushes(spark, monkeypatch):
