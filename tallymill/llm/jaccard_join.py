@@ -34,6 +34,7 @@ _TOKENS_PER_BUCKET = 1_000_000
 # The screened part of the token space, as a multiple of the share of tokens that a linked set may have to itself.
 _SCREEN_MARGIN = 1.6
 _SEVERAL_SETS = 0
+_BUCKETS = "bucket int, hashes binary, values binary"
 
 
 def similar_documents(
@@ -127,26 +128,38 @@ def _screened(sets: DataFrame, documents: KeyedDocuments, similarity: Similarity
         for batch in in_text_slices(batches, 4 * 2**20):
             whole = shingle_sets(batch["text"], similarity.shingle_words)
             part = whole.only(whole.members & 0xFFFF < share * 2**16)
-            tokens, owners = _sole_owners(part.members, np.repeat(whole.fingerprints(), part.sizes))
-            buckets = ((tokens >> 16) % n_buckets).astype(np.min_scalar_type(n_buckets))
-            order = np.argsort(buckets, kind="stable")
-            firsts = run_starts(buckets[order])
-            bounds = tokens.itemsize * np.append(firsts, len(order))
-            runs = [Texts(values[order].view(np.uint8), bounds).column(pa.binary()) for values in (tokens, owners)]
-            yield pa.record_batch([buckets[order[firsts]].astype(np.int32), *runs], ["bucket", "tokens", "owners"])
+            yield _in_buckets(*_sole_owners(part.members, np.repeat(whole.fingerprints(), part.sizes)), n_buckets)
 
     def count_private(bucket: pa.Table) -> pa.Table:
-        posted = (Texts.of(bucket[name].combine_chunks()).data.view(np.int64) for name in ("tokens", "owners"))
-        nodes, counts = np.unique(_sole_owners(*posted)[1], return_counts=True)
-        return pa.table({"node": nodes, "n_private": counts}).filter(nodes != _SEVERAL_SETS)
+        _, owners = _sole_owners(*_from_bucket(bucket))
+        return pa.table(_in_buckets(*np.unique(owners[owners != _SEVERAL_SETS], return_counts=True), n_buckets))
 
-    postings = documents.texts().mapInArrow(post, "bucket int, tokens binary, owners binary")
-    counted = postings.groupBy("bucket").applyInArrow(count_private, "node long, n_private long")
-    private = counted.groupBy("node").agg(F.sum("n_private").alias("n_private"))
+    def add_up(bucket: pa.Table) -> pa.Table:
+        owners, counts = _from_bucket(bucket)
+        nodes, numbers = np.unique(owners, return_inverse=True)
+        return pa.table({"node": nodes, "n_private": np.bincount(numbers, counts).astype(np.int64)})
+
+    by_token = documents.texts().mapInArrow(post, _BUCKETS).groupBy("bucket")
+    by_node = by_token.applyInArrow(count_private, _BUCKETS).groupBy("bucket")
+    private = by_node.applyInArrow(add_up, "node long, n_private long")
     bound = F.col("n_shingles") - F.coalesce("n_private", F.lit(0))
     return sets.join(private, "node", "left").where(similarity.links(bound, F.col("n_shingles"), bound))
 
 
+def _in_buckets(hashes: np.ndarray, values: np.ndarray, n_buckets: int) -> pa.RecordBatch:
+    """Pairs of 64-bit numbers as one row per bucket of the hash, which shuffles far cheaper than a row per pair."""
+    buckets = ((hashes >> 16) % n_buckets).astype(np.min_scalar_type(n_buckets))
+    order = np.argsort(buckets, kind="stable")
+    firsts = run_starts(buckets[order])
+    bounds = hashes.itemsize * np.append(firsts, len(order))
+    runs = [Texts(numbers[order].view(np.uint8), bounds).column(pa.binary()) for numbers in (hashes, values)]
+    return pa.record_batch([buckets[order[firsts]].astype(np.int32), *runs], ["bucket", "hashes", "values"])
+
+
+def _from_bucket(rows: pa.Table) -> list[np.ndarray]:
+    return [Texts.of(rows[name].combine_chunks()).data.view(np.int64) for name in ("hashes", "values")]
+
+
 def _sole_owners(tokens: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each distinct token with its only owner, or with the mark for several. Runs of one owner stay together."""
     order = np.argsort(tokens)
