@@ -61,14 +61,19 @@ def best_fit_decreasing(sizes: Sequence[int], capacity: int) -> list[Bin]:
 
 
 def lower_bound(sizes: Sequence[int], capacity: int) -> int:
-    """Bins needed for the items and for the room beside large ones that all smaller items together cannot fill."""
+    """No packing has fewer bins.
+
+    Bins must hold the items, and the room beside large ones that all smaller items together cannot fill. Also, only so
+    many items from a given size up fit in one bin.
+    """
     items, waste, filler = deque(sorted(sizes)), 0, 0
+    by_count = max((-(-n // (capacity // size)) for n, size in enumerate(reversed(items), 1)), default=0)
     while items:
         room = capacity - items.pop()
         while items and items[0] <= room:
             filler += items.popleft()
         waste, filler = waste + max(room - filler, 0), max(filler - room, 0)
-    return -(-(sum(sizes) + waste) // capacity)
+    return max(-(-(sum(sizes) + waste) // capacity), by_count)
 
 
 class _Stock:
@@ -113,10 +118,10 @@ class _Stock:
             yield [largest, room]
             return
         subsets = _Subsets(self._sizes[: bisect_right(self._sizes, room)], self._counts, largest, room)
-        for waste in range(min(max_waste, room) + 1):
-            for others in subsets.summing_to(room - waste):
+        for total in subsets.totals_down_to(room - max_waste):
+            for others in subsets.summing_to(total):
                 self._fillings_left -= 1
-                if not self._is_dominated(largest, others, waste):
+                if not self._is_dominated(largest, others, room - total):
                     yield [largest, *others]
                 if self._fillings_left <= 0:
                     return
@@ -129,7 +134,11 @@ class _Stock:
         for size in others:
             replaceable |= sums << size
             sums |= replaceable | 1 << size
-        return bool(outside & replaceable) or any(outside & (sums | 1) << gain for gain in range(1, waste + 1))
+        heavier, gain = (sums | 1) << 1 if waste else 0, 1
+        while gain < waste:
+            heavier |= heavier << min(gain, waste - gain)
+            gain *= 2
+        return bool(outside & (replaceable | heavier))
 
 
 class _Subsets:
@@ -146,6 +155,13 @@ class _Subsets:
                 sums |= sums << size & within
             self._sums.append(sums)
 
+    def totals_down_to(self, least: int) -> Iterator[int]:
+        """The sums that some subset has, the highest first."""
+        sums = self._sums[-1]
+        while sums and (total := sums.bit_length() - 1) >= least:
+            yield total
+            sums ^= 1 << total
+
     def summing_to(self, target: int, n_sizes: int | None = None) -> Iterator[Bin]:
         """Each way to reach ``target`` with the smallest ``n_sizes`` sizes, those with large items first."""
         if not target:
