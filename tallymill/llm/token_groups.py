@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tallymill.llm.batches import in_text_slices, offsets_of, owners_of, places_in, ranges
 from tallymill.llm.shingle_sets import Sets, Similarity, overlaps, shingle_sets, smallest_reachable
+from tallymill.operators.joins import balanced_join
 from tallymill.runtime.arrays import arrow_schema, to_records
 from tallymill.runtime.scratch import materialize
 
@@ -79,7 +80,8 @@ def link_groups(groups: DataFrame, similarity: Similarity) -> DataFrame:
     probing = materialize(_for_each_row(groups.join(ranked, "group"), with_probes, f"{_GROUPS}, probes array<long>"))
 
     probes = probing.select("group", F.explode("probes").alias("token"))
-    pairs = probes.join(probes.toDF("target", "token"), "token").where("group < target").drop("token").distinct()
+    meetings = balanced_join(probes, probes.toDF("target", "token"), ["token"], many_to_many=True)
+    pairs = meetings.where("group < target").drop("token").distinct()
     unions = probing.select("group", "tokens", F.array_min("sizes")).toDF("target", "union", "min_size")
     met = pairs.join(probing.drop("probes"), "group").join(unions, "target")
     queries = _for_each_row(met, partial(_qualifying, similarity=similarity), _QUERIES)
