@@ -16,7 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -25,6 +25,7 @@ from tallymill.llm.batches import owners_of, packed, ranges, unpacked
 from tallymill.runtime.parallel import shuffle_width
 from tallymill.runtime.scratch import materialize
 
+_QUERIES_AT_ONCE = 256
 _READS_PER_STEP = 8
 # Bounds are widened by this share of a score's largest possible size, which covers all rounding in computing them.
 _ROUNDING = 1e-9
@@ -76,7 +77,7 @@ class VectorIndex:
         id_column: str = "vec_id",
         vector_column: str = "embedding",
         skip_own_id: bool = False,
-        block_rows: int = 256,
+        block_rows: int = 8192,
     ) -> DataFrame:
         """Each usable query's ``k`` highest scores, or all if fewer: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
@@ -96,13 +97,15 @@ class VectorIndex:
         def search_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for tile in (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch))):
                 block, (ids, matrix) = Approximations(*unpacked(tile["arrays"])), unpacked(tile["queries"])
-                asking, found, scores, _ = search_block(block, matrix, k, ids if skip_own_id else None)
-                serials = (tile["query_block"] << 32) + asking
-                yield pa.record_batch([serials, ids[asking], block.ids[found], scores], columns)
-
-        columns = ["query", "query_id", "vec_id", "score"]
-        tile_key, n_tasks = ["query_block", "block"], min(n_asked * self.n_blocks, shuffle_width(queries.sparkSession))
-        tiles = asked.repartition(n_tasks, *tile_key).join(indexed.repartition(n_tasks, *tile_key).hint("merge"), tile_key)
+                for own in np.array_split(np.arange(len(ids)), math.ceil(len(ids) / _QUERIES_AT_ONCE)):
+                    asking, found, scores, _ = search_block(block, matrix[own], k, ids[own] if skip_own_id else None)
+                    serials = (tile["query_block"] << 32) + own[asking]
+                    yield pa.record_batch([serials, ids[own[asking]], block.ids[found], scores], columns)
+
+        columns, tile_key = ["query", "query_id", "vec_id", "score"], ["query_block", "block"]
+        n_tasks = min(n_asked * self.n_blocks, shuffle_width(queries.sparkSession))
+        asked, indexed = (side.repartition(n_tasks, *tile_key) for side in (asked, indexed))
+        tiles = asked.join(indexed.hint("merge"), tile_key)
         best = tiles.mapInArrow(search_tiles, f"query long, query_id long, vec_id long, score {self.score_type}")
         rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))
         return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
@@ -211,5 +214,5 @@ def _in_blocks(
     return materialize(dealt.mapInArrow(encode_partition, "block int, arrays binary")), n_blocks
 
 
-def _each_below(n: int):
+def _each_below(n: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
