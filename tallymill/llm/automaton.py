@@ -30,7 +30,7 @@ _CATEGORIES = {
 
 @dataclass(frozen=True)
 class Automaton:
-    """``transitions[state, byte]`` is the next state; bit ``i`` of ``accepts[state]`` says that pattern ``i`` matched."""
+    """``transitions[state, byte]`` is the next state; bit i of ``accepts[state]`` says that pattern i matched."""
 
     transitions: np.ndarray
     accepts: np.ndarray

@@ -44,7 +44,9 @@ def forward_backward(emissions: np.ndarray, coupling: float, offsets: np.ndarray
     return Posterior((backward + both) / total, both / total, float(np.log1p(forward).sum()))
 
 
-def minimise(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], start: np.ndarray, n_calls: int) -> np.ndarray:
+def minimise(
+    objective: Callable[[np.ndarray], tuple[float, np.ndarray]], start: np.ndarray, n_calls: int
+) -> np.ndarray:
     """L-BFGS on a convex ``objective`` that returns value and gradient and has a curvature of about one."""
     point, (value, gradient) = start, objective(start)
     history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=_MEMORY)

@@ -17,7 +17,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallymill.llm.batches import in_text_slices, owners_of, places_in, ranges
 from tallymill.llm.benchmark_index import SEGMENT_WORDS, BenchmarkIndex, Shard

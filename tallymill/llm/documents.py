@@ -51,7 +51,7 @@ def with_text_findings(
 
 
 class KeyedDocuments:
-    """Documents under the key (``id``, ``digest``), for operators that decide on small rows and then return to the text.
+    """Documents under the key (``id``, ``digest``), for operators that decide on small rows and return to the text.
 
     All joins of one query against these rows read the same shuffle, so the texts cross the network once.
     """

@@ -14,7 +14,9 @@ BLOCKS = frozenset(
     "footer form h1 h2 h3 h4 h5 h6 head header hgroup hr html li main menu nav ol p pre section summary table tbody "
     "td tfoot th thead tr ul".split()
 )
-INLINE = frozenset("a abbr b button cite code em font i img input label mark q s small span strong sub sup time u".split())
+INLINE = frozenset(
+    "a abbr b button cite code em font i img input label mark q s small span strong sub sup time u".split()
+)
 _EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _FURNITURE = frozenset("aside button dialog footer form header menu nav select svg template".split())
 _CLOSED_BY_THEIR_LIKE = frozenset("dd dt li td th tr".split())

@@ -101,7 +101,7 @@ def _classes(documents: KeyedDocuments, similarity: Similarity, group_size: int)
     )
     firsts = materialize(in_company.groupBy("label").agg(F.min("example").alias("first")))
     return rows.join(in_company.join(firsts, "label"), "node", "left").select(
-        *KEY, "n_shingles", F.coalesce("first", own_key).alias("first"), F.coalesce("n_links", F.lit(0)).alias("n_links")
+        *KEY, "n_shingles", F.coalesce("first", own_key).alias("first"), F.zeroifnull("n_links").alias("n_links")
     )
 
 

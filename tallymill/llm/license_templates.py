@@ -17,9 +17,9 @@ class Template(NamedTuple):
 _BSD = (
     "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
     "following conditions are met: Redistributions of source code must retain the above copyright notice, this list of "
-    "conditions and the following disclaimer. Redistributions in binary form must reproduce the above copyright notice, "
-    "this list of conditions and the following disclaimer in the documentation and/or other materials provided with the "
-    "distribution. {}THIS SOFTWARE IS PROVIDED BY"
+    "conditions and the following disclaimer. Redistributions in binary form must reproduce the above copyright "
+    "notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided "
+    "with the distribution. {}THIS SOFTWARE IS PROVIDED BY"
 )
 _NO_ENDORSEMENT = (
     "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "

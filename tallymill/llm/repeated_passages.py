@@ -60,7 +60,8 @@ def remove_repeated_passages(
     unsettled = materialize(contexts.join(crowds, "head").select("first.*", "head", "count"))
 
     def fetched(wanted: DataFrame) -> DataFrame:
-        return documents.texts_with(wanted.select(*KEY, "position", "start", "end", "head")).mapInArrow(_fetch, _CONTEXTS)
+        noted = documents.texts_with(wanted.select(*KEY, "position", "start", "end", "head"))
+        return noted.mapInArrow(_fetch, _CONTEXTS)
 
     is_crowded = F.col("count") > suffixes_per_sort
     n_unsettled, n_crowded = unsettled.agg(F.count("*"), F.count_if(is_crowded)).first()
@@ -71,7 +72,8 @@ def remove_repeated_passages(
         findings = findings.unionByName(_window_by_window(fetched(unsettled.where(is_crowded)), passages))
 
     noted_text = F.when(F.size("notes") > 0, documents.original_text)
-    rows = documents.rows_with(findings).withColumn("cut", opaque(F.arrow_udf(_cut, _CUTS)(text_of(noted_text), "notes")))
+    cut = F.arrow_udf(_cut, _CUTS)(text_of(noted_text), "notes")
+    rows = documents.rows_with(findings).withColumn("cut", opaque(cut))
     results = {name: F.col("cut")[name] for name in ("n_repeated_words", "n_removed_words", "removed")}
     remaining = F.when(F.col("cut.n_removed_words") > 0, F.col("cut.text")).otherwise(documents.original_text)
     return documents.restored(rows, results, text=remaining)
@@ -95,7 +97,7 @@ def _against_first(places: DataFrame, firsts: DataFrame, by: str) -> DataFrame:
 
 
 def _window_by_window(contexts: DataFrame, passages: Passages) -> DataFrame:
-    """Narrow crowded suffixes to one window each. Equal ones then merge in an aggregation, and the rest share nothing."""
+    """Narrow crowded suffixes to one window each. Equal ones then merge in an aggregation; the rest share nothing."""
     length, shift = passages.min_words, F.col("shift")
     shifted = contexts.withColumn("shift", F.explode(F.sequence(F.lit(0), F.col("end") - F.col("start") - length)))
     windows = materialize(
@@ -155,7 +157,8 @@ def _cut_words(words: Words, findings: pa.ListArray) -> pa.StructArray:
     origins = np.repeat(words.offsets[:-1], findings.value_lengths().to_numpy())
     starts, ends = origins + found.field("start").to_numpy(), origins + found.field("end").to_numpy()
     is_later = found.field("is_later").to_numpy(zero_copy_only=False)
-    is_repeated, is_removed = _covered(starts, ends, len(owners)), _covered(starts[is_later], ends[is_later], len(owners))
+    is_repeated = _covered(starts, ends, len(owners))
+    is_removed = _covered(starts[is_later], ends[is_later], len(owners))
 
     firsts, lasts = words.runs(is_removed)
     following = np.append(words.starts, len(texts.data))[lasts + 1]

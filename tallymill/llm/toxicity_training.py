@@ -157,7 +157,8 @@ def _encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tags = np.zeros(len(owners), bool)
         tags[ranges(firsts, np.maximum(beyond - firsts, 0))] = True
         _, examples, numbers = np.unique(words.hashes(), return_index=True, return_inverse=True)
-        block = _Block(word_features(words)[:, examples].astype(np.int32), numbers.astype(np.int32), tags, words.offsets)
+        features = word_features(words)[:, examples]
+        block = _Block(features.astype(np.int32), numbers.astype(np.int32), tags, words.offsets)
         yield pa.record_batch({"arrays": [packed(block)]})
 
 
@@ -166,7 +167,7 @@ def _blocks(batch: pa.RecordBatch) -> Iterator[_Block]:
 
 
 def _calibrated(model: ToxicityModel, blocks: DataFrame) -> ToxicityModel:
-    """Fit the logistic curve from toxic mass to score, with a unit ridge towards the curve that the model starts with."""
+    """Fit the logistic curve from toxic mass to score, with a unit ridge towards the model's initial curve."""
 
     def masses(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (block for batch in batches for block in _blocks(batch)):

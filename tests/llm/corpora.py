@@ -43,7 +43,7 @@ def assert_extras_survive(rows):
 
 def supplied(folder, table, *columns):
     """Some columns of a sample table, as tuples."""
-    return list(zip(*pq.read_table(f"{folder}/{table}.parquet", columns=list(columns)).to_pydict().values(), strict=True))
+    return [tuple(row.values()) for row in pq.read_table(f"{folder}/{table}.parquet").select(columns).to_pylist()]
 
 
 def final_plan(df):

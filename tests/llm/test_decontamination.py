@@ -42,10 +42,15 @@ def test_scores_are_bm25_over_all_shards_and_scans(spark, monkeypatch):
         return sum(rarity[word] * n * 2.2 / (n + norm) for word, n in Counter(item).items() if word in passage)
 
     passages = [words(-n, 50, vocabulary=60) for n in range(1, 15)]
-    shares = [(d, i, bm25(own, item) / bm25(item, item)) for d, own in enumerate(passages) for i, item in enumerate(items)]
+    shares = [
+        (doc_id, item_id, bm25(passage, item) / bm25(item, item))
+        for doc_id, passage in enumerate(passages)
+        for item_id, item in enumerate(items)
+    ]
     index = index_of(spark, [(n, " ".join(item), None) for n, item in enumerate(items)], shard_bytes=400)
     docs = documents(spark, [(n, " ".join(passage)) for n, passage in enumerate(passages)])
-    found = find_leaks(docs, index, Evidence(min_score=0.55, min_question_overlap=0)).select("doc_id", "item_id", "score")
+    by_score_alone = Evidence(min_score=0.55, min_question_overlap=0)
+    found = find_leaks(docs, index, by_score_alone).select("doc_id", "item_id", "score")
     assert index.n_shards > 2
     assert_same_rows(found, [share for share in shares if share[2] >= 0.55])
 
@@ -53,8 +58,9 @@ def test_scores_are_bm25_over_all_shards_and_scans(spark, monkeypatch):
 def test_questions_and_answers_are_verified_apart(spark):
     question, answer = words("question", 90), prose("answer", 10)
     asked, misspelt = " ".join(question), " ".join([*question[:40], "typo", *question[41:]])
+    restyled = asked.replace("w", "W").replace(" ", ", ")
     rows = [
-        *((n, f"{prose(n, n)} “{asked.replace('w', 'W').replace(' ', ', ')}” {prose(-n, 99)} {answer}") for n in range(70)),
+        *((n, f"{prose(n, n)} “{restyled}” {prose(-n, 99)} {answer}") for n in range(70)),
         (100, f"{misspelt} {answer}"),
         (101, asked),
         (102, " ".join(reversed(question)) + f" {answer}"),
@@ -63,7 +69,8 @@ def test_questions_and_answers_are_verified_apart(spark):
     docs, index = documents(spark, rows), index_of(spark, [(7, asked, answer), (8, prose("other", 20), "yes")])
     leaks = [*((n, 7, 1.0, 1.0) for n in range(70)), (100, 7, 89 / 90, 1.0)]
     assert_same_rows(find_leaks(docs, index).drop("score"), leaks)
-    assert_same_rows(find_leaks(docs, index, Evidence(min_answer_overlap=0)).drop("score"), [*leaks, (101, 7, 1.0, 0.0)])
+    with_bare_questions = find_leaks(docs, index, Evidence(min_answer_overlap=0))
+    assert_same_rows(with_bare_questions.drop("score"), [*leaks, (101, 7, 1.0, 0.0)])
 
 
 def test_odd_rows_odd_items_and_a_very_long_text(spark):
@@ -84,8 +91,9 @@ def test_an_empty_side_gives_no_leaks(spark, rows, items):
 
 def test_the_supplied_leaks_are_those_of_substring_search(spark, small_dir):
     def plain(table, key):
-        return [(own, f" {' '.join(re.findall(r'[^\W_]+', text.lower()))} ") for own, text in supplied(small_dir, table, key, "text")]
+        rows = supplied(small_dir, table, key, "text")
+        return [(own, re.sub(r"[\W_]+", " ", f" {text.lower()} ")) for own, text in rows]
 
-    items = plain("benchmark", "item_id")
-    expected = [(doc_id, item_id) for doc_id, text in plain("documents", "doc_id") for item_id, item in items if item in text]
+    items, texts = plain("benchmark", "item_id"), plain("documents", "doc_id")
+    expected = [(doc_id, item_id) for doc_id, text in texts for item_id, item in items if item in text]
     assert_same_rows(queries.benchmark_leaks(spark, small_dir).select("doc_id", "item_id"), expected)

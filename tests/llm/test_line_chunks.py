@@ -42,7 +42,8 @@ def test_chunks_rebuild_their_text_and_resist_shifts(spark, chunking):
     rows = [(shift, "\n".join(lines(shift, shift) + lines("shared", 200))) for shift in range(6)]
     chunks = chunks_of(spark, rows, chunking)
     for doc_id, text in rows:
-        assert "\n".join(chunks[doc_id]) == text and all(chunk.count("\n") >= chunking.radius for chunk in chunks[doc_id])
+        assert "\n".join(chunks[doc_id]) == text
+        assert all(chunk.count("\n") >= chunking.radius for chunk in chunks[doc_id])
         assert len(chunks[doc_id]) > 15 and set(chunks[0][2:]) <= set(chunks[doc_id])
 
 
@@ -51,7 +52,8 @@ def test_only_later_chunks_with_equal_bytes_go(spark, without_broadcasts, monkey
     if all_fingerprints_collide:
         monkeypatch.setattr(line_chunks, "_fingerprint", lambda chunk: F.length(chunk) * 0)
     shared = lines("shared", 12)
-    rows = [(n, "\n".join(lines(n, n % 5) + shared * (n % 3) + ["", ""] * (n % 4) + lines(-n, n % 7))) for n in range(40)]
+    texts = (lines(n, n % 5) + shared * (n % 3) + ["", ""] * (n % 4) + lines(-n, n % 7) for n in range(40))
+    rows = list(enumerate(map("\n".join, texts)))
     expected = list(first_come_first_kept(chunks_of(spark, rows)))
     assert sum(n_lines > 0 for *_, n_lines in expected) >= 25
     assert_same_rows(outcome(remove_repeated_chunks(documents(spark, rows))), expected)

@@ -62,7 +62,8 @@ def test_labelled_pages_teach_a_layout_that_the_defaults_get_wrong(spark):
 
 def test_odd_and_very_long_pages(spark):
     long_text = prose(1, 200_000)
-    rows = [(1, None), (2, ""), (None, "<p>x"), *[(3, "<article>y</article>")] * 2, (4, "<b><div>" * 20_000 + long_text)]
+    rows = [(1, None), (2, ""), (None, "<p>x"), *[(3, "<article>y</article>")] * 2]
+    rows.append((4, "<b><div>" * 20_000 + long_text))
     pages = documents(spark, rows, PAGES).withColumn("text", F.lit("replaced"))
     result = extract_main_text(pages, fit_token_weights(pages)).collect()
     expected = [(1, ""), (2, ""), (None, "x"), (3, "y"), (3, "y"), (4, long_text)]

@@ -20,7 +20,7 @@ from tallymill.llm.packing import Packing, assemble_sequences, pack_documents
 from tests.llm.corpora import ODD_ROWS, documents, prose, supplied
 from tests.support import assert_same_rows
 
-FRAGMENTS = [*"aJ.,' \n\v\x1c\x85 ́̌İΣ語😀19!", "'s", "the", "<|endoftext|>", "<|ENDOFTEXT|>"]
+FRAGMENTS = [*"aJ.,' \n\v\x1c\x85\xa0\u0301\u030cİΣ語😀19!", "'s", "the", "<|endoftext|>", "<|ENDOFTEXT|>"]
 
 
 @cache
@@ -98,7 +98,8 @@ def test_a_full_word_cache_starts_anew(encoders, monkeypatch):
 @pytest.mark.parametrize("vocabulary", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_odd_long_and_tied_rows_come_back_whole_from_their_sequences(spark, vocabulary):
     tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], vocabulary)
-    rows = [*ODD_ROWS, (1, prose(1, 20_000)), (2, "a " * 63), (3, "a " * 64), *((n, prose(n, n % 9)) for n in range(4, 90))]
+    rows = [*ODD_ROWS, (1, prose(1, 20_000)), (2, "a " * 63), (3, "a " * 64)]
+    rows += [(n, prose(n, n % 9)) for n in range(4, 90)]
     packed = pack_documents(documents(spark, rows), tokenizer_file, Packing(max_tokens=64, pool_documents=40))
     pieces, sequences = packed.collect(), {row.sequence_id: row for row in assemble_sequences(packed).collect()}
     assert_same_rows([piece[:5] for piece in pieces], list(expected_pieces(rows, tokenizer_file, 64)))

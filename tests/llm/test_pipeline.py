@@ -32,11 +32,13 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, results, tmp_p
         docs = results.write(name, stage(spark, docs, str(tmp_path)))
         for doc_id in dropped:
             ids.remove(doc_id)
-        assert docs.dtypes == columns and sorted((row.doc_id for row in docs.collect()), key=str) == sorted(ids, key=str)
+        assert docs.dtypes == columns
+        assert sorted((row.doc_id for row in docs.collect()), key=str) == sorted(ids, key=str)
 
     kept = docs.collect()
     assert [row.doc_id for row in kept if (row.doc_id, row.text) not in texts] == [202]
-    assert all((row.n_chars or 0, row.toxicity, row.n_removed_lines) == (len(row.text or ""), "own", None) for row in kept)
+    assert all((row.n_chars or 0) == len(row.text or "") for row in kept)
+    assert {(row.toxicity, row.n_removed_lines) for row in kept} == {("own", None)}
     assert_extras_survive(kept)
     assert {row.doc_id for row in corpus_pipeline.run(spark, str(tmp_path)).collect()} == set(ids)
 

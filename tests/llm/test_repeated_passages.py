@@ -1,6 +1,7 @@
 import re
 from collections import defaultdict
 
+import numpy as np
 import pytest
 
 from tallymill.llm import queries
@@ -26,7 +27,7 @@ def by_every_window(rows, length):
             repeated[row].update(range(start, start + length))
             removed[row].update(range(start, start + length * (rank > 0)))
     return [
-        (row[0], len(repeated[row]), len(removed[row]), [w for i, w in enumerate(split(row[1])) if i not in removed[row]])
+        (row[0], len(repeated[row]), len(removed[row]), np.delete(split(row[1]), list(removed[row])))
         for row in rows
     ]
 
@@ -66,7 +67,8 @@ def test_planted_passages_odd_rows_and_a_very_long_text(spark):
 def test_the_texts_are_shuffled_once(spark, without_broadcasts, small_dir):
     cleaned = queries.documents_without_repeated_passages(spark, small_dir)
     assert final_plan(cleaned).count("FileScan") == 1
-    assert_same_rows(outcome(cleaned.collect()), by_every_window(supplied(small_dir, "documents", "doc_id", "text"), 50))
+    rows = supplied(small_dir, "documents", "doc_id", "text")
+    assert_same_rows(outcome(cleaned.collect()), by_every_window(rows, 50))
 
 
 def test_an_empty_table_stays_empty(spark):

@@ -20,7 +20,7 @@ BY_BACKTRACKING = {
     "access": (r"(AKIA[A-Z0-9]+)", 20),
     "hex": (r"([0-9a-f]+)", 24),
 }
-FRAGMENTS = [*"=:'\" \né😀ſ", "token", "API_key", "PassWd", "secret", "AKIA", "EXAMPLE0", "abcdef012345", "0" * 130, "xyz"]
+FRAGMENTS = [*"=:'\" \né😀ſ", *"token API_key PassWd secret AKIA EXAMPLE0 abcdef012345".split(), "0" * 130, "xyz"]
 
 
 def base_spans(text):
@@ -99,5 +99,6 @@ def test_the_supplied_documents_give_the_digests_of_backtracking(spark, small_di
         counts = [sum(span[0] == kind for span in spans) for kind in BY_BACKTRACKING]
         return *counts, hashlib.sha256(listed.encode()).hexdigest()
 
-    expected = [(doc_id, *digest(base_spans(text))) for doc_id, text in supplied(small_dir, "documents", "doc_id", "text")]
+    rows = supplied(small_dir, "documents", "doc_id", "text")
+    expected = [(doc_id, *digest(base_spans(text))) for doc_id, text in rows]
     assert_same_rows(queries.document_secrets(spark, small_dir).drop("spans"), expected)

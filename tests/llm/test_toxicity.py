@@ -92,7 +92,8 @@ def test_with_nothing_to_learn_everything_is_clean(spark, rows, labels):
 def test_held_out_labels_are_predicted_and_never_learned(spark, small_dir):
     scored = {row.doc_id: row for row in queries.document_toxicity(spark, small_dir).collect()}
     assert all(row.held_out == (zlib.crc32(str(doc_id).encode()) % 5 == 0) for doc_id, row in scored.items())
-    held_out = {doc_id: toxic for doc_id, toxic in supplied(small_dir, "labels", "doc_id", "toxic") if scored[doc_id].held_out}
+    labelled = supplied(small_dir, "labels", "doc_id", "toxic")
+    held_out = {doc_id: toxic for doc_id, toxic in labelled if scored[doc_id].held_out}
     assert np.mean([scored[doc_id].predicted == toxic for doc_id, toxic in held_out.items()]) >= 0.95
 
     docs, labels = (read_table(spark, small_dir, name) for name in ("documents", "labels"))

@@ -47,16 +47,19 @@ def test_ties_repeats_ragged_and_huge_vectors_over_many_blocks(spark):
 def test_real_vectors_and_fewer_rows_than_asked_for(spark):
     rows = [(1, [0.1, -0.2]), (2, [1e-9, 3.0]), (3, [0.3, 0.3])]
     vectors = documents(spark, [*rows, (4, [math.nan, 1.0]), (5, [-math.inf, 1.0])], REAL)
-    assert_same_rows(VectorIndex.build(vectors).search(vectors, 9, skip_own_id=True), list(by_every_pair(rows, rows, 9)))
+    found = VectorIndex.build(vectors).search(vectors, 9, skip_own_id=True)
+    assert_same_rows(found, list(by_every_pair(rows, rows, 9)))
 
 
 def test_an_empty_side_gives_no_rows(spark):
     empty, filled = documents(spark, [], WHOLE), documents(spark, [(1, [1])], WHOLE)
-    assert VectorIndex.build(empty).search(filled, 1).collect() == VectorIndex.build(filled).search(empty, 1).collect() == []
+    for indexed, asked in ((empty, filled), (filled, empty)):
+        assert VectorIndex.build(indexed).search(asked, 1).collect() == []
 
 
 def test_nearest_embeddings_match_sql(spark, small_dir, tmp_path):
-    odd = [(0, [0.5, -0.001]), (50, [math.nan, 1.0]), (100, None), (150, [0.0, None]), (1, [math.inf, 0.0]), (2, [1.0, 1.0])]
+    odd = [(0, [0.5, -0.001]), (2, [1.0, 1.0]), (100, None)]
+    odd += [(50, [math.nan, 1.0]), (150, [0.0, None]), (1, [math.inf, 0.0])]
     write_table(tmp_path, "embeddings", [*odd, (3, [1.0, 1.0])], "vec_id long, embedding array<float>")
     for folder in (small_dir, str(tmp_path)):
         assert_matches_sql(queries.nearest_embeddings(spark, folder), sql.NEAREST_EMBEDDINGS, folder)

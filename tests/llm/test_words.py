@@ -27,7 +27,7 @@ def test_words_their_offsets_and_their_hashes_follow_the_text(texts):
 
 
 def test_plain_words_ignore_case_and_punctuation():
-    words = plain_words(pa.array(["¿QUÉ? “Yes”—it's 2.5", "", "語。語"]))
+    words = plain_words(pa.array(["¿QUÉ?\xa0“Yes”—it's 2.5", "", "語。語"]))
     assert spelled(words) == ["qué", "yes", "it", "s", "2", "5", "語", "語"] and words.counts().tolist() == [6, 0, 2]
 
 
