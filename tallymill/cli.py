@@ -60,7 +60,9 @@ def _grain_study(
     return run_grain_study(ImageFolder(spark, image_folder), results_folder, side, tuple(widths), Schedule(epochs))
 
 
-def _classify_pictures(spark: SparkSession, image_folder: str, weights: str, results_folder: str, side: int) -> DataFrame:
+def _classify_pictures(
+    spark: SparkSession, image_folder: str, weights: str, results_folder: str, side: int
+) -> DataFrame:
     """Classify a folder of pictures with a saved network."""
     return predict_folder(ImageFolder(spark, image_folder), weights, results_folder, side)
 

@@ -137,7 +137,7 @@ class FeatureSpace:
                 numbers[trials == trial] = convert(known_trials[trial], numbers[trials == trial])
             return matrix_to_lists(numbers)
 
-        codes = (F.coalesce(code, F.lit(float(other))) for code, other in zip(self._codes.values(), unseen, strict=True))
+        codes = map(F.coalesce, self._codes.values(), (F.lit(float(other)) for other in unseen))
         return F.concat(encode("trial", as_doubles(self.problem.numbers)), F.array(*codes))
 
 

@@ -44,8 +44,9 @@ def preprocess_pictures(folder: ImageFolder, results: Results, side: int = 128)
 
 
 def predict_folder(folder: ImageFolder, weights: str, results_folder: str, side: int = SMALL_NETWORK.side) -> DataFrame:
-    """Classify a folder of pictures with saved ``weights``; ``differs`` flags those that seem to be in the wrong class."""
-    results, network = Results(folder.spark, results_folder), Network.from_table(folder.spark.read.parquet(weights), side)
+    """Classify a folder of pictures with saved ``weights``; ``differs`` flags those that seem to be misfiled."""
+    results = Results(folder.spark, results_folder)
+    network = Network.from_table(folder.spark.read.parquet(weights), side)
     tensors, unreadable = folder.read(as_tensor(side))
     predictions = with_predictions(tensors, network).select(
         "file_path",

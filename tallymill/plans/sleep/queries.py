@@ -133,7 +133,7 @@ def imputation_correlation_shift(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def sleep_feature_table(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Everybody's row of the stored wide feature table, with its indicator columns summed up as the names of the ones."""
+    """Everybody's row of the stored wide feature table, with the names of its indicators that are 1."""
     table, names = study.write_feature_table(_people(spark, sf_dir), _KEY, Results.in_scratch(spark, "sleep"))
     ones = F.array(*(F.when(as_column(column) == 1, exact) for column, exact in names.items())).cast("array<string>")
     summary = F.lit(len(names)).alias("n_indicators"), F.array_compact(ones).alias("hot_names")

@@ -91,7 +91,8 @@ def score_lines(lines: DataFrame, model_folder: str, results: Results) -> DataFr
 
     unscored = records.where(~is_ok).unionByName(incomplete.drop(REASON))
     status = F.when(is_ok, "incomplete").otherwise("rejected").alias("status")
-    unscored = unscored.select(key, "person_id", "label", status, F.explode(F.lit(list(saved.kinds))).alias("candidate"))
+    every_candidate = F.explode(F.lit(list(saved.kinds))).alias("candidate")
+    unscored = unscored.select(key, "person_id", "label", status, every_candidate)
     rows = scored.withColumn("status", F.lit("scored")).unionByName(unscored, allowMissingColumns=True)
     model = map_values("candidate", saved.kinds).alias("model")
     predictions = results.write("predictions", rows.select(model, key, "person_id", "status", "label", *_PREDICTED))

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import csv
 import io
+from codecs import BOM_UTF8
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import partial
 from itertools import batched
@@ -117,7 +118,7 @@ def _parse(
 
     def rows(file_path: str, start: int, size: int, in_quotes: int) -> Iterator[tuple]:
         with io.BufferedReader(file_system.open_input_file(f"{root}/{file_path}")) as stream:
-            stream.seek(3 * (stream.read(3) == "﻿".encode()))
+            stream.seek(len(BOM_UTF8) * (stream.read(len(BOM_UTF8)) == BOM_UTF8))
             header = next(_records(stream), [])
             if missing := [name for name in wanted if name not in header]:
                 yield from [] if start else [(file_path, start, None, None, missing)]

@@ -47,7 +47,7 @@ class FileTree:
         return file_system, root.rstrip("/")
 
     def list(self, spark: SparkSession) -> DataFrame:
-        """The relative ``file_path`` and the ``size`` of every file. The folders of each level are listed in parallel."""
+        """The relative ``file_path`` and the ``size`` of every file. Each level's folders are listed in parallel."""
         levels, folders, n_folders = [], small_table(spark, [("",)], "file_path string"), 1
         while n_folders:
             dealt = folders.repartition(min(n_folders, shuffle_width(spark)))

@@ -46,7 +46,8 @@ def _size_means_and_samples(samples: np.ndarray) -> tuple:
 
 
 WHOLE_PICTURE = Description(
-    "height int, width int, mean_red double, mean_green double, mean_blue double, channels int, bits int, samples binary",
+    "height int, width int, mean_red double, mean_green double, mean_blue double, "
+    "channels int, bits int, samples binary",
     _size_means_and_samples,
 )
 
@@ -71,7 +72,8 @@ class ImageFolder:
         """
         tree, path = FileTree.at(self.spark, self.root), F.col("file_path")
         ending = F.lower(F.regexp_extract(path, r"\.[^.]*\z", 0))
-        fault = F.when(~path.contains("/"), "outside the class folders").when(~ending.isin(*self.endings), "not a picture")
+        fault = F.when(~path.contains("/"), "outside the class folders")
+        fault = fault.when(~ending.isin(*self.endings), "not a picture")
         listed = tree.list(self.spark).withColumn(REASON, fault)
         wanted, is_jpeg = listed.where(F.col(REASON).isNull()), ending.isin(*_JPEG_ENDINGS)
 

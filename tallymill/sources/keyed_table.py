@@ -89,7 +89,7 @@ class KeyedTable:
         ]
         columns, key = (", ".join(map(quoted, names)) for names in (StructType.fromDDL(self.schema).names, self.key))
         return " UNION ALL ".join(
-            f"SELECT {columns} FROM {source}" + "".join(f" ANTI JOIN {winner} USING ({key})" for winner in sources[:rank])
+            " ".join([f"SELECT {columns} FROM {source}", *(f"ANTI JOIN {own} USING ({key})" for own in sources[:rank])])
             for rank, source in enumerate(sources)
         )
 

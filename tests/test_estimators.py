@@ -19,7 +19,8 @@ class TrainingMean:
 
 
 def folds_of(spark, results, n):
-    return Folds(results.write("folds", repeated_folds(spark.range(n).selectExpr("id", "id * id AS y"), "id", 3, 1)), 3, 1)
+    rows = spark.range(n).selectExpr("id", "id * id AS y")
+    return Folds(results.write("folds", repeated_folds(rows, "id", 3, 1)), 3, 1)
 
 
 def test_a_learning_curve_fits_the_first_rows_outside_each_fold(spark, results):

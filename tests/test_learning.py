@@ -77,9 +77,11 @@ def test_gini_trees_take_the_purest_cut_and_keep_their_limits(spark):
     people = pd.DataFrame({"id": range(400), "x": values, "label": (values + random.integers(12, size=400)) // 14})
     table, settings = spark.createDataFrame(people.assign(trial=0)), Forest(4, min_leaf=15, min_split=50, n_trees=1)
     fitted = Classifiers.fit(table, Problem("id", "label", ["x"], n_classes=3), [settings])
-    examples, part = fitted.space.examples(table, fitted.space.bins(), DEFAULT_SEED).toArrow(), fitted.parts["forest"].first()
+    examples = fitted.space.examples(table, fitted.space.bins(), DEFAULT_SEED).toArrow()
+    part = fitted.parts["forest"].first()
     cells, labels = fitted.space.layout.cells(examples["bins"]), examples["label"].to_numpy()
-    weights, cuts, tallies = poisson_counts(examples["hash"].to_numpy(), range(1)), part.cuts, np.reshape(part.tallies, (-1, 4))
+    weights = poisson_counts(examples["hash"].to_numpy(), range(1))
+    cuts, tallies = part.cuts, np.reshape(part.tallies, (-1, 4))
 
     def purity(rows, cut):
         sides = [rows & (cells[:, 0] <= cut), rows & (cells[:, 0] > cut)]
@@ -144,15 +146,18 @@ def test_both_tree_learners_tell_rare_neighbouring_values_apart(spark):
 def test_all_learners_fit_a_category_with_36000_levels_and_save_their_settings(spark, results):
     kind = "if(id < 36000, string(id), 'common') AS kind"
     rows = spark.range(54_000).selectExpr("id", "id % 2 AS x", kind, "int(id >= 36000) AS label")
-    candidates = [SupportVectors(kernel="linear", n_landmarks=20, max_passes=60), BoostedTrees(0.5, 1, 2), Forest(2, n_trees=3)]
+    linear = SupportVectors(kernel="linear", n_landmarks=20, max_passes=60)
+    candidates = [linear, BoostedTrees(0.5, 1, 2), Forest(2, n_trees=3)]
     Classifiers.fit(rows, Problem("id", "label", ["x"], ["kind"], n_bins=300), candidates, results)
     saved = Classifiers.load(results)
-    assert (saved.space.n_levels, saved.space.problem.n_bins, list(saved.candidates.values())) == ([36_001], 300, candidates)
+    assert saved.space.n_levels == [36_001] and saved.space.problem.n_bins == 300
+    assert list(saved.candidates.values()) == candidates
     assert saved.predict(rows, ["label"]).where("prediction = label").count() == 3 * 54_000
 
 
 def test_a_tree_draws_about_as_many_rows_as_its_bound(spark):
-    fitted = Classifiers.fit(spark.createDataFrame(make_people(2000)), PROBLEM, [Forest(1, n_trees=1, max_resample=200)])
+    stump = Forest(max_depth=1, n_trees=1, max_resample=200)
+    fitted = Classifiers.fit(spark.createDataFrame(make_people(2000)), PROBLEM, [stump])
     assert 140 < sum(fitted.parts["forest"].first().tallies[:2]) < 260
 
 

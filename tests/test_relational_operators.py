@@ -77,7 +77,8 @@ def test_a_key_is_split_by_its_pairs_even_if_neither_side_has_many_rows(spark, c
 
 def test_chained_lookups_read_their_table_once(spark, as_if_large, results):
     rows = results.write("rows", skewed(spark, 300, "id").selectExpr("id", *(f"key AS {name}" for name in "abcd")))
-    lookups = [joins.Lookup(spark.range(11).selectExpr(f"id AS {name}", f"-id AS minus_{name}"), name) for name in "abcd"]
+    table = spark.range(11).selectExpr("id", "-id")
+    lookups = [joins.Lookup(table.toDF(name, f"minus_{name}"), name) for name in "abcd"]
     found = joins.look_up_all(rows, lookups)
     assert found._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
     assert found.where(" AND ".join(f"-{name} <=> minus_{name}" for name in "abcd")).count() == 300

@@ -52,7 +52,8 @@ def test_an_export_is_read_by_each_files_header_and_numbered_in_file_order(spark
     assert_same_rows(export.records.drop("file_path"), [(place, *row) for place, row in enumerate(expected, 1)])
     rejected = [(4, "2: late.csv", ["many", "Pop"], "bad_number"), (5, "2: late.csv", [""], "malformed")]
     assert_same_rows(export.rejected_records, rejected)
-    assert_same_rows(export.rejected_files, [("lacking.csv", "no column Age"), ("empty.csv", "no column Age, Fav. genre")])
+    unusable = [("lacking.csv", "no column Age"), ("empty.csv", "no column Age, Fav. genre")]
+    assert_same_rows(export.rejected_files, unusable)
 
 
 @pytest.mark.parametrize("range_bytes", [1, 23])

@@ -34,7 +34,8 @@ def pages(day, *bodies):
 def test_a_repeated_key_keeps_the_tracks_and_trailing_text_gives_none(spark):
     repeated = [body(("t1", "a", 1))[:-1] + ',"href":1,"href":2}', '{"items":[],' + body(("t2", "a", 2))[1:] + " \n"]
     trailing = [body(("t3", "a", 3)) + rest for rest in (',"x":1', ",true", "]", ',"complete":true}', "{}")]
-    accepted, rejected = playlists.track_sightings(small_table(spark, pages(1, *repeated, *trailing), schema.PAGE_SCHEMA))
+    saved = small_table(spark, pages(1, *repeated, *trailing), schema.PAGE_SCHEMA)
+    accepted, rejected = playlists.track_sightings(saved)
     assert_same_rows(accepted.select("track_id", "popularity"), [("t1", 1), ("t2", 2)])
     assert_same_rows(rejected.select("body"), zip(trailing))
 

@@ -47,7 +47,8 @@ def test_every_kind_of_png_comes_back_on_the_scale_to_255(channels, depth, inter
         assert np.allclose(decoded, samples[:, :, : 3 if channels > 2 else 1] * 255 / (2**depth - 1))
         if channels == 1 and depth <= 8:
             palette = np.random.default_rng(0).integers(256, size=(2**depth, 3), dtype=np.uint8)
-            assert np.array_equal(decode_png(encode_png(samples, depth, palette, interlaced)), palette[samples[:, :, 0]])
+            decoded = decode_png(encode_png(samples, depth, palette, interlaced))
+            assert np.array_equal(decoded, palette[samples[:, :, 0]])
 
 
 def test_jpegs_are_read_under_any_name(spark, tmp_path):
