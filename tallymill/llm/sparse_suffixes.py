@@ -47,7 +47,10 @@ class Suffixes(NamedTuple):
 
 
 def select_suffixes(words: Words, passages: Passages) -> Suffixes:
-    """The minimiser positions of a batch, in words from the start of their texts, with hashes of head and context."""
+    """The minimiser positions of a batch, in words from the start of their texts, with hashes of head and context.
+
+    Periodic text selects one context over and over. After the first, those come as one suffix that spans them all.
+    """
     hashes = words.hashes()
     heads = gram_hashes(hashes, passages.head_words)
     ranked = heads >> _POSITION_BITS << _POSITION_BITS | np.arange(len(heads), dtype=np.uint64)
@@ -59,9 +62,13 @@ def select_suffixes(words: Words, passages: Passages) -> Suffixes:
     starts = windows[firsts]
     ends = starts + np.diff(firsts, append=len(windows)) - 1 + passages.min_words
     owners = np.searchsorted(words.offsets, starts, "right") - 1
-    places = (np.stack([selected[firsts], starts, ends]) - words.offsets[owners]).astype(np.int32)
-    contexts = span_hashes(hashes, starts, ends)
-    return Suffixes(owners, *places, heads[selected[firsts]].view(np.int64), contexts.view(np.int64))
+    contexts = span_hashes(hashes, starts, ends).view(np.int64)
+
+    repeats_last = (contexts[1:] == contexts[:-1]) & (owners[1:] == owners[:-1])
+    kept = np.delete(np.arange(len(firsts)), np.flatnonzero(repeats_last[1:] & repeats_last[:-1]) + 2)
+    positions, owners = selected[firsts[kept]], owners[kept]
+    places = np.stack([positions, starts[kept], np.maximum.reduceat(ends, kept)]) - words.offsets[owners]
+    return Suffixes(owners, *places.astype(np.int32), heads[positions].view(np.int64), contexts[kept])
 
 
 def shared_windows(
