@@ -9,7 +9,7 @@ from tallymill.plans.grains import queries
 from tallymill.vision.network import Network
 from tallymill.vision.superpixels import Slic
 from tests.brute_force import class_probabilities
-from tests.support import assert_same_rows, read_pandas
+from tests.support import assert_same_rows
 
 
 def supplied_tensors(data_folder):
@@ -144,7 +144,7 @@ def test_training_lowers_the_loss_and_saves_weights_that_score(spark, varied_dir
 
 def test_training_further_starts_from_the_supplied_network_and_lowers_its_loss(spark, small_dir, side_outputs):
     rows = queries.image_classifier_finetune(spark, small_dir).toPandas().set_index("image_id")
-    images = read_pandas(small_dir, "grain_images").set_index("image_id").loc[rows.index]
+    images = pd.read_parquet(f"{small_dir}/grain_images.parquet").set_index("image_id").loc[rows.index]
     supplied = spark.read.parquet(f"{small_dir}/network_weights.parquet")
     tables = {"before": supplied, "after": side_outputs[0].read("weights")}
     for stage, table in tables.items():

@@ -1,5 +1,6 @@
 """The sleep study's reports, against SQL, exact sizes or held-out accuracy."""
 
+from dataclasses import replace
 from itertools import product
 
 import numpy as np
@@ -16,11 +17,13 @@ from tallymill.sources.tables import read_table
 from tests.support import assert_matches_sql, assert_same_rows, queries_with_sql, read_pandas
 
 CLASSIFIERS = {"svm_classify": 0.0, "boosted_trees_classify": 0.5, "forest_classify": 0.5}
-GRIDS = {
-    "svm_grid_search": models.SVM_GRID,
-    "boosted_trees_grid_search": models.BOOSTING_GRID,
-    "forest_grid_search": models.FOREST_GRID,
-}
+SHORT_BOOSTING_GRID = replace(models.BOOSTING_GRID, values={**models.BOOSTING_GRID.values, "n_trees": (1, 2, 3, 4)})
+GRIDS = [
+    pytest.param("svm_grid_search", models.SVM_GRID, id="svm"),
+    pytest.param("boosted_trees_grid_search", SHORT_BOOSTING_GRID, id="short boosting"),
+    pytest.param("boosted_trees_grid_search", models.BOOSTING_GRID, id="boosting", marks=pytest.mark.slow),
+    pytest.param("forest_grid_search", models.FOREST_GRID, id="forest"),
+]
 
 
 def read_people(data_folder):
@@ -136,8 +139,10 @@ def test_cross_validation_leaves_empty_folds_without_accuracy(spark, degenerate_
     assert len(scores) == 30 and {(row.n_test, row.accuracy) for row in scores} <= {(0, None), (1, 1.0)}
 
 
-@pytest.mark.parametrize(("name", "grid"), GRIDS.items(), ids=GRIDS)
-def test_grid_search_marks_and_refits_the_first_best_candidate(spark, small_dir, side_outputs, name, grid):
+@pytest.mark.parametrize(("name", "grid"), GRIDS)
+def test_grid_search_marks_and_refits_the_first_best_candidate(spark, small_dir, side_outputs, monkeypatch, name, grid):
+    if grid is SHORT_BOOSTING_GRID:
+        monkeypatch.setattr(models, "BOOSTING_GRID", grid)
     ranking = getattr(queries, name)(spark, small_dir).toPandas().set_index("candidate").sort_index()
     settings = ranking[list(grid.values)].astype(object).replace(np.nan, None)
     assert list(settings.itertuples(index=False, name=None)) == list(product(*grid.values.values()))
