@@ -94,7 +94,10 @@ def document_components(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document's toxicity and offending spans, and whether its label was kept from the model."""
+    """Every document's toxicity and offending spans, and whether its label was kept from the model.
+
+    A row without an id is scored like any other, has no label to learn from and a null ``held_out``.
+    """
     docs = read_table(spark, sf_dir, "documents")
     return score_toxicity(docs, toxicity_model(docs, read_table(spark, sf_dir, "labels"))).select(
         "doc_id",

@@ -131,6 +131,8 @@ def _fetch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _compare(contexts: pa.Table, passages: Passages) -> pa.Table:
     """The windows of one context all hold its suffix, so those that it shares join into one span."""
+    # A repeated row delivers its contexts twice, and they must not match themselves.
+    contexts = contexts.group_by(contexts.column_names, use_threads=False).aggregate([])
     contexts = contexts.sort_by([(name, "ascending") for name in _PLACE])
     position, start, end = (contexts[name].to_numpy() for name in ("position", "start", "end"))
     words = Texts.of(contexts["words"].combine_chunks()).data.view(np.uint64)

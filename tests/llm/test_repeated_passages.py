@@ -38,7 +38,7 @@ def outcome(result):
 
 @pytest.mark.parametrize("suffixes_per_sort", [10_000, 12])
 def test_every_repeat_among_few_distinct_words_is_found(spark, without_broadcasts, suffixes_per_sort):
-    rows = [(doc_id, prose(doc_id, doc_id % 70, vocabulary=3)) for doc_id in range(90)]
+    rows = [(doc_id, prose(doc_id, doc_id % 70, vocabulary=3)) for doc_id in (*range(90), 20, 21)]
     cleaned = remove_repeated_passages(documents(spark, rows), Passages(8, 3), suffixes_per_sort=suffixes_per_sort)
     assert_same_rows(outcome(cleaned.collect()), by_every_window(rows, 8))
 
