@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-_BYTES_PER_SLICE = 2 * 2**20
+_BYTES_PER_SLICE = 2**20
 
 
 def text_slices(texts: pa.Array, max_bytes: int = _BYTES_PER_SLICE) -> list[slice]:

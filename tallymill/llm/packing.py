@@ -23,7 +23,7 @@ from tallymill.functions.columns import as_column
 from tallymill.llm.batches import in_text_slices, offsets_of, owners_of, ranges
 from tallymill.llm.bin_completion import complete_bins
 from tallymill.llm.documents import text_of
-from tallymill.llm.token_ids import encoder_for
+from tallymill.llm.token_ids import TextEncoder, encoder_for
 from tallymill.llm.words import Texts
 
 _PIECES = "doc_id long, piece int, start long, length long, token_ids binary, sequence_id long, offset long"
@@ -58,24 +58,14 @@ def pack_documents(
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
 
-    def pack_pool(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, waiting = encoder_for(definition), []
-        next_sequence = TaskContext.get().partitionId() * _SEQUENCES_PER_POOL
-        for batch in in_text_slices(batches, 4 * 2**20):
-            pieces = _cut(batch["doc_id"], *encoder.encode(batch["text"]), packing)
-            is_full = pieces["length"].to_numpy() == packing.max_tokens
-            alone = np.arange(is_full.sum())
-            yield _placed(pieces.filter(is_full), next_sequence + alone, np.zeros_like(alone))
-            next_sequence += len(alone)
-            waiting.append(pieces.filter(~is_full))
-
-        sequences, offsets = _arrange([n for pieces in waiting for n in pieces["length"].to_pylist()], packing)
-        for pieces, first in zip(waiting, offsets_of([len(pieces) for pieces in waiting]), strict=False):
-            own = slice(first, first + len(pieces))
-            yield _placed(pieces, next_sequence + sequences[own], offsets[own])
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _pack_pool(batches, encoder_for(definition), packing)
+        # Workers are reused, and would otherwise keep a pool's worth of memory through all later jobs.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
     texts = docs.select(as_column(id_column).cast("long").alias("doc_id"), text_of(text_column).alias("text"))
-    return texts.repartition(max(math.ceil(docs.count() / packing.pool_documents), 1)).mapInArrow(pack_pool, _PIECES)
+    return texts.repartition(max(math.ceil(docs.count() / packing.pool_documents), 1)).mapInArrow(pack, _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
@@ -86,6 +76,23 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     return pieces.groupBy("sequence_id").agg(parts.alias("parts")).withColumns(columns).drop("parts")
 
 
+def _pack_pool(batches: Iterable[pa.RecordBatch], encoder: TextEncoder, packing: Packing) -> Iterator[pa.RecordBatch]:
+    """Pieces that fill a sequence leave at once. Only each document's rest waits for the search."""
+    next_sequence, waiting = TaskContext.get().partitionId() * _SEQUENCES_PER_POOL, []
+    for batch in in_text_slices(batches, 2 * 2**20):
+        pieces = _cut(batch["doc_id"], *encoder.encode(batch["text"]), packing)
+        is_full = pieces["length"].to_numpy() == packing.max_tokens
+        alone = np.arange(is_full.sum())
+        yield _placed(pieces.filter(is_full), next_sequence + alone, np.zeros_like(alone))
+        next_sequence += len(alone)
+        waiting.append(pieces.filter(~is_full))
+
+    sequences, offsets = _arrange([n for pieces in waiting for n in pieces["length"].to_pylist()], packing)
+    for pieces, first in zip(waiting, offsets_of([len(pieces) for pieces in waiting]), strict=False):
+        own = slice(first, first + len(pieces))
+        yield _placed(pieces, next_sequence + sequences[own], offsets[own])
+
+
 def _cut(doc_ids: pa.Array, ids: np.ndarray, offsets: np.ndarray, packing: Packing) -> pa.RecordBatch:
     ids, n_ids = np.insert(ids, offsets[1:], packing.end_id).astype("<u4", copy=False), np.diff(offsets) + 1
     n_pieces = -(-n_ids // packing.max_tokens)

@@ -84,7 +84,8 @@ def link_groups(groups: DataFrame, similarity: Similarity) -> DataFrame:
     pairs = meetings.where("group < target").drop("token").distinct()
     unions = probing.select("group", "tokens", F.array_min("sizes")).toDF("target", "union", "min_size")
     met = pairs.join(probing.drop("probes"), "group").join(unions, "target")
-    queries = _for_each_row(met, partial(_qualifying, similarity=similarity), _QUERIES)
+    # Stored, so that no task runs two Python steps and needs a worker for each.
+    queries = materialize(_for_each_row(met, partial(_qualifying, similarity=similarity), _QUERIES))
     opened = queries.join(probing.drop("tokens", "probes"), "group")
     between = _for_each_row(opened, partial(_links_between, similarity=similarity), _LINKS)
     return materialize(inside.unionByName(between).select(F.inline(F.arrays_zip("node", "root", "n_links"))))

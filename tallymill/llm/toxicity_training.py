@@ -84,7 +84,7 @@ def infer_spans(examples: DataFrame) -> DataFrame:
 
     suspect = examples.withColumn("suspect", F.when(F.col("is_toxic"), F.col("text")))
     marked = with_text_findings(suspect, "suspect", mark, "spans array<struct<start: long, end: long>>")
-    return marked.where(~F.col("is_toxic") | (F.size("spans") > 0)).select("text", "spans")
+    return materialize(marked.where(~F.col("is_toxic") | (F.size("spans") > 0)).select("text", "spans"))
 
 
 def fit_toxicity_model(examples: DataFrame, penalty: float = 0.3, max_passes: int = 20) -> ToxicityModel:
