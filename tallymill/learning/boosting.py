@@ -137,7 +137,7 @@ def _grow(spread: SpreadRows, teams: list[_Growth], space: FeatureSpace) -> list
     while growing := {key: team for key, team in enumerate(teams) if team.is_open.any()}:
         n_pairs = sum(len(team.settings) * space.trials[team.trial].n_rows for team in growing.values())
         count, choose = partial(_histograms, growing, layout), partial(_best_cuts, growing, layout)
-        for key, cuts in spread.choose_cuts(count, choose, n_pairs * layout.n_columns).items():
+        for key, cuts in spread.choose_cuts(count, choose, 2 * n_pairs * layout.n_columns).items():
             teams[key] = _deepened(teams[key], cuts)
     return teams
 

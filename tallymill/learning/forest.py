@@ -166,7 +166,7 @@ def _grow(spread: SpreadRows, bundles: list[_Bundle], space: FeatureSpace) -> It
     while growing:
         min_leaves = {key: bundle.settings.min_leaf for key, bundle in growing.items()}
         count, choose = partial(_histograms, growing, layout, n_classes), partial(_purest_cuts, min_leaves, layout)
-        chosen, n_members = spread.choose_cuts(count, choose, n_members * _n_tried(layout)), 0
+        chosen, n_members = spread.choose_cuts(count, choose, (n_classes + 1) * n_members * _n_tried(layout)), 0
         for key, best in chosen.items():
             totals, is_root = best.left + best.right, best.nodes < len(bundles[key].numbers)
             tallies[key][0][:, best.nodes[is_root]] = totals[:, is_root]

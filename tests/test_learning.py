@@ -115,7 +115,7 @@ def test_trees_are_the_same_however_rows_and_histograms_are_divided(spark, confi
     rows = spark.createDataFrame(make_people(400))
     in_two_tasks = own_scores(rows, candidates)
     configure(ROWS_PER_TASK_SETTING, 70)
-    monkeypatch.setattr(passes, "_MAX_COLLECTED_KEYS", 0)
+    monkeypatch.setattr(passes, "_MAX_COLLECTED_SUMS", 0)
     monkeypatch.setattr(forest, "_PAIRS_PER_BUNDLE", 400)
     monkeypatch.setattr(forest, "_PAIRS_PER_TEAM", 800)
     monkeypatch.setattr(forest, "_PAIRS_PER_WAVE", 1600)
