@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.runtime.scratch import materialize
+from tallymill.sources.tables import Results
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -15,14 +15,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     be hashes: in random order, the graph shrinks by a constant share per step. A node's neighbours are only ever
     aggregated, never gathered, and each step is stored, so that adaptive execution can split the joins of a hub.
     """
+    # Tables have measured sizes. A checkpoint inherits the planner's estimate, whose digits would triple in every step.
+    tables = Results.in_scratch(links.sparkSession, "components")
     links, steps = links.toDF("node", "other"), []
     while not (steps and links.isEmpty()):
         ends = links.select(F.explode(F.array("node", "other")).alias("node"), F.least("node", "other").alias("label"))
-        merged = materialize(ends.groupBy("node").agg(F.min("label").alias("label")))
+        merged = tables.write(f"merged-{len(steps)}", ends.groupBy("node").agg(F.min("label").alias("label")))
         steps.append(merged)
         moved = links.where("node != other").join(merged, "node").join(merged.toDF("other", "other_label"), "other")
         remaining = moved.where("label != other_label").select("label", "other_label").distinct()
-        links = materialize(remaining.toDF("node", "other"))
+        links = tables.write(f"links-{len(steps)}", remaining.toDF("node", "other"))
 
     labels = steps.pop()
     for step in reversed(steps):
