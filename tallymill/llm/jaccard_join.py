@@ -24,7 +24,7 @@ from tallymill.llm.batches import in_text_slices, offsets_of, ranges, run_starts
 from tallymill.llm.components import connected_components
 from tallymill.llm.documents import KEY, KEY_COLUMNS, KeyedDocuments, nullable_id
 from tallymill.llm.shingle_sets import Similarity, shingle_sets
-from tallymill.llm.token_groups import group_sets, link_groups
+from tallymill.llm.token_groups import group_sets, link_groups, span_groups
 from tallymill.llm.words import Texts
 from tallymill.runtime.parallel import shuffle_width
 from tallymill.runtime.scratch import materialize
@@ -43,20 +43,22 @@ def similar_documents(
     id_column: str = "doc_id",
     text_column: str = "text",
     group_size: int = 256,
+    count_links: bool = True,
 ) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
 
     Words lie between ASCII white space, with A to Z lowered, over whole texts of any length. A text with fewer words
     than a shingle is one shingle. ``component_id`` is the smallest id reachable by links, and ``n_links`` counts the
     other rows that link directly; a similarity exactly at the threshold links. Pairs are never listed, but counting
-    them compares m mutually similar sets in (m / ``group_size``)^2 / 2 blocks, spread over the cluster.
+    them compares m mutually similar sets in (m / ``group_size``)^2 / 2 blocks, spread over the cluster. Without
+    ``count_links`` that column is left out, and the same components take about 3 m / ``group_size`` blocks.
 
     A null, empty or blank text has no shingles and links with nothing. Repeated rows link with each other. A null id
     is the component's only if all its ids are null. Other columns are ignored, and an empty table gives no rows.
     """
-    classes = _classes(KeyedDocuments(docs, id_column, text_column), similarity, group_size)
-    component_id = nullable_id(F.col("first.id")).alias("component_id")
-    return classes.select(nullable_id("id").alias("doc_id"), "n_shingles", component_id, "n_links")
+    classes = _classes(KeyedDocuments(docs, id_column, text_column), similarity, group_size, count_links)
+    doc_id, component_id = nullable_id("id").alias("doc_id"), nullable_id(F.col("first.id")).alias("component_id")
+    return classes.select(doc_id, "n_shingles", component_id, *(["n_links"] if count_links else []))
 
 
 def drop_similar_documents(
@@ -66,14 +68,18 @@ def drop_similar_documents(
     text_column: str = "text",
     group_size: int = 256,
 ) -> DataFrame:
-    """One row, with all its columns, of each component of :func:`similar_documents`: that with the smallest id."""
+    """One row, with all its columns, of each component of :func:`similar_documents`: that with the smallest id.
+
+    A null id comes last, and a tie in id is broken by a hash of the text. Of rows equal in id and text, one stays.
+    Texts without words are otherwise all kept, and an empty table gives an empty one.
+    """
     documents = KeyedDocuments(docs, id_column, text_column)
-    classes = _classes(documents, similarity, group_size)
+    classes = _classes(documents, similarity, group_size, count_links=False)
     return documents.distinct_rows_without(classes.where(F.struct(*KEY) != F.col("first")).select(KEY))
 
 
-def _classes(documents: KeyedDocuments, similarity: Similarity, group_size: int) -> DataFrame:
-    """Per row: the key, ``n_shingles``, the ``first`` key of its component and ``n_links``."""
+def _classes(documents: KeyedDocuments, similarity: Similarity, group_size: int, count_links: bool) -> DataFrame:
+    """Per row: the key, ``n_shingles``, the ``first`` key of its component and, if they are counted, ``n_links``."""
     summaries = f"{KEY_COLUMNS}, node long, n_shingles long, min_hashes array<long>"
     rows = materialize(documents.texts().mapInArrow(partial(_summarise, similarity=similarity), summaries))
     own_key = F.struct(*KEY)
@@ -86,22 +92,20 @@ def _classes(documents: KeyedDocuments, similarity: Similarity, group_size: int)
     open_sets = _with_families(materialize(_screened(sets, documents, similarity)))
     wanted = open_sets.select("example.*", "node", "copies", "family", "min_hash")
     texts = documents.texts_with(wanted).select("text", F.inline("notes")).dropDuplicates(["node"])
-    links = link_groups(group_sets(texts, similarity, group_size), similarity)
-
-    degrees = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-    linked = connected_components(links.select("node", "root")).join(degrees, "node")
-    in_company = sets.join(linked, "node", "left").where("copies > 1 OR n_links > 0")
-    in_company = materialize(
-        in_company.select(
-            "node",
-            "example",
-            F.coalesce("label", "node").alias("label"),
-            (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-        )
-    )
+    links = (link_groups if count_links else span_groups)(group_sets(texts, similarity, group_size), similarity)
+
+    linked, counts = connected_components(links.select("node", "root")), {}
+    if count_links:
+        linked = linked.join(links.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node")
+        counts = {"n_links": F.zeroifnull("n_links") + F.col("copies") - 1}
+    in_company = sets.join(linked, "node", "left").where("copies > 1 OR label IS NOT NULL").withColumns(counts)
+    in_company = materialize(in_company.select("node", "example", F.coalesce("label", "node").alias("label"), *counts))
     firsts = materialize(in_company.groupBy("label").agg(F.min("example").alias("first")))
     return rows.join(in_company.join(firsts, "label"), "node", "left").select(
-        *KEY, "n_shingles", F.coalesce("first", own_key).alias("first"), F.zeroifnull("n_links").alias("n_links")
+        *KEY,
+        "n_shingles",
+        F.coalesce("first", own_key).alias("first"),
+        *(F.zeroifnull(name).alias(name) for name in counts),
     )
 
 

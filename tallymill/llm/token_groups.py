@@ -5,22 +5,24 @@ for each token of each union. What a set shares with a group's union bounds what
 is opened only for the sets whose bound still allows a link. How well the sets are grouped affects only the cost.
 
 Two groups are compared at all only if they meet on one of their members' rarest tokens (the prefix filter), so
-boilerplate that many groups hold brings none of them together.
+boilerplate that many groups hold brings none of them together. Where only components are wanted, two groups that are
+known to lie in the same one are not compared either.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import batched
 from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.llm.batches import in_text_slices, offsets_of, owners_of, places_in, ranges
+from tallymill.llm.components import connected_components
 from tallymill.llm.shingle_sets import Sets, Similarity, overlaps, shingle_sets, smallest_reachable
 from tallymill.operators.joins import balanced_join
 from tallymill.runtime.arrays import arrow_schema, to_records
@@ -28,6 +30,9 @@ from tallymill.runtime.scratch import materialize
 
 _GROUP_TOKENS = 250_000
 _ROWS_PER_BATCH = 16
+# A token that more groups probe is crowded. Its groups are first compared along a few random chains of bounded length.
+_CROWD_GROUPS = 8
+_N_CHAIN_ORDERS, _CHAIN_GROUPS = 2, 10_000
 # A member's ``cells`` are the places of its tokens in the union. ``copies`` counts the documents that have its set.
 _MEMBERS = "nodes array<long>, copies array<long>, sizes array<long>, cells array<int>"
 _GROUPS = f"group long, tokens array<long>, {_MEMBERS}"
@@ -70,25 +75,93 @@ def link_groups(groups: DataFrame, similarity: Similarity) -> DataFrame:
 
     ``n_links`` counts the documents that it links with there, and ``root`` is the smallest node that it reaches.
     """
-    inside = _for_each_row(groups.drop("tokens"), partial(_links_inside, similarity=similarity), _LINKS)
+    probing = _probing(groups, similarity)
+    return _stored(_inside(groups, similarity), _between(_all_meetings(_probes(probing)), probing, similarity))
 
+
+def span_groups(groups: DataFrame, similarity: Similarity) -> DataFrame:
+    """Enough links from a ``node`` to a ``root`` to give exactly the components of :func:`link_groups`.
+
+    The groups that crowd around a token are first compared with a few neighbours each, which joins a large family of
+    near copies in linear work. Of all other meetings, only those that could still merge two components take place.
+    """
+    probing, known = _probing(groups, similarity), _inside(groups, similarity)
+    probes = _probes(probing)
+    crowds = materialize(probes.groupBy("token").count().where(F.col("count") > _CROWD_GROUPS))
+    if crowds.isEmpty():
+        return _stored(known, _between(_all_meetings(probes), probing, similarity)).drop("n_links")
+
+    chained = materialize(_chained_meetings(probes.join(crowds, "token")))
+    known = _stored(known, _between(chained, probing, similarity))
+    labels = materialize(connected_components(known.select("node", "root")))
+    pending = _open_meetings(probing, labels).join(chained, ["group", "target"], "left_anti")
+    return labels.toDF("node", "root").unionByName(_stored(_between(pending, probing, similarity)).drop("n_links"))
+
+
+def _probing(groups: DataFrame, similarity: Similarity) -> DataFrame:
+    """The groups whose members may link with other groups, and their ``probes``."""
     matrix = groups.select("group", F.posexplode("tokens").alias("cell", "token"))
     shared = materialize(matrix.groupBy("token").agg(F.count("*").alias("n_groups")).where("n_groups > 1"))
     rarest_first = F.sort_array(F.collect_list(F.struct("n_groups", "cell")))["cell"]
     ranked = matrix.join(shared, "token").groupBy("group").agg(rarest_first.alias("shared"))
     with_probes = partial(_with_probes, similarity=similarity)
-    probing = materialize(_for_each_row(groups.join(ranked, "group"), with_probes, f"{_GROUPS}, probes array<long>"))
+    return materialize(_for_each_row(groups.join(ranked, "group"), with_probes, f"{_GROUPS}, probes array<long>"))
 
-    probes = probing.select("group", F.explode("probes").alias("token"))
+
+def _probes(probing: DataFrame) -> DataFrame:
+    return probing.select("group", F.explode("probes").alias("token"))
+
+
+def _all_meetings(probes: DataFrame) -> DataFrame:
     meetings = balanced_join(probes, probes.toDF("target", "token"), ["token"], many_to_many=True)
-    pairs = meetings.where("group < target").drop("token").distinct()
+    return meetings.where("group < target").drop("token").distinct()
+
+
+def _chained_meetings(crowded: DataFrame) -> DataFrame:
+    """Each group with its neighbours among those of a token. All tokens use the same orders, so they mostly agree."""
+    ordered = crowded.withColumn("order", F.explode(F.lit(list(range(_N_CHAIN_ORDERS)))))
+    place = F.xxhash64("order", "group")
+    chain = Window.partitionBy("token", "order", F.pmod(place, F.ceil(F.col("count") / _CHAIN_GROUPS))).orderBy(place)
+    return _unordered(ordered.withColumn("target", F.lag("group").over(chain)))
+
+
+def _open_meetings(probing: DataFrame, labels: DataFrame) -> DataFrame:
+    """The meetings of groups that do not lie wholly in the same component.
+
+    A token's most frequent component stands on one side of the join only, so the pairs within it are never made.
+    """
+    members = probing.select("group", F.explode("nodes").alias("node")).join(labels, "node", "left")
+    label = F.coalesce("label", "node")
+    homes = members.groupBy("group").agg(F.when(F.min(label) == F.max(label), F.min(label)).alias("home"))
+    probes = materialize(_probes(probing).join(homes, "group").select("group", "token", "home"))
+    votes = probes.groupBy("token", "home").agg(F.count("home").alias("count"))
+    leaders = materialize(votes.groupBy("token").agg(F.max(F.struct("count", "home"))["home"].alias("leader")))
+    outsiders = materialize(probes.join(leaders, "token").where("(home = leader) IS NOT TRUE").drop("leader"))
+    meetings = balanced_join(outsiders, probes.toDF("target", "token", "target_home"), ["token"], many_to_many=True)
+    return _unordered(meetings.where("(home = target_home) IS NOT TRUE"))
+
+
+def _unordered(meetings: DataFrame) -> DataFrame:
+    ends = F.least("group", "target").alias("group"), F.greatest("group", "target").alias("target")
+    return meetings.where("group != target").select(*ends).distinct()
+
+
+def _inside(groups: DataFrame, similarity: Similarity) -> DataFrame:
+    return _for_each_row(groups.drop("tokens"), partial(_links_inside, similarity=similarity), _LINKS)
+
+
+def _between(pairs: DataFrame, probing: DataFrame, similarity: Similarity) -> DataFrame:
+    """Bound each member of a ``group`` against the union of its ``target``, and open that for those who qualify."""
     unions = probing.select("group", "tokens", F.array_min("sizes")).toDF("target", "union", "min_size")
     met = pairs.join(probing.drop("probes"), "group").join(unions, "target")
     # Stored, so that no task runs two Python steps and needs a worker for each.
     queries = materialize(_for_each_row(met, partial(_qualifying, similarity=similarity), _QUERIES))
     opened = queries.join(probing.drop("tokens", "probes"), "group")
-    between = _for_each_row(opened, partial(_links_between, similarity=similarity), _LINKS)
-    return materialize(inside.unionByName(between).select(F.inline(F.arrays_zip("node", "root", "n_links"))))
+    return _for_each_row(opened, partial(_links_between, similarity=similarity), _LINKS)
+
+
+def _stored(*links: DataFrame) -> DataFrame:
+    return materialize(reduce(DataFrame.unionByName, links).select(F.inline(F.arrays_zip("node", "root", "n_links"))))
 
 
 def _with_probes(group: SimpleNamespace, similarity: Similarity) -> Iterator[tuple]:

@@ -3,7 +3,7 @@ import re
 
 import pytest
 
-from tallymill.llm import queries, sql
+from tallymill.llm import queries, sql, token_groups
 from tallymill.llm.components import connected_components
 from tallymill.llm.jaccard_join import drop_similar_documents, similar_documents
 from tallymill.llm.shingle_sets import Similarity
@@ -50,6 +50,34 @@ def test_no_link_is_lost_or_invented(spark, without_broadcasts, rows, similarity
     assert_same_rows(found, list(by_every_pair(rows, similarity)))
 
 
+@pytest.mark.parametrize(
+    ("rows", "similarity", "group_size"),
+    [
+        (families_and_chains(), Similarity(), 1),
+        ([(n, prose(n, n % 13, vocabulary=3)) for n in range(150)], Similarity(3, 60), 2),
+    ],
+    ids=["single members", "mixed groups"],
+)
+def test_components_are_the_same_without_counting_links(spark, without_broadcasts, rows, similarity, group_size):
+    found = similar_documents(documents(spark, rows), similarity, group_size=group_size, count_links=False)
+    assert_same_rows(found, [row[:3] for row in by_every_pair(rows, similarity)])
+
+
+def test_a_large_family_of_near_copies_is_dropped_in_linear_work(spark, monkeypatch):
+    n_compared, compare = [], token_groups._between
+
+    def counting(pairs, *arguments):
+        n_compared.append(pairs.count())
+        return compare(pairs, *arguments)
+
+    monkeypatch.setattr(token_groups, "_between", counting)
+    original, n_copies, group_size = words("family", 200), 1200, 4
+    rows = [*((n, " ".join(edited(original, 1, n))) for n in range(n_copies)), (5000, prose("other", 200))]
+    kept = drop_similar_documents(documents(spark, rows), group_size=group_size).collect()
+    assert sorted(row.doc_id for row in kept) == [0, 5000]
+    assert sum(n_compared) < 5 * n_copies / group_size
+
+
 def test_odd_rows_the_threshold_itself_and_very_long_texts(spark):
     long_text, exact = words("long", 100_000), words("exact", 24)
     pairs = [(1, " ".join(long_text)), (2, " ".join(edited(long_text, 9, 0))), (3, "Éa  B"), (4, "ÉA\tb"), (5, "éa b")]
@@ -62,6 +90,7 @@ def test_odd_rows_the_threshold_itself_and_very_long_texts(spark):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert similar_documents(documents(spark, [])).collect() == []
+    assert drop_similar_documents(documents(spark, [])).collect() == []
 
 
 def test_a_long_path_and_a_star_get_their_smallest_nodes(spark):
@@ -71,5 +100,11 @@ def test_a_long_path_and_a_star_get_their_smallest_nodes(spark):
     assert_same_rows(connected_components(small_table(spark, links, "a long, b long")), expected)
 
 
+def test_a_path_that_takes_many_steps_is_still_planned_quickly(spark):
+    path = random.Random(3).sample(range(100_000), 100_000)
+    labels = connected_components(small_table(spark, zip(path, path[1:], strict=False), "a long, b long"))
+    assert labels.groupBy("label").count().collect() == [(0, 100_000)]
+
+
 def test_the_supplied_components_match_sql(spark, small_dir):
     assert_matches_sql(queries.document_components(spark, small_dir), sql.DOCUMENT_COMPONENTS, small_dir)
