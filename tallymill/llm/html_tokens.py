@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from collections.abc import Iterable
 from html import unescape
+from itertools import accumulate
 from typing import NamedTuple
 
 # Element names by their role in a page. Unknown elements count as inline.
@@ -28,6 +29,8 @@ _FURNITURE_NAMES = frozenset(
 )
 # Parts of names that only describe a layout or a topic, as in "with-sidebar" and "tag-cookies".
 _DESCRIPTIONS = frozenset("category has no tag with".split())
+# An element with a top heading, and paragraphs with over this share of a page's unlinked words, wraps the article.
+_WRAPPER_SHARE = 0.5
 
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
@@ -67,24 +70,46 @@ class Token(NamedTuple):
 
 def tokenize(html: str) -> list[Token]:
     """The tags and words of a page, without comments, scripts, styles and the title. References are decoded."""
-    tokens, elements, position = [], _OpenElements(), 0
+    tokens, furniture = _read(html, wrappers=frozenset())
+    wrappers = _wrappers(tokens, furniture)
+    return _read(html, wrappers)[0] if wrappers else tokens
+
+
+def visible_text(tokens: Iterable[Token]) -> str:
+    """The words outside furniture, with single blanks between words and between blocks."""
+    return " ".join("".join(token.text for token in tokens if token.is_tag or not token.context.is_furniture).split())
+
+
+def _read(html: str, wrappers: frozenset[int]) -> tuple[list[Token], dict[int, int | None]]:
+    tokens, elements, position = [], _OpenElements(wrappers), 0
     for markup in _MARKUP.finditer(html):
         if markup.start() > position:
             tokens.append(_words(html[position : markup.start()], elements.context))
         position = markup.end()
         if markup["name"]:
-            name = markup["name"].lower()
-            context = elements.close(name) if markup["slash"] else elements.open(name, markup["attributes"])
+            name, at = markup["name"].lower(), len(tokens)
+            context = elements.close(name, at) if markup["slash"] else elements.open(name, markup["attributes"], at)
             known = name if name in BLOCKS or name in INLINE else "other"
             tokens.append(Token(f"<{markup['slash']}{known}>", 1, " " * (name in BLOCKS), context))
     if position < len(html):
         tokens.append(_words(html[position:], elements.context))
-    return tokens
+    return tokens, elements.furniture
 
 
-def visible_text(tokens: Iterable[Token]) -> str:
-    """The words outside furniture, with single blanks between words and between blocks."""
-    return " ".join("".join(token.text for token in tokens if token.is_tag or not token.context.is_furniture).split())
+def _wrappers(tokens: list[Token], furniture: dict[int, int | None]) -> frozenset[int]:
+    """Where the elements begin that only look like furniture: a form around the page, or a menu that is never closed.
+
+    A page that shows an article element or a top heading outside its furniture has none.
+    """
+    if any(not token.context.is_furniture and token.feature in ("<article>", "<h1>") for token in tokens):
+        return frozenset()
+    n_titles = [0, *accumulate(token.feature == "<h1>" for token in tokens)]
+    n_words = [0, *accumulate(token.count * token.feature.startswith("p ") for token in tokens)]
+    least = _WRAPPER_SHARE * sum(token.count for token in tokens if not token.is_tag and not token.context.in_link)
+    extents = ((start, len(tokens) if end is None else end) for start, end in furniture.items())
+    return frozenset(
+        start for start, end in extents if n_titles[end] > n_titles[start] and n_words[end] - n_words[start] > least
+    )
 
 
 def _words(source: str, context: Context) -> Token:
@@ -95,39 +120,49 @@ def _words(source: str, context: Context) -> Token:
 
 
 class _OpenElements:
-    """The stack of open elements. Stray end tags are ignored, and missing ones are implied."""
+    """The stack of open elements. Stray end tags are ignored, and missing ones are implied.
+
+    An element is known by the position of its start tag among the tokens. ``furniture`` says where each of that kind
+    ends, if it does. Those among ``wrappers`` never count as furniture.
+    """
 
-    def __init__(self):
+    def __init__(self, wrappers: frozenset[int]):
         self.context = Context()
-        self._outer: list[Context] = []
+        self.furniture: dict[int, int | None] = {}
+        self._wrappers = wrappers
+        self._outer: list[tuple[int, Context]] = []
         self._n_open: Counter[str] = Counter()
         self._n_articles = 0
 
-    def open(self, name: str, attributes: str) -> Context:
+    def open(self, name: str, attributes: str, position: int) -> Context:
         block = self.context.block
         if (block == "p" and name in BLOCKS and name != "br") or (block == name and name in _CLOSED_BY_THEIR_LIKE):
-            self.close(block)
+            self.close(block, position)
         outer = self.context
         if name in _EMPTY or (attributes.endswith("/") and name != "a"):
             return outer
         starts_article = name == "article" and not outer.article
         self._n_articles += starts_article
+        if position not in self._wrappers and _is_furniture(name, attributes, outer):
+            self.furniture[position] = None
         self.context = Context(
             name,
             name if name in BLOCKS else outer.block,
             outer.in_link or name == "a",
             self._n_articles if starts_article else outer.article,
-            name not in ("html", "body", "main") and (outer.is_furniture or _is_furniture(name, attributes, outer)),
+            name not in ("html", "body", "main") and (outer.is_furniture or position in self.furniture),
         )
-        self._outer.append(outer)
+        self._outer.append((position, outer))
         self._n_open[name] += 1
         return self.context
 
-    def close(self, name: str) -> Context:
+    def close(self, name: str, position: int) -> Context:
         closed = self.context
         while self._n_open[name]:
-            closed, self.context = self.context, self._outer.pop()
+            closed, (start, self.context) = self.context, self._outer.pop()
             self._n_open[closed.element] -= 1
+            if start in self.furniture:
+                self.furniture[start] = position
             if closed.element == name:
                 break
         return closed

@@ -53,6 +53,27 @@ def test_markup_and_furniture_are_left_out(page, expected):
     assert main_text(page, TokenWeights()) == expected
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<form id=page>{menu}{story}{rest}</form>",
+        "<div class='layout-sidebar'><form>{menu}<article>{story}</article>{rest}</form></div>",
+        "{menu}<div class=ad>never closed<article>{story}</article>{rest}",
+        "<header><h1>Site</h1><p>motto</header>{menu}{story}{rest}",
+    ],
+    ids=["form", "two wrappers", "unclosed advert", "site title"],
+)
+def test_an_article_inside_seeming_furniture_is_found(layout):
+    menu, rest = "<nav><a>Home</a> <a>News</a></nav>", f"<div id=comments><p>{prose(2, 20)}</div><footer>end</footer>"
+    page = layout.format(menu=menu, story=f"<h1>Title</h1><p>{prose(1, 60)}</p>", rest=rest)
+    assert main_text(page, TokenWeights()) == f"Title {prose(1, 60)}"
+
+
+def test_long_comments_with_a_heading_stay_furniture():
+    page = f"<h1>Title</h1><p>{prose(1, 30)}</p><div id=comments><h1>Replies</h1><p>{prose(2, 300)}</div>"
+    assert main_text(page, TokenWeights()) == f"Title {prose(1, 30)}"
+
+
 def test_labelled_pages_teach_a_layout_that_the_defaults_get_wrong(spark):
     labelled = [*map(table_page, range(1, 30)), (table_page(30)[0], None), (None, "absent")]
     weights = fit_token_weights(documents(spark, labelled, "html string, truth string"), label_column="truth")
