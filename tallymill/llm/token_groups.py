@@ -31,7 +31,8 @@ from tallymill.runtime.scratch import materialize
 _GROUP_TOKENS = 250_000
 _ROWS_PER_BATCH = 16
 # A token that more groups probe is crowded. Its groups are first compared along a few random chains of bounded length.
-_CROWD_GROUPS = 8
+# For fewer, all their 2,000 or so meetings cost less than finding the components twice.
+_CROWD_GROUPS = 64
 _N_CHAIN_ORDERS, _CHAIN_GROUPS = 2, 10_000
 # A member's ``cells`` are the places of its tokens in the union. ``copies`` counts the documents that have its set.
 _MEMBERS = "nodes array<long>, copies array<long>, sizes array<long>, cells array<int>"
@@ -84,6 +85,7 @@ def span_groups(groups: DataFrame, similarity: Similarity) -> DataFrame:
 
     The groups that crowd around a token are first compared with a few neighbours each, which joins a large family of
     near copies in linear work. Of all other meetings, only those that could still merge two components take place.
+    A group with a member that just fails to link keeps all its meetings, since any of them might link that member.
     """
     probing, known = _probing(groups, similarity), _inside(groups, similarity)
     probes = _probes(probing)

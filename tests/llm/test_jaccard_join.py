@@ -58,7 +58,8 @@ def test_no_link_is_lost_or_invented(spark, without_broadcasts, rows, similarity
     ],
     ids=["single members", "mixed groups"],
 )
-def test_components_are_the_same_without_counting_links(spark, without_broadcasts, rows, similarity, group_size):
+def test_skipped_meetings_change_no_component(spark, without_broadcasts, monkeypatch, rows, similarity, group_size):
+    monkeypatch.setattr(token_groups, "_CROWD_GROUPS", 8)
     found = similar_documents(documents(spark, rows), similarity, group_size=group_size, count_links=False)
     assert_same_rows(found, [row[:3] for row in by_every_pair(rows, similarity)])
 
