@@ -2,8 +2,8 @@
 
 Every word scores positive and every tag negative, by how often its kind lies in the main text of labelled pages. One
 linear scan finds the contiguous region with the highest total. Elements that declare themselves menus, adverts, forms
-or the like score nothing and give no text, so one in mid-article neither splits the region nor enters it. One that holds
-the page's title and most of its prose is a mere wrapper, and is looked into.
+or the like score nothing and give no text, so one in mid-article neither splits the region nor enters it. One that
+holds the page's title and most of its prose is a mere wrapper, and is looked into.
 """
 
 from __future__ import annotations
