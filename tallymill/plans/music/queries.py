@@ -43,7 +43,7 @@ def survey_facts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def playlist_extract(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The distinct track records of the saved playlist pages, as staged in CSV."""
     warehouse = _new_warehouse(spark)
-    tracks = playlists.stage_tracks(read_table(spark, sf_dir, "playlist_pages"), warehouse.staging)
+    tracks = playlists.stage_tracks(read_table(spark, sf_dir, "playlist_pages"), warehouse.new_staging())
     warehouse.quarantine.write("pages", tracks.rejected)
     return tracks.accepted.drop(*playlists.SIGHTING_ORDER)
 

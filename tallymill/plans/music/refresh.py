@@ -118,7 +118,7 @@ def load_warehouse(warehouse: Warehouse, pages: DataFrame, catalog: DataFrame, r
 
 
 def _checked_load(warehouse: Warehouse, pages: DataFrame, catalog: DataFrame, responses: DataFrame) -> Load:
-    spark, stage = warehouse.spark, partial(playlists.stage_tracks, pages, warehouse.staging)
+    spark, stage = warehouse.spark, partial(playlists.stage_tracks, pages, warehouse.new_staging())
     # The responses feed several tables, and parsing them again would cost more than storing the rows.
     tracks, responses, _ = run_together(spark, stage, partial(materialize, responses), warehouse.create)
     load, answers = run_together(

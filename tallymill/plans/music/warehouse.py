@@ -31,7 +31,7 @@ class Load:
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Seven keyed tables under ``location``, beside the staging and quarantine folders of the last load.
+    """Seven keyed tables under ``location``, beside the staging, report and quarantine folders of every load.
 
     With a ``database``, they are also kept in the session's catalog for use from SQL: each table's last full copy as
     ``<name>_stored``, and under the name itself a view that merges in the batches since.
@@ -41,15 +41,14 @@ class Warehouse:
     location: str
     database: str | None = None
 
-    @property
-    def staging(self) -> Results:
-        """Intermediate files and reports of the last load."""
-        return Results(self.spark, f"{self.location}/staging")
+    def new_staging(self) -> Results:
+        """A folder for one load's intermediate files, which supersedes that of the load before."""
+        return self._runs("staging").next_run()
 
     @property
     def quarantine(self) -> Results:
         """The rows that the last load turned away, each with its reason."""
-        return Results(self.spark, f"{self.location}/quarantine")
+        return self._runs("quarantine").last_run()
 
     def create(self) -> None:
         """Create the database and its tables, unless they exist."""
@@ -76,7 +75,7 @@ class Warehouse:
         parent_names = {parent for name in load.batches for parent in TABLES[name].parents.values()}
         parents = {name: self._after_load(TABLES[name], load) for name in parent_names}
         report = violation_report(load.batches, {name: TABLES[name].rules for name in load.batches}, parents)
-        self.staging.write("constraint_report", report)
+        self._runs("reports").next_run().write("constraint_report", report)
         require_clean(report)
 
     def store(self, load: Load) -> None:
@@ -91,7 +90,7 @@ class Warehouse:
                 generation = [table for table in tables if bool(table.parents) == is_child]
                 map_together(self.spark, lambda table: self._merge(table, load.batches[table.name]), generation)
 
-        run_together(self.spark, merge_all, lambda: self.quarantine.write_all(**load.rejected))
+        run_together(self.spark, merge_all, lambda: self._runs("quarantine").next_run().write_all(**load.rejected))
 
     def row_counts(self) -> DataFrame:
         """``table_name`` and ``row_count`` of every table, as read from storage."""
@@ -100,6 +99,9 @@ class Warehouse:
         rows = [(name, counts.get(name, 0)) for name in TABLES]
         return small_table(self.spark, rows, "table_name string, row_count bigint")
 
+    def _runs(self, purpose: str) -> Results:
+        return Results(self.spark, f"{self.location}/{purpose}")
+
     def _after_load(self, table: Table, load: Load) -> DataFrame:
         keys = self.read(table).select(*table.key)
         return keys.union(load.batches[table.name].select(*table.key)) if table.name in load.batches else keys

@@ -36,10 +36,26 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write one small file, such as a model's settings."""
+def require_new(spark: SparkSession, path: str) -> None:
+    """Raise if writing to ``path`` would replace something."""
+    if exists(spark, path):
+        raise FileExistsError(f"{path} exists already; write to a new place")
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that is not taken."""
+    require_new(spark, new_path)
+    file_system, location = _resolve(spark, path)
+    if not file_system.rename(location, _resolve(spark, new_path)[1]):
+        raise OSError(f"could not rename {path} to {new_path}")
+
+
+def write_text(spark: SparkSession, path: str, text: str, update: bool = False) -> None:
+    """Write one small file, such as a model's settings. It must be new, unless this is an ``update`` of it."""
+    if not update:
+        require_new(spark, path)
     file_system, location = _resolve(spark, path)
-    stream = file_system.create(location)
+    stream = file_system.create(location, update)
     try:
         stream.write(text.encode())
     finally:

@@ -24,11 +24,11 @@ _TIMESTAMP_FORMATS = {
 
 
 def write_csv(df: DataFrame, results: Results, name: str) -> str:
-    """Replace the output ``name`` by CSV files with headers, and return their folder.
+    """Write or overwrite this run's output ``name`` as CSV files with headers, and return their folder.
 
     Null is an empty field and empty text is a pair of quotes.
     """
-    df.write.mode("overwrite").options(**_DIALECT, **_TIMESTAMP_FORMATS, lineSep="\n").csv(results.path(name))
+    results.writer(name, df).options(**_DIALECT, **_TIMESTAMP_FORMATS, lineSep="\n").csv(results.path(name))
     return results.path(name)
 
 

@@ -17,8 +17,8 @@ _WRITE_OPTIONS = {
 
 
 def write_json_records(df: DataFrame, results: Results, name: str) -> str:
-    """Replace the output ``name`` by one JSON object per row, nulls included, and return its folder."""
-    df.write.mode("overwrite").options(**_WRITE_OPTIONS).json(results.path(name))
+    """Write the output ``name`` as one JSON object per row, nulls included, and return its folder."""
+    results.writer(name, df).options(**_WRITE_OPTIONS).json(results.path(name))
     return results.path(name)
 
 

@@ -146,7 +146,7 @@ class KeyedTable:
     def _write(self, df: DataFrame, kind: str, kept: Sequence[_Version]) -> list[_Version]:
         number = self._last_number() + 1
         live = [*kept, _Version(number, kind)]
-        files.write_text(self.spark, f"{self.location}/{_LATEST}", f"{number}\n{_END}")
+        files.write_text(self.spark, f"{self.location}/{_LATEST}", f"{number}\n{_END}", update=True)
         self._conform(df).write.parquet(self._folder(number))
         listing = "".join(f"{version.number} {version.kind}\n" for version in live) + _END
         files.write_text(self.spark, f"{self._folder(number)}/{_LIVE}", listing)

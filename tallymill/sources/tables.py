@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from tallymill.runtime import files
 from tallymill.runtime.parallel import map_together
 from tallymill.runtime.scratch import scratch_folder
 
@@ -23,10 +25,14 @@ def read_table(spark: SparkSession, data_folder: str, name: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Results:
-    """A folder in which a job keeps its named outputs. Running the job again replaces them and touches nothing else."""
+    """A folder in which one run of a job keeps its named outputs.
+
+    It may write an output again, but refuses to replace anything that it did not write itself.
+    """
 
     spark: SparkSession
     folder: str
+    _own_paths: set[str] = field(default_factory=set, repr=False, compare=False)
 
     @classmethod
     def in_scratch(cls, spark: SparkSession, purpose: str) -> Results:
@@ -39,13 +45,37 @@ class Results:
 
     def subfolder(self, name: str) -> Results:
         """A results folder inside this one."""
-        return Results(self.spark, self.path(name))
+        return replace(self, folder=self.path(name))
+
+    def last_run(self) -> Results:
+        """For a job that runs again and again, the numbered subfolder that was written last."""
+        return self.subfolder(f"{self._last_number():09d}")
+
+    def next_run(self) -> Results:
+        """The numbered subfolder that becomes :meth:`last_run` once it is written to."""
+        return self.subfolder(f"{self._last_number() + 1:09d}")
+
+    def writer(self, name: str, df: DataFrame) -> DataFrameWriter:
+        """A writer of ``df`` for the output ``name``; raises ``FileExistsError`` if something else lies there."""
+        if self.path(name) in self._own_paths:
+            return df.write.mode("overwrite")
+        files.require_new(self.spark, self.path(name))
+        self._own_paths.add(self.path(name))
+        return df.write
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
         """Store ``df`` as Parquet and return the stored table, so later steps do not compute it again."""
-        df.write.mode("overwrite").parquet(self.path(name))
+        self.writer(name, df).parquet(self.path(name))
         return self.spark.read.schema(df.schema).parquet(self.path(name))
 
+    def write_once(self, name: str, df: DataFrame) -> DataFrame:
+        """Like :meth:`write`, but keeps the output of an earlier attempt. Only a finished output gets its name."""
+        if not files.exists(self.spark, path := self.path(name)):
+            draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
+            df.write.parquet(draft)
+            files.rename(self.spark, draft, path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
     def write_all(self, **outputs: DataFrame | Callable[[], DataFrame]) -> dict[str, DataFrame]:
         """Store several outputs concurrently. One that takes jobs to build may be given as a function."""
 
@@ -58,3 +88,6 @@ class Results:
     def read(self, name: str) -> DataFrame:
         """An output stored by :meth:`write`."""
         return self.spark.read.parquet(self.path(name))
+
+    def _last_number(self) -> int:
+        return max(map(int, filter(str.isdigit, files.subfolders(self.spark, self.folder))), default=0)

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tallymill.runtime.parallel import map_together
 from tallymill.sources.tables import Results
 
 
@@ -20,7 +21,8 @@ def read_arrivals(spark: SparkSession, folder: str, schema: str, files_per_batch
 class Feed(ABC):
     """Tables under ``location`` that follow a stream, beside the stream's checkpoint.
 
-    After a stop Spark hands over the last batch again, so :meth:`store` must be safe to repeat.
+    After a stop Spark hands over the last batch again, so :meth:`store` must be safe to repeat. Like the checkpoint,
+    the tables need a file system that renames in one step.
     """
 
     spark: SparkSession
@@ -50,6 +52,6 @@ class Feed(ABC):
         return self.read()
 
     def _append(self, batch_id: int, **tables: DataFrame) -> list[DataFrame]:
-        """Give each table a partition for this batch, which a repeat of the batch replaces."""
-        partitions = {f"{name}/batch={batch_id}": rows for name, rows in tables.items()}
-        return list(Results(self.spark, self.location).write_all(**partitions).values())
+        """Give each table a partition for this batch, unless an earlier attempt at the batch finished it."""
+        write = Results(self.spark, self.location).write_once
+        return map_together(self.spark, lambda name: write(f"{name}/batch={batch_id}", tables[name]), tables)

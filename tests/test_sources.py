@@ -8,12 +8,14 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
+from tallymill.runtime import files
 from tallymill.runtime.sizes import small_table
 from tallymill.sources.csv import read_csv, write_csv
 from tallymill.sources.exports import read_exports
 from tallymill.sources.json import read_json_records, write_json_records
 from tallymill.sources.keyed_table import KeyedTable
 from tallymill.sources.lines import read_lines, read_numbered_lines
+from tallymill.sources.tables import Results
 from tests.support import INF, NAN, assert_same_rows
 
 # Awkward values, made up for the tests.
@@ -28,6 +30,25 @@ def test_csv_and_json_give_back_what_was_written(spark, results):
     assert_same_rows(read_json_records(spark, write_json_records(df, results, "json"), df.schema), rows)
 
 
+def test_a_run_overwrites_its_own_outputs_and_nothing_else(spark, results):
+    first, second = (small_table(spark, [(1, value)], PAIRS) for value in ("first", "second"))
+    write_csv(first, results, "kept")
+    folder, later = write_csv(second, results, "kept"), Results(spark, results.folder)
+    for write in (write_csv, write_json_records, lambda df, own, name: own.write(name, df)):
+        with pytest.raises(FileExistsError):
+            write(first, later, "kept")
+    with pytest.raises(FileExistsError):
+        files.write_text(spark, f"{folder}/_SUCCESS", "replaced")
+    assert_same_rows(read_csv(spark, folder, PAIRS), [(1, "second")])
+
+
+def test_only_the_first_finished_attempt_at_an_output_counts(spark, results):
+    with pytest.raises((Py4JJavaError, PySparkException)):
+        results.write_once("table/batch=0", spark.range(8).where("id < 7 OR raise_error('stop') IS NULL"))
+    for n_rows in (3, 5):
+        assert results.write_once("table/batch=0", spark.range(n_rows)).count() == results.read("table").count() == 3
+
+
 def test_csv_types_are_inferred_after_null_tokens_are_removed(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes(b"n,x,text\r\n1,2.5,None\r\nNA,3,4\r\n")
     df = read_csv(spark, str(tmp_path), null_tokens=["NA"], line_ending=None)

@@ -29,8 +29,9 @@ def test_a_stopped_load_is_completed_by_the_next_and_no_load_deletes(spark, odd_
     with stopping_after("upsert", schema.SONGS.name), pytest.raises(Stopped):
         refresh_warehouse(spark, *folders, warehouse.location, warehouse.database)
     counts = refresh_warehouse(spark, *folders, warehouse.location, warehouse.database)
-    assert warehouse.quarantine.read("pages").count() == 8
+    earlier = warehouse.quarantine
     assert_same_rows(load_warehouse(warehouse, pages.limit(0), catalog.limit(0), responses.limit(0)), counts)
+    assert [quarantine.read("pages").count() for quarantine in (earlier, warehouse.quarantine)] == [8, 0]
     for name in schema.TABLES:
         statement = f"{sql.warehouse_sql(sql.PAGE_TRACKS)} SELECT {', '.join(schema.TABLES[name].columns)} FROM {name}"
         assert_matches_sql(spark.table(f"restarted.{name}"), statement, odd_dir)
