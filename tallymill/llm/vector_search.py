@@ -3,7 +3,10 @@
 The vectors are dealt into blocks of bounded size. Each block quantises every dimension into cells that hold equally
 many values. A block of queries scans only those cells to bound every score, then reads exact vectors, the most
 promising bound first, until no unread vector can displace the kth result. A high score is a short distance here, so
-the upper bound of the score is the lower bound of the distance. The blocks' results are merged by a top-k window.
+the upper bound of the score is the lower bound of the distance.
+
+The index never moves. Each scan of it takes a bounded share of the queries along, a task carries their kth scores from
+one block to the next, and only the tasks' best rows are shuffled, into a top-k window.
 """
 
 from __future__ import annotations
@@ -16,15 +19,21 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from tallymill.functions.columns import as_column
 from tallymill.llm.batches import owners_of, packed, ranges, unpacked
+from tallymill.llm.index_files import read_index, write_index
 from tallymill.runtime.parallel import shuffle_width
 from tallymill.runtime.scratch import materialize
+from tallymill.sources.tables import Results
 
+# One scan of the index broadcasts as many blocks of queries as fit these bytes, or a single one.
+QUERY_BYTES_PER_SCAN = 32 * 2**20
+_BLOCKS_PER_TASK = 32
 _QUERIES_AT_ONCE = 256
 _READS_PER_STEP = 8
 # Bounds are widened by this share of a score's largest possible size, which covers all rounding in computing them.
@@ -70,6 +79,16 @@ class VectorIndex:
         rows = _usable(vectors, id_column, vector_column, score_type)
         return cls(*_in_blocks(rows, block_rows, partial(approximate, bits=bits)), score_type)
 
+    def save(self, folder: str) -> None:
+        """Write the index to a new folder."""
+        write_index(folder, self.blocks, n_blocks=self.n_blocks, score_type=self.score_type)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> VectorIndex:
+        """An index written by :meth:`save`."""
+        blocks, settings = read_index(spark, folder)
+        return cls(blocks, **settings)
+
     def search(
         self,
         queries: DataFrame,
@@ -91,26 +110,56 @@ class VectorIndex:
             raise ValueError("an index of whole numbers takes queries of whole numbers")
         rows = _usable(queries, id_column, vector_column, self.score_type)
         asked, n_asked = _in_blocks(rows, block_rows, lambda ids, matrix: (ids, matrix))
-        asked = asked.toDF("query_block", "queries").withColumn("block", _each_below(self.n_blocks))
-        indexed = self.blocks.withColumn("query_block", _each_below(n_asked))
-
-        def search_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for tile in (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch))):
-                block, (ids, matrix) = Approximations(*unpacked(tile["arrays"])), unpacked(tile["queries"])
-                for own in np.array_split(np.arange(len(ids)), math.ceil(len(ids) / _QUERIES_AT_ONCE)):
-                    asking, found, scores, _ = search_block(block, matrix[own], k, ids[own] if skip_own_id else None)
-                    serials = (tile["query_block"] << 32) + own[asking]
-                    yield pa.record_batch([serials, ids[own[asking]], block.ids[found], scores], columns)
-
-        columns, tile_key = ["query", "query_id", "vec_id", "score"], ["query_block", "block"]
-        n_tasks = min(n_asked * self.n_blocks, shuffle_width(queries.sparkSession))
-        asked, indexed = (side.repartition(n_tasks, *tile_key) for side in (asked, indexed))
-        tiles = asked.join(indexed.hint("merge"), tile_key)
-        best = tiles.mapInArrow(search_tiles, f"query long, query_id long, vec_id long, score {self.score_type}")
+        per_scan = max(QUERY_BYTES_PER_SCAN // (asked.agg(F.max(F.length("arrays"))).first()[0] or 1), 1)
+        results = Results.in_scratch(queries.sparkSession, "search")
+        for first in range(0, n_asked, per_scan):
+            own = [row.arrays for row in asked.where(F.col("block").between(first, first + per_scan - 1)).collect()]
+            sent = queries.sparkSession.sparkContext.broadcast(own)
+            results.write(f"nearest/scan={first}", self._scan(sent, k, skip_own_id))
+            sent.destroy()
+        return results.read("nearest").drop("scan")
+
+    def _scan(self, asked: Broadcast[list[bytes]], k: int, skip_own_id: bool) -> DataFrame:
+        def search_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            searches = [
+                _Search(ids[start:][:_QUERIES_AT_ONCE], vectors[start:][:_QUERIES_AT_ONCE], k, skip_own_id)
+                for ids, vectors in map(unpacked, asked.value)
+                for start in range(0, len(ids), _QUERIES_AT_ONCE)
+            ]
+            for arrays in (arrays for batch in batches for arrays in batch["arrays"]):
+                block = Approximations(*unpacked(arrays.as_py()))
+                for search in searches:
+                    search.look_through(block)
+            yield from (search.best_rows(number * _QUERIES_AT_ONCE) for number, search in enumerate(searches))
+
+        n_tasks = max(shuffle_width(self.blocks.sparkSession), math.ceil(self.n_blocks / _BLOCKS_PER_TASK))
+        columns = f"query long, query_id long, vec_id long, score {self.score_type}"
+        best = self.blocks.coalesce(n_tasks).mapInArrow(search_blocks, columns)
         rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))
         return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
+class _Search:
+    """Some queries, and their best rows in the blocks that one task has seen so far."""
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, k: int, skip_own_id: bool):
+        self._ids, self._vectors, self._k, self._skipped = ids, vectors, k, ids if skip_own_id else None
+        self._best = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, vectors.dtype)
+        self._floors = np.full(len(ids), -np.inf)
+
+    def look_through(self, block: Approximations) -> None:
+        asking, rows, scores, _ = search_block(block, self._vectors, self._k, self._skipped, self._floors)
+        asking, found, scores = map(np.concatenate, zip(self._best, (asking, block.ids[rows], scores), strict=True))
+        best, kth = _leading(asking, found, scores, self._k)
+        self._best = asking[best], found[best], scores[best]
+        self._floors[asking[kth]] = scores[kth]
+
+    def best_rows(self, first_query: int) -> pa.RecordBatch:
+        asking, found, scores = self._best
+        columns = {"query": first_query + asking, "query_id": self._ids[asking], "vec_id": found, "score": scores}
+        return pa.record_batch(columns)
+
+
 def approximate(ids: np.ndarray, vectors: np.ndarray, bits: int) -> Approximations:
     """Quantise one block. A cell's bounds are the extremes of the values in it."""
     n_cells, values = 2**bits, vectors.astype(np.float64)
@@ -126,12 +175,19 @@ def approximate(ids: np.ndarray, vectors: np.ndarray, bits: int) -> Approximatio
 
 
 def search_block(
-    block: Approximations, queries: np.ndarray, k: int, own_ids: np.ndarray | None = None
+    block: Approximations,
+    queries: np.ndarray,
+    k: int,
+    own_ids: np.ndarray | None = None,
+    floors: np.ndarray | float = -np.inf,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
-    """The best ``k`` rows of a block per query, as query numbers, row numbers and scores; and how many were read."""
+    """The best ``k`` rows of a block per query, as query numbers, row numbers and scores; and how many were read.
+
+    A row whose bound lies below its query's floor, the kth score in other blocks, is neither read nor returned.
+    """
     width = min(queries.shape[1], block.cells.shape[1])
     queries = queries[:, :width]
-    asking, rows, upper = _candidates(block, queries, k, own_ids)
+    asking, rows, upper = _candidates(block, queries, k, own_ids, floors)
     cursors = np.searchsorted(asking, np.arange(len(queries)))
     ends = np.append(cursors[1:], len(asking))
 
@@ -145,9 +201,7 @@ def search_block(
         n_read += len(read)
 
         best = np.concatenate([best, read])
-        best = best[np.lexsort((block.ids[rows[best]], -scores[best], asking[best]))]
-        ranks = np.arange(len(best)) - np.searchsorted(asking[best], asking[best])
-        kth, best = best[ranks == k - 1], best[ranks < k]
+        best, kth = [best[places] for places in _leading(asking[best], block.ids[rows[best]], scores[best], k)]
         to_beat = np.full(len(queries), -np.inf)
         to_beat[asking[kth]] = scores[kth]
         unsure = unsure[cursors[unsure] < ends[unsure]]
@@ -155,10 +209,17 @@ def search_block(
     return asking[best], rows[best], scores[best], n_read
 
 
+def _leading(asking: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places of each query's best ``k`` results in their order, and those of the kth alone."""
+    order = np.lexsort((ids, -scores, asking))
+    ranks = np.arange(len(order)) - np.searchsorted(asking[order], asking[order])
+    return order[ranks < k], order[ranks == k - 1]
+
+
 def _candidates(
-    block: Approximations, queries: np.ndarray, k: int, own_ids: np.ndarray | None
+    block: Approximations, queries: np.ndarray, k: int, own_ids: np.ndarray | None, floors: np.ndarray | float
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The pairs whose upper bound reaches their query's kth lower bound, by query and falling upper bound."""
+    """The pairs whose upper bound reaches their query's floor and kth lower bound, by query and falling upper bound."""
     dimensions = np.arange(queries.shape[1])
     low, high = (edge[block.cells[:, dimensions], dimensions] for edge in (block.low, block.high))
     queries = queries.astype(np.float64)
@@ -173,7 +234,7 @@ def _candidates(
     lower[~is_allowed] = -np.inf
     place = max(len(block.ids) - k, 0)
     lower.partition(place, axis=1)
-    asking, rows = np.nonzero((upper >= lower[:, [place]]) & is_allowed)
+    asking, rows = np.nonzero((upper >= np.maximum(lower[:, place], floors)[:, None]) & is_allowed)
     order = np.lexsort((-upper[asking, rows], asking))
     return asking[order], rows[order], upper[asking, rows][order]
 

@@ -3,7 +3,7 @@ import math
 import numpy as np
 import pytest
 
-from tallymill.llm import queries, sql
+from tallymill.llm import queries, sql, vector_search
 from tallymill.llm.vector_search import VectorIndex, approximate, search_block
 from tests.llm.corpora import documents
 from tests.support import assert_matches_sql, assert_same_rows, write_table
@@ -34,6 +34,25 @@ def test_under_one_percent_of_the_exact_vectors_are_read():
     assert n_read < 0.01 * 8000 * 50
 
 
+def test_the_kth_scores_of_other_blocks_spare_most_reads():
+    vectors = np.random.default_rng(0).normal(size=(20_000, 32))
+    block, asked = approximate(np.arange(2000), vectors[:2000], 6), vectors[-50:]
+    floors = np.sort(asked @ vectors[2000:].T)[:, -5]
+    asking, rows, _, n_read = search_block(block, asked, 5, floors=floors)
+    assert n_read < search_block(block, asked, 5)[-1] / 3
+    better = np.argwhere(asked @ vectors[:2000].T >= floors[:, None])
+    assert len(better) and set(map(tuple, better)) <= set(zip(asking, rows, strict=True))
+
+
+def test_a_saved_index_answers_queries_that_take_several_scans(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(vector_search, "QUERY_BYTES_PER_SCAN", 1)
+    rows = list(enumerate(np.random.default_rng(2).integers(-3, 4, (560, 3)).tolist()))
+    vectors = documents(spark, rows, WHOLE)
+    VectorIndex.build(vectors, block_rows=25).save(str(tmp_path))
+    found = VectorIndex.load(spark, str(tmp_path)).search(vectors, 3, skip_own_id=True, block_rows=300)
+    assert_same_rows(found, list(by_every_pair(rows, rows, 3)))
+
+
 def test_ties_repeats_ragged_and_huge_vectors_over_many_blocks(spark):
     rows = list(enumerate(np.random.default_rng(1).integers(-9, 9, (90, 5)).tolist()))
     rows += [*((100 + n, rows[0][1]) for n in range(45)), rows[3], (200, []), (201, [1] * 5000), (202, [2**62] * 5)]
