@@ -14,13 +14,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import as_column
 from tallymill.llm.batches import offsets_of, owners_of, packed, ranges, unpacked
 from tallymill.llm.block_max import BlockMaxIndex
 from tallymill.llm.documents import NO_ID, text_of
+from tallymill.llm.index_files import read_index, write_index
 from tallymill.llm.words import plain_words
 from tallymill.runtime.scratch import materialize
 
@@ -89,7 +90,17 @@ class BenchmarkIndex:
         shards = materialize(parts.select("shard", "items").join(frequencies, "shard"))
         return cls(shards, n_shards, *(total or 0 for total in totals))
 
-    def load(self, first: int, count: int) -> list[Shard]:
+    def save(self, folder: str) -> None:
+        """Write the index to a new folder. It holds hashes of the items' words, not their text."""
+        write_index(folder, self.shards, n_shards=self.n_shards, n_segments=self.n_segments, n_words=self.n_words)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> BenchmarkIndex:
+        """An index written by :meth:`save`."""
+        shards, settings = read_index(spark, folder)
+        return cls(shards, **settings)
+
+    def searchable(self, first: int, count: int) -> list[Shard]:
         """``count`` shards from the ``first`` on, ready to be searched."""
         rows = self.shards.where(F.col("shard").between(first, first + count - 1)).collect()
         return [self._weighted(Items(*unpacked(row["items"])), np.array(row.frequencies)) for row in rows]

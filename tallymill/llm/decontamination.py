@@ -86,7 +86,7 @@ def _leaks(documents: KeyedDocuments, index: BenchmarkIndex, evidence: Evidence)
     texts, schema = documents.texts(), arrow_schema(_LEAKS)
 
     def scan(first_shard: int) -> DataFrame:
-        shards = index.load(first_shard, SHARDS_PER_SCAN)
+        shards = index.searchable(first_shard, SHARDS_PER_SCAN)
 
         def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in in_text_slices(batches):

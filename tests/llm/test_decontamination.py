@@ -73,6 +73,13 @@ def test_questions_and_answers_are_verified_apart(spark):
     assert_same_rows(with_bare_questions.drop("score"), [*leaks, (101, 7, 1.0, 0.0)])
 
 
+def test_a_saved_index_finds_the_same_leaks(spark, tmp_path):
+    index_of(spark, [(n, prose(n, 20), None) for n in range(9)], shard_bytes=600).save(str(tmp_path))
+    docs = documents(spark, [(n, f"{prose('before', n)} {prose(n, 20)}") for n in range(12)])
+    found = find_leaks(docs, BenchmarkIndex.load(spark, str(tmp_path)))
+    assert_same_rows(found, [(n, n, 1.0, 1.0, None) for n in range(9)])
+
+
 def test_odd_rows_odd_items_and_a_very_long_text(spark):
     item = prose("item", 12)
     index = index_of(spark, [(1, item, None), (1, item, None), (None, item, ""), (2, None, None), (3, "twice", None)])
