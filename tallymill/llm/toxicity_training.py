@@ -44,13 +44,15 @@ def sample_examples(
     """The distinct ``text`` and ``is_toxic`` of at most ``max_documents`` labelled ids, chosen by hash.
 
     Labels with a null id or value are ignored. Where the labels of an id or of a text disagree, it counts as toxic.
+    An id with several texts gives the one that sorts last, so the bound holds however often an id repeats.
     """
     doc_id = as_column(id_column).alias("id")
     known = labels.select(doc_id, as_column(label_column).cast("boolean").alias("is_toxic")).dropna()
     chosen = known.groupBy("id").agg(F.max("is_toxic").alias("is_toxic"))
     chosen = chosen.orderBy(seeded_hash(DEFAULT_SEED, "examples", "id")).limit(max_documents)
     texts = docs.select(doc_id, as_column(text_column).alias("text")).join(F.broadcast(chosen), "id")
-    examples = texts.groupBy(text_of("text").alias("text")).agg(F.max("is_toxic").alias("is_toxic"))
+    one_each = texts.groupBy("id", "is_toxic").agg(F.max(text_of("text")).alias("text"))
+    examples = one_each.groupBy("text").agg(F.max("is_toxic").alias("is_toxic"))
     return materialize(examples.repartition(task_slots(docs.sparkSession)))
 
 

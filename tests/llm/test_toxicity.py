@@ -72,6 +72,12 @@ def test_labels_of_whole_documents_teach_the_same(spark):
     assert_tags_new_remarks(spark, fit_toxicity_model(infer_spans(examples)))
 
 
+def test_the_sample_keeps_its_bound_when_one_id_has_many_texts(spark):
+    docs = documents(spark, [*((1, f"version {n:03d}") for n in range(300)), (1, None), (2, "other")])
+    examples = sample_examples(docs, documents(spark, [(1, 1), (2, 0)], LABELS), max_documents=2)
+    assert sorted(examples.collect()) == [("other", False), ("version 299", True)]
+
+
 def test_odd_rows_and_very_long_texts(spark, model):
     long_text = prose("long", 300_000, 300)
     rows = [*ODD_ROWS, (1, long_text), (2, f"{long_text} grobnak ZLÚRF"), *[(3, "grobnak zlúrf")] * 2]
