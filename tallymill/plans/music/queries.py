@@ -16,7 +16,6 @@ from tallymill.plans.music import artists, catalog, moods, playlists, schema, so
 from tallymill.plans.music.refresh import audit_sources, catalog_load
 from tallymill.plans.music.replay import DailyReplay
 from tallymill.plans.music.warehouse import Load, Warehouse
-from tallymill.runtime import files
 from tallymill.runtime.scratch import materialize, scratch_folder
 from tallymill.sources.csv import COMMON_NULL_TOKENS, read_csv, write_csv
 from tallymill.sources.tables import Results, read_table
@@ -118,7 +117,7 @@ def constraint_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     sources = (read_table(spark, sf_dir, name) for name in ("staged_tracks", "artist_catalog", "survey_responses"))
     report = results.write("constraint_report", audit_sources(*sources))
     broken = violations(report)
-    files.write_text(spark, results.path("verdict.txt"), "\n".join(["fail", *broken]) if broken else "pass")
+    results.write_text("verdict.txt", "\n".join(["fail", *broken]) if broken else "pass")
     return report
 
 

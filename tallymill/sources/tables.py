@@ -57,11 +57,13 @@ class Results:
 
     def writer(self, name: str, df: DataFrame) -> DataFrameWriter:
         """A writer of ``df`` for the output ``name``; raises ``FileExistsError`` if something else lies there."""
-        if self.path(name) in self._own_paths:
-            return df.write.mode("overwrite")
-        files.require_new(self.spark, self.path(name))
-        self._own_paths.add(self.path(name))
-        return df.write
+        self._claim(name)
+        return df.write.mode("overwrite")
+
+    def write_text(self, name: str, text: str) -> None:
+        """Store one small file, such as a model's settings."""
+        self._claim(name)
+        files.write_text(self.spark, self.path(name), text, update=True)
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
         """Store ``df`` as Parquet and return the stored table, so later steps do not compute it again."""
@@ -89,5 +91,10 @@ class Results:
         """An output stored by :meth:`write`."""
         return self.spark.read.parquet(self.path(name))
 
+    def _claim(self, name: str) -> None:
+        if self.path(name) not in self._own_paths:
+            files.require_new(self.spark, self.path(name))
+            self._own_paths.add(self.path(name))
+
     def _last_number(self) -> int:
         return max(map(int, filter(str.isdigit, files.subfolders(self.spark, self.folder))), default=0)
