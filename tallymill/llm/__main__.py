@@ -18,9 +18,12 @@ _JOBS = {
     "toxicity": queries.document_toxicity,
     "repeated-lines": queries.documents_without_repeated_lines,
     "repeated-passages": queries.documents_without_repeated_passages,
+    "recurring-phrases": queries.documents_without_recurring_phrases,
     "near-duplicates": queries.document_components,
     "benchmark-leaks": queries.benchmark_leaks,
     "nearest-vectors": queries.nearest_embeddings,
+    "whiten": queries.whitened_embeddings,
+    "filter-audit": queries.filter_interactions,
     "pack": queries.packed_documents,
 }
 

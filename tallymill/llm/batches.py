@@ -50,6 +50,20 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_new)
 
 
+def covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    """Which of ``size`` places lie in any of the ranges from a start up to its end."""
+    return np.cumsum(np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1))[:-1] > 0
+
+
+def sliding_minima(values: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of every ``width`` consecutive values, by the place of the first."""
+    reach = 1
+    while reach < width:
+        step = min(reach, width - reach)
+        values, reach = np.minimum(values[:-step], values[step:]), reach + step
+    return values
+
+
 def places_in(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
     """The place of each value in an ascending array, or -1."""
     if not len(ordered):

@@ -47,7 +47,7 @@ def with_text_findings(
 
     found = F.arrow_udf(examine_batch, schema)(text_of(text_column))
     # Behind a generator, the texts are examined once however many filters use the findings.
-    return docs.select(*map(as_column, _other_than(docs.columns, schema.names)), F.inline(F.array(found)))
+    return docs.select(*map(as_column, other_than(docs.columns, schema.names)), F.inline(F.array(found)))
 
 
 class KeyedDocuments:
@@ -87,19 +87,20 @@ class KeyedDocuments:
 
     def restored(self, rows: DataFrame, results: Mapping[str, Column], text: Column | None = None) -> DataFrame:
         """The input's columns, with another ``text`` unless the original is null, followed by ``results``."""
-        values = {name: F.col("row")[name] for name in _other_than(self._columns, results)}
+        values = {name: F.col("row")[name] for name in other_than(self._columns, results)}
         for name in values:
             if text is not None and name.lower() == self._text_column.lower():
                 values[name] = F.when(self.original_text.isNotNull(), text)
         return rows.select(*(value.alias(name) for name, value in (values | dict(results)).items()))
 
     def _joined(self, notes: DataFrame, how: str) -> DataFrame:
-        listed = F.sort_array(F.collect_set(F.struct(*_other_than(notes.columns, KEY))))
+        listed = F.sort_array(F.collect_set(F.struct(*other_than(notes.columns, KEY))))
         joined = self._rows.join(notes.groupBy(KEY).agg(listed.alias("notes")), KEY, how)
         # The optimizer cannot prune a row's fields through an array, so every join asks for the same shuffle.
         return joined.withColumn("row", F.element_at(F.array("row"), 1))
 
 
-def _other_than(names: Iterable[str], taken: Iterable[str]) -> list[str]:
+def other_than(names: Iterable[str], taken: Iterable[str]) -> list[str]:
+    """The column names that are not among ``taken``, regardless of case."""
     taken = {name.lower() for name in taken}
     return [name for name in names if name.lower() not in taken]

@@ -8,19 +8,23 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.functions.columns import opaque
 from tallymill.llm.benchmark_index import BenchmarkIndex
 from tallymill.llm.decontamination import find_leaks
+from tallymill.llm.filter_audit import audit_quality_filters
 from tallymill.llm.jaccard_join import similar_documents
 from tallymill.llm.license_scan import find_licenses
 from tallymill.llm.line_chunks import remove_repeated_chunks
 from tallymill.llm.main_text import extract_main_text, fit_token_weights
 from tallymill.llm.packing import pack_documents
+from tallymill.llm.phrase_automata import remove_recurring_phrases
 from tallymill.llm.repeated_passages import remove_repeated_passages
 from tallymill.llm.secret_scan import BASE_RULES, find_secrets
 from tallymill.llm.shingle_sets import Similarity
 from tallymill.llm.toxicity import ToxicityModel, score_toxicity
 from tallymill.llm.toxicity_training import fit_toxicity_model, infer_spans, sample_examples
 from tallymill.llm.vector_search import VectorIndex
+from tallymill.llm.whitening import Whitening, distinct_vectors, is_usable
 from tallymill.sources.tables import read_table
 
 
@@ -38,11 +42,7 @@ def documents_without_repeated_passages(spark: SparkSession, sf_dir: str) -> Dat
 
 def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every 50th embedding, the five others with the highest inner product, in whole steps of 1/256."""
-
-    def steps(component: Column) -> Column:
-        return F.when(F.abs(component) < math.inf, F.floor(256 * component.cast("double")))
-
-    vectors = read_table(spark, sf_dir, "embeddings").withColumn("embedding", F.transform("embedding", steps))
+    vectors = _embeddings_in_steps(spark, sf_dir)
     return VectorIndex.build(vectors).search(vectors.where("vec_id % 50 = 0"), k=5, skip_own_id=True)
 
 
@@ -108,6 +108,43 @@ def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every usable embedding, in whole steps of 1/256, on the four leading components of the distinct embeddings.
+
+    ``deviation`` is the squared distance from their mean, times the square of their number ``n``. It is exact, or null
+    if it does not fit a long. Components without variance give no rows.
+    """
+    vectors = _embeddings_in_steps(spark, sf_dir).select("vec_id", opaque(F.col("embedding")).alias("embedding"))
+    distinct = distinct_vectors(vectors)
+    whitening = Whitening.fit(distinct, n_components=4)
+    whitened = whitening.transform(vectors.where(is_usable("embedding")))
+    per_component = whitened.withColumn("deviation", _scaled_deviation(whitening)).select(
+        "vec_id", "deviation", F.posexplode("whitened").alias("index", "whitened")
+    )
+    return per_component.select(
+        "vec_id",
+        (F.col("index") + 1).alias("component"),
+        F.lit(whitening.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.lit(whitening.explained).cast("array<double>")[F.col("index")].alias("explained"),
+        F.lit(whitening.identity_error(distinct)).alias("identity_error"),
+    )
+
+
+def documents_without_recurring_phrases(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, how many words lie in runs of 50 that a smaller id has too, and a digest of the other words."""
+    cleaned = remove_recurring_phrases(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
+    kept_words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"\s\s+|[\t-\r]", " "))
+    digest = F.sha2(kept_words, 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_words", F.col("n_removed_words").alias("n_removed"), digest)
+
+
+def filter_interactions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per language, what each of five quality filters removes at each step of all 120 orders of applying them."""
+    return audit_quality_filters(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
+
+
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """A model of the ``toxic`` labels of whole documents. A fifth of the ids is held out, to measure it by."""
     return fit_toxicity_model(infer_spans(sample_examples(docs, labels.where(~_is_held_out()))))
@@ -118,5 +155,25 @@ def word_tokenizer_file(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def _embeddings_in_steps(spark: SparkSession, sf_dir: str) -> DataFrame:
+    def steps(component: Column) -> Column:
+        return F.when(F.abs(component) < math.inf, F.floor(256 * component.cast("double")))
+
+    return read_table(spark, sf_dir, "embeddings").withColumn("embedding", F.transform("embedding", steps))
+
+
+def _scaled_deviation(whitening: Whitening) -> Column:
+    """The sum of (n x - S)^2, with each total S split as n q + r so that nothing overflows before the result does."""
+    split = [divmod(int(total), whitening.n) for total in whitening.totals]
+    quotients, remainders = (F.lit([str(pair[side]) for pair in split]).try_cast("array<long>") for side in (0, 1))
+
+    def square(quotient: Column, dimension: Column) -> Column:
+        from_quotient = F.try_subtract(F.zeroifnull(F.get("embedding", dimension)), quotient)
+        difference = F.try_subtract(F.try_multiply(from_quotient, F.lit(whitening.n)), remainders[dimension])
+        return F.try_multiply(difference, difference)
+
+    return F.aggregate(F.transform(quotients, square), F.lit(0).cast("long"), lambda total, own: F.try_add(total, own))
+
+
 def _is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0

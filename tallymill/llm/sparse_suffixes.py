@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tallymill.llm.batches import owners_of, ranges, run_starts
+from tallymill.llm.batches import owners_of, ranges, run_starts, sliding_minima
 from tallymill.llm.words import Words, gram_hashes, span_hashes
 
 _POSITION_BITS = 32
@@ -56,7 +56,7 @@ def select_suffixes(words: Words, passages: Passages) -> Suffixes:
     ranked = heads >> _POSITION_BITS << _POSITION_BITS | np.arange(len(heads), dtype=np.uint64)
     n_windows = np.maximum(words.counts() - passages.min_words + 1, 0)
     windows = ranges(words.offsets[:-1], n_windows)
-    selected = (_sliding_minima(ranked, passages.reach + 1)[windows] % 2**_POSITION_BITS).view(np.int64)
+    selected = (sliding_minima(ranked, passages.reach + 1)[windows] % 2**_POSITION_BITS).view(np.int64)
 
     firsts = run_starts(selected)
     starts = windows[firsts]
@@ -113,11 +113,3 @@ class _SortedRows:
         runs = np.zeros(len(self._order), np.int64)
         runs[self._order[1:]] = np.cumsum(self._common < length)
         return runs
-
-
-def _sliding_minima(values: np.ndarray, width: int) -> np.ndarray:
-    covered = 1
-    while covered < width:
-        step = min(covered, width - covered)
-        values, covered = np.minimum(values[:-step], values[step:]), covered + step
-    return values

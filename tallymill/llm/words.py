@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tallymill.llm.batches import offsets_of, owners_of, ranges
+from tallymill.llm.batches import lists_by_owner, offsets_of, owners_of, ranges, structs
 
 # An odd multiplier (2^64 over the golden ratio) and its inverse, for polynomial hashes modulo 2^64.
 _BASE = 0x9E3779B97F4A7C15
@@ -77,6 +77,26 @@ class Words:
         """The first and the last word of each run of marked words within a text."""
         return _runs(is_marked, self.offsets)
 
+    def column(self) -> pa.Array:
+        """All words as a string column."""
+        with_gaps = Texts(self.texts.data, np.append(0, np.column_stack([self.starts, self.ends])))
+        return with_gaps.column(pa.binary()).take(np.arange(1, 2 * len(self.starts), 2)).view(pa.string())
+
+    def without(self, is_removed: np.ndarray) -> tuple[pa.Array, pa.ListArray]:
+        """Each text less its marked words, and the ``start`` and ``end`` of the cuts in code points.
+
+        A removed run of words takes the white space after it along.
+        """
+        texts, (firsts, lasts) = self.texts, self.runs(is_removed)
+        owners = self.offsets.searchsorted(firsts, "right") - 1
+        following = np.append(self.starts, len(texts.data))[lasts + 1]
+        cut_from, cut_to = self.starts[firsts], np.minimum(following, texts.offsets[owners + 1])
+        cut_before = offsets_of(cut_to - cut_from)[np.searchsorted(cut_from, texts.offsets)]
+        remaining = Texts(np.delete(texts.data, ranges(cut_from, cut_to - cut_from)), texts.offsets - cut_before)
+        start, end = texts.code_points(owners, np.stack([cut_from, cut_to]))
+        cuts = lists_by_owner(owners, len(self.offsets) - 1, structs({"start": start, "end": end}))
+        return remaining.column(pa.string()), cuts
+
     def heads(self) -> np.ndarray:
         """The first eight bytes of each word as a number, the first byte lowest."""
         return self._eight_bytes(self.starts, self.ends)

@@ -1,7 +1,9 @@
 """Small corpora of made-up words, and the odd rows that every operator must take."""
 
 import random
+import re
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
@@ -23,6 +25,11 @@ def prose(seed, n, vocabulary=100_000):
     return " ".join(words(seed, n, vocabulary))
 
 
+def split(text):
+    """The words between ASCII white space."""
+    return re.findall(r"[^ \t-\r]+", text or "")
+
+
 def edited(original, n_edits, seed):
     """A list of words with some replaced."""
     draws, copy = random.Random(seed), list(original)
@@ -50,3 +57,15 @@ def final_plan(df):
     """The physical plan as it ran."""
     df.collect()
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def counting_reads(docs):
+    """The same table, and a counter of how many of its texts all later jobs read."""
+    reads = docs.sparkSession.sparkContext.accumulator(0)
+
+    @F.arrow_udf("string")
+    def counted(texts: pa.Array) -> pa.Array:
+        reads.add(len(texts))
+        return texts
+
+    return docs.withColumn("text", counted("text")), reads
