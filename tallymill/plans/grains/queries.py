@@ -10,14 +10,17 @@ from tallymill.operators import metrics
 from tallymill.operators.ranking import first_per_group
 from tallymill.operators.sampling import split_rows
 from tallymill.plans.grains import study
+from tallymill.plans.grains.baseline import PixelWeights, squared_hinge
 from tallymill.plans.grains.study import KEY, SMALL_NETWORK
 from tallymill.runtime.scratch import materialize
 from tallymill.sources.tables import Results, read_table
 from tallymill.vision.explanations import with_masks
+from tallymill.vision.losses import loss_of
 from tallymill.vision.network import Network
 from tallymill.vision.scoring import logits, with_predictions
 from tallymill.vision.superpixels import with_segments
 from tallymill.vision.tensors import screen_tensors
+from tallymill.vision.training import Schedule
 
 _SIDE = SMALL_NETWORK.side
 _CLASSES = range(SMALL_NETWORK.n_classes)
@@ -26,14 +29,14 @@ _IMAGES_PER_CLASS = 10
 
 def image_classifier_train(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Loss and accuracy per epoch of a network trained from fresh weights, which are saved."""
-    images = split_rows(materialize(_labelled(_usable(spark, sf_dir))), KEY, study.SPLIT)
+    images = _split_images(spark, sf_dir)
     return study.train_and_save(images, KEY, SMALL_NETWORK, Results.in_scratch(spark, "grains")).history
 
 
 def image_classifier_finetune(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every labelled image's prediction and loss before and after the supplied network is trained further and saved."""
     results, supplied = Results.in_scratch(spark, "grains"), _network(spark, sf_dir)
-    images = split_rows(materialize(_labelled(_usable(spark, sf_dir))), KEY, study.SPLIT)
+    images = _split_images(spark, sf_dir)
     study.train_and_save(images, KEY, supplied, results)
     networks, figures = {"before": supplied, "after": Network.from_table(results.read("weights"), _SIDE)}, []
     for stage in networks:
@@ -42,6 +45,16 @@ def image_classifier_finetune(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scored.select(KEY, "label", "subset", *figures)
 
 
+def image_custom_model_train(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every labelled image's logits, loss and prediction under a saved linear model, trained on a squared hinge."""
+    results, images = Results.in_scratch(spark, "grains"), _split_images(spark, sf_dir)
+    untrained = PixelWeights.zeros(_SIDE, len(_CLASSES))
+    study.train_and_save(images, KEY, untrained, results, Schedule(images_per_step=None, loss=squared_hinge))
+    scored = images.withColumn("logits", logits(untrained.restored(results.read("weights"))))
+    figures = loss_of(squared_hinge).alias("loss"), argmax("logits").alias("prediction")
+    return scored.select(KEY, "label", "subset", "logits", *figures)
+
+
 def image_score(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each usable image's class probabilities and prediction under the supplied network."""
     predictions = _scored(_usable(spark, sf_dir), sf_dir).select(KEY, "prediction", "confidence", "probabilities")
@@ -109,6 +122,10 @@ def _labelled(images: DataFrame) -> DataFrame:
     return images.where(F.col("label").isin(*_CLASSES))
 
 
+def _split_images(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return split_rows(materialize(_labelled(_usable(spark, sf_dir))), KEY, study.SPLIT)
+
+
 def _network(spark: SparkSession, sf_dir: str) -> Network:
     return Network.from_table(read_table(spark, sf_dir, "network_weights"), _SIDE)
 

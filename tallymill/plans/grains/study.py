@@ -19,7 +19,8 @@ from tallymill.vision.network import Architecture, Network
 from tallymill.vision.scoring import ImageModel, with_predictions
 from tallymill.vision.superpixels import with_segments
 from tallymill.vision.tensors import as_tensor, screen_tensors
-from tallymill.vision.training import Schedule, Trained, train_network
+from tallymill.vision.trainable import TrainableModel
+from tallymill.vision.training import Schedule, Trained, train_model
 
 KEY = "image_id"
 IMAGE_SCHEMA = "image_id bigint, label int, height int, width int, pixels array<float>"
@@ -72,7 +73,7 @@ def run_grain_study(
     results = Results(folder.spark, results_folder)
     images = split_rows(preprocess_pictures(folder, results, side), "file_path", SPLIT)
     architecture = Architecture(side, widths, len(folder.class_names))
-    network = train_and_save(images, "file_path", architecture, results, schedule).network
+    network = train_and_save(images, "file_path", architecture, results, schedule).model
 
     predicted = with_predictions(images, network).select("file_path", "label", "subset", "prediction", "confidence")
     predictions = results.write("predictions", predicted)
@@ -83,12 +84,16 @@ def run_grain_study(
 
 
 def train_and_save(
-    images: DataFrame, key: str, start: Architecture | Network, results: Results, schedule: Schedule | None = None
+    images: DataFrame,
+    key: str,
+    start: Architecture | TrainableModel,
+    results: Results,
+    schedule: Schedule | None = None,
 ) -> Trained:
-    """Train on the split ``images``, afresh or from a given network, and write the weights and the epoch history."""
+    """Train on the split ``images``, afresh or from a given model, and write the weights and the epoch history."""
     train, validation = (images.where(F.col("subset") == subset) for subset in (TRAIN, VALIDATION))
-    trained = train_network(train, validation, key, start, schedule)
-    results.write_all(weights=trained.network.to_table(results.spark), history=trained.history)
+    trained = train_model(train, validation, key, start, schedule)
+    results.write_all(weights=trained.model.to_table(results.spark), history=trained.history)
     return trained
 
 

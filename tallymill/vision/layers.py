@@ -6,13 +6,10 @@ contiguous memory.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from typing import NamedTuple
-
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-Tensors = Mapping[str, np.ndarray]
+from tallymill.vision.trainable import Backward, Tensors
 
 KERNEL_SIDE = 5
 BLOCKS = (1, 2, 3)
@@ -20,14 +17,6 @@ NORM_TENSORS = ("mean", "var", "scale", "shift")
 _NORM_EPSILON = 1e-5
 
 
-class BatchOutcome(NamedTuple):
-    """Sums over a batch. ``tensors`` holds gradients; for a norm's mean and var, the sums of its input and square."""
-
-    loss: float
-    n_correct: int
-    tensors: Tensors
-
-
 def logits(tensors: Tensors, images: np.ndarray) -> np.ndarray:
     """The (image, class) outputs for (image, row, column) input, using the stored norm statistics."""
 
@@ -43,8 +32,11 @@ def logits(tensors: Tensors, images: np.ndarray) -> np.ndarray:
     return _dense(tensors, 2, norm(_dense(tensors, 1, _flatten(maps)), 4)).T
 
 
-def learn_from(tensors: Tensors, images: np.ndarray, labels: np.ndarray) -> BatchOutcome:
-    """The cross-entropy of a batch and its gradients, with the norms using the batch's own statistics."""
+def differentiate(tensors: Tensors, images: np.ndarray) -> tuple[np.ndarray, Backward]:
+    """The logits of a batch, with the norms using the batch's own statistics, and the way back from them.
+
+    In place of gradients, a norm's mean and var get the sums of its input and of that input's square.
+    """
     sums, standardized, convolutions = {}, {}, {}
 
     def per_channel(values: np.ndarray) -> np.ndarray:
@@ -53,7 +45,7 @@ def learn_from(tensors: Tensors, images: np.ndarray, labels: np.ndarray) -> Batc
     def norm(values: np.ndarray, layer: int) -> np.ndarray:
         mean = per_channel(values)
         var = per_channel((values - mean) ** 2)
-        sums[f"norm{layer}_mean"], sums[f"norm{layer}_var"] = len(labels) * mean, len(labels) * (var + mean**2)
+        sums[f"norm{layer}_mean"], sums[f"norm{layer}_var"] = len(images) * mean, len(images) * (var + mean**2)
         spread = np.sqrt(var + _NORM_EPSILON)
         standardized[layer] = (values - mean) / spread, spread
         return standardized[layer][0] * tensors[f"norm{layer}_scale"][:, None] + tensors[f"norm{layer}_shift"][:, None]
@@ -68,6 +60,17 @@ def learn_from(tensors: Tensors, images: np.ndarray, labels: np.ndarray) -> Batc
         sums[f"dense{layer}_weight"], sums[f"dense{layer}_bias"] = slope @ inputs.T, slope.sum(axis=1)
         return tensors[f"dense{layer}_weight"].T @ slope
 
+    def back_through_block(slope: np.ndarray, block: int) -> np.ndarray | None:
+        (inputs, convolved, is_active), weight = convolutions[block], tensors[f"conv{block}_weight"]
+        slope = _unpool(back_through_norm(slope, block) * is_active, convolved)
+        by_patch = sum(np.tensordot(*row, axes=([0, 2], [0, 2])) for row in zip(slope, _patches(inputs), strict=True))
+        sums[f"conv{block}_weight"] = by_patch.reshape(len(weight), KERNEL_SIDE, KERNEL_SIDE, -1).transpose(0, 3, 2, 1)
+        sums[f"conv{block}_bias"] = slope.sum(axis=(0, 1, 3))
+        if block == BLOCKS[0]:
+            return None
+        margins = [(KERNEL_SIDE - 1,), (KERNEL_SIDE - 1,), (0,), (0,)]
+        return _convolve(np.pad(slope, margins), weight.transpose(1, 0, 2, 3)[:, :, ::-1, ::-1])
+
     maps = images.transpose(1, 2, 0)[:, :, None]
     for block in BLOCKS:
         convolved = _convolve(maps, tensors[f"conv{block}_weight"])
@@ -75,22 +78,15 @@ def learn_from(tensors: Tensors, images: np.ndarray, labels: np.ndarray) -> Batc
         convolutions[block] = maps, convolved, rectified > 0
         maps = norm(rectified, block)
     hidden = norm(_dense(tensors, 1, _flatten(maps)), 4)
-    outputs = _dense(tensors, 2, hidden)
 
-    log_probabilities = outputs - np.logaddexp.reduce(outputs)
-    is_label = np.arange(len(outputs))[:, None] == labels
-    slope = back_through_norm(back_through_dense(np.exp(log_probabilities) - is_label, 2, hidden), 4)
-    slope = back_through_dense(slope, 1, _flatten(maps)).reshape(-1, *maps.shape[:2], len(labels)).transpose(1, 2, 0, 3)
-    for block in reversed(BLOCKS):
-        (inputs, convolved, is_active), weight = convolutions[block], tensors[f"conv{block}_weight"]
-        slope = _unpool(back_through_norm(slope, block) * is_active, convolved)
-        by_patch = sum(np.tensordot(*row, axes=([0, 2], [0, 2])) for row in zip(slope, _patches(inputs), strict=True))
-        sums[f"conv{block}_weight"] = by_patch.reshape(len(weight), KERNEL_SIDE, KERNEL_SIDE, -1).transpose(0, 3, 2, 1)
-        sums[f"conv{block}_bias"] = slope.sum(axis=(0, 1, 3))
-        if block > 1:
-            margins = [(KERNEL_SIDE - 1,), (KERNEL_SIDE - 1,), (0,), (0,)]
-            slope = _convolve(np.pad(slope, margins), weight.transpose(1, 0, 2, 3)[:, :, ::-1, ::-1])
-    return BatchOutcome(-log_probabilities[is_label].sum(), (outputs.argmax(axis=0) == labels).sum(), sums)
+    def backward(slopes: np.ndarray) -> Tensors:
+        slope = back_through_dense(back_through_norm(back_through_dense(slopes.T, 2, hidden), 4), 1, _flatten(maps))
+        slope = slope.reshape(-1, *maps.shape[:2], len(images)).transpose(1, 2, 0, 3)
+        for block in reversed(BLOCKS):
+            slope = back_through_block(slope, block)
+        return sums
+
+    return _dense(tensors, 2, hidden).T, backward
 
 
 def _patches(maps: np.ndarray) -> np.ndarray:

@@ -3,23 +3,15 @@
 from __future__ import annotations
 
 import math
-from collections import defaultdict
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tallymill.runtime.arrays import to_records
-from tallymill.runtime.sizes import TooLargeError, small_table
 from tallymill.vision import layers
-from tallymill.vision.layers import BLOCKS, KERNEL_SIDE, NORM_TENSORS, Tensors
+from tallymill.vision.layers import BLOCKS, KERNEL_SIDE, NORM_TENSORS
+from tallymill.vision.trainable import Backward, Tensors, TrainableModel, read_tensors, require_shippable
 
-# Every task gets a copy of the weights, so their number is bounded.
-MAX_WEIGHTS = 100_000_000
-
-_TABLE = "tensor_name string, shape array<int>, weights array<double>, start int"
-_WEIGHTS_PER_ROW = 1_000_000
 _MAP_VALUES_PER_BATCH = 500_000
 _MIN_BATCH = 16
 
@@ -40,8 +32,7 @@ class Architecture:
     def __post_init__(self) -> None:
         if self._last_side < 1:
             raise ValueError(f"images of side {self.side} are too small for three blocks")
-        if sum(map(math.prod, self.shapes.values())) > MAX_WEIGHTS:
-            raise TooLargeError(f"more than {MAX_WEIGHTS:,} weights")
+        require_shippable(sum(map(math.prod, self.shapes.values())))
 
     @property
     def shapes(self) -> dict[str, tuple[int, ...]]:
@@ -65,12 +56,14 @@ class Architecture:
 
 
 @dataclass(frozen=True)
-class Network:
+class Network(TrainableModel):
     """An architecture with its weights. Called with (image, row, column) pixels, it gives logits of the same type."""
 
     architecture: Architecture
     tensors: Tensors
 
+    precision = np.float32
+
     def __post_init__(self) -> None:
         for name, shape in self.architecture.shapes.items():
             if self.tensors[name].shape != shape or not np.isfinite(self.tensors[name]).all():
@@ -86,29 +79,33 @@ class Network:
         size = max(_MIN_BATCH, _MAP_VALUES_PER_BATCH // (self.side**2 * self.architecture.widths[0]))
         return np.concatenate([layers.logits(tensors, images[at : at + size]) for at in range(0, len(images), size)])
 
+    def differentiate(self, images: np.ndarray) -> tuple[np.ndarray, Backward]:
+        return layers.differentiate(self.tensors, images)
+
+    def calibrated(self, means: Tensors) -> Network:
+        """The norms take the mean and variance that their inputs had."""
+        statistics = {}
+        for name in (name.removesuffix("_mean") for name in means if name.endswith("_mean")):
+            mean, mean_square = means[f"{name}_mean"], means[f"{name}_var"]
+            statistics |= {f"{name}_mean": mean, f"{name}_var": np.maximum(mean_square - mean**2, 0)}
+        return self.with_tensors({**self.tensors, **statistics})
+
+    @classmethod
+    def fresh(cls, architecture: Architecture, seed: int) -> Network:
+        """An untrained network with random weights."""
+        random = np.random.default_rng(seed)
+
+        def initial(name: str, shape: tuple[int, ...]) -> np.ndarray:
+            if name.endswith("_weight"):
+                return random.uniform(-1, 1, shape) / math.sqrt(math.prod(shape[1:]))
+            return np.full(shape, name.endswith(("_var", "_scale")))
+
+        shapes = architecture.shapes
+        return cls(architecture, {name: initial(name, shape).astype(cls.precision) for name, shape in shapes.items()})
+
     @classmethod
     def from_table(cls, table: DataFrame, side: int) -> Network:
-        """Load what :meth:`to_table` gives, taking the widths from the shapes. Missing or misshapen tensors raise.
-
-        A table that has every tensor in one row needs no ``start``.
-        """
-        names, pieces = list(Architecture().shapes), defaultdict(list)
-        wanted = table.where(F.col("tensor_name").isin(names))
-        if (wanted.agg(F.sum(F.array_size("weights"))).first()[0] or 0) > MAX_WEIGHTS:
-            raise TooLargeError(f"more than {MAX_WEIGHTS:,} weights")
-        for row in sorted(to_records(wanted.toArrow()), key=lambda row: getattr(row, "start", 0)):
-            pieces[row.tensor_name].append(row)
-        if missing := sorted(set(names) - set(pieces)):
-            raise ValueError(f"missing tensors: {missing}")
-        tensors = {name: np.hstack([row.weights for row in own]).reshape(own[0].shape) for name, own in pieces.items()}
-        *widths, n_classes = (len(tensors[name]) for name in names if name.endswith("_weight"))
+        """Load what :meth:`to_table` gives, taking the widths from the shapes. Missing or misshapen tensors raise."""
+        tensors = read_tensors(table, Architecture().shapes)
+        *widths, n_classes = (len(tensor) for name, tensor in tensors.items() if name.endswith("_weight"))
         return cls(Architecture(side, tuple(widths), n_classes), tensors)
-
-    def to_table(self, spark: SparkSession) -> DataFrame:
-        """Each tensor's ``shape`` and ``weights``, the last index running fastest, in rows of a bounded size."""
-        rows = [
-            (name, tensor.shape, tensor.ravel()[start : start + _WEIGHTS_PER_ROW].astype(np.float64), start)
-            for name, tensor in self.tensors.items()
-            for start in range(0, tensor.size, _WEIGHTS_PER_ROW)
-        ]
-        return small_table(spark, rows, _TABLE)

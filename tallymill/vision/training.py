@@ -1,4 +1,4 @@
-"""Data-parallel training of the network with Rprop (Riedmiller and Braun 1993).
+"""Data-parallel training of any image model under any loss, with Rprop (Riedmiller and Braun 1993).
 
 The training images are packed once into small batches, which are stored by the step of an epoch in which they are
 used. In a step, every task sums the gradients of its own batches, Spark adds up those sums, and the weights move once.
@@ -15,22 +15,26 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.arrays import argmax, cross_entropy
+from tallymill.functions.arrays import argmax
 from tallymill.functions.randomness import DEFAULT_SEED, seeded_hash
 from tallymill.runtime.arrays import ArraySums, to_records
 from tallymill.runtime.parallel import run_together, spread, task_slots
 from tallymill.runtime.scratch import scratch_folder
 from tallymill.runtime.sizes import small_table
-from tallymill.vision import layers
+from tallymill.vision.losses import Loss, cross_entropy, loss_of
 from tallymill.vision.network import Architecture, Network
 from tallymill.vision.scoring import logits
+from tallymill.vision.trainable import TrainableModel, require_shippable
 
 # Rprop's factors for a gradient that changed or kept its sign, and the bounds of its step.
 _SHRINK, _GROW = 0.5, 1.2
 _STEP_BOUNDS = (1e-6, 50.0)
+# A mean gradient up to this size is rounding noise, whose sign means nothing.
+_NEGLIGIBLE = 1e-9
 
 _NUMBERS_PER_SHUFFLE_KEY = 500_000
 _PIXELS_PER_TASK = 30_000_000
@@ -43,74 +47,70 @@ _HISTORY = (
 
 @dataclass(frozen=True)
 class Schedule:
-    """How the network is trained.
+    """How a model is trained.
 
     Attributes:
-        batch_size: about how many images share the statistics of batch normalisation.
-        images_per_step: at most about how many images go into one step, whatever the size of the table.
+        batch_size: about how many images a model sees at once, and so share the statistics of batch normalisation.
+        images_per_step: at most about how many images go into one step, whatever the size of the table. With None,
+            each epoch is a single step on the mean loss of all images.
+        loss: what is minimised, and reported for both sets.
     """
 
     epochs: int = 15
     initial_step: float = 0.001
     batch_size: int = 64
-    images_per_step: int = 16_384
+    images_per_step: int | None = 16_384
     seed: int = DEFAULT_SEED
+    loss: Loss = cross_entropy
 
 
 class Trained(NamedTuple):
-    """The network after the last epoch, and per ``epoch`` the mean loss and percent accuracy on both sets."""
+    """The model after the last epoch, and per ``epoch`` the mean loss and percent accuracy on both sets."""
 
-    network: Network
+    model: TrainableModel
     history: DataFrame
 
 
 class _Epoch(NamedTuple):
-    network: Network
+    model: TrainableModel
     loss: float | None
     accuracy: float | None
 
 
-def train_network(
-    train: DataFrame, validation: DataFrame, key: str, start: Architecture | Network, schedule: Schedule | None = None
+def train_model(
+    train: DataFrame,
+    validation: DataFrame,
+    key: str,
+    start: Architecture | TrainableModel,
+    schedule: Schedule | None = None,
 ) -> Trained:
-    """Train on usable, labelled images, from fresh weights for an architecture or from all tensors of a network.
+    """Train on usable, labelled images: a network from fresh weights for an architecture, or any model from its own.
 
     The ``validation`` images are only measured. Without epochs or training images, the weights stay as they are.
     """
     spark, schedule = train.sparkSession, schedule or Schedule()
     n_train, n_validation = run_together(spark, train.count, validation.count)
-    network = start if isinstance(start, Network) else _fresh_network(start, schedule.seed)
-    architecture = network.architecture
+    model = Network.fresh(start, schedule.seed) if isinstance(start, Architecture) else start
+    require_shippable(n_weights := sum(tensor.size for tensor in model.tensors.values()))
     if n_train and schedule.epochs:
-        epochs = _run_epochs(network, _store_steps(train, key, n_train, architecture.side, schedule), schedule)
+        epochs = _run_epochs(model, _store_steps(train, key, n_train, model.side, schedule), schedule)
     else:
-        epochs = [_Epoch(network, None, None)] * schedule.epochs
+        epochs = [_Epoch(model, None, None)] * schedule.epochs
 
     history, validation = [], spread(validation, key)
-    for some in batched(epochs, math.ceil(_WEIGHTS_PER_VALIDATION / len(_pack(network.tensors, architecture)))):
-        for epoch, figures in zip(some, _validate(validation, [epoch.network for epoch in some]), strict=True):
-            network = epoch.network
+    for some in batched(epochs, math.ceil(_WEIGHTS_PER_VALIDATION / n_weights)):
+        measured = _validate(validation, [epoch.model for epoch in some], schedule.loss)
+        for epoch, figures in zip(some, measured, strict=True):
+            model = epoch.model
             history.append((len(history) + 1, n_train, n_validation, epoch.loss, epoch.accuracy, *figures))
-    return Trained(network, small_table(spark, history, _HISTORY))
-
-
-def _fresh_network(architecture: Architecture, seed: int) -> Network:
-    random = np.random.default_rng(seed)
-
-    def initial(name: str, shape: tuple[int, ...]) -> np.ndarray:
-        if name.endswith("_weight"):
-            return random.uniform(-1, 1, shape) / math.sqrt(math.prod(shape[1:]))
-        return np.full(shape, name.endswith(("_var", "_scale")))
-
-    tensors = {name: initial(name, shape).astype(np.float32) for name, shape in architecture.shapes.items()}
-    return Network(architecture, tensors)
+    return Trained(model, small_table(spark, history, _HISTORY))
 
 
 def _store_steps(train: DataFrame, key: str, n_train: int, side: int, schedule: Schedule) -> list[ArraySums]:
     """One row per batch and one folder per step, so that a step reads only its own images."""
     spark = train.sparkSession
     n_batches = math.ceil(n_train / schedule.batch_size)
-    n_steps = min(math.ceil(n_train / schedule.images_per_step), n_batches)
+    n_steps = min(math.ceil(n_train / (schedule.images_per_step or n_train)), n_batches)
     tasks_per_step = max(task_slots(spark), math.ceil(n_train * side**2 / n_steps / _PIXELS_PER_TASK))
 
     hashed = seeded_hash(schedule.seed, "batch", key)
@@ -128,72 +128,57 @@ def _store_steps(train: DataFrame, key: str, n_train: int, side: int, schedule:
     return [ArraySums(stored.where(F.col("step") == step)) for step in range(n_steps)]
 
 
-def _run_epochs(network: Network, steps: Sequence[ArraySums], schedule: Schedule) -> Iterator[_Epoch]:
-    """The pass that opens the next epoch also measures the norm statistics of the weights that closed this one."""
-    architecture = network.architecture
-    weights = _pack(network.tensors, architecture).astype(np.float32)
+def _run_epochs(model: TrainableModel, steps: Sequence[ArraySums], schedule: Schedule) -> Iterator[_Epoch]:
+    """The pass that opens the next epoch also calibrates the weights that closed this one."""
+    weights = model.pack(model.tensors).astype(model.precision)
     step_sizes, last_signs = np.full_like(weights, schedule.initial_step), np.zeros_like(weights)
-    figures, sums = _measure(steps[0], weights, architecture)
+    figures, means = _measure(steps[0], model.with_tensors(model.unpack(weights)), schedule.loss)
     for _ in range(schedule.epochs):
         totals = np.zeros(3)
         for following in [*steps[1:], steps[0]]:
             totals += figures
-            signs = np.sign(sums).astype(np.float32)
+            signs = np.sign(means) * (np.abs(means) > _NEGLIGIBLE)
             agreement = signs * last_signs
             step_sizes[agreement > 0] *= _GROW
             step_sizes[agreement < 0] *= _SHRINK
             last_signs = signs * (agreement >= 0)
             weights = weights - last_signs * np.clip(step_sizes, *_STEP_BOUNDS, out=step_sizes)
-            figures, sums = _measure(following, weights, architecture)
+            model = model.with_tensors(model.unpack(weights))
+            figures, means = _measure(following, model, schedule.loss)
         n_images, loss, n_correct = totals.tolist()
-        statistics = _norm_statistics(_unpack(sums / max(figures[0], 1), architecture))
-        trained = Network(architecture, _unpack(weights, architecture) | statistics)
-        yield _Epoch(trained, loss / n_images, 100 * n_correct / n_images)
+        yield _Epoch(model.calibrated(model.unpack(means)), loss / n_images, 100 * n_correct / n_images)
 
 
-def _measure(step: ArraySums, weights: np.ndarray, architecture: Architecture) -> tuple[np.ndarray, np.ndarray]:
-    """The images, loss and right predictions of one step, and the packed sums of :func:`layers.learn_from`.
+def _measure(step: ArraySums, model: TrainableModel, loss: Loss) -> tuple[np.ndarray, np.ndarray]:
+    """The images, summed loss and right predictions of one step, and the packed mean of the model's backward passes.
 
-    The weights go out once per executor and are released after the step. Sums come back in single precision.
+    The model goes out once per executor and is released after the step. Sums come back in its own precision.
     """
-    size, shipped = 3 + len(weights), step.context.broadcast(weights)
+    size, precision = 3 + sum(tensor.size for tensor in model.tensors.values()), model.precision
+    shipped = step.context.broadcast(cloudpickle.dumps(model))
 
     def learn(rows: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
-        tensors, total = _unpack(shipped.value, architecture), np.zeros(size)
+        own, total = cloudpickle.loads(shipped.value), np.zeros(size)
         for batch in to_records(rows):
-            images = batch.pixels.reshape(-1, architecture.side, architecture.side)
-            outcome = layers.learn_from(tensors, images, batch.labels)
-            total[:3] += len(images), outcome.loss, outcome.n_correct
-            total[3:] += _pack(outcome.tensors, architecture)
+            outputs, backward = own.differentiate(batch.pixels.astype(precision).reshape(-1, own.side, own.side))
+            losses, slopes = loss(outputs, batch.labels)
+            total[:3] += len(outputs), losses.sum(), (outputs.argmax(axis=1) == batch.labels).sum()
+            total[3:] += own.pack(backward(slopes.astype(precision)))
         return enumerate(np.split(total, range(3, size, _NUMBERS_PER_SHUFFLE_KEY)))
 
-    pieces = step.run(learn, size, lambda key, total: total.astype(np.float32) if key else total)
+    pieces = step.run(learn, size, lambda key, total: total.astype(precision) if key else total)
     shipped.destroy()
-    figures, *sums = [pieces[key] for key in sorted(pieces)] or (np.zeros(3), np.zeros_like(weights))
-    return figures, np.concatenate(sums)
-
+    figures, *sums = [pieces[key] for key in sorted(pieces)] or (np.zeros(3), np.zeros(size - 3, precision))
+    return figures, np.concatenate(sums) / precision(max(figures[0], 1))
 
-def _norm_statistics(moments: layers.Tensors) -> layers.Tensors:
-    means = {name: mean for name, mean in moments.items() if name.endswith("_mean")}
-    names = {name.replace("_mean", "_var"): name for name in means}
-    return means | {var: np.maximum(moments[var] - moments[mean] ** 2, 0) for var, mean in names.items()}
 
-
-def _validate(validation: DataFrame, networks: Sequence[Network]) -> list[tuple[float | None, float | None]]:
-    """Each network's mean loss and percent accuracy, from a single pass."""
-    outputs = validation.select("label", F.array(*map(logits, networks)).alias("outputs"))
-    per_network = outputs.select("label", F.posexplode("outputs").alias("index", "logits")).groupBy("index")
+def _validate(
+    validation: DataFrame, models: Sequence[TrainableModel], loss: Loss
+) -> list[tuple[float | None, float | None]]:
+    """Each model's mean loss and percent accuracy, from a single pass."""
+    outputs = validation.select("label", F.array(*map(logits, models)).alias("outputs"))
+    per_model = outputs.select("label", F.posexplode("outputs").alias("index", "logits")).groupBy("index")
     is_right = argmax("logits") == F.col("label")
-    figures = per_network.agg(F.avg(cross_entropy("logits", "label")), 100 * F.count_if(is_right) / F.count("*"))
-    by_index = {index: (loss, accuracy) for index, loss, accuracy in figures.collect()}
-    return [by_index.get(index, (None, None)) for index in range(len(networks))]
-
-
-def _pack(tensors: layers.Tensors, architecture: Architecture) -> np.ndarray:
-    return np.concatenate([tensors[name].ravel() for name in architecture.shapes])
-
-
-def _unpack(packed: np.ndarray, architecture: Architecture) -> layers.Tensors:
-    shapes = architecture.shapes
-    pieces = np.split(packed, np.cumsum(list(map(math.prod, shapes.values())))[:-1])
-    return {name: piece.reshape(shapes[name]) for name, piece in zip(shapes, pieces, strict=True)}
+    figures = per_model.agg(F.avg(loss_of(loss)), 100 * F.count_if(is_right) / F.count("*"))
+    by_index = {index: (mean_loss, accuracy) for index, mean_loss, accuracy in figures.collect()}
+    return [by_index.get(index, (None, None)) for index in range(len(models))]

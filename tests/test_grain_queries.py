@@ -157,3 +157,32 @@ def test_training_further_starts_from_the_supplied_network_and_lowers_its_loss(s
 
 def test_training_reports_every_epoch_even_with_nothing_to_learn(spark, degenerate_dir):
     assert queries.image_classifier_train(spark, degenerate_dir).count() == 15
+
+
+def test_the_supplied_model_follows_rprop_step_by_step(spark, any_dir, side_outputs):
+    rows = queries.image_custom_model_train(spark, any_dir).toPandas().set_index("image_id").sort_index()
+    images = scored_images(any_dir).query("0 <= label <= 4")
+    assert list(rows.index) == list(images.index) and (rows.subset == "train").sum() == 7 * len(rows) // 10
+    inputs = np.column_stack([np.reshape(list(images.pixels), (-1, 1936)), np.ones(len(images))])
+    is_label, is_training = np.eye(5)[rows.label], (rows.subset == "train").to_numpy()
+
+    def shortfalls(weights):
+        logits = inputs @ weights
+        return np.maximum(1 + logits - (logits * is_label).sum(axis=1, keepdims=True), 0) * (1 - is_label)
+
+    weights, previous, steps, train_losses = np.zeros((1937, 5)), 0.0, 0.001, []
+    for _ in range(15 * is_training.any()):
+        own = shortfalls(weights)
+        slopes = 2 * (own - is_label * own.sum(axis=1, keepdims=True))
+        gradient = inputs[is_training].T @ slopes[is_training] / is_training.sum()
+        gradient[np.abs(gradient) <= 1e-9] = 0
+        steps = steps * np.select([gradient * previous > 0, gradient * previous < 0], [1.2, 0.5], 1)
+        previous = np.where(gradient * previous < 0, 0, gradient)
+        weights = weights - np.sign(previous) * steps
+        train_losses.append((own[is_training] ** 2).sum(axis=1).mean())
+
+    logits = np.reshape(list(rows.logits), (-1, 5))
+    assert np.allclose(logits, inputs @ weights, atol=1e-6) and list(rows.prediction) == list(logits.argmax(axis=1))
+    assert np.allclose(rows.loss, (shortfalls(weights) ** 2).sum(axis=1))
+    history = side_outputs[0].read("history").toPandas().sort_values("epoch")
+    assert len(history) == 15 and np.allclose(history.train_loss.dropna(), train_losses)

@@ -7,17 +7,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymill.cli import main
-from tallymill.plans.grains.study import SMALL_NETWORK, explain, run_grain_study
+from tallymill.plans.grains.baseline import PixelWeights, squared_hinge
+from tallymill.plans.grains.study import SMALL_NETWORK, explain, run_grain_study, usable_images
 from tallymill.sources import images as image_source
 from tallymill.sources.images import ImageFolder, rgb_levels
 from tallymill.sources.png import decode_png
 from tallymill.sources.tables import read_table
-from tallymill.vision import layers
 from tallymill.vision.explanations import with_masks
+from tallymill.vision.losses import cross_entropy
 from tallymill.vision.network import Architecture, Network
 from tallymill.vision.scoring import with_predictions
 from tallymill.vision.tensors import as_tensor
-from tallymill.vision.training import Schedule, train_network
+from tallymill.vision.training import Schedule, train_model
 from tests.brute_force import class_probabilities
 from tests.pictures import encode_jpeg, encode_png, resized_tensor
 from tests.support import assert_same_rows
@@ -114,21 +115,52 @@ def test_odd_sizes_lose_their_last_row_and_column_in_pooling():
     assert np.allclose(odds / odds.sum(axis=1, keepdims=True), class_probabilities(tensors, images))
 
 
-def test_gradients_match_finite_differences():
-    random, tensors = np.random.default_rng(1), random_tensors(Architecture(47, (2, 3, 4, 5), 3))
+@pytest.mark.parametrize("loss", [cross_entropy, squared_hinge])
+@pytest.mark.parametrize("kind", [Network, PixelWeights])
+def test_gradients_match_finite_differences(kind, loss):
+    random, architecture = np.random.default_rng(1), Architecture(47, (2, 3, 4, 5), 3)
     images, labels = random.uniform(-1, 1, (6, 47, 47)), np.arange(6) % 3
     images[:, :12] = -1
-    gradients = layers.learn_from(tensors, images, labels).tensors
-    for name in (name for name in tensors if not name.endswith(("_mean", "_var"))):
-        nudge = random.normal(0, 1e-7, tensors[name].shape)
-        up, down = (layers.learn_from(tensors | {name: tensors[name] + by}, images, labels) for by in (nudge, -nudge))
-        assert gradients[name].ravel() @ nudge.ravel() == pytest.approx((up.loss - down.loss) / 2, rel=1e-4, abs=1e-13)
+    if kind is Network:
+        model = Network(architecture, random_tensors(architecture))
+    else:
+        model = PixelWeights(47, {"weight": random.normal(0, 0.05, (3, 47, 47)), "bias": random.normal(size=3)})
+
+    def total_loss(name, nudge):
+        nudged = model.with_tensors(model.tensors | {name: model.tensors[name] + nudge})
+        return loss(nudged.differentiate(images)[0], labels)[0].sum()
+
+    logits, backward = model.differentiate(images)
+    gradients = backward(loss(logits, labels)[1])
+    for name in (name for name in model.tensors if not name.endswith(("_mean", "_var"))):
+        nudge = random.normal(0, 1e-7, model.tensors[name].shape)
+        change = (total_loss(name, nudge) - total_loss(name, -nudge)) / 2
+        assert gradients[name].ravel() @ nudge.ravel() == pytest.approx(change, rel=1e-4, abs=1e-13)
+
+
+def test_the_network_is_trained_and_measured_under_a_supplied_loss(spark, odd_dir):
+    def distance_from_the_next_class(logits, labels):
+        errors = logits - np.eye(5)[labels + 1]
+        return (errors**2).sum(axis=1), 2 * errors
+
+    images = usable_images(read_table(spark, odd_dir, "grain_images"), 44).where("label BETWEEN 0 AND 3")
+    schedule = Schedule(epochs=12, loss=distance_from_the_next_class)
+    model, history = train_model(images, images, "image_id", SMALL_NETWORK, schedule)
+    rows, (first, *_, last) = with_predictions(images, model).toPandas(), history.collect()
+    losses, _ = distance_from_the_next_class(np.array(list(rows.logits)), rows.label)
+    assert last.validation_loss == pytest.approx(losses.mean()) and last.train_loss < first.train_loss / 2
+    assert (rows.prediction == rows.label + 1).mean() > 0.6
+
+
+def test_a_supplied_model_takes_back_only_tensors_of_its_own_shapes(spark):
+    with pytest.raises(ValueError, match="misshapen"):
+        PixelWeights.zeros(4, 3).restored(PixelWeights.zeros(4, 2).to_table(spark))
 
 
 def test_the_full_size_network_takes_a_training_step_and_is_saved_in_bounded_rows(spark, results):
     pixels = F.transform(F.sequence(F.lit(1), F.lit(128 * 128)), lambda at: F.sin(at * F.col("id")).cast("float"))
     images = spark.range(1, 3).select("id", F.col("id").cast("int").alias("label"), pixels.alias("pixels"))
-    trained = train_network(images, images.limit(0), "id", Architecture(), Schedule(epochs=1)).network
+    trained = train_model(images, images.limit(0), "id", Architecture(), Schedule(epochs=1)).model
     stored = results.write("weights", trained.to_table(spark))
     loaded = Network.from_table(stored, 128).tensors
     assert loaded["dense1_weight"].shape == (1024, 36_864) and stored.agg(F.max(F.size("weights"))).first()[0] <= 10**6
@@ -139,7 +171,7 @@ def test_the_full_size_network_takes_a_training_step_and_is_saved_in_bounded_row
 def test_training_for_no_epochs_keeps_the_supplied_tensors(spark, small_dir):
     supplied = Network.from_table(read_table(spark, small_dir, "network_weights"), SMALL_NETWORK.side)
     images = read_table(spark, small_dir, "grain_images")
-    assert train_network(images, images, "image_id", supplied, Schedule(epochs=0)).network is supplied
+    assert train_model(images, images, "image_id", supplied, Schedule(epochs=0)).model is supplied
 
 
 @pytest.mark.parametrize(
