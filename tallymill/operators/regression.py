@@ -6,7 +6,7 @@ from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.aggregates import population_std
@@ -72,9 +72,9 @@ class CentredFormula:
     centre: tuple[float, ...]
 
     @classmethod
-    def of(cls, complete_rows: DataFrame, formula: Formula) -> CentredFormula:
-        """Find the means in one pass."""
-        means = complete_rows.agg(*map(F.avg, formula.variables())).first()
+    def of(cls, rows: DataFrame, formula: Formula) -> CentredFormula:
+        """Find the means of the finite values in one pass."""
+        means = rows.agg(*(F.avg(F.when(F.abs(value) < np.inf, value)) for value in formula.variables())).first()
         return cls(formula, tuple(mean or 0.0 for mean in means))
 
     @property
@@ -102,6 +102,17 @@ class CentredFormula:
         places = least_squares.places_of_sums(self.formula.size, kept)
         return CentredFormula(formula, tuple(self.centre[index] for index in kept)), places
 
+    def solve(self, formula: Formula, sums: np.ndarray) -> LinearModel:
+        """The model of a formula with some of the terms, from one collected row of :meth:`sums`."""
+        own, places = self.narrowed(formula)
+        matrix = least_squares.to_matrices(sums[:, places], formula.size)
+        solution = least_squares.solve(matrix)
+        n, sse, sst = (figure.item() for figure in least_squares.errors(matrix, solution))
+        if np.isnan(solution).any():
+            return LinearModel(formula, None, n, None, sst)
+        coefficients = least_squares.uncentred(solution, np.array(own.centre))[0]
+        return LinearModel(formula, tuple(coefficients.tolist()), n, sse, sst)
+
     def fit(self, train: Column, test: Column | None = None) -> Column:
         """See :func:`least_squares.fit_from_sums`."""
         return least_squares.fit_from_sums(self.formula.size, F.lit(list(self.centre)), train, test)
@@ -142,7 +153,12 @@ class LinearModel:
     @classmethod
     def from_table(cls, table: DataFrame) -> LinearModel:
         """The model that :meth:`to_table` describes."""
-        rows = sorted(table.collect(), key=lambda row: row.place)
+        return cls.from_rows(table.collect())
+
+    @classmethod
+    def from_rows(cls, rows: Sequence[Row]) -> LinearModel:
+        """The same from that table's rows."""
+        rows = sorted(rows, key=lambda row: row.place)
         first = rows[0]
         coefficients = None if first.coefficient is None else tuple(row.coefficient for row in rows)
         formula = Formula(first.target, tuple(row.term for row in rows[1:]))
@@ -165,18 +181,7 @@ def fit_linear_models(df: DataFrame, formulas: Sequence[Formula]) -> list[Linear
     rows = combined.complete_rows(df)
     centred = CentredFormula.of(rows, combined)
     sums = np.array(centred.with_variables(rows).agg(centred.sums()).first(), np.float64)
-
-    def fit(formula: Formula) -> LinearModel:
-        own, places = centred.narrowed(formula)
-        matrix = least_squares.to_matrices(sums[:, places], formula.size)
-        solution = least_squares.solve(matrix)
-        n, sse, sst = (figure.item() for figure in least_squares.errors(matrix, solution))
-        if np.isnan(solution).any():
-            return LinearModel(formula, None, n, None, sst)
-        coefficients = least_squares.uncentred(solution, np.array(own.centre))[0]
-        return LinearModel(formula, tuple(coefficients.tolist()), n, sse, sst)
-
-    return [fit(formula) for formula in formulas]
+    return [centred.solve(formula, sums) for formula in formulas]
 
 
 def fit_by_group(df: DataFrame, formula: Formula, by: Sequence[str], min_rows: int = 1) -> DataFrame:

@@ -41,6 +41,19 @@ CANDIDATE_FORMULAS = {
     8: FINAL_FORMULA,
     9: FINAL_FORMULA.plus("model_year:origin"),
 }
+# The same nine models as a user would write them.
+FORMULA_TEXTS = (
+    "mpg ~ cylinders + displacement + horsepower + weight + acceleration + model_year + origin",
+    "mpg ~ cylinders + horsepower + weight + acceleration + model_year + origin",
+    "mpg ~ cylinders + horsepower + weight + model_year + origin",
+    "mpg ~ cylinders + horsepower + weight + model_year_sq + origin",
+    "mpg ~ cylinders + horsepower_sq + weight + model_year + origin",
+    "mpg ~ cylinders + horsepower_sqrt + weight + model_year + origin",
+    "mpg ~ cylinders + horsepower + weight + horsepower:weight + model_year + origin",
+    "mpg ~ cylinders + horsepower + weight + horsepower:weight + model_year + horsepower:model_year + origin",
+    "mpg ~ cylinders + horsepower + weight + horsepower:weight + model_year + horsepower:model_year + origin"
+    " + model_year:origin",
+)
 
 # Newer and imported cars should go further on a gallon; more of anything else should cost fuel.
 EXPECTED_SIGNS = {term: 1 if term in ("model_year", "origin") else -1 for term in FULL_FORMULA.terms}

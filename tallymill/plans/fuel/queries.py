@@ -13,6 +13,7 @@ from tallymill.functions.numbers import all_finite, is_finite
 from tallymill.functions.quantile_rules import plotting_rank
 from tallymill.operators import bootstrap, distributions, estimators, histograms, profiling, regression, sampling
 from tallymill.operators.cleaning import finite_values, with_overall_group
+from tallymill.operators.formulas import FormulaModels
 from tallymill.operators.quantiles import exact_quantiles, sketched_quantiles
 from tallymill.plans.fuel import models, study
 from tallymill.plans.fuel.ingest import MEASURES, gap_positions, parse_vehicle_lines
@@ -173,6 +174,15 @@ def compare_models(spark: SparkSession, sf_dir: str) -> DataFrame:
     return study.candidate_comparison(_vehicles(spark, sf_dir))
 
 
+def formula_regression(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every car's design row, predicted mpg and residual under nine saved models that are written as formulas."""
+    cars = models.design_table(_vehicles(spark, sf_dir)).where(F.col("horsepower") >= 0)
+    fitted = FormulaModels.fit(cars, models.FORMULA_TEXTS)
+    fitted.save(Results.in_scratch(spark, "fuel"))
+    predicted = F.col("predicted").alias("predicted_mpg")
+    return fitted.apply(cars, [KEY]).select("model", KEY, "design", predicted, "residual")
+
+
 def ordered_residuals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The final model's residuals in the order of each predictor, to expose what it misses."""
     cars = _cars(spark, sf_dir)
