@@ -1,34 +1,38 @@
 """Gradient-boosted trees with logistic loss and penalised leaf values (Friedman 2001; Chen and Guestrin 2016).
 
-Trees grow level by level from histograms of the loss's derivatives. Histograms add up over any division of the rows,
-so one pass over the table deepens the current tree of every candidate in every trial, and the rows never move.
-Derivatives are multiples of a fixed grain, so their sums, and with them the trees, do not depend on that division.
+Trees are grown from sums of the loss's derivatives (see :mod:`tallymill.learning.passes`), and each pass serves the
+current tree of every candidate in every trial. Derivatives are multiples of a fixed grain, so their sums, and with
+them the trees, do not depend on how the rows are divided.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import closing
 from dataclasses import astuple, dataclass, fields, replace
 from functools import partial, reduce
-from itertools import batched
 from types import SimpleNamespace
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.learning.features import FeatureSpace
-from tallymill.learning.passes import Block, SpreadRows
+from tallymill.learning.growth import Frontier, Growth, Members, graft
+from tallymill.learning.passes import finish_subtrees, grow_tops, spread_blocks
 from tallymill.learning.scoring import apply_parts
-from tallymill.learning.trees import CellLayout, Cuts, Histogram, Trees
+from tallymill.learning.trees import CellLayout, Cuts, Trees
 from tallymill.runtime.arrays import arrow_schema
 from tallymill.runtime.scratch import materialize
+from tallymill.runtime.sizes import rows_per_task
 
-_TEAM_SIZE = 12
-_TREES_PER_WRITE = 50
+_TEAM_SIZE = 64
+_MEMBERS_PER_BLOCK = 131_072
+_TREES_PER_CHECKPOINT = 10
+_NODES_PER_WRITE = 1_000_000
 _GRAIN = np.float32(2.0**-20)
 _LEAST_GAIN = 1e-6
 _PARTS = "trial int, team int, tree int, cuts array<int>, lefts array<int>, leaf_values array<float>"
@@ -57,39 +61,59 @@ class BoostedTrees:
             raise ValueError(f"settings must be positive, and only l1_penalty may be zero: {self}")
 
 
-class _Growth(NamedTuple):
-    """The current trees of a team: the run of :func:`_sequences` from number ``team`` on, in one trial.
-
-    Each node has the ``member`` of the team that it belongs to and a value, and ``is_open`` if it may still be split.
-    """
+class _Team(NamedTuple):
+    """The rule for the run of :func:`_sequences` from number ``first`` on, in one trial. A tag is a place in it."""
 
     trial: int
-    team: int
+    first: int
     settings: np.ndarray
-    trees: Trees
-    member: np.ndarray
-    values: np.ndarray
-    is_open: np.ndarray
-    depth: int = 0
+    layout: CellLayout
+
+    def tried_cells(self, members: Members, slots: np.ndarray, frontier: Frontier) -> np.ndarray:
+        return members.cells.take(members.rows, axis=0)
+
+    def gain(self, tags: np.ndarray, n_cuts: np.ndarray, side: np.ndarray, other: np.ndarray) -> np.ndarray:
+        names = "l1_penalty", "l2_penalty", "min_curvature"
+        l1, l2, least = (self.settings[name].take(tags).repeat(n_cuts) for name in names)
+        gains = _worth(side, l1, l2)
+        gains += _worth(other, l1, l2)
+        gains[np.minimum(side[1], other[1]) < least] = 0
+        return gains
+
+    def judge(self, asked: Frontier, best: Cuts) -> tuple[np.ndarray, np.ndarray]:
+        own = self.settings[asked.tags]
+        unsplit = _worth(best.left + best.right, own["l1_penalty"], own["l2_penalty"])
+        return best.gains - unsplit > _LEAST_GAIN, np.zeros(len(own), bool)
+
+    def child_tags(self, tags: np.ndarray) -> np.ndarray:
+        return tags.repeat(2)
+
+    def may_split(self, children: Frontier, sums: np.ndarray) -> np.ndarray:
+        own = self.settings[children.tags]
+        return (children.depths < own["max_depth"]) & (sums[1] >= 2 * own["min_curvature"])
+
+    def values(self, tags: np.ndarray, sums: np.ndarray) -> np.ndarray:
+        own = self.settings[tags]
+        pull = np.sign(sums[:1]) * np.maximum(np.abs(sums[0]) - own["l1_penalty"], 0)
+        return -own["learning_rate"] * pull / (sums[1] + own["l2_penalty"])
 
 
 def fit(rows: DataFrame, space: FeatureSpace, candidates: Mapping[int, BoostedTrees], seed: int) -> DataFrame:
     """One model part per trial, team and tree."""
-    sequences, stored = _sequences(candidates), []
+    spark, sequences, schema = rows.sparkSession, _sequences(candidates), arrow_schema(_PARTS)
+    settings = np.array(list(map(astuple, sequences)), [(field.name, np.float64) for field in fields(BoostedTrees)])
     teams = [
-        _at_roots(trial, team, sequences[team : team + _TEAM_SIZE])
-        for team in range(0, len(sequences), _TEAM_SIZE)
+        _Team(trial, first, settings[first : first + _TEAM_SIZE], space.layout)
+        for first in range(0, len(sequences), _TEAM_SIZE)
         for trial in space.trials
     ]
-    with closing(SpreadRows(rows, space, seed, len(sequences), n_margins=len(sequences))) as spread:
-        for numbers in batched(range(max(sequence.n_trees for sequence in sequences)), _TREES_PER_WRITE):
-            parts = []
-            for number in numbers:
-                grown = _grow(spread, [team for team in teams if team.settings["n_trees"].max() > number], space)
-                spread.update_margins(partial(_margins_after, grown, space.layout))
-                parts += [(own.trial, own.team, number, *own.trees, own.values) for own in grown]
-            table = pa.table(list(map(list, zip(*parts, strict=True))), schema=arrow_schema(_PARTS))
-            stored.append(materialize(rows.sparkSession.createDataFrame(table).coalesce(1)))
+    blocks = spread_blocks(rows, space, seed, len(sequences), _MEMBERS_PER_BLOCK // min(len(sequences), _TEAM_SIZE))
+    n_rounds, stored, waiting, n_nodes = int(settings["n_trees"].max()), [], [], 0
+    for number, parts in enumerate(_rounds(blocks, teams, space, n_rounds, rows_per_task(spark)), 1):
+        waiting.append(pa.record_batch(list(map(list, zip(*parts, strict=True))), schema=schema))
+        if (n_nodes := n_nodes + len(waiting[-1]["cuts"].values)) > _NODES_PER_WRITE or number == n_rounds:
+            stored.append(materialize(spark.createDataFrame(pa.Table.from_batches(waiting))))
+            waiting, n_nodes = [], 0
     return reduce(DataFrame.union, stored)
 
 
@@ -125,69 +149,65 @@ def _sequences(candidates: Mapping[int, BoostedTrees]) -> list[BoostedTrees]:
     return sorted(longest.values(), key=lambda settings: -settings.max_depth)
 
 
-def _at_roots(trial: int, team: int, members: Sequence[BoostedTrees]) -> _Growth:
-    settings = np.array(list(map(astuple, members)), [(field.name, np.float64) for field in fields(BoostedTrees)])
-    n = len(members)
-    return _Growth(trial, team, settings, Trees.roots(n), np.arange(n, dtype=np.int8), np.zeros(n), np.ones(n, bool))
-
-
-def _grow(spread: SpreadRows, teams: list[_Growth], space: FeatureSpace) -> list[_Growth]:
-    """One more tree for every member of ``teams``, in as many passes as the deepest has levels."""
-    layout = space.layout
-    while growing := {key: team for key, team in enumerate(teams) if team.is_open.any()}:
-        n_pairs = sum(len(team.settings) * space.trials[team.trial].n_rows for team in growing.values())
-        count, choose = partial(_histograms, growing, layout), partial(_best_cuts, growing, layout)
-        for key, cuts in spread.choose_cuts(count, choose, 2 * n_pairs * layout.n_columns).items():
-            teams[key] = _deepened(teams[key], cuts)
-    return teams
-
-
-def _histograms(teams: Mapping[int, _Growth], layout: CellLayout, block: Block) -> Iterator[tuple[int, Histogram]]:
-    """The first and second derivatives of a block's rows, summed at the open nodes."""
-    for key, team in teams.items():
-        if team.trial == block.trial:
-            nodes = team.trees.leaves(block.cells, layout)
-            members, rows = np.nonzero(team.is_open.take(nodes))
-            if len(rows):
-                probability = 0.5 + 0.5 * np.tanh(0.5 * block.margins[team.team + members, rows])
-                derivatives = np.array([probability - block.labels[rows], probability * (1 - probability)])
-                in_grains = np.rint(derivatives / _GRAIN) * _GRAIN
-                yield key, Histogram.count(nodes[members, rows], block.cells.take(rows, axis=0), in_grains, layout)
-
-
-def _best_cuts(teams: Mapping[int, _Growth], layout: CellLayout, key: int, histogram: Histogram) -> Cuts:
-    def gain(nodes: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        settings, members = teams[key].settings, teams[key].member.take(nodes)
-        l1, l2, least = (settings[name].take(members) for name in ("l1_penalty", "l2_penalty", "min_curvature"))
-        worth = [np.maximum(np.abs(sums[0]) - l1, 0) ** 2 / (sums[1] + l2) for sums in (left, right, left + right)]
-        return (worth[0] + worth[1] - worth[2]) * (np.minimum(left[1], right[1]) >= least)
-
-    return histogram.best_cuts(layout, gain)
-
-
-def _deepened(team: _Growth, best: Cuts) -> _Growth:
-    values = team.values if team.depth else _node_values(best.left + best.right, team.settings)
-    cuts = best.where(best.gains > _LEAST_GAIN)
-    members, sums = team.member[cuts.nodes].repeat(2), cuts.child_sums()
-    settings = team.settings[members]
-    may_split = (settings["max_depth"] > team.depth + 1) & (sums[1] >= 2 * settings["min_curvature"])
-    return team._replace(
-        trees=team.trees.split(cuts.nodes, cuts.cells),
-        member=np.append(team.member, members),
-        values=np.append(values, _node_values(sums, settings)),
-        is_open=np.append(np.zeros_like(team.is_open), may_split),
-        depth=team.depth + 1,
-    )
-
-
-def _node_values(sums: np.ndarray, settings: np.ndarray) -> np.ndarray:
-    pull = np.sign(sums[0]) * np.maximum(np.abs(sums[0]) - settings["l1_penalty"], 0)
-    return (-settings["learning_rate"] * pull / (sums[1] + settings["l2_penalty"])).astype(np.float32)
-
-
-def _margins_after(teams: Sequence[_Growth], layout: CellLayout, block: Block) -> np.ndarray:
-    margins = block.margins.copy()
-    for team in teams:
-        if team.trial == block.trial:
-            margins[team.team :][: len(team.settings)] += team.values.take(team.trees.leaves(block.cells, layout))
-    return margins
+def _rounds(blocks: RDD, teams: Sequence[_Team], space: FeatureSpace, n_rounds: int, max_rows: int) -> Iterator[list]:
+    """The model parts of each round. A cached record is a block's trial, labels, cells and (sequence, row) margins."""
+    n_sequences, layout = teams[-1].first + len(teams[-1].settings), space.layout
+    records = blocks.map(lambda block: (block[0], *block[2:], np.zeros((n_sequences, len(block[1])), np.float32)))
+    cached = [records.persist(StorageLevel.MEMORY_AND_DISK_DESER)]
+    try:
+        for number in range(n_rounds):
+            active = [team for team in teams if team.settings["n_trees"].max() > number]
+            at_roots = [_at_roots(team, number, space.trials[team.trial].n_rows) for team in active]
+            tops = grow_tops(records, partial(_derivatives, active, True), at_roots, max_rows)
+            while len(cached) > 1:
+                cached.pop(0).unpersist()
+            branches = defaultdict(list)
+            if any(len(top.frontier.nodes) for top in tops):
+                for key, own in finish_subtrees(records, partial(_derivatives, active, False), tops).collect():
+                    branches[key].append(own)
+            grown = ((top.rule, *graft(top.trees, top.values, branches[key])) for key, top in enumerate(tops))
+            parts = [(team.trial, team.first, number, *trees, values[0]) for team, trees, values in grown]
+            yield parts
+
+            records = records.map(partial(_with_new_margins, parts, layout))
+            cached.append(records.persist(StorageLevel.MEMORY_AND_DISK_DESER))
+            if (number + 1) % _TREES_PER_CHECKPOINT == 0:
+                records.checkpoint()
+    finally:
+        for own in cached:
+            own.unpersist()
+
+
+def _at_roots(team: _Team, number: int, n_rows: int) -> Growth:
+    growth = Growth.at_roots(team, np.arange(len(team.settings)), 1, n_rows)
+    return growth._replace(frontier=growth.frontier.where(team.settings["n_trees"] > number))
+
+
+def _derivatives(teams: Sequence[_Team], with_counts: bool, record: tuple) -> Iterator[tuple[int, Members]]:
+    """A block's rows with their first and second derivatives, and with a count where the sizes of nodes matter."""
+    trial, labels, cells, margins = record
+    for key, team in enumerate(teams):
+        if team.trial == trial:
+            probability = 0.5 + 0.5 * np.tanh(0.5 * margins[team.first :][: len(team.settings)])
+            amounts = np.ones((2 + with_counts, *probability.shape), np.float32)
+            amounts[:2] = np.rint(np.array([probability - labels, probability * (1 - probability)]) / _GRAIN) * _GRAIN
+            roots, rows = np.indices(probability.shape).reshape(2, -1)
+            yield key, Members(cells, rows, roots, amounts.reshape(len(amounts), -1))
+
+
+def _with_new_margins(parts: Sequence[tuple], layout: CellLayout, record: tuple) -> tuple:
+    own_trial, labels, cells, margins = record
+    margins = margins.copy()
+    for trial, first, _, cuts, lefts, values in parts:
+        if trial == own_trial:
+            steps = values.take(Trees(cuts, lefts).leaves(cells, layout))
+            margins[first:][: len(steps)] += steps
+    return own_trial, labels, cells, margins
+
+
+def _worth(sums: np.ndarray, l1: np.ndarray, l2: np.ndarray) -> np.ndarray:
+    pull = np.abs(sums[0])
+    pull -= np.minimum(pull, l1)
+    pull *= pull
+    pull /= sums[1] + l2
+    return pull

@@ -1,8 +1,8 @@
-"""Random forests (Breiman 2001), grown level by level from histograms while the rows stay where they are.
+"""Random forests (Breiman 2001), whose subtrees are grown and joined on the executors.
 
-A row is stored once. Its count in each tree's resample follows from its hash, so one pass serves many trees of every
-trial; histograms meet by bundle of trees, and the cuts are chosen there. A node is known by a 64-bit seed, from which
-its columns and its children's seeds are drawn, so a tree does not depend on what is grown beside it.
+A row's count in each tree's resample follows from its hash, so all resamples are drawn in one pass, and later work is
+bounded by their size (see :mod:`tallymill.learning.passes`). A node is known by a 64-bit seed, from which its columns
+and its children's seeds are drawn, so a tree does not depend on where it is grown, or on what is grown beside it.
 
 A tree with less depth or a larger ``min_split`` is the top of a fuller one, and a smaller forest is the beginning of
 a larger one. So only the fullest forests are grown, and candidates are cut from them when rows are scored.
@@ -11,39 +11,42 @@ a larger one. So only the fullest forests are grown, and candidates are cut from
 from __future__ import annotations
 
 import math
+import pickle
 import random
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import closing
 from dataclasses import dataclass, replace
-from functools import partial, reduce
-from itertools import batched, product
+from functools import partial
+from itertools import product
 from types import SimpleNamespace
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import RDD, StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.aggregates import elementwise_sum
 from tallymill.functions.arrays import argmax, array_sum
 from tallymill.learning.features import FeatureSpace
-from tallymill.learning.passes import Block, SpreadRows
+from tallymill.learning.growth import Frontier, Growth, Members, graft
+from tallymill.learning.passes import Block, finish_subtrees, grow_tops, spread_blocks
 from tallymill.learning.scoring import apply_parts
-from tallymill.learning.trees import CellLayout, Cuts, Histogram, Trees
+from tallymill.learning.trees import CellLayout, Cuts, Trees
 from tallymill.runtime.arrays import arrow_schema
 from tallymill.runtime.draws import draw, poisson_counts
 from tallymill.runtime.scratch import materialize
+from tallymill.runtime.sizes import rows_per_task
 
 # The depth that stands for "unlimited".
 DEPTH_LIMIT = 30
 
 # A tree has fewer than two nodes per row of its resample, so counts of (tree, row) pairs bound the size of a bundle
-# that is counted together, of a team that is scored together and of a wave that is grown together.
-_PAIRS_PER_BUNDLE = 80_000
+# that is grown together and of a team that is scored together.
+_PAIRS_PER_BUNDLE = 160_000
 _PAIRS_PER_TEAM = 4_000_000
-_PAIRS_PER_WAVE = 16_000_000
+_ROWS_PER_BLOCK = 32_768
 # ``tallies`` holds, node by node, the weight of each class and then the number of rows.
 _PARTS = "trial int, team int, forest int, first_tree int, cuts array<int>, lefts array<int>, tallies array<float>"
 # Votes are whole numbers, so that their sums do not depend on the order of addition.
@@ -78,45 +81,71 @@ class Forest:
 
 
 class _Bundle(NamedTuple):
-    """The trees ``numbers`` of one forest in one trial, each drawing the share ``rate`` of its rows.
+    """The rule for the trees ``numbers`` of one forest in one trial, each drawing the share ``rate`` of its rows.
 
-    ``frontier`` has a column per node that may still be split: its number, seed, depth and attempts so far.
+    A node's tag is its seed, and its sums are the weight of each class and then the number of rows.
     """
 
     trial: int
     settings: Forest
     numbers: range
     rate: float
-    trees: Trees
-    frontier: np.ndarray
+    layout: CellLayout
+
+    @property
+    def n_tried(self) -> int:
+        """The columns that a node tries at once."""
+        return math.ceil(math.sqrt(self.layout.n_columns))
+
+    def tried_cells(self, members: Members, slots: np.ndarray, frontier: Frontier) -> np.ndarray:
+        n_columns = self.layout.n_columns
+        order = draw(frontier.tags[:, None], np.arange(n_columns)).argsort(axis=1)
+        turns = (frontier.attempts[:, None] * self.n_tried + np.arange(self.n_tried)) % n_columns
+        columns = np.take_along_axis(order, turns, axis=1).take(slots, axis=0)
+        return members.cells.take(columns + (members.rows * n_columns)[:, None])
+
+    def gain(self, tags: np.ndarray, n_cuts: np.ndarray, side: np.ndarray, other: np.ndarray) -> np.ndarray:
+        purities = ((sums[:-1] ** 2).sum(axis=0) / np.maximum(sums[:-1].sum(axis=0), 1) for sums in (side, other))
+        return sum(purities) * (np.minimum(side[-1], other[-1]) >= self.settings.min_leaf)
+
+    def judge(self, asked: Frontier, best: Cuts) -> tuple[np.ndarray, np.ndarray]:
+        """A node whose columns allow no cut tries the next ones, until it has tried them all."""
+        is_split = best.gains > 0
+        return is_split, ~is_split & ((asked.attempts + 1) * self.n_tried < self.layout.n_columns)
+
+    def child_tags(self, tags: np.ndarray) -> np.ndarray:
+        return draw(tags[:, None], np.array([-2, -3])).view(np.int64).ravel()
+
+    def may_split(self, children: Frontier, sums: np.ndarray) -> np.ndarray:
+        is_large = sums[-1] >= max(self.settings.min_split, 2 * self.settings.min_leaf)
+        return ((sums[:-1] > 0).sum(axis=0) > 1) & is_large & (children.depths < self.settings.depth)
+
+    def values(self, tags: np.ndarray, sums: np.ndarray) -> np.ndarray:
+        return sums
 
 
 def fit(rows: DataFrame, space: FeatureSpace, candidates: Mapping[int, Forest], seed: int) -> DataFrame:
-    """One model part per trial and bundle of trees."""
+    """One model part per trial and bundle of trees. Only the top few nodes of each tree are known to the driver."""
     forests, first_seed = list(dict.fromkeys(_fullest(candidates).values())), random.Random(seed).getrandbits(62)
     tree_rows = min(space.largest_trial, max(forest.max_resample for forest in forests))
     size = math.ceil(_PAIRS_PER_BUNDLE / tree_rows)
     runs = [(own, range(own.n_trees)[at : at + size]) for own in forests for at in range(0, own.n_trees, size)]
-    per_team, per_wave = (math.ceil(pairs / (size * tree_rows)) for pairs in (_PAIRS_PER_TEAM, _PAIRS_PER_WAVE))
-    team_of = {run: place // per_team for place, run in enumerate(runs)}
-
-    def at_roots(trial: int, forest: Forest, numbers: range) -> _Bundle:
-        frontier = np.zeros((4, len(numbers)), np.int64)
-        frontier[:2] = range(len(numbers)), np.add(numbers, first_seed)
-        rate = forest.max_resample / space.trials[trial].n_rows
-        return _Bundle(trial, forest, numbers, rate, Trees.roots(len(numbers)), frontier)
-
-    stored = []
-    with closing(SpreadRows(rows, space, seed, sum(forest.n_trees for forest in forests))) as spread:
-        for wave in batched((at_roots(trial, *run) for run, trial in product(runs, space.trials)), per_wave):
-            parts = [
-                (own.trial, team_of[own.settings, own.numbers], forests.index(own.settings), own.numbers[0])
-                + (*own.trees, tallies.T.ravel())
-                for own, tallies in _grow(spread, list(wave), space)
-            ]
-            table = pa.table(list(map(list, zip(*parts, strict=True))), schema=arrow_schema(_PARTS))
-            stored.append(materialize(rows.sparkSession.createDataFrame(table)))
-    return reduce(DataFrame.union, stored)
+    per_team, n_classes, layout = math.ceil(_PAIRS_PER_TEAM / (size * tree_rows)), space.problem.n_classes, space.layout
+
+    at_roots, names = [], []
+    for (place, (forest, numbers)), (trial, own) in product(enumerate(runs), space.trials.items()):
+        bundle = _Bundle(trial, forest, numbers, forest.max_resample / own.n_rows, layout)
+        at_roots.append(Growth.at_roots(bundle, np.add(numbers, first_seed), n_classes + 1, own.n_rows))
+        names.append((trial, place // per_team, forests.index(forest), numbers[0]))
+
+    blocks = spread_blocks(rows, space, seed, sum(forest.n_trees for forest in forests), _ROWS_PER_BLOCK)
+    drawn = blocks.flatMap(partial(_resample, [growth.rule for growth in at_roots], n_classes))
+    drawn.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        tops = grow_tops(drawn, _as_members, at_roots, rows_per_task(rows.sparkSession))
+        return materialize(_assemble(rows.sparkSession, names, tops, finish_subtrees(drawn, _as_members, tops)))
+    finally:
+        drawn.unpersist()
 
 
 def score(
@@ -157,80 +186,37 @@ def _fullest(candidates: Mapping[int, Forest]) -> dict[int, Forest]:
     return {number: covering(settings) for number, settings in candidates.items()}
 
 
-def _grow(spread: SpreadRows, bundles: list[_Bundle], space: FeatureSpace) -> Iterator[tuple[_Bundle, np.ndarray]]:
-    """The finished bundles, each with its (class and count, node) tallies."""
-    layout, n_classes = space.layout, space.problem.n_classes
-    tallies = [[np.zeros((n_classes + 1, len(bundle.numbers)), np.float32)] for bundle in bundles]
-    n_members = sum(len(bundle.numbers) * space.trials[bundle.trial].n_rows for bundle in bundles)
-    growing = dict(enumerate(bundles))
-    while growing:
-        min_leaves = {key: bundle.settings.min_leaf for key, bundle in growing.items()}
-        count, choose = partial(_histograms, growing, layout, n_classes), partial(_purest_cuts, min_leaves, layout)
-        chosen, n_members = spread.choose_cuts(count, choose, (n_classes + 1) * n_members * _n_tried(layout)), 0
-        for key, best in chosen.items():
-            totals, is_root = best.left + best.right, best.nodes < len(bundles[key].numbers)
-            tallies[key][0][:, best.nodes[is_root]] = totals[:, is_root]
-            tallies[key].append(best.where(best.gains > 0).child_sums().astype(np.float32))
-            bundles[key] = _deepened(bundles[key], best, layout)
-            n_members += totals[-1].sum()
-        growing = {key: bundles[key] for key in chosen if bundles[key].frontier.size}
-    return zip(bundles, map(np.hstack, tallies), strict=True)
-
-
-def _histograms(
-    bundles: Mapping[int, _Bundle], layout: CellLayout, n_classes: int, block: Block
-) -> Iterator[tuple[int, Histogram]]:
-    """The class weights and the count of a block's rows at the frontier, in the columns that each node tries."""
-    for key, bundle in bundles.items():
-        if bundle.trial != block.trial:
-            continue
-        open_nodes, seeds, _, attempts = bundle.frontier
-        slot_of_node = np.full(len(bundle.trees.cuts), -1)
-        slot_of_node[open_nodes] = np.arange(len(open_nodes))
-        slots, weights = slot_of_node.take(bundle.trees.leaves(block.cells, layout)), _resample(block, bundle)
-        trees, rows = np.nonzero((slots >= 0) & (weights > 0))
-        if len(rows):
-            order = draw(seeds[:, None], np.arange(layout.n_columns)).argsort(axis=1)
-            turns = (attempts[:, None] * _n_tried(layout) + np.arange(_n_tried(layout))) % layout.n_columns
-            slots, amounts = slots[trees, rows], np.zeros((n_classes + 1, len(rows)))
+def _resample(bundles: Sequence[_Bundle], n_classes: int, record: tuple) -> Iterator[tuple[int, tuple]]:
+    """The rows of a block that each bundle's trees draw, with how often they do as the weight of their class."""
+    block = Block(*record)
+    for key, bundle in enumerate(bundles):
+        if bundle.trial == block.trial:
+            weights = poisson_counts(block.hashes, bundle.numbers).T
+            if bundle.rate < 1:
+                weights = weights * (draw(~block.hashes, np.array(bundle.numbers)[:, None]) < bundle.rate * 2.0**64)
+            trees, rows = np.nonzero(weights)
+            amounts = np.zeros((n_classes + 1, len(rows)), np.uint8)
             amounts[block.labels[rows], np.arange(len(rows))], amounts[-1] = weights[trees, rows], 1
-            cells = block.cells[rows[:, None], np.take_along_axis(order, turns, axis=1)[slots]]
-            yield key, Histogram.count(open_nodes[slots], cells, amounts, layout)
-
-
-def _resample(block: Block, bundle: _Bundle) -> np.ndarray:
-    """How often each tree draws each row."""
-    counts = poisson_counts(block.hashes, bundle.numbers).T
-    if bundle.rate >= 1:
-        return counts
-    return counts * (draw(~block.hashes, np.array(bundle.numbers)[:, None]) < bundle.rate * 2.0**64)
-
-
-def _purest_cuts(min_leaves: Mapping[int, int], layout: CellLayout, key: int, histogram: Histogram) -> Cuts:
-    def purity(_: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        sides = ((side[:-1] ** 2).sum(axis=0) / np.maximum(side[:-1].sum(axis=0), 1) for side in (left, right))
-        return sum(sides) * (np.minimum(left[-1], right[-1]) >= min_leaves[key])
+            yield key, tuple(Members(block.cells, rows, trees, amounts).compact())
 
-    return histogram.best_cuts(layout, purity)
 
+def _as_members(record: tuple[int, tuple]) -> list[tuple[int, Members]]:
+    return [(record[0], Members(*record[1]))]
 
-def _deepened(bundle: _Bundle, best: Cuts, layout: CellLayout) -> _Bundle:
-    """A node whose columns allow no cut tries the next ones, until it has tried them all."""
-    asked, is_split = bundle.frontier[:, bundle.frontier[0].searchsorted(best.nodes)], best.gains > 0
-    retried = asked[:, ~is_split & ((asked[3] + 1) * _n_tried(layout) < layout.n_columns)] + [[0], [0], [0], [1]]
 
-    cuts, (_, seeds, depths, _), settings = best.where(is_split), asked[:, is_split], bundle.settings
-    sums = cuts.child_sums()
-    children = np.zeros((4, sums.shape[1]), np.int64)
-    children[0] = len(bundle.trees.cuts) + np.arange(sums.shape[1])
-    children[1], children[2] = draw(seeds[:, None], np.array([-2, -3])).view(np.int64).ravel(), depths.repeat(2) + 1
-    is_mixed, is_large = (sums[:-1] > 0).sum(axis=0) > 1, sums[-1] >= max(settings.min_split, 2 * settings.min_leaf)
-    frontier = np.hstack([retried, children[:, is_mixed & is_large & (children[2] < settings.depth)]])
-    return bundle._replace(trees=bundle.trees.split(cuts.nodes, cuts.cells), frontier=frontier)
+def _assemble(spark: SparkSession, names: Sequence[tuple], tops: Sequence[Growth], branches: RDD) -> DataFrame:
+    schema = arrow_schema(_PARTS)
 
+    def join_branches(pieces: pa.Table) -> pa.Table:
+        key, own = pieces["bundle"][0].as_py(), map(pickle.loads, pieces["branches"].drop_null().to_pylist())
+        trees, tallies = graft(tops[key].trees, tops[key].values, list(own))
+        return pa.table([[value] for value in (*names[key], *trees, tallies.T.ravel())], schema=schema)
 
-def _n_tried(layout: CellLayout) -> int:
-    return math.ceil(math.sqrt(layout.n_columns))
+    pieces = spark.createDataFrame(branches.mapValues(pickle.dumps), "bundle long, branches binary")
+    every_bundle = spark.range(len(tops), numPartitions=1).toDF("bundle")
+    pieces = pieces.unionByName(every_bundle, allowMissingColumns=True)
+    dealt = pieces.repartition(branches.getNumPartitions(), "bundle")
+    return dealt.groupBy("bundle").applyInArrow(join_branches, _PARTS)
 
 
 def _votes(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallymill.runtime.parallel import task_slots
+from tallymill.runtime.parallel import expect_short_tasks, task_slots
 
 Partials = Callable[[pa.RecordBatch], Iterable[tuple[int, np.ndarray]]]
 Finish = Callable[[int, np.ndarray], np.ndarray]
@@ -131,6 +131,7 @@ class ArraySums:
 
 
 def _sum_in_task(batches: Iterable[pa.RecordBatch], partials: Partials) -> Iterator[pa.RecordBatch]:
+    expect_short_tasks()
     totals: dict[int, np.ndarray] = {}
     buffered = 0
     for batch in batches:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import math
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -18,6 +19,7 @@ _TASKS_PER_SLOT = 8
 _ROWS_WORTH_A_TASK = 2000
 _BLOCKS_PER_PARTITION = 10
 _BYTES_PER_SPLIT = 128 * 2**20
+_OBJECTS_WORTH_FREEZING = 20_000
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
@@ -37,6 +39,16 @@ def map_together(spark: SparkSession, step: Callable[[Any], Any], items: Iterabl
     return run_together(spark, *(partial(step, item) for item in items))
 
 
+def expect_short_tasks() -> None:
+    """Called in a task, exempts the worker's loaded modules from the garbage collection that follows every task.
+
+    That collection otherwise takes longer than a task of an iterative fit on a moderate table.
+    """
+    if len(gc.get_objects()) > _OBJECTS_WORTH_FREEZING:
+        gc.collect()
+        gc.freeze()
+
+
 def task_slots(spark: SparkSession) -> int:
     """How many tasks the cluster runs at once."""
     return spark.sparkContext.defaultParallelism
