@@ -1,16 +1,16 @@
 """Support vector classifiers, fitted by Newton steps whose sums are computed across the cluster.
 
 The decision function is a combination of kernels centred on a set number of training rows, the landmarks (Williams
-and Seeger 2001), so its size grows neither with the rows nor with the levels of a category. The problem is solved in
-the primal (Chapelle 2007), with the steadier curvature of the primal-dual method of Chan, Golub and Mulet (1999). One
-pass over the rows advances every candidate in every trial by one step.
+and Seeger 2001), so its size grows neither with the rows nor with the levels of a category. The cubic kernel can also
+be had exactly (see :mod:`tallymill.learning.cubic`). One pass over the rows advances every candidate in every trial by
+one step (see :mod:`tallymill.learning.hinge`).
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from itertools import product
 from types import SimpleNamespace
 from typing import NamedTuple
@@ -20,7 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.learning import cubic
 from tallymill.learning.features import FeatureSpace
+from tallymill.learning.hinge import Descent, Stage
 from tallymill.learning.scoring import apply_parts
 from tallymill.operators.ranking import first_per_group
 from tallymill.runtime.arrays import ArraySums, lists_to_matrix, split_by_key
@@ -30,16 +32,9 @@ from tallymill.runtime.sizes import small_table
 
 KERNELS = ("linear", "rbf", "poly", "sigmoid")
 
-# The corner of the hinge loss is smoothed, which gives it the curvature that Newton steps need. Each stage has a
-# narrower smoothing, and a tolerance: it ends when the next step promises less than that share of the objective.
-_STAGES = ((0.5, 0.03), (0.1, 0.03), (0.02, 0.001))
-# How much of the way to its bound a row's dual value may move in one step.
-_DUAL_REACH = 0.7
+_SCHEDULE = (Stage(0.5, 0.03), Stage(0.1, 0.03), Stage(0.02, 0.001))
 _PARTS = "trial int, candidate int, landmarks array<double>, coefficients array<double>"
-
-
-class ConvergenceError(RuntimeError):
-    """A fit used up its passes before it had converged."""
+_EXACT_WORK_PER_ROW = 10
 
 
 class Kernel(NamedTuple):
@@ -86,83 +81,45 @@ class SupportVectors:
 
     Attributes:
         n_landmarks: how many kernels make up the decision function; every row enters the loss regardless. The linear
-            kernel is exact if there are at least as many as numbers and levels together.
-        max_passes: after how many passes over the rows a fit that has not converged raises :class:`ConvergenceError`.
+            kernel is exact if there are at least as many as numbers and levels together. The cubic one is exact with
+            None, which suits up to some thirty numbers or a few hundred levels.
+        max_passes: after how many passes over the rows a fit that has not converged raises ``ConvergenceError``.
     """
 
     c: float = 1.0
     gamma: float = 1.0
     kernel: str = "rbf"
-    n_landmarks: int = 100
+    n_landmarks: int | None = 100
     max_passes: int = 200
 
     def __post_init__(self) -> None:
-        if self.kernel not in KERNELS or min(self.c, self.gamma, self.n_landmarks, self.max_passes) <= 0:
+        amounts = self.c, self.gamma, self.n_landmarks, self.max_passes
+        if self.kernel not in KERNELS or min(amount for amount in amounts if amount is not None) <= 0:
             raise ValueError(f"settings must be positive and the kernel one of {KERNELS}: {self}")
+        if self.n_landmarks is None and self.kernel != "poly":
+            raise ValueError("only the cubic kernel can do without landmarks")
 
     def function(self, n_numbers: int) -> Kernel:
         """The kernel. The linear one ignores gamma, so candidates that differ only in it share a fit."""
         return Kernel(self.kernel, 1.0 if self.kernel == "linear" else self.gamma, self.n_landmarks, n_numbers)
 
 
-@dataclass
-class _Descent:
-    """One fit under way. ``path`` lists the coefficients tried, and last those to try next, each with its stage."""
-
+class _Fit(NamedTuple):
     trial: int
     kernel: Kernel
     c: float
-    max_passes: int
     landmarks: np.ndarray
-    path: list[np.ndarray]
-    stages: list[int] = field(default_factory=lambda: [0])
-    objectives: list[float] = field(default_factory=list)
-
-    @property
-    def done(self) -> bool:
-        """Whether there is nothing left to try."""
-        return len(self.objectives) == len(self.path)
-
-    def update(self, objective: float, promised: float, step: np.ndarray) -> None:
-        """Record the objective at the last point, and take the step from there unless the last stage has ended."""
-        self.objectives.append(objective)
-        _, tolerance = _STAGES[self.stages[-1]]
-        # With a single class the objective tends to zero without reaching it, so it is given a floor.
-        stage = self.stages[-1] + int(promised < tolerance * max(objective, self.objectives[0] / 100))
-        if stage < len(_STAGES):
-            if len(self.path) == self.max_passes:
-                raise ConvergenceError(f"no convergence in {self.max_passes} passes for c={self.c} and {self.kernel}")
-            self.path.append(self.path[-1] + step)
-            self.stages.append(stage)
+    descent: Descent
 
 
 def fit(rows: DataFrame, space: FeatureSpace, candidates: Mapping[int, SupportVectors], seed: int) -> DataFrame:
     """One model part per trial and candidate."""
-    spark, width, order = rows.sparkSession, space.layout.n_columns, ["trial", "hash"]
-    n_partitions = partitions_for(spark, space.n_rows, work_per_row=len(candidates))
-    examples = space.examples(rows, space.features(), seed)
-    examples = materialize(examples.repartitionByRange(n_partitions, *order).sortWithinPartitions(order))
-    sampled = _sample_landmarks(examples, width, max(settings.n_landmarks for settings in candidates.values()))
-
-    def identity(trial: int, settings: SupportVectors) -> tuple:
-        return trial, settings.function(len(space.problem.numbers)), settings.c, settings.max_passes
-
-    descents, n_features = {}, len(space.problem.numbers) + sum(space.n_levels)
-    for trial, settings in product(space.trials, candidates.values()):
-        has_basis = settings.kernel == "linear" and n_features <= settings.n_landmarks
-        landmarks = _unit_vectors(space) if has_basis else sampled[trial][: settings.n_landmarks]
-        own = identity(trial, settings)
-        descents[own] = _Descent(*own, landmarks, [np.zeros(len(landmarks) + 1)])
-
-    sums = ArraySums(examples)
-    while unfinished := [descent for descent in descents.values() if not descent.done]:
-        _advance(sums, unfinished, width)
-
-    parts = []
-    for trial, (number, settings) in product(space.trials, candidates.items()):
-        descent = descents[identity(trial, settings)]
-        parts.append((trial, number, descent.landmarks.ravel(), descent.path[np.argmin(descent.objectives)]))
-    return small_table(spark, parts, _PARTS)
+    examples, parts = space.examples(rows, space.features(), seed), []
+    if approximate := {number: own for number, own in candidates.items() if own.n_landmarks}:
+        parts += _fit_on_landmarks(examples, space, approximate)
+    if exact := {number: own for number, own in candidates.items() if not own.n_landmarks}:
+        parts += _fit_exactly(examples, space, exact)
+    return small_table(rows.sparkSession, parts, _PARTS)
 
 
 def score(
@@ -174,11 +131,16 @@ def score(
 ) -> DataFrame:
     """The ``keep`` columns of each row, with each ``candidate``'s ``score`` and ``prediction``."""
     width, n_numbers = space.layout.n_columns, len(space.problem.numbers)
+    has_exact = any(settings.n_landmarks is None for settings in candidates.values())
+    explicit = cubic.CubicFeatures.of(n_numbers, space.n_levels) if has_exact else None
 
     def decide(vectors: pa.Array, own_parts: Sequence[SimpleNamespace]) -> dict[int, np.ndarray]:
         features, designs, decisions = lists_to_matrix(vectors, width), {}, {}
         for part in own_parts:
             kernel = candidates[part.candidate].function(n_numbers)
+            if kernel.n_landmarks is None:
+                decisions[part.candidate] = explicit.decide(features, part.coefficients)[:, None]
+                continue
             if kernel not in designs:
                 designs[kernel] = kernel.design(features, part.landmarks.reshape(-1, width))
             decisions[part.candidate] = designs[kernel] @ part.coefficients[:, None]
@@ -189,6 +151,49 @@ def score(
     return scored.withColumns({"score": value, "prediction": (value > 0).cast("int")})
 
 
+def _fit_on_landmarks(
+    examples: DataFrame, space: FeatureSpace, candidates: Mapping[int, SupportVectors]
+) -> Iterator[tuple]:
+    width, order = space.layout.n_columns, ["trial", "hash"]
+    n_partitions = partitions_for(examples.sparkSession, space.n_rows, work_per_row=len(candidates))
+    examples = materialize(examples.repartitionByRange(n_partitions, *order).sortWithinPartitions(order))
+    sampled = _sample_landmarks(examples, width, max(settings.n_landmarks for settings in candidates.values()))
+
+    def identity(trial: int, settings: SupportVectors) -> tuple:
+        return trial, settings.function(len(space.problem.numbers)), settings.c, settings.max_passes
+
+    fits, n_features = {}, len(space.problem.numbers) + sum(space.n_levels)
+    for trial, settings in product(space.trials, candidates.values()):
+        has_basis = settings.kernel == "linear" and n_features <= settings.n_landmarks
+        landmarks = _unit_vectors(space) if has_basis else sampled[trial][: settings.n_landmarks]
+        descent = Descent(str(settings), _SCHEDULE, settings.max_passes, [np.zeros(len(landmarks) + 1)])
+        fits[identity(trial, settings)] = _Fit(*identity(trial, settings)[:-1], landmarks, descent)
+
+    sums = ArraySums(examples)
+    while unfinished := [own for own in fits.values() if not own.descent.done]:
+        _advance(sums, unfinished, width)
+    for trial, (number, settings) in product(space.trials, candidates.items()):
+        own = fits[identity(trial, settings)]
+        yield trial, number, own.landmarks.ravel(), own.descent.best
+
+
+def _fit_exactly(examples: DataFrame, space: FeatureSpace, candidates: Mapping[int, SupportVectors]) -> Iterator[tuple]:
+    """Rows are sorted by their levels, so a task meets few combinations. The hash splits up a frequent one."""
+    features = cubic.CubicFeatures.of(len(space.problem.numbers), space.n_levels)
+    widest_first = features.n_numbers + np.argsort(np.negative(space.n_levels), kind="stable")
+    order = ["trial", *(F.col("features")[column] for column in widest_first.tolist()), "hash"]
+    n_partitions = partitions_for(examples.sparkSession, space.n_rows, _EXACT_WORK_PER_ROW * len(candidates))
+    sums = ArraySums(materialize(examples.repartitionByRange(max(n_partitions, 2), *order).sortWithinPartitions(order)))
+
+    fits = {
+        (trial, number): cubic.CubicFit.start(trial, settings.c, settings.gamma, settings.max_passes, features)
+        for trial, (number, settings) in product(space.trials, candidates.items())
+    }
+    while unfinished := [own for own in fits.values() if not own.descent.done]:
+        cubic.advance(sums, unfinished, features)
+    return ((*place, [], own.descent.best) for place, own in fits.items())
+
+
 def _unit_vectors(space: FeatureSpace) -> np.ndarray:
     """One vector for each number and for each level's indicator."""
     values = [*([1] for _ in space.problem.numbers), *map(range, space.n_levels)]
@@ -202,23 +207,25 @@ def _sample_landmarks(examples: DataFrame, width: int, n: int) -> dict[int, np.n
     return {trial: features[trials == trial] for trial in set(trials.tolist())}
 
 
-def _advance(sums: ArraySums, descents: Sequence[_Descent], width: int) -> None:
-    """Sum each descent's loss, gradient and curvature at its next point, and solve for the step after that."""
+def _advance(sums: ArraySums, fits: Sequence[_Fit], width: int) -> None:
+    """Sum each fit's loss, gradient and curvature at its next point, and solve for the step after that."""
     sharing = defaultdict(dict)
-    for index, descent in enumerate(descents):
-        sharing[descent.trial].setdefault(descent.kernel, []).append(index)
+    for index, own in enumerate(fits):
+        sharing[own.trial].setdefault(own.kernel, []).append(index)
 
     def derivatives(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
         for (trial,), own in split_by_key(batch, ["trial"]):
             features, signs = lists_to_matrix(own["features"], width), 2.0 * own["label"].to_numpy() - 1
             for kernel, indices in sharing[trial].items():
-                design = kernel.design(features, descents[indices[0]].landmarks)
-                yield from ((index, _loss_derivatives(design, signs, descents[index])) for index in indices)
+                design = kernel.design(features, fits[indices[0]].landmarks)
+                for index in indices:
+                    loss, gradient, curvature = fits[index].descent.derivatives(design, signs)
+                    yield index, np.concatenate([[loss], gradient, curvature[_upper_triangle(len(gradient))]])
 
     def newton_step(index: int, total: np.ndarray) -> np.ndarray:
-        descent = descents[index]
-        point, penalty = descent.path[-1], descent.kernel.penalty(descent.landmarks)
-        loss, slope, triangle = np.split(descent.c * total, [1, 1 + len(point)])
+        _, kernel, c, landmarks, descent = fits[index]
+        point, penalty = descent.path[-1], kernel.penalty(landmarks)
+        loss, slope, triangle = np.split(c * total, [1, 1 + len(point)])
         curvature = np.empty_like(penalty)
         curvature[_upper_triangle(len(point))] = curvature.T[_upper_triangle(len(point))] = triangle
         gradient, hessian = penalty @ point + slope, penalty + curvature
@@ -226,26 +233,9 @@ def _advance(sums: ArraySums, descents: Sequence[_Descent], width: int) -> None:
         step = -np.linalg.solve(hessian + np.diag(1e-12 * hessian.diagonal() + 1e-300), gradient)
         return np.concatenate([loss + point @ penalty @ point / 2, [-gradient @ step], step])
 
-    n_numbers = sum((len(descent.landmarks) + 3) ** 2 // 2 for descent in descents)
+    n_numbers = sum((len(own.landmarks) + 3) ** 2 // 2 for own in fits)
     for index, outcome in sums.run(derivatives, n_numbers, newton_step).items():
-        descents[index].update(outcome[0], outcome[1], outcome[2:])
-
-
-def _loss_derivatives(design: np.ndarray, signs: np.ndarray, descent: _Descent) -> np.ndarray:
-    """Loss, gradient and curvature at the next point. Rows store no dual values: they follow from the path."""
-    shortfalls = 1 - signs * (np.array(descent.path) @ design.T)
-    duals = np.zeros(len(signs))
-    changes = np.diff(shortfalls, axis=0, append=0)
-    for shortfall, change, stage in zip(shortfalls, changes, descent.stages, strict=True):
-        smoothing, _ = _STAGES[stage]
-        size = np.sqrt(shortfall**2 + smoothing**2)
-        curvature = (1 - duals * shortfall / size) / (2 * size)
-        kept = (1 - _DUAL_REACH) * duals
-        duals = np.clip(shortfall / size + 2 * curvature * change, kept - _DUAL_REACH, kept + _DUAL_REACH)
-    gradient = -(signs * (1 + shortfall / size) / 2) @ design
-    weighted = design * np.sqrt(curvature)[:, None]
-    hessian = (weighted.T @ weighted)[_upper_triangle(design.shape[1])]
-    return np.concatenate([[(shortfall + size).sum() / 2], gradient, hessian])
+        fits[index].descent.update(outcome[0], outcome[1], outcome[2:])
 
 
 def _upper_triangle(size: int) -> np.ndarray:

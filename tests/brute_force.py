@@ -104,8 +104,11 @@ def boosted_probabilities(features, labels, settings):
     return 1 / (1 + np.exp(-margins))
 
 
-def support_vector_decisions(gram, labels, c):
-    """Training-row decision values of the exact classifier, by optimising one pair of dual weights at a time."""
+def support_vector_decisions(gram, labels, c, scored=None):
+    """Decision values of the exact classifier, by optimising one pair of dual weights at a time.
+
+    They are for the training rows, or for the rows whose kernel values with those are ``scored``.
+    """
     signs, weights = 2.0 * labels - 1, np.zeros(len(labels))
     lowest, highest = np.minimum(0, c * signs), np.maximum(0, c * signs)
     while True:
@@ -113,6 +116,6 @@ def support_vector_decisions(gram, labels, c):
         up = np.where(weights < highest - 1e-12, slopes, -np.inf).argmax()
         down = np.where(weights > lowest + 1e-12, slopes, np.inf).argmin()
         if slopes[up] - slopes[down] < 1e-5:
-            return gram @ weights + slopes[up]
+            return (gram if scored is None else scored) @ weights + slopes[up]
         best = (slopes[up] - slopes[down]) / max(gram[up, up] + gram[down, down] - 2 * gram[up, down], 1e-12)
         weights[[up, down]] += np.array([1, -1]) * min(best, highest[up] - weights[up], weights[down] - lowest[down])

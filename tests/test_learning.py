@@ -8,17 +8,18 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallymill.functions.randomness import DEFAULT_SEED
-from tallymill.learning import forest, passes
+from tallymill.learning import boosting, cubic, forest, passes, trees
 from tallymill.learning.boosting import BoostedTrees
 from tallymill.learning.classifiers import Classifiers
 from tallymill.learning.features import FeatureSpace, Problem
 from tallymill.learning.forest import Forest
+from tallymill.learning.hinge import ConvergenceError
 from tallymill.learning.imputation import impute_categories
-from tallymill.learning.svm import ConvergenceError, SupportVectors
+from tallymill.learning.svm import SupportVectors
 from tallymill.learning.trees import Trees
 from tallymill.learning.tuning import cross_validate
 from tallymill.runtime.draws import poisson_counts
-from tallymill.runtime.sizes import ROWS_PER_TASK_SETTING
+from tallymill.runtime.sizes import ROWS_PER_TASK_SETTING, TooLargeError
 from tests import brute_force
 from tests.support import assert_same_rows
 
@@ -66,6 +67,32 @@ def test_support_vectors_are_near_the_exact_solution_when_every_row_is_a_landmar
         assert np.linalg.norm(own - exact) < 0.1 * np.linalg.norm(exact)
 
 
+@pytest.mark.parametrize("categories", [[], ["kind"], ["kind", "only", "side", "group", "half"]])
+def test_the_explicit_cubic_kernel_matches_the_exact_solution_on_many_more_rows_than_landmarks(spark, categories):
+    people = make_people(700).assign(only="same")
+    for name, n_levels in {"side": 2, "group": 7, "half": 2}.items():
+        people[name] = np.random.default_rng(len(name) + ord(name[0])).integers(n_levels, size=700).astype(str)
+    people = people[["id", "label", "a", "b", "c", *categories]]
+    rows, problem = spark.createDataFrame(people), Problem("id", "label", PROBLEM.numbers, categories)
+    candidates = [SupportVectors(c, gamma, "poly", n_landmarks=None) for c, gamma in ((0.001, 10), (0.1, 0.5))]
+    scores = Classifiers.fit(rows, problem, candidates).predict(rows).toPandas().sort_values("id")
+    products = scaled_features(people.drop(columns="only", errors="ignore"))
+    for number, own in enumerate(candidates, 1):
+        gram = (own.gamma * products @ products.T) ** 3
+        exact = brute_force.support_vector_decisions(gram, people.label.values, own.c)
+        assert np.linalg.norm(scores.score[scores.candidate == number] - exact) < 0.01 * np.linalg.norm(exact)
+
+
+def test_explicit_features_multiply_to_the_cubic_kernel_and_unseen_levels_match_nothing():
+    features = cubic.CubicFeatures.of(2, [3, 2])
+    rows = np.array([[0.5, -2, 0, 1], [1, 3, 0, 0], [2, 1, np.nan, 1], [0, 1, 2, np.nan]])
+    mapped = np.column_stack([features.decide(rows, unit) for unit in np.eye(features.size)[1:]])
+    matches = (rows[:, None, 2:] == rows[:, 2:]).sum(axis=2)
+    assert np.allclose(mapped @ mapped.T, (rows[:, :2] @ rows[:, :2].T + matches) ** 3)
+    with pytest.raises(TooLargeError):
+        cubic.CubicFeatures.of(9, [100, 100])
+
+
 def test_the_linear_kernel_ignores_gamma(spark):
     candidates = [SupportVectors(gamma=gamma, kernel="linear") for gamma in (0.01, 10)]
     assert np.array_equal(*own_scores(spark.createDataFrame(make_people(60)), candidates).T)
@@ -118,23 +145,37 @@ def test_trees_are_the_same_however_rows_and_histograms_are_divided(spark, confi
     monkeypatch.setattr(passes, "_MAX_COLLECTED_SUMS", 0)
     monkeypatch.setattr(forest, "_PAIRS_PER_BUNDLE", 400)
     monkeypatch.setattr(forest, "_PAIRS_PER_TEAM", 800)
-    monkeypatch.setattr(forest, "_PAIRS_PER_WAVE", 1600)
+    monkeypatch.setattr(passes, "_MEMBERS_PER_GROUP", 50)
+    monkeypatch.setattr(boosting, "_TEAM_SIZE", 1)
+    monkeypatch.setattr(boosting, "_MEMBERS_PER_BLOCK", 40)
+    monkeypatch.setattr(boosting, "_NODES_PER_WRITE", 60)
+    monkeypatch.setattr(trees, "_MAX_SPARSENESS", 0)
     assert np.array_equal(own_scores(rows, candidates), in_two_tasks)
 
 
 @pytest.mark.parametrize("n_trials", [1, 10])
 def test_no_task_holds_a_whole_training_set_and_all_trials_share_each_pass(spark, monkeypatch, n_trials):
-    held, choose_cuts = [], passes.SpreadRows.choose_cuts
-
-    def watched(self, *arguments):
-        held.append(self._cached[-1].map(lambda block: (block[0], len(block[1]))).glom().collect())
-        return choose_cuts(self, *arguments)
-
-    monkeypatch.setattr(passes.SpreadRows, "choose_cuts", watched)
+    held, finished, levels, choose_cuts = [], [], [], passes._choose_cuts
+
+    def watched_blocks(*arguments):
+        blocks = passes.spread_blocks(*arguments)
+        held.extend(blocks.map(lambda block: (block[0], len(block[1]))).glom().collect())
+        return blocks
+
+    def watched_subtrees(*arguments):
+        branches = passes.finish_subtrees(*arguments)
+        finished.append(branches.mapValues(lambda own: len(own[0])).glom().collect())
+        return branches
+
+    for learner in (boosting, forest):
+        monkeypatch.setattr(learner, "spread_blocks", watched_blocks)
+    monkeypatch.setattr(boosting, "finish_subtrees", watched_subtrees)
+    monkeypatch.setattr(passes, "_choose_cuts", lambda *arguments: levels.append(1) or choose_cuts(*arguments))
     rows = spark.createDataFrame(make_people(200)).withColumn("trial", F.explode(F.lit(list(range(n_trials)))))
-    Classifiers.fit(rows, PROBLEM, [BoostedTrees(max_depth=2, n_trees=2), Forest(max_depth=1, n_trees=3)])
-    assert len(held) == 2 * 2 + 1
-    assert all(len(dict(task)) == len(task) and max(dict(task).values()) < 130 for tasks in held for task in tasks)
+    Classifiers.fit(rows, PROBLEM, [BoostedTrees(max_depth=9, n_trees=2), Forest(n_trees=3)])
+    assert len(levels) == 2 + 1 and len(finished) == 2
+    assert all(len(dict(task)) == len(task) and max(dict(task).values()) < 130 for task in held)
+    assert all(sorted(task) == [(trial, 1) for trial in range(n_trials)] for tasks in finished for task in tasks)
 
 
 def test_both_tree_learners_tell_rare_neighbouring_values_apart(spark):
@@ -228,7 +269,12 @@ def test_unusable_training_rows_stop_the_fit(spark, column, value, message):
 
 @pytest.mark.parametrize(
     ("kind", "arguments"),
-    [(SupportVectors, {"kernel": "cubic"}), (BoostedTrees, {"l1_penalty": -1}), (Forest, {"n_trees": 0})],
+    [
+        (SupportVectors, {"kernel": "cubic"}),
+        (SupportVectors, {"kernel": "rbf", "n_landmarks": None}),
+        (BoostedTrees, {"l1_penalty": -1}),
+        (Forest, {"n_trees": 0}),
+    ],
 )
 def test_impossible_settings_are_refused(kind, arguments):
     with pytest.raises(ValueError):
