@@ -27,6 +27,8 @@ from tallymill.sources.tables import Results
 
 VOCABULARY = "vocabulary"
 
+_EDGE_TOLERANCE = 1e-9
+
 
 @dataclass(frozen=True)
 class Problem:
@@ -63,8 +65,12 @@ class Trial:
         return (numbers - self.lowest) / np.where(spans > 0, spans, 1.0)
 
     def bin(self, numbers: np.ndarray) -> np.ndarray:
-        """The bin of each value."""
-        return np.column_stack(list(map(np.searchsorted, self.edges, numbers.T)))
+        """The bin of each value. One within rounding of an edge lies below it, in whatever units it is given."""
+        bins = []
+        for values, edges, lowest in zip(numbers.T, self.edges, self.lowest, strict=True):
+            narrowest = np.diff([lowest, *edges]).min(initial=np.inf)
+            bins.append(np.searchsorted(np.add(edges, _EDGE_TOLERANCE * narrowest), values))
+        return np.column_stack(bins)
 
 
 @dataclass(frozen=True)

@@ -5,17 +5,30 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import chain, count
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.columns import as_column
+from tallymill.functions.columns import as_column, opaque, quoted
 from tallymill.functions.numbers import finite_or_null
 from tallymill.operators.joins import Lookup, look_up_all
 from tallymill.operators.ranking import running_sums
 from tallymill.runtime.scratch import materialize
 from tallymill.runtime.sizes import collect_at_most, small_table
 
+# By default, how many levels may become columns or classes. Their names are held by the driver.
+MAX_LEVELS = 30_000
+
+
+class Indicators(NamedTuple):
+    """A row's ``size`` 0/1 ``values``, the names of those that are 1, and the code of each of its categories."""
+
+    size: int
+    values: Column
+    hot_names: Column
+    levels: Column
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -46,21 +59,27 @@ class Vocabulary:
 
     def one_hot(self, df: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Add ``indicators``, a 0 or 1 for each entry of ``columns`` in turn, and the ``hot_names`` of the ones."""
-        codes = {column: f"_code_{index}" for index, column in enumerate(columns)}
-        indicators, names = [], []
-        for (column, code_name), n_levels in zip(codes.items(), self.sizes(columns), strict=True):
+        coded, indicators = self.indicators(df, columns)
+        added = {"indicators": indicators.values, "hot_names": indicators.hot_names}
+        return coded.withColumns(added).select(*map(as_column, dict.fromkeys([*df.columns, *added])))
+
+    def indicators(self, df: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, Indicators]:
+        """The rows with a working column for the code of each of ``columns``, and the indicators that follow."""
+        codes, sizes = {column: f"_code_{index}" for index, column in enumerate(columns)}, self.sizes(columns)
+        values, names = [_zeros(F.lit(0))], []
+        for (column, code_name), n_levels in zip(codes.items(), sizes, strict=True):
             code, size = F.col(code_name), F.lit(n_levels)
             with_one = F.concat(_zeros(code), F.array(F.lit(1)), _zeros(size - code - 1))
-            indicators.append(F.coalesce(with_one, _zeros(size)))
+            values.append(F.coalesce(with_one, _zeros(size)))
             names.append(F.when(code.isNotNull(), F.concat(F.lit(f"{column}_"), as_column(column))))
-        added = {"indicators": F.concat(*indicators), "hot_names": F.array_compact(F.array(*names))}
-        return self.encode(df, codes).withColumns(added).drop(*codes.values())
+        lists = F.concat(*values), F.array_compact(F.array(*names)), F.array(*codes.values())
+        return self.encode(df, codes), Indicators(sum(sizes), *lists)
 
     def _entries(self, column: str, value: str, code: str) -> DataFrame:
         return self.table.where(F.col("column_name") == column).select("value", "code").toDF(value, code)
 
 
-def list_levels(df: DataFrame, columns: Sequence[str], max_levels: int = 30_000) -> dict[str, list[str]]:
+def list_levels(df: DataFrame, columns: Sequence[str], max_levels: int = MAX_LEVELS) -> dict[str, list[str]]:
     """Each text column's distinct non-null values in code-point order; raises if there are over ``max_levels``.
 
     This is for results with a column or a class per level. Everything else takes a :class:`Vocabulary`.
@@ -81,10 +100,17 @@ def indicator_names(levels: Mapping[str, Sequence[str]]) -> dict[str, str]:
 
 
 def with_indicator_columns(df: DataFrame, levels: Mapping[str, Sequence[str]], drop_first: bool = False) -> DataFrame:
-    """Replace each column of ``levels`` by 0/1 columns under :func:`indicator_names`; other values give only zeros."""
+    """Replace each column of ``levels`` by 0/1 columns under :func:`indicator_names`; other values give only zeros.
+
+    A row's text is looked up once per column, and all its indicators are read from one vector.
+    """
     levels = {column: own[drop_first:] for column, own in levels.items()}
-    values = (as_column(column).eqNullSafe(level).cast("int") for column, own in levels.items() for level in own)
-    return df.withColumns(dict(zip(indicator_names(levels), values, strict=True))).drop(*levels)
+    entries = [(column, level, code) for column, own in levels.items() for code, level in enumerate(own)]
+    vocabulary = Vocabulary(small_table(df.sparkSession, entries, "column_name string, value string, code int"))
+    (coded, indicators), names = vocabulary.indicators(df, list(levels)), indicator_names(levels)
+    kept = (quoted(name) for name in df.columns if name not in levels and name not in names)
+    added = (f"_indicators[{place}] AS {quoted(name)}" for place, name in enumerate(names))
+    return coded.withColumn("_indicators", opaque(indicators.values)).selectExpr(*kept, *added)
 
 
 @dataclass(frozen=True)
@@ -100,15 +126,15 @@ class RangeScaler:
         return cls({name: None if lo is None else (lo, hi) for name, (lo, hi) in zip(columns, extremes, strict=True)})
 
     def transform(self, df: DataFrame) -> DataFrame:
-        """Scale the fitted columns. Missing values, and columns that had no value when fitted, become null."""
-
-        def scaled(name: str) -> Column:
-            if self.ranges[name] is None:
-                return F.lit(None).cast("double")
-            lo, hi = self.ranges[name]
-            return (finite_or_null(name) - lo) / (hi - lo or 1.0)
-
-        return df.withColumns({name: scaled(name) for name in self.ranges})
+        """Replace the fitted columns by their :meth:`scaled` values."""
+        return df.withColumns({name: self.scaled(name) for name in self.ranges})
+
+    def scaled(self, name: str) -> Column:
+        """One fitted column. Missing values, and columns that had no value when fitted, become null."""
+        if self.ranges[name] is None:
+            return F.lit(None).cast("double")
+        lo, hi = self.ranges[name]
+        return (finite_or_null(name) - lo) / (hi - lo or 1.0)
 
 
 def _distinct_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:

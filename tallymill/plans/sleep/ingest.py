@@ -33,11 +33,13 @@ FIELD_TYPES = {
 # "None" is not among the null tokens: as a disorder, it says that the person has none.
 NULL_TOKENS = ("", "NA", "N/A", "nan")
 HEADER_START = "Person ID,"
+PRESSURES = ("systolic", "diastolic")
+PRESSURE_PATTERN = "[0-9]{1,3}"
 
 
 def split_pressure(records: DataFrame) -> DataFrame:
     """Replace ``blood_pressure`` by ``systolic`` and ``diastolic``; both are null unless it reads like 120/80."""
-    return split_to_columns(records, "blood_pressure", "/", {"systolic": "int", "diastolic": "int"}, "[0-9]{1,3}")
+    return split_to_columns(records, "blood_pressure", "/", dict.fromkeys(PRESSURES, "int"), PRESSURE_PATTERN)
 
 
 def parse_sleep_lines(lines: DataFrame, null_tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:

@@ -84,6 +84,7 @@ FOREST_GRID = Grid(
     pivot_rows=("n_trees", "max_depth"),
     pivot_columns=("min_split", "min_leaf"),
 )
+GRIDS = dict(zip(MODEL_NAMES, (SVM_GRID, BOOSTING_GRID, FOREST_GRID), strict=True))
 
 
 def split_scheme(test_percent: int) -> SplitScheme:

@@ -14,11 +14,11 @@ from tallymill.learning.classifiers import Classifiers
 from tallymill.operators import correlation, histograms, profiling, sampling
 from tallymill.operators.encoding import RangeScaler, Vocabulary
 from tallymill.operators.metrics import binary_scores
-from tallymill.plans.sleep import models, study
+from tallymill.plans.sleep import chains, models, study
 from tallymill.plans.sleep.ingest import split_pressure
 from tallymill.plans.sleep.models import CATEGORIES, NUMBERS, PROBLEM
-from tallymill.runtime.scratch import materialize
-from tallymill.sources.tables import Results, read_table
+from tallymill.runtime.scratch import materialize, scratch_folder
+from tallymill.sources.tables import Results, read_table, table_path
 
 _KEY = PROBLEM.key
 _MAIN_MODELS = dict(zip(models.MODEL_NAMES, models.TUNED[models.MAIN_TEST_PERCENT], strict=True))
@@ -145,6 +145,12 @@ def svm_classify(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _classify(spark, sf_dir, "svm")
 
 
+def svm_exact_kernel(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Everybody's decision value under the exact cubic kernel, fitted on all who have one of the two disorders."""
+    tuned = _MAIN_MODELS["svm"]
+    return study.score_by_exact_kernel(_people(spark, sf_dir), tuned.c, tuned.gamma, Results.in_scratch(spark, "sleep"))
+
+
 def boosted_trees_classify(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each labelled person's probability of insomnia and prediction under gradient-boosted trees."""
     return _classify(spark, sf_dir, "boosted_trees")
@@ -155,6 +161,11 @@ def forest_classify(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _classify(spark, sf_dir, "forest")
 
 
+def sleep_saved_stages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each labelled person's features and score under three chains of stages that were fitted, saved and loaded."""
+    return chains.run_chains(spark, table_path(sf_dir, "sleep_records"), scratch_folder(spark, "sleep"))
+
+
 def stratified_cv_score(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The accuracy of the three classifiers on each of ten shared folds of the training people."""
     results, candidates = Results.in_scratch(spark, "sleep"), list(_MAIN_MODELS.values())
@@ -179,6 +190,11 @@ def forest_grid_search(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _search(spark, sf_dir, models.FOREST_GRID)
 
 
+def sleep_model_selection(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per split, the best of each classifier's grid with its held-out figures, and the one that validation chooses."""
+    return study.run_model_selection(spark, table_path(sf_dir, "sleep_records"), scratch_folder(spark, "sleep"))
+
+
 def _records(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table(spark, sf_dir, "sleep_records")
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from functools import reduce
 from itertools import product
@@ -10,15 +10,18 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.functions.aggregates import varies
 from tallymill.functions.numbers import is_finite
 from tallymill.functions.text import map_values
 from tallymill.learning.classifiers import Classifiers
 from tallymill.learning.imputation import impute_categories
-from tallymill.learning.tuning import cross_validate, summarize_accuracies
+from tallymill.learning.selection import select_models
+from tallymill.learning.svm import SupportVectors
+from tallymill.learning.tuning import N_FOLDS, Grid, cross_validate, summarize_accuracies
 from tallymill.operators import profiling
 from tallymill.operators.cleaning import REASON, all_present, screen_incomplete, tokens_to_null
 from tallymill.operators.correlation import indicator_correlation_table
-from tallymill.operators.encoding import Vocabulary, indicator_names, list_levels, with_indicator_columns
+from tallymill.operators.encoding import MAX_LEVELS, Vocabulary, indicator_names, list_levels, with_indicator_columns
 from tallymill.operators.joins import align_columns
 from tallymill.operators.metrics import binary_scores
 from tallymill.operators.sampling import TEST, TRAIN, VALIDATION, split_rows, split_rows_many_ways
@@ -53,11 +56,42 @@ def run_sleep_study(
     return leaderboard
 
 
-def split_labelled_people(records: DataFrame) -> DataFrame:
-    """The typed records that have one of the two disorders and every feature, each with its ``subset``."""
+def labelled_people(records: DataFrame) -> DataFrame:
+    """The key, label and features of the typed records that have one of the two disorders and every feature."""
     people, needed = models.with_label(split_pressure(records)), ["label", *NUMBERS, *CATEGORIES]
-    complete = materialize(people.where(all_present(people, needed)).select(models.PROBLEM.key, *needed))
-    return split_rows(complete, models.PROBLEM.key, models.split_scheme(models.MAIN_TEST_PERCENT))
+    return materialize(people.where(all_present(people, needed)).select(models.PROBLEM.key, *needed))
+
+
+def split_labelled_people(records: DataFrame) -> DataFrame:
+    """The :func:`labelled_people`, each with their ``subset``."""
+    return split_rows(labelled_people(records), models.PROBLEM.key, models.split_scheme(models.MAIN_TEST_PERCENT))
+
+
+def run_model_selection(
+    spark: SparkSession,
+    records: str,
+    results_folder: str,
+    test_percents: Sequence[int] = tuple(models.TUNED),
+    grids: Mapping[str, Grid] = models.GRIDS,
+    n_folds: int = N_FOLDS,
+) -> DataFrame:
+    """Tune every classifier on each split of a Parquet table of records, test the winners and choose among them."""
+    schemes = {str(percent): models.split_scheme(percent) for percent in test_percents}
+    people, results = labelled_people(spark.read.parquet(records)), Results(spark, results_folder)
+    selection = select_models(people, models.PROBLEM, schemes, grids, results, n_folds)
+    return selection.select(F.col("scheme").cast("int").alias("test_percent"), *selection.columns[1:])
+
+
+def score_by_exact_kernel(people: DataFrame, c: float, gamma: float, folder: Results) -> DataFrame:
+    """Fit and save the exact cubic-kernel classifier on all diagnosed people, and score all who have every feature.
+
+    Scores and predictions are null unless both disorders occur.
+    """
+    complete, label = people.where(all_present(people, [*NUMBERS, *CATEGORIES])), F.col("label")
+    has_both = complete.agg(varies(label)).first()[0]
+    exact = SupportVectors(c, gamma, "poly", n_landmarks=None)
+    fitted = Classifiers.fit(complete.where(label.isNotNull() & F.lit(bool(has_both))), models.PROBLEM, [exact], folder)
+    return fitted.predict(complete, ["label"]).drop("candidate")
 
 
 def save_models(spark: SparkSession, records: str, model_folder: str) -> DataFrame:
@@ -100,13 +134,16 @@ def score_lines(lines: DataFrame, model_folder: str, results: Results) -> DataFr
     return predictions
 
 
-def write_feature_table(people: DataFrame, key: str, results: Results) -> tuple[DataFrame, dict[str, str]]:
+def write_feature_table(
+    people: DataFrame, key: str, results: Results, max_indicators: int = MAX_LEVELS
+) -> tuple[DataFrame, dict[str, str]]:
     """Store everybody's numbers, one 0/1 column per category level and imputed label side by side.
 
     Returns the table as stored and the exact ``column_value`` name behind each indicator column, which is stored too:
-    column names ignore case, so ``gender_Female`` and ``gender_female`` could not both keep theirs.
+    column names ignore case, so ``gender_Female`` and ``gender_female`` could not both keep theirs. More levels than
+    ``max_indicators`` raise, as a guard against an id column among the categories.
     """
-    levels = list_levels(people, CATEGORIES)
+    levels = list_levels(people, CATEGORIES, max_indicators)
     names = indicator_names(levels)
     column_sets = [
         people.select(key, *(F.when(is_finite(name), F.col(name)).alias(name) for name in NUMBERS)),

@@ -4,26 +4,32 @@ from dataclasses import replace
 from itertools import product
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
 from tallymill.learning.classifiers import Classifiers
-from tallymill.plans.sleep import models, queries, sql
+from tallymill.learning.tuning import grid_search
+from tallymill.plans.sleep import models, queries, sql, study
 from tallymill.plans.sleep.ingest import split_pressure
 from tallymill.plans.sleep.models import CATEGORIES, NUMBERS
+from tallymill.runtime.sizes import TooLargeError
 from tallymill.sources.tables import read_table
+from tests.brute_force import support_vector_decisions
 from tests.support import assert_matches_sql, assert_same_rows, queries_with_sql, read_pandas
 
 CLASSIFIERS = {"svm_classify": 0.0, "boosted_trees_classify": 0.5, "forest_classify": 0.5}
-SHORT_BOOSTING_GRID = replace(models.BOOSTING_GRID, values={**models.BOOSTING_GRID.values, "n_trees": (1, 2, 3, 4)})
 GRIDS = [
     pytest.param("svm_grid_search", models.SVM_GRID, id="svm"),
-    pytest.param("boosted_trees_grid_search", SHORT_BOOSTING_GRID, id="short boosting"),
-    pytest.param("boosted_trees_grid_search", models.BOOSTING_GRID, id="boosting", marks=pytest.mark.slow),
+    pytest.param("boosted_trees_grid_search", models.BOOSTING_GRID, id="boosting"),
     pytest.param("forest_grid_search", models.FOREST_GRID, id="forest"),
 ]
+FEW_CANDIDATES = {
+    "svm": replace(models.SVM_GRID, values={"c": (0.001, 1), "gamma": (1,), "kernel": ("linear",)}),
+    "forest": replace(models.FOREST_GRID, values={**models.FOREST_GRID.values, "max_depth": (1, 4), "n_trees": (5,)}),
+}
 
 
 def read_people(data_folder):
@@ -140,9 +146,7 @@ def test_cross_validation_leaves_empty_folds_without_accuracy(spark, degenerate_
 
 
 @pytest.mark.parametrize(("name", "grid"), GRIDS)
-def test_grid_search_marks_and_refits_the_first_best_candidate(spark, small_dir, side_outputs, monkeypatch, name, grid):
-    if grid is SHORT_BOOSTING_GRID:
-        monkeypatch.setattr(models, "BOOSTING_GRID", grid)
+def test_grid_search_marks_and_refits_the_first_best_candidate(spark, small_dir, side_outputs, name, grid):
     ranking = getattr(queries, name)(spark, small_dir).toPandas().set_index("candidate").sort_index()
     settings = ranking[list(grid.values)].astype(object).replace(np.nan, None)
     assert list(settings.itertuples(index=False, name=None)) == list(product(*grid.values.values()))
@@ -156,3 +160,71 @@ def test_grid_search_marks_and_refits_the_first_best_candidate(spark, small_dir,
     pivoted = results.read("mean_accuracy_pivot").toPandas().drop(columns=list(grid.pivot_rows))
     assert sorted(pivoted.to_numpy().ravel()) == sorted(ranking.mean_accuracy)
     assert Classifiers.load(results.subfolder("best_model")).candidates == {1: grid.candidates[best - 1]}
+
+
+def test_selection_reports_each_grids_winner_and_chooses_by_validation(spark, odd_dir, results):
+    records = f"{odd_dir}/sleep_records.parquet"
+    board = study.run_model_selection(spark, records, results.folder, (40, 10), FEW_CANDIDATES, n_folds=3).toPandas()
+    predictions, n_people = results.read("predictions").toPandas(), len(complete_people(odd_dir))
+    assert len(board) == 4
+    for row in board.itertuples():
+        assert [row.n_train, row.n_validation, row.n_test] == split_sizes(n_people, row.test_percent)
+        folder = results.subfolder(f"split_{row.test_percent}/{row.model}")
+        winner = FEW_CANDIDATES[row.model].candidates[row.candidate - 1]
+        assert Classifiers.load(folder.subfolder("best_model")).candidates == {1: winner}
+        own = predictions[(predictions.scheme == str(row.test_percent)) & (predictions.model == row.model)]
+        accuracy, test = (own.label == own.prediction).groupby(own.subset).mean(), own[own.subset == "test"]
+        precision, recall = test.label[test.prediction == 1].mean(), test.prediction[test.label == 1].mean()
+        expected = accuracy["validation"], accuracy["test"], precision, recall, 2 / (1 / precision + 1 / recall)
+        assert row[-6:-1] == pytest.approx(expected)
+    for _, own in board.set_index("model").loc[list(FEW_CANDIDATES)].groupby("test_percent"):
+        assert list(own.index[own.is_chosen]) == [own.validation_accuracy.idxmax()]
+
+    training = study.split_labelled_people(spark.read.parquet(records)).where("subset = 'train'")
+    alone = grid_search(training, models.PROBLEM, FEW_CANDIDATES["forest"], results.subfolder("alone"), 3)
+    figures = ["candidate", "mean_accuracy", "std_accuracy"]
+    reported = board.query("test_percent == 40 and model == 'forest'")[figures]
+    assert_same_rows(alone.where("is_best").select(figures), reported.itertuples(index=False), 0)
+
+
+def test_selection_without_people_gives_zeros_and_chooses_the_first_model(spark, data_dirs, results):
+    records = f"{data_dirs['empty']}/sleep_records.parquet"
+    board = study.run_model_selection(spark, records, results.folder, (40,), FEW_CANDIDATES)
+    assert_same_rows(board, [(40, own, 0, 0, 0, 1, None, None, *[0.0] * 5, own == "svm") for own in FEW_CANDIDATES])
+
+
+def test_the_exact_kernel_scores_undiagnosed_people_as_the_dual_solution_does(spark, odd_dir, side_outputs):
+    people = read_people(odd_dir).dropna(subset=[*NUMBERS, *CATEGORIES])
+    features, trains = pd.get_dummies(people[[*NUMBERS, *CATEGORIES]]).to_numpy(float), people.label.notna()
+    spans = np.ptp(features[trains], axis=0)
+    features = (features - features[trains].min(axis=0)) / np.where(spans > 0, spans, 1)
+    kernel = (10 * features @ features[trains].T) ** 3
+    exact = support_vector_decisions(kernel[trains], people.label[trains].to_numpy(), 0.001, kernel)
+
+    rows = queries.svm_exact_kernel(spark, odd_dir).toPandas().set_index("person_id").sort_index()
+    assert list(rows.index) == list(people.index) and (rows.prediction == (rows.score > 0)).all()
+    assert np.linalg.norm(rows.score - exact) < 0.01 * np.linalg.norm(exact)
+    assert Classifiers.load(side_outputs[0]).candidates[1].n_landmarks is None
+
+
+def test_the_exact_kernel_scores_nobody_unless_both_disorders_occur(spark, degenerate_dir):
+    expected = [(person, 1, None, None) for person in complete_people(degenerate_dir).index]
+    assert_same_rows(queries.svm_exact_kernel(spark, degenerate_dir), expected)
+
+
+def test_the_stored_feature_table_has_a_column_for_each_exact_level(spark, odd_dir, side_outputs):
+    rows = queries.sleep_feature_table(spark, odd_dir).toPandas().set_index("person_id").sort_index()
+    names = dict(side_outputs[0].read("indicator_names").collect())
+    stored = side_outputs[0].read("features").toPandas().set_index("person_id").sort_index().rename(columns=names)
+    people = read_people(odd_dir)
+    expected = pd.get_dummies(people[list(CATEGORIES)], dtype="int32")
+    assert list(stored) == [*NUMBERS, *expected, "label", "label_imputed"] and stored[list(expected)].equals(expected)
+    assert stored.gender_Female.any() and stored.gender_female.any() and set(rows.n_indicators) == {len(names)}
+    assert np.allclose(stored[list(NUMBERS)], people[list(NUMBERS)], equal_nan=True)
+    assert stored.label[~stored.label_imputed].dropna().to_dict() == people.label.dropna().to_dict()
+    assert list(map(list, rows.hot_names)) == [list(expected.columns[ones == 1]) for ones in expected.to_numpy()]
+
+
+def test_the_bound_on_indicator_columns_is_the_callers(spark, odd_dir, results):
+    with pytest.raises(TooLargeError):
+        study.write_feature_table(read_table(spark, odd_dir, "sleep_records"), "person_id", results, max_indicators=5)
