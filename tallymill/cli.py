@@ -6,8 +6,11 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
+from tallymill.operators.comoments import component_correlations
+from tallymill.operators.formulas import FormulaModels
 from tallymill.plans.fuel import queries as fuel_queries
 from tallymill.plans.fuel.study import run_fuel_study
 from tallymill.plans.grains import queries as grain_queries
@@ -23,7 +26,9 @@ from tallymill.plans.music import queries as music_queries
 from tallymill.plans.music.refresh import refresh_from_exports, refresh_warehouse
 from tallymill.plans.music.schema import CATALOG_SCHEMA, PAGE_SCHEMA, RESPONSE_SCHEMA
 from tallymill.plans.sleep import queries as sleep_queries
-from tallymill.plans.sleep.study import run_sleep_study, save_models, score_delivery
+from tallymill.plans.sleep.chains import run_chains
+from tallymill.plans.sleep.study import run_model_selection, run_sleep_study, save_models, score_delivery
+from tallymill.plans.vectors import queries as vector_queries
 from tallymill.runtime.session import cluster_session
 from tallymill.sources.images import ImageFolder
 from tallymill.sources.tables import Results
@@ -35,7 +40,7 @@ from tallymill.vision.training import Schedule
 
 _REPORTS = {
     name: report
-    for module in (music_queries, fuel_queries, sleep_queries, grain_queries)
+    for module in (music_queries, fuel_queries, sleep_queries, grain_queries, vector_queries)
     for name, report in inspect.getmembers(module, inspect.isfunction)
     if report.__module__ == module.__name__ and not name.startswith("_")
 }
@@ -73,10 +78,10 @@ def _explain(spark: SparkSession, images: str, weights: str, results_folder: str
     return run_explanation_study(spark.read.parquet(images), network, Results(spark, results_folder), key=key)
 
 
-def _follow_music(spark: SparkSession, table: str, arrivals: str, location: str) -> DataFrame:
+def _follow_music(spark: SparkSession, feed: str, arrivals: str, location: str) -> DataFrame:
     """Bring a table up to date with the Parquet files that have arrived since the last run."""
-    feed, schema = _MUSIC_FEEDS[table]
-    return feed(spark, location).catch_up(read_arrivals(spark, arrivals, schema))
+    kind, schema = _MUSIC_FEEDS[feed]
+    return kind(spark, location).catch_up(read_arrivals(spark, arrivals, schema))
 
 
 def _follow_images(spark: SparkSession, arrivals: str, weights: str, location: str, side: int) -> DataFrame:
@@ -85,6 +90,25 @@ def _follow_images(spark: SparkSession, arrivals: str, weights: str, location: s
     return PredictionFeed(spark, location, network).catch_up(read_arrivals(spark, arrivals, IMAGE_SCHEMA))
 
 
+def _regress(spark: SparkSession, table: str, results_folder: str, formulas: Sequence[str]) -> DataFrame:
+    """Fit formulas such as "y ~ a + a:b" to a Parquet table, and save their coefficients and figures."""
+    results = Results(spark, results_folder)
+    FormulaModels.fit(spark.read.parquet(table), formulas).save(results)
+    return results.read("figures")
+
+
+def _correlate(spark: SparkSession, table: str, column: str, results_folder: str) -> DataFrame:
+    """Correlate all components of an array column of a Parquet table."""
+    matrix = component_correlations(spark.read.parquet(table), column)
+    return Results(spark, results_folder).write("correlations", matrix)
+
+
+def _apply_chain(spark: SparkSession, chain: str, table: str, results_folder: str) -> DataFrame:
+    """Apply a saved chain of stages to a Parquet table."""
+    transformed = PipelineModel.load(chain).transform(spark.read.parquet(table))
+    return Results(spark, results_folder).write("transformed", transformed)
+
+
 def _report(spark: SparkSession, name: str, data_folder: str, results_folder: str) -> DataFrame:
     """Write one ready-made report on a folder of Parquet tables."""
     return Results(spark, results_folder).write(name, _REPORTS[name](spark, data_folder))
@@ -95,7 +119,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     details = {
         "name": {"choices": sorted(_REPORTS)},
-        "table": {"choices": list(_MUSIC_FEEDS)},
+        "feed": {"choices": list(_MUSIC_FEEDS)},
+        "formulas": {"nargs": "+"},
         "--database": {"default": "music"},
         "--key": {"default": KEY},
         "--side": {"type": int, "default": SMALL_NETWORK.side},
@@ -116,10 +141,15 @@ def _parser() -> argparse.ArgumentParser:
     add("sleep-study", run_sleep_study, "csv_folder", "results_folder")
     add("sleep-fit", save_models, "records", "model_folder")
     add("sleep-score", score_delivery, "model_folder", "csv_folder", "results_folder")
+    add("sleep-select", run_model_selection, "records", "results_folder")
+    add("sleep-chains", run_chains, "records", "results_folder")
+    add("apply-chain", _apply_chain, "chain", "table", "results_folder")
+    add("regress", _regress, "table", "results_folder", "formulas")
+    add("correlate", _correlate, "table", "column", "results_folder")
     add("classify", _classify_pictures, "image_folder", "weights", "results_folder", "--side")
     add("grain-study", _grain_study, "image_folder", "results_folder", "--side", "--widths", "--epochs")
     add("explain", _explain, "images", "weights", "results_folder", "--side", "--key")
-    add("follow-music", _follow_music, "table", "arrivals", "location")
+    add("follow-music", _follow_music, "feed", "arrivals", "location")
     add("follow-images", _follow_images, "arrivals", "weights", "location", "--side")
     add("report", _report, "name", "data_folder", "results_folder")
     return parser
