@@ -2,14 +2,32 @@
 
 from __future__ import annotations
 
+from py4j.java_gateway import get_java_class
 from pyspark.sql import SparkSession
 
+# Hadoop looks for a checksum file beside each local file, and cannot name one for a file with a colon in its name.
+WITHOUT_CHECKSUMS = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+    "fs.viewfs.impl.disable.cache": "true",
+}
+
 
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _of_each(spark: SparkSession, array, attribute: str) -> list[str]:
+    """An attribute of every object in a JVM array, gathered there: a call for each would take a millisecond."""
+    java, apache = spark._jvm.java, spark._jvm.org.apache
+    values = java.util.ArrayList()
+    gather = java.beans.EventHandler.create(get_java_class(java.util.function.Consumer), values, "add", attribute)
+    collections = apache.commons.collections4
+    collections.IteratorUtils.toList(collections.iterators.ArrayIterator(array)).forEach(gather)
+    return apache.hadoop.util.StringUtils.join("/", values).split("/")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
     file_system, location = _resolve(spark, path)
@@ -22,12 +40,28 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def entries(spark: SparkSession, path: str) -> tuple[list[str], list[str]]:
+    """The names of the files and of the folders directly inside ``path``."""
+    file_system, location = _resolve(spark, path)
+    statuses = file_system.listStatus(location)
+    found = list(zip(*(_of_each(spark, statuses, name) for name in ("path.name", "directory")), strict=True))
+    return tuple([name for name, is_folder in found if is_folder == kind] for kind in ("false", "true"))
+
+
 def subfolders(spark: SparkSession, path: str) -> list[str]:
     """Sorted names of the folders directly inside ``path``; none if it does not exist."""
-    file_system, location = _resolve(spark, path)
-    if not file_system.exists(location):
-        return []
-    return sorted(entry.getPath().getName() for entry in file_system.listStatus(location) if entry.isDirectory())
+    return sorted(entries(spark, path)[1]) if exists(spark, path) else []
+
+
+def copy(spark: SparkSession, path: str, new_path: str) -> None:
+    """Copy a file with any name to a path that is not taken."""
+    hadoop = spark._jvm.org.apache.hadoop
+    settings = hadoop.conf.Configuration(spark._jsc.hadoopConfiguration())
+    for name, value in WITHOUT_CHECKSUMS.items():
+        settings.set(name, value)
+    source, target = hadoop.fs.Path(path), hadoop.fs.Path(new_path)
+    streams = source.getFileSystem(settings).open(source), target.getFileSystem(settings).create(target, False)
+    hadoop.io.IOUtils.copyBytes(*streams, settings)
 
 
 def total_bytes(spark: SparkSession, path: str) -> int:

@@ -1,41 +1,38 @@
 """Folders of CSV files that somebody else exported: no ids, and each file with a header of its own.
 
-Fields may hold line ends, so Spark's reader would give each file to one task. Here files are cut into byte ranges.
-Quotes occur only in pairs within a record, so the number of quotes before a range tells whether it begins inside one.
+Fields may hold line ends, so Spark's CSV reader would give each file to one task. Here files are read as lines, which
+can be split anywhere. Quotes occur only in pairs within a record, so the few lines with an odd number of them tell
+where a record goes on, and only those lines are compared with their neighbours. No record passes through Python.
 """
 
 from __future__ import annotations
 
-import csv
-import io
-from codecs import BOM_UTF8
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from functools import partial
-from itertools import batched
-from typing import BinaryIO, NamedTuple
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
+from tallymill.functions.columns import opaque
 from tallymill.functions.numbers import parse_plain_decimal
 from tallymill.functions.text import null_if_token
 from tallymill.operators.cleaning import REASON
-from tallymill.operators.ranking import running_sums
-from tallymill.runtime.arrays import arrow_schema
+from tallymill.operators.joins import with_group_figures
+from tallymill.operators.ranking import running_maxima, running_sums, sorted_positions
 from tallymill.runtime.scratch import materialize
 from tallymill.runtime.sizes import broadcast_if_small
 from tallymill.sources.csv import COMMON_NULL_TOKENS
-from tallymill.sources.file_tree import FileTree, in_reading_tasks
-from tallymill.sources.lines import OK
+from tallymill.sources.folders import Folder
+from tallymill.sources.lines import OK, csv_fields, csv_value, number_by_split
 from tallymill.sources.tables import Results
 
-_RANGE = ["file_path", "start"]
-# ``number`` counts a range's records from 1. A row without one stands for a file that lacks the ``fields`` named.
-_RECORDS = "file_path string, start bigint, number bigint, is_complete boolean, fields array<string>"
-_RECORDS_PER_BATCH = 10_000
-_MAX_FIELD_CHARACTERS = 2**31 - 1
+# The inside of a quoted field, and a whole field in which every quote is where it belongs.
+_INSIDE = '[^"]*+(?:""[^"]*+)*+'
+_FIELD = f'(?:"{_INSIDE}"|[^",]*+)'
+_LEAVES_OPEN = rf'\A(?:{_FIELD},)*+"{_INSIDE}\z'
+_CLOSES = rf'\A{_INSIDE}"(?:,{_FIELD})*+\r?\z'
+_WELL_QUOTED = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
 
 class Export(NamedTuple):
@@ -56,23 +53,25 @@ def read_exports(
     schema: str,
     headers: Mapping[str, str],
     null_tokens: Sequence[str] = COMMON_NULL_TOKENS,
-    range_bytes: int = 32 * 2**20,
 ) -> Export:
     """Take each column of ``schema`` from the first field that a file's header names as ``headers`` says.
 
     Records come with their ``position`` from 1, by file path and then by place in the file, their ``file_path`` and a
-    ``status``: ``malformed`` without the header's number of fields, ``bad_number`` if a number is no plain decimal of
-    its type, and else ok. Only those that are ok have values. Empty lines are skipped, and files that lack a needed
-    header, empty ones included, are set aside. Files are UTF-8, and a field with a quote in it must be quoted.
+    ``status``: ``malformed`` with a stray quote or without the header's number of fields, ``bad_number`` if a number is
+    no plain decimal of its type, and else ok. Only those that are ok have values. Files are UTF-8. Empty lines are
+    skipped, and files that lack a needed header, empty ones included, are set aside.
     """
-    tree, struct = FileTree.at(spark, folder), StructType.fromDDL(schema)
-    parse = partial(_parse, tree, [headers[name] for name in struct.names], pa.struct(arrow_schema(_RECORDS)))
-    parsed = materialize(in_reading_tasks(_ranges(spark, tree, range_bytes)).mapInArrow(parse, _RECORDS))
-
-    found = parsed.where(F.col("number").isNotNull())
-    sizes = materialize(found.groupBy(_RANGE).agg(F.max("number").alias("n_records")))
-    ends = running_sums(sizes, _RANGE, {"end": "n_records"})
-    numbered = found.join(broadcast_if_small(ends.selectExpr(*_RANGE, "end - n_records AS n_before")), _RANGE)
+    source, struct = Folder(spark, folder), StructType.fromDDL(schema)
+    wanted, records = [headers[name] for name in struct.names], read_records(source)
+    layouts = _layouts(records, wanted)
+    usable = layouts.where(~F.array_contains("places", -1))
+    below_headers = with_group_figures(records, usable, ["file_path"]).where(F.col("line_id") > F.col("header_id"))
+    split = sorted_positions(below_headers, ["line_id"]).withColumn("fields", opaque(_fields(F.col("record"))))
+
+    is_complete = F.array_size("fields").eqNullSafe(F.col("n_fields"))
+    picked = F.when(is_complete, F.transform("places", lambda place: F.col("fields")[place]))
+    spelled = F.coalesce(F.transform(F.coalesce(picked, "fields"), csv_value), F.array("record"))
+    parsed = split.withColumn("is_complete", is_complete).withColumn("fields", opaque(spelled))
 
     text = {name: null_if_token(F.get("fields", index), null_tokens) for index, name in enumerate(struct.names)}
     numeric = [field for field in struct if isinstance(field.dataType, NumericType)]
@@ -80,76 +79,61 @@ def read_exports(
     status = F.when(~F.col("is_complete"), "malformed")
     for field in numeric:
         status = status.when(text[field.name].isNotNull() & values[field.name].isNull(), "bad_number")
-    rows = numbered.withColumns({"position": F.col("n_before") + F.col("number"), "status": status.otherwise(OK)})
+    rows = parsed.withColumn("status", opaque(status.otherwise(OK)))
 
     is_ok, place = F.col("status") == OK, ["position", "file_path"]
-    lacking = F.concat(F.lit("no column "), F.array_join("fields", ", ")).alias(REASON)
+    lacking = (F.when(F.coalesce(F.get("places", index), F.lit(-1)) < 0, name) for index, name in enumerate(wanted))
+    reason = F.concat(F.lit("no column "), F.concat_ws(", ", *lacking)).alias(REASON)
+    unusable = source.listing().join(layouts, "file_path", "left").where("array_contains(places, -1) IS NOT FALSE")
     return Export(
         rows.select(*place, "status", *(F.when(is_ok, value).alias(name) for name, value in values.items())),
         rows.where(~is_ok).select(*place, "fields", F.col("status").alias(REASON)),
-        parsed.where(F.col("number").isNull()).select("file_path", lacking),
+        unusable.select("file_path", reason),
     )
 
 
-def _ranges(spark: SparkSession, tree: FileTree, range_bytes: int) -> DataFrame:
-    """The ``start`` and ``size`` of each range, and whether it begins ``in_quotes``. A file's last one is not read."""
-
-    @F.arrow_udf("bigint")
-    def count_quotes(paths: pa.Array, starts: pa.Array) -> pa.Array:
-        (file_system, root), counts = tree.connect(), [0] * len(paths)
-        for row, (path, start) in enumerate(zip(paths.to_pylist(), starts.to_pylist(), strict=True)):
-            if start:
-                with file_system.open_input_file(f"{root}/{path}") as stream:
-                    counts[row] = stream.read_at(range_bytes, start - range_bytes).count(b'"')
-        return pa.array(counts, pa.int64())
-
-    starts = F.sequence(F.lit(0), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(range_bytes))
-    ranges = tree.list(spark).withColumn("start", F.explode(starts))
-    ranges = in_reading_tasks(ranges.withColumn("size", F.least(F.col("size") - F.col("start"), F.lit(range_bytes))))
-    quotes_before = F.sum("quotes").over(Window.partitionBy("file_path").orderBy("start"))
-    return materialize(ranges.withColumn("quotes", count_quotes(*_RANGE)).withColumn("in_quotes", quotes_before % 2))
-
-
-def _parse(
-    tree: FileTree, wanted: Sequence[str], row_type: pa.StructType, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    csv.field_size_limit(_MAX_FIELD_CHARACTERS)
-    file_system, root = tree.connect()
-
-    def rows(file_path: str, start: int, size: int, in_quotes: int) -> Iterator[tuple]:
-        with io.BufferedReader(file_system.open_input_file(f"{root}/{file_path}")) as stream:
-            stream.seek(len(BOM_UTF8) * (stream.read(len(BOM_UTF8)) == BOM_UTF8))
-            header = next(_records(stream), [])
-            if missing := [name for name in wanted if name not in header]:
-                yield from [] if start else [(file_path, start, None, None, missing)]
-                return
-            if start >= stream.tell():
-                stream.seek(start)
-                _rest_of_record(stream, in_quotes)
-            places = list(map(header.index, wanted))
-            for number, fields in enumerate(_records(stream, start + size), 1):
-                is_complete = len(fields) == len(header)
-                yield file_path, start, number, is_complete, [fields[at] for at in places] if is_complete else fields
-
-    ranges = (own for batch in batches for own in batch.select([*_RANGE, "size", "in_quotes"]).to_pylist())
-    for some in batched((row for own in ranges for row in rows(**own)), _RECORDS_PER_BATCH):
-        yield pa.RecordBatch.from_struct_array(pa.array(some, row_type))
-
-
-def _records(stream: BinaryIO, last_start: float = float("inf")) -> Iterator[list[str]]:
-    """The fields of the records that begin up to the byte ``last_start``."""
-
-    def texts() -> Iterator[str]:
-        while stream.tell() <= last_start and (record := _rest_of_record(stream, in_quotes=0)):
-            yield record.decode(errors="replace")
-
-    return filter(None, csv.reader(texts()))
-
-
-def _rest_of_record(stream: BinaryIO, in_quotes: int) -> bytes:
-    lines = []
-    for line in stream:
-        lines.append(line)
-        if not (in_quotes := (in_quotes + line.count(b'"')) % 2):
-            break
-    return b"".join(lines)
+def read_records(folder: Folder) -> DataFrame:
+    """Every ``record`` of some CSV files with its ``file_path``, and a ``line_id`` that rises in source order."""
+    lines = number_by_split(folder.scan("text", "line string", lineSep="\n"), ["file_path", "split_start"], "line_id")
+    lines = lines.join(broadcast_if_small(_continued_lines(lines)), "line_id", "left")
+    single = lines.where(F.col("first_id").isNull()).select("file_path", "line_id", "line")
+    in_order = F.sort_array(F.collect_list(F.struct("line_id", "line")))["line"]
+    several = lines.where(F.col("first_id").isNotNull()).groupBy("file_path", "first_id")
+    joined = several.agg(F.array_join(in_order, "\n"))
+    records = single.union(materialize(joined)).withColumn("record", F.regexp_replace("line", r"\r\z", ""))
+    return records.where(~F.col("line").isin("", "\r")).drop("line")
+
+
+def _continued_lines(lines: DataFrame) -> DataFrame:
+    """The ``line_id`` of every line of a record that has several, with the ``first_id`` of that record.
+
+    A line with an odd number of quotes may open a record, close one, or by its looks do either. The last line that
+    can do only one of the two settles what those after it do, so a stray quote does not upset the rest of its file.
+    """
+    line, opens, closes, number = map(F.col, ("line", "opens", "closes", "number"))
+    is_odd = (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
+    looks = line.rlike(_LEAVES_OPEN).alias("opens"), line.rlike(_CLOSES).alias("closes")
+    odd = lines.where(is_odd).select("file_path", "line_id", *looks, F.lit(1).alias("one")).where(opens | closes)
+    numbered = running_sums(materialize(odd), ["line_id"], {"number": "one"}, ["file_path"])
+
+    # A verdict rises with its line, and its parity is that of the numbers of the opening lines from there on.
+    verdicts = numbered.withColumn("verdict", F.when(opens != closes, 2 * number + (number + closes.cast("int")) % 2))
+    verdicts = materialize(verdicts)
+    settled = running_maxima(verdicts, ["number"], {"latest": "verdict"}, ["file_path"])
+    opening = settled.where(number % 2 == F.coalesce("latest", F.lit(1)) % 2)
+    firsts = opening.select("file_path", (number + 1).alias("number"), F.col("line_id").alias("first_id"))
+    spans = firsts.join(verdicts.where(closes), ["file_path", "number"])
+    return spans.select(F.explode(F.sequence("first_id", "line_id")).alias("line_id"), "first_id")
+
+
+def _layouts(records: DataFrame, wanted: Sequence[str]) -> DataFrame:
+    """Per file: the line of its header, its number of fields, and the ``places`` of the wanted ones or -1."""
+    first = records.groupBy("file_path").agg(F.min(F.struct("line_id", "record")).alias("header"))
+    names = F.coalesce(F.transform(_fields(F.col("header.record")), csv_value), F.array())
+    places = F.array(*(F.array_position("names", name).cast("int") - 1 for name in wanted)).alias("places")
+    layout = F.col("header.line_id").alias("header_id"), F.size("names").alias("n_fields"), places
+    return materialize(first.withColumn("names", opaque(names)).select("file_path", *layout))
+
+
+def _fields(record: Column) -> Column:
+    return F.when(~record.contains('"'), F.split(record, ",")).when(record.rlike(_WELL_QUOTED), csv_fields(record))

@@ -1,8 +1,7 @@
-"""Folders of pictures with one subfolder per class. Every file is read once, and either accepted or set aside."""
+"""Folders of pictures with one subfolder per class. Every file is either accepted or set aside."""
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
@@ -17,9 +16,9 @@ from tallymill.functions.text import position_in
 from tallymill.operators.cleaning import REASON, Screened
 from tallymill.runtime import files
 from tallymill.runtime.arrays import arrow_schema
-from tallymill.runtime.scratch import materialize, scratch_folder
-from tallymill.sources.file_tree import FileTree, in_reading_tasks
-from tallymill.sources.png import decode_png
+from tallymill.runtime.scratch import materialize
+from tallymill.sources.folders import Folder
+from tallymill.sources.png import MAX_PIXELS, decode_png
 
 _JPEG_ENDINGS = (".jpg", ".jpeg")
 # How a whole JPEG starts and ends. The decoder itself accepts some files that are cut off.
@@ -54,11 +53,15 @@ WHOLE_PICTURE = Description(
 
 @dataclass(frozen=True)
 class ImageFolder:
-    """The pictures under ``root`` whose names have one of the ``endings``, in any case."""
+    """The pictures under ``root`` whose names have one of the ``endings``, in any case.
+
+    A small PNG can unpack to more than a task's memory, so one of over ``max_pixels`` is set aside with that reason.
+    """
 
     spark: SparkSession
     root: str
     endings: Sequence[str] = (".png", *_JPEG_ENDINGS)
+    max_pixels: int = MAX_PIXELS
 
     @cached_property
     def class_names(self) -> list[str]:
@@ -70,20 +73,26 @@ class ImageFolder:
 
         A picture is described by the task that reads it, so only the description is ever stored.
         """
-        tree, path = FileTree.at(self.spark, self.root), F.col("file_path")
+        folder, path = Folder(self.spark, self.root), F.col("file_path")
         ending = F.lower(F.regexp_extract(path, r"\.[^.]*\z", 0))
         fault = F.when(~path.contains("/"), "outside the class folders")
         fault = fault.when(~ending.isin(*self.endings), "not a picture")
-        listed = tree.list(self.spark).withColumn(REASON, fault)
-        wanted, is_jpeg = listed.where(F.col(REASON).isNull()), ending.isin(*_JPEG_ENDINGS)
-
-        pictures = _described(in_reading_tasks(wanted.where(~is_jpeg)), partial(_read_pngs, tree), description)
-        if not wanted.where(is_jpeg).isEmpty():
-            pictures = pictures.union(_described(_decode_jpegs(wanted.where(is_jpeg), tree), _from_spark, description))
+        is_wanted, is_jpeg = fault.isNull(), ending.isin(*_JPEG_ENDINGS)
+
+        listing, contents = folder.listing(), folder.scan("binaryFile").where(is_wanted).select(path, "content")
+        pictures = _described(contents.where(~is_jpeg), partial(_from_pngs, self.max_pixels), description)
+        if not listing.where(is_wanted & is_jpeg).isEmpty():
+            decoded = folder.scan("image").where(is_wanted & is_jpeg).select(path, "image.*")
+            is_whole = F.startswith("content", F.lit(_JPEG_START)) & F.contains("content", F.lit(_JPEG_END))
+            damaged = contents.where(is_jpeg & ~is_whole).select(path)
+            jpegs = _described(decoded, _from_spark, description).join(damaged, "file_path", "left_anti")
+            pictures = pictures.union(jpegs)
         pictures, class_name = materialize(pictures), F.substring_index(path, "/", 1)
         classes = class_name.alias("class_name"), position_in(class_name, self.class_names).alias("label")
         accepted = pictures.where(F.col(REASON).isNull()).select(path, *classes, *pictures.columns[2:])
-        return Screened(accepted, listed.select(path, REASON).union(pictures.select(path, REASON)).dropna())
+        unread = listing.join(pictures.select(path), "file_path", "left_anti")
+        unread = unread.withColumn(REASON, fault.otherwise("empty or incomplete"))
+        return Screened(accepted, unread.union(pictures.select(path, REASON).dropna()))
 
 
 _Decoded = Iterator[tuple[str, np.ndarray | str]]
@@ -105,38 +114,15 @@ def _described(rows: DataFrame, decode: Callable[[pa.RecordBatch], _Decoded], de
     return rows.mapInArrow(describe, columns)
 
 
-def _read_pngs(tree: FileTree, batch: pa.RecordBatch) -> _Decoded:
-    for path, content in _contents(tree, batch):
+def _from_pngs(max_pixels: int, batch: pa.RecordBatch) -> _Decoded:
+    for path, content in zip(batch["file_path"].to_pylist(), batch["content"], strict=True):
         try:
-            found = decode_png(content)
+            found = decode_png(content.as_py(), max_pixels)
         except ValueError as error:
             found = str(error)
         yield path, found
 
 
-def _decode_jpegs(listed: DataFrame, tree: FileTree) -> DataFrame:
-    """Spark's image source decodes JPEG but takes only plain file names, so the files are copied under such names."""
-    spark = listed.sparkSession
-    folder = scratch_folder(spark, "jpegs")
-    files.write_text(spark, f"{folder}/_started", "")
-    copies, columns = FileTree.at(spark, folder), "file_path string, name string"
-    schema = arrow_schema(columns)
-
-    def copy(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = copies.connect()
-        for batch in batches:
-            names = [hashlib.sha256(path.encode()).hexdigest() for path in batch["file_path"].to_pylist()]
-            for name, (_, content) in zip(names, _contents(tree, batch), strict=True):
-                if content.startswith(_JPEG_START) and _JPEG_END in content:
-                    with file_system.open_output_stream(f"{root}/{name}") as stream:
-                        stream.write(content)
-            yield pa.record_batch([batch["file_path"], names], schema=schema)
-
-    named = materialize(in_reading_tasks(listed).mapInArrow(copy, columns))
-    decoded = spark.read.format("image").load(folder).select(F.col("_metadata.file_name").alias("name"), "image.*")
-    return named.join(decoded, "name", "left")
-
-
 def _from_spark(batch: pa.RecordBatch) -> _Decoded:
     for path, height, width, data in zip(*batch.select(["file_path", "height", "width", "data"]).columns, strict=True):
         if (height.as_py() or 0) > 0:
@@ -144,10 +130,3 @@ def _from_spark(batch: pa.RecordBatch) -> _Decoded:
             yield path.as_py(), blue_first[:, :, 2::-1]
         else:
             yield path.as_py(), "incomplete or damaged"
-
-
-def _contents(tree: FileTree, batch: pa.RecordBatch) -> Iterator[tuple[str, bytes]]:
-    file_system, root = tree.connect()
-    for path in batch["file_path"].to_pylist():
-        with file_system.open_input_file(f"{root}/{path}") as stream:
-            yield path, stream.read()

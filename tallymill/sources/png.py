@@ -21,18 +21,20 @@ _PASSES = ((0, 0, 8, 8), (0, 4, 8, 8), (4, 0, 8, 4), (0, 2, 4, 4), (2, 0, 4, 2),
 _SUB, _UP, _PAETH = 1, 2, 4
 
 
-def decode_png(content: bytes) -> np.ndarray:
+def decode_png(content: bytes, max_pixels: int = MAX_PIXELS) -> np.ndarray:
     """The (row, column, channel) samples in grey or in red, green and blue, with 16 bits if stored so and else with 8.
 
-    Raises ValueError unless the bytes are a complete and undamaged PNG. Transparency is dropped.
+    Raises ValueError unless the bytes are a whole, undamaged PNG of at most ``max_pixels``. Transparency is dropped.
     """
     chunks = _chunks(content)
     if len(chunks[b"IHDR"]) != 13:
         raise ValueError("no header")
     width, height, depth, colour_type, _, _, is_interlaced = struct.unpack(">IIBBBBB", chunks[b"IHDR"])
     channels, depths = _COLOUR_TYPES.get(colour_type, (0, ()))
-    if depth not in depths or not 0 < width * height <= MAX_PIXELS:
-        raise ValueError("unknown colour type, or no or too many pixels")
+    if depth not in depths or not width * height:
+        raise ValueError("unknown colour type, or no pixels")
+    if width * height > max_pixels:
+        raise ValueError(f"more than {max_pixels:,} pixels")
 
     samples = np.empty((height, width, channels), np.uint16 if depth == 16 else np.uint8)
     parts = [samples[y::down, x::across] for y, x, down, across in _PASSES] if is_interlaced else [samples]

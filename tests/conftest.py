@@ -2,6 +2,7 @@
 
 import os
 import shutil
+import uuid
 
 import pytest
 
@@ -60,6 +61,16 @@ def results(spark, tmp_path):
     return Results(spark, str(tmp_path / "results"))
 
 
+@pytest.fixture(params=["local", "mounted"])
+def folder_path(request, spark, tmp_path):
+    """In turn: the test's own folder, and the same under a name that only Spark's file systems can open."""
+    if request.param == "local":
+        return str(tmp_path)
+    table = f"mount{uuid.uuid4().hex}"
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{table}.link./data", tmp_path.parent.as_uri())
+    return f"viewfs://{table}/data/{tmp_path.name}"
+
+
 @pytest.fixture
 def side_outputs(monkeypatch):
     """The scratch folders that the code under test opens for its side outputs, in order."""

@@ -56,7 +56,7 @@ def test_csv_types_are_inferred_after_null_tokens_are_removed(spark, tmp_path):
     assert_same_rows(df, [(1, 2.5, "None"), (None, 3.0, "4")])
 
 
-def test_an_export_is_read_by_each_files_header_and_numbered_in_file_order(spark, tmp_path):
+def test_an_export_is_read_by_each_files_header_and_numbered_in_file_order(spark, tmp_path, folder_path):
     contents = {
         "1.csv": 'Extra,Fav. genre,Age\nx,"R, and\nB",NA\n\nx,Rock,18.0\n',
         "2: late.csv": '\ufeff\r\n"Age",Fav. genre,Age\r\n30,Jazz,1\r\nmany,Pop,1\r\n""\r\n1,"NA",1',
@@ -67,7 +67,7 @@ def test_an_export_is_read_by_each_files_header_and_numbered_in_file_order(spark
     }
     for name, content in contents.items():
         (tmp_path / name).write_bytes(content.encode())
-    export = read_exports(spark, str(tmp_path), "age int, genre string", {"age": "Age", "genre": "Fav. genre"}, ["NA"])
+    export = read_exports(spark, folder_path, "age int, genre string", {"age": "Age", "genre": "Fav. genre"}, ["NA"])
     expected = [("ok", None, "R, and\nB"), ("ok", 18, "Rock"), ("ok", 30, "Jazz"), ("bad_number", None, None)]
     expected += [("malformed", None, None), ("ok", 1, None), ("ok", 4, " padded \\")]
     assert_same_rows(export.records.drop("file_path"), [(place, *row) for place, row in enumerate(expected, 1)])
@@ -77,15 +77,26 @@ def test_an_export_is_read_by_each_files_header_and_numbered_in_file_order(spark
     assert_same_rows(export.rejected_files, unusable)
 
 
-@pytest.mark.parametrize("range_bytes", [1, 23])
-def test_an_export_may_be_cut_at_any_byte(spark, tmp_path, range_bytes):
+@pytest.mark.parametrize("split_bytes", [1, 23])
+def test_an_export_may_be_cut_at_any_byte(spark, configure, tmp_path, split_bytes):
+    configure("spark.sql.files.maxPartitionBytes", split_bytes)
     rows, content = [(first, second) for first in TEXTS[:-1] for second in TEXTS[2:6]], io.StringIO()
     csv.writer(content).writerows([("a\nb", "c"), *rows])
     (tmp_path / "all.csv").write_bytes(content.getvalue().encode())
-    export = read_exports(spark, str(tmp_path), "a string, c string", {"a": "a\nb", "c": "c"}, [], range_bytes)
+    export = read_exports(spark, str(tmp_path), "a string, c string", {"a": "a\nb", "c": "c"}, [])
     assert_same_rows(export.records.select("position", "a", "c"), [(place, *row) for place, row in enumerate(rows, 1)])
 
 
+def test_a_stray_quote_costs_only_its_own_record(spark, tmp_path, as_if_large):
+    # The misquoted lines are made up for the test.
+    sound = {'"\n\n,\n",a': ("\n\n,\n", "a"), 'b,"c\n""d\n"': ("b", 'c\n"d\n'), '"e\nf","g\nh"': ("e\nf", "g\nh")}
+    records = [line for stray in ('The 12" Band,x', '12",x', 'x,"open', '"a"b,x') for line in (stray, *reversed(sound))]
+    (tmp_path / "a.csv").write_text("\n".join(["one,two", *records]))
+    export = read_exports(spark, str(tmp_path), "one string, two string", {"one": "one", "two": "two"})
+    outcomes = (("ok", *sound[record]) if record in sound else ("malformed", None, None) for record in records)
+    assert_same_rows(export.records.drop("file_path"), [(place, *own) for place, own in enumerate(outcomes, 1)])
+
+
 def test_lines_are_numbered_through_splits_and_files(spark, configure, tmp_path):
     lines = [f"line {number}" if number % 7 else "" for number in range(1, 301)]
     (tmp_path / "b.txt").write_text("\n".join(lines[200:]))

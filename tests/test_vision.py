@@ -52,15 +52,21 @@ def test_every_kind_of_png_comes_back_on_the_scale_to_255(channels, depth, inter
             assert np.array_equal(decoded, palette[samples[:, :, 0]])
 
 
-def test_jpegs_are_read_under_any_name(spark, tmp_path):
-    whole = encode_jpeg(spark, np.tile([200, 100, 20], (16, 24, 1)))
-    root = write_files(tmp_path / "camera", {"a/_DSC 10:30.JPG": whole, "a/half.jpeg": whole[:-20], "a/empty.jpg": b""})
-    accepted, rejected = ImageFolder(spark, root).read()
-    assert_same_rows(accepted.drop("samples"), [("a/_DSC 10:30.JPG", "a", 0, 16, 24, 200, 100, 20, 3, 8)], 0.1)
+def test_jpegs_are_read_under_any_name(spark, tmp_path, folder_path):
+    whole, names = encode_jpeg(spark, np.tile([200, 100, 20], (16, 24, 1))), ["a/_DSC 10:30.JPG", "a/[é] 1%+1:.jpeg"]
+    write_files(tmp_path / "camera [1]", dict.fromkeys(names, whole) | {"a/half.jpeg": whole[:-20], "a/empty.jpg": b""})
+    accepted, rejected = ImageFolder(spark, f"{folder_path}/camera [1]").read()
+    assert_same_rows(accepted.drop("samples"), [(name, "a", 0, 16, 24, 200, 100, 20, 3, 8) for name in names], 0.1)
     assert sorted(row.file_path for row in rejected.collect()) == ["a/empty.jpg", "a/half.jpeg"]
 
 
-def test_a_folder_gives_its_whole_pictures_and_sets_the_rest_aside(spark, tmp_path, monkeypatch):
+def test_the_bound_on_pixels_is_the_callers_and_is_given_as_the_reason(spark, tmp_path):
+    pictures = {f"a/{side}.png": encode_png(np.zeros((side, side, 1), int)) for side in (3, 4)}
+    accepted, rejected = ImageFolder(spark, write_files(tmp_path, pictures), max_pixels=9).read()
+    assert accepted.count() == 1 and rejected.collect() == [("a/4.png", "more than 9 pixels")]
+
+
+def test_a_folder_gives_its_whole_pictures_and_sets_the_rest_aside(spark, tmp_path, folder_path, monkeypatch):
     random = np.random.default_rng(0)
     shapes = {"b/wide 1+1%.png": (9, 40, 3), "b/deep/grey.PNG": (30, 7, 1)}
     shapes |= {"é/alpha.png": (5, 5, 4), "é/dot.png": (1, 1, 2)}
@@ -71,10 +77,11 @@ def test_a_folder_gives_its_whole_pictures_and_sets_the_rest_aside(spark, tmp_pa
     others = {"B/notes.txt": b"text", "b/half.png": whole[:70], "b/endless.png": whole[:-4], "loose.png": whole}
     others["b/hollow.png"] = whole[:50] + whole[-12:]
     others["b/empty.png"] = b""
-    root = write_files(tmp_path / "a tree", {name: encode_png(levels) for name, levels in pictures.items()} | others)
+    root = f"{folder_path}/a tree"
+    write_files(tmp_path / "a tree", {name: encode_png(levels) for name, levels in pictures.items()} | others)
     write_files(tmp_path / "a tree", {"b/16.png": encode_png(257 * pictures["b/16.png"].astype(int), depth=16)})
     n_reads = spark.sparkContext.accumulator(0)
-    monkeypatch.setattr(image_source, "decode_png", lambda content: n_reads.add(1) or decode_png(content))
+    monkeypatch.setattr(image_source, "decode_png", lambda *arguments: n_reads.add(1) or decode_png(*arguments))
 
     accepted, rejected = ImageFolder(spark, root).read()
     assert sorted(row.file_path for row in rejected.collect()) == sorted(others)
@@ -83,7 +90,7 @@ def test_a_folder_gives_its_whole_pictures_and_sets_the_rest_aside(spark, tmp_pa
         (name, name[0], "B_bé".index(name[0]), *rgb.shape[:2], *rgb.mean(axis=(0, 1))) for name, rgb in colours.items()
     ]
     assert_same_rows(accepted.drop("channels", "bits", "samples"), expected)
-    assert n_reads.value == len(pictures | others) - len(["B/notes.txt", "loose.png"])
+    assert n_reads.value == len(pictures | others) - len(["B/notes.txt", "loose.png", "b/empty.png"])
     tensors = ImageFolder(spark, root).read(as_tensor(12)).accepted.select("file_path", "pixels")
     assert_same_rows(tensors, [(name, resized_tensor(rgb, 12)) for name, rgb in colours.items()], 1e-6)
 
@@ -105,6 +112,9 @@ def test_a_folder_is_learned_in_several_steps_per_epoch_and_then_explained(spark
     assert Network.from_table(results.read("weights"), 39).architecture == Architecture(39, (3, 4, 5, 6), 2)
 
     main(["explain", *map(results.path, ["tensors", "weights", "maps"]), "--side", "39", "--key", "file_path"])
+    main(["classify", root, *map(results.path, ["weights", "classified"]), "--side", "39"])
+    classified = results.subfolder("classified").read("predictions").select("file_path", "prediction", "differs")
+    assert_same_rows(classified, [(row.file_path, row.prediction, row.prediction != row.label) for row in rows])
     assert results.subfolder("maps").read("importance_maps").count() == 3 * 2 * 39 * 39
 
 
