@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import as_column
-from tallymill.runtime.parallel import shuffle_width
-from tallymill.runtime.sizes import broadcast_if_small, is_known_small, rows_per_task
-
-MAX_HOT_KEYS = 10_000
+from tallymill.operators.frequent_keys import KeyCounts, frequent_keys, key_hash
+from tallymill.runtime.parallel import map_together, shuffle_width
+from tallymill.runtime.sizes import broadcast_if_small, is_known_small, rows_per_task, small_table
 
+# A key that is frequent on neither side may give up to about this many tasks' worth of pairs in one task.
+_UNSEEN_TASKS = 100
 # Salts land in partitions by hash, so it takes several per partition for the partitions to come out even.
 _SALTS_PER_PARTITION = 16
 _KEY_HASH = "_key_hash"
@@ -47,13 +49,27 @@ def balanced_join(
     keys = list(keys)
     if not many_to_many:
         return _join_to_few(left, right, keys, how, counted=left)
-    tiling = _tiling(_key_counts(left, keys, "n_left").join(_key_counts(right, keys, "n_right"), _KEY_HASH))
-    if tiling is None:
+    return tiled_join(left, right, keys, *count_for_pairing([left, right], keys))
+
+
+def count_for_pairing(tables: Sequence[DataFrame], keys: Sequence[str]) -> list[KeyCounts]:
+    """The frequent keys of some tables, as finely as a many-to-many join needs them."""
+    spark = tables[0].sparkSession
+    resolution = math.isqrt(_UNSEEN_TASKS * rows_per_task(spark))
+    return map_together(spark, lambda table: frequent_keys(table, keys, resolution), tables)
+
+
+def tiled_join(
+    left: DataFrame, right: DataFrame, keys: list[str], left_counts: KeyCounts, right_counts: KeyCounts
+) -> DataFrame:
+    """A many-to-many :func:`balanced_join` by counts that are known already. They shape the plan, never the result."""
+    along_left, along_right = _tiling(left.sparkSession, left_counts, right_counts)
+    if not along_left:
         return left.join(right, keys)
     # Shuffled even where one side could be broadcast, since it is the output that needs spreading.
     salted = [*keys, "_left_salt", "_right_salt"]
-    left, right = _salt(left, right, keys, tiling.select(_KEY_HASH, "n_left"), "_left_salt")
-    right, left = _salt(right, left, keys, tiling.select(_KEY_HASH, "n_right"), "_right_salt")
+    left, right = _salt(left, right, keys, along_left, "_left_salt")
+    right, left = _salt(right, left, keys, along_right, "_right_salt")
     left, right = (side.repartition(shuffle_width(side.sparkSession), *salted) for side in (left, right))
     return left.join(right, salted).drop("_left_salt", "_right_salt")
 
@@ -91,45 +107,37 @@ def align_columns(frames: Sequence[DataFrame], key: str) -> DataFrame:
 
 
 def _join_to_few(left: DataFrame, right: DataFrame, keys: list[str], how: str, counted: DataFrame) -> DataFrame:
-    counts = _key_counts(counted, keys, "n_left").withColumn("n_right", F.lit(1))
-    if is_known_small(right) or (tiling := _tiling(counts)) is None:
+    if is_known_small(right):
+        return left.join(right, keys, how)
+    n_salts, _ = _tiling(left.sparkSession, frequent_keys(counted, keys), KeyCounts({}, others=1))
+    if not n_salts:
         return left.join(right, keys, how)
-    left, right = _salt(left, right, keys, tiling.select(_KEY_HASH, "n_left"), "_salt")
+    left, right = _salt(left, right, keys, n_salts, "_salt")
     return left.join(right, [*keys, "_salt"], how).drop("_salt")
 
 
-def _key_counts(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    return df.groupBy(_key_hash(keys).alias(_KEY_HASH)).agg(F.count("*").alias(name))
-
-
-def _tiling(counts: DataFrame) -> DataFrame | None:
-    """Into how many salts to cut either side of the keys with the most pairs; None if no key needs any.
-
-    The result is computed at once and has at most ``MAX_HOT_KEYS`` rows. Any other key gives under 1 / ``MAX_HOT_KEYS``
-    of the pairs and is joined unsalted. A hash collision only salts a key that did not need it.
-    """
-    spark, n_left, n_right = counts.sparkSession, F.col("n_left"), F.col("n_right")
-    in_tasks = n_left / rows_per_task(spark) * n_right
-    n_tiles = F.least(F.ceil(in_tasks), F.lit(_SALTS_PER_PARTITION * shuffle_width(spark)))
-    # Square tiles repeat the fewest rows.
-    along_left = F.least(F.ceil(F.sqrt(n_tiles * (n_left / n_right))), n_tiles)
-    hottest = counts.where(in_tasks > 1).orderBy(in_tasks.desc(), _KEY_HASH).limit(MAX_HOT_KEYS)
-    tiling = hottest.select(_KEY_HASH, along_left.alias("n_left"), F.ceil(n_tiles / along_left).alias("n_right"))
-    return spark.createDataFrame(rows) if len(rows := tiling.toArrow()) else None
+def _tiling(spark: SparkSession, left: KeyCounts, right: KeyCounts) -> tuple[dict[int, int], dict[int, int]]:
+    """Into how many salts to cut either side of the keys with many pairs. A hash collision only salts one more key."""
+    per_tile, max_tiles = rows_per_task(spark), _SALTS_PER_PARTITION * shuffle_width(spark)
+    along_left, along_right = {}, {}
+    for key in {*left.listed, *right.listed}:
+        n_left, n_right = left.of(key), right.of(key)
+        if (n_tiles := min(math.ceil(n_left * n_right / per_tile), max_tiles)) > 1:
+            # Square tiles repeat the fewest rows.
+            along_left[key] = min(math.ceil(math.sqrt(n_tiles * n_left / n_right)), n_tiles)
+            along_right[key] = math.ceil(n_tiles / along_left[key])
+    return along_left, along_right
 
 
 def _salt(
-    dealt: DataFrame, repeated: DataFrame, keys: Sequence[str], hot: DataFrame, salt: str
+    dealt: DataFrame, repeated: DataFrame, keys: Sequence[str], salts_by_key: Mapping[int, int], salt: str
 ) -> tuple[DataFrame, DataFrame]:
-    hot, n_salts = F.broadcast(hot.toDF(_KEY_HASH, "_n_salts")), F.coalesce("_n_salts", F.lit(1))
+    hot = F.broadcast(small_table(dealt.sparkSession, salts_by_key.items(), f"{_KEY_HASH} long, _n_salts long"))
+    n_salts = F.coalesce("_n_salts", F.lit(1))
 
     def salted(df: DataFrame, value: Column) -> DataFrame:
-        counted = df.withColumn(_KEY_HASH, _key_hash(keys)).join(hot, _KEY_HASH, "left")
+        counted = df.withColumn(_KEY_HASH, key_hash(keys)).join(hot, _KEY_HASH, "left")
         return counted.withColumn(salt, value).drop(_KEY_HASH, "_n_salts")
 
     own_salt = F.pmod(F.xxhash64(*map(as_column, dealt.columns)), n_salts)
     return salted(dealt, own_salt), salted(repeated, F.explode(F.sequence(F.lit(0), n_salts - 1)))
-
-
-def _key_hash(keys: Sequence[str]) -> Column:
-    return F.xxhash64(*keys)

@@ -5,12 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.operators.joins import balanced_join
+from tallymill.operators.joins import balanced_join, count_for_pairing, tiled_join
 from tallymill.operators.ranking import first_rows
 from tallymill.plans.music import schema
 from tallymill.plans.music.warehouse import Warehouse
-from tallymill.runtime.parallel import run_together
-from tallymill.runtime.scratch import materialize
 from tallymill.sources.json import read_json_records, write_json_records
 from tallymill.sources.tables import Results
 
@@ -67,18 +65,18 @@ def _describe(songs: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Genres and countries are combined per artist first, so the large song table takes part in a single join.
 
     Every stored song has its artist. Both joins can multiply an artist's rows, so both are salted by their output.
+    One sketch of each stored table's artist ids tells how, so nothing is stored in between.
     """
     artists, by = warehouse.read(schema.ARTISTS), ["artist_id"]
-
-    def listed(own: DataFrame, mapping: schema.Table, members: schema.Table, name: str) -> DataFrame:
-        named = balanced_join(warehouse.read(mapping), warehouse.read(members).select(*members.key, name), members.key)
-        return materialize(own.join(named.select(*by, name), by, "left"))
-
-    genres, countries = run_together(
-        warehouse.spark,
-        lambda: listed(artists.select(*by, "artist_name"), schema.ARTIST_GENRES, schema.GENRES, "fav_genre"),
-        lambda: listed(artists.select(by), schema.ARTIST_COUNTRIES, schema.COUNTRIES, "country"),
-    )
-    profiles = materialize(balanced_join(genres, countries, by, many_to_many=True))
-    described = balanced_join(songs.select(*by, "track_id", *_SONG_COLUMNS), profiles, by, many_to_many=True)
-    return described.select(CATALOG_COLUMNS)
+    artist_genres, artist_countries = warehouse.read(schema.ARTIST_GENRES), warehouse.read(schema.ARTIST_COUNTRIES)
+    n_songs, n_genres, n_countries = count_for_pairing([songs, artist_genres, artist_countries], by)
+
+    def listed(own: DataFrame, mapping: DataFrame, members: schema.Table, name: str) -> DataFrame:
+        named = balanced_join(mapping, warehouse.read(members).select(*members.key, name), members.key)
+        return own.join(named.select(*by, name), by, "left")
+
+    genres = listed(artists.select(*by, "artist_name"), artist_genres, schema.GENRES, "fav_genre")
+    countries = listed(artists.select(by), artist_countries, schema.COUNTRIES, "country")
+    profiles = tiled_join(genres, countries, by, n_genres, n_countries)
+    songs = songs.select(*by, "track_id", *_SONG_COLUMNS)
+    return tiled_join(songs, profiles, by, n_songs, n_genres.times(n_countries)).select(CATALOG_COLUMNS)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallymill.operators import cleaning, joins, merging, ranking
 from tallymill.operators.constraints import ConstraintViolation, Rules, require_clean, violation_report
+from tallymill.operators.frequent_keys import frequent_keys, key_hash
 from tallymill.runtime.sizes import ROWS_PER_TASK_SETTING, small_table
 from tests.support import NAN, assert_same_rows
 
@@ -75,6 +76,14 @@ def test_a_key_is_split_by_its_pairs_even_if_neither_side_has_many_rows(spark, c
     assert sum(sizes) == 199**2 and max(sizes) < sum(sizes) / 4
 
 
+def test_a_sketch_finds_a_hot_key_and_a_sample_one_that_hides_among_very_many(spark):
+    rows = spark.range(0, 1_500_000, 1, 2).selectExpr("if(id % 3 = 0, -1, if(id % 7500 = 1, -2, id)) AS key")
+    hot, hidden = (row[0] for row in spark.range(-1, -3, -1).select(key_hash(["id"])).collect())
+    sketched, sampled = frequent_keys(rows, ["key"]), frequent_keys(rows, ["key"], resolution=50)
+    assert list(sketched.listed) == [hot] and abs(sketched.of(hot) - 500_000) <= sketched.others >= 200
+    assert set(sampled.listed) == {hot, hidden} and sampled.of(hidden) == pytest.approx(200, rel=0.5)
+
+
 def test_chained_lookups_read_their_table_once(spark, as_if_large, results):
     rows = results.write("rows", skewed(spark, 300, "id").selectExpr("id", *(f"key AS {name}" for name in "abcd")))
     table = spark.range(11).selectExpr("id", "-id")
