@@ -8,7 +8,7 @@ them the trees, do not depend on how the rows are divided.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import astuple, dataclass, fields, replace
 from functools import partial, reduce
 from types import SimpleNamespace
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tallymill.learning.features import FeatureSpace
 from tallymill.learning.growth import Frontier, Growth, Members, graft
-from tallymill.learning.passes import finish_subtrees, grow_tops, spread_blocks
+from tallymill.learning.passes import finish_subtrees, grow_tops, spread_blocks, tree_code
 from tallymill.learning.scoring import apply_parts
 from tallymill.learning.trees import CellLayout, Cuts, Trees
 from tallymill.runtime.arrays import arrow_schema
@@ -169,7 +169,7 @@ def _rounds(blocks: RDD, teams: Sequence[_Team], space: FeatureSpace, n_rounds:
             parts = [(team.trial, team.first, number, *trees, values[0]) for team, trees, values in grown]
             yield parts
 
-            records = records.map(partial(_with_new_margins, parts, layout))
+            records = records.mapPartitions(tree_code(_Team).task(partial(_with_new_margins, parts, layout)))
             cached.append(records.persist(StorageLevel.MEMORY_AND_DISK_DESER))
             if (number + 1) % _TREES_PER_CHECKPOINT == 0:
                 records.checkpoint()
@@ -190,19 +190,20 @@ def _derivatives(teams: Sequence[_Team], with_counts: bool, record: tuple) -> It
         if team.trial == trial:
             probability = 0.5 + 0.5 * np.tanh(0.5 * margins[team.first :][: len(team.settings)])
             amounts = np.ones((2 + with_counts, *probability.shape), np.float32)
-            amounts[:2] = np.rint(np.array([probability - labels, probability * (1 - probability)]) / _GRAIN) * _GRAIN
+            slope, curvature = probability - labels, np.maximum(probability * (1 - probability), _GRAIN)
+            amounts[:2] = np.rint(slope / _GRAIN) * _GRAIN, np.rint(curvature / _GRAIN) * _GRAIN
             roots, rows = np.indices(probability.shape).reshape(2, -1)
             yield key, Members(cells, rows, roots, amounts.reshape(len(amounts), -1))
 
 
-def _with_new_margins(parts: Sequence[tuple], layout: CellLayout, record: tuple) -> tuple:
-    own_trial, labels, cells, margins = record
-    margins = margins.copy()
-    for trial, first, _, cuts, lefts, values in parts:
-        if trial == own_trial:
-            steps = values.take(Trees(cuts, lefts).leaves(cells, layout))
-            margins[first:][: len(steps)] += steps
-    return own_trial, labels, cells, margins
+def _with_new_margins(parts: Sequence[tuple], layout: CellLayout, records: Iterable[tuple]) -> Iterator[tuple]:
+    for own_trial, labels, cells, old_margins in records:
+        margins = old_margins.copy()
+        for trial, first, _, cuts, lefts, values in parts:
+            if trial == own_trial:
+                steps = values.take(Trees(cuts, lefts).leaves(cells, layout))
+                margins[first:][: len(steps)] += steps
+        yield own_trial, labels, cells, margins
 
 
 def _worth(sums: np.ndarray, l1: np.ndarray, l2: np.ndarray) -> np.ndarray:

@@ -169,7 +169,7 @@ def test_selection_reports_each_grids_winner_and_chooses_by_validation(spark, od
     assert len(board) == 4
     for row in board.itertuples():
         assert [row.n_train, row.n_validation, row.n_test] == split_sizes(n_people, row.test_percent)
-        folder = results.subfolder(f"split_{row.test_percent}/{row.model}")
+        folder = results.subfolder(f"{row.model}/split_{row.test_percent}")
         winner = FEW_CANDIDATES[row.model].candidates[row.candidate - 1]
         assert Classifiers.load(folder.subfolder("best_model")).candidates == {1: winner}
         own = predictions[(predictions.scheme == str(row.test_percent)) & (predictions.model == row.model)]
