@@ -26,8 +26,8 @@ from tallymill.llm.words import plain_words
 from tallymill.runtime.scratch import materialize
 
 SEGMENT_WORDS = 32
-# A shorter question or answer, such as "yes", would retrieve everything. It is only verified.
-MIN_INDEXED_WORDS = 4
+# A shorter answer, such as "yes", would retrieve everything. Its item is retrieved by the question, if there is one.
+_TELLING_ANSWER_WORDS = 4
 # BM25's customary saturation and length normalisation.
 _K1, _B = 1.2, 0.75
 _PARTS = "shard int, items binary, terms array<long>, counts array<long>, n_segments long, n_words long"
@@ -72,7 +72,7 @@ class BenchmarkIndex:
         answer_column: str | None = None,
         shard_bytes: int = 200_000,
     ) -> BenchmarkIndex:
-        """Index every distinct item. Null texts count as empty, and other columns are ignored."""
+        """Index every distinct item, however short. Null texts count as empty, and other columns are ignored."""
         distinct = items.select(
             F.coalesce(as_column(id_column).cast("long"), F.lit(NO_ID)).alias("id"),
             F.array(text_of(question_column), text_of(answer_column or F.lit(None))).alias("fields"),
@@ -135,7 +135,7 @@ def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _postings(items: Items) -> tuple[np.ndarray, ...]:
     """The vocabulary, each segment's item, and the segment, term and count of each posting."""
     lengths = np.diff(items.offsets)
-    lengths[lengths < MIN_INDEXED_WORDS] = 0
+    lengths[1::2] *= (lengths[1::2] >= _TELLING_ANSWER_WORDS) | (lengths[::2] == 0)
     n_segments, fields = -(-lengths // SEGMENT_WORDS), owners_of(lengths)
     segments = offsets_of(n_segments)[fields] + ranges(0, lengths) * n_segments[fields] // lengths[fields]
     vocabulary, terms = np.unique(items.words[ranges(items.offsets[:-1], lengths)].view(np.int64), return_inverse=True)

@@ -38,19 +38,19 @@ class Evidence:
     ``min_score`` is the BM25 threshold, as a share of a verbatim segment's score. An overlap is the share of a
     question's or answer's words inside runs of ``run_words`` (or of all its words, if fewer) that the document has.
     A missing question or answer has a null overlap and is not required. ``min_answer_overlap=0`` also reports
-    questions that leaked without their answer.
+    questions that leaked without their answer. However long a question or answer is, ``enough_words`` of it suffice.
     """
 
     min_score: float = 0.4
     run_words: int = 5
     min_question_overlap: float = 0.5
     min_answer_overlap: float = 0.5
+    enough_words: int = 50
 
-    def confirms(self, question: float | None, answer: float | None) -> bool:
-        """Whether these overlaps suffice."""
-        return (question is None or question >= self.min_question_overlap) and (
-            answer is None or answer >= self.min_answer_overlap
-        )
+    def confirms(self, n_found: Sequence[int], n_words: Sequence[int]) -> bool:
+        """Whether it suffices to find so many of the words of a question and of its answer."""
+        fields = zip(n_found, n_words, (self.min_question_overlap, self.min_answer_overlap), strict=True)
+        return all(found >= min(share * words, self.enough_words) for found, words, share in fields)
 
 
 def find_leaks(
@@ -111,8 +111,10 @@ def _verified(words: Words, shards: Sequence[Shard], evidence: Evidence) -> Iter
         for row, best_scores in retrieved.items():
             document = _Runs(hashes[words.offsets[row] : words.offsets[row + 1]], evidence.run_words)
             for item, score in best_scores.items():
-                overlaps = [document.share_of(shard.items.field(field)) for field in (2 * item, 2 * item + 1)]
-                if evidence.confirms(*overlaps):
+                fields = [shard.items.field(field) for field in (2 * item, 2 * item + 1)]
+                n_found, n_words = list(map(document.count_found, fields)), list(map(len, fields))
+                if evidence.confirms(n_found, n_words):
+                    overlaps = (found / n if n else None for found, n in zip(n_found, n_words, strict=True))
                     yield row, shard.items.ids[item], score, *overlaps
 
 
@@ -132,9 +134,9 @@ class _Runs:
         self._run_words = run_words
         self._of_length = cache(lambda n: np.sort(gram_hashes(words, n)))
 
-    def share_of(self, field: np.ndarray) -> float | None:
+    def count_found(self, field: np.ndarray) -> int:
         if not len(field):
-            return None
+            return 0
         n = min(self._run_words, len(field))
         is_found = places_in(self._of_length(n), gram_hashes(field, n)) >= 0
-        return float((np.convolve(is_found, np.ones(n)) > 0).mean())
+        return np.count_nonzero(np.convolve(is_found, np.ones(n)))

@@ -13,6 +13,8 @@ from tallymill.llm.batches import lists_by_owner, offsets_of, owners_of, ranges,
 # An odd multiplier (2^64 over the golden ratio) and its inverse, for polynomial hashes modulo 2^64.
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE_BASE = pow(_BASE, -1, 2**64)
+# Where scripts without spaces begin and end, by the first two of a character's three UTF-8 bytes.
+_UNSPACED_BLOCKS = (0xE0B8, 0xE0BC, 0xE381, 0xEA80)
 _LOW_BYTES = np.array([2 ** (8 * n) - 1 for n in range(9)], np.uint64)
 
 
@@ -128,7 +130,8 @@ def plain_words(column: pa.Array) -> Words:
     """Lower-cased words without punctuation. Lower-casing keeps the number of code points, so offsets still hold.
 
     Beyond ASCII, the signs of Latin-1 (U+0080 to U+00BF), general punctuation (U+2000 to U+203F) and ideographic
-    punctuation (U+3000 to U+303F) separate words; every other character counts as a letter.
+    punctuation (U+3000 to U+303F) separate words; every other character counts as a letter. Thai, Lao, kana and
+    ideographs are written without spaces, so a word also ends between two of those.
     """
     texts = Texts.of(pc.utf8_lower(column))
     data = texts.data
@@ -137,7 +140,10 @@ def plain_words(column: pa.Array) -> Words:
     marks = np.flatnonzero((data == 0xE2) | (data == 0xE3))
     marks = marks[data[marks + 1] == 0x80]
     in_word[np.concatenate([signs, signs + 1, marks, marks + 1, marks + 2])] = False
-    return texts.split(in_word)
+    wide = np.flatnonzero(data >= 0xE0)
+    blocks = data[wide].astype(np.int32) << 8 | data[wide + 1]
+    unspaced = wide[np.searchsorted(_UNSPACED_BLOCKS, blocks, "right") % 2 == 1]
+    return texts.split(in_word, cuts=unspaced[1:][np.diff(unspaced) == 3])
 
 
 def mixed(values: np.ndarray) -> np.ndarray:

@@ -73,6 +73,14 @@ def test_questions_and_answers_are_verified_apart(spark):
     assert_same_rows(with_bare_questions.drop("score"), [*leaks, (101, 7, 1.0, 0.0)])
 
 
+def test_short_items_scripts_without_spaces_and_long_parts_of_an_item_are_found(spark):
+    long_item, unspaced = words("long", 400), "水在标准大气压下的沸点是多少摄氏度"
+    index = index_of(spark, [(1, "Who wrote Emma?", None), (2, f"{unspaced}？", None), (3, " ".join(long_item), None)])
+    texts = ["who wrote emma", f"请问{unspaced}呢", " ".join(long_item[100:280]), "emma wrote who 水在"]
+    docs = documents(spark, [(n, f"{prose(n, 40)} {text} {prose(-n, 9)}") for n, text in enumerate(texts, 1)])
+    assert_same_rows(find_leaks(docs, index).select("doc_id", "item_id"), [(1, 1), (2, 2), (3, 3)])
+
+
 def test_a_saved_index_finds_the_same_leaks(spark, tmp_path):
     index_of(spark, [(n, prose(n, 20), None) for n in range(9)], shard_bytes=600).save(str(tmp_path))
     docs = documents(spark, [(n, f"{prose('before', n)} {prose(n, 20)}") for n in range(12)])
@@ -84,10 +92,10 @@ def test_odd_rows_odd_items_and_a_very_long_text(spark):
     item = prose("item", 12)
     index = index_of(spark, [(1, item, None), (1, item, None), (None, item, ""), (2, None, None), (3, "twice", None)])
     docs = documents(spark, [*ODD_ROWS, (1, f"{prose(1, 300_000)} {item}"), (None, item), (9004, item), (9004, item)])
-    expected = [(doc_id, item_id) for doc_id in (1, None, 9004, 9004) for item_id in (1, None)]
+    expected = [(doc_id, item_id) for doc_id in (1, None, 9004, 9004) for item_id in (1, None)] + [(9004, 3)] * 2
     assert_same_rows(find_leaks(docs, index).select("doc_id", "item_id"), expected)
     kept = drop_leaking_documents(docs, index).collect()
-    assert_same_rows([row[:2] for row in kept], ODD_ROWS)
+    assert_same_rows([row[:2] for row in kept], [row for row in ODD_ROWS if row[1] != "twice"])
     assert_extras_survive(kept)
 
 
