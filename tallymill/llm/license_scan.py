@@ -24,6 +24,8 @@ from tallymill.llm.license_templates import TEMPLATES, Template
 from tallymill.runtime.sizes import TooLargeError, small_table
 
 MAX_TEMPLATE_CHARS = 2_000_000
+# Two matches are of one statement if they begin within this percentage of its length of each other.
+_SAME_PLACE = 80
 
 
 @dataclass(frozen=True)
@@ -71,9 +73,9 @@ def find_licenses(
     """One row per id and license found: ``doc_id``, ``license``, ``wording``, ``containment`` and an ``excerpt``.
 
     Words are runs of letters and digits, in lower case. A template matches where at least ``min_containment`` of its
-    distinct shingles occur in a stretch of about twice its length. Among templates of one wording only the highest
-    containment counts, and all that tie for it stay. Templates shorter than a shingle match nothing; all together may
-    have ``MAX_TEMPLATE_CHARS``, which bounds the broadcast.
+    distinct shingles occur in a stretch of about twice its length. Where templates of one wording match at the same
+    place, only the highest containment counts, and all that tie for it stay. Templates shorter than a shingle match
+    nothing; all together may have ``MAX_TEMPLATE_CHARS``, which bounds the broadcast.
 
     Whole texts are scanned. Null and empty texts, texts without a license and empty tables give no rows. Rows with the
     same id, null included, are reported together. Other columns are ignored.
@@ -89,19 +91,26 @@ def find_licenses(
     def shingles(words: Column) -> Column:
         return _each_shingle(words, banding, lambda *parts: F.concat_ws(" ", *parts))
 
-    wanted = known.select("template", "license", "wording", F.array_distinct(shingles(F.col("words"))).alias("wanted"))
+    wanted = known.select(
+        "template",
+        "license",
+        "wording",
+        F.max(F.size("words")).over(Window.partitionBy("wording")).alias("wording_words"),
+        F.array_distinct(shingles(F.col("words"))).alias("wanted"),
+    )
     n_found = F.size(F.array_intersect("wanted", shingles(F.col("words"))))
     matches = (
         excerpts.join(F.broadcast(wanted), "template")
         .withColumn("words", opaque(F.split("excerpt", " ")))
         .withColumn("containment", opaque(n_found / F.size("wanted")))
         .where(F.col("containment") >= min_containment)
-        .groupBy("doc_id", "license", "wording")
-        .agg(F.max(F.struct("containment", "wording", "excerpt")).alias("best"))
+        .withColumn("place", F.floor(100 * (F.col("position") / F.col("wording_words"))))
+        .select("doc_id", "license", "wording", "containment", "excerpt", "place")
     )
-    rank = F.rank().over(Window.partitionBy("doc_id", "wording").orderBy(F.desc("best.containment")))
-    closest = matches.withColumn("rank", rank).where("rank = 1").groupBy("doc_id", "license")
-    return closest.agg(F.max("best").alias("best")).select(
+    nearby = Window.partitionBy("doc_id", "wording").orderBy("place").rangeBetween(-_SAME_PLACE, _SAME_PLACE)
+    closest = matches.withColumn("highest", F.max("containment").over(nearby)).where("containment = highest")
+    best = F.max(F.struct("containment", "wording", "excerpt")).alias("best")
+    return closest.groupBy("doc_id", "license").agg(best).select(
         "doc_id", "license", "best.wording", "best.containment", "best.excerpt"
     )
 
@@ -163,4 +172,5 @@ def _retrieve(texts: DataFrame, index: DataFrame, banding: Banding) -> DataFrame
     origin = F.greatest(F.col("start") - F.col("piece_start") - margin, F.lit(0))
     excerpt = F.slice("words", origin - origin % margin + 1, F.col("template_words") + 3 * margin + banding.stride)
     found = windows.join(F.broadcast(index), collides)
-    return found.select("doc_id", "template", F.array_join(excerpt, " ").alias("excerpt")).distinct()
+    by_excerpt = found.groupBy("doc_id", "template", F.array_join(excerpt, " ").alias("excerpt"))
+    return by_excerpt.agg(F.min(F.col("start") - F.col("piece_start")).alias("position"))

@@ -44,6 +44,15 @@ def test_edited_statements_get_their_exact_containment(spark):
     assert_same_rows(found.select("doc_id", "license", "containment"), expected)
 
 
+def test_an_edited_statement_is_not_hidden_by_an_intact_sibling_elsewhere(spark):
+    terms = words("terms", 100)
+    first, second = (" ".join([*terms[:50], name, *terms[50:]]) for name in ("first", "second"))
+    templates = [Template("one", "shared", first), Template("two", "shared", second)]
+    rows = [(1, f"{first} {prose(1, 2000)} {second.replace(terms[20], 'changed')}"), (2, f"{first} {prose(1, 2000)}")]
+    found = find_licenses(documents(spark, rows), templates).select("doc_id", "license")
+    assert_same_rows(found, [(1, "one"), (1, "two"), (2, "one")])
+
+
 def test_odd_rows_ties_and_a_very_long_text(spark):
     rows = [*ODD_ROWS, (1, prose(1, 150_000) + " All rights reserved"), *[(None, "CC BY 4.0 or CC BY-SA 4.0")] * 2]
     found = find_licenses(documents(spark, rows)).select("doc_id", "license")
