@@ -27,6 +27,12 @@ _FURNITURE_NAMES = frozenset(
     "contentinfo cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice pagination "
     "popup promo related replies reply share sidebar social sponsor sponsored subscribe".split()
 )
+# Parts that say what shape or place a piece of furniture has, or whose it is, as in "ad-slot" and "site-footer".
+_SHAPES = frozenset(
+    "area articles bar block body bottom box buttons col column container content form global google inline inner item "
+    "items left links list main media page panel post posts primary reader right section side signup site slot stories "
+    "text thread top unit user widget wrap wrapper".split()
+)
 # Parts of names that only describe a layout or a topic, as in "with-sidebar" and "tag-cookies".
 _DESCRIPTIONS = frozenset("category has no tag with".split())
 # An element with a top heading, and paragraphs with over this share of a page's unlinked words, wraps the article.
@@ -41,17 +47,22 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_SELF_CLOSING = re.compile(r"""(?:\A|[\s"'])/\Z""")
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
 class Context(NamedTuple):
-    """Where in the page a token stands. ``article`` numbers the outermost article elements from 1; 0 is outside."""
+    """Where in the page a token stands. ``article`` numbers the outermost article elements from 1; 0 is outside.
+
+    An element ``is_suspect`` if furniture is only a part of its name, which may as well name a topic: "related-work".
+    """
 
     element: str = ""
     block: str = "body"
     in_link: bool = False
     article: int = 0
     is_furniture: bool = False
+    is_suspect: bool = False
 
 
 class Token(NamedTuple):
@@ -101,10 +112,11 @@ def _wrappers(tokens: list[Token], furniture: dict[int, int | None]) -> frozense
 
     A page that shows an article element or a top heading outside its furniture has none.
     """
-    if any(not token.context.is_furniture and token.feature in ("<article>", "<h1>") for token in tokens):
+    title = min({token.feature for token in tokens} & {"<h1>", "<h2>", "<h3>"}, default=None)
+    if any(not token.context.is_furniture and token.feature in ("<article>", title) for token in tokens):
         return frozenset()
-    n_titles = [0, *accumulate(token.feature == "<h1>" for token in tokens)]
-    n_words = [0, *accumulate(token.count * token.feature.startswith("p ") for token in tokens)]
+    n_titles = [0, *accumulate(token.feature == title for token in tokens)]
+    n_words = [0, *accumulate(token.count * token.feature.startswith(("p ", "suspect ")) for token in tokens)]
     least = _WRAPPER_SHARE * sum(token.count for token in tokens if not token.is_tag and not token.context.in_link)
     extents = ((start, len(tokens) if end is None else end) for start, end in furniture.items())
     return frozenset(
@@ -116,7 +128,8 @@ def _words(source: str, context: Context) -> Token:
     text = unescape(_OVERLONG_REFERENCE.sub("\ufffd", source)) if "&" in source else source
     count = len(text.split())
     length = "short" if count < 5 else "medium" if count < 20 else "long"
-    return Token(f"{'a' if context.in_link else context.block} {length}", count, text, context)
+    place = "a" if context.in_link else "suspect" if context.is_suspect else context.block
+    return Token(f"{place} {length}", count, text, context)
 
 
 class _OpenElements:
@@ -139,11 +152,12 @@ class _OpenElements:
         if (block == "p" and name in BLOCKS and name != "br") or (block == name and name in _CLOSED_BY_THEIR_LIKE):
             self.close(block, position)
         outer = self.context
-        if name in _EMPTY or (attributes.endswith("/") and name != "a"):
+        if name in _EMPTY or (_SELF_CLOSING.search(attributes[-2:]) and name != "a"):
             return outer
         starts_article = name == "article" and not outer.article
         self._n_articles += starts_article
-        if position not in self._wrappers and _is_furniture(name, attributes, outer):
+        is_furniture, is_suspect = _signs(name, attributes, outer)
+        if is_furniture and position not in self._wrappers:
             self.furniture[position] = None
         self.context = Context(
             name,
@@ -151,6 +165,7 @@ class _OpenElements:
             outer.in_link or name == "a",
             self._n_articles if starts_article else outer.article,
             name not in ("html", "body", "main") and (outer.is_furniture or position in self.furniture),
+            name not in ("html", "body", "main", "article") and (outer.is_suspect or is_suspect),
         )
         self._outer.append((position, outer))
         self._n_open[name] += 1
@@ -168,14 +183,19 @@ class _OpenElements:
         return closed
 
 
-def _is_furniture(name: str, attributes: str, outer: Context) -> bool:
-    """Whether an element says that it is hidden or no part of an article. An article's own header holds its title."""
-    signs = {name} & _FURNITURE
+def _signs(name: str, attributes: str, outer: Context) -> tuple[bool, bool]:
+    """Whether an element says that it is hidden or no part of an article, and whether it hints at that.
+
+    An article's own header holds its title.
+    """
+    harmless, is_suspect = {"header"} if outer.article else set(), False
     for attribute, value in _ATTRIBUTE.findall(attributes.lower()):
         if attribute == "hidden" or (attribute == "style" and "display:none" in value.replace(" ", "")):
-            return True
+            return True, False
         if attribute in ("class", "id", "role"):
-            for parts in (re.findall("[a-z]+", label) for label in value.split()):
-                if _DESCRIPTIONS.isdisjoint(parts):
-                    signs.update(_FURNITURE_NAMES.intersection(parts))
-    return bool(signs - {"header"} if outer.article else signs)
+            for parts in (set(re.findall("[a-z]+", label)) - harmless for label in value.split()):
+                if parts & _FURNITURE_NAMES and _DESCRIPTIONS.isdisjoint(parts):
+                    if parts - _FURNITURE_NAMES <= _SHAPES:
+                        return True, False
+                    is_suspect = True
+    return name in _FURNITURE and name not in harmless, is_suspect

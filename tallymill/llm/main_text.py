@@ -3,7 +3,8 @@
 Every word scores positive and every tag negative, by how often its kind lies in the main text of labelled pages. One
 linear scan finds the contiguous region with the highest total. Elements that declare themselves menus, adverts, forms
 or the like score nothing and give no text, so one in mid-article neither splits the region nor enters it. One that
-holds the page's title and most of its prose is a mere wrapper, and is looked into.
+holds the page's title and most of its prose is a mere wrapper, and is looked into. Where a name only hints at such a
+role, the words under it are a kind of their own, with a learned weight.
 """
 
 from __future__ import annotations
@@ -117,7 +118,7 @@ def _weight(zone: str, feature: str, n_main: int, n_all: int) -> float:
     elif is_tag:
         prior = 0.9 if feature.strip("</>") in _PROSE_TAGS else 0.1
     else:
-        prior = 0.1 if feature.startswith("a ") else 0.6
+        prior = 0.1 if feature.startswith(("a ", "suspect ")) else 0.6
     share = min(max((n_main + _PRIOR_TOKENS * prior) / (n_all + _PRIOR_TOKENS), _MIN_SHARE), 1 - _MIN_SHARE)
     return math.log(share) if is_tag else -math.log(1 - share)
 

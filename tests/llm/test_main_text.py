@@ -69,6 +69,21 @@ def test_an_article_inside_seeming_furniture_is_found(layout):
     assert main_text(page, TokenWeights()) == f"Title {prose(1, 60)}"
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<h1>Site</h1><article class='post comments-open'><p>{}<p>{}<p>{}</article>",
+        "<form><nav><a>Home</a></nav><h2>{}</h2><p>{}<p>{}</form>",
+        "<article><h2 id=social-history>{}</h2><span class=hljs-comment>{}</span><section id=related-work>{}</article>",
+        "<p>{}<p>{}<div class=ad data-u=/x/>buy this</div><p>{}</p><div class=acme-promo>and buy this as well</div>",
+    ],
+    ids=["state in a name", "second-level title", "topics in names", "slash in a value"],
+)
+def test_a_name_that_only_hints_at_furniture_deletes_nothing_of_an_article(layout):
+    parts = [prose(n, 60) for n in range(3)]
+    assert main_text(layout.format(*parts), TokenWeights()) == " ".join(parts)
+
+
 def test_long_comments_with_a_heading_stay_furniture():
     page = f"<h1>Title</h1><p>{prose(1, 30)}</p><div id=comments><h1>Replies</h1><p>{prose(2, 300)}</div>"
     assert main_text(page, TokenWeights()) == f"Title {prose(1, 30)}"
