@@ -28,7 +28,10 @@ _LEAST_MASS = 1e-3
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The ``weights`` of at most ``N_SLOTS`` hashed features, the chain's two terms, and the score's logistic curve."""
+    """The ``weights`` of at most ``N_SLOTS`` hashed features, the chain's two terms, and the score's logistic curve.
+
+    The curve runs from ``floor`` to ``ceiling``: how often texts without and with toxic words are labelled toxic.
+    """
 
     slots: np.ndarray
     weights: np.ndarray
@@ -36,6 +39,8 @@ class ToxicityModel:
     coupling: float
     intercept: float = 0.0
     slope: float = 1.0
+    floor: float = 0.0
+    ceiling: float = 1.0
 
     def marginals(self, features: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Each word's chance of being toxic."""
@@ -70,7 +75,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "te
         firsts, lasts = words.runs(marginals >= 0.5)
         owners = np.searchsorted(words.offsets, firsts, "right") - 1
         start, end = words.texts.code_points(owners, np.stack([words.starts[firsts], words.ends[lasts]]))
-        scores = logistic(model.intercept + model.slope * toxic_mass(marginals, words.offsets))
+        chances = logistic(model.intercept + model.slope * toxic_mass(marginals, words.offsets))
+        scores = model.floor + (model.ceiling - model.floor) * chances
         spans = lists_by_owner(owners, len(column), structs({"start": start, "end": end}))
         # Rounding hides the last bits, which depend on where in its batch a text lies.
         return structs({"toxicity": scores.round(9), "toxic_spans": spans})

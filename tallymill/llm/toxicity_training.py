@@ -26,8 +26,10 @@ from tallymill.runtime.arrays import ArraySums
 from tallymill.runtime.parallel import task_slots
 from tallymill.runtime.scratch import materialize
 
-# A marker occurs in several toxic texts, hardly in clean ones, and is not far behind the best marker of its text.
-_MIN_TOXIC_TEXTS, _MIN_PRECISION, _MIN_SHARE_OF_BEST = 2, 0.9, 0.35
+# A marker occurs in several toxic texts, is about as reliable as any feature, and is not far behind its text's best.
+_MIN_TOXIC_TEXTS, _SHARE_OF_BEST_PRECISION, _MIN_SHARE_OF_BEST = 2, 0.9, 0.35
+# So many clean texts are added when looking for the most reliable feature, which keeps lucky rare ones from winning.
+_DOUBT = 10
 # A feature of clean words alone gets a weight from this many occurrences.
 _MIN_OCCURRENCES = 10
 _NEWTON_STEPS = 100
@@ -57,10 +59,10 @@ def sample_examples(
 
 
 def infer_spans(examples: DataFrame) -> DataFrame:
-    """Turn the stored ``text`` and ``is_toxic`` of a sample into ``text`` and the ``spans`` of its toxic words.
+    """Add to the stored ``text`` and ``is_toxic`` of every row of a sample the ``spans`` of its toxic words.
 
-    Clean texts have none. In a toxic text, they are the words with the features that best set toxic texts apart. A
-    toxic text without any such word is left out, since nothing says where its toxicity lies.
+    They are the words with the features that best set toxic texts apart. Labels may be imperfect, so a feature is
+    measured against the most reliable one, and a text with one of the strongest gets spans whatever its label.
     """
 
     def count(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
@@ -73,8 +75,7 @@ def infer_spans(examples: DataFrame) -> DataFrame:
 
     totals = ArraySums(examples).run(count, 3 * N_SLOTS)
     n_clean, n_toxic, presence = (totals.get(key, np.zeros(N_SLOTS)) for key in range(3))
-    is_marker = (n_toxic >= _MIN_TOXIC_TEXTS) & (n_toxic >= _MIN_PRECISION * (n_toxic + n_clean))
-    strengths = (presence * is_marker).astype(np.float32)
+    strengths = (presence * _is_marker(n_toxic, n_toxic + n_clean)).astype(np.float32)
 
     def mark(column: pa.Array) -> pa.StructArray:
         words = plain_words(column)
@@ -82,21 +83,27 @@ def infer_spans(examples: DataFrame) -> DataFrame:
         np.maximum.at(best, owners[strength > 0], strength[strength > 0])
         marked = np.flatnonzero(strength > _MIN_SHARE_OF_BEST * best[owners])
         start, end = words.texts.code_points(owners[marked], np.stack([words.starts[marked], words.ends[marked]]))
-        return structs({"spans": lists_by_owner(owners[marked], len(column), structs({"start": start, "end": end}))})
+        spans = lists_by_owner(owners[marked], len(column), structs({"start": start, "end": end}))
+        return structs({"spans": spans, "is_blatant": best > _MIN_SHARE_OF_BEST * strengths.max()})
 
-    suspect = examples.withColumn("suspect", F.when(F.col("is_toxic"), F.col("text")))
-    marked = with_text_findings(suspect, "suspect", mark, "spans array<struct<start: long, end: long>>")
-    return materialize(marked.where(~F.col("is_toxic") | (F.size("spans") > 0)).select("text", "spans"))
+    marked = with_text_findings(examples, "text", mark, "spans array<struct<start:long, end:long>>, is_blatant boolean")
+    spans = F.when(F.col("is_toxic") | F.col("is_blatant"), F.col("spans")).otherwise(F.array())
+    return materialize(marked.select("text", "is_toxic", spans.alias("spans")))
 
 
 def fit_toxicity_model(examples: DataFrame, penalty: float = 0.3, max_passes: int = 20) -> ToxicityModel:
     """Maximise the likelihood of a bounded sample of ``text`` with toxic ``spans``, less ``penalty`` |weights|^2 / 2.
 
     Spans count code points, and a word that touches one is toxic; null counts as no text or no spans. Without any
-    toxic word, the model calls everything clean.
+    toxic word, the model calls everything clean. The score is fitted to the column ``is_toxic`` if there is one, and
+    otherwise to whether a text has spans. A toxic text without spans has unknown tags, so it shapes only the score.
     """
-    labelled = examples.select(text_of("text").alias("text"), F.coalesce("spans", F.array()).alias("spans"))
-    blocks = materialize(labelled.mapInArrow(_encode, "arrays binary"))
+    spans = F.coalesce("spans", F.array())
+    is_toxic = F.col("is_toxic").eqNullSafe(True) if "is_toxic" in examples.columns else F.size(spans) > 0
+    labelled = examples.select(text_of("text").alias("text"), spans.alias("spans"), is_toxic.alias("is_toxic"))
+    has_tags = ~F.col("is_toxic") | (F.size("spans") > 0)
+    tagged, untagged = (labelled.where(own).mapInArrow(_encode, "arrays binary") for own in (has_tags, ~has_tags))
+    blocks = materialize(tagged)
     sums = ArraySums(blocks)
 
     def count(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
@@ -120,7 +127,15 @@ def fit_toxicity_model(examples: DataFrame, penalty: float = 0.3, max_passes: in
         return found[0][0] + penalty * (shift @ shift) / 2, (found[0][1:] + penalty * shift) * scale
 
     terms = origin + scale * minimise(objective, np.zeros(len(origin)), max_passes) if n_toxic else origin
-    return _calibrated(ToxicityModel(slots, terms[:-2].astype(np.float32), *terms[-2:].tolist()), blocks)
+    field = ToxicityModel(slots, terms[:-2].astype(np.float32), *terms[-2:].tolist())
+    return _calibrated(field, blocks.union(untagged)) if n_toxic else field
+
+
+def _is_marker(n_toxic: np.ndarray, n_texts: np.ndarray) -> np.ndarray:
+    most_reliable = (n_toxic / (n_texts + _DOUBT)).argmax()
+    precision = n_toxic[most_reliable] / max(n_texts[most_reliable], 1)
+    by_chance = np.minimum(2 * np.sqrt(n_texts * precision * (1 - precision)), precision * n_texts / 5)
+    return n_toxic >= np.maximum(_SHARE_OF_BEST_PRECISION * precision * n_texts - by_chance, _MIN_TOXIC_TEXTS)
 
 
 class _Block(NamedTuple):
@@ -130,6 +145,7 @@ class _Block(NamedTuple):
     words: np.ndarray
     tags: np.ndarray
     offsets: np.ndarray
+    is_toxic: np.ndarray
 
     def by_slot(self, amounts: np.ndarray) -> np.ndarray:
         by_word = np.bincount(self.words, amounts, self.features.shape[1])
@@ -159,8 +175,8 @@ def _encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tags = np.zeros(len(owners), bool)
         tags[ranges(firsts, np.maximum(beyond - firsts, 0))] = True
         _, examples, numbers = np.unique(words.hashes(), return_index=True, return_inverse=True)
-        features = word_features(words)[:, examples]
-        block = _Block(features.astype(np.int32), numbers.astype(np.int32), tags, words.offsets)
+        features, is_toxic = word_features(words)[:, examples], batch["is_toxic"].to_numpy(zero_copy_only=False)
+        block = _Block(features.astype(np.int32), numbers.astype(np.int32), tags, words.offsets, is_toxic)
         yield pa.record_batch({"arrays": [packed(block)]})
 
 
@@ -169,19 +185,26 @@ def _blocks(batch: pa.RecordBatch) -> Iterator[_Block]:
 
 
 def _calibrated(model: ToxicityModel, blocks: DataFrame) -> ToxicityModel:
-    """Fit the logistic curve from toxic mass to score, with a unit ridge towards the model's initial curve."""
+    """Fit the logistic curve from toxic mass to score, with a unit ridge towards the model's initial curve.
+
+    Whether a text's words are toxic is latent, and its label may say otherwise. How often it does gives the curve's
+    floor and ceiling, which are estimated in turn with the curve.
+    """
 
     def masses(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (block for batch in batches for block in _blocks(batch)):
             mass = toxic_mass(model.marginals(block.features[:, block.words], block.offsets), block.offsets)
-            yield pa.record_batch({"mass": mass.round(2), "is_toxic": toxic_mass(block.tags, block.offsets) > 0})
+            yield pa.record_batch({"mass": mass.round(2), "is_toxic": block.is_toxic})
 
     counts = blocks.mapInArrow(masses, "mass double, is_toxic boolean").groupBy("mass", "is_toxic").count().collect()
     mass, is_toxic, n_texts = np.array(sorted(counts), np.float64).reshape(-1, 3).T
     design, prior = np.stack([np.ones(len(mass)), mass]), np.array([model.intercept, model.slope])
-    curve = np.zeros(2)
+    curve, floor, ceiling = np.zeros(2), 0.1, 0.9
     for _ in range(_NEWTON_STEPS):
         chance = logistic(curve @ design)
-        gradient = design @ (n_texts * (chance - is_toxic)) + curve - prior
+        joint = np.array([1 - chance, chance]) * np.where(is_toxic, [[floor], [ceiling]], [[1 - floor], [1 - ceiling]])
+        expected = n_texts * joint / joint.sum(axis=0)
+        floor, ceiling = (expected @ is_toxic + [0.001, 0.999]) / (expected.sum(axis=1) + 1)
+        gradient = design @ (n_texts * chance - expected[1]) + curve - prior
         curve -= np.linalg.solve((design * n_texts * chance * (1 - chance)) @ design.T + np.eye(2), gradient) / 2
-    return replace(model, intercept=float(curve[0]), slope=float(curve[1]))
+    return replace(model, intercept=float(curve[0]), slope=float(curve[1]), floor=float(floor), ceiling=float(ceiling))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallymill.llm import queries
 from tallymill.llm.chain_field import forward_backward, minimise
 from tallymill.llm.toxicity import ToxicityModel, score_toxicity
-from tallymill.llm.toxicity_training import fit_toxicity_model, infer_spans, sample_examples
+from tallymill.llm.toxicity_training import _Block, fit_toxicity_model, infer_spans, sample_examples
 from tallymill.sources.tables import read_table
 from tests.llm.corpora import ODD_ROWS, assert_extras_survive, documents, prose, supplied
 
@@ -72,6 +72,25 @@ def test_labels_of_whole_documents_teach_the_same(spark):
     assert_tags_new_remarks(spark, fit_toxicity_model(infer_spans(examples)))
 
 
+def test_an_insult_that_is_labelled_four_times_in_five_is_learned_from_every_row(spark):
+    docs = documents(spark, [(n, remark(n)[0]) for n in range(600)])
+    labels = documents(spark, [(n, int(n % 3 == 0 and n % 5 > 0 or n == 1)) for n in range(600)], LABELS)
+    examples = infer_spans(sample_examples(docs, labels))
+    model = fit_toxicity_model(examples)
+    assert examples.count() == 600
+    assert_tags_new_remarks(spark, model)
+    insults = score_toxicity(docs.where("doc_id % 3 = 0"), model)
+    assert insults.agg(F.avg("toxicity")).first()[0] == pytest.approx(0.8, abs=0.05)
+
+
+def test_the_gradient_matches_finite_differences():
+    random = np.random.default_rng(0)
+    features, words, tags = random.integers(6, size=(3, 5)), random.integers(5, size=14), random.random(14) < 0.5
+    block, terms = _Block(features, words, tags, np.array([0, 6, 6, 14]), None), random.normal(size=8)
+    up, down = ([block.loss(np.arange(6), terms + by)[0] for by in sign * np.eye(8)] for sign in (1e-6, -1e-6))
+    assert np.allclose(block.loss(np.arange(6), terms)[1:], np.subtract(up, down) / 2e-6)
+
+
 def test_the_sample_keeps_its_bound_when_one_id_has_many_texts(spark):
     docs = documents(spark, [*((1, f"version {n:03d}") for n in range(300)), (1, None), (2, "other")])
     examples = sample_examples(docs, documents(spark, [(1, 1), (2, 0)], LABELS), max_documents=2)
