@@ -17,17 +17,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.numbers import ceil_div
-from tallymill.llm.batches import offsets_of, owners_of, places_in, ranges, run_starts, sliding_minima
+from tallymill.llm.batches import offsets_of, places_in, ranges, run_starts, sliding_minima
 from tallymill.llm.words import Texts, Words, gram_hashes, mixed, span_hashes
-from tallymill.runtime.arrays import arrow_schema
 from tallymill.runtime.parallel import shuffle_width
 
 # Consecutive windows from word ``start`` of a shard on. Up to ``crowd`` such rows have the same anchor.
 CANDIDATES = "anchor long, crowd long, id long, shard int, start int, fingerprints binary"
 # The ``n_windows`` from word ``start`` of a shard on are those from ``source_start`` of the source, under a smaller id.
-LINKS = ["source_shard", "source_start", "shard", "start", "n_windows"]
+LINKS = "source_shard int, source_start int, shard int, start int, n_windows int"
 
-_OUTCOMES = f"{CANDIDATES}, source_shard int, source_start int, n_windows int"
 _WINDOWS_PER_STRETCH = 64
 _STRETCHES_PER_GROUP = 20_000
 _GROUPS_PER_TASK = 8
@@ -86,17 +84,17 @@ def link_to_earlier(candidates: DataFrame, n_candidates: int, largest_crowd: int
     The source is the next smaller id in a block, not the smallest, so no place is the source for very many. A crowd of
     more than ``block_size`` is split over blocks. Windows that lead their block meet again, by their own fingerprint.
     """
-    spark, schema = candidates.sparkSession, arrow_schema(_OUTCOMES)
+    if block_size < 2:
+        raise ValueError("a block must hold two candidates or more")
+    spark = candidates.sparkSession
     n_tasks = max(math.ceil(n_candidates / _STRETCHES_PER_GROUP / _GROUPS_PER_TASK), shuffle_width(spark))
     n_groups = n_tasks * math.ceil(max(n_candidates, 1) / _STRETCHES_PER_GROUP / n_tasks)
     block = F.xxhash64("anchor", F.col("shard") % ceil_div(F.col("crowd"), block_size))
-    grouped = candidates.withColumn("group", F.pmod(block, n_groups).cast("int")).repartitionById(n_tasks, "group")
-    outcomes = grouped.groupBy("group").applyInArrow(lambda table: _link(table, block_size, schema), _OUTCOMES)
-
-    links = outcomes.where(F.col("n_windows").isNotNull()).select(LINKS)
+    dealt = candidates.withColumn("group", F.pmod(block, n_groups).cast("int")).repartitionById(n_tasks, "group")
+    links = dealt.groupBy("group").applyInArrow(_links, LINKS)
     if largest_crowd <= block_size:
         return links
-    leaders = outcomes.where(F.col("n_windows").isNull()).select(candidates.columns)
+    leaders = dealt.groupBy("group").applyInArrow(lambda table: _leaders(table, block_size), CANDIDATES)
     return links.union(link_to_earlier(leaders, n_candidates, math.ceil(largest_crowd / block_size), block_size))
 
 
@@ -125,41 +123,56 @@ def _needs_confirming(windows: np.ndarray, fingerprints: np.ndarray, ids: np.nda
     return is_needed.repeat(sizes)
 
 
-def _link(candidates: pa.Table, block_size: int, schema: pa.Schema) -> pa.Table:
-    candidates = candidates.sort_by([(name, "ascending") for name in ("id", "shard", "start")])
-    packed = Texts.of(candidates["fingerprints"].combine_chunks())
-    fingerprints, sizes = packed.data.view(np.int64), np.diff(packed.offsets) // 8
-    crowds, ids, shards = (candidates[name].to_numpy()[owners_of(sizes)] for name in ("crowd", "id", "shard"))
-    starts = ranges(candidates["start"].to_numpy(), sizes).astype(np.int32)
-
-    sources = _previous_holders(fingerprints, ids)
-    later = np.flatnonzero(sources >= 0)
-    shifts = starts[sources[later]] - starts[later]
-    firsts = join_links(shards[later], starts[later], np.ones_like(later), shards[sources[later]], shifts)
-    links = {
-        "source_shard": shards[sources[later[firsts]]],
-        "source_start": starts[sources[later[firsts]]],
-        "shard": shards[later[firsts]],
-        "start": starts[later[firsts]],
-        "n_windows": np.diff(firsts, append=len(later)).astype(np.int32),
-    }
-    leading = np.flatnonzero((sources < 0) & (crowds > block_size))
-    leaders = {
-        "anchor": fingerprints[leading],
-        "crowd": -(-crowds[leading] // block_size),
-        "id": ids[leading],
-        "shard": shards[leading],
-        "start": starts[leading],
-        "fingerprints": _as_binary(fingerprints[leading], np.ones_like(leading)),
-    }
-    return pa.concat_tables([schema.empty_table(), pa.table(links), pa.table(leaders)], promote_options="default")
+class _Meeting:
+    """The single windows of some candidates in the order of their ids, each with the place of its source or -1."""
+
+    def __init__(self, candidates: pa.Table):
+        candidates = candidates.sort_by([(name, "ascending") for name in ("id", "shard", "start")])
+        packed = Texts.of(candidates["fingerprints"].combine_chunks())
+        self.fingerprints, sizes = packed.data.view(np.int64), np.diff(packed.offsets) // 8
+        per_window = (candidates[name].to_numpy().repeat(sizes) for name in ("crowd", "id", "shard"))
+        self.crowds, self.ids, self.shards = per_window
+        self.starts = ranges(candidates["start"].to_numpy(), sizes).astype(np.int32)
+        self.sources = _previous_holders(self.fingerprints, self.ids)
+
+
+def _links(candidates: pa.Table) -> pa.Table:
+    met = _Meeting(candidates)
+    later = np.flatnonzero(met.sources >= 0)
+    shards, starts, sources = met.shards[later], met.starts[later], met.sources[later]
+    firsts = join_links(shards, starts, np.ones_like(later), met.shards[sources], met.starts[sources] - starts)
+    return pa.table(
+        {
+            "source_shard": met.shards[sources[firsts]],
+            "source_start": met.starts[sources[firsts]],
+            "shard": shards[firsts],
+            "start": starts[firsts],
+            "n_windows": np.diff(firsts, append=len(later)).astype(np.int32),
+        }
+    )
+
+
+def _leaders(candidates: pa.Table, block_size: int) -> pa.Table:
+    met = _Meeting(candidates.filter(candidates["crowd"].to_numpy() > block_size))
+    leading = np.flatnonzero(met.sources < 0)
+    return pa.table(
+        {
+            "anchor": met.fingerprints[leading],
+            "crowd": -(-met.crowds[leading] // block_size),
+            "id": met.ids[leading],
+            "shard": met.shards[leading],
+            "start": met.starts[leading],
+            "fingerprints": _as_binary(met.fingerprints[leading], np.ones_like(leading)),
+        }
+    )
 
 
 def _previous_holders(fingerprints: np.ndarray, ascending_ids: np.ndarray) -> np.ndarray:
     """For each window, the place of an equal one under the next smaller id that has any; -1 if there is none."""
     order = fingerprints.argsort(kind="stable")
-    is_first = np.append(True, np.diff(fingerprints[order]) != 0)
-    holders = np.flatnonzero(is_first | np.append(True, np.diff(ascending_ids[order]) != 0))
+    is_first = np.zeros(len(order), bool)
+    is_first[run_starts(fingerprints[order])] = True
+    holders = np.flatnonzero(is_first | (np.diff(ascending_ids[order], prepend=0) != 0))
     sources = np.empty_like(order)
     sources[order] = np.where(is_first[holders], -1, order[holders - 1]).repeat(np.diff(holders, append=len(order)))
     return sources
