@@ -3,6 +3,7 @@
 Suffixes are kept only at minimiser positions (see :mod:`tallymill.llm.sparse_suffixes`) and distributed by their first
 words. Those with the same surroundings are merged by an aggregation, so thousands of copies enter the sort once. For
 the rest, the surrounding words are fetched, sorted, compared with their neighbours and extended left and right.
+A crowd of suffixes with the same first words is sorted in several blocks, whose leading windows are then compared.
 """
 
 from __future__ import annotations
@@ -13,21 +14,23 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import opaque
-from tallymill.llm.batches import in_text_slices, lists_by_owner, offsets_of, owners_of, ranges, structs, text_slices
+from tallymill.functions.numbers import ceil_div
+from tallymill.llm.batches import covered, in_text_slices, offsets_of, owners_of, ranges, structs, text_slices
 from tallymill.llm.documents import KEY, KEY_COLUMNS, KeyedDocuments, text_of
 from tallymill.llm.sparse_suffixes import Passages, select_suffixes, shared_windows
-from tallymill.llm.words import Texts, Words, blank_separated
+from tallymill.llm.words import Texts, Words, blank_separated, span_hashes
 from tallymill.runtime.parallel import shuffle_width
 from tallymill.runtime.scratch import materialize
 
 _PLACE = [*KEY, "start", "end"]
 _SUFFIXES = f"{KEY_COLUMNS}, position int, start int, end int, head long, context long"
-_CONTEXTS = f"{KEY_COLUMNS}, position int, start int, end int, head long, words binary"
+_CONTEXTS = f"{KEY_COLUMNS}, start int, end int, position int, sort int, is_split boolean, words binary"
 _FINDINGS = f"{KEY_COLUMNS}, start int, end int, is_later boolean"
+_LEADERS = f"{KEY_COLUMNS}, start int, end int, window long"
 _CUTS = "text string, n_repeated_words long, n_removed_words long, removed array<struct<start: long, end: long>>"
 _HASH_BYTES = 8
 _BUCKETS_PER_PARTITION = 4
@@ -45,7 +48,7 @@ def remove_repeated_passages(
     Returns every row with what remains of its text, and with ``n_repeated_words`` (in passages that occur twice or
     more, first occurrences included), ``n_removed_words``, and the ``removed`` spans of the original in code points.
     Words lie between ASCII white space and are compared as written, by 64-bit hashes. No repeat is missed.
-    ``suffixes_per_sort`` bounds a task's memory: suffixes that have more look-alikes are spread window by window.
+    ``suffixes_per_sort`` bounds a task's memory: suffixes that have more look-alikes are sorted in blocks.
 
     A null, empty or short text is unchanged, and texts of any length are read whole. Rows equal in id and text are one
     document and fare alike; a null id comes last, and a tie in id is broken by a hash of the text. An empty table
@@ -53,23 +56,8 @@ def remove_repeated_passages(
     """
     documents = KeyedDocuments(docs, id_column, text_column)
     suffixes = _shared_suffixes(documents, passages)
-    contexts = materialize(_first_places(suffixes, ["head", "context"], "position"))
-    whole_repeats = _against_first(suffixes, contexts.where("is_repeated"), "context")
-
-    crowds = materialize(contexts.groupBy("head").count().where("count > 1"))
-    unsettled = materialize(contexts.join(crowds, "head").select("first.*", "head", "count"))
-
-    def fetched(wanted: DataFrame) -> DataFrame:
-        noted = documents.texts_with(wanted.select(*KEY, "position", "start", "end", "head"))
-        return noted.mapInArrow(_fetch, _CONTEXTS)
-
-    is_crowded = F.col("count") > suffixes_per_sort
-    n_unsettled, n_crowded = unsettled.agg(F.count("*"), F.count_if(is_crowded)).first()
-    n_sorts = max(math.ceil(n_unsettled / suffixes_per_sort), _BUCKETS_PER_PARTITION * shuffle_width(docs.sparkSession))
-    sorts = fetched(unsettled.where(~is_crowded)).groupBy(F.pmod("head", F.lit(n_sorts)))
-    findings = whole_repeats.unionByName(sorts.applyInArrow(lambda table: _compare(table, passages), _FINDINGS))
-    if n_crowded:
-        findings = findings.unionByName(_window_by_window(fetched(unsettled.where(is_crowded)), passages))
+    contexts = materialize(_first_places(suffixes))
+    findings = _whole_repeats(suffixes, contexts).union(_part_repeats(documents, contexts, passages, suffixes_per_sort))
 
     noted_text = F.when(F.size("notes") > 0, documents.original_text)
     cut = F.arrow_udf(_cut, _CUTS)(text_of(noted_text), "notes")
@@ -86,29 +74,33 @@ def _shared_suffixes(documents: KeyedDocuments, passages: Passages) -> DataFrame
     return materialize(suffixes.join(shared, "head", "left_semi"))
 
 
-def _first_places(places: DataFrame, by: list[str], *carried: str) -> DataFrame:
-    first, last = F.min(F.struct(*_PLACE, *carried)), F.max(F.struct(*_PLACE, *carried))
-    return places.groupBy(by).agg(first.alias("first"), (first != last).alias("is_repeated"))
+def _first_places(suffixes: DataFrame) -> DataFrame:
+    first, last = F.min(F.struct(*_PLACE, "position")), F.max(F.struct(*_PLACE, "position"))
+    return suffixes.groupBy("head", "context").agg(first.alias("first"), (first != last).alias("is_repeated"))
 
 
-def _against_first(places: DataFrame, firsts: DataFrame, by: str) -> DataFrame:
+def _whole_repeats(suffixes: DataFrame, contexts: DataFrame) -> DataFrame:
     is_later = F.struct(*_PLACE) != F.struct(*(F.col("first")[name].alias(name) for name in _PLACE))
-    return places.join(firsts, by).select(*_PLACE, is_later.alias("is_later"))
-
-
-def _window_by_window(contexts: DataFrame, passages: Passages) -> DataFrame:
-    """Narrow crowded suffixes to one window each. Equal ones then merge in an aggregation; the rest share nothing."""
-    length, shift = passages.min_words, F.col("shift")
-    shifted = contexts.withColumn("shift", F.explode(F.sequence(F.lit(0), F.col("end") - F.col("start") - length)))
-    windows = materialize(
-        shifted.select(
-            *KEY,
-            (F.col("start") + shift).alias("start"),
-            (F.col("start") + shift + length).alias("end"),
-            F.xxhash64(F.substring("words", shift * _HASH_BYTES + 1, length * _HASH_BYTES)).alias("window"),
-        )
-    )
-    return _against_first(windows, materialize(_first_places(windows, ["window"]).where("is_repeated")), "window")
+    return suffixes.join(contexts.where("is_repeated"), "context").select(*_PLACE, is_later.alias("is_later"))
+
+
+def _part_repeats(documents: KeyedDocuments, contexts: DataFrame, passages: Passages, per_sort: int) -> DataFrame:
+    """What different contexts of one head share. Nothing is stored after the fetch: that would move the texts again."""
+    crowds = materialize(contexts.groupBy("head").count().where("count > 1"))
+    n_contexts, largest_crowd = crowds.agg(F.zeroifnull(F.sum("count")), F.zeroifnull(F.max("count"))).first()
+    n_sorts = max(math.ceil(n_contexts / per_sort), _BUCKETS_PER_PARTITION * shuffle_width(contexts.sparkSession))
+    n_blocks = ceil_div(F.col("count"), per_sort)
+    sort = F.pmod(F.xxhash64("head", F.pmod("context", n_blocks)), F.lit(n_sorts)).cast("int")
+    wanted = contexts.join(crowds, "head").select("first.*", sort.alias("sort"), (n_blocks > 1).alias("is_split"))
+    sorts = documents.texts_with(materialize(wanted)).mapInArrow(_fetch, _CONTEXTS).groupBy("sort")
+    within_blocks = sorts.applyInArrow(lambda table: _Sort(table, passages).findings(), _FINDINGS)
+    if largest_crowd <= per_sort:
+        return within_blocks
+
+    leaders = sorts.applyInArrow(lambda table: _Sort(table.filter(table["is_split"]), passages).leaders(), _LEADERS)
+    alike, place = Window.partitionBy("window"), F.struct(*_PLACE)
+    verdicts = {"is_later": place != F.min(place).over(alike), "n_blocks": F.count("*").over(alike)}
+    return within_blocks.union(leaders.withColumns(verdicts).where("n_blocks > 1").select(within_blocks.columns))
 
 
 def _select(batches: Iterable[pa.RecordBatch], passages: Passages) -> Iterator[pa.RecordBatch]:
@@ -129,24 +121,40 @@ def _fetch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({name: batch[name].take(owners) for name in KEY} | notes | {"words": contexts})
 
 
-def _compare(contexts: pa.Table, passages: Passages) -> pa.Table:
-    """The windows of one context all hold its suffix, so those that it shares join into one span."""
-    # A repeated row delivers its contexts twice, and they must not match themselves.
-    contexts = contexts.group_by(contexts.column_names, use_threads=False).aggregate([])
-    contexts = contexts.sort_by([(name, "ascending") for name in _PLACE])
-    position, start, end = (contexts[name].to_numpy() for name in ("position", "start", "end"))
-    words = Texts.of(contexts["words"].combine_chunks()).data.view(np.uint64)
-    findings = []
-    for is_later, marks in enumerate(shared_windows(words, end - start, position - start, passages)):
-        rows = np.flatnonzero(marks.any(axis=1))
-        nearest, farthest = marks[rows].argmax(axis=1), passages.reach - marks[rows, ::-1].argmax(axis=1)
-        spans = {
-            "start": (position[rows] - farthest).astype(np.int32),
-            "end": (position[rows] - nearest + passages.min_words).astype(np.int32),
-            "is_later": np.full(len(rows), bool(is_later)),
-        }
-        findings.append(pa.table({name: contexts[name].take(rows) for name in KEY} | spans))
-    return pa.concat_tables(findings)
+class _Sort:
+    """Some fetched contexts, sorted and compared with their neighbours."""
+
+    def __init__(self, contexts: pa.Table, passages: Passages):
+        # A repeated row delivers its contexts twice, and they must not match themselves.
+        contexts = contexts.group_by(contexts.column_names, use_threads=False).aggregate([])
+        self._contexts, self._length = contexts.sort_by([(name, "ascending") for name in _PLACE]), passages.min_words
+        position, self._start, self._end = (self._contexts[name].to_numpy() for name in ("position", "start", "end"))
+        self._words = Texts.of(self._contexts["words"].combine_chunks()).data.view(np.uint64)
+        self._window_starts = position[:, None] - np.arange(passages.reach + 1, dtype=np.int32)
+        self._marks = shared_windows(self._words, self._end - self._start, position - self._start, passages)
+
+    def findings(self) -> pa.Table:
+        """The windows of one context all hold its suffix, so those that it shares join into one span."""
+        spans = []
+        for is_later, marks in enumerate(self._marks):
+            rows = np.flatnonzero(marks.any(axis=1))
+            start = self._window_starts[rows, -1 - marks[rows, ::-1].argmax(axis=1)]
+            end = self._window_starts[rows, marks[rows].argmax(axis=1)] + self._length
+            spans.append(self._keyed(rows, start=start, end=end, is_later=np.full(len(rows), bool(is_later))))
+        return pa.concat_tables(spans)
+
+    def leaders(self) -> pa.Table:
+        """The first of each set of equal windows, with a hash of its words."""
+        starts = self._window_starts
+        is_held = (starts >= self._start[:, None]) & (starts + self._length <= self._end[:, None])
+        rows, columns = np.nonzero(is_held & ~self._marks[1])
+        start = starts[rows, columns]
+        places = (offsets_of(self._end - self._start)[:-1] - self._start)[rows] + start
+        window = span_hashes(self._words, places, places + self._length).view(np.int64)
+        return self._keyed(rows, start=start, end=start + self._length, window=window)
+
+    def _keyed(self, rows: np.ndarray, **columns: np.ndarray) -> pa.Table:
+        return pa.table({name: self._contexts[name].take(rows) for name in KEY} | columns)
 
 
 def _cut(texts: pa.Array, findings: pa.Array) -> pa.Array:
@@ -154,29 +162,18 @@ def _cut(texts: pa.Array, findings: pa.Array) -> pa.Array:
 
 
 def _cut_words(words: Words, findings: pa.ListArray) -> pa.StructArray:
-    """A removed run takes the white space after it along."""
-    texts, owners, found = words.texts, words.owners(), findings.flatten()
+    owners, found = words.owners(), findings.flatten()
     origins = np.repeat(words.offsets[:-1], findings.value_lengths().to_numpy())
     starts, ends = origins + found.field("start").to_numpy(), origins + found.field("end").to_numpy()
     is_later = found.field("is_later").to_numpy(zero_copy_only=False)
-    is_repeated = _covered(starts, ends, len(owners))
-    is_removed = _covered(starts[is_later], ends[is_later], len(owners))
-
-    firsts, lasts = words.runs(is_removed)
-    following = np.append(words.starts, len(texts.data))[lasts + 1]
-    cut_from, cut_to = words.starts[firsts], np.minimum(following, texts.offsets[owners[lasts] + 1])
-    cut_before = offsets_of(cut_to - cut_from)[np.searchsorted(cut_from, texts.offsets)]
-    remaining = Texts(np.delete(texts.data, ranges(cut_from, cut_to - cut_from)), texts.offsets - cut_before)
-    start, end = texts.code_points(owners[firsts], np.stack([cut_from, cut_to]))
+    is_repeated = covered(starts, ends, len(owners))
+    is_removed = covered(starts[is_later], ends[is_later], len(owners))
+    remaining, removed = words.without(is_removed)
     return structs(
         {
-            "text": remaining.column(pa.string()),
+            "text": remaining,
             "n_repeated_words": np.bincount(owners[is_repeated], minlength=len(findings)),
             "n_removed_words": np.bincount(owners[is_removed], minlength=len(findings)),
-            "removed": lists_by_owner(owners[firsts], len(findings), structs({"start": start, "end": end})),
+            "removed": removed,
         }
     )
-
-
-def _covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
-    return np.cumsum(np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1))[:-1] > 0

@@ -1,4 +1,3 @@
-import re
 from collections import defaultdict
 
 import numpy as np
@@ -7,14 +6,21 @@ import pytest
 from tallymill.llm import queries
 from tallymill.llm.repeated_passages import remove_repeated_passages
 from tallymill.llm.sparse_suffixes import Passages
-from tests.llm.corpora import ODD_ROWS, assert_extras_survive, documents, edited, final_plan, prose, supplied, words
+from tests.llm.corpora import (
+    ODD_ROWS,
+    assert_extras_survive,
+    counting_reads,
+    documents,
+    edited,
+    final_plan,
+    prose,
+    split,
+    supplied,
+    words,
+)
 from tests.support import assert_same_rows
 
 
-def split(text):
-    return re.findall(r"[^ \t-\r]+", text or "")
-
-
 def by_every_window(rows, length):
     """Per row: id, repeated words, removed words and the words that stay."""
     places, repeated, removed = defaultdict(list), defaultdict(set), defaultdict(set)
@@ -71,5 +77,12 @@ def test_the_texts_are_shuffled_once(spark, without_broadcasts, small_dir):
     assert_same_rows(outcome(cleaned.collect()), by_every_window(rows, 50))
 
 
+def test_all_jobs_together_read_the_texts_twice_even_if_a_crowd_is_sorted_in_blocks(spark, without_broadcasts):
+    rows = [(n, f"{prose(n, 40)} {prose('shared', 70)} {prose(-n, 40, 10**9)}") for n in range(40)]
+    docs, reads = counting_reads(documents(spark, rows))
+    assert_same_rows(outcome(remove_repeated_passages(docs, suffixes_per_sort=3).collect()), by_every_window(rows, 50))
+    assert reads.value == 2 * len(rows)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
