@@ -52,3 +52,12 @@ def test_a_tree_and_the_linear_model_are_scored_on_the_same_folds(spark, small_d
     expected = [(*fold, mean**0.5) for fold, mean in squares.mean().items()]
     assert_same_rows(scores.select("estimator", "repetition", "fold", "rmse"), expected)
     assert 0.75 < scores.where("estimator = 'tree'").agg(F.avg("r_squared")).first()[0] < 0.92
+
+
+def test_a_trees_learning_curve_covers_five_sizes_on_thirty_folds(spark, odd_dir, side_outputs):
+    curves = queries.estimator_learning_curve(spark, odd_dir).toPandas().set_index(["curve", "percent"]).sort_index()
+    fold_sizes = side_outputs[0].read("fold_assignment").toPandas().groupby(["repetition", "fold"]).size()
+    n_train, train, test = fold_sizes.sum() // 3 - fold_sizes, curves.loc["train"], curves.loc["test"]
+    assert list(train.index) == list(test.index) == [20, 40, 60, 80, 100] and set(curves.n_scores) == {30}
+    assert np.allclose(train.mean_size, [np.ceil(percent * n_train / 100).mean() for percent in train.index])
+    assert (train.mean_score < test.mean_score).all() and np.allclose(curves.high - curves.low, 4 * curves.std_score)

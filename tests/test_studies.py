@@ -83,6 +83,21 @@ def test_the_sleep_study_scores_only_observed_labels(odd_dir, tmp_path, results)
     assert results.read("training_accuracy").where("mean_accuracy > 0.7").count() == 12
 
 
+def test_a_delivery_is_scored_by_saved_models_and_accounts_for_every_record(odd_dir, tmp_path, results):
+    main(["sleep-fit", f"{odd_dir}/sleep_records.parquet", str(tmp_path / "models")])
+    delivery = write_lines(odd_dir, "sleep_lines", tmp_path / "people.csv")
+    main(["sleep-score", str(tmp_path / "models"), delivery, results.folder])
+    n_records, n_rejected, n_incomplete = (
+        results.read(name).count() for name in ("records", "rejected_lines", "incomplete_lines")
+    )
+    expected = {"scored": n_records - n_rejected - n_incomplete, "rejected": n_rejected, "incomplete": n_incomplete}
+    by_model = results.read("predictions").toPandas().groupby("model")
+    assert list(by_model.groups) == ["boosted_trees", "forest", "svm"]
+    for _, rows in by_model:
+        assert rows.status.value_counts().to_dict() == expected and rows.score.notna().equals(rows.status == "scored")
+        assert (rows.label == rows.prediction)[rows.label.notna() & rows.score.notna()].mean() > 0.8
+
+
 def test_following_a_folder_again_picks_up_nothing_twice(odd_dir, tmp_path, results):
     (tmp_path / "in").mkdir()
     shutil.copy(f"{odd_dir}/grain_images.parquet", tmp_path / "in")
