@@ -102,8 +102,10 @@ def fit_toxicity_model(examples: DataFrame, penalty: float = 0.3, max_passes: in
     is_toxic = F.col("is_toxic").eqNullSafe(True) if "is_toxic" in examples.columns else F.size(spans) > 0
     labelled = examples.select(text_of("text").alias("text"), spans.alias("spans"), is_toxic.alias("is_toxic"))
     has_tags = ~F.col("is_toxic") | (F.size("spans") > 0)
-    tagged, untagged = (labelled.where(own).mapInArrow(_encode, "arrays binary") for own in (has_tags, ~has_tags))
-    blocks = materialize(tagged)
+    # Both are stored, since two Python steps in one task would double the workers that an executor keeps.
+    blocks, untagged = (
+        materialize(labelled.where(rows).mapInArrow(_encode, "arrays binary")) for rows in (has_tags, ~has_tags)
+    )
     sums = ArraySums(blocks)
 
     def count(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
