@@ -3,12 +3,17 @@
 Trees are grown from sums of the loss's derivatives (see :mod:`tallymill.learning.passes`), and each pass serves the
 current tree of every candidate in every trial. Derivatives are multiples of a fixed grain, so their sums, and with
 them the trees, do not depend on how the rows are divided.
+
+A task that has finished a subtree knows the new margins of its rows, so it also counts them for the root of the next
+tree. Where those sums are small enough to collect, that root needs no pass of its own.
 """
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import closing
 from dataclasses import astuple, dataclass, fields, replace
 from functools import partial, reduce
 from types import SimpleNamespace
@@ -22,16 +27,18 @@ from pyspark.sql import functions as F
 
 from tallymill.learning.features import FeatureSpace
 from tallymill.learning.growth import Frontier, Growth, Members, graft
-from tallymill.learning.passes import finish_subtrees, grow_tops, spread_blocks, tree_code
+from tallymill.learning.passes import Draw, can_collect_sums, finish_subtrees, grow_tops, spread_blocks, tree_code
 from tallymill.learning.scoring import apply_parts
-from tallymill.learning.trees import CellLayout, Cuts, Trees
+from tallymill.learning.trees import LEAF, CellLayout, Cuts, Trees
 from tallymill.runtime.arrays import arrow_schema
 from tallymill.runtime.scratch import materialize
 from tallymill.runtime.sizes import rows_per_task
 
 _TEAM_SIZE = 64
 _MEMBERS_PER_BLOCK = 131_072
-_TREES_PER_CHECKPOINT = 10
+_MEMBERS_WORTH_AN_UPDATE = 30_000
+_MAX_ROUNDS_PER_UPDATE = 10
+_UPDATES_PER_CHECKPOINT = 10
 _NODES_PER_WRITE = 1_000_000
 _GRAIN = np.float32(2.0**-20)
 _LEAST_GAIN = 1e-6
@@ -149,33 +156,57 @@ def _sequences(candidates: Mapping[int, BoostedTrees]) -> list[BoostedTrees]:
     return sorted(longest.values(), key=lambda settings: -settings.max_depth)
 
 
+class _Margins:
+    """Cached ``records`` of a block's trial, labels, cells and (sequence, row) margins, and the trees not yet in them.
+
+    Updating the cache costs a small task more than walking its rows through a few ``pending`` trees again.
+    """
+
+    def __init__(self, blocks: RDD, space: FeatureSpace, n_sequences: int):
+        zeroed = blocks.map(lambda block: (block[0], *block[2:], np.zeros((n_sequences, len(block[1])), np.float32)))
+        self.records, self.pending = zeroed.persist(StorageLevel.MEMORY_AND_DISK_DESER), ()
+        members_per_task = space.n_rows * n_sequences / blocks.getNumPartitions()
+        self._rounds_per_update = min(math.ceil(_MEMBERS_WORTH_AN_UPDATE / members_per_task), _MAX_ROUNDS_PER_UPDATE)
+        self._layout, self._n_rounds, self._superseded = space.layout, 0, []
+
+    def add(self, parts: Sequence[tuple]) -> None:
+        """Take in a round's trees. Growing them has filled the latest cache, so the one before it can go."""
+        while self._superseded:
+            self._superseded.pop().unpersist()
+        self.pending, self._n_rounds = (*self.pending, *parts), self._n_rounds + 1
+        if self._n_rounds % self._rounds_per_update == 0:
+            update = tree_code(_Team).task(partial(map, partial(_with_new_margins, self.pending, self._layout)))
+            self._superseded.append(self.records)
+            self.records, self.pending = self.records.mapPartitions(update), ()
+            self.records.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+            if self._n_rounds % (self._rounds_per_update * _UPDATES_PER_CHECKPOINT) == 0:
+                self.records.checkpoint()
+
+    def close(self) -> None:
+        """Free the caches."""
+        for records in (*self._superseded, self.records):
+            records.unpersist()
+
+
 def _rounds(blocks: RDD, teams: Sequence[_Team], space: FeatureSpace, n_rounds: int, max_rows: int) -> Iterator[list]:
-    """The model parts of each round. A cached record is a block's trial, labels, cells and (sequence, row) margins."""
-    n_sequences, layout = teams[-1].first + len(teams[-1].settings), space.layout
-    records = blocks.map(lambda block: (block[0], *block[2:], np.zeros((n_sequences, len(block[1])), np.float32)))
-    cached = [records.persist(StorageLevel.MEMORY_AND_DISK_DESER)]
-    try:
+    """The model parts of each round."""
+    layout, root_sums = space.layout, []
+    with closing(_Margins(blocks, space, teams[-1].first + len(teams[-1].settings))) as margins:
         for number in range(n_rounds):
-            active = [team for team in teams if team.settings["n_trees"].max() > number]
-            at_roots = [_at_roots(team, number, space.trials[team.trial].n_rows) for team in active]
-            tops = grow_tops(records, partial(_derivatives, active, True), at_roots, max_rows)
-            while len(cached) > 1:
-                cached.pop(0).unpersist()
-            branches = defaultdict(list)
+            at_roots = [_at_roots(team, number, space.trials[team.trial].n_rows) for team in teams]
+            active = {key: own.rule for key, own in enumerate(at_roots) if len(own.frontier.nodes)}
+            draw = partial(_members, active, margins.pending, layout)
+            tops = grow_tops(margins.records, partial(_counted, draw), at_roots, max_rows, root_sums)
+            branches, root_sums = defaultdict(list), []
             if any(len(top.frontier.nodes) for top in tops):
-                for key, own in finish_subtrees(records, partial(_derivatives, active, False), tops).collect():
+                finish = partial(_finish, number, can_collect_sums(tops))
+                for key, (*own, sums) in finish_subtrees(margins.records, draw, tops, finish).collect():
                     branches[key].append(own)
-            grown = ((top.rule, *graft(top.trees, top.values, branches[key])) for key, top in enumerate(tops))
+                    root_sums += [(key, sums)] if sums else []
+            grown = ((team, *graft(tops[key].trees, tops[key].values, branches[key])) for key, team in active.items())
             parts = [(team.trial, team.first, number, *trees, values[0]) for team, trees, values in grown]
             yield parts
-
-            records = records.mapPartitions(tree_code(_Team).task(partial(_with_new_margins, parts, layout)))
-            cached.append(records.persist(StorageLevel.MEMORY_AND_DISK_DESER))
-            if (number + 1) % _TREES_PER_CHECKPOINT == 0:
-                records.checkpoint()
-    finally:
-        for own in cached:
-            own.unpersist()
+            margins.add(parts)
 
 
 def _at_roots(team: _Team, number: int, n_rows: int) -> Growth:
@@ -183,27 +214,58 @@ def _at_roots(team: _Team, number: int, n_rows: int) -> Growth:
     return growth._replace(frontier=growth.frontier.where(team.settings["n_trees"] > number))
 
 
-def _derivatives(teams: Sequence[_Team], with_counts: bool, record: tuple) -> Iterator[tuple[int, Members]]:
-    """A block's rows with their first and second derivatives, and with a count where the sizes of nodes matter."""
-    trial, labels, cells, margins = record
-    for key, team in enumerate(teams):
+def _members(
+    teams: Mapping[int, _Team], pending: Sequence[tuple], layout: CellLayout, record: tuple
+) -> Iterator[tuple[int, Members]]:
+    """A block's rows at the roots of its trial's teams, with their margins and labels as the amounts."""
+    trial, labels, cells, margins = _with_new_margins(pending, layout, record)
+    for key, team in teams.items():
         if team.trial == trial:
-            probability = 0.5 + 0.5 * np.tanh(0.5 * margins[team.first :][: len(team.settings)])
-            amounts = np.ones((2 + with_counts, *probability.shape), np.float32)
-            slope, curvature = probability - labels, np.maximum(probability * (1 - probability), _GRAIN)
-            amounts[:2] = np.rint(slope / _GRAIN) * _GRAIN, np.rint(curvature / _GRAIN) * _GRAIN
-            roots, rows = np.indices(probability.shape).reshape(2, -1)
-            yield key, Members(cells, rows, roots, amounts.reshape(len(amounts), -1))
-
-
-def _with_new_margins(parts: Sequence[tuple], layout: CellLayout, records: Iterable[tuple]) -> Iterator[tuple]:
-    for own_trial, labels, cells, old_margins in records:
-        margins = old_margins.copy()
-        for trial, first, _, cuts, lefts, values in parts:
-            if trial == own_trial:
-                steps = values.take(Trees(cuts, lefts).leaves(cells, layout))
-                margins[first:][: len(steps)] += steps
-        yield own_trial, labels, cells, margins
+            own = margins[team.first :][: len(team.settings)]
+            roots, rows = np.indices(own.shape).reshape(2, -1)
+            yield key, Members(cells, rows, roots, np.array([own.ravel(), labels.take(rows)], np.float32))
+
+
+def _counted(draw: Draw, record: tuple) -> Iterator[tuple[int, Members]]:
+    for key, members in draw(record):
+        yield key, members._replace(amounts=_derivatives(*members.amounts, with_counts=True))
+
+
+def _derivatives(margins: np.ndarray, labels: np.ndarray, with_counts: bool) -> np.ndarray:
+    """The loss's first and second derivatives, and a count where the sizes of nodes matter."""
+    probability = 0.5 + 0.5 * np.tanh(0.5 * margins)
+    slope, curvature = probability - labels.astype(np.float64), np.maximum(probability * (1 - probability), _GRAIN)
+    amounts = np.ones((2 + with_counts, len(margins)), np.float32)
+    amounts[:2] = np.rint(slope / _GRAIN) * _GRAIN, np.rint(curvature / _GRAIN) * _GRAIN
+    return amounts
+
+
+def _finish(number: int, may_count_ahead: bool, top: Growth, members: Members) -> tuple:
+    """Some branches of round ``number``, then what their rows add to the next roots' histogram, or None.
+
+    Rows that ended in a leaf of the top reach no such task, so the histogram would lack them.
+    """
+    (margins, labels), team = members.amounts, top.rule
+    branches = top.finish(members._replace(amounts=_derivatives(margins, labels, with_counts=False)))
+    n_ended = np.count_nonzero(team.settings["n_trees"] <= number)
+    if not may_count_ahead or np.count_nonzero(top.trees.cuts == LEAF) - n_ended > len(top.frontier.nodes):
+        return *branches, None
+
+    starts = np.unique(members.nodes, return_inverse=True)[1]
+    leaves = Trees(branches.cuts, branches.lefts).paths_from(starts, members.rows, members.cells, team.layout)[-1]
+    amounts = _derivatives(margins + branches.values[0].take(leaves), labels, with_counts=True)
+    following = _at_roots(team, number + 1, len(members.cells))
+    counted, slots = following.at_frontier(members._replace(nodes=top.frontier.tags[members.nodes], amounts=amounts))
+    return *branches, tuple(following.histogram(counted, slots)) if len(slots) else None
+
+
+def _with_new_margins(parts: Sequence[tuple], layout: CellLayout, record: tuple) -> tuple:
+    own_trial, labels, cells, margins = *record[:3], record[3].copy()
+    for trial, first, _, cuts, lefts, values in parts:
+        if trial == own_trial:
+            steps = values.take(Trees(cuts, lefts).leaves(cells, layout))
+            margins[first:][: len(steps)] += steps
+    return own_trial, labels, cells, margins
 
 
 def _worth(sums: np.ndarray, l1: np.ndarray, l2: np.ndarray) -> np.ndarray:

@@ -149,6 +149,7 @@ def test_trees_are_the_same_however_rows_and_histograms_are_divided(spark, confi
     monkeypatch.setattr(boosting, "_TEAM_SIZE", 1)
     monkeypatch.setattr(boosting, "_MEMBERS_PER_BLOCK", 40)
     monkeypatch.setattr(boosting, "_NODES_PER_WRITE", 60)
+    monkeypatch.setattr(boosting, "_MEMBERS_WORTH_AN_UPDATE", 1)
     monkeypatch.setattr(trees, "_MAX_SPARSENESS", 0)
     assert np.array_equal(own_scores(rows, candidates), in_two_tasks)
 
@@ -173,11 +174,41 @@ def test_no_task_holds_a_whole_training_set_and_all_trials_share_each_pass(spark
     monkeypatch.setattr(passes, "_choose_cuts", lambda *arguments: levels.append(1) or choose_cuts(*arguments))
     rows = spark.createDataFrame(make_people(200)).withColumn("trial", F.explode(F.lit(list(range(n_trials)))))
     Classifiers.fit(rows, PROBLEM, [BoostedTrees(max_depth=9, n_trees=2), Forest(n_trees=3)])
-    assert len(levels) == 2 + 1 and len(finished) == 2
+    assert len(levels) == 1 + 1 and len(finished) == 2
     assert all(len(dict(task)) == len(task) and max(dict(task).values()) < 130 for task in held)
     assert all(sorted(task) == [(trial, 1) for trial in range(n_trials)] for tasks in finished for task in tasks)
 
 
+@pytest.mark.parametrize("rows_per_task", [100_000, 250])
+def test_roots_counted_ahead_give_the_trees_of_separate_passes(spark, configure, monkeypatch, rows_per_task):
+    rows = spark.createDataFrame(make_people(400))
+    candidates = [BoostedTrees(0.3, 4, 12), BoostedTrees(0.5, 4, 3), BoostedTrees(0.9, 3, 8, min_curvature=14)]
+    configure(ROWS_PER_TASK_SETTING, rows_per_task)
+    monkeypatch.setattr(boosting, "_TEAM_SIZE", 2)
+    counted_ahead = own_scores(rows, candidates)
+    monkeypatch.setattr(boosting, "can_collect_sums", lambda tops: False)
+    assert np.array_equal(own_scores(rows, candidates), counted_ahead)
+
+
+def test_boosting_survives_the_loss_of_its_caches_and_leaves_none_behind(spark, monkeypatch):
+    def cached():
+        return dict(spark.sparkContext._jsc.getPersistentRDDs())
+
+    def after_a_loss(*arguments):
+        for number, lost in cached().items():
+            if number not in others:
+                lost.unpersist(True)
+        return passes.finish_subtrees(*arguments)
+
+    rows, candidates, others = spark.createDataFrame(make_people(200)), [BoostedTrees(0.3, 3, 9)], set(cached())
+    monkeypatch.setattr(boosting, "_MAX_ROUNDS_PER_UPDATE", 2)
+    monkeypatch.setattr(boosting, "_UPDATES_PER_CHECKPOINT", 2)
+    undisturbed = own_scores(rows, candidates)
+    assert set(cached()) <= others
+    monkeypatch.setattr(boosting, "finish_subtrees", after_a_loss)
+    assert np.array_equal(own_scores(rows, candidates), undisturbed)
+
+
 def test_both_tree_learners_tell_rare_neighbouring_values_apart(spark):
     rows = spark.range(2000).selectExpr("id", "greatest(id % 100 - 97, 0) AS x", "int(id % 100 = 99) AS label")
     fitted = Classifiers.fit(rows, Problem("id", "label", ["x"]), [BoostedTrees(0.5, 2, 3), Forest(n_trees=3)])
