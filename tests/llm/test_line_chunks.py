@@ -1,6 +1,8 @@
 import re
+from itertools import pairwise
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from tallymill.llm import line_chunks, queries
@@ -22,11 +24,25 @@ def chunks_of(spark, rows, chunking=Chunking()):
     return chunks
 
 
-def first_come_first_kept(chunks):
+def chunks_line_by_line(text, chunking=Chunking()):
+    """Spark's ``xxhash64`` is XXH64 with the seed 42, read as a signed number."""
+    own, radius, rolling = text.split("\n"), chunking.radius, []
+    for at in range(len(own)):
+        total = 0
+        for age in range(min(chunking.window, at + 1)):
+            value = xxhash.xxh64_intdigest(own[at - age].encode(), seed=42)
+            total ^= (value << age | value >> 64 - age) % 2**64
+        rolling.append(total - 2**64 * (total >= 2**63))
+    inner = range(radius, len(own) - radius - 1)
+    ends = [at + 1 for at in inner if min(range(at - radius, at + radius + 1), key=rolling.__getitem__) == at]
+    return ["\n".join(own[start:end]) for start, end in pairwise([0, *ends, len(own)])]
+
+
+def first_come_first_kept(rows):
     seen = set()
-    for doc_id in sorted(chunks):
+    for doc_id, text in sorted(rows):
         kept, cut = [], []
-        for chunk in chunks[doc_id]:
+        for chunk in chunks_line_by_line(text):
             has_two_lines = sum(bool(line.strip()) for line in chunk.split("\n")) > 1
             (cut if chunk in seen and has_two_lines else kept).append(chunk)
             seen.add(chunk)
@@ -42,7 +58,7 @@ def test_chunks_rebuild_their_text_and_resist_shifts(spark, chunking):
     rows = [(shift, "\n".join(lines(shift, shift) + lines("shared", 200))) for shift in range(6)]
     chunks = chunks_of(spark, rows, chunking)
     for doc_id, text in rows:
-        assert "\n".join(chunks[doc_id]) == text
+        assert "\n".join(chunks[doc_id]) == text and chunks[doc_id] == chunks_line_by_line(text, chunking)
         assert all(chunk.count("\n") >= chunking.radius for chunk in chunks[doc_id])
         assert len(chunks[doc_id]) > 15 and set(chunks[0][2:]) <= set(chunks[doc_id])
 
@@ -54,11 +70,22 @@ def test_only_later_chunks_with_equal_bytes_go(spark, without_broadcasts, monkey
     shared = lines("shared", 12)
     texts = (lines(n, n % 5) + shared * (n % 3) + ["", ""] * (n % 4) + lines(-n, n % 7) for n in range(40))
     rows = list(enumerate(map("\n".join, texts)))
-    expected = list(first_come_first_kept(chunks_of(spark, rows)))
+    expected = list(first_come_first_kept(rows))
     assert sum(n_lines > 0 for *_, n_lines in expected) >= 25
     assert_same_rows(outcome(remove_repeated_chunks(documents(spark, rows))), expected)
 
 
+def test_a_shared_run_goes_but_for_about_two_lines_at_either_end(spark):
+    least_recall, n_pairs = {6: 0.25, 10: 0.5, 30: 0.8, 100: 0.95}, 100
+    runs = [lines(f"run {length} {pair}", length) for length in least_recall for pair in range(n_pairs)]
+    rows = [(n, "\n".join(lines(f"before {n}", 5) + run + lines(f"after {n}", 5))) for n, run in enumerate(runs * 2)]
+    found = sorted(outcome(remove_repeated_chunks(documents(spark, rows))))
+    assert found == list(first_come_first_kept(rows)) and [own[:2] for own in found[: len(runs)]] == rows[: len(runs)]
+    for length, least in least_recall.items():
+        n_removed = sum(own[-1] for own, run in zip(found[len(runs) :], runs, strict=True) if len(run) == length)
+        assert least <= n_removed / (length * n_pairs) <= 1
+
+
 def test_odd_rows_ties_and_a_very_long_text(spark):
     long_text = "\n".join(f"line {n}" for n in range(30_000))
     unchanged = [*ODD_ROWS, (1, long_text), (3, "a\nb"), (3, "a\nb"), (4, "twice"), (5, " \n\t ")]
@@ -76,5 +103,4 @@ def test_the_supplied_texts_are_shuffled_once_and_never_leave_the_jvm(spark, wit
     cleaned = queries.documents_without_repeated_lines(spark, small_dir)
     plan = final_plan(cleaned)
     assert plan.count("FileScan") == 1 and not re.search("Python|Arrow|Pandas", plan)
-    chunks = chunks_of(spark, supplied(small_dir, "documents", "doc_id", "text"))
-    assert_same_rows(outcome(cleaned), list(first_come_first_kept(chunks)))
+    assert_same_rows(outcome(cleaned), list(first_come_first_kept(supplied(small_dir, "documents", "doc_id", "text"))))

@@ -1,5 +1,6 @@
 import html
 import re
+from itertools import accumulate, combinations
 
 import pytest
 from hypothesis import given, settings
@@ -7,9 +8,10 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallymill.llm import queries
+from tallymill.llm.html_tokens import tokenize, visible_text
 from tallymill.llm.main_text import TokenWeights, best_region, extract_main_text, fit_token_weights, main_text
 from tests.llm.corpora import assert_extras_survive, documents, prose, supplied
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, write_table
 
 PAGES = "page_id long, html string"
 
@@ -22,6 +24,22 @@ def table_page(seed):
     return f"<table><tr><td>{'</td><td>'.join(cells)}</td></tr></table><div>{prose(0, 12)}</div>", " ".join(paragraphs)
 
 
+def article(page):
+    inside = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
+    return " ".join(html.unescape(re.sub("<[^>]*>", " ", inside)).split())
+
+
+def without_telling_markup(page):
+    return re.sub(r"<(/?)(article|nav|footer|div)[^>]*>", r"<\1div>", page)
+
+
+def best_of_all_regions(page, weights):
+    tokens = tokenize(page)
+    totals = [0, *accumulate(weights.scores(tokens))]
+    start, end = max(combinations(range(len(totals)), 2), key=lambda ends: totals[ends[1]] - totals[ends[0]])
+    return visible_text(tokens[start:end])
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.integers(-5, 5), max_size=12))
 def test_the_scan_finds_the_best_of_all_regions(scores):
@@ -92,8 +110,8 @@ def test_long_comments_with_a_heading_stay_furniture():
 def test_labelled_pages_teach_a_layout_that_the_defaults_get_wrong(spark):
     labelled = [*map(table_page, range(1, 30)), (table_page(30)[0], None), (None, "absent")]
     weights = fit_token_weights(documents(spark, labelled, "html string, truth string"), label_column="truth")
-    for page, article in map(table_page, range(100, 120)):
-        assert main_text(page, weights) == article != main_text(page, TokenWeights())
+    for page, truth in map(table_page, range(100, 120)):
+        assert main_text(page, weights) == truth != main_text(page, TokenWeights())
 
 
 def test_odd_and_very_long_pages(spark):
@@ -113,14 +131,24 @@ def test_an_empty_table_stays_empty(spark):
 
 
 def test_the_supplied_pages_give_their_articles_also_without_telling_markup(spark, small_dir):
-    def article(page):
-        inside = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
-        return " ".join(html.unescape(re.sub("<[^>]*>", " ", inside)).split())
-
     rows = supplied(small_dir, "pages", "page_id", "url", "html")
     expected = [(page_id, url, article(page), len(article(page))) for page_id, url, page in rows]
     assert_same_rows(queries.page_texts(spark, small_dir), expected)
 
-    plain = [(re.sub(r"<(/?)(article|nav|footer|div)[^>]*>", r"<\1div>", page), article(page)) for *_, page in rows]
+    plain = [(without_telling_markup(page), article(page)) for *_, page in rows]
     weights = fit_token_weights(documents(spark, plain[::2], "html string, truth string"), label_column="truth")
     assert sum(main_text(page, weights) == truth for page, truth in plain[1::2]) >= 0.98 * len(plain[1::2])
+
+
+def test_marked_pages_teach_the_query_to_read_unmarked_ones(spark, small_dir, tmp_path):
+    rows = supplied(small_dir, "pages", "page_id", "url", "html")
+    unmarked = [(page_id, url, without_telling_markup(page)) for page_id, url, page in rows[1::2]]
+    write_table(tmp_path, "pages", [*rows[::2], *unmarked], "page_id long, url string, html string")
+    found = {row.page_id: row.text for row in queries.page_texts(spark, str(tmp_path)).collect()}
+
+    weights = fit_token_weights(documents(spark, [(page_id, page) for page_id, _, page in rows[::2]], PAGES))
+    assert found == {page_id: best_of_all_regions(page, weights) for page_id, _, page in [*rows[::2], *unmarked]}
+    truths = {page_id: article(page) for page_id, _, page in rows}
+    n_trained = sum(found[page_id] == truths[page_id] for page_id, *_ in unmarked)
+    n_untrained = sum(main_text(page, TokenWeights()) == truths[page_id] for page_id, _, page in unmarked)
+    assert n_untrained < 0.98 * len(unmarked) <= n_trained
