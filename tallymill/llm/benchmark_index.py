@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.columns import as_column
 from tallymill.llm.batches import offsets_of, owners_of, packed, ranges, unpacked
-from tallymill.llm.block_max import BlockMaxIndex
+from tallymill.llm.block_max import BlockMaxIndex, Leads
 from tallymill.llm.documents import NO_ID, text_of
 from tallymill.llm.index_files import read_index, write_index
 from tallymill.llm.words import plain_words
+from tallymill.runtime.arrays import in_slices
 from tallymill.runtime.scratch import materialize
 
 SEGMENT_WORDS = 32
@@ -30,6 +31,8 @@ SEGMENT_WORDS = 32
 _TELLING_ANSWER_WORDS = 4
 # BM25's customary saturation and length normalisation.
 _K1, _B = 1.2, 0.75
+# This share of the threshold is granted to every passage, so that frequent words need not be looked up for a bound.
+_SLACK = 0.4
 _PARTS = "shard int, items binary, terms array<long>, counts array<long>, n_segments long, n_words long"
 
 
@@ -53,6 +56,17 @@ class Shard(NamedTuple):
     segment_items: np.ndarray
     index: BlockMaxIndex
 
+    def arrays(self) -> list[np.ndarray]:
+        """The shard as plain arrays, to be stored or sent."""
+        return [*self.items, self.vocabulary, self.segment_items, *self.index[:-1], *self.index.leads]
+
+    @classmethod
+    def from_arrays(cls, arrays: Iterable[np.ndarray]) -> Shard:
+        """The shard that gave these :meth:`arrays`."""
+        ids, words, offsets, vocabulary, segment_items, postings, weights, maxima, *leads = arrays
+        index = BlockMaxIndex(postings, weights, maxima, Leads(*leads))
+        return cls(Items(ids, words, offsets), vocabulary, segment_items, index)
+
 
 @dataclass(frozen=True)
 class BenchmarkIndex:
@@ -70,7 +84,7 @@ class BenchmarkIndex:
         id_column: str = "item_id",
         question_column: str = "text",
         answer_column: str | None = None,
-        shard_bytes: int = 200_000,
+        shard_bytes: int = 8_000_000,
     ) -> BenchmarkIndex:
         """Index every distinct item, however short. Null texts count as empty, and other columns are ignored."""
         distinct = items.select(
@@ -100,18 +114,26 @@ class BenchmarkIndex:
         shards, settings = read_index(spark, folder)
         return cls(shards, **settings)
 
-    def searchable(self, first: int, count: int) -> list[Shard]:
-        """``count`` shards from the ``first`` on, ready to be searched."""
-        rows = self.shards.where(F.col("shard").between(first, first + count - 1)).collect()
-        return [self._weighted(Items(*unpacked(row["items"])), np.array(row.frequencies)) for row in rows]
+    def searchable(self, threshold: float) -> DataFrame:
+        """Per ``shard``, the packed ``arrays`` of a :class:`Shard` that finds scores from ``threshold`` on."""
+        n_segments, mean_words = self.n_segments, self.n_words / max(self.n_segments, 1)
+
+        def weigh(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for row in in_slices(batches, 1):
+                items, frequencies = Items(*unpacked(row["items"][0].as_py())), row["frequencies"].flatten().to_numpy()
+                shard = _weighted(items, frequencies, n_segments, mean_words, _SLACK * threshold)
+                yield pa.record_batch({"shard": row["shard"], "arrays": [packed(shard.arrays())]})
+
+        return materialize(self.shards.mapInArrow(weigh, "shard int, arrays binary"))
+
 
-    def _weighted(self, items: Items, frequencies: np.ndarray) -> Shard:
-        vocabulary, segment_items, segments, terms, counts = _postings(items)
-        rarity = np.log1p((self.n_segments - frequencies + 0.5) / (frequencies + 0.5))
-        relative_lengths = np.bincount(segments, counts) * self.n_segments / self.n_words
-        weights = rarity[terms] * counts * (_K1 + 1) / (counts + _K1 * (1 - _B + _B * relative_lengths[segments]))
-        shares = weights / np.bincount(segments, weights)[segments]
-        return Shard(items, vocabulary, segment_items, BlockMaxIndex.build(terms, segments, shares))
+def _weighted(items: Items, frequencies: np.ndarray, n_segments: int, mean_words: float, slack: float) -> Shard:
+    vocabulary, segment_items, segments, terms, counts = _postings(items)
+    rarity = np.log1p((n_segments - frequencies + 0.5) / (frequencies + 0.5))
+    relative_lengths = np.bincount(segments, counts) / mean_words
+    weights = rarity[terms] * counts * (_K1 + 1) / (counts + _K1 * (1 - _B + _B * relative_lengths[segments]))
+    shares = weights / np.bincount(segments, weights)[segments]
+    return Shard(items, vocabulary, segment_items, BlockMaxIndex.build(terms, segments, shares, slack))
 
 
 def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,5 +161,5 @@ def _postings(items: Items) -> tuple[np.ndarray, ...]:
     n_segments, fields = -(-lengths // SEGMENT_WORDS), owners_of(lengths)
     segments = offsets_of(n_segments)[fields] + ranges(0, lengths) * n_segments[fields] // lengths[fields]
     vocabulary, terms = np.unique(items.words[ranges(items.offsets[:-1], lengths)].view(np.int64), return_inverse=True)
-    pairs, counts = np.unique(np.stack([segments, terms]), axis=1, return_counts=True)
-    return vocabulary, owners_of(n_segments) // 2, *pairs, counts
+    pairs, counts = np.unique(segments * len(vocabulary) + terms, return_counts=True)
+    return vocabulary, owners_of(n_segments) // 2, *np.divmod(pairs, len(vocabulary)), counts

@@ -1,74 +1,109 @@
 """An inverted index searched with block-max WAND (Ding and Suel, 2011), for many queries at once.
 
-Blocks cover fixed ranges of entries, as in Dimopoulos, Nepomnyachiy and Suel (2013), so a query's block maxima add up
-as plain vectors. WAND's cursors then move only through the blocks whose bound reaches the threshold.
+Blocks cover fixed ranges of entries, as in Dimopoulos, Nepomnyachiy and Suel (2013), and a term has a maximum only for
+the blocks that hold it. An entry's most frequent terms cannot reach the threshold by themselves, so they lead no query
+to its block and count towards every bound instead, as in MaxScore (Turtle and Flood, 1995). A query thus bounds only
+the blocks with which it shares a rarer term, and WAND's cursors move through those whose bound reaches the threshold.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
-from tallymill.llm.batches import run_starts
+from tallymill.llm.batches import offsets_of, ranges, run_starts
 
 BLOCK_ENTRIES = 4
-MAX_QUERY_TERMS = 128
-# Block maxima are rounded up to this many steps, so that a query's sum fits 16 bits.
-_STEPS = 500
+# Maxima are rounded up to this many steps, which fit ``_STEP_BITS``.
+_STEPS, _STEP_BITS = 4000, 12
+_MAXIMA_AT_ONCE = 2**18
 _BLOCKS_AT_ONCE = 20_000
 
 
-class BlockMaxIndex(NamedTuple):
-    """Postings, as ``term * n_entries + entry`` in rising order, with weights from 0 to 1.
+class Leads(NamedTuple):
+    """Term ``t`` leads to the ``blocks`` from ``offsets[t]`` up to ``offsets[t + 1]``, where it has these ``maxima``.
 
-    ``block_maxima`` has a row per term, and a last row of zeros for the term -1, which pads queries.
+    ``rests`` holds, per block, the most that the terms which do not lead there add to one entry's score.
     """
 
+    offsets: np.ndarray
+    blocks: np.ndarray
+    maxima: np.ndarray
+    rests: np.ndarray
+
+
+class BlockMaxIndex(NamedTuple):
+    """Postings, as ``term * n_entries + entry`` in rising order, with weights from 0 to 1 and their block's maximum."""
+
     postings: np.ndarray
     weights: np.ndarray
     block_maxima: np.ndarray
+    leads: Leads
 
     @classmethod
-    def build(cls, terms: np.ndarray, entries: np.ndarray, weights: np.ndarray) -> BlockMaxIndex:
-        """Index distinct pairs of a term and an entry, both numbered from 0."""
-        n_blocks = entries.max(initial=0) // BLOCK_ENTRIES + 1
+    def build(cls, terms: np.ndarray, entries: np.ndarray, weights: np.ndarray, slack: float = 0.0) -> BlockMaxIndex:
+        """Index distinct pairs of a term and an entry, both numbered from 0, for thresholds above ``slack``.
+
+        The most frequent terms of an entry do not lead to it, as long as they weigh less than ``slack`` together.
+        """
+        n_blocks, frequencies = entries.max(initial=0) // BLOCK_ENTRIES + 1, np.bincount(terms)
+        steps = np.floor(weights * _STEPS).astype(np.uint16) + 1
+        so_far = _running_totals(entries, -frequencies[terms], steps)
+        is_lead, rests = so_far >= int(slack * _STEPS), np.zeros(n_blocks, np.int64)
+        np.maximum.at(rests, entries[~is_lead] // BLOCK_ENTRIES, so_far[~is_lead])
+
         postings = terms * (n_blocks * BLOCK_ENTRIES) + entries
         order = np.argsort(postings)
-        postings, weights = postings[order], weights[order]
-        maxima = np.zeros((terms.max(initial=-1) + 2, n_blocks), np.uint16)
-        firsts = run_starts(postings // BLOCK_ENTRIES)
-        maxima.flat[postings[firsts] // BLOCK_ENTRIES] = np.floor(np.maximum.reduceat(weights, firsts) * _STEPS) + 1
-        return cls(np.append(postings, 2**62), np.append(weights, 0.0), maxima)
+        postings, weights, steps, is_lead = postings[order], weights[order], steps[order], is_lead[order]
+        lead_keys, lead_maxima = _maxima(postings[is_lead], steps[is_lead])
+        offsets = np.searchsorted(lead_keys, np.arange(len(frequencies) + 1) * n_blocks)
+        leads = Leads(offsets, (lead_keys % n_blocks).astype(np.int32), lead_maxima, rests)
+        keys, maxima = _maxima(postings, steps)
+        maxima = maxima[np.searchsorted(keys, postings // BLOCK_ENTRIES)]
+        return cls(np.append(postings, 2**62), np.append(weights, 0.0), np.append(maxima, np.uint16(0)), leads)
 
     def search(self, queries: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """All queries, entries and scores that reach a positive ``threshold``. A query is a row of terms, as a set."""
-        if queries.shape[1] > MAX_QUERY_TERMS:
-            raise ValueError(f"a query takes at most {MAX_QUERY_TERMS} terms")
+        """All queries, entries and scores that reach ``threshold``. A query is a set of terms, padded with -1."""
+        if threshold * _STEPS <= self.leads.rests.max():
+            raise ValueError("the threshold must be positive and above the index's slack")
         queries = np.sort(queries, axis=1)
         queries[:, 1:][queries[:, 1:] == queries[:, :-1]] = -1
-        bounds = np.zeros((len(queries), self.block_maxima.shape[1]), np.uint16)
-        for terms in queries.T:
-            if terms.max(initial=-1) >= 0:
-                bounds += self.block_maxima.take(terms, axis=0)
-
-        asking, blocks = np.nonzero(bounds >= int(threshold * _STEPS))
-        found = [(asking[:0], blocks[:0], self.weights[:0])]
-        for start in range(0, len(asking), _BLOCKS_AT_ONCE):
-            own = slice(start, start + _BLOCKS_AT_ONCE)
-            found += self._wand(queries, asking[own], blocks[own], threshold)
+        found = [(np.empty(0, np.int64), np.empty(0, np.int64), self.weights[:0])]
+        for asking, blocks, bounds in self.block_bounds(queries):
+            live = np.flatnonzero(bounds >= int(threshold * _STEPS))
+            for own in np.split(live, range(_BLOCKS_AT_ONCE, len(live), _BLOCKS_AT_ONCE)):
+                found += self._wand(queries, asking[own], blocks[own], threshold)
         return tuple(map(np.concatenate, zip(*found, strict=True)))
 
+    def block_bounds(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Some queries at a time: each with every block that its terms lead to, and its bound there in steps."""
+        leads, block_bits = self.leads, len(self.leads.rests).bit_length()
+        asking, terms = np.nonzero(queries >= 0)[0], queries[queries >= 0]
+        starts = leads.offsets[terms]
+        lengths, firsts = leads.offsets[terms + 1] - starts, run_starts(asking)
+        cuts = firsts[run_starts(offsets_of(lengths)[firsts] // _MAXIMA_AT_ONCE)]
+        for own in (slice(*ends) for ends in pairwise([*cuts, len(terms)])):
+            places = ranges(starts[own], lengths[own])
+            pairs = np.repeat(asking[own] << block_bits, lengths[own]) | leads.blocks.take(places)
+            ordered = np.sort(pairs << _STEP_BITS | leads.maxima.take(places))
+            runs = run_starts(ordered >> _STEP_BITS)
+            pairs, sums = ordered[runs] >> _STEP_BITS, np.add.reduceat(ordered & 2**_STEP_BITS - 1, runs)
+            blocks = pairs & 2**block_bits - 1
+            yield pairs >> block_bits, blocks, sums + leads.rests.take(blocks)
+
     def _wand(self, queries: np.ndarray, asking: np.ndarray, blocks: np.ndarray, threshold: float) -> list[tuple]:
         """Advance the cursors of all live blocks in step. An entry is scored only if it is the pivot of them all."""
-        n_entries, targets, found = self.block_maxima.shape[1] * BLOCK_ENTRIES, blocks * BLOCK_ENTRIES, []
+        n_entries, targets, found = len(self.leads.rests) * BLOCK_ENTRIES, blocks * BLOCK_ENTRIES, []
         while len(asking):
             terms, ends = queries[asking].astype(np.int64), (blocks + 1) * BLOCK_ENTRIES
             cursors = np.searchsorted(self.postings, terms * n_entries + targets[:, None])
             entries = np.minimum(self.postings[cursors] - terms * n_entries, ends[:, None])
 
             order = np.argsort(entries, axis=1)
-            bounds = np.take_along_axis(self.block_maxima[terms, blocks[:, None]], order, axis=1).cumsum(axis=1)
+            bounds = np.take_along_axis(self.block_maxima[cursors], order, axis=1).cumsum(axis=1)
             in_order = np.take_along_axis(entries, order, axis=1)
             pivots = np.where(bounds >= threshold * _STEPS, in_order, ends[:, None]).min(axis=1)
 
@@ -80,3 +115,17 @@ class BlockMaxIndex(NamedTuple):
             is_live = pivots < ends
             asking, blocks, targets = asking[is_live], blocks[is_live], pivots[is_live]
         return found
+
+
+def _running_totals(owners: np.ndarray, ranks: np.ndarray, amounts: np.ndarray) -> np.ndarray:
+    """For each amount, the sum of its owner's amounts up to and including its rank."""
+    order, totals = np.lexsort((ranks, owners)), np.empty(len(amounts), np.int64)
+    before = offsets_of(amounts[order])
+    totals[order] = before[1:] - before[np.searchsorted(owners[order], owners[order])]
+    return totals
+
+
+def _maxima(postings: np.ndarray, steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each ``term * n_blocks + block`` among some rising postings, with its largest weight."""
+    firsts = run_starts(postings // BLOCK_ENTRIES)
+    return postings[firsts] // BLOCK_ENTRIES, np.maximum.reduceat(steps, firsts)

@@ -3,7 +3,7 @@
 Every passage of every document is a query against the BM25 index of the items. Passages overlap by half and are twice
 as long as the index's segments, so a copied segment lies wholly inside one. Each item that scores above the threshold
 is then verified: how many words of its question and of its answer stand in the document in runs of several words?
-The corpus is never shuffled.
+The corpus is never shuffled. Shards are measured and broadcast, and one scan serves as many as fit a fixed size.
 """
 
 from __future__ import annotations
@@ -15,18 +15,18 @@ from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallymill.llm.batches import in_text_slices, owners_of, places_in, ranges
+from tallymill.llm.batches import in_text_slices, owners_of, places_in, ranges, unpacked
 from tallymill.llm.benchmark_index import SEGMENT_WORDS, BenchmarkIndex, Shard
 from tallymill.llm.documents import KEY, KEY_COLUMNS, KeyedDocuments, nullable_id
 from tallymill.llm.words import Words, gram_hashes, plain_words
 from tallymill.runtime.arrays import arrow_schema
 from tallymill.runtime.scratch import materialize
 
-# One scan of the corpus takes this many shards along, which bounds the broadcast. Larger suites take more scans.
-SHARDS_PER_SCAN = 12
+# One scan of the corpus broadcasts as many shards as fit these bytes, or a single one. That is about 50 MB of items.
+INDEX_BYTES_PER_SCAN = 256 * 2**20
 _MEASURES = ["score", "question_overlap", "answer_overlap"]
 _LEAKS = f"{KEY_COLUMNS}, item long, " + ", ".join(f"{name} double" for name in _MEASURES)
 
@@ -83,27 +83,43 @@ def drop_leaking_documents(
 
 
 def _leaks(documents: KeyedDocuments, index: BenchmarkIndex, evidence: Evidence) -> DataFrame:
-    texts, schema = documents.texts(), arrow_schema(_LEAKS)
+    texts, schema, searchable = documents.texts(), arrow_schema(_LEAKS), index.searchable(evidence.min_score)
 
-    def scan(first_shard: int) -> DataFrame:
-        shards = index.searchable(first_shard, SHARDS_PER_SCAN)
+    def scan(numbers: list[int]) -> DataFrame:
+        own = searchable.where(F.col("shard").isin(numbers)).toLocalIterator()
+        sent = texts.sparkSession.sparkContext.broadcast([list(unpacked(row.arrays)) for row in own])
 
         def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            shards = list(map(Shard.from_arrays, sent.value))
             for batch in in_text_slices(batches):
                 found = _verified(plain_words(batch["text"]), shards, evidence)
                 rows = [(batch["id"][row].as_py(), batch["digest"][row].as_py(), *rest) for row, *rest in found]
                 yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(schema)))
 
-        return materialize(texts.mapInArrow(search, _LEAKS))
+        leaks = materialize(texts.mapInArrow(search, _LEAKS))
+        sent.destroy()
+        return leaks
 
-    return reduce(DataFrame.unionByName, map(scan, range(0, index.n_shards, SHARDS_PER_SCAN)))
+    return reduce(DataFrame.unionByName, map(scan, _shards_by_scan(searchable)))
+
+
+def _shards_by_scan(searchable: DataFrame) -> list[list[int]]:
+    scans, n_bytes = [[]], 0
+    for number, size in sorted(searchable.select("shard", F.length("arrays")).collect()):
+        if scans[-1] and n_bytes + size > INDEX_BYTES_PER_SCAN:
+            scans, n_bytes = [*scans, []], 0
+        scans[-1].append(number)
+        n_bytes += size
+    return scans
 
 
 def _verified(words: Words, shards: Sequence[Shard], evidence: Evidence) -> Iterator[tuple]:
     hashes = words.hashes()
     owners, passages = _passages(words)
+    coded = pa.array(hashes.view(np.int64)).dictionary_encode()
+    distinct, passages = coded.dictionary.to_numpy(), coded.indices.to_numpy()[passages]
     for shard in shards:
-        terms = pc.index_in(hashes.view(np.int64), pa.array(shard.vocabulary)).fill_null(-1).to_numpy()
+        terms = places_in(shard.vocabulary, distinct).astype(np.int32)
         asking, segments, scores = shard.index.search(terms[passages], evidence.min_score)
         retrieved = defaultdict(dict)
         for hit in np.argsort(scores):

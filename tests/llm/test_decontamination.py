@@ -4,8 +4,9 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from tallymill.llm import decontamination, queries
+from tallymill.llm import block_max, decontamination, queries
 from tallymill.llm.benchmark_index import BenchmarkIndex
 from tallymill.llm.block_max import BlockMaxIndex
 from tallymill.llm.decontamination import Evidence, drop_leaking_documents, find_leaks
@@ -20,19 +21,56 @@ def index_of(spark, items, **settings):
 
 
 @pytest.mark.parametrize("threshold", [0.05, 0.3, 0.7])
-def test_wand_retrieves_exactly_what_exhaustive_scoring_does(threshold):
+@pytest.mark.parametrize("slack_share", [0.0, 0.4, 1.0])
+def test_wand_retrieves_exactly_what_exhaustive_scoring_does(monkeypatch, threshold, slack_share):
+    monkeypatch.setattr(block_max, "_MAXIMA_AT_ONCE", 500)
+    monkeypatch.setattr(block_max, "_BLOCKS_AT_ONCE", 30)
     draws = np.random.default_rng(0)
     weights = draws.random((60, 45)) * (draws.random((60, 45)) < 0.12)
     weights /= weights.sum(axis=0).clip(min=1e-9)
     asked = draws.integers(-1, 60, (200, 30))
     scores = np.array([weights[sorted(set(terms) - {-1})].sum(axis=0) for terms in asked])
-    found = BlockMaxIndex.build(*np.nonzero(weights), weights[weights > 0]).search(asked, threshold)
+    index = BlockMaxIndex.build(*np.nonzero(weights), weights[weights > 0], slack_share * threshold)
+    found = index.search(asked, threshold)
     expected = (*np.nonzero(scores >= threshold), scores[scores >= threshold])
     assert_same_rows(list(zip(*found, strict=True)), list(zip(*expected, strict=True)))
 
 
+def test_a_term_of_every_entry_leads_to_no_block_but_still_scores():
+    entries = np.arange(4000).repeat(2)
+    terms = np.where(np.arange(8000) % 2, entries + 1, 0)
+    index = BlockMaxIndex.build(terms, entries, np.where(terms == 0, 0.125, 0.875), slack=0.2)
+    asked = np.array([[0, 43], [0, -1]])
+    assert [(asking.tolist(), blocks.tolist()) for asking, blocks, _ in index.block_bounds(asked)] == [([0], [10])]
+    assert list(zip(*index.search(asked, 0.9), strict=True)) == [(0, 42, 1.0)]
+    with pytest.raises(ValueError, match="slack"):
+        index.search(asked, 0.1)
+
+
+def test_megabytes_of_items_in_several_shards_take_one_scan_of_the_corpus(spark):
+    def word(place):
+        rank = F.floor(F.pow(200_000, F.pmod(F.xxhash64("id", place), F.lit(2**20)) / 2**20))
+        return F.concat(F.lit("wd"), rank.cast("string"))
+
+    text = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(60)), word), " ")
+    items = spark.range(0, 14_000, 1, 2).select(F.col("id").alias("item_id"), text.alias("text"))
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    ids = range(0, 20_000, 200)
+    docs = spark.range(ids.start, ids.stop, ids.step, 2).select(F.col("id").alias("doc_id"), text.alias("text"))
+    index = BenchmarkIndex.build(items, shard_bytes=2_000_000)
+    found = find_leaks(docs.mapInArrow(counted, docs.schema), index)
+    assert_same_rows(found.select("doc_id", "item_id"), [(n, n) for n in ids if n < 14_000])
+    assert index.n_shards == 3 and n_read.value == len(ids)
+
+
 def test_scores_are_bm25_over_all_shards_and_scans(spark, monkeypatch):
-    monkeypatch.setattr(decontamination, "SHARDS_PER_SCAN", 2)
+    monkeypatch.setattr(decontamination, "INDEX_BYTES_PER_SCAN", 9000)
     items = [words(n, 6 + n, vocabulary=60) for n in range(20)]
     frequency, mean_length = Counter(word for item in items for word in set(item)), np.mean(list(map(len, items)))
 
