@@ -5,55 +5,63 @@ many values. A block of queries scans only those cells to bound every score, the
 promising bound first, until no unread vector can displace the kth result. A high score is a short distance here, so
 the upper bound of the score is the lower bound of the distance.
 
-The index never moves. Each scan of it takes a bounded share of the queries along, a task carries their kth scores from
-one block to the next, and only the tasks' best rows are shuffled, into a top-k window.
+Cells and exact vectors are stored as separate columns, and a search has two phases. First, blocks of queries meet
+the cells of all blocks in tiles of bounded size, which gives every query a floor: the kth highest of its lower bounds.
+Then a query visits only the blocks where an upper bound reaches its floor, and only those blocks' exact vectors are
+fetched. Nothing is collected or broadcast, and a block that many queries visit is served by several tasks.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from tallymill.functions.columns import as_column
 from tallymill.llm.batches import owners_of, packed, ranges, unpacked
 from tallymill.llm.index_files import read_index, write_index
+from tallymill.runtime.arrays import arrow_schema, matrix_to_lists
 from tallymill.runtime.parallel import shuffle_width
 from tallymill.runtime.scratch import materialize
 from tallymill.sources.tables import Results
 
-# One scan of the index broadcasts as many blocks of queries as fit these bytes, or a single one.
-QUERY_BYTES_PER_SCAN = 32 * 2**20
-_BLOCKS_PER_TASK = 32
+_BLOCKS_PER_TILE = 32
+_MAX_TASKS = 100_000
 _QUERIES_AT_ONCE = 256
 _READS_PER_STEP = 8
 # Bounds are widened by this share of a score's largest possible size, which covers all rounding in computing them.
 _ROUNDING = 1e-9
 _MAX_SCORE = 2**63 - 1
+_PROSPECTS = "query long, block int, upper double, lowers array<double>"
 
 
-class Approximations(NamedTuple):
-    """One block. Component ``j`` of vector ``i`` lies between ``low`` and ``high`` at ``[cells[i, j], j]``."""
+class Cells(NamedTuple):
+    """Component ``j`` of the vector with id ``ids[i]`` lies between ``low`` and ``high`` at ``[numbers[i, j], j]``."""
 
     ids: np.ndarray
-    cells: np.ndarray
     low: np.ndarray
     high: np.ndarray
+    numbers: np.ndarray
+
+
+class Approximations(NamedTuple):
+    """One block of vectors: their cells, and the vectors themselves."""
+
+    cells: Cells
     exact: np.ndarray
 
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """A table with one row per block of approximated vectors."""
+    """A table with one row per ``block``: its ``cells``, with their ids and bounds, and its ``exact`` vectors."""
 
     blocks: DataFrame
     n_blocks: int
@@ -77,7 +85,11 @@ class VectorIndex:
             raise ValueError("a cell number takes 1 to 8 bits")
         score_type = _component_type(vectors, vector_column)
         rows = _usable(vectors, id_column, vector_column, score_type)
-        return cls(*_in_blocks(rows, block_rows, partial(approximate, bits=bits)), score_type)
+        n_blocks = max(math.ceil(rows.count() / block_rows), 1)
+        # Rows are dealt out in turn, so that blocks are equally large even if many rows are the same.
+        dealt = rows.repartition(n_blocks).withColumn("block", F.spark_partition_id())
+        blocks = dealt.mapInArrow(partial(_encode_block, bits=bits), "block int, cells binary, exact binary")
+        return cls(Results.in_scratch(vectors.sparkSession, "vectors").write("blocks", blocks), n_blocks, score_type)
 
     def save(self, folder: str) -> None:
         """Write the index to a new folder."""
@@ -109,55 +121,93 @@ class VectorIndex:
         if (self.score_type, _component_type(queries, vector_column)) == ("long", "double"):
             raise ValueError("an index of whole numbers takes queries of whole numbers")
         rows = _usable(queries, id_column, vector_column, self.score_type)
-        asked, n_asked = _in_blocks(rows, block_rows, lambda ids, matrix: (ids, matrix))
-        per_scan = max(QUERY_BYTES_PER_SCAN // (asked.agg(F.max(F.length("arrays"))).first()[0] or 1), 1)
-        results = Results.in_scratch(queries.sparkSession, "search")
-        for first in range(0, n_asked, per_scan):
-            own = [row.arrays for row in asked.where(F.col("block").between(first, first + per_scan - 1)).collect()]
-            sent = queries.sparkSession.sparkContext.broadcast(own)
-            results.write(f"nearest/scan={first}", self._scan(sent, k, skip_own_id))
-            sent.destroy()
-        return results.read("nearest").drop("scan")
-
-    def _scan(self, asked: Broadcast[list[bytes]], k: int, skip_own_id: bool) -> DataFrame:
-        def search_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            searches = [
-                _Search(ids[start:][:_QUERIES_AT_ONCE], vectors[start:][:_QUERIES_AT_ONCE], k, skip_own_id)
-                for ids, vectors in map(unpacked, asked.value)
-                for start in range(0, len(ids), _QUERIES_AT_ONCE)
-            ]
-            for arrays in (arrays for batch in batches for arrays in batch["arrays"]):
-                block = Approximations(*unpacked(arrays.as_py()))
-                for search in searches:
-                    search.look_through(block)
-            yield from (search.best_rows(number * _QUERIES_AT_ONCE) for number, search in enumerate(searches))
-
-        n_tasks = max(shuffle_width(self.blocks.sparkSession), math.ceil(self.n_blocks / _BLOCKS_PER_TASK))
-        columns = f"query long, query_id long, vec_id long, score {self.score_type}"
-        best = self.blocks.coalesce(n_tasks).mapInArrow(search_blocks, columns)
+        asked = materialize(rows.withColumn("query", F.monotonically_increasing_id()))
+        prospects = self._prospects(asked, k, skip_own_id, block_rows)
+        found = self._refined(_visits(prospects, asked, k), k, skip_own_id, block_rows)
         rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))
-        return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+        return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+    def _prospects(self, asked: DataFrame, k: int, skip_own_id: bool, block_rows: int) -> DataFrame:
+        """Per query and block that its tile could not rule out: the best ``upper`` bound and the best k ``lowers``."""
+        n_shares, schema = max(math.ceil(asked.count() / block_rows), 1), arrow_schema(_PROSPECTS)
+        to_occupy_cluster = min(math.ceil(shuffle_width(asked.sparkSession) / n_shares), self.n_blocks)
+        n_groups = max(math.ceil(self.n_blocks / _BLOCKS_PER_TILE), to_occupy_cluster)
+
+        def bound_tile(queries: pa.Table, blocks: pa.Table) -> pa.Table:
+            found = _bound_tile(queries, blocks, k, skip_own_id) if len(queries) and len(blocks) else []
+            return pa.Table.from_batches(found, schema)
+
+        queries = asked.withColumn("share", _dealt(F.lit(n_shares))).withColumn("group", _each(F.lit(n_groups)))
+        cells = self.blocks.select("block", "cells", (F.col("block") % n_groups).cast("long").alias("group"))
+        queries, cells = (
+            side.repartition(min(n_shares * n_groups, _MAX_TASKS), "share", "group").groupBy("share", "group")
+            for side in (queries, cells.withColumn("share", _each(F.lit(n_shares))))
+        )
+        return materialize(queries.cogroup(cells).applyInArrow(bound_tile, _PROSPECTS))
+
+    def _refined(self, visits: DataFrame, k: int, skip_own_id: bool, block_rows: int) -> DataFrame:
+        """The best k exact scores of each visit. A block is fetched once for every ``block_rows`` of its visits."""
+        columns = f"query long, query_id long, vec_id long, score {self.score_type}"
+        schema = arrow_schema(columns)
+
+        def refine(queries: pa.Table, blocks: pa.Table) -> pa.Table:
+            return pa.Table.from_batches(_refine(queries, blocks, k, skip_own_id) if len(queries) else [], schema)
+
+        demand = materialize(visits.groupBy("block").agg(F.ceil(F.count("*") / block_rows).alias("n_shares")))
+        queries = visits.join(demand, "block").withColumn("share", _dealt(F.col("n_shares")))
+        blocks = self.blocks.join(demand, "block").withColumn("share", _each(F.col("n_shares"))).drop("n_shares")
+        return queries.groupBy("block", "share").cogroup(blocks.groupBy("block", "share")).applyInArrow(refine, columns)
+
+
+def _visits(prospects: DataFrame, asked: DataFrame, k: int) -> DataFrame:
+    """Each query, with its ``floor``, once for every ``block`` where an upper bound reaches that floor."""
+    lowers = prospects.select("query", F.explode("lowers").alias("floor"))
+    rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("floor")))
+    floors = lowers.withColumn("rank", rank).where(F.col("rank") == k)
+    reached = prospects.join(floors, "query").where("upper >= floor")
+    return materialize(reached.join(asked, "query").select("block", "query", "id", "vector", "floor"))
+
+
+def _dealt(n_shares: Column) -> Column:
+    return F.pmod(F.xxhash64("query"), n_shares)
 
 
-class _Search:
-    """Some queries, and their best rows in the blocks that one task has seen so far."""
+def _each(n: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), n.cast("long") - 1))
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, k: int, skip_own_id: bool):
-        self._ids, self._vectors, self._k, self._skipped = ids, vectors, k, ids if skip_own_id else None
-        self._best = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, vectors.dtype)
-        self._floors = np.full(len(ids), -np.inf)
 
-    def look_through(self, block: Approximations) -> None:
-        asking, rows, scores, _ = search_block(block, self._vectors, self._k, self._skipped, self._floors)
-        asking, found, scores = map(np.concatenate, zip(self._best, (asking, block.ids[rows], scores), strict=True))
-        best, kth = _leading(asking, found, scores, self._k)
-        self._best = asking[best], found[best], scores[best]
-        self._floors[asking[kth]] = scores[kth]
+def _encode_block(batches: Iterable[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBatch]:
+    if filled := [batch for batch in batches if len(batch)]:
+        rows = pa.Table.from_batches(filled)
+        cells, exact = approximate(rows["id"].to_numpy(), _matrix(rows), bits)
+        yield pa.record_batch({"block": filled[0]["block"][:1], "cells": [packed(cells)], "exact": [packed([exact])]})
 
-    def best_rows(self, first_query: int) -> pa.RecordBatch:
-        asking, found, scores = self._best
-        columns = {"query": first_query + asking, "query_id": self._ids[asking], "vec_id": found, "score": scores}
-        return pa.record_batch(columns)
+
+def _bound_tile(queries: pa.Table, blocks: pa.Table, k: int, skip_own_id: bool) -> Iterator[pa.RecordBatch]:
+    numbers, all_cells = blocks["block"].to_numpy(), [Cells(*unpacked(cells.as_py())) for cells in blocks["cells"]]
+    for some in _in_runs(queries):
+        vectors, own_ids = _matrix(some), some["id"].to_numpy() if skip_own_id else None
+        uppers, lowers = np.empty((len(some), len(blocks))), np.empty((len(some), len(blocks), k))
+        for place, cells in enumerate(all_cells):
+            lowers[:, place], upper = _bounds(cells, vectors, k, own_ids)
+            uppers[:, place] = upper.max(axis=1)
+        floors = np.partition(lowers.reshape(len(some), -1), -k, axis=1)[:, -k]
+        asking, places = np.nonzero(uppers >= floors[:, None])
+        bounds = {"upper": uppers[asking, places], "lowers": matrix_to_lists(lowers[asking, places])}
+        yield pa.record_batch({"query": some["query"].to_numpy()[asking], "block": numbers[places]} | bounds)
+
+
+def _refine(queries: pa.Table, blocks: pa.Table, k: int, skip_own_id: bool) -> Iterator[pa.RecordBatch]:
+    block = Approximations(Cells(*unpacked(blocks["cells"][0].as_py())), *unpacked(blocks["exact"][0].as_py()))
+    for some in _in_runs(queries):
+        numbers, ids, floors = (some[name].to_numpy() for name in ("query", "id", "floor"))
+        asking, rows, scores, _ = search_block(block, _matrix(some), k, ids if skip_own_id else None, floors)
+        found = {"vec_id": block.cells.ids[rows], "score": scores}
+        yield pa.record_batch({"query": numbers[asking], "query_id": ids[asking]} | found)
+
+
+def _in_runs(queries: pa.Table) -> Iterator[pa.Table]:
+    return (queries.slice(start, _QUERIES_AT_ONCE) for start in range(0, len(queries), _QUERIES_AT_ONCE))
 
 
 def approximate(ids: np.ndarray, vectors: np.ndarray, bits: int) -> Approximations:
@@ -171,7 +221,7 @@ def approximate(ids: np.ndarray, vectors: np.ndarray, bits: int) -> Approximatio
         low[:, dimension] = marks
         high[:, dimension] = ordered[np.append(np.searchsorted(ordered, marks[1:]), len(ordered)) - 1]
     narrow = vectors.astype(np.int16 if vectors.dtype.kind == "i" else np.float32)
-    return Approximations(ids, cells, low, high, narrow if (narrow == vectors).all() else vectors)
+    return Approximations(Cells(ids, low, high, cells), narrow if (narrow == vectors).all() else vectors)
 
 
 def search_block(
@@ -185,9 +235,9 @@ def search_block(
 
     A row whose bound lies below its query's floor, the kth score in other blocks, is neither read nor returned.
     """
-    width = min(queries.shape[1], block.cells.shape[1])
+    width = min(queries.shape[1], block.exact.shape[1])
     queries = queries[:, :width]
-    asking, rows, upper = _candidates(block, queries, k, own_ids, floors)
+    asking, rows, upper = _candidates(block.cells, queries, k, own_ids, floors)
     cursors = np.searchsorted(asking, np.arange(len(queries)))
     ends = np.append(cursors[1:], len(asking))
 
@@ -201,7 +251,7 @@ def search_block(
         n_read += len(read)
 
         best = np.concatenate([best, read])
-        best, kth = [best[places] for places in _leading(asking[best], block.ids[rows[best]], scores[best], k)]
+        best, kth = [best[places] for places in _leading(asking[best], block.cells.ids[rows[best]], scores[best], k)]
         to_beat = np.full(len(queries), -np.inf)
         to_beat[asking[kth]] = scores[kth]
         unsure = unsure[cursors[unsure] < ends[unsure]]
@@ -217,26 +267,34 @@ def _leading(asking: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) ->
 
 
 def _candidates(
-    block: Approximations, queries: np.ndarray, k: int, own_ids: np.ndarray | None, floors: np.ndarray | float
+    cells: Cells, queries: np.ndarray, k: int, own_ids: np.ndarray | None, floors: np.ndarray | float
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The pairs whose upper bound reaches their query's floor and kth lower bound, by query and falling upper bound."""
-    dimensions = np.arange(queries.shape[1])
-    low, high = (edge[block.cells[:, dimensions], dimensions] for edge in (block.low, block.high))
-    queries = queries.astype(np.float64)
-    centre = queries @ ((low + high) / 2).T
-    radius = np.abs(queries) @ ((high - low) / 2 + _ROUNDING * np.maximum(np.abs(low), np.abs(high))).T
+    lowers, upper = _bounds(cells, queries, k, own_ids)
+    is_allowed = True if own_ids is None else own_ids[:, None] != cells.ids
+    asking, rows = np.nonzero((upper >= np.maximum(lowers.min(axis=1), floors)[:, None]) & is_allowed)
+    order = np.lexsort((-upper[asking, rows], asking))
+    return asking[order], rows[order], upper[asking, rows][order]
+
+
+def _bounds(cells: Cells, queries: np.ndarray, k: int, own_ids: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+    """Each query's best k lower bounds, and its upper bound for every row. Own and absent rows get minus infinity."""
+    dimensions, is_whole = np.arange(min(queries.shape[1], cells.numbers.shape[1])), queries.dtype.kind == "i"
+    middles = (cells.low + cells.high) / 2
+    radii = (cells.high - cells.low) / 2 + _ROUNDING * np.maximum(np.abs(cells.low), np.abs(cells.high))
+    queries, numbers = queries[:, : len(dimensions)].astype(np.float64), cells.numbers[:, : len(dimensions)]
+    centre, radius = queries @ middles[numbers, dimensions].T, np.abs(queries) @ radii[numbers, dimensions].T
     lower, upper = centre - radius, np.add(centre, radius, out=centre)
-    if block.exact.dtype.kind == "i":
+    if is_whole:
         np.minimum(lower, _MAX_SCORE, out=lower)
         np.maximum(upper, -_MAX_SCORE, out=upper)
+    if own_ids is not None:
+        own = np.nonzero(own_ids[:, None] == cells.ids)
+        lower[own] = upper[own] = -np.inf
 
-    is_allowed = np.full(lower.shape, True) if own_ids is None else own_ids[:, None] != block.ids
-    lower[~is_allowed] = -np.inf
-    place = max(len(block.ids) - k, 0)
+    place = max(len(cells.ids) - k, 0)
     lower.partition(place, axis=1)
-    asking, rows = np.nonzero((upper >= np.maximum(lower[:, place], floors)[:, None]) & is_allowed)
-    order = np.lexsort((-upper[asking, rows], asking))
-    return asking[order], rows[order], upper[asking, rows][order]
+    return np.pad(lower[:, place:], [(0, 0), (k + place - len(cells.ids), 0)], constant_values=-np.inf), upper
 
 
 def _inner_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -256,20 +314,10 @@ def _usable(vectors: DataFrame, id_column: str, vector_column: str, component_ty
     return rows.where(F.col("id").isNotNull() & F.forall("vector", lambda x: F.abs(x.cast("double")) < math.inf))
 
 
-def _in_blocks(
-    rows: DataFrame, block_rows: int, encode: Callable[[np.ndarray, np.ndarray], Iterable[np.ndarray]]
-) -> tuple[DataFrame, int]:
-    """Deal rows out in turn, so that blocks are equally large even if many rows are the same."""
-    n_blocks = max(math.ceil(rows.count() / block_rows), 1)
-
-    def encode_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if filled := [batch for batch in batches if len(batch)]:
-            batch = pa.concat_batches(filled)
-            lengths, components = batch["vector"].value_lengths().to_numpy(), batch["vector"].flatten().to_numpy()
-            matrix = np.zeros((len(batch), lengths.max()), components.dtype)
-            matrix[owners_of(lengths), ranges(0, lengths)] = components
-            arrays = packed(encode(batch["id"].to_numpy(), matrix))
-            yield pa.record_batch({"block": batch["block"][:1], "arrays": [arrays]})
-
-    dealt = rows.repartition(n_blocks).withColumn("block", F.spark_partition_id())
-    return materialize(dealt.mapInArrow(encode_partition, "block int, arrays binary")), n_blocks
+def _matrix(rows: pa.Table) -> np.ndarray:
+    """The vectors of some rows, padded with zeros to the longest."""
+    vectors = rows["vector"].combine_chunks()
+    lengths, components = vectors.value_lengths().to_numpy(), vectors.flatten().to_numpy()
+    matrix = np.zeros((len(rows), lengths.max()), components.dtype)
+    matrix[owners_of(lengths), ranges(0, lengths)] = components
+    return matrix

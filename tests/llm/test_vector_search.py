@@ -44,8 +44,20 @@ def test_the_kth_scores_of_other_blocks_spare_most_reads():
     assert len(better) and set(map(tuple, better)) <= set(zip(asking, rows, strict=True))
 
 
-def test_a_saved_index_answers_queries_that_take_several_scans(spark, monkeypatch, tmp_path):
-    monkeypatch.setattr(vector_search, "QUERY_BYTES_PER_SCAN", 1)
+def test_queries_stay_on_the_executors_and_visit_few_blocks(spark, without_broadcasts, monkeypatch):
+    rows = list(enumerate(np.random.default_rng(3).integers(-99, 99, (1600, 6)).tolist()))
+    vectors, visits, list_visits = documents(spark, rows, WHOLE), [], vector_search._visits
+    index = VectorIndex.build(vectors, block_rows=100)
+    with monkeypatch.context() as patch:
+        patch.setattr(vector_search, "_visits", lambda *given: visits.append(list_visits(*given)) or visits[0])
+        for action in ("collect", "toArrow", "toPandas", "toLocalIterator"):
+            patch.setattr(type(vectors), action, lambda *_: pytest.fail("rows were collected"))
+        found = index.search(vectors.where("vec_id < 40"), 2, skip_own_id=True)
+    assert_same_rows(found, list(by_every_pair(rows, rows[:40], 2)))
+    assert visits[0].count() < 40 * index.n_blocks / 4
+
+
+def test_a_saved_index_answers_queries_that_take_several_tiles(spark, tmp_path):
     rows = list(enumerate(np.random.default_rng(2).integers(-3, 4, (560, 3)).tolist()))
     vectors = documents(spark, rows, WHOLE)
     VectorIndex.build(vectors, block_rows=25).save(str(tmp_path))
