@@ -89,8 +89,9 @@ def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def document_components(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per document, its component and its number of links, where 85% of the four-word shingles make a link."""
-    return similar_documents(read_table(spark, sf_dir, "documents").select("doc_id", "text"), Similarity(4, 85))
+    """Per document, its number of shingles and its component, where 85% of the four-word shingles make a link."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    return similar_documents(docs, Similarity(4, 85), count_links=False)
 
 
 def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ FROM scored
 QUALIFY rank <= 5
 """
 
-DOCUMENT_COMPONENTS = r"""
+COMPONENTS_AND_LINK_COUNTS = r"""
 WITH RECURSIVE worded AS (
     SELECT doc_id, regexp_extract_all(
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'
@@ -48,6 +48,8 @@ SELECT doc_id, n_shingles,
 FROM sizes
 """
 
+DOCUMENT_COMPONENTS = f"SELECT doc_id, n_shingles, component_id FROM ({COMPONENTS_AND_LINK_COUNTS})"
+
 DOCUMENTS_WITHOUT_RECURRING_PHRASES = r"""
 WITH worded AS MATERIALIZED (
     SELECT doc_id, row_number() OVER () AS serial, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words

@@ -109,3 +109,8 @@ def test_a_path_that_takes_many_steps_is_still_planned_quickly(spark):
 
 def test_the_supplied_components_match_sql(spark, small_dir):
     assert_matches_sql(queries.document_components(spark, small_dir), sql.DOCUMENT_COMPONENTS, small_dir)
+
+
+def test_the_supplied_link_counts_match_sql(spark, small_dir):
+    counted = similar_documents(spark.read.parquet(f"{small_dir}/documents.parquet"), Similarity(4, 85))
+    assert_matches_sql(counted, sql.COMPONENTS_AND_LINK_COUNTS, small_dir)
