@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallymill.functions.randomness import DEFAULT_SEED
-from tallymill.learning import boosting, cubic, forest, passes, trees
+from tallymill.learning import boosting, cubic, forest, passes, scoring, trees
 from tallymill.learning.boosting import BoostedTrees
 from tallymill.learning.classifiers import Classifiers
 from tallymill.learning.features import FeatureSpace, Problem
@@ -209,6 +209,35 @@ def test_boosting_survives_the_loss_of_its_caches_and_leaves_none_behind(spark,
     assert np.array_equal(own_scores(rows, candidates), undisturbed)
 
 
+def test_forests_grow_in_waves_from_one_cached_copy_of_the_rows(spark, monkeypatch):
+    def cached():
+        return set(spark.sparkContext._jsc.getPersistentRDDs())
+
+    def watched_tops(records, draw, at_roots, max_rows):
+        waves.append((len(at_roots), len(cached() - others), records.map(lambda block: len(block[1])).sum()))
+        return passes.grow_tops(records, draw, at_roots, max_rows)
+
+    rows, candidates, waves, others = spark.createDataFrame(make_people(200)), [Forest(n_trees=6)], [], cached()
+    at_once = own_scores(rows, candidates)
+    monkeypatch.setattr(forest, "_PAIRS_PER_BUNDLE", 200)
+    monkeypatch.setattr(forest, "_PAIRS_PER_SLOT", 401 / spark.sparkContext.defaultParallelism)
+    monkeypatch.setattr(forest, "grow_tops", watched_tops)
+    assert np.array_equal(own_scores(rows, candidates), at_once)
+    assert waves == [(2, 1, 200)] * 3 and cached() <= others
+
+
+def test_the_parts_of_a_large_model_pass_by_bounded_blocks_without_being_held(spark, as_if_large, monkeypatch):
+    def add_up(values, own_parts):
+        assert iter(own_parts) is own_parts and len(values) < 40
+        return {1: values.to_numpy()[:, None] + sum(part.amount for part in own_parts)}
+
+    monkeypatch.setattr(scoring, "_MAX_BLOCK_OUTPUTS", 10)
+    rows = spark.range(100).selectExpr("id", "int(id % 2) AS trial", "id AS value")
+    parts = spark.range(10).selectExpr("int(id % 2) AS trial", "id AS amount")
+    scored = scoring.stream_parts(rows, "value", parts, ["trial"], add_up, 1).selectExpr("id", "outputs[0]")
+    assert_same_rows(scored, [(n, n + 20.0 + 5 * (n % 2)) for n in range(100)])
+
+
 def test_both_tree_learners_tell_rare_neighbouring_values_apart(spark):
     rows = spark.range(2000).selectExpr("id", "greatest(id % 100 - 97, 0) AS x", "int(id % 100 = 99) AS label")
     fitted = Classifiers.fit(rows, Problem("id", "label", ["x"]), [BoostedTrees(0.5, 2, 3), Forest(n_trees=3)])
