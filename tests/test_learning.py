@@ -238,6 +238,22 @@ def test_the_parts_of_a_large_model_pass_by_bounded_blocks_without_being_held(sp
     assert_same_rows(scored, [(n, n + 20.0 + 5 * (n % 2)) for n in range(100)])
 
 
+@pytest.mark.parametrize(("learner", "settings"), [(forest, Forest(n_trees=2)), (boosting, BoostedTrees(n_trees=2))])
+def test_shuffled_rows_leave_the_disk_once_their_trees_are_grown(spark, monkeypatch, learner, settings):
+    def watched_subtrees(*arguments):
+        branches = passes.finish_subtrees(*arguments)
+        shuffled = branches._jrdd.rdd()
+        while "ShuffledRDD" not in shuffled.toString():
+            shuffled = shuffled.dependencies().head().rdd()
+        shuffles.append(shuffled.dependencies().head())
+        return branches
+
+    shuffles, tracker = [], spark.sparkContext._jsc.sc().env().mapOutputTracker()
+    monkeypatch.setattr(learner, "finish_subtrees", watched_subtrees)
+    Classifiers.fit(spark.createDataFrame(make_people(200)), PROBLEM, [settings])
+    assert shuffles and not any(tracker.containsShuffle(own.shuffleId()) for own in shuffles)
+
+
 def test_both_tree_learners_tell_rare_neighbouring_values_apart(spark):
     rows = spark.range(2000).selectExpr("id", "greatest(id % 100 - 97, 0) AS x", "int(id % 100 = 99) AS label")
     fitted = Classifiers.fit(rows, Problem("id", "label", ["x"]), [BoostedTrees(0.5, 2, 3), Forest(n_trees=3)])
