@@ -13,6 +13,7 @@ from tallymill.learning.boosting import BoostedTrees
 from tallymill.learning.classifiers import Classifiers
 from tallymill.learning.features import FeatureSpace, Problem
 from tallymill.learning.forest import Forest
+from tallymill.learning.growth import Members
 from tallymill.learning.hinge import ConvergenceError
 from tallymill.learning.imputation import impute_categories
 from tallymill.learning.svm import SupportVectors
@@ -254,6 +255,19 @@ def test_shuffled_rows_leave_the_disk_once_their_trees_are_grown(spark, monkeypa
     assert shuffles and not any(tracker.containsShuffle(own.shuffleId()) for own in shuffles)
 
 
+@pytest.mark.parametrize(("n_members", "n_groups"), [(0, 1), (3000, 2), (3000, 700)])
+def test_dealing_gives_each_group_its_members_in_order_and_only_their_rows(n_members, n_groups):
+    random = np.random.default_rng(0)
+    cells, rows = np.arange(1000).reshape(500, 2), random.integers(500, size=n_members)
+    members = Members(cells, rows, np.arange(n_members), random.random((2, n_members)))
+    dealt = dict(members.dealt(groups := random.integers(n_groups, size=n_members)))
+    assert list(dealt) == sorted(set(groups))
+    for group, own in dealt.items():
+        expected = members.where(groups == group)
+        assert np.array_equal(own.cells[own.rows], cells[expected.rows]) and len(own.cells) == len(set(expected.rows))
+        assert np.array_equal(own.nodes, expected.nodes) and np.array_equal(own.amounts, expected.amounts)
+
+
 def test_both_tree_learners_tell_rare_neighbouring_values_apart(spark):
     rows = spark.range(2000).selectExpr("id", "greatest(id % 100 - 97, 0) AS x", "int(id % 100 = 99) AS label")
     fitted = Classifiers.fit(rows, Problem("id", "label", ["x"]), [BoostedTrees(0.5, 2, 3), Forest(n_trees=3)])
