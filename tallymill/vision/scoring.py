@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.arrays import argmax, softmax
-from tallymill.runtime.arrays import matrix_to_lists
+from tallymill.runtime.arrays import expect_wide_rows, matrix_to_lists
 from tallymill.vision.tensors import to_images
 
 
@@ -37,5 +37,6 @@ def logits(model: ImageModel) -> Column:
 
 def with_predictions(images: DataFrame, model: ImageModel) -> DataFrame:
     """Add ``logits``, ``probabilities``, the ``prediction`` and its ``confidence`` to usable images."""
+    expect_wide_rows(images.sparkSession)
     scored = images.withColumn("logits", logits(model)).withColumn("probabilities", softmax("logits"))
     return scored.withColumns({"prediction": argmax("logits"), "confidence": F.array_max("probabilities")})

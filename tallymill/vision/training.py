@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.arrays import argmax
 from tallymill.functions.randomness import DEFAULT_SEED, seeded_hash
-from tallymill.runtime.arrays import ArraySums, to_records
+from tallymill.runtime.arrays import ArraySums, expect_wide_rows, to_records
 from tallymill.runtime.parallel import run_together, spread, task_slots
 from tallymill.runtime.scratch import scratch_folder
 from tallymill.runtime.sizes import small_table
@@ -89,6 +89,7 @@ def train_model(
     The ``validation`` images are only measured. Without epochs or training images, the weights stay as they are.
     """
     spark, schedule = train.sparkSession, schedule or Schedule()
+    expect_wide_rows(spark)
     n_train, n_validation = run_together(spark, train.count, validation.count)
     model = Network.fresh(start, schedule.seed) if isinstance(start, Architecture) else start
     require_shippable(n_weights := sum(tensor.size for tensor in model.tensors.values()))

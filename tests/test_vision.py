@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallymill.cli import main
 from tallymill.plans.grains.baseline import PixelWeights, squared_hinge
 from tallymill.plans.grains.study import SMALL_NETWORK, explain, run_grain_study, usable_images
+from tallymill.runtime.arrays import BATCH_BYTES_SETTING
 from tallymill.sources import images as image_source
 from tallymill.sources.images import ImageFolder, rgb_levels
 from tallymill.sources.png import decode_png
@@ -24,6 +25,14 @@ from tests.pictures import encode_jpeg, encode_png, resized_tensor
 from tests.support import assert_same_rows
 
 
+@pytest.fixture
+def many_images(spark):
+    """Some 15 MB of flat images in one partition, in a session with Spark's own size of batches."""
+    spark.conf.unset(BATCH_BYTES_SETTING)
+    columns = "id AS image_id", "int(id % 5) AS label", "array_repeat(float(id % 5 / 5), 1936) AS pixels"
+    return spark.range(2000, numPartitions=1).selectExpr(*columns)
+
+
 def write_files(root, contents):
     for name, content in contents.items():
         (root / name).parent.mkdir(parents=True, exist_ok=True)
@@ -219,3 +228,14 @@ def test_masks_take_only_positive_weights_and_break_ties_by_segment(spark):
     explained = spark.createDataFrame(rows, "id int, segments array<int>, weights array<double>, pixels array<float>")
     masks = with_masks(explained, n_regions=2).select("id", "mask")
     assert_same_rows(masks, [(1, [0, 0, 1, 1, 1]), (2, [0, 1, 0, 0, 0]), (3, [0] * 5)])
+
+
+def test_a_model_gets_a_few_megabytes_of_images_at_a_time(many_images):
+    class BatchSize:
+        side = 44
+
+        def __call__(self, images):
+            return np.full((len(images), 1), len(images))
+
+    sizes = [row.logits[0] for row in with_predictions(many_images, BatchSize()).select("logits").collect()]
+    assert len(sizes) == 2000 and max(sizes) < 600
