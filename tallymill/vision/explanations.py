@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.columns import opaque
 from tallymill.functions.numbers import floor_div
 from tallymill.functions.randomness import DEFAULT_SEED, seeded_hash
+from tallymill.runtime.arrays import expect_wide_rows
 from tallymill.runtime.draws import draw
 from tallymill.vision.scoring import ImageModel
 from tallymill.vision.tensors import to_images
@@ -46,6 +47,7 @@ class Explainer:
             columns = to_images(pixels, side), to_images(segments, side), predictions.to_numpy(), hashes.to_numpy()
             return pa.array(list(map(self._weigh, *columns)), pa.list_(pa.float64()))
 
+        expect_wide_rows(images.sparkSession)
         hashed = seeded_hash(self.seed, "patterns", key)
         return images.withColumn("weights", explain("pixels", "segments", "prediction", hashed))
 

@@ -18,6 +18,7 @@ from tallymill.vision.explanations import with_masks
 from tallymill.vision.losses import cross_entropy
 from tallymill.vision.network import Architecture, Network
 from tallymill.vision.scoring import with_predictions
+from tallymill.vision.superpixels import with_segments
 from tallymill.vision.tensors import as_tensor
 from tallymill.vision.training import Schedule, train_model
 from tests.brute_force import class_probabilities
@@ -239,3 +240,11 @@ def test_a_model_gets_a_few_megabytes_of_images_at_a_time(many_images):
 
     sizes = [row.logits[0] for row in with_predictions(many_images, BatchSize()).select("logits").collect()]
     assert len(sizes) == 2000 and max(sizes) < 600
+
+
+def test_images_are_segmented_a_few_megabytes_at_a_time(many_images):
+    def batch_size(image):
+        return np.full(image.shape, image.base.size // image.size - 1)
+
+    sizes = [row.n_segments for row in with_segments(many_images, 44, batch_size).select("n_segments").collect()]
+    assert len(sizes) == 2000 and 1 < max(sizes) < 600
