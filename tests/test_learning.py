@@ -19,6 +19,7 @@ from tallymill.learning.imputation import impute_categories
 from tallymill.learning.svm import SupportVectors
 from tallymill.learning.trees import Trees
 from tallymill.learning.tuning import cross_validate
+from tallymill.runtime.arrays import BATCH_BYTES_SETTING
 from tallymill.runtime.draws import poisson_counts
 from tallymill.runtime.sizes import ROWS_PER_TASK_SETTING, TooLargeError
 from tests import brute_force
@@ -268,6 +269,17 @@ def test_dealing_gives_each_group_its_members_in_order_and_only_their_rows(n_mem
         assert np.array_equal(own.nodes, expected.nodes) and np.array_equal(own.amounts, expected.amounts)
 
 
+def test_the_parts_of_a_large_model_arrive_a_few_megabytes_at_a_time(spark, as_if_large, monkeypatch):
+    def largest_batch(values, batch_sizes):
+        return {1: np.full((len(values), 1), max(batch_sizes))}
+
+    spark.conf.unset(BATCH_BYTES_SETTING)
+    monkeypatch.setattr(scoring, "to_records", lambda batch: [batch.nbytes])
+    rows = spark.range(1).selectExpr("id", "0 AS trial", "id AS value")
+    parts = spark.range(20).selectExpr("0 AS trial", "array_repeat(int(id), 250000) AS nodes")
+    assert 10**6 <= scoring.stream_parts(rows, "value", parts, ["trial"], largest_batch, 1).first().outputs[0] < 6e6
+
+
 def test_both_tree_learners_tell_rare_neighbouring_values_apart(spark):
     rows = spark.range(2000).selectExpr("id", "greatest(id % 100 - 97, 0) AS x", "int(id % 100 = 99) AS label")
     fitted = Classifiers.fit(rows, Problem("id", "label", ["x"]), [BoostedTrees(0.5, 2, 3), Forest(n_trees=3)])
