@@ -1,9 +1,12 @@
 """The classifiers: against brute force, across divisions of the rows, and for leaks."""
 
+import pickle
+
 import numpy as np
 import pandas as pd
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark import RDD
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -280,6 +283,20 @@ def test_the_parts_of_a_large_model_arrive_a_few_megabytes_at_a_time(spark, as_i
     assert 10**6 <= scoring.stream_parts(rows, "value", parts, ["trial"], largest_batch, 1).first().outputs[0] < 6e6
 
 
+def test_boosting_over_many_tasks_collects_only_a_few_compressed_histograms(spark, configure, monkeypatch):
+    def watched(records):
+        sizes.append(len(pickle.dumps(collected := collect(records))))
+        return collected
+
+    numbers = (f"pmod(hash(id, {seed}), 200) AS {name}" for seed, name in enumerate("abc"))
+    rows = spark.range(12_000).selectExpr("id", *numbers).withColumn("label", F.expr("int(a + b + c > 300)"))
+    sizes, collect = [], RDD.collect
+    configure(ROWS_PER_TASK_SETTING, 1000)
+    monkeypatch.setattr(RDD, "collect", watched)
+    Classifiers.fit(rows, Problem("id", "label", ["a", "b", "c"]), [BoostedTrees(max_depth=4, n_trees=2)])
+    assert 0 < max(sizes) < 200_000
+
+
 def test_both_tree_learners_tell_rare_neighbouring_values_apart(spark):
     rows = spark.range(2000).selectExpr("id", "greatest(id % 100 - 97, 0) AS x", "int(id % 100 = 99) AS label")
     fitted = Classifiers.fit(rows, Problem("id", "label", ["x"]), [BoostedTrees(0.5, 2, 3), Forest(n_trees=3)])
