@@ -8,7 +8,7 @@ Rprop looks only at the signs of gradients, so it suits such large steps better
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import batched
 from typing import NamedTuple
@@ -108,7 +108,10 @@ def train_model(
 
 
 def _store_steps(train: DataFrame, key: str, n_train: int, side: int, schedule: Schedule) -> list[ArraySums]:
-    """One row per batch and one folder per step, so that a step reads only its own images."""
+    """One row per batch and one folder per step, so that a step reads only its own images.
+
+    Pixels are stored as bytes: Spark would decode and convert an array number by number, again in every epoch.
+    """
     spark = train.sparkSession
     n_batches = math.ceil(n_train / schedule.batch_size)
     n_steps = min(math.ceil(n_train / (schedule.images_per_step or n_train)), n_batches)
@@ -123,9 +126,17 @@ def _store_steps(train: DataFrame, key: str, n_train: int, side: int, schedule:
         .agg(members["label"].alias("labels"), F.flatten(members["pixels"]).alias("pixels"))
         .withColumn("step", F.col("batch") % n_steps)
     )
+    schema = batches.select("step", "labels").schema.toNullable().add("pixels", "binary").add("type", "string")
+
+    def as_bytes(tables: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in tables:
+            pixels = [batch.pixels for batch in to_records(rows)]
+            packed = [own.tobytes() for own in pixels], [own.dtype.str for own in pixels]
+            yield pa.record_batch([rows["step"], rows["labels"], *packed], names=schema.names)
+
     folder = scratch_folder(spark, "batches")
-    batches.write.partitionBy("step").parquet(folder)
-    stored = spark.read.schema(batches.schema).parquet(folder)
+    batches.mapInArrow(as_bytes, schema).write.partitionBy("step").parquet(folder)
+    stored = spark.read.schema(schema).parquet(folder)
     return [ArraySums(stored.where(F.col("step") == step)) for step in range(n_steps)]
 
 
@@ -161,7 +172,8 @@ def _measure(step: ArraySums, model: TrainableModel, loss: Loss) -> tuple[np.nda
     def learn(rows: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
         own, total = cloudpickle.loads(shipped.value), np.zeros(size)
         for batch in to_records(rows):
-            outputs, backward = own.differentiate(batch.pixels.astype(precision).reshape(-1, own.side, own.side))
+            pixels = np.frombuffer(batch.pixels, batch.type).astype(precision)
+            outputs, backward = own.differentiate(pixels.reshape(-1, own.side, own.side))
             losses, slopes = loss(outputs, batch.labels)
             total[:3] += len(outputs), losses.sum(), (outputs.argmax(axis=1) == batch.labels).sum()
             total[3:] += own.pack(backward(slopes.astype(precision)))

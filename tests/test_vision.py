@@ -14,6 +14,7 @@ from tallymill.sources import images as image_source
 from tallymill.sources.images import ImageFolder, rgb_levels
 from tallymill.sources.png import decode_png
 from tallymill.sources.tables import read_table
+from tallymill.vision import training
 from tallymill.vision.explanations import with_masks
 from tallymill.vision.losses import cross_entropy
 from tallymill.vision.network import Architecture, Network
@@ -248,3 +249,14 @@ def test_images_are_segmented_a_few_megabytes_at_a_time(many_images):
 
     sizes = [row.n_segments for row in with_segments(many_images, 44, batch_size).select("n_segments").collect()]
     assert len(sizes) == 2000 and 1 < max(sizes) < 600
+
+
+@pytest.mark.parametrize("kind", ["float", "double"])
+def test_training_batches_are_stored_as_the_exact_bytes_of_their_pixels(many_images, tmp_path, monkeypatch, kind):
+    images = many_images.limit(100).withColumn("pixels", F.col("pixels").cast(f"array<{kind}>"))
+    monkeypatch.setattr(training, "scratch_folder", lambda spark, purpose: str(tmp_path / purpose))
+    train_model(images, images.limit(0), "image_id", PixelWeights.zeros(44, 5), Schedule(epochs=1))
+    batches = images.sparkSession.read.parquet(str(tmp_path / "batches")).collect()
+    assert sum(len(batch.labels) for batch in batches) == 100
+    for batch in batches:
+        assert batch.pixels == np.float32(np.divide(batch.labels, 5)).repeat(1936).astype(kind[0]).tobytes()
