@@ -4,11 +4,15 @@ from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
+from tallymill.operators import estimators
 from tallymill.operators.estimators import Folds, r_squared, root_mean_squared_error
 from tallymill.operators.sampling import repeated_folds
-from tallymill.plans.fuel import queries
+from tallymill.plans.fuel import models, queries
 from tests.support import assert_same_rows
 
 
@@ -61,3 +65,32 @@ def test_a_trees_learning_curve_covers_five_sizes_on_thirty_folds(spark, odd_dir
     assert list(train.index) == list(test.index) == [20, 40, 60, 80, 100] and set(curves.n_scores) == {30}
     assert np.allclose(train.mean_size, [np.ceil(percent * n_train / 100).mean() for percent in train.index])
     assert (train.mean_score < test.mean_score).all() and np.allclose(curves.high - curves.low, 4 * curves.std_score)
+
+
+def test_fits_whose_rows_would_not_fit_in_memory_together_take_turns(spark, results, monkeypatch):
+    class Watched(TrainingMean):
+        def fit(self, rows):
+            running.append(None)
+            model = super().fit(rows)
+            overlaps.append(len(running))
+            running.pop()
+            return model
+
+    folds, metric, running, overlaps = folds_of(spark, results, 20), root_mean_squared_error("y"), [], []
+    together = folds.learning_curve(TrainingMean(), metric, 50)
+    monkeypatch.setattr(estimators, "_TRAINING_ROWS_PER_SLOT", 0)
+    assert_same_rows(folds.learning_curve(Watched(), metric, 50), together)
+    assert folds.held_out_predictions({"mean": Watched()}).count() == 20 and overlaps == [1] * 9
+
+
+def test_the_tree_learns_from_dense_vectors_what_it_would_from_assembled_ones(spark):
+    dense, tree = models.regression_tree().getStages()
+    names = dense.getInputCols()
+    numbers = (f"greatest(hash(id, {seed}) % 9, 0) AS {name}" for seed, name in enumerate(names))
+    cars = spark.range(0, 300, 1, 1).selectExpr("id", "double(id % 17) AS mpg", *numbers)
+    stages = dense, VectorAssembler(inputCols=names, outputCol="features")
+    ours, assembled = (Pipeline(stages=[first, tree]).fit(cars).transform(cars).collect() for first in stages)
+    assert ours == assembled and all(len(row.features.values) == len(names) for row in ours)
+    for missing in (None, np.nan):
+        with pytest.raises(PySparkException, match="feature is missing"):
+            dense.transform(cars.withColumn(names[0], F.when(F.col("id") == 5, missing).otherwise(1.0))).collect()
