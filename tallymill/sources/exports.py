@@ -73,10 +73,15 @@ def read_exports(
     spelled = F.coalesce(F.transform(F.coalesce(picked, "fields"), csv_value), F.array("record"))
     parsed = split.withColumn("is_complete", is_complete).withColumn("fields", opaque(spelled))
 
-    text = {name: null_if_token(F.get("fields", index), null_tokens) for index, name in enumerate(struct.names)}
+    # Texts and values are each computed once. Copied into every use, they make generated code too long to be optimised.
+    texts = F.transform("fields", lambda field: null_if_token(field, null_tokens))
+    text = {name: F.get("texts", index) for index, name in enumerate(struct.names)}
     numeric = [field for field in struct if isinstance(field.dataType, NumericType)]
-    values = text | {field.name: parse_plain_decimal(text[field.name], field.dataType) for field in numeric}
-    status = F.when(~F.col("is_complete"), "malformed")
+    typed = text | {field.name: parse_plain_decimal(text[field.name], field.dataType) for field in numeric}
+    together = F.struct(*(value.alias(name) for name, value in typed.items()))
+    parsed = parsed.withColumn("texts", opaque(texts)).withColumn("typed", opaque(together))
+
+    values, status = {name: F.col("typed")[name] for name in struct.names}, F.when(~F.col("is_complete"), "malformed")
     for field in numeric:
         status = status.when(text[field.name].isNotNull() & values[field.name].isNull(), "bad_number")
     rows = parsed.withColumn("status", opaque(status.otherwise(OK)))
