@@ -10,7 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.arrays import argmax, softmax
+from tallymill.functions.columns import ColumnOrName
 from tallymill.runtime.arrays import expect_wide_rows, matrix_to_lists
+from tallymill.runtime.scratch import materialize
 from tallymill.vision.tensors import to_images
 
 
@@ -40,3 +42,13 @@ def with_predictions(images: DataFrame, model: ImageModel) -> DataFrame:
     expect_wide_rows(images.sparkSession)
     scored = images.withColumn("logits", logits(model)).withColumn("probabilities", softmax("logits"))
     return scored.withColumns({"prediction": argmax("logits"), "confidence": F.array_max("probabilities")})
+
+
+def store_scores(scored: DataFrame, *columns: ColumnOrName) -> DataFrame:
+    """Compute ``columns`` of scored images now, a few megabytes of images at a time, and keep nothing else.
+
+    Spark reads the size of batches when a plan runs, so lazy scores follow whatever the session is set to by then.
+    A loss of lazy scores would also take a second Python worker in every task.
+    """
+    expect_wide_rows(scored.sparkSession)
+    return materialize(scored.select(*columns))

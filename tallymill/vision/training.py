@@ -27,7 +27,7 @@ from tallymill.runtime.scratch import scratch_folder
 from tallymill.runtime.sizes import small_table
 from tallymill.vision.losses import Loss, cross_entropy, loss_of
 from tallymill.vision.network import Architecture, Network
-from tallymill.vision.scoring import logits
+from tallymill.vision.scoring import logits, store_scores
 from tallymill.vision.trainable import TrainableModel, require_shippable
 
 # Rprop's factors for a gradient that changed or kept its sign, and the bounds of its step.
@@ -189,7 +189,7 @@ def _validate(
     validation: DataFrame, models: Sequence[TrainableModel], loss: Loss
 ) -> list[tuple[float | None, float | None]]:
     """Each model's mean loss and percent accuracy, from a single pass."""
-    outputs = validation.select("label", F.array(*map(logits, models)).alias("outputs"))
+    outputs = store_scores(validation, "label", F.array(*map(logits, models)).alias("outputs"))
     per_model = outputs.select("label", F.posexplode("outputs").alias("index", "logits")).groupBy("index")
     is_right = argmax("logits") == F.col("label")
     figures = per_model.agg(F.avg(loss_of(loss)), 100 * F.count_if(is_right) / F.count("*"))
